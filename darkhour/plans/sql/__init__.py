@@ -1,7 +1,8 @@
 """The exact queries stated a second time, as plain DuckDB SQL, for the tests to compare with.
 
 NAME.sql states one result over the input tables. It may select from the results of other files,
-which it lists in a comment line such as ``-- uses: place_records``.
+which it lists in a comment line such as ``-- uses: place_records``. ``${NAME}`` stands for another
+file's whole statement, to run that on tables which the file has redefined.
 """
 
 import re
@@ -27,4 +28,4 @@ def _steps(name: str) -> dict[str, str]:
     for line in re.findall(r"^-- uses: (.+)$", text, re.MULTILINE):
         for used in line.split(", "):
             steps |= _steps(used)
-    return steps | {name: text}
+    return steps | {name: re.sub(r"\$\{(\w+)\}", lambda found: statement(found[1]), text)}
