@@ -15,6 +15,7 @@ from darkhour.functions.times import HOUR, block_number
 from darkhour.operators.labels import LABEL_KEY, labels_by_definition
 from darkhour.settings import OUTAGE_THRESHOLD
 from darkhour.sources import files
+from darkhour.sources.scratch import checkpointed
 
 # A county's gap is shrunk toward the national one as if that had been seen this many times.
 PRIOR_PAIRS = 3
@@ -84,7 +85,7 @@ def _training_rows(training: DataFrame, folder: str) -> DataFrame:
         .agg(F.expr(f"sum(gap - national_gap) / (count(*) + {PRIOR_PAIRS}) AS county_gap"))
     )
     files.overwrite_table(county_gaps, f"{folder}/county_gaps")
-    return _with_features(pairs.unionByName(_prior(training), allowMissingColumns=True), folder)
+    return checkpointed(_with_features(pairs.unionByName(_prior(training), allowMissingColumns=True), folder))
 
 
 def _prior(training: DataFrame) -> DataFrame:

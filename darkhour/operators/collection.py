@@ -1,11 +1,12 @@
 """A collection run: every landed poll goes to its platform's reader, and the results are put together."""
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from darkhour.concurrency import concurrently
 from darkhour.functions.numbers import total
 from darkhour.functions.text import folded, non_empty, url_authority
 from darkhour.operators.platforms import PLATFORMS, FeatureLayer, Platform
@@ -49,45 +50,47 @@ class Collection:
         skipped = self.polls.where("skip_reason IS NOT NULL").selectExpr(
             *POLL_COLUMNS, "'skipped' AS outcome", "skip_reason AS reason", "STRING(NULL) AS raw_response"
         )
-        read = (
-            reader.verdicts().selectExpr(
+        read = self._gather(
+            lambda reader: reader.verdicts().selectExpr(
                 *POLL_COLUMNS,
                 "IF(reason IS NULL, 'ok', 'failed') AS outcome",
                 "reason",
                 "IF(reason IS NULL, NULL, payload) AS raw_response",
             )
-            for reader in self.readers
         )
-        return _union([skipped, *read])
+        return skipped.unionByName(read)
 
     def records(self, counties: DataFrame) -> DataFrame:
         """The outage records of all successful polls, in one form whatever their platform."""
-        return _union(
-            reader.records(counties).select(*POLL_COLUMNS, *RECORD_COLUMNS).withColumn("source_platform", F.lit(reader.name))
-            for reader in self.readers
+        return self._gather(
+            lambda reader: reader.records(counties).select(
+                *POLL_COLUMNS, *RECORD_COLUMNS, F.lit(reader.name).alias("source_platform")
+            )
         )
 
     def unresolved(self, counties: DataFrame) -> DataFrame:
         """Per poll, the county names that match no county."""
-        return _union(reader.unresolved(counties) for reader in self.readers)
+        return self._gather(lambda reader: reader.unresolved(counties))
 
     def health(self) -> DataFrame:
         """Each poll that wasn't skipped as 'failed', 'unparsed' (entries, but no readable count) or 'healthy'."""
-        readable = (
-            _union(reader.entries().select("poll_id", "customers_out") for reader in self.readers)
-            .groupBy("poll_id")
-            .agg(F.count("customers_out").alias("n_readable"))
+        readable = self._gather(
+            lambda reader: reader.entries().groupBy("poll_id").agg(F.count("customers_out").alias("n_readable"))
         )
         health = "CASE WHEN outcome = 'failed' THEN 'failed' WHEN n_readable = 0 THEN 'unparsed' ELSE 'healthy' END"
         attempted = self.outcomes().where("outcome != 'skipped'")
         return attempted.join(readable, "poll_id", "left").selectExpr(*POLL_COLUMNS, f"{health} AS health")
 
+    def _gather(self, part: Callable[[Platform], DataFrame]) -> DataFrame:
+        """Ask all readers at once, since each parses its responses when it is first asked."""
+        return _union(concurrently(self.polls.sparkSession, *(partial(part, reader) for reader in self.readers)))
+
 
 def _union(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def summarize_passes(outcomes: DataFrame, records: DataFrame) -> DataFrame:
+def summarize_passes(records: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Per pass, its polls by outcome and its records; a pass in which everything failed has a row too."""
     return (
         outcomes.select(*PASS_KEY, "outcome")
@@ -101,20 +104,19 @@ def summarize_passes(outcomes: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def compare_yields(polls: DataFrame, edited: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
-    """Per polled utility, its records in two runs. ``before`` only has to cover the edited utilities."""
+def yields(records: DataFrame) -> DataFrame:
+    """The records and customers collected of each utility."""
+    return records.groupBy("utility_id").agg(F.count("*").alias("n_records"), F.sum("customers_out").alias("customers"))
 
-    def totals(records: DataFrame, suffix: str) -> DataFrame:
-        return records.groupBy("utility_id").agg(
-            F.count("*").alias(f"n_{suffix}"), F.sum("customers_out").alias(f"sum_{suffix}")
-        )
 
+def compare_yields(polls: DataFrame, edited: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per polled utility, its yields in two runs. ``before`` only has to cover the edited utilities."""
     return (
         polls.select("utility_id")
         .distinct()
         .join(edited.withColumn("edited", F.lit(True)), "utility_id", "left")
-        .join(totals(before, "before"), "utility_id", "left")
-        .join(totals(after, "after"), "utility_id", "left")
+        .join(before.toDF("utility_id", "n_before", "sum_before"), "utility_id", "left")
+        .join(after.toDF("utility_id", "n_after", "sum_after"), "utility_id", "left")
         .fillna(0)
         .selectExpr(
             "utility_id",

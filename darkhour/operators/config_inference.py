@@ -7,8 +7,9 @@ from darkhour.functions import payloads
 from darkhour.functions.numbers import parse_grouped_count
 from darkhour.functions.text import county_name_key
 from darkhour.operators.platforms import CountyFeed, FeatureLayer
+from darkhour.operators.platforms.base import with_body
 from darkhour.operators.platforms.feature_layer import PAGE_KEY
-from darkhour.operators.rows import first_per_key, with_costly_column
+from darkhour.operators.rows import first_per_key
 
 _FIELD = ["utility_id", "platform", "records_key", "field"]
 
@@ -41,19 +42,17 @@ ROLES = {
 def landed_objects(polls: DataFrame, feature_pages: DataFrame) -> DataFrame:
     """Every object that could be a record: in any top-level list of a poll's response, or a feature's attributes."""
     body = F.col("body")
-    response = payloads.parse_response(F.col("http_status"), F.col("payload"))
     visit = ["utility_id", "poll_id", "observed_at"]
     members = F.coalesce(payloads.as_object(body), F.create_map(F.lit(""), body))
     in_feeds = (
-        with_costly_column(polls, "body", response)
+        with_body(polls)
         .select(*visit, F.explode(members).alias("records_key", "member"))
         .select(*visit, "records_key", F.posexplode(payloads.as_list(F.col("member"))).alias("place", "object"))
         .withColumn("platform", F.lit(CountyFeed.name))
     )
     in_layers = (
-        first_per_key(feature_pages, PAGE_KEY, F.desc("response_id"))
-        .join(polls.select(*visit), "poll_id")
-        .select(*visit, "page_offset", F.posexplode(payloads.as_list(response, "$.features")).alias("place", "feature"))
+        with_body(first_per_key(feature_pages, PAGE_KEY, F.desc("response_id")).join(polls.select(*visit), "poll_id"))
+        .select(*visit, "page_offset", F.posexplode(payloads.as_list(body, "$.features")).alias("place", "feature"))
         .select(
             *visit,
             F.lit("features").alias("records_key"),

@@ -11,6 +11,7 @@ from darkhour.operators.platforms import FeatureLayer, TiledMap
 from darkhour.operators.rows import first_per_key
 
 UNKNOWN = "unknown"
+GUESSES = (TiledMap.name, FeatureLayer.name, UNKNOWN)
 
 # Text that gives a vendor away. The tiled vendor's own domain is stronger evidence than its name,
 # and a link to a layer path is a candidate endpoint.

@@ -8,6 +8,8 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from darkhour.functions.payloads import parse_response
+from darkhour.operators.rows import with_costly_column
 from darkhour.sources import files, schemas
 
 # The columns that say whose visit a row belongs to. Verdicts, entries and records all carry them.
@@ -19,6 +21,11 @@ RECORD_COLUMNS = ["customers_out", "latitude", "longitude", "area_name", "raw_id
 TableReader = Callable[[str, str], DataFrame]
 
 
+def with_body(responses: DataFrame) -> DataFrame:
+    """Add ``body``, the parsed payload; null unless the request succeeded and returned valid JSON."""
+    return with_costly_column(responses, "body", parse_response(F.col("http_status"), F.col("payload")))
+
+
 class Platform(ABC):
     """The landed polls of all utilities on one platform, read as a whole.
 

@@ -1,15 +1,17 @@
 """County feeds: one JSON document that lists customers without power by county name."""
 
-from pyspark.sql import Column, DataFrame
+from functools import cached_property
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from darkhour.functions import payloads
 from darkhour.functions.numbers import parse_grouped_count
 from darkhour.operators import county_names
 from darkhour.operators.labels import LABEL_KEY, PEAK_KEY, with_time_block
-from darkhour.operators.platforms.base import POLL_COLUMNS, Platform
-from darkhour.operators.rows import with_costly_column
+from darkhour.operators.platforms.base import POLL_COLUMNS, Platform, with_body
 from darkhour.settings import COUNTY_TAG
+from darkhour.sources.scratch import written
 
 
 class CountyFeed(Platform):
@@ -25,46 +27,49 @@ class CountyFeed(Platform):
     }
     endpoints = ("feed_url",)
 
-    def verdicts(self) -> DataFrame:
-        """A feed is a list, or an object with a list under its records key. Without that key it is empty."""
+    @cached_property
+    def _elements(self) -> DataFrame:
+        """Every feed parsed once, with one row per element of its list and at least one row per poll."""
         body = F.col("body")
-        under_key = F.try_element_at(payloads.as_object(body), "records_key")
-        listed = F.when(
-            payloads.is_object(body), payloads.as_list(F.coalesce(under_key, F.parse_json(F.lit("[]"))))
-        ).otherwise(payloads.as_list(body))
+        under_key = F.coalesce(F.try_element_at(payloads.as_object(body), "records_key"), F.parse_json(F.lit("[]")))
+        listed = payloads.as_list(F.when(payloads.is_object(body), under_key).otherwise(body))
         reason = """
             CASE WHEN coalesce(state_code, '') = '' THEN 'no_state' WHEN body IS NULL THEN 'bad_response'
                  WHEN listed IS NULL THEN 'bad_shape' END
         """
-        parsed = with_costly_column(self.polls, "body", payloads.parse_response(F.col("http_status"), F.col("payload")))
-        return with_costly_column(parsed, "listed", listed).withColumn("reason", F.expr(reason))
+        elements = (
+            with_body(self.polls)
+            .withColumn("listed", listed)
+            .withColumn("reason", F.expr(reason))
+            .withColumn("payload", F.expr("IF(reason IS NULL, NULL, payload)"))
+            .selectExpr("*", "posexplode_outer(IF(reason IS NULL, listed, NULL)) AS (place, element)")
+            .withColumn("fields", payloads.as_object(F.col("element")))
+        )
+        texts = {
+            name: payloads.as_text(F.try_element_at("fields", setting))
+            for name, setting in [("county_text", "county_field"), ("out", "customers_field"), ("served", "served_field")]
+        }
+        return written(
+            elements.withColumns(texts).select(
+                *POLL_COLUMNS,
+                "reason",
+                "payload",
+                "state_code",
+                F.expr("place + 1 AS entry_no"),
+                F.expr("fields IS NOT NULL AS is_entry"),
+                "county_text",
+                parse_grouped_count(F.col("out")).alias("customers_out"),
+                parse_grouped_count(F.col("served")).alias("customers_served"),
+            )
+        )
+
+    def verdicts(self) -> DataFrame:
+        """A feed is a list, or an object with a list under its records key. Without that key it is empty."""
+        return self._elements.where("entry_no IS NULL OR entry_no = 1")
 
     def entries(self) -> DataFrame:
         """Every object in the feeds, with ``county_text`` as written and ``customers_served`` if configured."""
-
-        def value_of(setting: str) -> Column:
-            return payloads.as_text(F.try_element_at("fields", setting))
-
-        elements = self.verdicts().where("reason IS NULL").selectExpr("*", "posexplode(listed) AS (place, entry)")
-        texts = (
-            elements.where(payloads.is_object(F.col("entry")))
-            .withColumn("fields", payloads.as_object(F.col("entry")))
-            .withColumns(
-                {
-                    "county_text": value_of("county_field"),
-                    "out": value_of("customers_field"),
-                    "served": value_of("served_field"),
-                }
-            )
-        )
-        return with_costly_column(texts, "customers_out", parse_grouped_count(F.col("out"))).select(
-            *POLL_COLUMNS,
-            F.expr("place + 1 AS entry_no"),
-            "state_code",
-            "county_text",
-            "customers_out",
-            parse_grouped_count(F.col("served")).alias("customers_served"),
-        )
+        return self._elements.where("is_entry").drop("reason", "payload", "is_entry")
 
     def _outages(self, counties: DataFrame) -> DataFrame:
         """A feed lists every county that the utility serves. Only those with customers out are outages."""

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from darkhour.functions import payloads
 from darkhour.functions.numbers import parse_count
-from darkhour.operators.platforms.base import POLL_COLUMNS, Platform
+from darkhour.operators.platforms.base import POLL_COLUMNS, Platform, with_body
 from darkhour.operators.rows import first_per_key, with_costly_column
-from darkhour.sources import schemas
+from darkhour.sources import files, schemas
 from darkhour.sources.scratch import written
 
 PAGE_KEY = ["poll_id", "page_offset"]
@@ -36,7 +36,7 @@ class FeatureLayer(Platform):
             F.array_size(payloads.as_list(body, "$.features"))
         )
         summaries = (
-            with_costly_column(self.responses, "body", payloads.parse_response(F.col("http_status"), F.col("payload")))
+            with_body(files.spread(self.responses, "response_id"))
             .withColumns(
                 {
                     "n_features": F.when(payloads.is_object(body), features),

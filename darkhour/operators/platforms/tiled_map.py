@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from darkhour.functions import payloads, polyline, quadkeys
 from darkhour.functions.numbers import parse_count
 from darkhour.functions.text import non_empty
-from darkhour.operators.platforms.base import POLL_COLUMNS, Platform
-from darkhour.operators.rows import first_per_key, with_costly_column
+from darkhour.operators.platforms.base import POLL_COLUMNS, Platform, with_body
+from darkhour.operators.rows import first_per_key
 from darkhour.sources import schemas
 from darkhour.sources.scratch import written
 
@@ -34,7 +34,7 @@ def read_tiles(tile_payloads: DataFrame) -> DataFrame:
     inner_paths = ["", *(f".{key}" for key in INNER_LIST_KEYS)]
     paths = ["$", *(f"$.{outer}{inner}" for outer in OUTER_LIST_KEYS for inner in inner_paths)]
     latest = first_per_key(tile_payloads, TILE_KEY, F.desc("response_id"))
-    elements = with_costly_column(latest, "body", payloads.parse_response(F.col("http_status"), F.col("payload"))).select(
+    elements = with_body(latest).select(
         *TILE_KEY,
         F.expr("CASE WHEN http_status = 404 THEN 'empty' WHEN body IS NULL THEN 'bad' ELSE 'read' END AS tile_state"),
         F.posexplode_outer(F.coalesce(*(payloads.as_list(body, path) for path in paths))).alias("place", "item"),
@@ -122,7 +122,7 @@ class TiledMap(Platform):
         directories = (non_empty(payloads.only_text(payloads.member(body, p))) for p in ("$.directory", "$.data.directory"))
         reason = "CASE WHEN body IS NULL THEN 'bad_response' WHEN data_dir IS NULL THEN 'no_directory' END"
         return (
-            with_costly_column(self.polls, "body", payloads.parse_response(F.col("http_status"), F.col("payload")))
+            with_body(self.polls)
             .withColumn("data_dir", F.coalesce(*directories))
             .withColumn("reason", F.expr(reason))
         )
@@ -146,11 +146,7 @@ class TiledMap(Platform):
         A tile that holds a cluster above the deepest zoom is expanded if the same is true of every
         tile on the way down to it from the nearest root.
         """
-        openable = (
-            self._tiles.where("is_cluster")
-            .select(*TILE_KEY)
-            .distinct()
-        )
+        openable = self._tiles.where("is_cluster").select(*TILE_KEY).distinct()
         ways_down = (
             openable.join(self._good_polls, "poll_id")
             .where("length(quadkey) < max_zoom")

@@ -25,11 +25,6 @@ def readable_records(snapshots: DataFrame) -> DataFrame:
     return with_typed_time(snapshots).where("observed_at IS NOT NULL")
 
 
-def unreadable_rows(snapshots: DataFrame) -> DataFrame:
-    """The other rows, as they were written."""
-    return snapshots.where(F.isnull(parse_instant(F.col("observed_at"))))
-
-
 def near_window(snapshots: DataFrame, start: datetime | str | None, end: datetime | str | None) -> DataFrame:
     """Drop raw rows that can't lie in a time window, by a condition that the file scan can use.
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from darkhour.operators.ordering import with_position
-from darkhour.operators.pages import UNKNOWN
+from darkhour.operators.pages import GUESSES, UNKNOWN
 from darkhour.operators.registry import in_work_order
 
 WORKLIST = """
@@ -68,13 +68,19 @@ def summary(rows: DataFrame) -> DataFrame:
     groups = rows.groupBy("url_alive", "platform_guess").agg(
         F.count("*").alias("n_entries"), F.sum("customers_k").alias("customers_k")
     )
-    # There is one group per platform and one for dead URLs, so this window holds a handful of rows.
-    line_no = F.row_number().over(Window.orderBy(F.desc("url_alive"), F.desc("n_entries"), "platform_guess"))
-    return groups.select(
-        "url_alive",
-        "platform_guess",
-        line_no.alias("line_no"),
-        "n_entries",
-        "customers_k",
-        F.sum("n_entries").over(Window.partitionBy("url_alive")).alias("n_same_status"),
+    # There is one group per platform and one of dead URLs, so a single sorted list numbers them.
+    in_order = "sort_array(collect_list(struct(NOT url_alive, -n_entries, platform_guess, struct(*) AS line)))"
+    return (
+        groups.selectExpr(f"posexplode({in_order}.line) AS (place, line)")
+        .selectExpr("line.url_alive", "line.platform_guess", "place + 1 AS line_no", "line.n_entries", "line.customers_k")
+        .withColumn("n_same_status", F.sum("n_entries").over(Window.partitionBy("url_alive")))
+    )
+
+
+def counts(rows: DataFrame) -> DataFrame:
+    """One row: the alive and dead URLs of a worklist, and the alive ones by platform."""
+    return rows.selectExpr(
+        "count_if(url_alive) AS alive",
+        "count_if(NOT url_alive) AS dead",
+        *(f"count_if(url_alive AND platform_guess = '{guess}') AS `{guess}`" for guess in GUESSES),
     )

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from darkhour.concurrency import concurrently
 from darkhour.operators import collection
 from darkhour.operators.platforms import PLATFORMS, Platform
 from darkhour.sources import files
@@ -43,12 +44,16 @@ def collect_polls(
         return landing.read(name, schema).where(f"poll_id BETWEEN {first_id} AND {last_id}")
 
     run = collection.Collection(polls, responses, registry, platforms)
-    records = store.write("records", load, run.records(counties))
-    outcomes = store.write("polls", load, run.outcomes())
+    collected = run.records(counties)
     unresolved, lost = measured(run.unresolved(counties), n_unresolved="coalesce(sum(n_unresolved), 0)")
-    store.write("unresolved", load, unresolved)
+    records, outcomes, _ = concurrently(
+        store.spark,
+        lambda: store.write("records", load, collected),
+        lambda: store.write("polls", load, run.outcomes()),
+        lambda: store.write("unresolved", load, unresolved),
+    )
     sums = {name: f"sum({name})" for name in ("n_ok", "n_failed", "n_skipped", "n_records")}
-    passes, totals = measured(collection.summarize_passes(outcomes, records), n_passes="count(*)", **sums)
+    passes, totals = measured(collection.summarize_passes(records, outcomes), n_passes="count(*)", **sums)
     store.write("passes", load, passes)
     store.commit(load)
     log.info("Stored load %d in %s: %s", load, store.folder, totals.get | lost.get)
@@ -92,7 +97,7 @@ def pass_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pass, how many polls succeeded, failed or were skipped, and what they collected."""
     tables = Tables(spark, data_dir)
     run = _collection(tables)
-    return collection.summarize_passes(run.outcomes(), run.records(tables.counties()))
+    return collection.summarize_passes(run.records(tables.counties()), run.outcomes())
 
 
 def endpoint_drift(spark: SparkSession, data_dir: str) -> DataFrame:

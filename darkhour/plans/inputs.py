@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from darkhour.operators import crosscheck, labels, placement
 from darkhour.operators.records import readable_records
 from darkhour.operators.spatial import CountyIndex
-from darkhour.sources import files
+from darkhour.sources.snapshots import spread_visits
 from darkhour.sources.tables import Tables
 
 
@@ -21,7 +21,7 @@ class Inputs(Tables):
 
     def records(self) -> DataFrame:
         """The snapshot rows with a readable time."""
-        return readable_records(files.spread(self.snapshots()))
+        return readable_records(spread_visits(self.snapshots()))
 
     def placed(self) -> DataFrame:
         """The records that have a county."""

@@ -14,8 +14,8 @@ from darkhour.plans.inputs import Inputs
 from darkhour.settings import BLOCK_MINUTES, CLIMATOLOGY_RATE, OUTAGE_THRESHOLD
 from darkhour.sources import files
 from darkhour.sources.boundaries import read_counties
-from darkhour.sources.scratch import checkpointed, measured, run_folder
-from darkhour.sources.snapshots import read_snapshots
+from darkhour.sources.scratch import checkpointed, measured, run_folder, written
+from darkhour.sources.snapshots import read_snapshots, spread_visits
 from darkhour.streaming.labels import LabelTable
 
 log = logging.getLogger(__name__)
@@ -68,7 +68,7 @@ def build_labels(
     threshold: int = OUTAGE_THRESHOLD,
 ) -> DataFrame:
     """Aggregate raw snapshots into the label table, for all time or from start to end (UTC, inclusive)."""
-    snapshots = files.spread(records.near_window(read_snapshots(spark, snapshots_path), start, end))
+    snapshots = spread_visits(records.near_window(read_snapshots(spark, snapshots_path), start, end))
     wanted = records.in_window(records.with_typed_time(snapshots), start, end)
     return write_labels(wanted, CountyIndex(read_counties(spark, boundaries_path)), output, block_minutes, threshold).table
 
@@ -80,19 +80,26 @@ def merge_snapshots(snapshots: DataFrame, index: CountyIndex, folder: str) -> Da
     second time changes nothing.
     """
     spark = snapshots.sparkSession
-    ledger = f"{folder}/merged_files"
-    new = snapshots.join(files.read_or_empty(spark, ledger, "collector_id BIGINT, file_name STRING"), cadence.FILE_KEY, "anti")
-    peaks, counts = labels.counted_peaks(placement.classify(records.with_typed_time(new), index))
     table = LabelTable(spark, folder)
-    table.merge(uuid.uuid4().hex, peaks)
-    new.select(*cadence.FILE_KEY).distinct().write.mode("append").parquet(ledger)
-    log.info("Merged into %s: %s", folder, counts)
+    ledger = f"{folder}/merged_files"
+    merged = files.read_or_empty(spark, ledger, "collector_id BIGINT, file_name STRING")
+    new_files = snapshots.select(*cadence.FILE_KEY).distinct().join(merged, cadence.FILE_KEY, "anti")
+    new_files, found = measured(new_files, first_name="min(file_name)")
+    new_files = written(new_files)
+    if found.get["first_name"] is not None:
+        # Names sort by time and this bound reaches the file scan, so older snapshots aren't read again.
+        recent = spread_visits(snapshots.where(F.col("file_name") >= found.get["first_name"]))
+        typed = records.with_typed_time(recent.join(new_files, cadence.FILE_KEY, "semi"))
+        peaks, counts = labels.counted_peaks(placement.classify(typed, index))
+        table.merge(uuid.uuid4().hex, peaks)
+        new_files.write.mode("append").parquet(ledger)
+        log.info("Merged into %s: %s", folder, counts)
     return table.read()
 
 
 def refresh_labels(spark: SparkSession, snapshots_path: str, boundaries_path: str, output: str) -> DataFrame:
     """Bring a date-partitioned label table up to date, rewriting only the dates that new snapshots touch."""
-    snapshots = files.spread(read_snapshots(spark, snapshots_path))
+    snapshots = read_snapshots(spark, snapshots_path)
     return merge_snapshots(snapshots, CountyIndex(read_counties(spark, boundaries_path)), output)
 
 
@@ -156,7 +163,7 @@ def area_crosswalk_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def labels_incremental_refresh(spark: SparkSession, data_dir: str, cutoff: str = "2024-09-01T00:30:00Z") -> DataFrame:
     """What changes in the label table stored at the cutoff when the files that landed later are merged in."""
     inputs = Inputs(spark, data_dir)
-    snapshots = files.spread(inputs.snapshots())
+    snapshots = inputs.snapshots()
     folder = run_folder(spark, "labels")
     landed = inputs.snapshot_files().where(F.col("landed_at") < records.utc_instant(cutoff))
     before = checkpointed(merge_snapshots(snapshots.join(landed, cadence.FILE_KEY, "semi"), inputs.index, folder))

@@ -69,7 +69,7 @@ def reference_flag_model(spark: SparkSession, data_dir: str, cutoff: str = TRAIN
 def page_platform_model(spark: SparkSession, data_dir: str, cutoff: str = TRAINING_CUTOFF) -> DataFrame:
     """A platform for every page but the confirmed ones from before the cutoff, which the model learns from."""
     inputs = Inputs(spark, data_dir)
-    pages = checkpointed(page_platform.examples(files.spread(inputs.map_pages()), inputs.registry()))
+    pages = checkpointed(page_platform.examples(inputs.map_pages(), inputs.registry()))
     is_training = F.isnotnull("confirmed_platform") & (F.col("probed_at") < utc_instant(cutoff))
     folder = run_folder(spark, "page-model")
     page_platform.fit(pages.where(is_training), folder)

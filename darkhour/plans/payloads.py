@@ -11,7 +11,7 @@ from darkhour.operators.platforms import CountyFeed, FeatureLayer, Platform, Til
 from darkhour.operators.platforms.base import RECORD_COLUMNS
 from darkhour.plans.inputs import Inputs
 from darkhour.sources import files
-from darkhour.sources.scratch import measured, run_folder, written
+from darkhour.sources.scratch import measured, run_folder
 
 log = logging.getLogger(__name__)
 
@@ -77,8 +77,7 @@ def polygon_feature_placement(spark: SparkSession, data_dir: str) -> DataFrame:
 def county_feed_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outage records of county feeds. Unusable feeds are quarantined and unresolved names reported."""
     inputs = Inputs(spark, data_dir)
-    polls = dispatch(inputs.polls(), inputs.registry(), [CountyFeed]).where("skip_reason IS NULL")
-    feeds = CountyFeed(written(polls), inputs.read)
+    feeds = _reader(inputs, CountyFeed)
     folder = run_folder(spark, "county-feeds")
     rejected = feeds.verdicts().where("reason IS NOT NULL").select("poll_id", "utility_id", "reason", "payload")
     files.overwrite_table(rejected, f"{folder}/quarantine")

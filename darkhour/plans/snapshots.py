@@ -17,15 +17,20 @@ log = logging.getLogger(__name__)
 def load_snapshots(spark: SparkSession, snapshots_path: str, output: str) -> DataFrame:
     """Store all raw snapshots as one table with typed times, partitioned by UTC date.
 
-    Writes ``records`` and, for rows whose time can't be read, ``quarantine``. A rerun replaces both.
+    One pass writes the table to ``state=loaded`` and the rows whose time can't be read to
+    ``state=quarantined``, with the text in ``unreadable_time``. A rerun replaces both.
     """
-    snapshots = read_snapshots(spark, snapshots_path)
-    rejected, counts = measured(records.unreadable_rows(snapshots), n_rows="count(*)")
-    files.overwrite_table(rejected, f"{output}/quarantine")
-    log.info("Quarantined %d rows with an unreadable time.", counts.get["n_rows"])
-    dated = records.readable_records(snapshots).withColumn("dt", utc_date("observed_at"))
+    typed = records.with_typed_time(read_snapshots(spark, snapshots_path).selectExpr("*", "observed_at AS text"))
+    sorted_out = typed.withColumn("dt", utc_date("observed_at")).selectExpr(
+        "* EXCEPT (text)",
+        "IF(dt IS NULL, text, NULL) AS unreadable_time",
+        "IF(dt IS NULL, 'quarantined', 'loaded') AS state",
+    )
     # Rebalancing gives a quiet day one file and splits a storm day over as many tasks as it needs.
-    return files.overwrite_table(dated.hint("rebalance", "dt"), f"{output}/records", "dt")
+    rows, counts = measured(sorted_out.hint("rebalance", "dt"), loaded="count(dt)", quarantined="count_if(dt IS NULL)")
+    stored = files.overwrite_table(rows, output, "state", "dt")
+    log.info("Rows written to %s: %s", output, counts.get)
+    return stored.where("state = 'loaded'").drop("state", "unreadable_time")
 
 
 def snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:

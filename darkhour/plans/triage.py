@@ -17,18 +17,16 @@ log = logging.getLogger(__name__)
 def triage_urls(spark: SparkSession, registry_path: str, probes_path: str, output: str, limit: int = 0) -> DataFrame:
     """Write the worklist of a registry, or of its top entries, as CSV in work order, and return it as written."""
     registry = read_registry(spark, registry_path)
-    probes = files.spread(files.read_table(spark, probes_path, schemas.MAP_PAGES, "page probes"))
+    probes = files.spread(files.read_table(spark, probes_path, schemas.MAP_PAGES, "page probes"), "probe_id")
     write_csv(triage.worklist(registry, pages.classify(probes), limit), output, "work_order")
     worklist = read_csv(spark, output, triage.WORKLIST)
-    for group in triage.summary(worklist).orderBy("line_no").collect():
-        kind = f"alive, {group.platform_guess}" if group.url_alive else "dead"
-        log.info("URLs %s: %d of %d", kind, group.n_entries, group.n_same_status)
+    log.info("Wrote the worklist to %s: %s", output, triage.counts(worklist).first().asDict())
     return worklist
 
 
 def page_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each map page's likely platform, and the links in it that may be its endpoints."""
-    return pages.classify(files.spread(Tables(spark, data_dir).map_pages())).selectExpr(
+    return pages.classify(Tables(spark, data_dir).map_pages()).selectExpr(
         "* EXCEPT (candidates)", "size(candidates) AS n_candidates", "array_join(candidates, ' | ') AS candidate_urls"
     )
 
@@ -47,9 +45,9 @@ def triage_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 def triage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alive and dead URLs, and the platforms of the alive ones by frequency."""
     tables = Tables(spark, data_dir)
-    return triage.summary(triage.findings(tables.registry(), pages.classify(files.spread(tables.map_pages()))))
+    return triage.summary(triage.findings(tables.registry(), pages.classify(tables.map_pages())))
 
 
 def unknown_platform_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hosts that several unclassified pages link to: candidates for the next platform reader."""
-    return pages.unknown_hosts(files.spread(Tables(spark, data_dir).map_pages()))
+    return pages.unknown_hosts(Tables(spark, data_dir).map_pages())

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from darkhour.concurrency import concurrently
 from darkhour.errors import InputError
 from darkhour.operators import collection, labels, records
 from darkhour.operators.spatial import CountyIndex
@@ -14,8 +15,8 @@ from darkhour.plans.labels import write_labels
 from darkhour.plans.registry import edited_registry
 from darkhour.sources import files
 from darkhour.sources.boundaries import read_counties
-from darkhour.sources.scratch import run_folder
-from darkhour.sources.snapshots import read_snapshots
+from darkhour.sources.scratch import checkpointed, run_folder
+from darkhour.sources.snapshots import read_snapshots, spread_visits
 from darkhour.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -26,18 +27,26 @@ def label_and_check(spark: SparkSession, snapshots_path: str, boundaries_path: s
 
     A cross-check that can't run is logged and leaves its figures null; the labels stay in place.
     """
-    snapshots = files.spread(read_snapshots(spark, snapshots_path))
+    snapshots = spread_visits(read_snapshots(spark, snapshots_path))
     counties = read_counties(spark, boundaries_path)
     run = write_labels(records.with_typed_time(snapshots), CountyIndex(counties), f"{output}/labels")
-    coverage = files.overwrite_table(labels.county_coverage(run.table, counties), f"{output}/coverage")
-    try:
-        agreement = crosscheck_labels(spark, f"{output}/labels", series_path).first().asDict()
-        log.info("Cross-check: %s", agreement)
-    except InputError as error:
-        agreement = {}
-        log.warning("The cross-check was skipped. %s", error)
+
+    def cross_check() -> dict:
+        try:
+            return crosscheck_labels(spark, f"{output}/labels", series_path).first().asDict()
+        except InputError as error:
+            log.warning("The cross-check was skipped. %s", error)
+            return {}
+
+    agreement, coverage, n_loaded = concurrently(
+        spark,
+        cross_check,
+        lambda: files.overwrite_table(labels.county_coverage(run.table, counties), f"{output}/coverage"),
+        records.readable_records(snapshots).count,
+    )
+    log.info("Cross-check: %s", agreement)
     return coverage.select(
-        F.lit(records.readable_records(snapshots).count()).cast("bigint").alias("n_loaded"),
+        F.lit(n_loaded).cast("bigint").alias("n_loaded"),
         F.lit(run.counts.n_placed).cast("bigint").alias("n_placed"),
         F.lit(run.n_labels).cast("bigint").alias("n_labels"),
         F.lit(run.positive_rate).alias("positive_rate"),
@@ -71,10 +80,15 @@ def register_and_collect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per polled utility, what the landed responses yield before and after the pending edits are registered."""
     tables = Tables(spark, data_dir)
     folder = run_folder(spark, "registration")
-    edited_registry(tables, f"{folder}/registry")
-    after = collect(spark, data_dir, f"{folder}/snapshots", registry_path=f"{folder}/registry")
-
-    # Only an edited utility can differ between the two registries, so only these are collected twice.
     edited = tables.registry_edits().select("utility_id").distinct()
-    old_run = collection.Collection(tables.polls().join(edited, "utility_id", "semi"), tables.read, tables.registry())
-    return collection.compare_yields(tables.polls(), edited, old_run.records(tables.counties()), after)
+
+    def collect_before() -> DataFrame:
+        """Only an edited utility can differ between the two registries, so only these are collected twice."""
+        polls = tables.polls().join(edited, "utility_id", "semi")
+        return checkpointed(collection.yields(collection.Collection(polls, tables.read, tables.registry()).records(tables.counties())))
+
+    def collect_after() -> DataFrame:
+        edited_registry(tables, f"{folder}/registry")
+        return collection.yields(collect(spark, data_dir, f"{folder}/snapshots", registry_path=f"{folder}/registry"))
+
+    return collection.compare_yields(tables.polls(), edited, *concurrently(spark, collect_before, collect_after))

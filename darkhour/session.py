@@ -7,6 +7,8 @@ SQL_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Split the partition of a hot utility or poll even if that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Responses compress about twentyfold, so a partition far below the default 1 MB is worth a task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Merge a stream's session windows before the shuffle, like any other partial aggregate.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
@@ -21,9 +23,10 @@ STARTUP_SETTINGS = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the SQL settings to a session that was started elsewhere."""
+    """Apply the SQL settings to a session that was started elsewhere, but for those that it sets itself."""
     for name, value in SQL_SETTINGS.items():
-        spark.conf.set(name, value)
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     return spark
 
 

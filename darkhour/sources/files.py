@@ -83,13 +83,13 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path) if exists(spark, path) else empty_table(spark, schema)
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan with fewer splits than cores out to all of them; leave a large scan as it is.
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """Deal a scan with far fewer splits than cores out to all of them; leave a large scan as it is.
 
     Snapshots and responses compress so well that one small file can hold seconds of parsing.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
 def overwrite_table(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from darkhour.concurrency import concurrently
 from darkhour.sources import files
 from darkhour.sources.scratch import checkpointed, measured
 
@@ -22,6 +23,7 @@ class PartitionedTable:
         self.path = path
         self.schema = f"{columns}, {partition}"
         self.partition = partition.split()[0]
+        self._staged = f"{path}_staged"
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """All rows, or those of some partitions. A table that was never written is empty."""
@@ -52,23 +54,31 @@ class PartitionedTable:
         writer = rows.repartition(writers, self.partition).write.partitionBy(self.partition)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
-    def merge(self, step: int | str, new_contents: Callable[[], DataFrame]) -> DataFrame:
+    def merge(
+        self,
+        step: int | str,
+        new_contents: Callable[[], DataFrame],
+        derive: Callable[[DataFrame], None] = lambda contents: None,
+    ) -> None:
         """Replace partitions by contents computed from their present rows, once for each step.
 
         The contents are first written beside the table. If the run stops before that is done, the
         table is untouched; if it stops later, the next call finishes the job from that copy. A step
         that is repeated, as a stream repeats its last batch, is recognized and not merged again.
-        Returns the new contents of the replaced partitions.
+
+        ``derive`` gets the new contents, also on a repeat, to update the tables that follow from them.
         """
-        staged = f"{self.path}_staged"
-        self._publish(staged)
-        if not files.exists(self.spark, f"{staged}/_step-{step}"):
-            new_contents().write.mode("overwrite").parquet(staged)
-            files.touch(self.spark, f"{staged}/_step-{step}")
-            self._publish(staged)
-        return self.spark.read.schema(self.schema).parquet(staged)
-
-    def _publish(self, staged: str) -> None:
-        if files.exists(self.spark, f"{staged}/_step-*") and not files.exists(self.spark, f"{staged}/_published"):
-            self.replace(self.spark.read.schema(self.schema).parquet(staged))
-            files.touch(self.spark, f"{staged}/_published")
+        self._publish()
+        if not files.exists(self.spark, f"{self._staged}/_step-{step}"):
+            new_contents().write.mode("overwrite").parquet(self._staged)
+            files.touch(self.spark, f"{self._staged}/_step-{step}")
+        concurrently(self.spark, self._publish, lambda: derive(self._read_staged()))
+
+    def _read_staged(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self._staged)
+
+    def _publish(self) -> None:
+        published = f"{self._staged}/_published"
+        if files.exists(self.spark, f"{self._staged}/_step-*") and not files.exists(self.spark, published):
+            self.replace(self._read_staged())
+            files.touch(self.spark, published)

@@ -17,22 +17,24 @@ def read_snapshots(spark: SparkSession, path: str, collector_id: int = 0) -> Dat
     """
     reader = spark.read.schema(schemas.OUTAGE_RECORDS)
     if files.exists(spark, f"{path}/{SNAPSHOT_GLOB}"):
-        reader = reader.option("pathGlobFilter", SNAPSHOT_GLOB)
-    elif not files.holds_data(spark, path):
+        return with_origin(reader.parquet(path, pathGlobFilter=SNAPSHOT_GLOB), collector_id)
+    if not files.holds_data(spark, path):
         raise InputError(f"No snapshots found at {path}. Run a collection pass first.")
-    return with_origin(reader.parquet(path), collector_id)
+    return reader.parquet(path)
 
 
-def with_origin(snapshots: DataFrame, collector_id: int = 0) -> DataFrame:
-    """Fill in collector and file name, which the rows of a single snapshot file don't carry."""
-    return snapshots.withColumns(
-        {
-            "collector_id": F.coalesce("collector_id", F.lit(collector_id)),
-            "file_name": F.coalesce("file_name", "_metadata.file_name"),
-        }
+def with_origin(snapshot_files: DataFrame, collector_id: int = 0) -> DataFrame:
+    """Fill in collector and file name, which the rows of a snapshot file don't carry."""
+    return snapshot_files.withColumns(
+        {"collector_id": F.coalesce("collector_id", F.lit(collector_id)), "file_name": F.col("_metadata.file_name")}
     )
 
 
+def spread_visits(snapshots: DataFrame) -> DataFrame:
+    """Give a small scan of snapshots to all cores, keeping the rows of a visit together."""
+    return files.spread(snapshots, "observed_at")
+
+
 def list_snapshot_folder(spark: SparkSession, folder: str, collector_id: int = 0) -> DataFrame:
     """One row per file in a collector's folder. No file is opened, so passes without records count."""
     listing = spark.read.format("binaryFile").load(files.require(spark, folder, "snapshot folder"))

@@ -47,7 +47,7 @@ class Tables:
 
     def polls(self) -> DataFrame:
         """One row per landed visit to a utility."""
-        return self.read("polls", schemas.POLLS)
+        return files.spread(self.read("polls", schemas.POLLS), "poll_id")
 
     def tile_payloads(self) -> DataFrame:
         """The landed tile responses of tiled maps."""
@@ -71,4 +71,4 @@ class Tables:
 
     def map_pages(self) -> DataFrame:
         """The landed probes of map URLs."""
-        return self.read("map_pages", schemas.MAP_PAGES)
+        return files.spread(self.read("map_pages", schemas.MAP_PAGES), "probe_id")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from darkhour.concurrency import concurrently
 from darkhour.functions.times import utc_date
 from darkhour.operators import crosscheck, labels, placement
 from darkhour.operators.records import readable_records
@@ -35,21 +36,28 @@ class LiveCrosscheck:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         """Merge a batch of the interleaved streams and rewrite the county figures."""
-        snapshots = files.spread(batch.where("record IS NOT NULL").select("record.*"))
-        placed = placement.place(readable_records(snapshots), self.index)
-        _, scraped_dates = self.scraped.merge_peaks(batch_id, labels.utility_peaks(labels.with_time_block(placed)))
-
-        release = harmonize(batch.select("release.*"), "reference series", "double").dropna(subset=labels.LABEL_KEY)
-        release, reported_dates = self.reported.touched_by(release.withColumn("dt", utc_date("time_block")))
-        self.reported.merge(batch_id, lambda: release.unionByName(self.reported.read(reported_dates)))
-
+        scraped_dates, reported_dates = concurrently(
+            self.spark,
+            lambda: self._merge_snapshots(batch.where("record IS NOT NULL").select("record.*"), batch_id),
+            lambda: self._merge_release(batch.where("release IS NOT NULL").select("release.*"), batch_id),
+        )
         dates = {*scraped_dates, *reported_dates}
-        pairs = crosscheck.pair(labels.labels_from_peaks(self.scraped.peaks.read(dates)), self.reported.read(dates))
+        pairs = crosscheck.pair(self.scraped.labels.read(dates), self.reported.read(dates))
         self.tallies.replace(crosscheck.tally(pairs, ["fips", utc_date("time_block").alias("dt")]))
 
         totals = self.tallies.read().groupBy("fips").agg(*(F.sum(name).alias(name) for name in crosscheck.TALLIES))
         files.overwrite_table(crosscheck.with_agreement(totals).drop("sum_scraped", "sum_reference"), self.figures_path)
 
+    def _merge_snapshots(self, snapshots: DataFrame, batch_id: int) -> list:
+        placed = placement.place(readable_records(snapshots), self.index)
+        return self.scraped.merge(batch_id, labels.utility_peaks(labels.with_time_block(placed)))
+
+    def _merge_release(self, release: DataFrame, batch_id: int) -> list:
+        rows = harmonize(release, "reference series", "double").dropna(subset=labels.LABEL_KEY)
+        rows, dates = self.reported.touched_by(rows.withColumn("dt", utc_date("time_block")))
+        self.reported.merge(batch_id, lambda: rows.unionByName(self.reported.read(dates)))
+        return dates
+
     def read(self) -> DataFrame:
         """The current figures of every county with an overlap."""
         return files.read_or_empty(self.spark, self.figures_path, _FIGURES)

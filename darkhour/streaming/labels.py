@@ -7,6 +7,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from darkhour.concurrency import concurrently
 from darkhour.functions.times import HOUR, MICROS, micros_between, utc_date
 from darkhour.operators import labels, placement
 from darkhour.operators.cadence import FILE_KEY
@@ -14,6 +15,7 @@ from darkhour.operators.records import readable_records, with_typed_time
 from darkhour.operators.spatial import CountyIndex
 from darkhour.sources import files, schemas
 from darkhour.sources.partitioned_table import PartitionedTable
+from darkhour.sources.snapshots import spread_visits
 
 log = logging.getLogger(__name__)
 
@@ -33,19 +35,15 @@ class LabelTable:
         self.labels = PartitionedTable(spark, f"{folder}/labels", schemas.LABELS + further)
         self._sums = [F.sum(name).alias(name) for name in counters]
 
-    def merge_peaks(self, step: int | str, new_peaks: DataFrame) -> tuple[DataFrame, list]:
-        """Take in a batch's utility peaks. Returns all peaks of the dates that it touches, and these dates."""
+    def merge(self, step: int | str, new_peaks: DataFrame) -> list:
+        """Take in a batch's utility peaks, rewrite the labels of the dates that it touches, and return these."""
         new_peaks, dates = self.peaks.touched_by(_dated(new_peaks))
-
-        def merged() -> DataFrame:
-            return _dated(labels.utility_peaks(new_peaks.unionByName(self.peaks.read(dates)), *self._sums))
-
-        return self.peaks.merge(step, merged), dates
-
-    def merge(self, step: int | str, new_peaks: DataFrame) -> None:
-        """Take in a batch's utility peaks and rewrite the labels of the dates that it touches."""
-        peaks, _ = self.merge_peaks(step, new_peaks)
-        self.labels.replace(_dated(labels.labels_from_peaks(peaks, *self._sums)))
+        self.peaks.merge(
+            step,
+            lambda: _dated(labels.utility_peaks(new_peaks.unionByName(self.peaks.read(dates)), *self._sums)),
+            derive=lambda peaks: self.labels.replace(_dated(labels.labels_from_peaks(peaks, *self._sums))),
+        )
+        return dates
 
     def read(self) -> DataFrame:
         """The current labels."""
@@ -66,7 +64,7 @@ class LiveLabels:
 
     def __call__(self, snapshots: DataFrame, batch_id: int) -> None:
         """Merge a batch of raw snapshot rows, and store how many of them were left out and why."""
-        peaks, counts = labels.counted_peaks(placement.classify(with_typed_time(files.spread(snapshots)), self.index))
+        peaks, counts = labels.counted_peaks(placement.classify(with_typed_time(spread_visits(snapshots)), self.index))
         self.table.merge(batch_id, peaks)
         log.info("Batch %d: %s", batch_id, counts)
         columns = ", ".join(f"{value}L AS {name}" for name, value in asdict(counts).items())
@@ -95,13 +93,17 @@ class ClosedHours:
         """Merge a batch's timely records, and write the late ones to the side table."""
         listing = files.read_table(snapshots.sparkSession, self.listing_path, schemas.SNAPSHOT_FILES, "file listing")
         in_time = F.coalesce(micros_between("time_block", "landed_at") <= self.deadline_micros, F.lit(False))
-        records = labels.with_time_block(readable_records(files.spread(snapshots)))
+        records = labels.with_time_block(readable_records(spread_visits(snapshots)))
         judged = records.join(listing, FILE_KEY, "left").withColumn("in_time", in_time)
 
-        late = placement.place(judged.where("NOT in_time"), self.index).drop("in_time")
-        files.overwrite_table(late, f"{self.folder}/late_records/batch={batch_id}")
-        counted = placement.place(judged, self.index).withColumn("customers_out", F.expr("IF(in_time, customers_out, NULL)"))
-        self.table.merge(batch_id, labels.utility_peaks(counted, F.expr("count_if(NOT in_time) AS n_late")))
+        placed = placement.place(judged, self.index)
+        late = placed.where("NOT in_time").drop("in_time")
+        timely = placed.withColumn("customers_out", F.expr("IF(in_time, customers_out, NULL)"))
+        concurrently(
+            snapshots.sparkSession,
+            lambda: files.overwrite_table(late, f"{self.folder}/late_records/batch={batch_id}"),
+            lambda: self.table.merge(batch_id, labels.utility_peaks(timely, F.expr("count_if(NOT in_time) AS n_late"))),
+        )
 
     def read(self) -> DataFrame:
         """The labels of the timely records, null for an hour that has only late ones."""

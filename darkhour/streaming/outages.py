@@ -37,9 +37,11 @@ class LiveOutages:
         reach = str(seen.get["first_date"] - timedelta(days=1))
         dates = {date for date in self.table.partitions() if date >= reach}
 
-        merged = self.table.merge(batch_id, lambda: _merge(spans.unionByName(self.table.read(dates))))
-        # A date is left without outages if all of them turned out to last into a later one.
-        self.table.clear(dates - {str(date) for date in merged.select(F.collect_set("dt")).first()[0]})
+        def clear_vacated(outages: DataFrame) -> None:
+            """A date is left without outages if all of them turned out to last into a later one."""
+            self.table.clear(dates - set(outages.selectExpr("collect_set(STRING(dt))").first()[0]))
+
+        self.table.merge(batch_id, lambda: _merge(spans.unionByName(self.table.read(dates))), derive=clear_vacated)
 
     def read(self) -> DataFrame:
         """All outages. One is open as long as a new sighting could still continue it."""

@@ -40,8 +40,10 @@ class RegistryHistory:
             known = versions.unionByName(self.history.read(buckets).drop("version_no", "valid_to"))
             return as_history(first_per_key(known, ["utility_id", "edit_id"], "entry_id"))
 
-        history = self.history.merge(step, merged)
-        self.current.replace(history.where("valid_to IS NULL").select("entry_id", *ENTRY_COLUMNS, "bucket"))
+        def update_current(history: DataFrame) -> None:
+            self.current.replace(history.where("valid_to IS NULL").select("entry_id", *ENTRY_COLUMNS, "bucket"))
+
+        self.history.merge(step, merged, derive=update_current)
 
     def read(self) -> DataFrame:
         """All versions, with every field of their entries."""
