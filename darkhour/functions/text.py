@@ -51,6 +51,11 @@ def state_of(fips: Column | str) -> Column:
     return F.substring(fips, 1, 2)
 
 
+def state_codes(states: Column | str) -> Column:
+    """A hand-typed list of postal codes, trimmed, upper-cased and without nulls or repeats."""
+    return F.array_distinct(F.transform(F.array_compact(states), lambda state: F.upper(stripped(state))))
+
+
 def county_name_key(name: Column | str) -> Column:
     """The key under which spellings such as 'St. Dova' and 'Saint Dova County' meet."""
     key = F.regexp_replace(F.lower(name), r"(?<![\p{L}\p{N}_])(?:saint|ste)(?![\p{L}\p{N}_])", "st")

@@ -91,7 +91,7 @@ def _training_rows(training: DataFrame, folder: str) -> DataFrame:
 def _prior(training: DataFrame) -> DataFrame:
     """A quiet and a flagged hour that the scrape got right: what the models assume until pairs say otherwise."""
     counts = training.sparkSession.sql(f"SELECT explode(array(0L, {10 * OUTAGE_THRESHOLD}L)) AS peak")
-    agreeing = counts.withColumns({name: F.col("peak") for name in ("summed", "before", "after", "customers_reference")})
+    agreeing = counts.withColumns(dict.fromkeys(["summed", "before", "after", "customers_reference"], F.col("peak")))
     return _with_scraped_features(agreeing).withColumn("reference_flag", F.col("outage_flag"))
 
 

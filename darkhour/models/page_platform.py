@@ -24,14 +24,14 @@ def markup_tokens(html: Column | str) -> Column:
 
 def examples(probes: DataFrame, registry: DataFrame) -> DataFrame:
     """Each URL's latest page, if it has content, with its tokens and the platforms of rule and registry."""
-    described = with_signatures(probes).withColumns({"tokens": markup_tokens("html"), "has_content": F.expr("html != ''")})
+    described = with_signatures(probes).withColumns({"tokens": markup_tokens("html"), "blank": F.expr("html = ''")})
     confirmed = (
         collected_entries(registry)
         .groupBy(F.col("outage_map_url").alias("url"))
         .agg(F.expr("IF(min(platform) = max(platform), min(platform), NULL) AS confirmed_platform"))
     )
-    pages = latest_probes(described).where("has_content").selectExpr("url", "probed_at", "tokens", "platform AS rule_platform")
-    return pages.join(confirmed, "url", "left")
+    pages = latest_probes(described).where("NOT blank")
+    return pages.selectExpr("url", "probed_at", "tokens", "platform AS rule_platform").join(confirmed, "url", "left")
 
 
 def fit(training: DataFrame, folder: str) -> None:
@@ -39,7 +39,7 @@ def fit(training: DataFrame, folder: str) -> None:
 
     Each platform also gets one page that consists of its name, so every class exists from the start.
     """
-    names = training.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(CLASSES)).alias("confirmed_platform"))
+    names = training.sparkSession.tvf.explode(F.lit(CLASSES)).toDF("confirmed_platform")
     rows = (
         training.select("confirmed_platform", "tokens")
         .unionByName(names.withColumn("tokens", F.array("confirmed_platform")))
@@ -55,4 +55,5 @@ def predict(pages: DataFrame, folder: str) -> DataFrame:
     """Add ``predicted_platform`` by the saved model."""
     counted = CountVectorizerModel.load(f"{folder}/vocabulary").transform(pages)
     predicted = NaiveBayesModel.load(f"{folder}/classifier").transform(counted)
-    return predicted.select(*pages.columns, F.get(F.lit(CLASSES), F.expr("INT(prediction)")).alias("predicted_platform"))
+    platform = F.get(F.lit(CLASSES), F.expr("INT(prediction)"))
+    return predicted.select(*pages.columns, platform.alias("predicted_platform"))

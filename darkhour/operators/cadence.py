@@ -5,7 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from darkhour.functions.numbers import is_flagged
+from darkhour.functions.text import state_of
 from darkhour.functions.times import DAY, HOUR, MINUTE, block_number, pass_stamp, seconds_between
+from darkhour.operators.labels import LABEL_KEY, PEAK_KEY, with_time_block
 from darkhour.operators.runs import merge_spans
 from darkhour.settings import GAP_TOLERANCE, PASS_INTERVAL_MINUTES
 
@@ -101,6 +104,31 @@ def reconcile_listing(listing: DataFrame, snapshots: DataFrame) -> DataFrame:
     )
 
 
+def thinning_loss(placed: DataFrame, listing: DataFrame) -> DataFrame:
+    """Per state, the labels from all passes against those from only each collector's first pass of an hour."""
+    stamped = listing.withColumn("hour", block_number(pass_stamp(F.col("file_name")), HOUR)).where("hour IS NOT NULL")
+    hourly_files = stamped.groupBy("collector_id", "hour").agg(F.min("file_name").alias("file_name"))
+    # Records shrink to one peak per file before they meet the listing.
+    return (
+        with_time_block(placed)
+        .groupBy(*PEAK_KEY, *FILE_KEY)
+        .agg(F.max("customers_out").alias("peak"))
+        .join(hourly_files, FILE_KEY, "left")
+        .groupBy(*PEAK_KEY)
+        .agg(F.expr("max(peak) AS full"), F.expr("max(IF(hour IS NULL, NULL, peak)) AS thinned"))
+        .groupBy(*LABEL_KEY)
+        .agg(F.sum("full").alias("full"), F.sum("thinned").alias("thinned"))
+        .groupBy(state_of("fips").alias("state_fp"))
+        .agg(
+            F.expr("count(*) AS n_labels"),
+            F.expr("count(thinned) AS n_labels_hourly"),
+            F.count_if(is_flagged(F.col("full"))).alias("n_flagged"),
+            F.count_if(is_flagged(F.col("thinned"))).alias("n_flagged_hourly"),
+            F.expr("try_divide(coalesce(sum(thinned), 0), sum(full)) AS customer_share"),
+        )
+    )
+
+
 def lost_outages(found_gaps: DataFrame, watchers: DataFrame, series: DataFrame) -> DataFrame:
     """Per gap, the flagged hours of a clean series that lie wholly inside it, in the collector's counties.
 

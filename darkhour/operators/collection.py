@@ -23,7 +23,9 @@ THROTTLING_STATUSES = (429, 500, 502, 503, 504)
 
 def dispatch(polls: DataFrame, registry: DataFrame, platforms: Sequence[type[Platform]] = PLATFORMS) -> DataFrame:
     """Each poll with its utility's ``platform`` and ``config``, and a ``skip_reason`` if no reader gets it."""
-    entries = current_entries(registry).select("utility_id", "entry_id", "enabled", folded("platform").alias("platform"), "config")
+    entries = current_entries(registry).select(
+        "utility_id", "entry_id", "enabled", folded("platform").alias("platform"), "config"
+    )
     skip_reason = (
         F.when(F.isnull("entry_id"), "unregistered")
         .when(F.expr("enabled IS NOT TRUE"), "disabled")

@@ -80,10 +80,10 @@ def profile_fields(objects: DataFrame, counties: DataFrame) -> DataFrame:
             F.expr("max(observed_at) AS last_seen"),
         )
     )
-    known_names = counties.select(county_name_key("county_name").alias("name_key"), F.lit(1).alias("is_county")).distinct()
+    known_names = counties.select(county_name_key("county_name").alias("name_key"), F.lit(1).alias("is_county"))
     return (
         values.withColumns({"number": parse_grouped_count(F.col("text")), "name_key": county_name_key("text")})
-        .join(known_names, "name_key", "left")
+        .join(known_names.distinct(), "name_key", "left")
         .groupBy(*_FIELD)
         .agg(
             F.expr("sum(n) AS n_values"),

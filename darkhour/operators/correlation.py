@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from darkhour.operators.ordering import with_running_totals
-from darkhour.sources.scratch import checkpointed
+from darkhour.sources.scratch import checkpointed, written
 
 
 def pearson(a: Column, b: Column) -> Column:
@@ -45,9 +45,8 @@ def approximate_spearman(pairs: DataFrame, group: str, n_bins: int = 200) -> Dat
     A quantile sketch cuts each side into bins, and the table of bin against bin is ranked exactly.
     Each cut value has a bin to itself, so heavy ties lose nothing and a constant side stays constant.
     """
-    cells = checkpointed(_count_cells(pairs, [group]))
     shares = ", ".join(f"{step / n_bins}D" for step in range(n_bins + 1))
-    cuts = (
+    cuts = written(
         pairs.dropna(subset=["a", "b"])
         .groupBy(group)
         .agg(*(F.expr(f"array_distinct(approx_percentile({s}, array({shares}))) AS cuts_{s}") for s in "ab"))
@@ -58,7 +57,8 @@ def approximate_spearman(pairs: DataFrame, group: str, n_bins: int = 200) -> Dat
             + INT(array_contains(cuts_{s}, {s})) AS {s}"""
         for s in "ab"
     ]
-    table = cells.join(cuts, group).selectExpr(group, "n", *bins).groupBy(group, "a", "b").agg(F.sum("n").alias("n"))
+    binned = _count_cells(pairs, [group]).join(cuts, group).selectExpr(group, "n", *bins)
+    table = binned.groupBy(group, "a", "b").agg(F.sum("n").alias("n"))
     for side in "ab":
         # A group has at most (2 * n_bins + 3) ** 2 rows here, whatever the number of its pairs.
         in_order = Window.partitionBy(group).orderBy(side)

@@ -183,6 +183,18 @@ def absent_hours(labels: DataFrame, series: DataFrame) -> DataFrame:
     )
 
 
+def unseen_by_state(labels: DataFrame, series: DataFrame, counties: DataFrame) -> DataFrame:
+    """Per state, the customer-hours by which a clean series exceeds the labels, absent labels counting as 0."""
+    return (
+        series.join(labels.selectExpr(*LABEL_KEY, "customers_out AS scraped"), LABEL_KEY, "left")
+        .groupBy("fips")
+        .agg(F.expr("sum(greatest(customers_out - greatest(scraped, 0), 0)) AS unseen"))
+        .join(counties, "fips")
+        .groupBy("state_postal")
+        .agg(F.sum("unseen").alias("unseen"))
+    )
+
+
 def clock_shifts(labels: DataFrame, series: DataFrame, max_shift_hours: int = 12) -> DataFrame:
     """Per county, the shift of a clean series by whole hours under which most flagged hours coincide."""
 

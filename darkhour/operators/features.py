@@ -58,12 +58,17 @@ def _holds(comparison: Column) -> Column:
 def place_areas(features: DataFrame, index: CountyIndex) -> DataFrame:
     """Each area feature with the centre of mass of its largest ring, and the county around that point."""
     key = ["poll_id", "page_offset", "feature_no", "customers_out"]
-    areas = features.select(*key, payloads.as_list(F.col("geometry"), "$.rings").alias("rings")).where("size(rings) > 0")
-    areas = with_costly_column(areas, "rings", F.transform("rings", lambda ring: F.transform(payloads.as_list(ring), _vertex)))
+    listed = payloads.as_list(F.col("geometry"), "$.rings")
+    rings = F.transform(listed, lambda ring: F.transform(payloads.as_list(ring), _vertex))
+    areas = with_costly_column(features, "rings", rings).where("size(rings) > 0")
+
     well_formed = F.expr("forall(rings, ring -> forall(ring, vertex -> vertex.x + vertex.y IS NOT NULL))")
-    areas = with_costly_column(areas, "masses", F.when(well_formed, F.transform("rings", ring_mass)))
     largest = f"get(filter(masses, ring -> ring.area > array_max(masses.area) * (1 - {_AREA_TOLERANCE})), 0)"
-    centres = areas.withColumn("centre", F.expr(largest)).selectExpr(*key, "centre.x AS longitude", "centre.y AS latitude")
+    centres = (
+        with_costly_column(areas, "masses", F.when(well_formed, F.transform("rings", ring_mass)))
+        .withColumn("centre", F.expr(largest))
+        .selectExpr(*key, "centre.x AS longitude", "centre.y AS latitude")
+    )
     return index.locate(centres, "left").groupBy(*centres.columns).agg(F.min("fips").alias("fips"))
 
 

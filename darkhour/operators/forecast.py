@@ -25,7 +25,7 @@ def verify(cases: DataFrame, leads: Sequence[int] = LEAD_HOURS) -> DataFrame:
 
     Each of the leads gets a row, also one without cases.
     """
-    blanks = cases.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(leads))).alias("lead_hours"))
+    blanks = cases.sparkSession.tvf.explode(F.lit(list(leads))).toDF("lead_hours")
     return (
         cases.unionByName(blanks, allowMissingColumns=True)
         .groupBy("lead_hours")

@@ -109,10 +109,10 @@ def collector_peaks(placed: DataFrame) -> DataFrame:
     return blocked.groupBy(*PEAK_KEY, "collector_id").agg(F.max("customers_out").alias("customers_out"))
 
 
-def area_peaks(crosswalked: DataFrame) -> DataFrame:
-    """Hourly peaks kept apart by the area label that placed them, or that failed to (null fips)."""
+def area_peaks(rows: DataFrame) -> DataFrame:
+    """Hourly peaks by county or, failing that, by area key, so that only peaks have to meet the crosswalk."""
     return (
-        with_time_block(crosswalked.where("fips IS NOT NULL OR area_key IS NOT NULL"))
+        with_time_block(rows.where("fips IS NOT NULL OR area_key IS NOT NULL"))
         .groupBy(*PEAK_KEY, "area_key")
         .agg(F.max("customers_out").alias("customers_out"), F.count("area_key").alias("n_crosswalk_records"))
     )

@@ -5,13 +5,23 @@ from pyspark.sql import functions as F
 
 from darkhour.functions.numbers import finite, total
 from darkhour.functions.quadkeys import nearest_root_zoom, quadkey_at
-from darkhour.functions.text import county_code, folded, non_empty, stripped
+from darkhour.functions.text import county_code, folded, non_empty, state_codes
 from darkhour.operators.spatial import CountyIndex
 from darkhour.settings import COUNTY_TAG
 
 IS_TAGGED = f"coalesce(startswith(area_name, '{COUNTY_TAG}'), false)"
 HAS_POINT = "coalesce(nanvl(latitude, NULL) IS NOT NULL AND nanvl(longitude, NULL) IS NOT NULL, false)"
 
+# Metres; the sphere of the Web Mercator projection.
+_EARTH_RADIUS = 6378137
+
+# Mistakes that sources make, each with the (longitude, latitude) that a reported (x, y) then means.
+COORDINATE_REPAIRS = {
+    "swapped": ("y", "x"),
+    "sign_lost": ("-x", "y"),
+    "projected": (f"degrees(x / {_EARTH_RADIUS})", f"degrees(atan(sinh(y / {_EARTH_RADIUS})))"),
+}
+
 
 def _tagged_code() -> Column:
     """The county that a record's tag names, padded but neither cut nor checked; null without a tag."""
@@ -45,16 +55,16 @@ def place(records: DataFrame, index: CountyIndex) -> DataFrame:
     return classify(records, index).where("fips IS NOT NULL")
 
 
-def apply_crosswalk(classified: DataFrame, crosswalk: DataFrame) -> DataFrame:
-    """Place the rows without geometry through their utility's area label, as placed_by 'area'.
+def with_area_key(classified: DataFrame) -> DataFrame:
+    """Add ``area_key`` to the rows without geometry: their area label in the form in which it is compared."""
+    return classified.withColumn("area_key", F.when(F.col("placed_by") == "no_geometry", _area_key()))
 
-    Adds ``area_key``, the label as it is compared. An area in two counties counts fully in both.
-    """
+
+def apply_crosswalk(rows: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """Fill in the county of rows that have an area key. An area in two counties counts fully in both."""
     areas = crosswalk.select("utility_id", _area_key().alias("area_key"), county_code("fips").alias("area_fips"))
     return (
-        classified.withColumn("area_key", F.when(F.col("placed_by") == "no_geometry", _area_key()))
-        .join(areas.dropna().distinct(), ["utility_id", "area_key"], "left")
-        .withColumn("placed_by", F.expr("IF(area_fips IS NULL, placed_by, 'area')"))
+        rows.join(areas.dropna().distinct(), ["utility_id", "area_key"], "left")
         .withColumn("fips", F.coalesce("fips", "area_fips"))
         .drop("area_fips")
     )
@@ -107,6 +117,31 @@ def strays(records: DataFrame, index: CountyIndex, max_distance: float = 0.05) -
     return index.nearest(index.locate(points, "anti"), max_distance)
 
 
+def coordinate_faults(records: DataFrame, index: CountyIndex) -> DataFrame:
+    """Per utility, its points outside every county by the mistake that explains them.
+
+    A mistake explains a point if undoing it moves the point into a county. The first that does counts.
+    """
+    points = (
+        _untagged_points(records)
+        .groupBy("utility_id", "latitude", "longitude")
+        .agg(F.count("*").alias("n"), F.sum("customers_out").alias("customers"))
+    )
+    lost = index.locate(points, "anti").withColumnsRenamed({"longitude": "x", "latitude": "y"})
+    repairs = ", ".join(
+        f"struct({place} AS place, '{fault}' AS fault, {longitude} AS longitude, {latitude} AS latitude)"
+        for place, (fault, (longitude, latitude)) in enumerate(COORDINATE_REPAIRS.items())
+    )
+    fault = "coalesce(min_by(fault, IF(fips IS NULL, NULL, place)), IF(x = 0 AND y = 0, 'zeroed', 'unexplained'))"
+    return (
+        index.locate(lost.selectExpr("*", f"inline(array({repairs}))"), "left")
+        .groupBy(*lost.columns)
+        .agg(F.expr(fault).alias("fault"))
+        .groupBy("utility_id", "fault")
+        .agg(F.count("*").alias("n_points"), F.sum("n").alias("n_records"), F.sum("customers").alias("customers_out"))
+    )
+
+
 def infer_crosswalk(records: DataFrame, index: CountyIndex) -> DataFrame:
     """The county that most distinct points of each area label lie in.
 
@@ -124,9 +159,7 @@ def infer_crosswalk(records: DataFrame, index: CountyIndex) -> DataFrame:
 
 def territories(placed: DataFrame, counties: DataFrame, entries: DataFrame) -> DataFrame:
     """The counties that each utility reports in, and whether they lie in its registered states."""
-    registered = entries.where("size(states) > 0").select(
-        "utility_id", F.transform(F.array_compact("states"), lambda state: F.upper(stripped(state))).alias("states")
-    )
+    registered = entries.where("size(states) > 0").select("utility_id", state_codes("states").alias("states"))
     return (
         placed.groupBy("utility_id", "fips")
         .agg(

@@ -45,10 +45,8 @@ class CountyFeed(Platform):
             .selectExpr("*", "posexplode_outer(IF(reason IS NULL, listed, NULL)) AS (place, element)")
             .withColumn("fields", payloads.as_object(F.col("element")))
         )
-        texts = {
-            name: payloads.as_text(F.try_element_at("fields", setting))
-            for name, setting in [("county_text", "county_field"), ("out", "customers_field"), ("served", "served_field")]
-        }
+        keys = {"county_text": "county_field", "out": "customers_field", "served": "served_field"}
+        texts = {name: payloads.as_text(F.try_element_at("fields", key)) for name, key in keys.items()}
         return written(
             elements.withColumns(texts).select(
                 *POLL_COLUMNS,

@@ -15,6 +15,9 @@ from darkhour.sources.scratch import written
 
 TILE_KEY = ["poll_id", "quadkey"]
 
+# Where the metadata names the current data directory, tried in this order.
+DIRECTORY_PATHS = ("$.directory", "$.data.directory")
+
 # Where deployments keep a tile's list of items, tried in this order: under one of the outer keys,
 # or under one of the inner keys within it.
 OUTER_LIST_KEYS = ("file_data", "data", "clusters", "outages")
@@ -44,14 +47,14 @@ def read_tiles(tile_payloads: DataFrame) -> DataFrame:
     described = elements.withColumn(
         "details", F.when(payloads.is_object(item, "$.desc"), payloads.member(item, "$.desc")).otherwise(item)
     )
-    is_cluster = payloads.is_true(payloads.member(details, "$.cluster")) | F.isnotnull(payloads.member(details, "$.n_out"))
+    counts_members = F.isnotnull(payloads.member(details, "$.n_out"))
     return (
         described.withColumn("raw_count", _raw_count(details))
         .withColumns(
             {
                 "item_no": F.expr("place + 1"),
                 "is_item": payloads.is_object(item),
-                "is_cluster": is_cluster,
+                "is_cluster": payloads.is_true(payloads.member(details, "$.cluster")) | counts_members,
                 "customers_out": parse_count(F.col("raw_count")),
                 "raw_id": payloads.id_text(payloads.member(item, "$.id")),
                 "area_name": payloads.only_text(payloads.member(details, "$.title")),
@@ -119,7 +122,7 @@ class TiledMap(Platform):
     @cached_property
     def _checked_polls(self) -> DataFrame:
         body = F.col("body")
-        directories = (non_empty(payloads.only_text(payloads.member(body, p))) for p in ("$.directory", "$.data.directory"))
+        directories = (non_empty(payloads.only_text(payloads.member(body, path))) for path in DIRECTORY_PATHS)
         reason = "CASE WHEN body IS NULL THEN 'bad_response' WHEN data_dir IS NULL THEN 'no_directory' END"
         return (
             with_body(self.polls)
@@ -137,8 +140,9 @@ class TiledMap(Platform):
         """Every payload is parsed here, once. The descent then works on narrow columns."""
         geom = F.col("geom")
         line = payloads.only_text(F.coalesce(payloads.member(geom, "$.p[0]"), payloads.member(geom, "$.p")))
-        tiles = read_tiles(self.responses).withColumn("line", line).withColumn("point", polyline.first_vertex(F.col("line")))
-        return written(tiles.select("*", "point.*").drop("geom", "line", "point"))
+        tiles = read_tiles(self.responses).withColumn("line", line)
+        located = tiles.withColumn("point", polyline.first_vertex(F.col("line")))
+        return written(located.select("*", "point.*").drop("geom", "line", "point"))
 
     def _expanded(self) -> DataFrame:
         """The tiles whose children the descent asks for, found at once instead of level by level.

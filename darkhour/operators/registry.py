@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from darkhour.functions.quadkeys import is_quadkey
-from darkhour.functions.text import folded
+from darkhour.functions.text import folded, state_codes
+from darkhour.functions.times import utc_date
 from darkhour.operators.county_names import with_state
 from darkhour.operators.ordering import with_position, with_running_totals
 from darkhour.operators.platforms import PLATFORMS, CountyFeed, Platform, TiledMap
@@ -171,11 +172,71 @@ def _appended(kept: DataFrame, added: DataFrame) -> DataFrame:
     return numbered.select("entry_id", *ENTRY_COLUMNS, "origin", "source_id")
 
 
-def as_history(versions: DataFrame) -> DataFrame:
-    """Number each utility's versions (edit_id, valid_from) by time, and end each where the next begins.
+def expansion_targets(registry: DataFrame, unseen_by_state: DataFrame) -> DataFrame:
+    """Share each state's unseen customer-hours among its disabled utilities by size, and rank these.
+
+    A utility in several states is taken to serve equally many customers in each.
+    """
+    waiting = checkpointed(
+        current_entries(registry)
+        .where("enabled IS NOT TRUE AND customers_served > 0")
+        .withColumn("states", state_codes("states"))
+        .selectExpr("utility_id", "customers_served / size(states) AS served", "explode(states) AS state_postal")
+    )
+    rates = waiting.groupBy("state_postal").agg(F.sum("served").alias("all_served"))
+    expected = (
+        waiting.join(rates.join(unseen_by_state.where("unseen > 0"), "state_postal"), "state_postal")
+        .groupBy("utility_id")
+        .agg(F.expr("round(sum(unseen * served / all_served), 3) AS expected_customer_hours"))
+    )
+    return with_position(expected, "target_rank", [F.desc("expected_customer_hours"), "utility_id"])
+
+
+def first_versions(registry: DataFrame) -> DataFrame:
+    """Each utility's entry as the first version of its history, which has neither an edit nor a time."""
+    entries = current_entries(registry)
+    return entries.selectExpr("entry_id", *ENTRY_COLUMNS, "BIGINT(NULL) AS edit_id", "TIMESTAMP(NULL) AS valid_from")
+
+
+def edit_versions(edits: DataFrame) -> DataFrame:
+    """Each edit as a version of its utility's entry."""
+    return edits.selectExpr("edit_id AS entry_id", *ENTRY_COLUMNS, "edit_id", "submitted_at AS valid_from")
+
 
-    The version taken from the registry has neither id nor time, and comes first.
+def coverage_by_day(versions: DataFrame) -> DataFrame:
+    """The enabled utilities and their share of all customers after each UTC date on which a version began.
+
+    Each utility's last version of a day contributes its difference from the day before, so the
+    registry is never rebuilt date by date.
     """
+    served = "greatest(customers_served, 0)"
+    figures = {
+        "n_enabled": "IF(enabled, 1, 0)",
+        "customers_enabled": f"IF(enabled, {served}, 0)",
+        "customers_registered": served,
+    }
+    dated = versions.withColumn("dt", utc_date("valid_from"))
+    changes = (
+        first_per_key(dated, ["utility_id", "dt"], F.desc("valid_from"), F.desc("edit_id"))
+        .selectExpr(
+            "dt",
+            *(
+                f"{value} - lag({value}, 1, 0) OVER (PARTITION BY utility_id ORDER BY dt) AS {name}"
+                for name, value in figures.items()
+            ),
+        )
+        .groupBy("dt")
+        .agg(*(F.sum(name).alias(f"{name}_change") for name in figures))
+    )
+    return (
+        with_running_totals(changes, ["dt"], {name: F.col(f"{name}_change") for name in figures})
+        .where("dt IS NOT NULL")
+        .selectExpr("dt", *figures, "try_divide(customers_enabled, customers_registered) AS enabled_share")
+    )
+
+
+def as_history(versions: DataFrame) -> DataFrame:
+    """Number each utility's versions (edit_id, valid_from) by time, and end each where the next begins."""
     numbered = with_position(versions, "version_no", ["valid_from", "edit_id"], within=["utility_id"])
     successors = numbered.selectExpr("utility_id", "version_no - 1 AS version_no", "valid_from AS valid_to")
     return numbered.join(successors, ["utility_id", "version_no"], "left")

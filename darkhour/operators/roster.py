@@ -46,7 +46,8 @@ def ranked(roster: DataFrame) -> DataFrame:
 
 def starter_entries(ranked_roster: DataFrame) -> DataFrame:
     """A registry with one disabled entry per roster row, its endpoints still to be filled in."""
-    config = F.when(F.col("platform_guess") == TiledMap.name, _config(TILED_STUB)).otherwise(_config(FEATURE_LAYER_STUB))
+    is_tiled = F.col("platform_guess") == TiledMap.name
+    config = F.when(is_tiled, _config(TILED_STUB)).otherwise(_config(FEATURE_LAYER_STUB))
     return ranked_roster.withColumns({"remark": F.lit(STARTER_REMARK), "config": config}).selectExpr(
         "rank AS entry_id",
         "utility_id",

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from darkhour.functions.times import MICROS, micros_between, utc_date
+from darkhour.functions.times import MICROS, micros_between
 
 
 def merge_spans(
@@ -38,20 +38,23 @@ def merge_spans(
 def equal_runs(events: DataFrame, keys: Sequence[str], value: str, order: Sequence[str]) -> DataFrame:
     """One row per maximal run of a key's consecutive events that have the same value.
 
-    The first order column is a timestamp. Besides keys and value the result has ``first`` and
-    ``last`` (structs of the order columns), ``n_events``, and ``is_latest`` for a key's last run.
+    Besides keys and value the result has ``first`` and ``last`` (structs of the order columns),
+    ``n_events``, and ``is_latest`` for a key's last run.
 
-    Runs are found day by day. Only a day's first and last run can reach into another day, so only
-    these two meet the other days of their key.
+    Runs are found within balanced slices of the sorted events. Only a key's first and last run in a
+    slice can reach into another, so only these two meet the key's other slices.
     """
     position = F.struct(*order)
-    pieces = events.select(*keys, value, *order).withColumns(
-        {"_day": utc_date(order[0]), "first": position, "last": position, "n_events": F.lit(1)}
+    pieces = (
+        events.select(*keys, value, *order)
+        .repartitionByRange(*keys, *order)
+        .withColumns({"_slice": F.spark_partition_id(), "first": position, "last": position, "n_events": F.lit(1)})
     )
-    daily = _join_equal_neighbours(pieces, [*keys, "_day"], value, may_continue=F.lit(True))
-    at_the_edges = daily.withColumn("_day", F.expr("IF(_opens OR _closes, NULL, _day)"))
-    runs = _join_equal_neighbours(at_the_edges, [*keys, "_day"], value, may_continue=F.col("_opens"))
-    return runs.withColumn("is_latest", F.expr("_closes AND _day IS NULL")).drop("_day", "_opens", "_closes")
+    scope = [*keys, "_slice"]
+    local = _join_equal_neighbours(pieces, scope, value, may_continue=F.lit(True))
+    outer_together = local.withColumn("_slice", F.expr("IF(_opens OR _closes, NULL, _slice)"))
+    runs = _join_equal_neighbours(outer_together, scope, value, may_continue=F.col("_opens"))
+    return runs.withColumn("is_latest", F.expr("_closes AND _slice IS NULL")).drop("_slice", "_opens", "_closes")
 
 
 def _join_equal_neighbours(pieces: DataFrame, scope: list[str], value: str, may_continue: Column) -> DataFrame:

@@ -72,7 +72,8 @@ def summary(rows: DataFrame) -> DataFrame:
     in_order = "sort_array(collect_list(struct(NOT url_alive, -n_entries, platform_guess, struct(*) AS line)))"
     return (
         groups.selectExpr(f"posexplode({in_order}.line) AS (place, line)")
-        .selectExpr("line.url_alive", "line.platform_guess", "place + 1 AS line_no", "line.n_entries", "line.customers_k")
+        .select("place", "line.*")
+        .selectExpr("url_alive", "platform_guess", "place + 1 AS line_no", "n_entries", "customers_k")
         .withColumn("n_same_status", F.sum("n_entries").over(Window.partitionBy("url_alive")))
     )
 

@@ -53,3 +53,9 @@ def gap_lost_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     watchers = inputs.placed().select("fips", "collector_id").distinct()
     return cadence.lost_outages(cadence_gaps(spark, data_dir), watchers, inputs.clean_series())
+
+
+def hourly_schedule_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What an hourly schedule would lose of the labels, flags and customers that all passes together see."""
+    inputs = Inputs(spark, data_dir)
+    return cadence.thinning_loss(inputs.placed(), inputs.snapshot_files())

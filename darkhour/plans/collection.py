@@ -4,6 +4,7 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from darkhour.concurrency import concurrently
 from darkhour.operators import collection
@@ -60,7 +61,11 @@ def collect_polls(
 
 
 def collect(
-    spark: SparkSession, landing_dir: str, output: str, registry_path: str | None = None, boundaries_path: str | None = None
+    spark: SparkSession,
+    landing_dir: str,
+    output: str,
+    registry_path: str | None = None,
+    boundaries_path: str | None = None,
 ) -> DataFrame:
     """Turn the passes landed in a folder into snapshots in a store, and return all of its records.
 
@@ -74,6 +79,14 @@ def collect(
     return store.read("records")
 
 
+def preview_entries(spark: SparkSession, landing_dir: str, entries_path: str) -> DataFrame:
+    """Try candidate registry entries on the landed responses, and return their records without storing any."""
+    landing = Tables(spark, landing_dir)
+    entries = read_registry(spark, entries_path).withColumn("enabled", F.lit(True))
+    polls = landing.polls().join(entries, "utility_id", "semi")
+    return collection.Collection(polls, landing.read, entries).records(landing.counties())
+
+
 def _collection(tables: Tables) -> collection.Collection:
     return collection.Collection(tables.polls(), tables.read, tables.registry())
 

@@ -32,15 +32,22 @@ def _report(pairs: DataFrame) -> DataFrame:
     return crosscheck.overall_agreement(pairs)
 
 
-def crosscheck_labels(spark: SparkSession, labels_path: str, series_path: str, threshold: int = OUTAGE_THRESHOLD) -> DataFrame:
+def crosscheck_labels(
+    spark: SparkSession, labels_path: str, series_path: str, threshold: int = OUTAGE_THRESHOLD
+) -> DataFrame:
     """Measure how well a stored label table agrees with an exported reference series."""
-    return _report(crosscheck.pair(read_labels(spark, labels_path), read_reference_series(spark, series_path), threshold))
+    series = read_reference_series(spark, series_path)
+    return _report(crosscheck.pair(read_labels(spark, labels_path), series, threshold))
 
 
-def publish_verification_set(label_table: DataFrame, series: DataFrame, output: str) -> DataFrame:
+def publish_verification_set(spark: SparkSession, labels_path: str, series_path: str, output: str) -> DataFrame:
     """Write the ``labels`` of well-covered counties, and the ``excluded`` counties with their ratio."""
-    label_table = checkpointed(label_table)
-    ratios = crosscheck.county_ratios(crosscheck.pair(label_table, series)).select("fips", "coverage_ratio", "well_covered")
+    return _publish(read_labels(spark, labels_path), read_reference_series(spark, series_path), output)
+
+
+def _publish(label_table: DataFrame, series: DataFrame, output: str) -> DataFrame:
+    pairs = crosscheck.pair(label_table, series)
+    ratios = crosscheck.county_ratios(pairs).select("fips", "coverage_ratio", "well_covered")
     counties = checkpointed(label_table.select("fips").distinct().join(ratios, "fips", "left"))
     files.overwrite_table(counties.where("well_covered IS NOT TRUE").drop("well_covered"), f"{output}/excluded")
     fit = label_table.join(counties.where("well_covered").drop("well_covered"), "fips")
@@ -70,7 +77,7 @@ def crosscheck_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
 def verification_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels fit for verifying forecasts: those of counties where the scrape tracks the reference series."""
     inputs = Inputs(spark, data_dir)
-    return publish_verification_set(inputs.labels(), inputs.reference_series(), run_folder(spark, "verification"))
+    return _publish(checkpointed(inputs.labels()), inputs.reference_series(), run_folder(spark, "verification"))
 
 
 def crosscheck_absent_hours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from darkhour.operators import cadence, forecast, labels, placement, records
 from darkhour.operators.spatial import CountyIndex
 from darkhour.plans.inputs import Inputs
 from darkhour.settings import BLOCK_MINUTES, CLIMATOLOGY_RATE, OUTAGE_THRESHOLD
-from darkhour.sources import files
+from darkhour.sources import files, schemas
 from darkhour.sources.boundaries import read_counties
 from darkhour.sources.scratch import checkpointed, measured, run_folder, written
 from darkhour.sources.snapshots import read_snapshots, spread_visits
@@ -70,7 +70,8 @@ def build_labels(
     """Aggregate raw snapshots into the label table, for all time or from start to end (UTC, inclusive)."""
     snapshots = spread_visits(records.near_window(read_snapshots(spark, snapshots_path), start, end))
     wanted = records.in_window(records.with_typed_time(snapshots), start, end)
-    return write_labels(wanted, CountyIndex(read_counties(spark, boundaries_path)), output, block_minutes, threshold).table
+    index = CountyIndex(read_counties(spark, boundaries_path))
+    return write_labels(wanted, index, output, block_minutes, threshold).table
 
 
 def merge_snapshots(snapshots: DataFrame, index: CountyIndex, folder: str) -> DataFrame:
@@ -104,8 +105,8 @@ def refresh_labels(spark: SparkSession, snapshots_path: str, boundaries_path: st
 
 
 def _build(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    inputs = Inputs(spark, data_dir)
-    return build_labels(spark, inputs.path("outage_records"), inputs.path("counties"), run_folder(spark, "labels"), **options)
+    paths = map(Inputs(spark, data_dir).path, ("outage_records", "counties"))
+    return build_labels(spark, *paths, run_folder(spark, "labels"), **options)
 
 
 def county_hour_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,14 +143,15 @@ def county_hour_dense(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     peaks = checkpointed(labels.collector_peaks(inputs.placed()))
     table = labels.labels_from_peaks(labels.utility_peaks(peaks))
-    return labels.densify(table, peaks.select("fips", "collector_id").distinct(), cadence.passes(inputs.snapshot_files()))
+    watchers = peaks.select("fips", "collector_id").distinct()
+    return labels.densify(table, watchers, cadence.passes(inputs.snapshot_files()))
 
 
 def area_crosswalk_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labels that also use records with only an area label. Area labels still without a county are reported."""
     inputs = Inputs(spark, data_dir)
-    rows = placement.apply_crosswalk(placement.classify(inputs.records(), inputs.index), inputs.area_crosswalk())
-    peaks = checkpointed(labels.area_peaks(rows))
+    hourly = labels.area_peaks(placement.with_area_key(placement.classify(inputs.records(), inputs.index)))
+    peaks = checkpointed(placement.apply_crosswalk(hourly, inputs.area_crosswalk()))
 
     report = run_folder(spark, "unmatched-areas")
     unmatched, found = measured(labels.unmatched_areas(peaks), n_areas="count(*)")
@@ -181,6 +183,12 @@ def coverage_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.county_coverage(inputs.labels(), inputs.counties())
 
 
+def verify_forecast(spark: SparkSession, data_dir: str, forecast_path: str) -> DataFrame:
+    """Score a stored forecast (fips, time_block, lead_hours, forecast_flag) on the hours that were observed."""
+    forecasts = files.read_table(spark, forecast_path, schemas.FORECASTS, "forecast")
+    return forecast.verify(forecasts.join(county_hour_dense(spark, data_dir), labels.LABEL_KEY))
+
+
 def forecast_baseline_verification(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores of a persistence forecast up to 48 hours ahead, which any real forecast has to beat."""
     return forecast.verify(forecast.persistence_cases(county_hour_dense(spark, data_dir)))

@@ -43,7 +43,9 @@ def coverage_calibration_model(spark: SparkSession, data_dir: str, cutoff: str =
     def log_error(customers: str) -> Column:
         return F.sqrt(F.avg(F.pow(coverage.log_count(customers) - F.log1p("customers_reference"), 2)))
 
-    return _publish(predictions, folder, model_error=log_error("customers_estimated"), label_error=log_error("customers_scraped"))
+    return _publish(
+        predictions, folder, model_error=log_error("customers_estimated"), label_error=log_error("customers_scraped")
+    )
 
 
 def reference_flag_model(spark: SparkSession, data_dir: str, cutoff: str = TRAINING_CUTOFF) -> DataFrame:
@@ -51,7 +53,9 @@ def reference_flag_model(spark: SparkSession, data_dir: str, cutoff: str = TRAIN
     training, later = _split_labels(Inputs(spark, data_dir), cutoff)
     folder = run_folder(spark, "flag-model")
     coverage.fit_flag_probability(training, folder)
-    predictions = coverage.flag_probability(later, folder).select(*LABEL_KEY, "outage_flag", "reference_flag", "probability")
+    predictions = coverage.flag_probability(later, folder).select(
+        *LABEL_KEY, "outage_flag", "reference_flag", "probability"
+    )
 
     def brier_score(forecast: Column) -> Column:
         return F.avg(F.pow(forecast - F.col("reference_flag"), 2))

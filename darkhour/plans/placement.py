@@ -29,10 +29,8 @@ def county_boundary_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def place_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record with its county, found by its tag or by the polygon around its point."""
-    placed = Inputs(spark, data_dir).placed()
-    return placed.select(
-        "fips", "placed_by", "utility_id", "observed_at", "customers_out", "latitude", "longitude", "raw_id", "collector_id"
-    )
+    columns = ("utility_id", "observed_at", "customers_out", "latitude", "longitude", "raw_id", "collector_id")
+    return Inputs(spark, data_dir).placed().select("fips", "placed_by", *columns)
 
 
 def placement_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +45,12 @@ def nearest_county_for_strays(spark: SparkSession, data_dir: str) -> DataFrame:
     return placement.strays(inputs.records(), inputs.index)
 
 
+def coordinate_fault_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each utility's points miss every county: swapped, unsigned, projected or zeroed coordinates."""
+    inputs = Inputs(spark, data_dir)
+    return placement.coordinate_faults(inputs.records(), inputs.index)
+
+
 def utility_territory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counties that each utility reports in, marking those outside its registered states."""
     inputs = Inputs(spark, data_dir)
@@ -56,7 +60,8 @@ def utility_territory(spark: SparkSession, data_dir: str) -> DataFrame:
 def root_quadkey_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tight root tiles for each tiled utility, marking those that its present roots don't cover."""
     inputs = Inputs(spark, data_dir)
-    return placement.occupied_tiles(inputs.records(), inputs.index, registry.effective_config(inputs.registry(), [TiledMap]))
+    roots = registry.effective_config(inputs.registry(), [TiledMap])
+    return placement.occupied_tiles(inputs.records(), inputs.index, roots)
 
 
 def area_crosswalk_inference(spark: SparkSession, data_dir: str) -> DataFrame:

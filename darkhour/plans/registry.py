@@ -5,7 +5,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from darkhour.operators import registry, roster
+from darkhour.operators import crosscheck, registry, roster
+from darkhour.plans.inputs import Inputs
 from darkhour.sources import files, schemas
 from darkhour.sources.csv_files import write_csv
 from darkhour.sources.registry_files import RegistryStore, read_registry, read_roster
@@ -71,7 +72,7 @@ def registry_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def starter_registry_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The starter registry made from the roster, as read back from its JSON."""
     stored = build_starter(spark, Tables(spark, data_dir).path("roster"), run_folder(spark, "starter"))
-    settings = ("metadata_url", "tile_url_template", "min_zoom", "max_zoom", "service_url", "customers_field", "row_filter")
+    settings = [name for name in (*roster.TILED_STUB, *roster.FEATURE_LAYER_STUB) if name != "root_quadkeys"]
     return stored.selectExpr(
         "priority_rank",
         "utility_id",
@@ -88,7 +89,8 @@ def starter_registry_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def registry_starter_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registry with the missing utilities of the starter registry added; no entry in it is touched."""
     tables = Tables(spark, data_dir)
-    return merge_starter(spark, tables.path("registry"), tables.path("roster"), run_folder(spark, "registry")).selectExpr(
+    merged = merge_starter(spark, tables.path("registry"), tables.path("roster"), run_folder(spark, "registry"))
+    return merged.selectExpr(
         "entry_id AS entry_order",
         "origin",
         "utility_id",
@@ -119,8 +121,9 @@ def registry_config_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def registry_priority_top(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:
     """The entries to work on first. A limit of 0 lists them all."""
-    entries = Tables(spark, data_dir).registry().select("entry_id", "priority_rank", "utility_id", "utility_name", "enabled")
-    return registry.in_work_order(entries, limit).select("work_order", *entries.columns)
+    columns = ("entry_id", "priority_rank", "utility_id", "utility_name", "enabled")
+    entries = Tables(spark, data_dir).registry().select(*columns)
+    return registry.in_work_order(entries, limit).select("work_order", *columns)
 
 
 def served_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,6 +131,20 @@ def served_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.served_coverage(Tables(spark, data_dir).registry())
 
 
+def registry_coverage_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of customers that enabled utilities covered at the end of each day with an edit."""
+    tables = Tables(spark, data_dir)
+    versions = registry.first_versions(tables.registry()).unionByName(registry.edit_versions(tables.registry_edits()))
+    return registry.coverage_by_day(versions)
+
+
+def registry_expansion_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The utilities not yet enabled, ranked by the outages that the scrape fails to see in their states."""
+    inputs = Inputs(spark, data_dir)
+    unseen = crosscheck.unseen_by_state(inputs.labels(), inputs.clean_series(), inputs.counties())
+    return registry.expansion_targets(inputs.registry(), unseen)
+
+
 def roster_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The roster's utilities, platform guesses and customers in total."""
     return roster.totals(Tables(spark, data_dir).roster())

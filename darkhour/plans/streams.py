@@ -1,16 +1,22 @@
-"""Continuous jobs, and queries that backfill each of them from the tables of a data folder.
+"""Continuous jobs.
 
-A job takes its input as a stream (see streaming.runner.read_stream), keeps its tables and its
-checkpoint in ``output``, and either handles what has landed and returns, or runs ``every_minutes``.
+Each ``keep_`` function takes its input as a stream, keeps its tables and its checkpoint in ``output``,
+and either handles what has landed and returns, or runs ``every_minutes``.
+
+Each ``stream_`` function runs one of them on a data folder. Given an ``output``, it follows the
+folder's landing directories from where it last stopped, once or with ``loop`` every 15 minutes.
+Without one, it replays the stored tables in several batches into a new folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from darkhour.operators.spatial import CountyIndex
 from darkhour.plans.collection import collect_polls
+from darkhour.settings import LOOP_MINUTES
 from darkhour.sources import schemas
 from darkhour.sources.scratch import run_folder
 from darkhour.sources.snapshot_store import SnapshotStore
+from darkhour.sources.snapshots import SNAPSHOT_GLOB, is_snapshot_folder, with_origin
 from darkhour.sources.tables import Tables
 from darkhour.streaming import runner
 from darkhour.streaming.crosscheck import LiveCrosscheck, interleave
@@ -32,7 +38,9 @@ def keep_collecting(polls: DataFrame, landing: Tables, output: str, every_minute
     return store.read("records")
 
 
-def keep_labels(snapshots: DataFrame, counties: DataFrame, output: str, every_minutes: float | None = None) -> DataFrame:
+def keep_labels(
+    snapshots: DataFrame, counties: DataFrame, output: str, every_minutes: float | None = None
+) -> DataFrame:
     """Keep the label table current, correcting earlier hours when late records come."""
     table = LiveLabels(snapshots.sparkSession, output, CountyIndex(counties))
     runner.run(snapshots, output, table, every_minutes)
@@ -78,7 +86,9 @@ def keep_outages(snapshots: DataFrame, output: str, every_minutes: float | None
     return table.read()
 
 
-def keep_registry_history(edits: DataFrame, registry: DataFrame, output: str, every_minutes: float | None = None) -> DataFrame:
+def keep_registry_history(
+    edits: DataFrame, registry: DataFrame, output: str, every_minutes: float | None = None
+) -> DataFrame:
     """Apply edits to a registry as they arrive, and keep every version of every entry."""
     table = RegistryHistory(edits.sparkSession, output)
     if not runner.has_started(edits.sparkSession, output):
@@ -87,55 +97,81 @@ def keep_registry_history(edits: DataFrame, registry: DataFrame, output: str, ev
     return table.read()
 
 
-def _replay(tables: Tables, name: str = "outage_records", schema: str = schemas.OUTAGE_RECORDS) -> DataFrame:
-    return runner.replay(tables.spark, tables.path(name), schema)
+class _Arrivals(Tables):
+    """A data folder whose tables are followed live or replayed, and where and how often the job is to run."""
+
+    def __init__(self, spark: SparkSession, folder: str, output: str | None, loop: bool):
+        super().__init__(spark, folder)
+        self._open = runner.read_stream if output else runner.replay
+        self.schedule = {
+            "output": output or run_folder(spark, "stream"),
+            "every_minutes": LOOP_MINUTES if loop else None,
+        }
+
+    def stream(self, name: str, schema: str) -> DataFrame:
+        return self._open(self.spark, self.path(name), schema)
 
+    def snapshot_stream(self) -> DataFrame:
+        path = self.path("outage_records")
+        if is_snapshot_folder(self.spark, path):
+            return with_origin(runner.read_stream(self.spark, path, schemas.OUTAGE_RECORDS, file_names=SNAPSHOT_GLOB))
+        return self.stream("outage_records", schemas.OUTAGE_RECORDS)
 
-def stream_collect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The snapshot store after all polls have been collected as a stream."""
-    tables = Tables(spark, data_dir)
-    return keep_collecting(_replay(tables, "polls", schemas.POLLS), tables, run_folder(spark, "snapshots"))
 
+def stream_collect(spark: SparkSession, data_dir: str, output: str | None = None, loop: bool = False) -> DataFrame:
+    """The records of the snapshot store that continuous collection fills."""
+    arrivals = _Arrivals(spark, data_dir, output, loop)
+    return keep_collecting(arrivals.stream("polls", schemas.POLLS), arrivals, **arrivals.schedule)
 
-def stream_county_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live label table after all snapshots have arrived."""
-    tables = Tables(spark, data_dir)
-    return keep_labels(_replay(tables), tables.counties(), run_folder(spark, "live-labels"))
 
+def stream_county_hour(spark: SparkSession, data_dir: str, output: str | None = None, loop: bool = False) -> DataFrame:
+    """The live label table, in which late records have corrected their hours."""
+    arrivals = _Arrivals(spark, data_dir, output, loop)
+    return keep_labels(arrivals.snapshot_stream(), arrivals.counties(), **arrivals.schedule)
 
-def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def stream_closed_hours(spark: SparkSession, data_dir: str, output: str | None = None, loop: bool = False) -> DataFrame:
     """The labels of the records that landed by their hour's deadline, with the number that came later."""
-    tables = Tables(spark, data_dir)
-    return keep_closed_hours(_replay(tables), tables.counties(), tables.path("snapshot_files"), run_folder(spark, "closed-hours"))
+    arrivals = _Arrivals(spark, data_dir, output, loop)
+    listing_path = arrivals.path("snapshot_files")
+    return keep_closed_hours(arrivals.snapshot_stream(), arrivals.counties(), listing_path, **arrivals.schedule)
 
 
-def stream_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each county's live agreement figures after all snapshots and all of the reference series have arrived."""
-    tables = Tables(spark, data_dir)
-    releases = _replay(tables, "reference_series", schemas.REFERENCE_SERIES)
-    return keep_crosscheck(_replay(tables), releases, tables.counties(), run_folder(spark, "live-crosscheck"))
+def stream_crosscheck(spark: SparkSession, data_dir: str, output: str | None = None, loop: bool = False) -> DataFrame:
+    """Each county's live figures of agreement with the reference series."""
+    arrivals = _Arrivals(spark, data_dir, output, loop)
+    releases = arrivals.stream("reference_series", schemas.REFERENCE_SERIES)
+    return keep_crosscheck(arrivals.snapshot_stream(), releases, arrivals.counties(), **arrivals.schedule)
 
 
-def stream_gap_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The missed-pass alerts that still stand after all files have been listed."""
-    listing = _replay(Tables(spark, data_dir), "snapshot_files", schemas.SNAPSHOT_FILES)
-    return keep_gap_alerts(listing, run_folder(spark, "gap-alerts"))
+def stream_gap_alerts(spark: SparkSession, data_dir: str, output: str | None = None, loop: bool = False) -> DataFrame:
+    """The missed-pass alerts that no late file has resolved."""
+    arrivals = _Arrivals(spark, data_dir, output, loop)
+    return keep_gap_alerts(arrivals.stream("snapshot_files", schemas.SNAPSHOT_FILES), **arrivals.schedule)
 
 
-def stream_utility_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each utility's latest report after all snapshots have arrived, marking those gone silent."""
-    return keep_status_board(_replay(Tables(spark, data_dir)), run_folder(spark, "status-board"))
+def stream_utility_status(
+    spark: SparkSession, data_dir: str, output: str | None = None, loop: bool = False
+) -> DataFrame:
+    """Each utility's latest report, marking the utilities that have gone silent."""
+    arrivals = _Arrivals(spark, data_dir, output, loop)
+    return keep_status_board(arrivals.snapshot_stream(), **arrivals.schedule)
 
 
-def stream_outage_lifecycles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live table of single outages after all snapshots have arrived."""
-    return keep_outages(_replay(Tables(spark, data_dir)), run_folder(spark, "live-outages"))
+def stream_outage_lifecycles(
+    spark: SparkSession, data_dir: str, output: str | None = None, loop: bool = False
+) -> DataFrame:
+    """The live table of single outages, marking those that are still open."""
+    arrivals = _Arrivals(spark, data_dir, output, loop)
+    return keep_outages(arrivals.snapshot_stream(), **arrivals.schedule)
 
 
-def stream_registry_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of each registry entry after all edits have arrived, with the time for which it was valid."""
-    tables = Tables(spark, data_dir)
-    edits = _replay(tables, "registry_edits", schemas.REGISTRY_EDITS)
-    return keep_registry_history(edits, tables.registry(), run_folder(spark, "registry-history")).select(
+def stream_registry_history(
+    spark: SparkSession, data_dir: str, output: str | None = None, loop: bool = False
+) -> DataFrame:
+    """Every version of each registry entry, with the time for which it was valid."""
+    arrivals = _Arrivals(spark, data_dir, output, loop)
+    edits = arrivals.stream("registry_edits", schemas.REGISTRY_EDITS)
+    return keep_registry_history(edits, arrivals.registry(), **arrivals.schedule).select(
         "utility_id", "version_no", "edit_id", "valid_from", "valid_to", "platform", "enabled", "customers_served"
     )

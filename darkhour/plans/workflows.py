@@ -22,7 +22,9 @@ from darkhour.sources.tables import Tables
 log = logging.getLogger(__name__)
 
 
-def label_and_check(spark: SparkSession, snapshots_path: str, boundaries_path: str, series_path: str, output: str) -> DataFrame:
+def label_and_check(
+    spark: SparkSession, snapshots_path: str, boundaries_path: str, series_path: str, output: str
+) -> DataFrame:
     """Write ``labels`` and county ``coverage``, cross-check the labels as written, and return a run report.
 
     A cross-check that can't run is logged and leaves its figures null; the labels stay in place.
@@ -57,7 +59,11 @@ def label_and_check(spark: SparkSession, snapshots_path: str, boundaries_path: s
 
 
 def collect_and_label(
-    spark: SparkSession, landing_dir: str, output: str, registry_path: str | None = None, boundaries_path: str | None = None
+    spark: SparkSession,
+    landing_dir: str,
+    output: str,
+    registry_path: str | None = None,
+    boundaries_path: str | None = None,
 ) -> DataFrame:
     """Go from landed responses to ``snapshots`` and on to ``labels``. A restart skips what is already stored."""
     stored = collect(spark, landing_dir, f"{output}/snapshots", registry_path, boundaries_path)
@@ -84,8 +90,8 @@ def register_and_collect(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def collect_before() -> DataFrame:
         """Only an edited utility can differ between the two registries, so only these are collected twice."""
-        polls = tables.polls().join(edited, "utility_id", "semi")
-        return checkpointed(collection.yields(collection.Collection(polls, tables.read, tables.registry()).records(tables.counties())))
+        run = collection.Collection(tables.polls().join(edited, "utility_id", "semi"), tables.read, tables.registry())
+        return checkpointed(collection.yields(run.records(tables.counties())))
 
     def collect_after() -> DataFrame:
         edited_registry(tables, f"{folder}/registry")

@@ -50,8 +50,7 @@ class PartitionedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Overwrite the partitions that occur in the rows, and leave the others as they are."""
-        writers = self.spark.sparkContext.defaultParallelism
-        writer = rows.repartition(writers, self.partition).write.partitionBy(self.partition)
+        writer = rows.hint("rebalance", self.partition).write.partitionBy(self.partition)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
     def merge(

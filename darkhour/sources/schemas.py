@@ -65,4 +65,6 @@ MAP_PAGES = """
 
 LABELS = "fips STRING, time_block TIMESTAMP, customers_out BIGINT, outage_flag INT"
 
+FORECASTS = "fips STRING, time_block TIMESTAMP, lead_hours INT, forecast_flag INT"
+
 UNRESOLVED_NAMES = "poll_id BIGINT, utility_id STRING, n_unresolved BIGINT, customers_lost BIGINT, county_texts STRING"

@@ -14,7 +14,7 @@ REQUIRED_COLUMNS = ("fips", "time_block", "customers_out")
 def read_reference_series(spark: SparkSession, path: str) -> DataFrame:
     """The reference series with five-character county codes, UTC times and counts as doubles."""
     exported = spark.read.parquet(files.require(spark, path, "reference series"))
-    return harmonize(exported, "reference series", "double")
+    return harmonize(exported, "reference series", "double").select(*REQUIRED_COLUMNS)
 
 
 def read_labels(spark: SparkSession, path: str) -> DataFrame:
@@ -35,11 +35,8 @@ def harmonize(series: DataFrame, what: str, count_type: str) -> DataFrame:
         fips = fips.try_cast("bigint").cast("string")
     if not isinstance(series.schema["time_block"].dataType, TimestampType):
         time_block = _as_utc(time_block.cast("string"))
-    return series.select(
-        county_code(fips).alias("fips"),
-        time_block.alias("time_block"),
-        F.col("customers_out").try_cast(count_type).alias("customers_out"),
-    )
+    customers = F.col("customers_out").try_cast(count_type)
+    return series.withColumns({"fips": county_code(fips), "time_block": time_block, "customers_out": customers})
 
 
 def _as_utc(text: Column) -> Column:

@@ -9,6 +9,11 @@ from darkhour.sources import files, schemas
 SNAPSHOT_GLOB = "snapshot_*.parquet"
 
 
+def is_snapshot_folder(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a collector's own folder, with one file per pass."""
+    return files.exists(spark, f"{path}/{SNAPSHOT_GLOB}")
+
+
 def read_snapshots(spark: SparkSession, path: str, collector_id: int = 0) -> DataFrame:
     """All raw records at a path, with their times still as text.
 
@@ -16,7 +21,7 @@ def read_snapshots(spark: SparkSession, path: str, collector_id: int = 0) -> Dat
     table that already unites the snapshots of several collectors.
     """
     reader = spark.read.schema(schemas.OUTAGE_RECORDS)
-    if files.exists(spark, f"{path}/{SNAPSHOT_GLOB}"):
+    if is_snapshot_folder(spark, path):
         return with_origin(reader.parquet(path, pathGlobFilter=SNAPSHOT_GLOB), collector_id)
     if not files.holds_data(spark, path):
         raise InputError(f"No snapshots found at {path}. Run a collection pass first.")

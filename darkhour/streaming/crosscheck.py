@@ -14,6 +14,7 @@ from darkhour.sources.series import harmonize
 from darkhour.streaming.labels import LabelTable
 
 _COUNTS = "fips STRING, n_pairs BIGINT, n_missed BIGINT, n_false BIGINT"
+_TALLIES = f"{_COUNTS}, sum_scraped DOUBLE, sum_reference DOUBLE"
 _FIGURES = f"{_COUNTS}, flag_agreement DOUBLE, coverage_ratio DOUBLE"
 
 
@@ -31,7 +32,7 @@ class LiveCrosscheck:
         self.index = index
         self.scraped = LabelTable(spark, folder)
         self.reported = PartitionedTable(spark, f"{folder}/reference_series", schemas.REFERENCE_SERIES)
-        self.tallies = PartitionedTable(spark, f"{folder}/daily", f"{_COUNTS}, sum_scraped DOUBLE, sum_reference DOUBLE")
+        self.tallies = PartitionedTable(spark, f"{folder}/daily", _TALLIES)
         self.figures_path = f"{folder}/agreement"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:

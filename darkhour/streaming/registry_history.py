@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from darkhour.operators.records import utc_instant
-from darkhour.operators.registry import ENTRY_COLUMNS, as_history, current_entries
+from darkhour.operators.registry import ENTRY_COLUMNS, as_history, edit_versions, first_versions
 from darkhour.operators.rows import first_per_key
 from darkhour.sources import schemas
 from darkhour.sources.partitioned_table import PartitionedTable, bucket_of
@@ -24,17 +24,15 @@ class RegistryHistory:
 
     def start_from(self, registry: DataFrame) -> None:
         """Take each utility's entry as its first version. Doing so again adds nothing."""
-        first_versions = current_entries(registry).selectExpr(
-            "entry_id", *ENTRY_COLUMNS, "BIGINT(NULL) AS edit_id", "TIMESTAMP(NULL) AS valid_from"
-        )
-        self._merge("start", first_versions)
+        self._merge("start", first_versions(registry))
 
     def __call__(self, edits: DataFrame, batch_id: int) -> None:
         """Merge a batch of edits. A late edit takes its place by time, and a second delivery adds nothing."""
-        self._merge(batch_id, edits.selectExpr("edit_id AS entry_id", *ENTRY_COLUMNS, "edit_id", "submitted_at AS valid_from"))
+        self._merge(batch_id, edit_versions(edits))
 
     def _merge(self, step: int | str, versions: DataFrame) -> None:
-        versions, buckets = self.history.touched_by(versions.withColumn("bucket", bucket_of("utility_id", self.n_buckets)))
+        bucket = bucket_of("utility_id", self.n_buckets)
+        versions, buckets = self.history.touched_by(versions.withColumn("bucket", bucket))
 
         def merged() -> DataFrame:
             known = versions.unionByName(self.history.read(buckets).drop("version_no", "valid_to"))

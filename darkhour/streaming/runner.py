@@ -1,18 +1,25 @@
 """Reading landing folders as streams, and running a handler over their batches."""
 
+import logging
 import math
+import time
 from collections.abc import Callable
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from darkhour.session import configure
 from darkhour.sources import files
 from darkhour.sources.scratch import run_folder
 
+log = logging.getLogger(__name__)
 
-def read_stream(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+
+def read_stream(
+    spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None, file_names: str = "*.parquet"
+) -> DataFrame:
     """The Parquet files that land in a folder, as a stream with a declared schema."""
-    reader = configure(spark).readStream.schema(schema).option("pathGlobFilter", "*.parquet")
+    reader = configure(spark).readStream.schema(schema).option("pathGlobFilter", file_names)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(files.require(spark, folder, "landing folder"))
@@ -44,8 +51,18 @@ def run(
 ) -> None:
     """Handle what has landed since the last run and return, or keep going at an interval.
 
-    Progress is kept in the folder beside the tables that it belongs to.
+    Progress is kept in the folder beside the tables that it belongs to. When running at an interval,
+    a failed batch doesn't end the loop: it is logged and tried again from the checkpoint.
     """
-    trigger = {"processingTime": f"{every_minutes * 60:.0f} seconds"} if every_minutes else {"availableNow": True}
-    writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(handle_batch)
-    writer.option("checkpointLocation", f"{folder}/_checkpoint").start().awaitTermination()
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_batch)
+    writer = writer.option("checkpointLocation", f"{folder}/_checkpoint")
+    if not every_minutes:
+        writer.trigger(availableNow=True).start().awaitTermination()
+        return
+    while True:
+        try:
+            writer.trigger(processingTime=f"{every_minutes * 60:.0f} seconds").start().awaitTermination()
+            return
+        except StreamingQueryException:
+            log.exception("A batch failed; trying again in %s minutes.", every_minutes)
+            time.sleep(every_minutes * 60)
