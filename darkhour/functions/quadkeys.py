@@ -19,8 +19,13 @@ def children(quadkey: Column) -> Column:
 
 
 def nearest_root_zoom(quadkey: Column, roots: Column) -> Column:
-    """The zoom of the deepest root that is the tile itself or lies above it; null without one."""
-    return F.array_max(F.transform(roots, lambda root: F.when(quadkey.startswith(root), F.length(root))))
+    """The zoom of the deepest root that is the tile itself or has it as a descendant; null without one."""
+
+    def zoom_if_above(root: Column) -> Column:
+        way_down = F.substr(quadkey, F.length(root) + 1)
+        return F.when(quadkey.startswith(root) & way_down.rlike(r"\A[0-3]*\z"), F.length(root))
+
+    return F.array_max(F.transform(roots, zoom_if_above))
 
 
 def quadkey_at(longitude: Column, latitude: Column, zoom: int) -> Column:

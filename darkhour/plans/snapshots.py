@@ -9,7 +9,7 @@ from darkhour.operators import quality, records, sketches
 from darkhour.plans.inputs import Inputs
 from darkhour.sources import files
 from darkhour.sources.scratch import measured, run_folder
-from darkhour.sources.snapshots import read_snapshots
+from darkhour.sources.snapshots import accepting_untyped_columns, read_snapshots
 
 log = logging.getLogger(__name__)
 
@@ -20,7 +20,8 @@ def load_snapshots(spark: SparkSession, snapshots_path: str, output: str) -> Dat
     One pass writes the table to ``state=loaded`` and the rows whose time can't be read to
     ``state=quarantined``, with the text in ``unreadable_time``. A rerun replaces both.
     """
-    typed = records.with_typed_time(read_snapshots(spark, snapshots_path).selectExpr("*", "observed_at AS text"))
+    snapshots = read_snapshots(accepting_untyped_columns(spark), snapshots_path)
+    typed = records.with_typed_time(snapshots.selectExpr("*", "observed_at AS text"))
     sorted_out = typed.withColumn("dt", utc_date("observed_at")).selectExpr(
         "* EXCEPT (text)",
         "IF(dt IS NULL, text, NULL) AS unreadable_time",
@@ -28,9 +29,9 @@ def load_snapshots(spark: SparkSession, snapshots_path: str, output: str) -> Dat
     )
     # Rebalancing gives a quiet day one file and splits a storm day over as many tasks as it needs.
     rows, counts = measured(sorted_out.hint("rebalance", "dt"), loaded="count(dt)", quarantined="count_if(dt IS NULL)")
-    stored = files.overwrite_table(rows, output, "state", "dt")
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(output, partitionBy=["state", "dt"])
     log.info("Rows written to %s: %s", output, counts.get)
-    return stored.where("state = 'loaded'").drop("state", "unreadable_time")
+    return spark.read.schema(rows.schema).parquet(output).where("state = 'loaded'").drop("state", "unreadable_time")
 
 
 def snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ WITH hours AS (
     FROM (SELECT DISTINCT collector_id, fips FROM placed_rows) JOIN listed_passes USING (collector_id)
 )
 SELECT fips, time_block, coalesce(l.customers_out, zero) AS customers_out, coalesce(l.outage_flag, zero) AS outage_flag,
-       CASE WHEN l.outage_flag IS NOT NULL THEN 'reported' WHEN zero = 0 THEN 'quiet' ELSE 'unobserved' END AS hour_state
+       CASE WHEN l.outage_flag IS NOT NULL THEN 'reported'
+            WHEN zero = 0 THEN 'quiet' ELSE 'unobserved' END AS hour_state
 FROM hours
 LEFT JOIN county_hour_labels l USING (fips, time_block)
 LEFT JOIN watched USING (fips, time_block)

@@ -10,5 +10,7 @@ WITH keyed AS (
 )
 SELECT state_fp, name_key, max(fips) FILTER (place = 1) AS fips, count(*) AS n_counties,
        coalesce(string_agg(fips, ',' ORDER BY fips) FILTER (place > 1), '') AS shadowed_fips
-FROM (SELECT *, row_number() OVER (PARTITION BY state_fp, name_key ORDER BY file_row DESC, fips DESC) AS place FROM keyed)
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY state_fp, name_key ORDER BY file_row DESC, fips DESC) AS place FROM keyed
+)
 GROUP BY ALL

@@ -10,8 +10,9 @@ WITH lists AS (
     FROM latest_tiles
 ), described AS (
     SELECT *, if(json_type(item, '$.desc') = 'OBJECT', json_extract(item, '$.desc'), item) AS details,
-           coalesce(json_extract_string(details, if(json_type(details, '$.cust_a') = 'OBJECT', '$.cust_a.val', '$.cust_a')),
-                    details ->> 'cust_aff', details ->> 'numberOut', details ->> 'customers', details ->> 'custOut') AS raw
+           if(json_type(details, '$.cust_a') = 'OBJECT', '$.cust_a.val', '$.cust_a') AS usual_path,
+           coalesce(json_extract_string(details, usual_path), details ->> 'cust_aff', details ->> 'numberOut',
+                    details ->> 'customers', details ->> 'custOut') AS raw
     FROM (SELECT poll_id, quadkey, generate_subscripts(items, 1)::INT AS item_no, unnest(items) AS item FROM lists)
     WHERE json_type(item) = 'OBJECT'
 )

@@ -1,5 +1,6 @@
 -- uses: judged_polls, collect_pass
-SELECT collector_id, pass_at, count(*) FILTER (outcome = 'ok') AS n_ok, count(*) FILTER (outcome = 'failed') AS n_failed,
+SELECT collector_id, pass_at, count(*) FILTER (outcome = 'ok') AS n_ok,
+       count(*) FILTER (outcome = 'failed') AS n_failed,
        count(*) FILTER (outcome = 'skipped') AS n_skipped, coalesce(max(n), 0) AS n_records,
        coalesce(max(customers), 0)::BIGINT AS customers_out
 FROM judged_polls

@@ -19,7 +19,8 @@ WITH geometries AS (
     GROUP BY line, number_no
 ), decoded AS (
     SELECT line, number_no,
-           sum(if(n % 2 = 0, n / 2, -(n + 1) / 2)) OVER (PARTITION BY line, number_no % 2 ORDER BY number_no) / 1e5 AS value
+           sum(if(n % 2 = 0, n / 2, -(n + 1) / 2))
+               OVER (PARTITION BY line, number_no % 2 ORDER BY number_no) / 1e5 AS value
     FROM numbers
     QUALIFY bool_and(is_whole) OVER (PARTITION BY line) AND count(*) OVER (PARTITION BY line) % 2 = 0
 )

@@ -4,7 +4,8 @@ SELECT utility_id, row_number() OVER in_time AS version_no, edit_id, valid_from,
 FROM (
     SELECT utility_id, platform, enabled, customers_served FROM current_entries
     UNION ALL BY NAME
-    SELECT DISTINCT utility_id, platform, enabled, customers_served, edit_id, timezone('UTC', submitted_at) AS valid_from
+    SELECT DISTINCT utility_id, platform, enabled, customers_served, edit_id,
+           timezone('UTC', submitted_at) AS valid_from
     FROM registry_edits
 )
 WINDOW in_time AS (PARTITION BY utility_id ORDER BY valid_from NULLS FIRST, edit_id)

@@ -4,7 +4,9 @@ WITH RECURSIVE clustered AS MATERIALIZED (
     FROM tile_items JOIN judged_polls USING (poll_id)
     WHERE is_cluster AND length(quadkey) < max_zoom
 ), reached(poll_id, quadkey) AS (
-    SELECT poll_id, unnest(string_split(root_quadkeys, ',')) FROM judged_polls WHERE platform = 'kubra' AND outcome = 'ok'
+    SELECT poll_id, unnest(string_split(root_quadkeys, ','))
+    FROM judged_polls
+    WHERE platform = 'kubra' AND outcome = 'ok'
     UNION
     SELECT poll_id, quadkey || unnest(['0', '1', '2', '3']) FROM reached JOIN clustered USING (poll_id, quadkey)
 )

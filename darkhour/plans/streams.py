@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from darkhour.operators.spatial import CountyIndex
 from darkhour.plans.collection import collect_polls
 from darkhour.settings import LOOP_MINUTES
-from darkhour.sources import schemas
+from darkhour.sources import files, schemas
 from darkhour.sources.scratch import run_folder
 from darkhour.sources.snapshot_store import SnapshotStore
-from darkhour.sources.snapshots import SNAPSHOT_GLOB, is_snapshot_folder, with_origin
+from darkhour.sources.snapshots import SNAPSHOT_GLOB, accepting_untyped_columns, is_snapshot_folder, with_origin
 from darkhour.sources.tables import Tables
 from darkhour.streaming import runner
 from darkhour.streaming.crosscheck import LiveCrosscheck, interleave
@@ -113,8 +113,9 @@ class _Arrivals(Tables):
 
     def snapshot_stream(self) -> DataFrame:
         path = self.path("outage_records")
-        if is_snapshot_folder(self.spark, path):
-            return with_origin(runner.read_stream(self.spark, path, schemas.OUTAGE_RECORDS, file_names=SNAPSHOT_GLOB))
+        if is_snapshot_folder(self.spark, path) or not files.holds_data(self.spark, path):
+            spark = accepting_untyped_columns(self.spark)
+            return with_origin(runner.read_stream(spark, path, schemas.OUTAGE_RECORDS, file_names=SNAPSHOT_GLOB))
         return self.stream("outage_records", schemas.OUTAGE_RECORDS)
 
 

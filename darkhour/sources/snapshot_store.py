@@ -1,6 +1,7 @@
 """The append-only store that collection fills."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from darkhour.sources import files, schemas
 
@@ -48,7 +49,11 @@ class SnapshotStore:
         if not last_load:
             return files.empty_table(self.spark, self.SCHEMAS[table])
         loads = self.spark.read.schema(f"{self.SCHEMAS[table]}, load BIGINT").parquet(f"{self.folder}/{table}")
-        return loads.where(f"load <= {last_load}").drop("load")
+        rows = loads.where(f"load <= {last_load}").drop("load")
+        if table != "passes":
+            return rows
+        # A pass whose polls landed at different times has a share in several loads.
+        return rows.groupBy("collector_id", "pass_at").agg(*(F.sum(name).alias(name) for name in rows.columns[2:]))
 
     def write(self, table: str, load: int, rows: DataFrame) -> DataFrame:
         """Write one table's share of a load that isn't committed yet, and return it as written."""

@@ -1,5 +1,7 @@
 """Raw snapshots, one Parquet file per collection pass, and listings of their folders."""
 
+from pathlib import PurePosixPath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,18 +16,32 @@ def is_snapshot_folder(spark: SparkSession, path: str) -> bool:
     return files.exists(spark, f"{path}/{SNAPSHOT_GLOB}")
 
 
+def accepting_untyped_columns(spark: SparkSession) -> SparkSession:
+    """A copy of the session that reads Parquet row by row.
+
+    A writer that infers types gives a column without any value no type at all, which is common in
+    the snapshot of a quiet pass. Spark's vectorized reader refuses to read such a column as text.
+    """
+    lenient = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name):
+            lenient.conf.set(name, value)
+    lenient.conf.set("spark.sql.parquet.enableVectorizedReader", "false")
+    return lenient
+
+
 def read_snapshots(spark: SparkSession, path: str, collector_id: int = 0) -> DataFrame:
     """All raw records at a path, with their times still as text.
 
-    The path is one collector's folder of snapshot files, in which other files are ignored, or a
+    The path is a snapshot file, one collector's folder of them (other files in it are ignored), or a
     table that already unites the snapshots of several collectors.
     """
-    reader = spark.read.schema(schemas.OUTAGE_RECORDS)
-    if is_snapshot_folder(spark, path):
-        return with_origin(reader.parquet(path, pathGlobFilter=SNAPSHOT_GLOB), collector_id)
     if not files.holds_data(spark, path):
         raise InputError(f"No snapshots found at {path}. Run a collection pass first.")
-    return reader.parquet(path)
+    if PurePosixPath(path).match(SNAPSHOT_GLOB) or is_snapshot_folder(spark, path):
+        reader = accepting_untyped_columns(spark).read.schema(schemas.OUTAGE_RECORDS)
+        return with_origin(reader.parquet(path, pathGlobFilter=SNAPSHOT_GLOB), collector_id)
+    return spark.read.schema(schemas.OUTAGE_RECORDS).parquet(path)
 
 
 def with_origin(snapshot_files: DataFrame, collector_id: int = 0) -> DataFrame:

@@ -2,8 +2,8 @@
 
 import logging
 import math
-import time
 from collections.abc import Callable
+from time import sleep
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -65,4 +65,4 @@ def run(
             return
         except StreamingQueryException:
             log.exception("A batch failed; trying again in %s minutes.", every_minutes)
-            time.sleep(every_minutes * 60)
+            sleep(every_minutes * 60)

@@ -1,0 +1,37 @@
+"""Every exact query gives the rows of its SQL statement, on the sample data and on awkward tables."""
+
+from concurrent.futures import ThreadPoolExecutor
+
+import pytest
+
+from darkhour.cli import commands
+from darkhour.plans import sql
+from tests.awkward_tables import AwkwardTables
+from tests.comparison import differences, expected_result
+
+QUERIES = {query.__name__: query for query in commands().values() if query.__name__ in sql.names()}
+
+
+@pytest.fixture(scope="module")
+def data_dirs(spark, data_root, tmp_path_factory):
+    awkward = AwkwardTables(seed=1).write(tmp_path_factory.mktemp("awkward"))
+    return {"sample": str(data_root / "sf0.001"), "awkward": awkward}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dirs):
+    """The selected queries, run a few at a time since each is too small to keep the machine busy."""
+
+    def run(name, data):
+        return QUERIES[name](spark, data_dirs[data]).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["data"]): pool.submit(run, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("data", ["sample", "awkward"])
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_matches_its_statement(results, data_dirs, name, data):
+    assert differences(results[name, data].result(), expected_result(data_dirs[data], name)) == []
