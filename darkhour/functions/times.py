@@ -23,6 +23,13 @@ def pass_stamp(file_name: Column) -> Column:
     return F.when(file_name.rlike(SNAPSHOT_NAME), spelled_out.try_cast("timestamp"))
 
 
+def snapshot_name(instant: Column | str) -> Column:
+    """The file name of the snapshot of a pass."""
+    second = F.pmod(F.unix_seconds(instant), F.lit(DAY))
+    clock = F.floor(second / HOUR), F.floor(second % HOUR / MINUTE), second % MINUTE
+    return F.format_string("snapshot_%sT%02d%02d%02dZ.parquet", F.date_format(utc_date(instant), "yyyyMMdd"), *clock)
+
+
 def block_number(instant: Column | str, seconds: int) -> Column:
     """How many whole blocks of the given length lie between the epoch and the instant."""
     return F.floor(F.unix_seconds(instant) / seconds)

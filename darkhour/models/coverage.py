@@ -4,9 +4,8 @@ Coverage is mostly a property of the county: which of its utilities are in the r
 therefore get the county's usual gap as a feature, beside what the scrape saw in and around the hour.
 """
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +14,7 @@ from darkhour.functions.times import HOUR, block_number
 from darkhour.operators.labels import LABEL_KEY, labels_by_definition
 from darkhour.settings import OUTAGE_THRESHOLD
 from darkhour.sources import files
-from darkhour.sources.scratch import checkpointed
+from darkhour.sources.scratch import written
 
 # A county's gap is shrunk toward the national one as if that had been seen this many times.
 PRIOR_PAIRS = 3
@@ -45,28 +44,24 @@ def examples(placed: DataFrame, series: DataFrame) -> DataFrame:
 
 def fit_calibration(training: DataFrame, folder: str) -> None:
     """Fit and save a ridge regression of how far, on a log scale, the reference value lies above the label."""
-    rows = _training_rows(training, folder).withColumn("label", log_count("customers_reference") - F.col("log_peak"))
-    LinearRegression(regParam=1e-3, solver="normal").fit(rows).write().overwrite().save(f"{folder}/regression")
+    _fit(training, log_count("customers_reference") - F.col("log_peak"), "gaussian", folder)
 
 
 def calibrate(scraped: DataFrame, folder: str) -> DataFrame:
     """Add ``customers_estimated``, the value that the saved model expects in the reference series."""
-    predicted = LinearRegressionModel.load(f"{folder}/regression").transform(_with_features(scraped, folder))
     # e ** 44 exceeds every 64-bit count, so the upper bound only keeps the estimate finite.
     estimate = "expm1(least(greatest(log_peak + prediction, 0), 44)) AS customers_estimated"
-    return predicted.selectExpr(*scraped.columns, estimate)
+    return _predict(scraped, folder).selectExpr(*scraped.columns, estimate)
 
 
 def fit_flag_probability(training: DataFrame, folder: str) -> None:
     """Fit and save a logistic regression of the reference flag."""
-    rows = _training_rows(training, folder).withColumn("label", F.col("reference_flag"))
-    LogisticRegression(regParam=1e-4, maxIter=40, tol=1e-4).fit(rows).write().overwrite().save(f"{folder}/regression")
+    _fit(training, F.col("reference_flag"), "binomial", folder)
 
 
 def flag_probability(scraped: DataFrame, folder: str) -> DataFrame:
     """Add ``probability``, the chance by the saved model that the reference series flags the hour."""
-    predicted = LogisticRegressionModel.load(f"{folder}/regression").transform(_with_features(scraped, folder))
-    return predicted.select(*scraped.columns, vector_to_array(F.col("probability"))[1].alias("probability"))
+    return _predict(scraped, folder).selectExpr(*scraped.columns, "prediction AS probability")
 
 
 def _with_scraped_features(counts: DataFrame) -> DataFrame:
@@ -75,8 +70,8 @@ def _with_scraped_features(counts: DataFrame) -> DataFrame:
     return counts.withColumns({**logs, **flags})
 
 
-def _training_rows(training: DataFrame, folder: str) -> DataFrame:
-    """Save the county gaps of the paired examples, and give these their feature vectors."""
+def _fit(training: DataFrame, target: Column, family: str, folder: str) -> None:
+    """Save the county gaps of the paired examples, and a regression that uses them."""
     pairs = training.where("customers_reference IS NOT NULL")
     gaps = pairs.select("fips", (log_count("customers_reference") - F.col("log_summed")).alias("gap"))
     county_gaps = (
@@ -84,8 +79,15 @@ def _training_rows(training: DataFrame, folder: str) -> DataFrame:
         .groupBy("fips")
         .agg(F.expr(f"sum(gap - national_gap) / (count(*) + {PRIOR_PAIRS}) AS county_gap"))
     )
-    files.overwrite_table(county_gaps, f"{folder}/county_gaps")
-    return checkpointed(_with_features(pairs.unionByName(_prior(training), allowMissingColumns=True), folder))
+    files.overwrite(county_gaps, f"{folder}/county_gaps")
+    rows = _with_features(pairs.unionByName(_prior(training), allowMissingColumns=True), folder)
+    regression = GeneralizedLinearRegression(family=family, regParam=1e-4, tol=1e-3)
+    model = regression.fit(written(rows.select("features", target.alias("label"))))
+    model.write().overwrite().save(f"{folder}/regression")
+
+
+def _predict(scraped: DataFrame, folder: str) -> DataFrame:
+    return GeneralizedLinearRegressionModel.load(f"{folder}/regression").transform(_with_features(scraped, folder))
 
 
 def _prior(training: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from darkhour.operators.pages import latest_probes, with_signatures
+from darkhour.operators.pages import LINK, latest_probes, with_signatures
 from darkhour.operators.platforms import PLATFORMS
 from darkhour.operators.registry import collected_entries
 
@@ -17,14 +17,21 @@ MAX_VOCABULARY = 20_000
 
 
 def markup_tokens(html: Column | str) -> Column:
-    """The words in a page's tags and links. Its prose is the utility's own and says nothing of the vendor."""
-    markup = F.concat_ws(" ", F.regexp_extract_all(html, F.lit(r"(?i)<[^<>]*>|https?://[^\s<>]+"), 0))
-    return F.regexp_extract_all(F.lower(markup), F.lit(r"(?<![a-z<-]|</)[a-z][a-z-]*+(?!=)"), 0)
+    """The words in the attribute values of a page's tags, such as the class names of a vendor's widgets.
+
+    Prose and links are left out: they mostly name the utility, and repeated links drown the rest.
+    """
+    tags = F.regexp_extract_all(F.regexp_replace(html, LINK, ""), F.lit("<[^<>]*>"), 0)
+    return F.regexp_extract_all(F.lower(F.concat_ws(" ", tags)), F.lit(r"(?<![a-z<-]|</)[a-z][a-z-]*+(?!=)"), 0)
 
 
 def examples(probes: DataFrame, registry: DataFrame) -> DataFrame:
-    """Each URL's latest page, if it has content, with its tokens and the platforms of rule and registry."""
-    described = with_signatures(probes).withColumns({"tokens": markup_tokens("html"), "blank": F.expr("html = ''")})
+    """Each URL's latest page, if it has content, with its tokens and the platforms of rule and registry.
+
+    What the signature rule finds in the HTML is one more token.
+    """
+    tokens = F.array_append(markup_tokens("html"), F.concat(F.lit("signature:"), "platform"))
+    described = with_signatures(probes).withColumns({"tokens": tokens, "blank": F.expr("html = ''")})
     confirmed = (
         collected_entries(registry)
         .groupBy(F.col("outage_map_url").alias("url"))
@@ -37,12 +44,12 @@ def examples(probes: DataFrame, registry: DataFrame) -> DataFrame:
 def fit(training: DataFrame, folder: str) -> None:
     """Fit and save a naive Bayes classifier on pages with a confirmed platform.
 
-    Each platform also gets one page that consists of its name, so every class exists from the start.
+    Each platform also gets one page that consists of its signature, so every class exists from the start.
     """
     names = training.sparkSession.tvf.explode(F.lit(CLASSES)).toDF("confirmed_platform")
     rows = (
         training.select("confirmed_platform", "tokens")
-        .unionByName(names.withColumn("tokens", F.array("confirmed_platform")))
+        .unionByName(names.withColumn("tokens", F.expr("array('signature:' || confirmed_platform)")))
         .withColumn("label", F.array_position(F.lit(CLASSES), F.col("confirmed_platform")) - 1)
     )
     counter = CountVectorizer(inputCol="tokens", outputCol="features", minDF=MIN_PAGE_SHARE, vocabSize=MAX_VOCABULARY)

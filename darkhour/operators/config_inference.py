@@ -24,12 +24,12 @@ _IS_FEED = f"platform = '{CountyFeed.name}'"
 ROLES = {
     "county_field": (f"{_IS_FEED} AND county_share >= 0.5", "county_share", "county_share"),
     "customers_field": (
-        "count_share >= 0.5",
-        f"""count_share + 2 * {_SOUNDS_AFFECTED} - 3 * {_SOUNDS_SERVED} - 3 * {_SOUNDS_LIKE_ID}
-            - position_share - large_share + unique_share / 2""",
+        f"count_share >= 0.5 AND {_SOUNDS_LIKE_ID} = 0",
+        f"""count_share + 2 * {_SOUNDS_AFFECTED} - 3 * {_SOUNDS_SERVED} - position_share + unique_share / 2
+            - INT({_IS_FEED} AND is_largest)""",
         "count_share",
     ),
-    "served_field": (f"{_IS_FEED} AND large_share >= 0.8", f"large_share + {_SOUNDS_SERVED}", "count_share"),
+    "served_field": (f"{_IS_FEED} AND is_largest", f"count_share + {_SOUNDS_SERVED}", "count_share"),
     # A field that just numbers the rows of a response identifies nothing from one pass to the next.
     "id_field": (
         f"NOT {_IS_FEED} AND unique_share >= 0.5",
@@ -81,6 +81,8 @@ def profile_fields(objects: DataFrame, counties: DataFrame) -> DataFrame:
         )
     )
     known_names = counties.select(county_name_key("county_name").alias("name_key"), F.lit(1).alias("is_county"))
+    siblings = "OVER (PARTITION BY utility_id, records_key)"
+    largest_of_several = f"count(magnitude) {siblings} > 1 AND magnitude <=> max(magnitude) {siblings}"
     return (
         values.withColumns({"number": parse_grouped_count(F.col("text")), "name_key": county_name_key("text")})
         .join(known_names.distinct(), "name_key", "left")
@@ -89,13 +91,15 @@ def profile_fields(objects: DataFrame, counties: DataFrame) -> DataFrame:
             F.expr("sum(n) AS n_values"),
             F.expr("max(last_seen) AS last_seen"),
             F.expr("try_divide(sum(IF(number IS NULL, 0, n)), sum(n)) AS count_share"),
-            F.expr("try_divide(sum(IF(number >= 1000, n, 0)), sum(n)) AS large_share"),
+            F.expr("try_divide(sum(n * log1p(greatest(number, 0))), sum(n)) AS magnitude"),
             F.expr("try_divide(sum(IF(is_county IS NULL, 0, n)), sum(n)) AS county_share"),
             F.expr("try_divide(sum(n_polls), sum(n)) AS unique_share"),
             F.expr("try_divide(sum(n_positions), sum(n)) AS position_share"),
         )
         .withColumn("recency", F.rank().over(Window.partitionBy("utility_id").orderBy(F.desc("last_seen"))))
         .where("recency = 1")
+        .withColumn("magnitude", F.expr("IF(count_share >= 0.5, magnitude, NULL)"))
+        .withColumn("is_largest", F.expr(largest_of_several))
     )
 
 

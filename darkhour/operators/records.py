@@ -15,8 +15,14 @@ def utc_instant(moment: datetime | str) -> datetime:
     return moment.astimezone(timezone.utc) if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
 
 
+def _is_typed(snapshots: DataFrame) -> bool:
+    return dict(snapshots.dtypes)["observed_at"] == "timestamp"
+
+
 def with_typed_time(snapshots: DataFrame) -> DataFrame:
     """Turn observed_at into a timestamp, null where the text is unreadable."""
+    if _is_typed(snapshots):
+        return snapshots
     return with_costly_column(snapshots, "observed_at", parse_instant(F.col("observed_at")))
 
 
@@ -26,15 +32,21 @@ def readable_records(snapshots: DataFrame) -> DataFrame:
 
 
 def near_window(snapshots: DataFrame, start: datetime | str | None, end: datetime | str | None) -> DataFrame:
-    """Drop raw rows that can't lie in a time window, by a condition that the file scan can use.
+    """Drop rows that can't lie in a time window, by a condition that lets the scan skip their files.
 
-    No offset moves the written date more than a day from the UTC date, so comparing the text is
-    safe, and Parquet skips the snapshots of other days by their statistics.
+    A loaded table is cut by its date partitions. For raw rows, no offset moves the written date more
+    than a day from the UTC date, so comparing the text is safe and Parquet statistics do the rest.
     """
+    if "dt" in snapshots.columns:
+        date, slack = F.col("dt"), 0
+    elif not _is_typed(snapshots):
+        date, slack = F.col("observed_at"), 1
+    else:
+        return snapshots
     if start:
-        snapshots = snapshots.where(F.col("observed_at") >= str(utc_instant(start).date() - timedelta(days=1)))
+        snapshots = snapshots.where(date >= str(utc_instant(start).date() - timedelta(days=slack)))
     if end:
-        snapshots = snapshots.where(F.col("observed_at") < str(utc_instant(end).date() + timedelta(days=2)))
+        snapshots = snapshots.where(date < str(utc_instant(end).date() + timedelta(days=slack + 1)))
     return snapshots
 
 

@@ -2,8 +2,8 @@
 
 Each county is cut into horizontal bands that hold about the same number of edges, and each band is
 filed under the grid cells that it reaches. A point finds its bands by an equi-join on its cell. A
-horizontal ray never leaves the band that it starts in, so the exact containment test looks at a
-dozen edges whether the county has twelve vertices or thousands.
+horizontal ray never leaves the band that it starts in, so the exact containment test looks at
+about ten edges whether the county has twenty vertices or thousands.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,10 +14,10 @@ from darkhour.functions.geometry import edge_distance, ring_edges, strictly_cont
 from darkhour.sources.scratch import checkpointed, measured
 
 # Degrees. Powers of two, so that the cell of a coordinate is computed without rounding.
-CELL_WIDTH = 2.0
+CELL_WIDTH = 1.0
 CELL_HEIGHT = 0.25
 
-EDGES_PER_BAND = 16
+EDGES_PER_BAND = 8
 
 # An edge takes about 50 bytes, so a broadcast index stays near 100 MB at most.
 MAX_BROADCAST_EDGES = 2_000_000

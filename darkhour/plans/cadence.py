@@ -8,11 +8,16 @@ from darkhour.errors import InputError
 from darkhour.operators import cadence
 from darkhour.plans.inputs import Inputs
 from darkhour.settings import GAP_TOLERANCE, LOOP_MINUTES, PASS_INTERVAL_MINUTES
+from darkhour.sources.snapshot_store import SnapshotStore
 from darkhour.sources.snapshots import list_snapshot_folder
 
 
-def _audit(listing: DataFrame, intervals: Sequence[int], tolerance: float) -> DataFrame:
-    passes = cadence.passes(listing)
+def _passes_in(spark: SparkSession, folder: str) -> DataFrame:
+    store = SnapshotStore(spark, folder)
+    return store.read("passes") if store.last_load() else cadence.passes(list_snapshot_folder(spark, folder))
+
+
+def _audit(passes: DataFrame, intervals: Sequence[int], tolerance: float) -> DataFrame:
     if passes.isEmpty():
         raise InputError("No pass found: no file is named snapshot_yyyyMMddTHHmmssZ.parquet.")
     return cadence.audit(passes, intervals, tolerance)
@@ -21,20 +26,21 @@ def _audit(listing: DataFrame, intervals: Sequence[int], tolerance: float) -> Da
 def audit_folder(
     spark: SparkSession, folder: str, interval_minutes: int = PASS_INTERVAL_MINUTES, tolerance: float = GAP_TOLERANCE
 ) -> DataFrame:
-    """Tell from the file names in a snapshot folder whether its collector ran every scheduled pass."""
-    return _audit(list_snapshot_folder(spark, folder), [interval_minutes], tolerance)
+    """Tell whether a snapshot folder or store has every scheduled pass."""
+    return _audit(_passes_in(spark, folder), [interval_minutes], tolerance)
 
 
 def folder_gaps(
     spark: SparkSession, folder: str, interval_minutes: int = PASS_INTERVAL_MINUTES, tolerance: float = GAP_TOLERANCE
 ) -> DataFrame:
-    """List the gaps between the passes in a snapshot folder."""
-    return cadence.gaps(cadence.passes(list_snapshot_folder(spark, folder)), interval_minutes, tolerance)
+    """List the gaps between the passes in a snapshot folder or store."""
+    return cadence.gaps(_passes_in(spark, folder), interval_minutes, tolerance)
 
 
 def cadence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each collector's passes against an hourly and against a 15-minute schedule."""
-    return _audit(Inputs(spark, data_dir).snapshot_files(), [PASS_INTERVAL_MINUTES, LOOP_MINUTES], GAP_TOLERANCE)
+    passes = cadence.passes(Inputs(spark, data_dir).snapshot_files())
+    return _audit(passes, [PASS_INTERVAL_MINUTES, LOOP_MINUTES], GAP_TOLERANCE)
 
 
 def cadence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,7 +102,7 @@ def poll_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     The outcomes are stored by kind; the 'failed' partition is the quarantine and holds the raw responses.
     """
     outcomes = _collection(Tables(spark, data_dir)).outcomes()
-    stored = files.overwrite_table(outcomes, run_folder(spark, "polls"), "outcome")
+    stored = files.store_table(outcomes, run_folder(spark, "polls"), "outcome")
     return stored.select("poll_id", "utility_id", "outcome", "reason")
 
 

@@ -19,9 +19,9 @@ def load_reference_series(spark: SparkSession, series_path: str, output: str) ->
     """Validate an exported series. Writes ``series``, one value per county-hour, and ``quarantine`` with reasons."""
     exported = read_reference_series(spark, series_path)
     rejected, counts = measured(crosscheck.with_rejection(exported).where("reason IS NOT NULL"), n_rows="count(*)")
-    files.overwrite_table(rejected, f"{output}/quarantine")
+    files.overwrite(rejected, f"{output}/quarantine")
     log.info("Quarantined %d rows of the reference series.", counts.get["n_rows"])
-    return files.overwrite_table(crosscheck.clean_series(exported), f"{output}/series")
+    return files.store_table(crosscheck.clean_series(exported), f"{output}/series")
 
 
 def _report(pairs: DataFrame) -> DataFrame:
@@ -49,9 +49,9 @@ def _publish(label_table: DataFrame, series: DataFrame, output: str) -> DataFram
     pairs = crosscheck.pair(label_table, series)
     ratios = crosscheck.county_ratios(pairs).select("fips", "coverage_ratio", "well_covered")
     counties = checkpointed(label_table.select("fips").distinct().join(ratios, "fips", "left"))
-    files.overwrite_table(counties.where("well_covered IS NOT TRUE").drop("well_covered"), f"{output}/excluded")
+    files.overwrite(counties.where("well_covered IS NOT TRUE").drop("well_covered"), f"{output}/excluded")
     fit = label_table.join(counties.where("well_covered").drop("well_covered"), "fips")
-    return files.overwrite_table(fit, f"{output}/labels")
+    return files.store_table(fit, f"{output}/labels")
 
 
 def reference_series_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,14 +38,14 @@ def write_labels(
     block_minutes: int = BLOCK_MINUTES,
     threshold: int = OUTAGE_THRESHOLD,
 ) -> LabelRun:
-    """Place and aggregate records, and replace the label table. If nothing can be placed, it is left alone."""
+    """Place and aggregate records, and replace the table ``labels``. If nothing can be placed, it is left alone."""
     peaks, counts = labels.counted_peaks(placement.classify(typed_records, index), block_minutes)
     if not counts.n_placed:
         raise InputError(f"No record could be placed in a county; check the time window and the boundaries. {counts}")
     table, figures = measured(
         labels.labels_from_peaks(peaks, threshold=threshold), n_labels="count(*)", positive_rate="avg(outage_flag)"
     )
-    run = LabelRun(files.overwrite_table(table, output), counts, **figures.get)
+    run = LabelRun(files.store_table(table, f"{output}/labels"), counts, **figures.get)
     log.info("%s", counts)
     log.info(
         "Wrote %d labels to %s; %.3f are positive, against a climatology of %.3f.",
@@ -67,7 +67,7 @@ def build_labels(
     block_minutes: int = BLOCK_MINUTES,
     threshold: int = OUTAGE_THRESHOLD,
 ) -> DataFrame:
-    """Aggregate raw snapshots into the label table, for all time or from start to end (UTC, inclusive)."""
+    """Aggregate raw snapshots into the table ``labels``, for all time or from start to end (UTC, inclusive)."""
     snapshots = spread_visits(records.near_window(read_snapshots(spark, snapshots_path), start, end))
     wanted = records.in_window(records.with_typed_time(snapshots), start, end)
     index = CountyIndex(read_counties(spark, boundaries_path))
@@ -155,7 +155,7 @@ def area_crosswalk_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
     report = run_folder(spark, "unmatched-areas")
     unmatched, found = measured(labels.unmatched_areas(peaks), n_areas="count(*)")
-    files.overwrite_table(unmatched, report)
+    files.overwrite(unmatched, report)
     log.info("%d area labels have no county; they are listed in %s.", found.get["n_areas"], report)
 
     added = F.sum("n_crosswalk_records").alias("n_crosswalk_records")

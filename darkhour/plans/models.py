@@ -26,7 +26,7 @@ def _split_labels(inputs: Inputs, cutoff: str) -> tuple[DataFrame, DataFrame]:
 def _publish(predictions: DataFrame, folder: str, **scores: Column | str) -> DataFrame:
     """Store predictions beside their model, and report how they score."""
     predictions, found = measured(predictions, **scores)
-    stored = files.overwrite_table(predictions, f"{folder}/predictions")
+    stored = files.store_table(predictions, f"{folder}/predictions")
     log.info("Held-out scores of the model in %s: %s", folder, found.get)
     return stored
 

@@ -80,9 +80,9 @@ def county_feed_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds = _reader(inputs, CountyFeed)
     folder = run_folder(spark, "county-feeds")
     rejected = feeds.verdicts().where("reason IS NOT NULL").select("poll_id", "utility_id", "reason", "payload")
-    files.overwrite_table(rejected, f"{folder}/quarantine")
+    files.overwrite(rejected, f"{folder}/quarantine")
     unresolved, lost = measured(feeds.unresolved(inputs.counties()), n_polls="count(*)")
-    files.overwrite_table(unresolved, f"{folder}/unresolved")
+    files.overwrite(unresolved, f"{folder}/unresolved")
     log.info("%d feeds name counties that don't resolve; see %s.", lost.get["n_polls"], folder)
     return feeds.records(inputs.counties()).select(
         "poll_id", "entry_no", "utility_id", "observed_at", "customers_out", "area_name", "raw_id"

@@ -12,11 +12,11 @@ from darkhour.sources.scratch import run_folder
 
 
 def load_boundaries(spark: SparkSession, boundaries_path: str, output: str) -> DataFrame:
-    """Store the county dimension, which every job accepts as its boundaries, and return its measures."""
+    """Store the dimension ``counties``, which every job accepts as its boundaries, and return its measures."""
     counties = read_counties(spark, boundaries_path)
     if counties.isEmpty():
         raise InputError(f"The county boundaries at {boundaries_path} are empty.")
-    stored = files.overwrite_table(boundaries.describe_counties(files.spread(counties, "fips")), output)
+    stored = files.store_table(boundaries.describe_counties(files.spread(counties, "fips")), f"{output}/counties")
     return stored.select(
         "fips", "n_rings", "n_holes", "n_vertices", "min_x", "min_y", "max_x", "max_y", "area", "n_neighbours"
     )
@@ -71,4 +71,4 @@ def area_crosswalk_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     proposals = placement.infer_crosswalk(inputs.records(), inputs.index).withColumnRenamed("area_key", "area_name")
-    return files.overwrite_table(proposals, run_folder(spark, "crosswalk")).withColumnRenamed("area_name", "area_key")
+    return files.store_table(proposals, run_folder(spark, "crosswalk")).withColumnRenamed("area_name", "area_key")

@@ -35,9 +35,9 @@ def upsert_entries(spark: SparkSession, store_dir: str, edits_path: str) -> Data
 
 
 def build_starter(spark: SparkSession, roster_path: str, output: str) -> DataFrame:
-    """Rank a roster by size. Writes it as the CSV ``top_utilities`` and as a ``registry`` of disabled entries."""
+    """Rank a roster by size. Writes it as ``ranked_roster.csv`` and as a ``registry`` of disabled entries."""
     ranked = roster.ranked(read_roster(spark, roster_path))
-    write_csv(ranked, f"{output}/top_utilities.csv", "rank")
+    write_csv(ranked, f"{output}/ranked_roster.csv", "rank")
     return _save(roster.starter_entries(ranked), f"{output}/registry")
 
 

@@ -17,8 +17,8 @@ log = logging.getLogger(__name__)
 def load_snapshots(spark: SparkSession, snapshots_path: str, output: str) -> DataFrame:
     """Store all raw snapshots as one table with typed times, partitioned by UTC date.
 
-    One pass writes the table to ``state=loaded`` and the rows whose time can't be read to
-    ``state=quarantined``, with the text in ``unreadable_time``. A rerun replaces both.
+    One pass writes ``records/state=loaded`` and, for rows whose time can't be read,
+    ``records/state=quarantined`` with the text in ``unreadable_time``. A rerun replaces both.
     """
     snapshots = read_snapshots(accepting_untyped_columns(spark), snapshots_path)
     typed = records.with_typed_time(snapshots.selectExpr("*", "observed_at AS text"))
@@ -29,9 +29,10 @@ def load_snapshots(spark: SparkSession, snapshots_path: str, output: str) -> Dat
     )
     # Rebalancing gives a quiet day one file and splits a storm day over as many tasks as it needs.
     rows, counts = measured(sorted_out.hint("rebalance", "dt"), loaded="count(dt)", quarantined="count_if(dt IS NULL)")
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(output, partitionBy=["state", "dt"])
-    log.info("Rows written to %s: %s", output, counts.get)
-    return spark.read.schema(rows.schema).parquet(output).where("state = 'loaded'").drop("state", "unreadable_time")
+    path = f"{output}/records"
+    files.overwrite(rows, path, "state", "dt")
+    log.info("Rows written to %s: %s", path, counts.get)
+    return spark.read.schema(rows.schema).parquet(path).where("state = 'loaded'").drop("state", "unreadable_time")
 
 
 def snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +58,7 @@ def frozen_feed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct outage ids per day, month and overall, all from stored daily sketches."""
     daily = sketches.daily_outage_sketches(Inputs(spark, data_dir).records())
-    return sketches.distinct_outages(files.overwrite_table(daily, run_folder(spark, "daily-sketches")))
+    return sketches.distinct_outages(files.store_table(daily, run_folder(spark, "daily-sketches")))
 
 
 def approx_outage_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

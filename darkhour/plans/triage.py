@@ -15,12 +15,13 @@ log = logging.getLogger(__name__)
 
 
 def triage_urls(spark: SparkSession, registry_path: str, probes_path: str, output: str, limit: int = 0) -> DataFrame:
-    """Write the worklist of a registry, or of its top entries, as CSV in work order, and return it as written."""
+    """Write ``worklist.csv`` for a registry or its top entries, in work order, and return it as written."""
     registry = read_registry(spark, registry_path)
     probes = files.spread(files.read_table(spark, probes_path, schemas.MAP_PAGES, "page probes"), "probe_id")
-    write_csv(triage.worklist(registry, pages.classify(probes), limit), output, "work_order")
-    worklist = read_csv(spark, output, triage.WORKLIST)
-    log.info("Wrote the worklist to %s: %s", output, triage.counts(worklist).first().asDict())
+    path = f"{output}/worklist.csv"
+    write_csv(triage.worklist(registry, pages.classify(probes), limit), path, "work_order")
+    worklist = read_csv(spark, path, triage.WORKLIST)
+    log.info("Wrote the worklist to %s: %s", path, triage.counts(worklist).first().asDict())
     return worklist
 
 

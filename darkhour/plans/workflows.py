@@ -31,7 +31,7 @@ def label_and_check(
     """
     snapshots = spread_visits(read_snapshots(spark, snapshots_path))
     counties = read_counties(spark, boundaries_path)
-    run = write_labels(records.with_typed_time(snapshots), CountyIndex(counties), f"{output}/labels")
+    run = write_labels(records.with_typed_time(snapshots), CountyIndex(counties), output)
 
     def cross_check() -> dict:
         try:
@@ -43,7 +43,7 @@ def label_and_check(
     agreement, coverage, n_loaded = concurrently(
         spark,
         cross_check,
-        lambda: files.overwrite_table(labels.county_coverage(run.table, counties), f"{output}/coverage"),
+        lambda: files.store_table(labels.county_coverage(run.table, counties), f"{output}/coverage"),
         records.readable_records(snapshots).count,
     )
     log.info("Cross-check: %s", agreement)
@@ -68,7 +68,7 @@ def collect_and_label(
     """Go from landed responses to ``snapshots`` and on to ``labels``. A restart skips what is already stored."""
     stored = collect(spark, landing_dir, f"{output}/snapshots", registry_path, boundaries_path)
     counties = read_counties(spark, boundaries_path or Tables(spark, landing_dir).path("counties"))
-    return write_labels(stored, CountyIndex(counties), f"{output}/labels").table
+    return write_labels(stored, CountyIndex(counties), output).table
 
 
 def aggregate_and_verify(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,9 +92,13 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
-def overwrite_table(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:
+def overwrite(frame: DataFrame, path: str, *partition_by: str) -> None:
+    """Replace a Parquet table as a whole."""
+    writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.parquet(path, partitionBy=list(partition_by))
+
+
+def store_table(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Replace a Parquet table and return it as written."""
-    frame.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
-        path, partitionBy=list(partition_by)
-    )
+    overwrite(frame, path, *partition_by)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -41,7 +41,7 @@ class PartitionedTable:
         """Leave some partitions without rows."""
         nothing = files.empty_table(self.spark, self.schema).drop(self.partition)
         for value in partitions:
-            files.overwrite_table(nothing, f"{self.path}/{self.partition}={value}")
+            files.overwrite(nothing, f"{self.path}/{self.partition}={value}")
 
     def touched_by(self, rows: DataFrame) -> tuple[DataFrame, list]:
         """Compute a batch's rows once, and learn on the way which partitions they fall in."""

@@ -5,6 +5,8 @@ OUTAGE_RECORDS = """
     area_name STRING, source_platform STRING, raw_id STRING, collector_id BIGINT, file_name STRING
 """
 
+LOADED_RECORDS = OUTAGE_RECORDS.replace("observed_at STRING", "observed_at TIMESTAMP") + ", dt DATE"
+
 SNAPSHOT_FILES = "collector_id BIGINT, file_name STRING, landed_at TIMESTAMP"
 
 REFERENCE_SERIES = "fips STRING, time_block TIMESTAMP, customers_out DOUBLE"

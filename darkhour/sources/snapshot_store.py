@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from darkhour.functions.times import snapshot_name
 from darkhour.sources import files, schemas
 
 
@@ -45,20 +46,26 @@ class SnapshotStore:
 
     def read(self, table: str) -> DataFrame:
         """The committed rows of one of the four tables."""
-        last_load = self.last_load()
-        if not last_load:
-            return files.empty_table(self.spark, self.SCHEMAS[table])
-        loads = self.spark.read.schema(f"{self.SCHEMAS[table]}, load BIGINT").parquet(f"{self.folder}/{table}")
-        rows = loads.where(f"load <= {last_load}").drop("load")
+        rows = self._loads(table).drop("load")
         if table != "passes":
             return rows
         # A pass whose polls landed at different times has a share in several loads.
         return rows.groupBy("collector_id", "pass_at").agg(*(F.sum(name).alias(name) for name in rows.columns[2:]))
 
+    def snapshots(self) -> DataFrame:
+        """The records in the form of snapshot rows. What a pass adds in one load counts as one file."""
+        file_name = F.format_string("%09d/%s", "load", snapshot_name("pass_at"))
+        return self._loads("records").withColumn("file_name", file_name).drop("load", "pass_at")
+
+    def _loads(self, table: str) -> DataFrame:
+        committed = f"load <= {self.last_load()}"
+        schema = f"{self.SCHEMAS[table]}, load BIGINT"
+        return files.read_or_empty(self.spark, f"{self.folder}/{table}", schema).where(committed)
+
     def write(self, table: str, load: int, rows: DataFrame) -> DataFrame:
         """Write one table's share of a load that isn't committed yet, and return it as written."""
         columns = files.empty_table(self.spark, self.SCHEMAS[table]).columns
-        return files.overwrite_table(rows.select(*columns), f"{self.folder}/{table}/load={load}")
+        return files.store_table(rows.select(*columns), f"{self.folder}/{table}/load={load}")
 
     def commit(self, load: int) -> None:
         """Show a load to readers, in all four tables at once."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from darkhour.errors import InputError
 from darkhour.sources import files, schemas
+from darkhour.sources.snapshot_store import SnapshotStore
 
 SNAPSHOT_GLOB = "snapshot_*.parquet"
 
@@ -31,11 +32,17 @@ def accepting_untyped_columns(spark: SparkSession) -> SparkSession:
 
 
 def read_snapshots(spark: SparkSession, path: str, collector_id: int = 0) -> DataFrame:
-    """All raw records at a path, with their times still as text.
+    """All outage records at a path.
 
-    The path is a snapshot file, one collector's folder of them (other files in it are ignored), or a
-    table that already unites the snapshots of several collectors.
+    Raw snapshots have their times as text. They come as one file, as one collector's folder (other
+    files in it are ignored), or as a table that unites several collectors. A snapshot store and a
+    loaded record table have their times as timestamps.
     """
+    store = SnapshotStore(spark, path)
+    if store.last_load():
+        return store.snapshots()
+    if files.exists(spark, f"{path}/state=loaded"):
+        return spark.read.schema(schemas.LOADED_RECORDS).parquet(f"{path}/state=loaded")
     if not files.holds_data(spark, path):
         raise InputError(f"No snapshots found at {path}. Run a collection pass first.")
     if PurePosixPath(path).match(SNAPSHOT_GLOB) or is_snapshot_folder(spark, path):

@@ -14,7 +14,7 @@ from darkhour.sources.series import harmonize
 from darkhour.streaming.labels import LabelTable
 
 _COUNTS = "fips STRING, n_pairs BIGINT, n_missed BIGINT, n_false BIGINT"
-_TALLIES = f"{_COUNTS}, sum_scraped DOUBLE, sum_reference DOUBLE"
+_TALLIES = f"{_COUNTS}, sum_scraped DOUBLE, sum_reference DOUBLE, dt DATE"
 _FIGURES = f"{_COUNTS}, flag_agreement DOUBLE, coverage_ratio DOUBLE"
 
 
@@ -32,7 +32,7 @@ class LiveCrosscheck:
         self.index = index
         self.scraped = LabelTable(spark, folder)
         self.reported = PartitionedTable(spark, f"{folder}/reference_series", schemas.REFERENCE_SERIES)
-        self.tallies = PartitionedTable(spark, f"{folder}/daily", _TALLIES)
+        self.tallies = PartitionedTable(spark, f"{folder}/daily", _TALLIES, "month DATE")
         self.figures_path = f"{folder}/agreement"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -42,12 +42,9 @@ class LiveCrosscheck:
             lambda: self._merge_snapshots(batch.where("record IS NOT NULL").select("record.*"), batch_id),
             lambda: self._merge_release(batch.where("release IS NOT NULL").select("release.*"), batch_id),
         )
-        dates = {*scraped_dates, *reported_dates}
-        pairs = crosscheck.pair(self.scraped.labels.read(dates), self.reported.read(dates))
-        self.tallies.replace(crosscheck.tally(pairs, ["fips", utc_date("time_block").alias("dt")]))
-
+        self.tallies.merge(batch_id, lambda: self._tally_months({*scraped_dates, *reported_dates}))
         totals = self.tallies.read().groupBy("fips").agg(*(F.sum(name).alias(name) for name in crosscheck.TALLIES))
-        files.overwrite_table(crosscheck.with_agreement(totals).drop("sum_scraped", "sum_reference"), self.figures_path)
+        files.overwrite(crosscheck.with_agreement(totals).drop("sum_scraped", "sum_reference"), self.figures_path)
 
     def _merge_snapshots(self, snapshots: DataFrame, batch_id: int) -> list:
         placed = placement.place(readable_records(snapshots), self.index)
@@ -59,6 +56,13 @@ class LiveCrosscheck:
         self.reported.merge(batch_id, lambda: rows.unionByName(self.reported.read(dates)))
         return dates
 
+    def _tally_months(self, dates: set) -> DataFrame:
+        """The daily tallies of the dates' months. A day has few rows, so a month shares one partition."""
+        pairs = crosscheck.pair(self.scraped.labels.read(dates), self.reported.read(dates))
+        redone = crosscheck.tally(pairs, ["fips", utc_date("time_block").alias("dt")])
+        kept = self.tallies.read({date.replace(day=1) for date in dates}).where(~F.col("dt").isin(dates))
+        return kept.unionByName(redone.withColumn("month", F.trunc("dt", "month")))
+
     def read(self) -> DataFrame:
         """The current figures of every county with an overlap."""
         return files.read_or_empty(self.spark, self.figures_path, _FIGURES)

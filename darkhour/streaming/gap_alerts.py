@@ -37,7 +37,7 @@ class GapAlerts:
 
     def __call__(self, stretches: DataFrame, batch_id: int) -> None:
         """Replace the alerts by those that follow from all stretches known after a batch."""
-        files.overwrite_table(cadence.gaps_between(stretches), self.path)
+        files.overwrite(cadence.gaps_between(stretches), self.path)
 
     def read(self) -> DataFrame:
         """The standing alerts."""

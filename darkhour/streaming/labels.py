@@ -68,7 +68,7 @@ class LiveLabels:
         self.table.merge(batch_id, peaks)
         log.info("Batch %d: %s", batch_id, counts)
         columns = ", ".join(f"{value}L AS {name}" for name, value in asdict(counts).items())
-        files.overwrite_table(snapshots.sparkSession.sql(f"SELECT {columns}"), f"{self.folder}/counts/batch={batch_id}")
+        files.overwrite(snapshots.sparkSession.sql(f"SELECT {columns}"), f"{self.folder}/counts/batch={batch_id}")
 
     def read(self) -> DataFrame:
         """The current labels."""
@@ -101,7 +101,7 @@ class ClosedHours:
         timely = placed.withColumn("customers_out", F.expr("IF(in_time, customers_out, NULL)"))
         concurrently(
             snapshots.sparkSession,
-            lambda: files.overwrite_table(late, f"{self.folder}/late_records/batch={batch_id}"),
+            lambda: files.overwrite(late, f"{self.folder}/late_records/batch={batch_id}"),
             lambda: self.table.merge(batch_id, labels.utility_peaks(timely, F.expr("count_if(NOT in_time) AS n_late"))),
         )
 

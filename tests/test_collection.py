@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from darkhour.operators.platforms import PLATFORMS, Platform
-from darkhour.plans import collection, payloads, workflows
+from darkhour.plans import cadence, collection, labels, payloads, workflows
 from darkhour.sources.snapshot_store import SnapshotStore
 from darkhour.sources.tables import Tables
 from tests.builders import TWO_COUNTIES, as_payload, at, box, encode_line, entry, land, poll, rows_of, write_tables
@@ -81,6 +81,16 @@ def test_a_run_stores_records_passes_failures_and_lost_names(spark, landing, tmp
     assert rows_of(store.read("unresolved")) == [(3, "FEED", 1, 5, "Nowhere")]
 
 
+def test_the_store_serves_the_jobs_that_read_snapshots(spark, landing, tmp_path):
+    store, counties = str(tmp_path / "store"), f"{landing}/counties.parquet"
+    collection.collect(spark, landing, store)
+    assert rows_of(cadence.audit_folder(spark, store), "n_passes", "n_gaps") == [(2, 0)]
+    assert labels.build_labels(spark, store, counties, str(tmp_path), start="2024-08-30").count() == 2
+    assert labels.refresh_labels(spark, store, counties, str(tmp_path / "live")).count() == 2
+    merged = rows_of(spark.read.parquet(str(tmp_path / "live/merged_files")), "file_name")
+    assert merged == [("000000001/snapshot_20240830T000000Z.parquet",)]
+
+
 def test_a_stopped_run_resumes_and_later_runs_add_only_late_polls(spark, landing, tmp_path, monkeypatch):
     output = str(tmp_path / "output")
     store = SnapshotStore(spark, f"{output}/snapshots")
@@ -90,8 +100,8 @@ def test_a_stopped_run_resumes_and_later_runs_add_only_late_polls(spark, landing
     assert store.read("records").isEmpty()
 
     for _ in range(2):
-        labels = workflows.collect_and_label(spark, landing, output)
-        assert rows_of(labels) == [("01001", at(0), 60, 0), ("01003", at(0), 1204, 1)]
+        table = workflows.collect_and_label(spark, landing, output)
+        assert rows_of(table) == [("01001", at(0), 60, 0), ("01003", at(0), 1204, 1)]
         assert store.last_load() == 1
 
     land(tmp_path / "landing", polls=[poll(7, "FEED", feed(Brel=9))])

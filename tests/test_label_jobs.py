@@ -63,16 +63,22 @@ def test_a_failed_run_says_why_and_leaves_the_labels_alone(spark, folder, bounda
         labels.build_labels(spark, folder, str(tmp_path / "absent"), output)
     with pytest.raises(InputError, match="No record could be placed"):
         labels.build_labels(spark, folder, boundaries, output, start="2030-01-01")
-    assert rows_of(spark.read.parquet(output)) == LABELS
+    assert rows_of(spark.read.parquet(f"{output}/labels")) == LABELS
 
 
 def test_loading_twice_keeps_one_copy_and_quarantines_unreadable_times(spark, folder, tmp_path):
-    output = str(tmp_path / "records")
+    output = str(tmp_path)
     snapshots.load_snapshots(spark, folder, output)
     loaded = snapshots.load_snapshots(spark, folder, output)
     assert rows_of(loaded.groupBy("file_name").count()) == [(snapshot_name(at(0)), 5), (snapshot_name(at(1)), 1)]
     assert (tmp_path / "records/state=loaded/dt=2024-08-30").is_dir()
-    assert rows_of(spark.read.parquet(output).where("state = 'quarantined'"), "unreadable_time") == [("NaT",)]
+    assert rows_of(spark.read.parquet(f"{output}/records/state=quarantined"), "unreadable_time") == [("NaT",)]
+
+
+def test_labels_can_be_built_from_the_loaded_table(spark, folder, boundaries, tmp_path):
+    snapshots.load_snapshots(spark, folder, str(tmp_path))
+    window = {"start": "2024-08-30T01:00", "end": "2024-08-30T23:00"}
+    assert rows_of(labels.build_labels(spark, f"{tmp_path}/records", boundaries, str(tmp_path), **window)) == LABELS[1:]
 
 
 def test_the_cadence_of_a_folder_counts_passes_without_records(spark, folder, tmp_path):
@@ -128,7 +134,7 @@ def test_geojson_boundaries_become_a_dimension_that_placement_accepts(spark, fol
     measures = placement.load_boundaries(spark, str(source), dimension)
     found = rows_of(measures, "fips", "n_holes", "area", "n_neighbours")
     assert found == [("01001", 1, 1.9375, 1), ("01003", 0, 1.0, 1)]
-    assert rows_of(labels.build_labels(spark, folder, dimension, str(tmp_path / "labels"))) == LABELS
+    assert rows_of(labels.build_labels(spark, folder, f"{dimension}/counties", str(tmp_path))) == LABELS
 
 
 def export(tmp_path, **columns) -> str:

@@ -62,7 +62,7 @@ def test_a_stop_in_mid_write_leaves_the_old_registry_whole(spark, data_dir, tmp_
 
 
 def test_a_hand_kept_json_list_is_read_in_order_and_under_either_spelling(spark, tmp_path):
-    path = tmp_path / "registry.json"
+    path = tmp_path / "sources.json"
     first = {"utility_id": "A", "enabled": 1, "_priority_rank": 7, "config": {"state": "QA", "seed_quadkeys": ["02"]}}
     second = {"utility_id": "A", "states": ["QB"], "config": {"state_code": "QB"}}
     path.write_text(json.dumps([first, second], indent=2))
@@ -75,7 +75,7 @@ def test_a_hand_kept_json_list_is_read_in_order_and_under_either_spelling(spark,
 
 def test_the_ranked_roster_is_standard_csv_and_the_stubs_are_disabled(spark, data_dir, tmp_path):
     starter = registry.build_starter(spark, f"{data_dir}/roster.parquet", str(tmp_path / "starter"))
-    assert [row["utility_name"] for row in csv_rows(tmp_path / "starter/top_utilities.csv")] == [*NAMES[:-1], ""]
+    assert [row["utility_name"] for row in csv_rows(tmp_path / "starter/ranked_roster.csv")] == [*NAMES[:-1], ""]
     assert rows_of(starter, "priority_rank", "utility_name", "states", "enabled", "config.root_quadkeys") == [
         (rank, name, ["QA", " QB"], False, []) for rank, name in enumerate(NAMES, 1)
     ]
@@ -99,7 +99,8 @@ def test_a_limit_of_zero_lists_every_entry(spark, data_dir):
 def test_the_worklist_is_written_in_work_order(spark, data_dir, tmp_path):
     probes, output = f"{data_dir}/map_pages.parquet", tmp_path / "worklist"
     triage.triage_urls(spark, f"{data_dir}/registry.parquet", probes, str(output), limit=3)
-    assert [(row["work_order"], row["http_status"], row["note"]) for row in csv_rows(output)] == [
+    rows = csv_rows(output / "worklist.csv")
+    assert [(row["work_order"], row["http_status"], row["note"]) for row in rows] == [
         ("1", "200", "kubra detected - confirm endpoints in DevTools"),
         ("2", "404", "URL returned 404 - find current URL"),
         ("3", "ERR", "could not reach: unknown"),
