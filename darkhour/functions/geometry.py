@@ -8,7 +8,7 @@ def ring_edges(ring: Column) -> Column:
     """The edges of a closed ring, each pointing north.
 
     Two counties walk their common border in opposite directions. With one direction for both, they
-    round alike, so a point very near the border is never found in both or in neither.
+    compute alike, so a point very near the border is never found in both or in neither.
     """
 
     def edge(low: Column, high: Column) -> Column:

@@ -31,11 +31,6 @@ def parse_grouped_count(text: Column) -> Column:
     return parse_count(F.replace(text, F.lit(",")))
 
 
-def is_number(value: Column) -> Column:
-    """False for null and NaN."""
-    return value.isNotNull() & ~F.isnan(value)
-
-
 def finite(value: Column) -> Column:
     """Null in place of NaN and the infinities."""
     return F.when(F.abs(value) < float("inf"), value)
@@ -52,5 +47,5 @@ def outage_flag(customers: Column, threshold: int = OUTAGE_THRESHOLD) -> Column:
 
 
 def total(value: Column | str) -> Column:
-    """A sum that is 0, not null, when there is nothing to add."""
-    return F.coalesce(F.sum(value), F.lit(0))
+    """A sum that is 0 when there is nothing to add, and null rather than an error if absurd counts overflow it."""
+    return F.when(F.count(value) == 0, 0).otherwise(F.try_sum(value))

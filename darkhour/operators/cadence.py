@@ -21,16 +21,23 @@ def passes(listing: DataFrame) -> DataFrame:
     return listing.select("collector_id", pass_stamp(F.col("file_name")).alias("pass_at")).dropna()
 
 
-def as_stretches(stamps: DataFrame, intervals: Sequence[int]) -> DataFrame:
+def _as_stretches(stamps: DataFrame, intervals: Sequence[int]) -> DataFrame:
     """Each pass as a stretch of its own, once for each interval that it is to be judged by."""
     return stamps.selectExpr("collector_id", "pass_at AS first_at", "pass_at AS last_at", "1L AS n_passes").withColumn(
         "interval_minutes", F.explode(F.lit(list(intervals)))
     )
 
 
-def unbroken(stretches: DataFrame, tolerance: float = GAP_TOLERANCE) -> DataFrame:
-    """Join stretches of passes that no gap parts; a gap exceeds the interval by the tolerated share."""
-    return merge_spans(stretches, _SCHEDULE, F.col("interval_minutes") * MINUTE * (1 + tolerance), n_passes=F.sum)
+def _unbroken(stretches: DataFrame, tolerance: float = GAP_TOLERANCE) -> DataFrame:
+    """Join stretches of passes that no gap parts; a gap exceeds the interval by the tolerated share.
+
+    There are few collectors, so each week is merged on its own first. What then meets in one task is a
+    row per gap and week, not per pass.
+    """
+    pause = F.col("interval_minutes") * MINUTE * (1 + tolerance)
+    by_week = stretches.withColumn("week", block_number("first_at", 7 * DAY))
+    weekly = merge_spans(by_week, [*_SCHEDULE, "week"], pause, n_passes=F.sum)
+    return merge_spans(weekly, _SCHEDULE, pause, n_passes=F.sum)
 
 
 def _with_following_gap(stretches: DataFrame) -> DataFrame:
@@ -54,13 +61,13 @@ def gaps(
     stamps: DataFrame, interval_minutes: int = PASS_INTERVAL_MINUTES, tolerance: float = GAP_TOLERANCE
 ) -> DataFrame:
     """Every gap in a collector's passes."""
-    return gaps_between(unbroken(as_stretches(stamps, [interval_minutes]), tolerance))
+    return gaps_between(_unbroken(_as_stretches(stamps, [interval_minutes]), tolerance))
 
 
 def audit(stamps: DataFrame, intervals: Sequence[int], tolerance: float = GAP_TOLERANCE) -> DataFrame:
     """Per collector and assumed interval: the passes made, those expected, and the gaps."""
     return (
-        _with_following_gap(unbroken(as_stretches(stamps, intervals), tolerance))
+        _with_following_gap(_unbroken(_as_stretches(stamps, intervals), tolerance))
         .groupBy(*_SCHEDULE)
         .agg(
             F.expr("min(first_at) AS first_pass"),

@@ -12,6 +12,7 @@ from darkhour.functions.text import folded, non_empty, url_authority
 from darkhour.operators.platforms import PLATFORMS, FeatureLayer, Platform
 from darkhour.operators.platforms.base import POLL_COLUMNS, RECORD_COLUMNS, TableReader
 from darkhour.operators.registry import collected_entries, current_entries, is_supported
+from darkhour.operators.rows import look_up
 from darkhour.operators.runs import equal_runs
 from darkhour.sources.scratch import written
 
@@ -31,7 +32,8 @@ def dispatch(polls: DataFrame, registry: DataFrame, platforms: Sequence[type[Pla
         .when(F.expr("enabled IS NOT TRUE"), "disabled")
         .when(~is_supported(platforms), "unknown_platform")
     )
-    return polls.join(entries, "utility_id", "left").withColumn("skip_reason", skip_reason).drop("entry_id", "enabled")
+    dispatched = look_up(polls, entries, "utility_id", "left")
+    return dispatched.withColumn("skip_reason", skip_reason).drop("entry_id", "enabled")
 
 
 class Collection:

@@ -17,7 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from darkhour.sources.scratch import checkpointed, measured
+from darkhour.sources.scratch import checkpointed, checkpointed_with
 
 # A task holds this many Arrow batches at a time: a million links at Spark's default batch size.
 BATCHES_PER_SLICE = 100
@@ -55,8 +55,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _distinct_links(links: DataFrame) -> tuple[DataFrame, int]:
     distinct = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-    distinct, size = measured(distinct, n_links="count(*)")
-    return checkpointed(distinct), size.get["n_links"]
+    distinct, size = checkpointed_with(distinct, n_links="count(*)")
+    return distinct, size["n_links"]
 
 
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from darkhour.functions.text import county_name_key, stripped, zero_padded
+from darkhour.operators.rows import look_up
 
 NAME_KEY = ["state_fp", "name_key"]
 
@@ -27,8 +28,7 @@ def with_state(frame: DataFrame, counties: DataFrame) -> DataFrame:
     states = counties.groupBy(F.col("state_postal").alias("_code")).agg(F.min("state_fp").alias("state_fp"))
     as_digits = F.when(F.rlike("_code", F.lit(r"\A\d+\z")), zero_padded("_code", 2))
     return (
-        frame.withColumn("_code", F.upper(stripped("state_code")))
-        .join(states, "_code", "left")
+        look_up(frame.withColumn("_code", F.upper(stripped("state_code"))), states, "_code", "left")
         .withColumn("state_fp", F.coalesce("state_fp", as_digits))
         .drop("_code")
     )
@@ -37,7 +37,7 @@ def with_state(frame: DataFrame, counties: DataFrame) -> DataFrame:
 def resolve(frame: DataFrame, counties: DataFrame) -> DataFrame:
     """Add ``state_fp``, ``name_key`` and ``fips`` for ``county_text`` within ``state_code``."""
     keyed = with_state(frame, counties).withColumn("name_key", county_name_key("county_text"))
-    return keyed.join(name_map(counties).select(*NAME_KEY, "fips"), NAME_KEY, "left")
+    return look_up(keyed, name_map(counties).select(*NAME_KEY, "fips"), NAME_KEY, "left")
 
 
 def spellings(entries: DataFrame, counties: DataFrame) -> DataFrame:

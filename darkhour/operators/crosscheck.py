@@ -10,6 +10,7 @@ from darkhour.functions.text import state_of
 from darkhour.functions.times import HOUR, block_number, block_start, utc_date
 from darkhour.operators.correlation import approximate_spearman, pearson, spearman
 from darkhour.operators.labels import LABEL_KEY
+from darkhour.operators.rows import look_up
 from darkhour.settings import OUTAGE_THRESHOLD
 from darkhour.sources.scratch import checkpointed
 
@@ -64,7 +65,8 @@ def pair(labels: DataFrame, series: DataFrame, threshold: int = OUTAGE_THRESHOLD
     ours = is_flagged(F.col("customers_scraped"), threshold)
     theirs = is_flagged(F.col("customers_reference"), threshold)
     verdict = F.when(ours & theirs, "both").when(theirs, "missed").when(ours, "false").otherwise("neither")
-    return scraped.join(reported, LABEL_KEY).withColumn("verdict", verdict)
+    pairs = look_up(reported, scraped, LABEL_KEY)
+    return pairs.select(*scraped.columns, "customers_reference", verdict.alias("verdict"))
 
 
 def tally(pairs: DataFrame, keys: Sequence[Column | str], *further: Column) -> DataFrame:

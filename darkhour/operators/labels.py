@@ -9,7 +9,7 @@ from darkhour.functions.numbers import outage_flag, total
 from darkhour.functions.text import state_of
 from darkhour.functions.times import HOUR, MINUTE, block_number, block_start, utc_date
 from darkhour.settings import BLOCK_MINUTES, CLIMATOLOGY_RATE, OUTAGE_THRESHOLD
-from darkhour.sources.scratch import checkpointed, measured
+from darkhour.sources.scratch import checkpointed_with
 
 LABEL_KEY = ["fips", "time_block"]
 PEAK_KEY = [*LABEL_KEY, "utility_id"]
@@ -55,8 +55,8 @@ def counted_peaks(classified: DataFrame, block_minutes: int = BLOCK_MINUTES) ->
         {"fips": F.expr(f"IF({readable}, fips, NULL)"), "time_block": F.expr("IF(fips IS NULL, NULL, time_block)")}
     )
     peaks = utility_peaks(keyed, *(F.expr(f"count_if({holds}) AS {name}") for name, holds in conditions.items()))
-    peaks, counts = measured(peaks, **{name: total(name) for name in conditions})
-    return checkpointed(peaks).where("fips IS NOT NULL").drop(*conditions), PlacementCounts(**counts.get)
+    peaks, counts = checkpointed_with(peaks, **{name: total(name) for name in conditions})
+    return peaks.where("fips IS NOT NULL").drop(*conditions), PlacementCounts(**counts)
 
 
 def labels_from_peaks(peaks: DataFrame, *further: Column, threshold: int = OUTAGE_THRESHOLD) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from darkhour.functions import payloads
-from darkhour.functions.numbers import parse_grouped_count
+from darkhour.functions.numbers import parse_grouped_count, total
 from darkhour.operators import county_names
 from darkhour.operators.labels import LABEL_KEY, PEAK_KEY, with_time_block
 from darkhour.operators.platforms.base import POLL_COLUMNS, Platform, with_body
@@ -95,7 +95,7 @@ class CountyFeed(Platform):
             .groupBy("poll_id", "utility_id")
             .agg(
                 F.expr("count(*) AS n_unresolved"),
-                F.expr("sum(customers_out) AS customers_lost"),
+                total("customers_out").alias("customers_lost"),
                 F.expr("array_join(sort_array(collect_set(county_text)), ', ') AS county_texts"),
             )
         )

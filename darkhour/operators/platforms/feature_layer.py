@@ -91,8 +91,10 @@ class FeatureLayer(Platform):
         A server that caps its pages below the step makes the next request jump over features.
         """
         skipped = f"IF(on_chain AND advances, greatest({PAGE_SIZE} - n_features, 0), 0)"
+        # A poll's own row keeps it in the result if no page landed; unlike an outer join, this can be split.
         return (
-            self._chain_ends.join(self._pages, "poll_id", "left")
+            self._pages.join(self._chain_ends, "poll_id")
+            .unionByName(self._chain_ends, allowMissingColumns=True)
             .withColumn("on_chain", F.expr(_ON_CHAIN))
             .groupBy("poll_id")
             .agg(
@@ -109,8 +111,9 @@ class FeatureLayer(Platform):
         """Every feature of the chains without a bad page, with its raw ``attributes`` and ``geometry``."""
         wanted = self._pages.join(self._chain_ends.where("reason IS NULL"), "poll_id").where(_ON_CHAIN)
         # Payloads meet their polls by response, so the pages of one large poll spread over many tasks.
+        # The hint keeps Spark from broadcasting them because their compressed size looks small.
         delivered_once = first_per_key(self.responses.select("response_id", "payload"), ["response_id"], "response_id")
-        features = delivered_once.join(wanted.drop("payload"), "response_id").select(
+        features = delivered_once.join(wanted.drop("payload").hint("shuffle_hash"), "response_id").select(
             *POLL_COLUMNS,
             *self.defaults,
             "page_offset",

@@ -9,7 +9,7 @@ from darkhour.functions import payloads, polyline, quadkeys
 from darkhour.functions.numbers import parse_count
 from darkhour.functions.text import non_empty
 from darkhour.operators.platforms.base import POLL_COLUMNS, Platform, with_body
-from darkhour.operators.rows import first_per_key
+from darkhour.operators.rows import first_per_key, look_up
 from darkhour.sources import schemas
 from darkhour.sources.scratch import written
 
@@ -159,7 +159,7 @@ class TiledMap(Platform):
             .withColumn("quadkey", F.expr("left(goal, zoom)"))
         )
         return (
-            ways_down.join(openable.withColumn("is_open", F.lit(True)), TILE_KEY, "left")
+            look_up(ways_down, openable.withColumn("is_open", F.lit(True)), TILE_KEY, "left")
             .groupBy("poll_id", "goal")
             .agg(F.expr("count(is_open) = count(*) AS all_open"))
             .where("all_open")

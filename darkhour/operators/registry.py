@@ -12,7 +12,7 @@ from darkhour.functions.times import utc_date
 from darkhour.operators.county_names import with_state
 from darkhour.operators.ordering import with_position, with_running_totals
 from darkhour.operators.platforms import PLATFORMS, CountyFeed, Platform, TiledMap
-from darkhour.operators.rows import first_per_key
+from darkhour.operators.rows import first_per_key, look_up
 from darkhour.sources.scratch import checkpointed
 
 # An entry without a rank is worked on after all ranks below this one.
@@ -106,9 +106,8 @@ def config_problems(registry: DataFrame, counties: DataFrame) -> DataFrame:
     )
     found = F.array_compact(F.array(*(F.when(applies, name) for name, applies in problems.items())))
     return (
-        with_state(enabled, counties)
+        with_state(look_up(enabled, last_entries, "utility_id", "left"), counties)
         .join(counties.selectExpr("state_fp", "true AS is_known_state").distinct(), "state_fp", "left")
-        .join(last_entries, "utility_id", "left")
         .select("entry_id", F.explode(found).alias("problem"), "utility_id")
     )
 
@@ -150,7 +149,7 @@ def served_coverage(registry: DataFrame) -> DataFrame:
 def apply_edits(registry: DataFrame, edits: DataFrame) -> DataFrame:
     """The registry in which each edited utility's entries give way to its latest edit, added at the end."""
     winners = first_per_key(edits, ["utility_id"], F.desc("submitted_at"), F.desc("edit_id"))
-    kept = registry.join(edits.select("utility_id").distinct(), "utility_id", "anti")
+    kept = look_up(registry, edits.select("utility_id").distinct(), "utility_id", "anti")
     added = winners.selectExpr("*", "'edit' AS origin", "edit_id AS source_id", "unix_micros(submitted_at) AS place")
     return _appended(kept, added)
 

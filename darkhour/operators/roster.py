@@ -8,6 +8,7 @@ from darkhour.operators.components import connected_components
 from darkhour.operators.ordering import with_position
 from darkhour.operators.platforms import FeatureLayer, TiledMap
 from darkhour.operators.registry import PLACEHOLDER
+from darkhour.operators.rows import look_up
 from darkhour.sources.schemas import CONFIG_FIELDS
 
 _TO_FIND = f"{PLACEHOLDER} via DevTools"
@@ -100,4 +101,4 @@ def sibling_groups(roster: DataFrame) -> DataFrame:
         F.expr("count(*) AS n_utilities"),
         F.expr("sum(customers_k) AS group_customers_k"),
     )
-    return members.join(groups, "component").select("utility_id", "group_id", "n_utilities", "group_customers_k")
+    return look_up(members, groups, "component").select("utility_id", "group_id", "n_utilities", "group_customers_k")

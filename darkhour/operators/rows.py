@@ -15,6 +15,15 @@ def first_per_key(frame: DataFrame, keys: Sequence[str], *order: Column | str) -
     return frame.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
+def look_up(rows: DataFrame, table: DataFrame, keys: str | list[str], how: str = "inner") -> DataFrame:
+    """Join rows, of which one key may hold most, to a table that has just been reduced to one row per key.
+
+    Adaptive execution splits a hot partition only if both sides come straight from a shuffle. The
+    reduced table is already partitioned by the key and would need none, so it is dealt out anew.
+    """
+    return rows.join(table.hint("rebalance"), keys, how)
+
+
 def with_costly_column(frame: DataFrame, name: str, value: Column) -> DataFrame:
     """Like withColumn, but the value is computed once per row whatever is done with it later.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from darkhour.errors import InputError
 from darkhour.functions.geometry import edge_distance, ring_edges, strictly_contains
-from darkhour.sources.scratch import checkpointed, measured
+from darkhour.sources.scratch import checkpointed_with
 
 # Degrees. Powers of two, so that the cell of a coordinate is computed without rounding.
 CELL_WIDTH = 1.0
@@ -32,12 +32,10 @@ class CountyIndex:
     """The counties, prepared once for any number of joins with (longitude, latitude) points."""
 
     def __init__(self, counties: DataFrame, max_broadcast_edges: int = MAX_BROADCAST_EDGES):
-        bands, size = measured(_cut_into_bands(counties), n_edges="sum(size(edges))")
-        self.bands = checkpointed(bands)
-        n_edges = size.get["n_edges"]
-        if not n_edges:
+        self.bands, size = checkpointed_with(_cut_into_bands(counties), n_edges="sum(size(edges))")
+        if not size["n_edges"]:
             raise InputError("The county boundaries hold no polygon.")
-        self.fits_broadcast = n_edges <= max_broadcast_edges
+        self.fits_broadcast = size["n_edges"] <= max_broadcast_edges
 
     def locate(self, points: DataFrame, how: str = "inner", only: Column | None = None) -> DataFrame:
         """Join points to the counties that strictly contain them, which adds ``fips``.

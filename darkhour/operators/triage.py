@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from darkhour.operators.ordering import with_position
 from darkhour.operators.pages import GUESSES, UNKNOWN
 from darkhour.operators.registry import in_work_order
+from darkhour.operators.rows import look_up
 
 WORKLIST = """
     work_order BIGINT, priority_rank BIGINT, utility_id STRING, utility_name STRING, states STRING,
@@ -28,24 +29,20 @@ def findings(registry: DataFrame, pages: DataFrame) -> DataFrame:
     """Each registry entry with what the classified page at its map or feed URL shows."""
     url = "coalesce(nullif(outage_map_url, ''), config.feed_url, '')"
     by_url = pages.where("url != ''").selectExpr("url", "struct(*) AS page")
-    return (
-        registry.withColumn("url", F.expr(url))
-        .join(by_url, "url", "left")
-        .selectExpr(
-            "entry_id",
-            "priority_rank",
-            "coalesce(utility_id, '?') AS utility_id",
-            "coalesce(utility_name, '') AS utility_name",
-            "concat_ws(',', states) AS states",
-            "coalesce((customers_served - pmod(customers_served, 1000)) DIV 1000, 0) AS customers_k",
-            "url",
-            "IF(url = '', '', coalesce(STRING(page.http_status), 'ERR')) AS http_status",
-            "coalesce(page.http_status < 400, false) AS url_alive",
-            f"coalesce(page.platform, '{UNKNOWN}') AS platform_guess",
-            "coalesce(page.confidence, 'low') AS confidence",
-            f"concat_ws(' | ', slice(page.candidates, 1, {CANDIDATES_SHOWN})) AS candidate_urls",
-            f"{_NOTE} AS note",
-        )
+    return look_up(registry.withColumn("url", F.expr(url)), by_url, "url", "left").selectExpr(
+        "entry_id",
+        "priority_rank",
+        "coalesce(utility_id, '?') AS utility_id",
+        "coalesce(utility_name, '') AS utility_name",
+        "concat_ws(',', states) AS states",
+        "coalesce((customers_served - pmod(customers_served, 1000)) DIV 1000, 0) AS customers_k",
+        "url",
+        "IF(url = '', '', coalesce(STRING(page.http_status), 'ERR')) AS http_status",
+        "coalesce(page.http_status < 400, false) AS url_alive",
+        f"coalesce(page.platform, '{UNKNOWN}') AS platform_guess",
+        "coalesce(page.confidence, 'low') AS confidence",
+        f"concat_ws(' | ', slice(page.candidates, 1, {CANDIDATES_SHOWN})) AS candidate_urls",
+        f"{_NOTE} AS note",
     )
 
 

@@ -12,7 +12,7 @@ from darkhour.operators.platforms import PLATFORMS, Platform
 from darkhour.sources import files
 from darkhour.sources.boundaries import read_counties
 from darkhour.sources.registry_files import read_registry
-from darkhour.sources.scratch import measured, run_folder
+from darkhour.sources.scratch import disposable_tables, measured, run_folder
 from darkhour.sources.snapshot_store import SnapshotStore
 from darkhour.sources.tables import Tables
 
@@ -44,7 +44,11 @@ def collect_polls(
         """The id range reaches the file scan, so a run reads the responses of its own polls, not the history."""
         return landing.read(name, schema).where(f"poll_id BETWEEN {first_id} AND {last_id}")
 
-    run = collection.Collection(polls, responses, registry, platforms)
+    with disposable_tables(store.spark):
+        _store_load(collection.Collection(polls, responses, registry, platforms), counties, store, load)
+
+
+def _store_load(run: collection.Collection, counties: DataFrame, store: SnapshotStore, load: int) -> None:
     collected = run.records(counties)
     unresolved, lost = measured(run.unresolved(counties), n_unresolved="coalesce(sum(n_unresolved), 0)")
     records, outcomes, _ = concurrently(

@@ -9,7 +9,7 @@ from darkhour.operators import crosscheck, labels
 from darkhour.plans.inputs import Inputs
 from darkhour.settings import OUTAGE_THRESHOLD
 from darkhour.sources import files
-from darkhour.sources.scratch import checkpointed, measured, run_folder
+from darkhour.sources.scratch import checkpointed, checkpointed_with, measured, run_folder
 from darkhour.sources.series import read_labels, read_reference_series
 
 log = logging.getLogger(__name__)
@@ -25,9 +25,8 @@ def load_reference_series(spark: SparkSession, series_path: str, output: str) ->
 
 
 def _report(pairs: DataFrame) -> DataFrame:
-    pairs, overlap = measured(pairs, n_pairs="count(*)")
-    pairs = checkpointed(pairs)
-    if not overlap.get["n_pairs"]:
+    pairs, overlap = checkpointed_with(pairs, n_pairs="count(*)")
+    if not overlap["n_pairs"]:
         raise InputError("No county-hour overlaps. Check the dates, and that both sides use UTC hours.")
     return crosscheck.overall_agreement(pairs)
 

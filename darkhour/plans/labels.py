@@ -14,7 +14,7 @@ from darkhour.plans.inputs import Inputs
 from darkhour.settings import BLOCK_MINUTES, CLIMATOLOGY_RATE, OUTAGE_THRESHOLD
 from darkhour.sources import files, schemas
 from darkhour.sources.boundaries import read_counties
-from darkhour.sources.scratch import checkpointed, measured, run_folder, written
+from darkhour.sources.scratch import checkpointed, disposable_tables, measured, run_folder, written
 from darkhour.sources.snapshots import read_snapshots, spread_visits
 from darkhour.streaming.labels import LabelTable
 
@@ -101,7 +101,8 @@ def merge_snapshots(snapshots: DataFrame, index: CountyIndex, folder: str) -> Da
 def refresh_labels(spark: SparkSession, snapshots_path: str, boundaries_path: str, output: str) -> DataFrame:
     """Bring a date-partitioned label table up to date, rewriting only the dates that new snapshots touch."""
     snapshots = read_snapshots(spark, snapshots_path)
-    return merge_snapshots(snapshots, CountyIndex(read_counties(spark, boundaries_path)), output)
+    with disposable_tables(spark):
+        return merge_snapshots(snapshots, CountyIndex(read_counties(spark, boundaries_path)), output)
 
 
 def _build(spark: SparkSession, data_dir: str, **options) -> DataFrame:

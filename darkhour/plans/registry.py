@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from darkhour.operators import crosscheck, registry, roster
 from darkhour.plans.inputs import Inputs
-from darkhour.sources import files, schemas
 from darkhour.sources.csv_files import write_csv
-from darkhour.sources.registry_files import RegistryStore, read_registry, read_roster
+from darkhour.sources.registry_files import RegistryStore, read_edits, read_registry, read_roster
 from darkhour.sources.scratch import measured, run_folder
 from darkhour.sources.tables import Tables
 
@@ -30,8 +29,7 @@ def import_registry(spark: SparkSession, registry_path: str, store_dir: str) ->
 
 def upsert_entries(spark: SparkSession, store_dir: str, edits_path: str) -> DataFrame:
     """Apply submitted entries to a registry store, replacing those of the same utility and adding new ones."""
-    edits = files.read_table(spark, edits_path, schemas.REGISTRY_EDITS, "registry edits")
-    return _save(registry.apply_edits(read_registry(spark, store_dir), edits), store_dir)
+    return _save(registry.apply_edits(read_registry(spark, store_dir), read_edits(spark, edits_path)), store_dir)
 
 
 def build_starter(spark: SparkSession, roster_path: str, output: str) -> DataFrame:

@@ -62,5 +62,5 @@ def approx_distinct_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_outage_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated quantiles of record sizes per state and platform, to judge the threshold and spot odd sources."""
+    """Estimated quantiles of record sizes per state and platform, to assess the threshold and spot odd sources."""
     return sketches.size_quantiles(Inputs(spark, data_dir).placed())

@@ -1,0 +1,2 @@
+-- uses: county_hour_labels, placed_rows
+SELECT * FROM county_hour_labels WHERE time_block + INTERVAL 3 HOUR <= (SELECT max(observed_at) FROM placed_rows)

@@ -8,6 +8,8 @@ folder's landing directories from where it last stopped, once or with ``loop`` e
 Without one, it replays the stored tables in several batches into a new folder.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from darkhour.operators.spatial import CountyIndex
@@ -21,7 +23,7 @@ from darkhour.sources.tables import Tables
 from darkhour.streaming import runner
 from darkhour.streaming.crosscheck import LiveCrosscheck, interleave
 from darkhour.streaming.gap_alerts import GapAlerts, unbroken_stretches
-from darkhour.streaming.labels import ClosedHours, LiveLabels
+from darkhour.streaming.labels import ClosedHours, LiveLabels, watermarked_labels
 from darkhour.streaming.outages import LiveOutages
 from darkhour.streaming.registry_history import RegistryHistory
 from darkhour.streaming.status_board import StatusBoard
@@ -47,6 +49,19 @@ def keep_labels(
     return table.read()
 
 
+def keep_provisional_labels(
+    snapshots: DataFrame, counties: DataFrame, output: str, every_minutes: float | None = None
+) -> DataFrame:
+    """Append each hour's labels once the watermark has passed it, for consumers that can't take corrections."""
+    path = f"{output}/labels"
+
+    def append(closed: DataFrame, batch_id: int) -> None:
+        files.overwrite(closed, f"{path}/batch={batch_id}")
+
+    runner.run(watermarked_labels(snapshots, CountyIndex(counties)), output, append, every_minutes)
+    return files.read_or_empty(snapshots.sparkSession, path, schemas.LABELS).drop("batch")
+
+
 def keep_closed_hours(
     snapshots: DataFrame, counties: DataFrame, listing_path: str, output: str, every_minutes: float | None = None
 ) -> DataFrame:
@@ -100,9 +115,9 @@ def keep_registry_history(
 class _Arrivals(Tables):
     """A data folder whose tables are followed live or replayed, and where and how often the job is to run."""
 
-    def __init__(self, spark: SparkSession, folder: str, output: str | None, loop: bool):
+    def __init__(self, spark: SparkSession, folder: str, output: str | None, loop: bool, n_replayed_batches: int = 3):
         super().__init__(spark, folder)
-        self._open = runner.read_stream if output else runner.replay
+        self._open = runner.read_stream if output else partial(runner.replay, n_batches=n_replayed_batches)
         self.schedule = {
             "output": output or run_folder(spark, "stream"),
             "every_minutes": LOOP_MINUTES if loop else None,
@@ -131,6 +146,17 @@ def stream_county_hour(spark: SparkSession, data_dir: str, output: str | None =
     return keep_labels(arrivals.snapshot_stream(), arrivals.counties(), **arrivals.schedule)
 
 
+def stream_provisional_labels(
+    spark: SparkSession, data_dir: str, output: str | None = None, loop: bool = False
+) -> DataFrame:
+    """The append-only labels of the hours that ended at least two hours before the newest record.
+
+    Stored history is in no particular order, so it is replayed as one batch and none of it is late.
+    """
+    arrivals = _Arrivals(spark, data_dir, output, loop, n_replayed_batches=1)
+    return keep_provisional_labels(arrivals.snapshot_stream(), arrivals.counties(), **arrivals.schedule)
+
+
 def stream_closed_hours(spark: SparkSession, data_dir: str, output: str | None = None, loop: bool = False) -> DataFrame:
     """The labels of the records that landed by their hour's deadline, with the number that came later."""
     arrivals = _Arrivals(spark, data_dir, output, loop)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from darkhour.concurrency import concurrently
 from darkhour.errors import InputError
 from darkhour.operators import collection, labels, records
+from darkhour.operators.rows import look_up
 from darkhour.operators.spatial import CountyIndex
 from darkhour.plans.collection import collect
 from darkhour.plans.crosscheck import crosscheck_labels
@@ -90,7 +91,8 @@ def register_and_collect(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def collect_before() -> DataFrame:
         """Only an edited utility can differ between the two registries, so only these are collected twice."""
-        run = collection.Collection(tables.polls().join(edited, "utility_id", "semi"), tables.read, tables.registry())
+        polls = look_up(tables.polls(), edited, "utility_id", "semi")
+        run = collection.Collection(polls, tables.read, tables.registry())
         return checkpointed(collection.yields(run.records(tables.counties())))
 
     def collect_after() -> DataFrame:

@@ -7,20 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from darkhour.errors import InputError
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system of a path, and the path in its terms."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
 def count_matches(spark: SparkSession, pattern: str) -> int:
     """How many files and folders a path or glob pattern names."""
-    file_system, hadoop_path = _resolve(spark, pattern)
+    file_system, hadoop_path = resolve(spark, pattern)
     return len(file_system.globStatus(hadoop_path) or ())
 
 
 def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     """The last path element of everything that a glob pattern names."""
-    file_system, hadoop_path = _resolve(spark, pattern)
+    file_system, hadoop_path = resolve(spark, pattern)
     return [status.getPath().getName() for status in file_system.globStatus(hadoop_path) or ()]
 
 
@@ -31,7 +32,7 @@ def exists(spark: SparkSession, pattern: str) -> bool:
 
 def holds_data(spark: SparkSession, path: str) -> bool:
     """Whether the path is a file, or a folder with Parquet files or partitions in it."""
-    file_system, hadoop_path = _resolve(spark, path)
+    file_system, hadoop_path = resolve(spark, path)
     return file_system.isFile(hadoop_path) or exists(spark, f"{path}/{{*.parquet,*=*}}")
 
 
@@ -44,7 +45,7 @@ def require(spark: SparkSession, path: str, what: str) -> str:
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
-    file_system, hadoop_path = _resolve(spark, path)
+    file_system, hadoop_path = resolve(spark, path)
     file_system.create(hadoop_path).close()
 
 

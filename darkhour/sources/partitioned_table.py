@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from darkhour.concurrency import concurrently
 from darkhour.sources import files
-from darkhour.sources.scratch import checkpointed, measured
+from darkhour.sources.scratch import checkpointed_with
 
 
 def bucket_of(key: str, n_buckets: int) -> Column:
@@ -45,8 +45,8 @@ class PartitionedTable:
 
     def touched_by(self, rows: DataFrame) -> tuple[DataFrame, list]:
         """Compute a batch's rows once, and learn on the way which partitions they fall in."""
-        rows, seen = measured(rows, partitions=f"collect_set({self.partition})")
-        return checkpointed(rows), seen.get["partitions"]
+        rows, seen = checkpointed_with(rows, partitions=f"collect_set({self.partition})")
+        return rows, seen["partitions"]
 
     def replace(self, rows: DataFrame) -> None:
         """Overwrite the partitions that occur in the rows, and leave the others as they are."""
@@ -67,17 +67,23 @@ class PartitionedTable:
 
         ``derive`` gets the new contents, also on a repeat, to update the tables that follow from them.
         """
-        self._publish()
-        if not files.exists(self.spark, f"{self._staged}/_step-{step}"):
-            new_contents().write.mode("overwrite").parquet(self._staged)
-            files.touch(self.spark, f"{self._staged}/_step-{step}")
-        concurrently(self.spark, self._publish, lambda: derive(self._read_staged()))
+        # Odd commits say that contents are staged, even ones that they have reached the table.
+        published = self._publish(files.last_commit(self.spark, self.path))
+        if files.exists(self.spark, f"{self._staged}/_commit-{published - 1}-of-step-{step}"):
+            derive(self._read_staged())
+            return
+        files.overwrite(new_contents(), self._staged)
+        files.touch(self.spark, f"{self._staged}/_commit-{published + 1}-of-step-{step}")
+        files.commit(self.spark, self.path, published + 1)
+        concurrently(self.spark, lambda: self._publish(published + 1), lambda: derive(self._read_staged()))
 
     def _read_staged(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self._staged)
 
-    def _publish(self) -> None:
-        published = f"{self._staged}/_published"
-        if files.exists(self.spark, f"{self._staged}/_step-*") and not files.exists(self.spark, published):
-            self.replace(self._read_staged())
-            files.touch(self.spark, published)
+    def _publish(self, last_commit: int) -> int:
+        """Bring staged contents into the table if any are waiting, and return the then last commit."""
+        if last_commit % 2 == 0:
+            return last_commit
+        self.replace(self._read_staged())
+        files.commit(self.spark, self.path, last_commit + 1)
+        return last_commit + 1

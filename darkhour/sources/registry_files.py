@@ -59,6 +59,16 @@ def read_registry(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.REGISTRY).parquet(path)
 
 
+def read_edits(spark: SparkSession, path: str) -> DataFrame:
+    """Submitted entries from a Parquet table, or from a JSON list whose entries count as submitted now."""
+    if not path.endswith(".json"):
+        return files.read_table(spark, path, schemas.REGISTRY_EDITS, "registry edits")
+    entries = _read_json_list(spark, files.require(spark, path, "registry edits"))
+    if not entries.where("utility_id IS NULL").isEmpty():
+        raise InputError(f"An entry in {path} has no utility_id.")
+    return entries.withColumnRenamed("entry_id", "edit_id").withColumn("submitted_at", F.current_timestamp())
+
+
 def _read_json_list(spark: SparkSession, path: str) -> DataFrame:
     """Entries are numbered by their place in the list, since the last one of a utility counts."""
 

@@ -2,11 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from darkhour.errors import InputError
+from darkhour.sources import files
+
+_disposable_folder: ContextVar[str | None] = ContextVar("disposable_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,11 +41,28 @@ def checkpointed(frame: DataFrame) -> DataFrame:
 
 def written(frame: DataFrame) -> DataFrame:
     """Compute a frame once as Parquet, so that each reader scans only its own columns and rows."""
-    path = run_folder(frame.sparkSession, "table")
+    folder = _disposable_folder.get()
+    path = f"{folder}/{uuid.uuid4().hex}" if folder else run_folder(frame.sparkSession, "table")
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def disposable_tables(spark: SparkSession) -> Iterator[None]:
+    """Put the tables that ``written`` makes within the block in one new folder, and remove it afterwards.
+
+    This is for jobs that store all their results before they return, and that run again and again.
+    """
+    folder = run_folder(spark, "tables")
+    token = _disposable_folder.set(folder)
+    try:
+        yield
+    finally:
+        _disposable_folder.reset(token)
+        file_system, own_folder = files.resolve(spark, folder)
+        file_system.delete(own_folder, True)
+
+
 def measured(frame: DataFrame, **aggregates: Column | str) -> tuple[DataFrame, Observation]:
     """Have the next action on a frame also compute aggregates, sparing reports a pass of their own."""
     observation = Observation()
@@ -48,3 +71,9 @@ def measured(frame: DataFrame, **aggregates: Column | str) -> tuple[DataFrame, O
         for name, aggregate in aggregates.items()
     ]
     return frame.observe(observation, *columns), observation
+
+
+def checkpointed_with(frame: DataFrame, **aggregates: Column | str) -> tuple[DataFrame, dict]:
+    """Checkpoint a frame, and get the values of some aggregates over it from the same pass."""
+    frame, observation = measured(frame, **aggregates)
+    return checkpointed(frame), observation.get

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from darkhour.concurrency import concurrently
+from darkhour.functions.numbers import outage_flag
 from darkhour.functions.times import HOUR, MICROS, micros_between, utc_date
 from darkhour.operators import labels, placement
 from darkhour.operators.cadence import FILE_KEY
@@ -75,6 +76,23 @@ class LiveLabels:
         return self.table.read()
 
 
+def watermarked_labels(snapshots: DataFrame, index: CountyIndex, delay_hours: int = 2) -> DataFrame:
+    """A stream that emits each label once, as soon as records that much newer than its hour have been seen.
+
+    Spark keeps only the open hours in its state store and reads nothing back from storage, so this is
+    the quickest and cheapest feed. The price is that a record behind the watermark no longer counts.
+    """
+    placed = placement.place(readable_records(snapshots), index).withWatermark("observed_at", f"{delay_hours} hours")
+    return (
+        placed.groupBy("fips", "utility_id", F.window("observed_at", "1 hour"))
+        .agg(F.max("customers_out").alias("peak"))
+        .groupBy("fips", F.window("window", "1 hour"))
+        .agg(F.sum("peak").alias("customers_out"))
+        .selectExpr("fips", "window.start AS time_block", "customers_out")
+        .withColumn("outage_flag", outage_flag(F.col("customers_out")))
+    )
+
+
 class ClosedHours:
     """Labels that no longer change once their hour's deadline has passed; later records are set aside.
 

@@ -10,7 +10,7 @@ from darkhour.operators.events import ID_REUSE_SECONDS, OUTAGE_KEY, identified
 from darkhour.operators.records import readable_records
 from darkhour.operators.runs import merge_spans
 from darkhour.sources.partitioned_table import PartitionedTable
-from darkhour.sources.scratch import checkpointed, measured
+from darkhour.sources.scratch import checkpointed_with
 
 _OUTAGES = "utility_id STRING, raw_id STRING, first_at TIMESTAMP, last_at TIMESTAMP, peak_customers BIGINT"
 
@@ -30,11 +30,10 @@ class LiveOutages:
         sightings = readable_records(identified(snapshots)).selectExpr(
             *OUTAGE_KEY, "observed_at AS first_at", "observed_at AS last_at", "customers_out AS peak_customers"
         )
-        spans, seen = measured(_merge(sightings), first_date=F.min(utc_date("first_at")))
-        spans = checkpointed(spans)
-        if seen.get["first_date"] is None:
+        spans, seen = checkpointed_with(_merge(sightings), first_date=F.min(utc_date("first_at")))
+        if seen["first_date"] is None:
             return
-        reach = str(seen.get["first_date"] - timedelta(days=1))
+        reach = str(seen["first_date"] - timedelta(days=1))
         dates = {date for date in self.table.partitions() if date >= reach}
 
         def clear_vacated(outages: DataFrame) -> None:

@@ -1,12 +1,14 @@
 """Collection on hand-made responses: the rules of each platform, the store, and restarts."""
 
 import json
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from darkhour.operators.platforms import PLATFORMS, Platform
 from darkhour.plans import cadence, collection, labels, payloads, workflows
+from darkhour.sources.scratch import shared_folder
 from darkhour.sources.snapshot_store import SnapshotStore
 from darkhour.sources.tables import Tables
 from tests.builders import TWO_COUNTIES, as_payload, at, box, encode_line, entry, land, poll, rows_of, write_tables
@@ -81,6 +83,14 @@ def test_a_run_stores_records_passes_failures_and_lost_names(spark, landing, tmp
     assert rows_of(store.read("unresolved")) == [(3, "FEED", 1, 5, "Nowhere")]
 
 
+def test_absurd_counts_do_not_stop_a_run_and_no_scratch_table_is_left(spark, landing, tmp_path):
+    scratch = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(scratch.glob("darkhour/*"))
+    land(tmp_path / "landing", polls=[poll(7, "FEED", feed(Brel="9e18", StDova="9e18", No="9e18", Nor="9e18"))])
+    assert collection.collect(spark, landing, str(tmp_path / "store")).count() == len(RECORDS) + 2
+    assert set(scratch.glob("darkhour/*")) == before
+
+
 def test_the_store_serves_the_jobs_that_read_snapshots(spark, landing, tmp_path):
     store, counties = str(tmp_path / "store"), f"{landing}/counties.parquet"
     collection.collect(spark, landing, store)

@@ -6,10 +6,13 @@ from types import SimpleNamespace
 import pytest
 
 from darkhour.errors import InputError
-from darkhour.operators import records
+from darkhour.operators import collection, crosscheck, records
+from darkhour.operators.labels import labels_from_peaks
 from darkhour.plans import payloads, triage
 from darkhour.plans.inputs import Inputs
+from darkhour.sources import schemas
 from darkhour.sources.scratch import run_folder, shared_folder
+from tests.builders import entry, frame
 
 
 @pytest.fixture
@@ -19,8 +22,8 @@ def inputs(spark, data_root) -> Inputs:
 
 @pytest.fixture
 def plan_of(capsys):
-    def explained(frame) -> str:
-        frame.explain("formatted")
+    def explained(result) -> str:
+        result.explain("formatted")
         return capsys.readouterr().out
 
     return explained
@@ -56,6 +59,34 @@ def test_html_is_never_shuffled(inputs, plan_of):
     assert "html" not in shuffle
 
 
+@pytest.fixture
+def low_skew_threshold(spark, many_partitions):
+    """Let a few kilobytes count as an oversized partition."""
+    names = ["skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"]
+    for name in names:
+        spark.conf.set(f"spark.sql.adaptive.{name}", "4k")
+    yield
+    for name in names:
+        spark.conf.unset(f"spark.sql.adaptive.{name}")
+
+
+def test_a_hot_county_hour_is_split_although_a_grouping_follows(spark, plan_of, low_skew_threshold):
+    key = ["STRING(IF(id < 100, id, 0)) AS fips", "timestamp_seconds(3600 * INT(id < 0)) AS time_block"]
+    series = spark.range(50_000, numPartitions=8).selectExpr(*key, "id AS customers_out")
+    labels = labels_from_peaks(series)
+    counted = crosscheck.pair(labels, series).groupBy("fips", "time_block").sum("customers_reference")
+    assert len(counted.collect()) == 100
+    assert "skew=true" in plan_of(counted)
+
+
+def test_the_polls_of_a_hot_utility_are_split(spark, plan_of, low_skew_threshold):
+    polls = spark.range(20_000, numPartitions=8).selectExpr("id AS poll_id", "STRING(IF(id < 50, id, 0)) AS utility_id")
+    registry = frame(spark, schemas.REGISTRY, [entry(number, str(number)) for number in range(50)])
+    dispatched = collection.dispatch(polls, registry).select("poll_id", "skip_reason")
+    assert len(dispatched.collect()) == 20_000
+    assert "skew=true" in plan_of(dispatched)
+
+
 def session_on(master: str, settings: dict) -> SimpleNamespace:
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
     return SimpleNamespace(conf=settings, sparkContext=context)

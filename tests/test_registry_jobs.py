@@ -52,6 +52,18 @@ def test_an_upsert_keeps_all_fields_and_can_be_repeated(spark, data_dir, tmp_pat
     assert rows_of(twice, "entry_id", *ENTRY_COLUMNS) == rows_of(once, "entry_id", *ENTRY_COLUMNS)
 
 
+def test_entries_can_be_submitted_as_a_json_list(spark, data_dir, tmp_path):
+    store, submitted = str(tmp_path / "store"), tmp_path / "candidate.json"
+    registry.import_registry(spark, f"{data_dir}/registry.parquet", store)
+    submitted.write_text(json.dumps([{"utility_id": "A", "remark": remark} for remark in ("first try", "good")]))
+    stored = registry.upsert_entries(spark, store, str(submitted))
+    assert rows_of(stored, "entry_id", "utility_id", "remark") == [(1, "B", "kept"), (2, None, None), (3, "A", "good")]
+
+    submitted.write_text(json.dumps([{"remark": "nameless"}]))
+    with pytest.raises(InputError, match="no utility_id"):
+        registry.upsert_entries(spark, store, str(submitted))
+
+
 def test_a_stop_in_mid_write_leaves_the_old_registry_whole(spark, data_dir, tmp_path):
     store = RegistryStore(spark, str(tmp_path / "store"))
     before = registry.import_registry(spark, f"{data_dir}/registry.parquet", store.folder)

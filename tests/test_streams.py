@@ -75,6 +75,16 @@ def test_late_records_correct_their_hour(site):
     assert rows_of(site.side_table("counts"), "batch", "n_unreadable", "n_outside") == [(0, 0, 0), (1, 1, 1)]
 
 
+def test_provisional_labels_appear_once_when_the_watermark_passes(site):
+    assert site.run(streams.stream_provisional_labels, outage_records=[record(at(0), 60), record(at(2.9), 1)]).isEmpty()
+    closing = [record(at(0.5), 40, "V"), record(at(3), 1)]
+    assert rows_of(site.stop_and_restart(streams.stream_provisional_labels, outage_records=closing)) == [
+        ("01001", at(0), 100, 1)
+    ]
+    after_a_straggler = site.run(streams.stream_provisional_labels, outage_records=[record(at(0), 900)])
+    assert rows_of(after_a_straggler) == [("01001", at(0), 100, 1)]
+
+
 def test_a_collectors_own_folder_can_be_followed(site):
     write_snapshot(site.data / "outage_records.parquet", at(0), [record(at(0), 5)])
     table = site.run(streams.stream_closed_hours, snapshot_files=[(0, snapshot_name(at(0)), at(0))])
