@@ -1,5 +1,7 @@
 """The county dimension, and where records fall in it."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from darkhour.errors import InputError
@@ -8,7 +10,9 @@ from darkhour.operators.platforms import TiledMap
 from darkhour.plans.inputs import Inputs
 from darkhour.sources import files
 from darkhour.sources.boundaries import read_counties
-from darkhour.sources.scratch import run_folder
+from darkhour.sources.scratch import checkpointed, run_folder
+
+log = logging.getLogger(__name__)
 
 
 def load_boundaries(spark: SparkSession, boundaries_path: str, output: str) -> DataFrame:
@@ -67,8 +71,11 @@ def root_quadkey_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 def area_crosswalk_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crosswalk entries proposed by records that have both an area label and a point.
 
-    The proposals are written with the crosswalk's own columns first, so the table can be used as one.
+    The proposals are also written without their votes, as a table that can serve as the crosswalk.
     """
     inputs = Inputs(spark, data_dir)
-    proposals = placement.infer_crosswalk(inputs.records(), inputs.index).withColumnRenamed("area_key", "area_name")
-    return files.store_table(proposals, run_folder(spark, "crosswalk")).withColumnRenamed("area_name", "area_key")
+    proposals = checkpointed(placement.infer_crosswalk(inputs.records(), inputs.index))
+    path = run_folder(spark, "crosswalk")
+    files.overwrite(proposals.selectExpr("utility_id", "area_key AS area_name", "fips"), path)
+    log.info("Wrote the proposed crosswalk to %s.", path)
+    return proposals
