@@ -58,7 +58,8 @@ def keep_provisional_labels(
     def append(closed: DataFrame, batch_id: int) -> None:
         files.overwrite(closed, f"{path}/batch={batch_id}")
 
-    runner.run(watermarked_labels(snapshots, CountyIndex(counties)), output, append, every_minutes)
+    with runner.small_state(snapshots.sparkSession):
+        runner.run(watermarked_labels(snapshots, CountyIndex(counties)), output, append, every_minutes)
     return files.read_or_empty(snapshots.sparkSession, path, schemas.LABELS).drop("batch")
 
 
@@ -83,7 +84,8 @@ def keep_crosscheck(
 def keep_gap_alerts(listing: DataFrame, output: str, every_minutes: float | None = None) -> DataFrame:
     """Keep a table of missed-pass alerts, withdrawing those that late files resolve."""
     table = GapAlerts(listing.sparkSession, output)
-    runner.run(unbroken_stretches(listing), output, table, every_minutes, output_mode="complete")
+    with runner.small_state(listing.sparkSession):
+        runner.run(unbroken_stretches(listing), output, table, every_minutes, output_mode="complete")
     return table.read()
 
 

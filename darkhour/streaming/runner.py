@@ -2,7 +2,8 @@
 
 import logging
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from time import sleep
 
 from pyspark.errors import StreamingQueryException
@@ -42,6 +43,23 @@ def has_started(spark: SparkSession, folder: str) -> bool:
     return files.exists(spark, f"{folder}/_checkpoint")
 
 
+@contextmanager
+def small_state(spark: SparkSession) -> Iterator[None]:
+    """Give streams started in the block one state store per core, unless the session sets a number itself.
+
+    Every store commits files in every batch, and Spark's default of 200 would dwarf the work on little state.
+    """
+    name = "spark.sql.shuffle.partitions"
+    if name in spark.conf.getAll:
+        yield
+        return
+    spark.conf.set(name, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
 def run(
     stream: DataFrame,
     folder: str,
