@@ -9,7 +9,7 @@ from darkhour.functions.text import county_name_key
 from darkhour.operators.platforms import CountyFeed, FeatureLayer
 from darkhour.operators.platforms.base import with_body
 from darkhour.operators.platforms.feature_layer import PAGE_KEY
-from darkhour.operators.rows import first_per_key
+from darkhour.operators.rows import first_per_key, look_up
 
 _FIELD = ["utility_id", "platform", "records_key", "field"]
 
@@ -83,9 +83,9 @@ def profile_fields(objects: DataFrame, counties: DataFrame) -> DataFrame:
     known_names = counties.select(county_name_key("county_name").alias("name_key"), F.lit(1).alias("is_county"))
     siblings = "OVER (PARTITION BY utility_id, records_key)"
     largest_of_several = f"count(magnitude) {siblings} > 1 AND magnitude <=> max(magnitude) {siblings}"
+    read = values.withColumns({"number": parse_grouped_count(F.col("text")), "name_key": county_name_key("text")})
     return (
-        values.withColumns({"number": parse_grouped_count(F.col("text")), "name_key": county_name_key("text")})
-        .join(known_names.distinct(), "name_key", "left")
+        look_up(read, known_names.distinct(), "name_key", "left")
         .groupBy(*_FIELD)
         .agg(
             F.expr("sum(n) AS n_values"),

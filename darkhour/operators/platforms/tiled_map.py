@@ -5,6 +5,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from darkhour.concurrency import concurrently
 from darkhour.functions import payloads, polyline, quadkeys
 from darkhour.functions.numbers import parse_count
 from darkhour.functions.text import non_empty
@@ -150,9 +151,10 @@ class TiledMap(Platform):
         A tile that holds a cluster above the deepest zoom is expanded if the same is true of every
         tile on the way down to it from the nearest root.
         """
-        openable = self._tiles.where("is_cluster").select(*TILE_KEY).distinct()
+        tiles, good_polls = concurrently(self.polls.sparkSession, lambda: self._tiles, lambda: self._good_polls)
+        openable = tiles.where("is_cluster").select(*TILE_KEY).distinct()
         ways_down = (
-            openable.join(self._good_polls, "poll_id")
+            openable.join(good_polls, "poll_id")
             .where("length(quadkey) < max_zoom")
             .withColumn("root_zoom", quadkeys.nearest_root_zoom(F.col("quadkey"), F.col("root_quadkeys")))
             .selectExpr("poll_id", "quadkey AS goal", "explode(sequence(root_zoom, length(quadkey))) AS zoom")

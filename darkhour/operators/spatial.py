@@ -19,7 +19,7 @@ CELL_HEIGHT = 0.25
 
 EDGES_PER_BAND = 8
 
-# An edge takes about 50 bytes, so a broadcast index stays near 100 MB at most.
+# An edge takes about 50 bytes, so the largest index to be broadcast has about 100 MB of them.
 MAX_BROADCAST_EDGES = 2_000_000
 
 # A larger index is joined by shuffle, with the points of each cell spread over this many tasks.

@@ -99,7 +99,7 @@ def merge_snapshots(snapshots: DataFrame, index: CountyIndex, folder: str) -> Da
 
 
 def refresh_labels(spark: SparkSession, snapshots_path: str, boundaries_path: str, output: str) -> DataFrame:
-    """Bring a date-partitioned label table up to date, rewriting only the dates that new snapshots touch."""
+    """Bring the table ``labels_by_date`` up to date, rewriting only the dates that new snapshots touch."""
     snapshots = read_snapshots(spark, snapshots_path)
     with disposable_tables(spark):
         return merge_snapshots(snapshots, CountyIndex(read_counties(spark, boundaries_path)), output)

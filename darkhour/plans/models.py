@@ -1,4 +1,7 @@
-"""Models fitted on the data before a cutoff and scored on what came later."""
+"""Models fitted on the data before a cutoff and scored on what came later.
+
+Each saves the model and its predictions in ``output``, or in a new folder if none is given.
+"""
 
 import logging
 
@@ -31,10 +34,12 @@ def _publish(predictions: DataFrame, folder: str, **scores: Column | str) -> Dat
     return stored
 
 
-def coverage_calibration_model(spark: SparkSession, data_dir: str, cutoff: str = TRAINING_CUTOFF) -> DataFrame:
+def coverage_calibration_model(
+    spark: SparkSession, data_dir: str, cutoff: str = TRAINING_CUTOFF, output: str | None = None
+) -> DataFrame:
     """The labels from the cutoff on, corrected for what the earlier overlap shows the scrape to miss."""
     training, later = _split_labels(Inputs(spark, data_dir), cutoff)
-    folder = run_folder(spark, "calibration-model")
+    folder = output or run_folder(spark, "calibration-model")
     coverage.fit_calibration(training, folder)
     predictions = coverage.calibrate(later, folder).selectExpr(
         *LABEL_KEY, "peak AS customers_scraped", "customers_reference", "customers_estimated"
@@ -48,10 +53,12 @@ def coverage_calibration_model(spark: SparkSession, data_dir: str, cutoff: str =
     )
 
 
-def reference_flag_model(spark: SparkSession, data_dir: str, cutoff: str = TRAINING_CUTOFF) -> DataFrame:
+def reference_flag_model(
+    spark: SparkSession, data_dir: str, cutoff: str = TRAINING_CUTOFF, output: str | None = None
+) -> DataFrame:
     """For each label from the cutoff on, the probability that the reference series will flag its hour."""
     training, later = _split_labels(Inputs(spark, data_dir), cutoff)
-    folder = run_folder(spark, "flag-model")
+    folder = output or run_folder(spark, "flag-model")
     coverage.fit_flag_probability(training, folder)
     predictions = coverage.flag_probability(later, folder).select(
         *LABEL_KEY, "outage_flag", "reference_flag", "probability"
@@ -70,12 +77,14 @@ def reference_flag_model(spark: SparkSession, data_dir: str, cutoff: str = TRAIN
     )
 
 
-def page_platform_model(spark: SparkSession, data_dir: str, cutoff: str = TRAINING_CUTOFF) -> DataFrame:
+def page_platform_model(
+    spark: SparkSession, data_dir: str, cutoff: str = TRAINING_CUTOFF, output: str | None = None
+) -> DataFrame:
     """A platform for every page but the confirmed ones from before the cutoff, which the model learns from."""
     inputs = Inputs(spark, data_dir)
     pages = checkpointed(page_platform.examples(inputs.map_pages(), inputs.registry()))
     is_training = F.isnotnull("confirmed_platform") & (F.col("probed_at") < utc_instant(cutoff))
-    folder = run_folder(spark, "page-model")
+    folder = output or run_folder(spark, "page-model")
     page_platform.fit(pages.where(is_training), folder)
     predictions = page_platform.predict(pages.where(~is_training), folder)
     return _publish(

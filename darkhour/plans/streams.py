@@ -12,6 +12,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from darkhour.errors import InputError
 from darkhour.operators.spatial import CountyIndex
 from darkhour.plans.collection import collect_polls
 from darkhour.settings import LOOP_MINUTES
@@ -53,7 +54,7 @@ def keep_provisional_labels(
     snapshots: DataFrame, counties: DataFrame, output: str, every_minutes: float | None = None
 ) -> DataFrame:
     """Append each hour's labels once the watermark has passed it, for consumers that can't take corrections."""
-    path = f"{output}/labels"
+    path = f"{output}/provisional_labels"
 
     def append(closed: DataFrame, batch_id: int) -> None:
         files.overwrite(closed, f"{path}/batch={batch_id}")
@@ -118,6 +119,8 @@ class _Arrivals(Tables):
     """A data folder whose tables are followed live or replayed, and where and how often the job is to run."""
 
     def __init__(self, spark: SparkSession, folder: str, output: str | None, loop: bool, n_replayed_batches: int = 3):
+        if loop and not output:
+            raise InputError("A loop needs an output folder in which to keep its progress.")
         super().__init__(spark, folder)
         self._open = runner.read_stream if output else partial(runner.replay, n_batches=n_replayed_batches)
         self.schedule = {
@@ -130,6 +133,8 @@ class _Arrivals(Tables):
 
     def snapshot_stream(self) -> DataFrame:
         path = self.path("outage_records")
+        if SnapshotStore(self.spark, path).last_load():
+            raise InputError(f"{path} is a snapshot store, not a landing folder; refresh_labels keeps up with it.")
         if is_snapshot_folder(self.spark, path) or not files.holds_data(self.spark, path):
             spark = accepting_untyped_columns(self.spark)
             return with_origin(runner.read_stream(spark, path, schemas.OUTAGE_RECORDS, file_names=SNAPSHOT_GLOB))

@@ -67,9 +67,13 @@ def collect_and_label(
     boundaries_path: str | None = None,
 ) -> DataFrame:
     """Go from landed responses to ``snapshots`` and on to ``labels``. A restart skips what is already stored."""
-    stored = collect(spark, landing_dir, f"{output}/snapshots", registry_path, boundaries_path)
     counties = read_counties(spark, boundaries_path or Tables(spark, landing_dir).path("counties"))
-    return write_labels(stored, CountyIndex(counties), output).table
+    stored, index = concurrently(
+        spark,
+        lambda: collect(spark, landing_dir, f"{output}/snapshots", registry_path, boundaries_path),
+        lambda: CountyIndex(counties),
+    )
+    return write_labels(stored, index, output).table
 
 
 def aggregate_and_verify(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """County-hour series exported by other tools: the reference series, or a foreign label table."""
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, TimestampType
@@ -13,13 +15,21 @@ REQUIRED_COLUMNS = ("fips", "time_block", "customers_out")
 
 def read_reference_series(spark: SparkSession, path: str) -> DataFrame:
     """The reference series with five-character county codes, UTC times and counts as doubles."""
-    exported = spark.read.parquet(files.require(spark, path, "reference series"))
-    return harmonize(exported, "reference series", "double").select(*REQUIRED_COLUMNS)
+    return _read(spark, path, "reference series", "double").select(*REQUIRED_COLUMNS)
 
 
 def read_labels(spark: SparkSession, path: str) -> DataFrame:
     """A label table, keyed in the same way as the reference series."""
-    return harmonize(spark.read.parquet(files.require(spark, path, "label table")), "label table", "bigint")
+    return _read(spark, path, "label table", "bigint")
+
+
+def _read(spark: SparkSession, path: str, what: str, count_type: str) -> DataFrame:
+    """Exports differ in their types, so the schema is taken from the file and then checked."""
+    try:
+        exported = spark.read.parquet(files.require(spark, path, what))
+    except (AnalysisException, Py4JJavaError) as error:
+        raise InputError(f"The {what} at {path} can't be read as Parquet.") from error
+    return harmonize(exported, what, count_type)
 
 
 def harmonize(series: DataFrame, what: str, count_type: str) -> DataFrame:

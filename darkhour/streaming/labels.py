@@ -24,7 +24,7 @@ _PEAKS = "fips STRING, time_block TIMESTAMP, utility_id STRING, customers_out BI
 
 
 class LabelTable:
-    """Hourly labels by UTC date, stored beside the utility peaks that they are the sums of.
+    """The table ``labels_by_date``, stored beside the utility ``peaks`` that its labels are the sums of.
 
     A late record may raise one utility's peak, which a stored sum alone couldn't take in. Any
     ``counters`` are further columns of the peaks that add up, over batches and over utilities.
@@ -33,7 +33,7 @@ class LabelTable:
     def __init__(self, spark: SparkSession, folder: str, counters: Sequence[str] = ()):
         further = "".join(f", {name} BIGINT" for name in counters)
         self.peaks = PartitionedTable(spark, f"{folder}/peaks", _PEAKS + further)
-        self.labels = PartitionedTable(spark, f"{folder}/labels", schemas.LABELS + further)
+        self.labels = PartitionedTable(spark, f"{folder}/labels_by_date", schemas.LABELS + further)
         self._sums = [F.sum(name).alias(name) for name in counters]
 
     def merge(self, step: int | str, new_peaks: DataFrame) -> list:

@@ -80,7 +80,8 @@ def test_calibration_beats_the_raw_labels_without_seeing_later_values(spark, tmp
 
 
 def test_flag_probability_beats_the_label_and_the_base_rate(spark, tmp_path):
-    rows = rows_of(models.reference_flag_model(spark, partly_covered(tmp_path)))
+    rows = rows_of(models.reference_flag_model(spark, partly_covered(tmp_path), output=str(tmp_path / "model")))
+    assert (tmp_path / "model/regression/metadata").is_dir()
     assert len(rows) == 901 and all(0 <= row[4] <= 1 for row in rows)
     _, _, label, truth, probability = zip(*rows[:-1])
 

@@ -94,13 +94,13 @@ def test_a_refresh_rewrites_only_the_dates_that_new_files_touch(spark, folder, b
     output = tmp_path / "live"
     write_snapshot(tmp_path / "snapshots", at(48), [record(at(48), 1)])
     labels.refresh_labels(spark, folder, boundaries, str(output))
-    untouched = sorted((output / "labels/dt=2024-09-01").iterdir())
+    untouched = sorted((output / "labels_by_date/dt=2024-09-01").iterdir())
 
     write_snapshot(tmp_path / "snapshots", at(0.75), [record(at(0.75), 95)])
     for _ in range(2):
         refreshed = labels.refresh_labels(spark, folder, boundaries, str(output))
         assert rows_of(refreshed) == [("01001", at(0), 105, 1), ("01001", at(48), 1, 0), LABELS[1]]
-    assert sorted((output / "labels/dt=2024-09-01").iterdir()) == untouched
+    assert sorted((output / "labels_by_date/dt=2024-09-01").iterdir()) == untouched
     assert spark.read.parquet(str(output / "merged_files")).count() == 4
 
 
@@ -181,8 +181,9 @@ def test_the_verification_set_lists_the_counties_that_it_leaves_out(spark, label
     assert rows_of(spark.read.parquet(str(tmp_path / "set/excluded"))) == [("01003", None)]
 
 
-def test_labels_stay_in_place_when_the_cross_check_cannot_run(spark, folder, boundaries, tmp_path, caplog):
-    report = workflows.label_and_check(spark, folder, boundaries, str(tmp_path / "absent"), str(tmp_path / "run"))
+@pytest.mark.parametrize("series", ["absent", "snapshots/collector.log"])
+def test_labels_stay_in_place_when_the_cross_check_cannot_run(spark, folder, boundaries, tmp_path, caplog, series):
+    report = workflows.label_and_check(spark, folder, boundaries, str(tmp_path / series), str(tmp_path / "run"))
     assert rows_of(report) == [(6, 4, 2, 0.5, 2, 0, None, None)]
     assert "cross-check was skipped" in caplog.text
     assert rows_of(spark.read.parquet(str(tmp_path / "run/labels"))) == LABELS

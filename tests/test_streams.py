@@ -7,8 +7,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 
+from darkhour.errors import InputError
 from darkhour.plans import streams
 from darkhour.sources import schemas
+from darkhour.sources.snapshot_store import SnapshotStore
 from darkhour.streaming import runner
 from darkhour.streaming.registry_history import RegistryHistory
 from tests.builders import (
@@ -164,6 +166,14 @@ def test_a_replay_brings_every_row_once_in_several_batches(site, n_files):
     assert (len(sizes), sum(sizes)) == (3, 20 * n_files)
 
 
+def test_requests_that_could_only_do_nothing_are_refused(site):
+    with pytest.raises(InputError, match="needs an output folder"):
+        streams.stream_county_hour(site.spark, str(site.data), loop=True)
+    SnapshotStore(site.spark, f"{site.data}/outage_records.parquet").commit(1)
+    with pytest.raises(InputError, match="is a snapshot store"):
+        site.run(streams.stream_county_hour)
+
+
 def test_a_loop_outlives_a_failed_batch(site, monkeypatch):
     land(site.data, polls=[poll(1, "U")])
     attempts = []
