@@ -33,7 +33,7 @@ def exists(spark: SparkSession, pattern: str) -> bool:
 def holds_data(spark: SparkSession, path: str) -> bool:
     """Whether the path is a file, or a folder with Parquet files or partitions in it."""
     file_system, hadoop_path = resolve(spark, path)
-    return file_system.isFile(hadoop_path) or exists(spark, f"{path}/{{*.parquet,*=*}}")
+    return file_system.isFile(hadoop_path) or exists(spark, f"{path}/{{*.parquet,part-*,*=*}}")
 
 
 def require(spark: SparkSession, path: str, what: str) -> str:
