@@ -5,13 +5,14 @@ boundaries depend on the nearby lines alone, so a block is cut alike wherever it
 lines at its edges. Blank lines don't count: they go with the line that follows them.
 """
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from darkhour.llm.documents import or_empty, packed, unpacked
+from darkhour.llm.documents import or_empty, packed, unpacked, with_group_totals
 from darkhour.operators.rows import first_per_key, with_costly_column
+from darkhour.sources.scratch import checkpointed
 
 # A line with the blank lines before it and its line break. Joined again, the matches are the text.
 _LINE = r"\G\s*+\S[^\n]*+(?:\s*+\z|\n)"
@@ -31,31 +32,43 @@ def remove_repeated_chunks(
     or under ``min_lines`` lines stays as it is. A null id ranks last, and rows equal in id and text are
     one document with one result.
     """
-    rows = packed(docs, id_col, text_col)
-    text = F.col("row")[text_col]
-    chunks = (
-        _with_chunks(rows, text, min_lines, window)
-        .select("key", F.posexplode("chunks.content").alias("place", "content"))
-        .withColumn("content", _trimmed(F.col("content")).cast("binary"))
-        .withColumn("hash", F.xxhash64("content"))
+    rows = packed(docs, id_col, text_col, text=or_empty(text_col))
+    chunked = partial(_with_chunks, min_lines=min_lines, window=window)
+    chunk_hashes = F.transform("chunks", lambda chunk: F.xxhash64(_bytes_of(chunk)))
+    hashes = checkpointed(chunked(rows, F.col("text")).select("key", F.posexplode(chunk_hashes).alias("place", "hash")))
+    suspects = checkpointed(
+        with_group_totals(hashes, ["hash"], "key", n_chunks=(F.sum, F.lit(1)))
+        .where("n_chunks > 1")
+        .groupBy("key")
+        .agg(F.sort_array(F.collect_set("place")).alias("suspects"))
+    )
+
+    # This is the only shuffle of all the text. Both the comparison and the cutting read from it.
+    texts = first_per_key(rows.select("key", "text"), ["key"], "key")
+    candidates = (
+        chunked(texts.join(suspects, "key"), F.col("text"))
+        .withColumn("place", F.explode("suspects"))
+        .select("key", "place", _bytes_of(F.get("chunks", "place")).alias("content"))
     )
-    # The hash makes sorting cheap and the bytes decide. A task sends on only its own first copy of a chunk.
+    # A task sends on only its own first copy of a chunk, so a block that every page has is no hot key.
     firsts = (
-        first_per_key(chunks, ["hash", "content"], "key", "place")
+        first_per_key(candidates, ["content"], "key", "place")
         .groupBy("key")
-        .agg(F.sort_array(F.collect_list("place")).alias("firsts"))
+        .agg(F.collect_list("place").alias("firsts"))
     )
+    cuts = suspects.join(firsts, "key", "left").selectExpr("key", "array_except(suspects, nvl(firsts, array())) AS cut")
 
-    judged = _with_chunks(rows.join(firsts, "key", "left"), text, min_lines, window)
-    kept = F.coalesce("firsts", F.array())
-    cut = F.array_except(F.transform("chunks", lambda _, place: place), kept)
+    judged = chunked(texts.join(cuts, "key", "left"), F.expr("IF(size(cut) > 0, text, NULL)"))
+    kept = F.array_except(F.transform("chunks", lambda _, place: place), "cut")
     remaining = F.array_join(F.transform(kept, lambda place: F.get("chunks", place)["content"]), "")
+    removed = F.transform(F.coalesce("cut", F.array()), lambda place: F.get("chunks", place).dropFields("content"))
+    results = judged.select("key", F.when(F.size("cut") > 0, remaining).otherwise(F.col("text")), removed)
+    # The other columns travel apart, with only an empty or null stand-in for the text.
+    stand_in = F.col("row")[text_col]
+    others = rows.select("key", F.col("row").withField(text_col, F.left(stand_in, F.lit(0))).alias("row"))
     return unpacked(
-        judged,
-        {
-            text_col: F.when(F.size(kept) < F.size("chunks"), remaining).otherwise(text),
-            "removed": F.transform(cut, lambda place: F.get("chunks", place).dropFields("content")),
-        },
+        others.join(results.toDF("key", "text", "removed"), "key"),
+        {text_col: F.concat(stand_in, "text"), "removed": F.col("removed")},
     )
 
 
@@ -94,5 +107,9 @@ def _with_chunks(rows: DataFrame, text: Column, min_lines: int, window: int) ->
     return rows
 
 
+def _bytes_of(chunk: Column) -> Column:
+    return _trimmed(chunk["content"]).cast("binary")
+
+
 def _trimmed(text: Column) -> Column:
     return F.btrim(text, F.lit(_WHITE_SPACE))
