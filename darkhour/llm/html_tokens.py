@@ -12,9 +12,9 @@ from typing import NamedTuple
 # HTML elements by their part in a page.
 INLINE = set("a abbr b bdi bdo big br cite code del dfn em font i img ins kbd mark q s samp small span".split())
 INLINE |= set("strike strong sub sup time tt u var wbr".split())
-PROSE = set("blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hr li ol p pre table tbody".split())
-PROSE |= set("td tfoot th thead tr ul".split())
-LAYOUT = set("article body center div header html main section".split())
+PROSE = set("blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 header hr li ol p pre table".split())
+PROSE |= set("tbody td tfoot th thead tr ul".split())
+LAYOUT = set("article body center div html main section".split())
 _FURNITURE = set("aside button dialog footer form header menu nav select svg".split())
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 
