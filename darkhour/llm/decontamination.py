@@ -1,7 +1,7 @@
 """Finding benchmark items inside documents by SimHash windows. Only built-in functions are used.
 
 1. Each item is given the longest window that any copy of it must contain whole, wherever the copy starts.
-   Windows are 3 to 6 tiles of 1, 2, 4, 8 or 16 words, so their few sizes follow the items' lengths. The
+   Windows are 3 or 5 tiles of 1, 2, 4, 8 or 16 words, so their few sizes follow the items' lengths. The
    item's windows of that size, at every offset, are fingerprinted and indexed.
 2. Documents are fingerprinted in the same sizes at every tile, by adding up the tiles' bit counters.
 3. Two fingerprints within the radius are within a quarter of it in one of their four blocks (Norouzi et al.,
@@ -13,8 +13,9 @@ Words are lower-cased runs of letters and digits. A copy that differs only in ca
 is always found; an edited one is found if one of its windows stays within the radius.
 """
 
+from collections.abc import Iterable
 from functools import reduce
-from itertools import combinations
+from itertools import combinations, pairwise
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -30,17 +31,22 @@ MIN_SIMILARITY = 0.8
 # An index of this many rows takes about 150 MB. A larger benchmark is matched in several passes.
 MAX_INDEX_ROWS = 2_000_000
 
-_TILE_WORDS = (1, 2, 4, 8, 16)
-_MIN_TILES, _MAX_TILES = 3, 6
+# A tile counts for each of 64 bits how many of its words' hashes have it set. With counters of c bits, the
+# tile is c numbers or lanes, and counter j of lane k is that of bit c * j + k. By words per tile, c is:
+_COUNTER_BITS = {1: 1, 2: 2, 4: 8, 8: 8, 16: 8}
+_MIN_TILES, _MAX_TILES = 3, 5
 # A longer item is matched in equal parts of at most this many words.
-_PART_WORDS = (_MAX_TILES + 2) * _TILE_WORDS[-1] - 2
+_PART_WORDS = 126
 # A document is searched in overlapping stretches, which bounds the size of a row.
 _STRETCH_WORDS = 4096
 
 _BLOCKS, _BLOCK_BITS = 4, 16
-# The 64 bit counters of a tile are the bytes of eight lanes: byte j of lane k counts bit 8j + k.
-_LANES = range(8)
-_ONE_PER_BYTE = 0x0101010101010101
+_ONE_PER_BYTE, _EVEN_BITS = 0x0101010101010101, 0x5555555555555555
+# The lanes for the hashes a and b, by a half adder. An ordinary sum would overflow into the sign bit.
+_TWO_WORDS = (
+    f"(a ^ b) & {_EVEN_BITS} | shiftleft(a & b & {_EVEN_BITS}, 1)",
+    f"shiftright(a ^ b, 1) & {_EVEN_BITS} | a & b & {~_EVEN_BITS}",
+)
 
 
 def benchmark_matches(
@@ -120,11 +126,11 @@ def _indexed_parts(benchmark: DataFrame, radius: int, shingle_words: int, max_ro
         .agg(F.expr("map_from_entries(collect_list((shingle, weight))) AS weights"), F.sum("weight").alias("total"))
     )
     # A copy of n words holds (n + 1) div t - 1 whole tiles of t words, however it is aligned.
-    fitting = F.filter(F.lit(list(_TILE_WORDS)), lambda words: (_MIN_TILES + 1) * words <= F.col("part_words") + 1)
+    fitting = F.filter(F.lit(list(_COUNTER_BITS)), lambda words: (_MIN_TILES + 1) * words <= F.col("part_words") + 1)
     sized = (
         parts.join(weights, "part_id")
         .withColumn("tile_words", F.array_max(fitting))
-        .withColumn("n_tiles", F.expr("int((part_words + 1) DIV tile_words - 1)"))
+        .withColumn("n_tiles", F.expr(f"IF((part_words + 1) DIV tile_words > {_MAX_TILES}, {_MAX_TILES}, {_MIN_TILES})"))
         .withColumn("window_words", F.expr("n_tiles * tile_words"))
     )
     index_rows = F.expr("part_words - window_words + 1") * _BLOCKS * len(_flips(radius))
@@ -139,11 +145,13 @@ def _indexed_parts(benchmark: DataFrame, radius: int, shingle_words: int, max_ro
 
 def _index(parts: DataFrame, radius: int) -> DataFrame:
     """Every window of the parts, filed under each block value within a block's share of the radius."""
+    counted = f"(sums, word) -> {_tile(_added(_lanes('sums', 8, 8), _lanes('word', 1, 8)))}"
     windows = (
-        parts.withColumn("offset", F.expr("explode(sequence(0, part_words - window_words))"))
-        .withColumn("tiles", F.expr(_word_tiles("slice(words, offset + 1, window_words)")))
-        .withColumn("sums", F.expr(f"aggregate(tiles, {_tile('0L')}, (a, b) -> {_tile('a.lane{k} + b.lane{k}')})"))
-        .withColumn("fingerprint", _majority("sums.lane{k}"))
+        parts.withColumn("hashes", F.expr("transform(words, word -> xxhash64(word))"))
+        .withColumn("offset", F.expr("explode(sequence(0, part_words - window_words))"))
+        .withColumn("hashes", F.expr("slice(hashes, offset + 1, window_words)"))
+        .withColumn("tile", F.expr(f"aggregate(hashes, {_tile(['0L'] * 8)}, {counted})"))
+        .withColumn("fingerprint", _majority(_lanes("tile", 8, 8)))
     )
     return (
         _with_blocks(windows)
@@ -165,21 +173,26 @@ def _document_windows(stretches: DataFrame, sizes: list[Row]) -> DataFrame:
 
     The rows only refer to their stretch's arrays. Nothing is copied or shuffled before the index is probed.
     """
-    tiled = stretches.withColumn("tiles_1", F.expr(_word_tiles("words")))
-    for words in _TILE_WORDS[1:]:
-        halves = ", ".join(f"filter(tiles_{words // 2}, (tile, i) -> i & 1 = {side})" for side in (0, 1))
-        tiled = tiled.selectExpr("*", f"zip_with({halves}, (a, b) -> {_tile('a.lane{k} + b.lane{k}')}) AS tiles_{words}")
+    tiled = stretches.withColumn("tiles_1", F.expr("transform(words, word -> xxhash64(word))"))
+    for (half, half_bits), (whole, bits) in pairwise(_COUNTER_BITS.items()):
+        halves = (f"transform(sequence({side}, size(tiles_{half}) + 1, 2), i -> get(tiles_{half}, i))" for side in "01")
+        joined = _tile(_TWO_WORDS if half == 1 else _added(_lanes("a", half_bits, bits), _lanes("b", half_bits, bits)))
+        tiled = tiled.selectExpr("*", f"zip_with({', '.join(halves)}, (a, b) -> {joined}) AS tiles_{whole}")
+    narrow = {f"tiles_{words}": _tile(_lanes("a", bits, 8)) for words, bits in _COUNTER_BITS.items() if bits < 8}
+    tiled = tiled.withColumns({name: F.expr(f"transform({name}, a -> {wide})") for name, wide in narrow.items()})
+
     by_size = ", ".join(
         f"named_struct('tile_words', {words}, 'n_tiles', {n_tiles}, 'tiles', tiles_{words})"
         for words, n_tiles in sorted(sizes)
     )
     members = [f"IF({i} < n_tiles, get(tiles, first_tile + {i}), NULL) AS tile{i}" for i in range(_MAX_TILES)]
+    sums = _added(*([f"nvl({lane}, 0)" for lane in _lanes(f"tile{i}", 8, 8)] for i in range(_MAX_TILES)))
     return (
         tiled.selectExpr("key", "origin", "words", f"inline(array({by_size}))")
         .withColumn("last", F.expr("int(size(words) DIV tile_words) - n_tiles"))
         .withColumn("first_tile", F.expr("explode(IF(last >= 0, sequence(0, last), array()))"))
         .selectExpr("*", "first_tile * tile_words AS start", "n_tiles * tile_words AS window_words", *members)
-        .withColumn("fingerprint", _majority(" + ".join(f"nvl(tile{i}.lane{{k}}, 0)" for i in range(_MAX_TILES))))
+        .withColumn("fingerprint", _majority(sums))
         .select("key", "origin", "words", "start", "window_words", "fingerprint")
     )
 
@@ -227,21 +240,28 @@ def _flips(radius: int) -> list[int]:
     return [sum(1 << bit for bit in bits) for bits in flipped]
 
 
-def _tile(lane: str) -> str:
-    """SQL for a tile, from SQL for lane number ``{k}``."""
-    return "named_struct(" + ", ".join(f"'lane{k}', {lane.format(k=k)}" for k in _LANES) + ")"
+def _lanes(tile: str, bits: int, wider: int) -> list[str]:
+    """SQL for a tile's lanes once its counters are widened. The tile of one word is that word's hash."""
+    own = [tile] if bits == 1 else [f"{tile}.lane{k}" for k in range(bits)]
+    if bits == wider:
+        return own
+    mask = sum((1 << bits) - 1 << place for place in range(0, 64, wider))
+    shifted = [*own, *(f"shiftrightunsigned({lane}, {shift})" for shift in range(bits, wider, bits) for lane in own)]
+    return [f"({lane} & {mask})" for lane in shifted]
+
+
+def _added(*tiles: Iterable[str]) -> list[str]:
+    return [" + ".join(lanes) for lanes in zip(*tiles)]
 
 
-def _word_tiles(words: str) -> str:
-    """SQL for the tiles of single words, whose counters are the bits of the word's hash."""
-    bits = _tile(f"shiftrightunsigned(h, {{k}}) & {_ONE_PER_BYTE}")
-    return f"transform(transform({words}, word -> xxhash64(word)), h -> {bits})"
+def _tile(lanes: Iterable[str]) -> str:
+    return "named_struct(" + ", ".join(f"'lane{k}', {lane}" for k, lane in enumerate(lanes)) + ")"
 
 
-def _majority(lane: str) -> Column:
+def _majority(lanes: Iterable[str]) -> Column:
     """The bits counted in over half of a window's words. Adding 63 less that half carries into a byte's bit 6."""
     bias = f"(63 - shiftright(window_words, 1)) * {_ONE_PER_BYTE}"
-    bits = (f"shiftleft(shiftrightunsigned({lane.format(k=k)} + {bias}, 6) & {_ONE_PER_BYTE}, {k})" for k in _LANES)
+    bits = (f"shiftleft(shiftright({lane} + {bias}, 6) & {_ONE_PER_BYTE}, {k})" for k, lane in enumerate(lanes))
     # Never null. Saying so keeps the join from pushing down a null check that would compute it again.
     return F.coalesce(F.expr(" | ".join(bits)), F.lit(0))
 
