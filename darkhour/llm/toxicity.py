@@ -146,12 +146,15 @@ def _score(docs: DataFrame, model: ToxicityModel, text_col: str) -> Column:
 
 
 def _log_count_ratios(vectors: list[tuple[np.ndarray, np.ndarray, int]]) -> np.ndarray:
-    """How one-sided each feature is (Wang and Manning, ACL 2012). Scaled by this, common words learn slowly."""
+    """How much each feature leans to the toxic texts (after Wang and Manning, ACL 2012), or zero if it doesn't.
+
+    Scaled by this, common words learn slowly, and no polite word learns to make up for an insult.
+    """
     clean, toxic = totals = np.zeros((2, _INTERCEPT + 1), np.float32)
     for bins, values, label in vectors:
         totals[label, bins] += values
     clean *= toxic[_INTERCEPT] / max(clean[_INTERCEPT], 1)
-    ratios = np.abs(np.log1p(toxic) - np.log1p(clean))
+    ratios = np.maximum(np.log((toxic + 0.5) / (clean + 0.5)), 0)
     ratios[_INTERCEPT] = 1
     return ratios
 
