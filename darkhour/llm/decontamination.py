@@ -72,7 +72,8 @@ def benchmark_matches(
         written(_verified(probes, parts.where(F.col("shard") == shard), radius, shingle_words, min_similarity))
         for shard in sorted(index["shards"]) or [0]
     ]
-    return first_per_key(reduce(DataFrame.union, passes), ["key", "item_id"], F.desc("similarity"), "first_word", "n_words")
+    passages = reduce(DataFrame.union, passes)
+    return first_per_key(passages, ["key", "item_id"], F.desc("similarity"), "first_word", "n_words")
 
 
 def contamination_report(
@@ -126,11 +127,12 @@ def _indexed_parts(benchmark: DataFrame, radius: int, shingle_words: int, max_ro
         .agg(F.expr("map_from_entries(collect_list((shingle, weight))) AS weights"), F.sum("weight").alias("total"))
     )
     # A copy of n words holds (n + 1) div t - 1 whole tiles of t words, however it is aligned.
+    whole_tiles = F.expr("(part_words + 1) DIV tile_words - 1")
     fitting = F.filter(F.lit(list(_COUNTER_BITS)), lambda words: (_MIN_TILES + 1) * words <= F.col("part_words") + 1)
     sized = (
         parts.join(weights, "part_id")
         .withColumn("tile_words", F.array_max(fitting))
-        .withColumn("n_tiles", F.expr(f"IF((part_words + 1) DIV tile_words > {_MAX_TILES}, {_MAX_TILES}, {_MIN_TILES})"))
+        .withColumn("n_tiles", F.when(whole_tiles >= _MAX_TILES, _MAX_TILES).otherwise(_MIN_TILES))
         .withColumn("window_words", F.expr("n_tiles * tile_words"))
     )
     index_rows = F.expr("part_words - window_words + 1") * _BLOCKS * len(_flips(radius))

@@ -51,7 +51,8 @@ class Partition:
         counts = np.zeros((len(fingerprints), radius + 1))
         counts[:, 0] = n_fingerprints
         for histogram in self.histograms:
-            shares = histogram.at_distance[histogram.values.searchsorted(fingerprints & histogram.mask)] / n_fingerprints
+            places = histogram.values.searchsorted(fingerprints & histogram.mask)
+            shares = histogram.at_distance[places] / n_fingerprints
             counts = np.stack([(counts[:, : d + 1] * shares[:, d::-1]).sum(axis=1) for d in range(radius + 1)], axis=1)
         probes = np.array([_ball_size(len(self.bits), threshold) for threshold in range(radius + 1)])
         return np.pad(counts.cumsum(axis=1) + PROBE_COST * probes, ((0, 0), (1, 0)))

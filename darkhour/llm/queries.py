@@ -69,9 +69,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every document whether it contains benchmark items, and where."""
     report = contamination_report(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
-    return report.selectExpr(
-        "doc_id", "contaminated", "size(matches) AS n_items", "nvl(array_max(matches.similarity), 0) AS similarity", "matches"
-    )
+    best = "nvl(array_max(matches.similarity), 0) AS similarity"
+    return report.selectExpr("doc_id", "contaminated", "size(matches) AS n_items", best, "matches")
 
 
 def without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

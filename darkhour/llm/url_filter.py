@@ -137,7 +137,8 @@ def _templates(rows: DataFrame, settings: TreeSettings) -> DataFrame:
         shapes, ["host", "template"], "shape", all_labelled=(F.sum, "n_labelled"), all_bad=(F.sum, "n_bad")
     )
     purity = (F.col("all_bad") + settings.smoothing) / (F.col("all_labelled") + 2 * settings.smoothing)
-    return pooled.select("host", "shape", F.expr("IF(template = '', '/', template) AS template"), purity.alias("purity"))
+    template = F.expr("IF(template = '', '/', template) AS template")
+    return pooled.select("host", "shape", template, purity.alias("purity"))
 
 
 def _branches(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
