@@ -1,7 +1,7 @@
 """Recognizing a map page's platform from its markup, also where no vendor is named."""
 
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,9 +11,10 @@ from darkhour.operators.registry import collected_entries
 
 CLASSES = [platform.name for platform in PLATFORMS]
 
-# A token on a smaller share of pages names a utility rather than a platform.
-MIN_PAGE_SHARE = 0.01
-MAX_VOCABULARY = 20_000
+# Every token is hashed into one of this many counts, so a small vendor's markup is never dropped.
+N_FEATURES = 1 << 18
+# Most counts are always zero. Adding one to each would outweigh the pages of a small platform.
+SMOOTHING = 0.01
 
 
 def markup_tokens(html: Column | str) -> Column:
@@ -52,15 +53,15 @@ def fit(training: DataFrame, folder: str) -> None:
         .unionByName(names.withColumn("tokens", F.expr("array('signature:' || confirmed_platform)")))
         .withColumn("label", F.array_position(F.lit(CLASSES), F.col("confirmed_platform")) - 1)
     )
-    counter = CountVectorizer(inputCol="tokens", outputCol="features", minDF=MIN_PAGE_SHARE, vocabSize=MAX_VOCABULARY)
-    vocabulary = counter.fit(rows)
-    vocabulary.write().overwrite().save(f"{folder}/vocabulary")
-    NaiveBayes().fit(vocabulary.transform(rows)).write().overwrite().save(f"{folder}/classifier")
+    NaiveBayes(smoothing=SMOOTHING).fit(_counted(rows)).write().overwrite().save(f"{folder}/classifier")
+
+
+def _counted(pages: DataFrame) -> DataFrame:
+    return HashingTF(inputCol="tokens", outputCol="features", numFeatures=N_FEATURES).transform(pages)
 
 
 def predict(pages: DataFrame, folder: str) -> DataFrame:
     """Add ``predicted_platform`` by the saved model."""
-    counted = CountVectorizerModel.load(f"{folder}/vocabulary").transform(pages)
-    predicted = NaiveBayesModel.load(f"{folder}/classifier").transform(counted)
+    predicted = NaiveBayesModel.load(f"{folder}/classifier").transform(_counted(pages))
     platform = F.get(F.lit(CLASSES), F.expr("INT(prediction)"))
     return predicted.select(*pages.columns, platform.alias("predicted_platform"))

@@ -10,6 +10,7 @@ from darkhour.operators.platforms import CountyFeed, FeatureLayer
 from darkhour.operators.platforms.base import with_body
 from darkhour.operators.platforms.feature_layer import PAGE_KEY
 from darkhour.operators.rows import first_per_key, look_up
+from darkhour.sources.scratch import checkpointed
 
 _FIELD = ["utility_id", "platform", "records_key", "field"]
 
@@ -19,6 +20,7 @@ _SOUNDS_SERVED = "INT(field RLIKE '(?i)serv|total|track')"
 _SOUNDS_LIKE_ID = "INT(field RLIKE '(?i)id$|ticket|incident|event')"
 
 _IS_FEED = f"platform = '{CountyFeed.name}'"
+_COUNTY_SHARE = "try_divide(sum(IF(is_county IS NULL, 0, n)), sum(n))"
 
 # For each setting: which fields qualify by their values, how they are ranked, and the evidence shown.
 ROLES = {
@@ -65,44 +67,49 @@ def landed_objects(polls: DataFrame, feature_pages: DataFrame) -> DataFrame:
 
 
 def profile_fields(objects: DataFrame, counties: DataFrame) -> DataFrame:
-    """What the values of each field look like, for the fields that a source's newest records still have.
+    """What the values of each field look like, for the fields of a source's newest list of records.
 
     Evidence is pooled over all polls, but a field that a redesign has dropped is no candidate.
     """
-    values = (
+    texts = (
         objects.select("*", F.explode(payloads.as_object(F.col("object"))).alias("field", "value"))
         .withColumn("text", payloads.as_text(F.col("value")))
-        .groupBy(*_FIELD, "text")
-        .agg(
-            F.expr("count(text) AS n"),
-            F.expr("count(DISTINCT IF(text IS NULL, NULL, poll_id)) AS n_polls"),
-            F.expr("count_if(text = STRING(place + 1)) AS n_positions"),
-            F.expr("max(observed_at) AS last_seen"),
-        )
+        .groupBy(*_FIELD, "poll_id", "observed_at", "text")
+        .agg(F.expr("count(text) AS n"), F.expr("count_if(text = STRING(place + 1)) AS n_positions"))
+        .withColumns({"number": parse_grouped_count(F.col("text")), "name_key": county_name_key("text")})
     )
     known_names = counties.select(county_name_key("county_name").alias("name_key"), F.lit(1).alias("is_county"))
+    values = checkpointed(look_up(texts, known_names.distinct(), "name_key", "left").drop("text", "name_key"))
     siblings = "OVER (PARTITION BY utility_id, records_key)"
     largest_of_several = f"count(magnitude) {siblings} > 1 AND magnitude <=> max(magnitude) {siblings}"
-    read = values.withColumns({"number": parse_grouped_count(F.col("text")), "name_key": county_name_key("text")})
     return (
-        look_up(read, known_names.distinct(), "name_key", "left")
-        .groupBy(*_FIELD)
+        values.groupBy(*_FIELD)
         .agg(
             F.expr("sum(n) AS n_values"),
-            F.expr("max(last_seen) AS last_seen"),
+            F.expr("max(observed_at) AS last_seen"),
             F.expr("try_divide(sum(IF(number IS NULL, 0, n)), sum(n)) AS count_share"),
             F.expr("try_divide(sum(n * log1p(greatest(number, 0))), sum(n)) AS magnitude"),
-            F.expr("try_divide(sum(IF(is_county IS NULL, 0, n)), sum(n)) AS county_share"),
-            F.expr("try_divide(sum(n_polls), sum(n)) AS unique_share"),
+            F.expr(f"{_COUNTY_SHARE} AS county_share"),
+            F.expr("try_divide(count_if(n > 0), sum(n)) AS unique_share"),
             F.expr("try_divide(sum(n_positions), sum(n)) AS position_share"),
         )
-        .withColumn("recency", F.rank().over(Window.partitionBy("utility_id").orderBy(F.desc("last_seen"))))
-        .where("recency = 1")
+        .join(_current_fields(values), _FIELD, "semi")
         .withColumn("magnitude", F.expr("IF(count_share >= 0.5, magnitude, NULL)"))
         .withColumn("is_largest", F.expr(largest_of_several))
     )
 
 
+def _current_fields(values: DataFrame) -> DataFrame:
+    """The fields of each source's newest list of records. In a feed that is a list with county names, not of errors."""
+    fields = values.groupBy(*_FIELD, "poll_id", "observed_at").agg(
+        F.expr(f"{_COUNTY_SHARE} AS county_share"), F.sum("n").alias("n_values")
+    )
+    of_records = fields.where(f"NOT {_IS_FEED} OR county_share >= 0.5")
+    order = [*map(F.desc, ("observed_at", "poll_id", "county_share", "n_values")), "records_key"]
+    newest = first_per_key(of_records, ["utility_id"], *order)
+    return fields.join(newest, ["utility_id", "platform", "records_key", "poll_id"], "semi")
+
+
 def propose(profiles: DataFrame, configs: DataFrame) -> DataFrame:
     """Per utility and setting, the best field beside the one in its effective config.
 

@@ -163,12 +163,16 @@ def daily_trend(pairs: DataFrame, days: int = 7) -> DataFrame:
     )
 
 
+def _in_scraped_period(series: DataFrame, labels: DataFrame) -> DataFrame:
+    period = labels.selectExpr("struct(min(time_block) AS first, max(time_block) AS last)").scalar()
+    return series.where(F.col("time_block").between(period["first"], period["last"]))
+
+
 def absent_hours(labels: DataFrame, series: DataFrame) -> DataFrame:
     """Per county, the hours that only one of the labels and a clean series has, over the scraped period."""
     labels = checkpointed(labels)
-    period = labels.selectExpr("struct(min(time_block) AS first, max(time_block) AS last)").scalar()
     scraped = labels.selectExpr(*LABEL_KEY, "DOUBLE(customers_out) AS scraped", "outage_flag AS scraped_flag")
-    reported = series.where(F.col("time_block").between(period["first"], period["last"])).selectExpr(
+    reported = _in_scraped_period(series, labels).selectExpr(
         *LABEL_KEY, "customers_out AS reported", "outage_flag AS reported_flag"
     )
     return (
@@ -186,9 +190,11 @@ def absent_hours(labels: DataFrame, series: DataFrame) -> DataFrame:
 
 
 def unseen_by_state(labels: DataFrame, series: DataFrame, counties: DataFrame) -> DataFrame:
-    """Per state, the customer-hours by which a clean series exceeds the labels, absent labels counting as 0."""
+    """Per state, the customer-hours of the scraped period by which a clean series exceeds the labels, or has none."""
+    labels = checkpointed(labels)
     return (
-        series.join(labels.selectExpr(*LABEL_KEY, "customers_out AS scraped"), LABEL_KEY, "left")
+        _in_scraped_period(series, labels)
+        .join(labels.selectExpr(*LABEL_KEY, "customers_out AS scraped"), LABEL_KEY, "left")
         .groupBy("fips")
         .agg(F.expr("sum(greatest(customers_out - greatest(scraped, 0), 0)) AS unseen"))
         .join(counties, "fips")

@@ -5,6 +5,8 @@ WITH unseen AS (
     LEFT JOIN county_hour_labels l USING (fips, time_block)
     JOIN counties USING (fips)
     WHERE r.customers_out > if(l.customers_out > 0, l.customers_out, 0)
+      AND time_block >= (SELECT min(time_block) FROM county_hour_labels)
+      AND time_block <= (SELECT max(time_block) FROM county_hour_labels)
     GROUP BY state_postal
 ), waiting AS (
     SELECT utility_id, customers_served,
