@@ -8,13 +8,26 @@ HOUR = 3600
 DAY = 86400
 MICROS = 1_000_000
 
-ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)\z"
+# The form in which collectors write times.
+CANONICAL_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)\z"
+# A calendar date, time and zone with or without separators. Groups: year to second, fraction and zone.
+ISO_INSTANT = (
+    r"\A(\d{4})-?(\d\d)-?(\d\d)T(\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d{1,6})\d*)?)?)?(Z|[+-]\d\d(?::?\d\d)?)\z"
+)
 SNAPSHOT_NAME = r"\Asnapshot_(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)Z\.parquet\z"
 
 
-def parse_instant(text: Column) -> Column:
-    """An ISO-8601 time with 'Z' or an offset as a timestamp; null for anything else."""
-    return F.when(text.rlike(ISO_INSTANT), text.try_cast("timestamp"))
+def parse_instant(text: Column, strict: bool = False) -> Column:
+    """An ISO-8601 time with 'Z' or an offset as a timestamp; null for anything else.
+
+    ``strict`` admits only the collectors' own form. Otherwise separators, seconds and minutes may be
+    missing, and a fraction of any length is cut to microseconds.
+    """
+    canonical = F.when(text.rlike(CANONICAL_INSTANT), text.try_cast("timestamp"))
+    if strict:
+        return canonical
+    spelled_out = F.regexp_replace(F.regexp_replace(text, ISO_INSTANT, "$1-$2-$3T$4:$5:$6.$70$8"), ":(?=[:.])", ":00")
+    return canonical.when(text.rlike(ISO_INSTANT), spelled_out.try_cast("timestamp"))
 
 
 def pass_stamp(file_name: Column) -> Column:

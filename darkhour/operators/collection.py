@@ -67,8 +67,8 @@ class Collection:
     def records(self, counties: DataFrame) -> DataFrame:
         """The outage records of all successful polls, in one form whatever their platform."""
         return self._gather(
-            lambda reader: reader.records(counties).select(
-                *POLL_COLUMNS, *RECORD_COLUMNS, F.lit(reader.name).alias("source_platform")
+            lambda reader: reader.with_outline(reader.records(counties)).select(
+                *POLL_COLUMNS, *RECORD_COLUMNS, F.lit(reader.name).alias("source_platform"), "outline_centre"
             )
         )
 
@@ -114,7 +114,7 @@ def yields(records: DataFrame) -> DataFrame:
 
 
 def compare_yields(polls: DataFrame, edited: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
-    """Per polled utility, its yields in two runs. ``before`` only has to cover the edited utilities."""
+    """Per polled utility, its yields in two runs."""
     return (
         polls.select("utility_id")
         .distinct()
@@ -125,8 +125,8 @@ def compare_yields(polls: DataFrame, edited: DataFrame, before: DataFrame, after
         .selectExpr(
             "utility_id",
             "edited IS NOT NULL AS edited",
-            "IF(edited, n_before, n_after) AS n_records_before",
-            "IF(edited, sum_before, sum_after) AS customers_before",
+            "n_before AS n_records_before",
+            "sum_before AS customers_before",
             "n_after AS n_records",
             "sum_after AS customers_out",
         )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from darkhour.functions.times import HOUR, block_number, seconds_between
 from darkhour.operators.boundaries import junctions
 from darkhour.operators.components import connected_components
+from darkhour.operators.forecast import issue_time
 from darkhour.operators.labels import LABEL_KEY
 from darkhour.operators.runs import merge_spans
 from darkhour.sources.scratch import checkpointed
@@ -74,6 +75,36 @@ def episodes(labels: DataFrame, series: DataFrame) -> DataFrame:
     )
 
 
+def episode_warnings(labels: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """Each episode with what the standing forecasts for its hours said, of those issued before it began."""
+    whole = Window.partitionBy("fips", "episode")
+    described = {
+        "first_hour": F.min("time_block").over(whole),
+        "n_hours": F.count("*").over(whole),
+        "peak_customers": F.max("customers_out").over(whole),
+    }
+    verdict = """
+        CASE WHEN count(issued_at) = 0 THEN 'unforecast' WHEN NOT bool_or(warns) THEN 'missed'
+             WHEN NOT max_by(warns, issued_at) THEN 'withdrawn' ELSE 'warned' END
+    """
+    notice = seconds_between(F.expr("min(IF(warns, issued_at, NULL))"), "first_hour") / HOUR
+    return (
+        _flagged_with_episode(labels)
+        .withColumns(described)
+        .join(forecasts, LABEL_KEY, "left")
+        .withColumn("issued_at", F.when(issue_time() < F.col("first_hour"), issue_time()))
+        .groupBy("fips", *described, "issued_at")
+        .agg(F.expr("bool_or(issued_at IS NOT NULL AND forecast_flag = 1) AS warns"))
+        .groupBy("fips", *described)
+        .agg(
+            F.expr("count(issued_at) AS n_issues"),
+            F.expr("count_if(warns) AS n_warnings"),
+            notice.cast("int").alias("warning_hours"),
+            F.expr(verdict).alias("verdict"),
+        )
+    )
+
+
 def storms(labels: DataFrame, counties: DataFrame) -> DataFrame:
     """Each set of flagged county-hours that hang together in space or time.
 

@@ -55,20 +55,24 @@ def _holds(comparison: Column) -> Column:
     return F.coalesce(F.contains(operator, found), F.lit(False))
 
 
+def with_area_centre(features: DataFrame) -> DataFrame:
+    """Add ``outline_centre``, the centre of mass of a feature's largest ring; null if any ring is malformed."""
+    outline = F.transform("rings", lambda ring: F.transform(payloads.as_list(ring), _vertex))
+    well_formed = F.expr("forall(outline, ring -> forall(ring, vertex -> vertex.x + vertex.y IS NOT NULL))")
+    largest = f"get(filter(masses, ring -> ring.area > array_max(masses.area) * (1 - {_AREA_TOLERANCE})), 0)"
+    outlined = with_costly_column(features, "outline", outline)
+    return (
+        with_costly_column(outlined, "masses", F.when(well_formed, F.transform("outline", ring_mass)))
+        .withColumn("outline_centre", F.expr(largest).dropFields("area"))
+        .drop("outline", "masses")
+    )
+
+
 def place_areas(features: DataFrame, index: CountyIndex) -> DataFrame:
     """Each area feature with the centre of mass of its largest ring, and the county around that point."""
     key = ["poll_id", "page_offset", "feature_no", "customers_out"]
-    listed = payloads.as_list(F.col("geometry"), "$.rings")
-    rings = F.transform(listed, lambda ring: F.transform(payloads.as_list(ring), _vertex))
-    areas = with_costly_column(features, "rings", rings).where("size(rings) > 0")
-
-    well_formed = F.expr("forall(rings, ring -> forall(ring, vertex -> vertex.x + vertex.y IS NOT NULL))")
-    largest = f"get(filter(masses, ring -> ring.area > array_max(masses.area) * (1 - {_AREA_TOLERANCE})), 0)"
-    centres = (
-        with_costly_column(areas, "masses", F.when(well_formed, F.transform("rings", ring_mass)))
-        .withColumn("centre", F.expr(largest))
-        .selectExpr(*key, "centre.x AS longitude", "centre.y AS latitude")
-    )
+    areas = with_area_centre(features.where("size(rings) > 0"))
+    centres = areas.selectExpr(*key, "outline_centre.x AS longitude", "outline_centre.y AS latitude")
     return index.locate(centres, "left").groupBy(*centres.columns).agg(F.min("fips").alias("fips"))
 
 

@@ -1,11 +1,77 @@
-"""Verification of yes/no outage forecasts against the scraped labels."""
+"""Verification of outage forecasts: a case is a forecast beside the flag that was observed for its hour."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from darkhour.functions.text import county_code, state_of
+from darkhour.functions.times import HOUR, block_start
+from darkhour.operators import crosscheck
+from darkhour.operators.labels import LABEL_KEY
+from darkhour.operators.ordering import with_running_totals
+from darkhour.operators.rows import look_up
+from darkhour.settings import CLIMATOLOGY_RATE
+from darkhour.sources.scratch import checkpointed
+
 LEAD_HOURS = (1, 6, 12, 24, 48)
+MAX_LEAD_HOURS = 48
+
+# The (forecast flag, observed flag) of each kind of case.
+OUTCOMES = {"n_hits": (1, 1), "n_misses": (0, 1), "n_false_alarms": (1, 0), "n_quiet": (0, 0)}
+TALLIES = [*OUTCOMES, "n_unscored"]
+SCORES = {
+    "detection_rate": "try_divide(n_hits, n_hits + n_misses)",
+    "false_alarm_ratio": "try_divide(n_false_alarms, n_hits + n_false_alarms)",
+    "success_index": "try_divide(n_hits, n_hits + n_misses + n_false_alarms)",
+}
+
+
+def is_usable() -> Column:
+    """Whether a forecast row names a county, a whole hour, a lead of up to two days, and a yes or no."""
+    on_the_hour = block_start("time_block") == F.col("time_block")
+    complete = F.expr(f"fips IS NOT NULL AND lead_hours BETWEEN 1 AND {MAX_LEAD_HOURS} AND forecast_flag IN (0, 1)")
+    return F.coalesce(on_the_hour & complete, F.lit(False))
+
+
+def standing(rows: DataFrame) -> DataFrame:
+    """The newest usable row for each county, hour and lead. A probability that is none is made null."""
+    probability = F.expr("IF(probability BETWEEN 0 AND 1, probability, NULL)")
+    # A table without ids has no reruns to tell apart.
+    newness = F.coalesce("forecast_id", F.lit(0))
+    return (
+        rows.where(is_usable())
+        .groupBy(county_code("fips").alias("fips"), "time_block", "lead_hours")
+        .agg(
+            F.max("forecast_id").alias("forecast_id"),
+            F.max_by("forecast_flag", newness).alias("forecast_flag"),
+            F.max_by(probability, newness).alias("probability"),
+        )
+    )
+
+
+def issue_time() -> Column:
+    """When a forecast was made."""
+    return F.timestamp_seconds(F.unix_seconds("time_block") - F.col("lead_hours") * HOUR)
+
+
+def beside_archive(forecasts: DataFrame, series: DataFrame) -> DataFrame:
+    """Add the ``outage_flag`` of a clean series, which omits quiet hours. It is null outside the county's period."""
+    series = checkpointed(series.select(*LABEL_KEY, "outage_flag"))
+    periods = series.groupBy("fips").agg(F.min("time_block").alias("first"), F.max("time_block").alias("last"))
+    flag = F.expr("IF(time_block BETWEEN first AND last, coalesce(outage_flag, 0), NULL)")
+    return look_up(forecasts.join(series, LABEL_KEY, "left"), periods, "fips", "left").withColumn("outage_flag", flag)
+
+
+def tally(forecasts: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+    """Count each group's cases by outcome, and as ``n_unscored`` its forecasts without an observed flag."""
+    counts = (f"count_if(forecast_flag = {f} AND outage_flag = {o}) AS {name}" for name, (f, o) in OUTCOMES.items())
+    return forecasts.groupBy(*keys).agg(*map(F.expr, counts), F.expr("count_if(outage_flag IS NULL) AS n_unscored"))
+
+
+def with_scores(tallies: DataFrame) -> DataFrame:
+    """Add the scores that follow from the counts of outcomes."""
+    return tallies.withColumns({name: F.expr(score) for name, score in SCORES.items()})
 
 
 def persistence_cases(dense: DataFrame, leads: Sequence[int] = LEAD_HOURS) -> DataFrame:
@@ -26,19 +92,83 @@ def verify(cases: DataFrame, leads: Sequence[int] = LEAD_HOURS) -> DataFrame:
     Each of the leads gets a row, also one without cases.
     """
     blanks = cases.sparkSession.tvf.explode(F.lit(list(leads))).toDF("lead_hours")
+    return with_scores(tally(cases.unionByName(blanks, allowMissingColumns=True), ["lead_hours"])).drop("n_unscored")
+
+
+def scores_by_scope(tallies: DataFrame) -> DataFrame:
+    """From tallies by state and lead, the scores by both, by each and overall, for the groups that have cases."""
+    scope = F.expr("elt(INT(grouping_id()) + 1, 'state_lead', 'state', 'lead', 'all') AS scope")
+    return with_scores(
+        tallies.where(" + ".join(OUTCOMES) + " > 0")
+        .cube("state_fp", "lead_hours")
+        .agg(scope, *(F.sum(name).alias(name) for name in OUTCOMES))
+        .selectExpr("scope", "nvl(state_fp, 'ALL') AS state_fp", "nvl(lead_hours, 0) AS lead_hours", *OUTCOMES)
+    )
+
+
+def probability_scores(tallies: DataFrame, climatology: float = CLIMATOLOGY_RATE) -> DataFrame:
+    """From tallies by lead and probability, each lead's success index, Brier score and skill, and ROC area.
+
+    The area needs no pairs: an outage outranks the calm cases of all lower probabilities and half of its own.
+    """
+    counts = tallies.selectExpr("*", "n_hits + n_misses AS outages", "n_false_alarms + n_quiet AS calm")
+    rated = counts.where("outages + calm > 0").selectExpr(
+        "*", "IF(probability IS NULL, 0, outages) AS yes", "IF(probability IS NULL, 0, calm) AS no"
+    )
+
+    def brier(chance: str) -> str:
+        return f"try_divide(sum(yes * pow(1 - {chance}, 2) + no * pow({chance}, 2)), sum(yes + no))"
+
     return (
-        cases.unionByName(blanks, allowMissingColumns=True)
+        with_running_totals(rated, ["probability"], {"no_so_far": F.col("no")}, within=["lead_hours"])
         .groupBy("lead_hours")
         .agg(
-            F.expr("count_if(forecast_flag = 1 AND outage_flag = 1) AS n_hits"),
-            F.expr("count_if(forecast_flag = 0 AND outage_flag = 1) AS n_misses"),
-            F.expr("count_if(forecast_flag = 1 AND outage_flag = 0) AS n_false_alarms"),
-            F.expr("count_if(forecast_flag = 0 AND outage_flag = 0) AS n_quiet"),
+            F.expr("sum(outages + calm) AS n_cases"),
+            F.expr("sum(outages) AS n_outages"),
+            F.expr("try_divide(sum(n_hits), sum(outages + n_false_alarms)) AS success_index"),
+            F.expr("sum(yes + no) AS n_probabilities"),
+            F.expr(f"{brier('probability')} AS brier_score"),
+            F.expr(f"1 - {brier('probability')} / {brier(f'{climatology}D')} AS brier_skill"),
+            F.expr("try_divide(sum(yes * (no_so_far - no / 2)), DOUBLE(sum(yes)) * sum(no)) AS roc_area"),
         )
-        .selectExpr(
-            "*",
-            "try_divide(n_hits, n_hits + n_misses) AS detection_rate",
-            "try_divide(n_false_alarms, n_hits + n_false_alarms) AS false_alarm_ratio",
-            "try_divide(n_hits, n_hits + n_misses + n_false_alarms) AS success_index",
+    )
+
+
+def scorecard(counties: DataFrame, forecasts: DataFrame, dense: DataFrame) -> DataFrame:
+    """Per state and for 'ALL', the coverage of the labelled counties and the skill of standing forecasts.
+
+    ``counties`` has each labelled county with its cross-check tallies, if any. A case is trusted if its county
+    is well covered and was observed when the forecast was made; that flag is the persistence forecast.
+    """
+    observed = checkpointed(dense.where("outage_flag IS NOT NULL").select(*LABEL_KEY, "outage_flag"))
+    cases = (
+        forecasts.join(observed, LABEL_KEY)
+        .withColumn("issued_at", issue_time())
+        .join(observed.toDF("fips", "issued_at", "persistence_flag"), ["fips", "issued_at"], "left")
+        .groupBy("fips", "forecast_flag", "outage_flag", "persistence_flag")
+        .agg(F.count("*").alias("n"))
+        .join(counties.select("fips", "well_covered"), "fips")
+        .selectExpr("* EXCEPT (well_covered)", "IF(well_covered AND persistence_flag IS NOT NULL, n, 0) AS n_trusted")
+    )
+
+    def success_index(flag: str, count: str) -> Column:
+        return F.expr(f"try_divide(sum({count} * ({flag} & outage_flag)), sum({count} * ({flag} | outage_flag)))")
+
+    by_state = (
+        counties.unionByName(cases, allowMissingColumns=True)
+        .withColumn("state_fp", F.explode(F.array(state_of("fips"), F.lit("ALL"))))
+        .groupBy("state_fp")
+        .agg(
+            F.expr("count_if(n IS NULL) AS n_counties"),
+            F.expr("count_if(well_covered) AS n_well_covered"),
+            *(F.sum(name).alias(name) for name in crosscheck.TALLIES),
+            F.expr("nvl(sum(n), 0) AS n_cases"),
+            success_index("forecast_flag", "n").alias("success_index"),
+            F.expr("nvl(sum(n_trusted), 0) AS n_trusted"),
+            success_index("forecast_flag", "n_trusted").alias("trusted_success_index"),
+            success_index("persistence_flag", "n_trusted").alias("persistence_success_index"),
         )
     )
+    coverage = ["n_counties", "n_well_covered", "coverage_ratio", "flag_agreement"]
+    skill = ["n_cases", "success_index", "n_trusted", "trusted_success_index", "persistence_success_index"]
+    return crosscheck.with_agreement(by_state).select("state_fp", *coverage, *skill)

@@ -1,5 +1,6 @@
 """County-hour labels from placed records, and the tables that describe them."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,13 +21,13 @@ def with_time_block(records: DataFrame, block_minutes: int = BLOCK_MINUTES) -> D
     return records.withColumn("time_block", block_start("observed_at", block_minutes * MINUTE))
 
 
-def utility_peaks(blocked: DataFrame, *further: Column) -> DataFrame:
-    """Each utility's largest single count per county and block.
+def utility_peaks(blocked: DataFrame, *further: Column, apart_by: Sequence[Column | str] = ()) -> DataFrame:
+    """Each utility's largest single count per county and block, and per value of ``apart_by`` if given.
 
     A utility is visited several times per block and shows the same outage each time, so its counts
     must not be added. Peaks of peaks are peaks, which lets late records be merged into stored ones.
     """
-    return blocked.groupBy(*PEAK_KEY).agg(F.max("customers_out").alias("customers_out"), *further)
+    return blocked.groupBy(*PEAK_KEY, *apart_by).agg(F.max("customers_out").alias("customers_out"), *further)
 
 
 @dataclass(frozen=True)
@@ -39,7 +40,9 @@ class PlacementCounts:
     n_outside: int
 
 
-def counted_peaks(classified: DataFrame, block_minutes: int = BLOCK_MINUTES) -> tuple[DataFrame, PlacementCounts]:
+def counted_peaks(
+    classified: DataFrame, block_minutes: int = BLOCK_MINUTES, apart_by: Sequence[str] = ()
+) -> tuple[DataFrame, PlacementCounts]:
     """The utility peaks of classified records, and from the same pass the counts of those left out.
 
     A null observed_at marks an unreadable record. The rows left out shrink to one group per utility.
@@ -54,17 +57,20 @@ def counted_peaks(classified: DataFrame, block_minutes: int = BLOCK_MINUTES) ->
     keyed = with_time_block(classified, block_minutes).withColumns(
         {"fips": F.expr(f"IF({readable}, fips, NULL)"), "time_block": F.expr("IF(fips IS NULL, NULL, time_block)")}
     )
-    peaks = utility_peaks(keyed, *(F.expr(f"count_if({holds}) AS {name}") for name, holds in conditions.items()))
+    tallies = (F.expr(f"count_if({holds}) AS {name}") for name, holds in conditions.items())
+    peaks = utility_peaks(keyed, *tallies, apart_by=apart_by)
     peaks, counts = checkpointed_with(peaks, **{name: total(name) for name in conditions})
     return peaks.where("fips IS NOT NULL").drop(*conditions), PlacementCounts(**counts)
 
 
 def labels_from_peaks(peaks: DataFrame, *further: Column, threshold: int = OUTAGE_THRESHOLD) -> DataFrame:
-    """Add up the utilities of a county and block, whose customers are different people, and flag it."""
-    customers = F.sum("customers_out")
-    return peaks.groupBy(*LABEL_KEY).agg(
-        customers.alias("customers_out"), outage_flag(customers, threshold).alias("outage_flag"), *further
-    )
+    """Add up the utilities of a county and block, whose customers are different people, and flag it.
+
+    If absurd counts overflow the sum, that label alone has a null count, and still its flag.
+    """
+    customers = F.try_sum("customers_out")
+    flag = outage_flag(F.coalesce(customers, F.sum(F.col("customers_out").cast("double"))), threshold)
+    return peaks.groupBy(*LABEL_KEY).agg(customers.alias("customers_out"), flag.alias("outage_flag"), *further)
 
 
 def peak_labels(
@@ -105,8 +111,7 @@ def timed_peaks(placed: DataFrame) -> DataFrame:
 
 def collector_peaks(placed: DataFrame) -> DataFrame:
     """Hourly peaks kept apart by collector: enough to tell both the labels and who watches a county."""
-    blocked = with_time_block(placed)
-    return blocked.groupBy(*PEAK_KEY, "collector_id").agg(F.max("customers_out").alias("customers_out"))
+    return utility_peaks(with_time_block(placed), apart_by=["collector_id"])
 
 
 def area_peaks(rows: DataFrame) -> DataFrame:
@@ -137,24 +142,29 @@ def changes(before: DataFrame, after: DataFrame) -> DataFrame:
     return after.join(earlier, LABEL_KEY, "left").withColumn("change_kind", F.expr(kind))
 
 
-def densify(labels: DataFrame, watchers: DataFrame, passes: DataFrame) -> DataFrame:
-    """Fill the hours between a county's first and last label.
-
-    An hour without a label is 'quiet' if one of the county's watchers (fips, collector_id) made a
-    pass in it, and 'unobserved' otherwise.
-    """
+def _absent_hours(labels: DataFrame) -> DataFrame:
+    """The (fips, hour) without a label between a county's first and last, hours counted from the epoch."""
     next_hour = F.lead("hour").over(Window.partitionBy("fips").orderBy("hour"))
     # A long hole is cut into weeks first, so no row ever holds more than a week of hours.
-    absent = (
+    return (
         labels.select("fips", block_number("time_block", HOUR).alias("hour"))
         .withColumn("next_hour", next_hour)
         .where("next_hour > hour + 1")
         .selectExpr("fips", "next_hour", "explode(sequence(hour + 1, next_hour - 1, 168)) AS week")
         .selectExpr("fips", "explode(sequence(week, least(week + 168, next_hour) - 1)) AS hour")
     )
+
+
+def densify(labels: DataFrame, watchers: DataFrame, passes: DataFrame) -> DataFrame:
+    """Fill the hours between a county's first and last label.
+
+    An hour without a label is 'quiet' if one of the county's watchers (fips, collector_id) made a
+    pass in it, and 'unobserved' otherwise.
+    """
     pass_hours = passes.select("collector_id", block_number("pass_at", HOUR).alias("hour")).distinct()
     filled = (
-        absent.join(watchers, "fips")
+        _absent_hours(labels)
+        .join(watchers, "fips")
         .join(pass_hours.withColumn("zero", F.lit(0)), ["collector_id", "hour"], "left")
         .groupBy("fips", "hour")
         .agg(F.max("zero").alias("zero"))
@@ -169,6 +179,37 @@ def densify(labels: DataFrame, watchers: DataFrame, passes: DataFrame) -> DataFr
     return labels.withColumn("hour_state", F.lit("reported")).unionByName(filled)
 
 
+def densify_by_polls(labels: DataFrame, serving: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Fill the hours between a county's first and last label by how the polls of its utilities went.
+
+    An hour without a label is 'quiet' only if one of the ``serving`` (fips, utility_id) answered and none
+    failed all its polls, since a failed source may be hiding an outage.
+    """
+    answers = (
+        with_time_block(outcomes.where("outcome != 'skipped'"))
+        .groupBy("utility_id", "time_block")
+        .agg(F.expr("bool_or(outcome = 'ok') AS answered"))
+        .join(serving, "utility_id")
+        .groupBy(*LABEL_KEY)
+        .agg(F.expr("count_if(answered) AS n_answered"), F.expr("count_if(NOT answered) AS n_failed"))
+    )
+    absent = _absent_hours(labels).selectExpr("fips", f"timestamp_seconds(hour * {HOUR}) AS time_block")
+    is_quiet = "hour_state IS NULL AND n_answered > 0 AND n_failed = 0"
+    return (
+        labels.withColumn("hour_state", F.lit("reported"))
+        .unionByName(absent, allowMissingColumns=True)
+        .join(answers, LABEL_KEY, "left")
+        .selectExpr(
+            *LABEL_KEY,
+            f"IF({is_quiet}, 0, customers_out) AS customers_out",
+            f"IF({is_quiet}, 0, outage_flag) AS outage_flag",
+            f"IF({is_quiet}, 'quiet', coalesce(hour_state, 'unobserved')) AS hour_state",
+            "coalesce(n_answered, 0) AS n_answered",
+            "coalesce(n_failed, 0) AS n_failed",
+        )
+    )
+
+
 def positive_rates(labels: DataFrame, climatology: float = CLIMATOLOGY_RATE) -> DataFrame:
     """The share of positive labels against the climatology: by state and month, by each, and overall."""
     county_months = labels.groupBy(

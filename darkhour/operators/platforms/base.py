@@ -68,6 +68,10 @@ class Platform(ABC):
         """The entries that count as outage records, with the record columns."""
         return self.entries().where("customers_out IS NOT NULL")
 
+    def with_outline(self, records: DataFrame) -> DataFrame:
+        """Add ``outline_centre``, the (x, y) of a record that is an area. Most platforms report none."""
+        return records.withColumn("outline_centre", F.lit(None).cast("STRUCT<x: DOUBLE, y: DOUBLE>"))
+
     def unresolved(self, counties: DataFrame) -> DataFrame:
         """Per poll, the county names that cost it records. Most platforms name no counties."""
         return files.empty_table(counties.sparkSession, schemas.UNRESOLVED_NAMES)

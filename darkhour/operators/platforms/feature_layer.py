@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from darkhour.functions import payloads
 from darkhour.functions.numbers import parse_count
-from darkhour.operators.platforms.base import POLL_COLUMNS, Platform, with_body
-from darkhour.operators.rows import first_per_key, with_costly_column
-from darkhour.sources import files, schemas
+from darkhour.operators.features import NO_FILTER, with_area_centre
+from darkhour.operators.platforms.base import POLL_COLUMNS, RECORD_COLUMNS, Platform, with_body
+from darkhour.operators.rows import first_per_key
+from darkhour.sources import schemas
 from darkhour.sources.scratch import written
 
 PAGE_KEY = ["poll_id", "page_offset"]
@@ -29,29 +30,58 @@ class FeatureLayer(Platform):
     response_table = ("feature_pages", schemas.FEATURE_PAGES)
 
     @cached_property
-    def _pages(self) -> DataFrame:
-        """The last response at each offset, reduced to what the chain needs before it is shuffled."""
-        body = F.col("body")
-        features = F.when(F.isnull(payloads.member(body, "$.features")), 0).otherwise(
-            F.array_size(payloads.as_list(body, "$.features"))
-        )
-        summaries = (
-            with_body(files.spread(self.responses, "response_id"))
+    def _own_polls(self) -> DataFrame:
+        return written(self.polls.select(*POLL_COLUMNS, *self.defaults))
+
+    @cached_property
+    def _features(self) -> DataFrame:
+        """The responses of the polls, parsed here once: a narrow row per feature, and at least one per response."""
+        body, feature, geometry = F.col("body"), F.col("feature"), F.col("geometry")
+        listed = payloads.as_list(body, "$.features")
+        n_features = F.when(F.isnull(payloads.member(body, "$.features")), 0).otherwise(F.array_size(listed))
+        own = self.responses.join(self._own_polls.select("poll_id", *self.defaults), "poll_id")
+        opened = (
+            with_body(own)
             .withColumns(
                 {
-                    "n_features": F.when(payloads.is_object(body), features),
+                    "n_features": F.when(payloads.is_object(body), n_features),
                     "more": payloads.is_true(payloads.member(body, "$.exceededTransferLimit")),
                 }
             )
-            .selectExpr(
+            .withColumn("bad_payload", F.expr("IF(n_features IS NULL, payload, NULL)"))
+            .select("*", F.posexplode_outer(listed).alias("place", "feature"))
+            .withColumns(
+                {
+                    "attributes": payloads.as_object(feature, "$.attributes"),
+                    "geometry": payloads.member(feature, "$.geometry"),
+                }
+            )
+            .withColumn("raw_count", payloads.as_text(F.try_element_at("attributes", "customers_field")))
+        )
+        return written(
+            opened.select(
                 *PAGE_KEY,
                 "response_id",
                 "n_features",
-                "coalesce(n_features > 0 AND more, false) AS advances",
-                "IF(n_features IS NULL, payload, NULL) AS bad_payload",
+                F.expr("coalesce(n_features > 0 AND more, false) AS advances"),
+                "bad_payload",
+                F.expr("place + 1 AS feature_no"),
+                parse_count(F.col("raw_count")).alias("customers_out"),
+                payloads.only_number(payloads.member(geometry, "$.y")).alias("latitude"),
+                payloads.only_number(payloads.member(geometry, "$.x")).alias("longitude"),
+                payloads.as_text(F.try_element_at("attributes", "area_field")).alias("area_name"),
+                payloads.id_text(F.try_element_at("attributes", "id_field")).alias("raw_id"),
+                F.when(F.col("row_filter") != NO_FILTER, F.col("attributes")).alias("attributes"),
+                payloads.as_list(geometry, "$.rings").alias("rings"),
             )
         )
-        return written(first_per_key(summaries, PAGE_KEY, F.desc("response_id")))
+
+    @cached_property
+    def _pages(self) -> DataFrame:
+        """The last response at each offset."""
+        responses = self._features.where("feature_no IS NULL OR feature_no = 1")
+        summaries = responses.select(*PAGE_KEY, "response_id", "n_features", "advances", "bad_payload")
+        return first_per_key(summaries, PAGE_KEY, F.desc("response_id"))
 
     @cached_property
     def _chain_ends(self) -> DataFrame:
@@ -60,7 +90,7 @@ class FeatureLayer(Platform):
         Offset 0 is asked for, and so is the one after every page that advances. The chain stops at
         the least of these that doesn't advance itself, which needs no walk from page to page.
         """
-        asked = self.polls.selectExpr("poll_id", "0L AS page_offset").unionByName(
+        asked = self._own_polls.selectExpr("poll_id", "0L AS page_offset").unionByName(
             self._pages.where(f"advances AND page_offset >= 0 AND page_offset % {PAGE_SIZE} = 0").selectExpr(
                 "poll_id", f"page_offset + {PAGE_SIZE} AS page_offset"
             )
@@ -72,7 +102,7 @@ class FeatureLayer(Platform):
             .agg(F.expr("min(struct(page_offset, n_features, bad_payload)) AS last"))
         )
         return written(
-            self.polls.join(ends, "poll_id").selectExpr(
+            self._own_polls.join(ends, "poll_id").selectExpr(
                 *POLL_COLUMNS,
                 *self.defaults,
                 "last.page_offset AS last_offset",
@@ -108,36 +138,14 @@ class FeatureLayer(Platform):
         )
 
     def entries(self) -> DataFrame:
-        """Every feature of the chains without a bad page, with its raw ``attributes`` and ``geometry``."""
+        """Every feature of the chains without a bad page, with its ``rings`` and, if filtered, its ``attributes``."""
         wanted = self._pages.join(self._chain_ends.where("reason IS NULL"), "poll_id").where(_ON_CHAIN)
-        # Payloads meet their polls by response, so the pages of one large poll spread over many tasks.
-        # The hint keeps Spark from broadcasting them because their compressed size looks small.
-        delivered_once = first_per_key(self.responses.select("response_id", "payload"), ["response_id"], "response_id")
-        features = delivered_once.join(wanted.drop("payload").hint("shuffle_hash"), "response_id").select(
-            *POLL_COLUMNS,
-            *self.defaults,
-            "page_offset",
-            F.posexplode_outer(payloads.as_list(F.try_parse_json("payload"), "$.features")).alias("place", "feature"),
-        )
-
-        feature, geometry = F.col("feature"), F.col("geometry")
-        opened = features.where("place IS NOT NULL").withColumns(
-            {
-                "feature_no": F.expr("place + 1"),
-                "attributes": payloads.as_object(feature, "$.attributes"),
-                "geometry": payloads.member(feature, "$.geometry"),
-            }
-        )
-        counted = with_costly_column(
-            opened.withColumn("raw_count", payloads.as_text(F.try_element_at("attributes", "customers_field"))),
-            "customers_out",
-            parse_count(F.col("raw_count")),
-        )
-        return counted.withColumns(
-            {
-                "latitude": payloads.only_number(payloads.member(geometry, "$.y")),
-                "longitude": payloads.only_number(payloads.member(geometry, "$.x")),
-                "area_name": payloads.as_text(F.try_element_at("attributes", "area_field")),
-                "raw_id": payloads.id_text(F.try_element_at("attributes", "id_field")),
-            }
-        ).drop("place", "feature", "raw_count")
+        key = ["response_id", "feature_no"]
+        features = self._features.where("feature_no IS NOT NULL").select(*key, *RECORD_COLUMNS, "attributes", "rings")
+        pages = wanted.select("response_id", *POLL_COLUMNS, "row_filter", "page_offset")
+        # A response may have been delivered twice.
+        return first_per_key(features.join(pages, "response_id"), key, "feature_no")
+
+    def with_outline(self, records: DataFrame) -> DataFrame:
+        """An area feature has no point of its own, but the centre of its largest ring stands for it."""
+        return with_area_centre(records)

@@ -5,7 +5,6 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from darkhour.concurrency import concurrently
 from darkhour.functions import payloads, polyline, quadkeys
 from darkhour.functions.numbers import parse_count
 from darkhour.functions.text import non_empty
@@ -138,10 +137,10 @@ class TiledMap(Platform):
 
     @cached_property
     def _tiles(self) -> DataFrame:
-        """Every payload is parsed here, once. The descent then works on narrow columns."""
+        """The payloads of the good polls are parsed here, once. The descent then works on narrow columns."""
         geom = F.col("geom")
         line = payloads.only_text(F.coalesce(payloads.member(geom, "$.p[0]"), payloads.member(geom, "$.p")))
-        tiles = read_tiles(self.responses).withColumn("line", line)
+        tiles = read_tiles(self.responses.join(self._good_polls, "poll_id", "semi")).withColumn("line", line)
         located = tiles.withColumn("point", polyline.first_vertex(F.col("line")))
         return written(located.select("*", "point.*").drop("geom", "line", "point"))
 
@@ -151,10 +150,9 @@ class TiledMap(Platform):
         A tile that holds a cluster above the deepest zoom is expanded if the same is true of every
         tile on the way down to it from the nearest root.
         """
-        tiles, good_polls = concurrently(self.polls.sparkSession, lambda: self._tiles, lambda: self._good_polls)
-        openable = tiles.where("is_cluster").select(*TILE_KEY).distinct()
+        openable = self._tiles.where("is_cluster").select(*TILE_KEY).distinct()
         ways_down = (
-            openable.join(good_polls, "poll_id")
+            openable.join(self._good_polls, "poll_id")
             .where("length(quadkey) < max_zoom")
             .withColumn("root_zoom", quadkeys.nearest_root_zoom(F.col("quadkey"), F.col("root_quadkeys")))
             .selectExpr("poll_id", "quadkey AS goal", "explode(sequence(root_zoom, length(quadkey))) AS zoom")

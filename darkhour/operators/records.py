@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from darkhour.functions.times import parse_instant
@@ -19,16 +19,16 @@ def _is_typed(snapshots: DataFrame) -> bool:
     return dict(snapshots.dtypes)["observed_at"] == "timestamp"
 
 
-def with_typed_time(snapshots: DataFrame) -> DataFrame:
-    """Turn observed_at into a timestamp, null where the text is unreadable."""
+def with_typed_time(snapshots: DataFrame, strict: bool = False) -> DataFrame:
+    """Turn observed_at into a timestamp, null where the text is unreadable or, if ``strict``, not canonical."""
     if _is_typed(snapshots):
         return snapshots
-    return with_costly_column(snapshots, "observed_at", parse_instant(F.col("observed_at")))
+    return with_costly_column(snapshots, "observed_at", parse_instant(F.col("observed_at"), strict))
 
 
-def readable_records(snapshots: DataFrame) -> DataFrame:
+def readable_records(snapshots: DataFrame, strict: bool = False) -> DataFrame:
     """The rows whose time can be read, with observed_at as a timestamp."""
-    return with_typed_time(snapshots).where("observed_at IS NOT NULL")
+    return with_typed_time(snapshots, strict).where("observed_at IS NOT NULL")
 
 
 def near_window(snapshots: DataFrame, start: datetime | str | None, end: datetime | str | None) -> DataFrame:
@@ -37,25 +37,34 @@ def near_window(snapshots: DataFrame, start: datetime | str | None, end: datetim
     A loaded table is cut by its date partitions. For raw rows, no offset moves the written date more
     than a day from the UTC date, so comparing the text is safe and Parquet statistics do the rest.
     """
+    if not start and not end:
+        return snapshots
+
+    def between(column: str, form: str, slack_days: int) -> Column:
+        first, beyond = F.lit(True), F.lit(True)
+        if start:
+            first = F.col(column) >= f"{utc_instant(start) - timedelta(days=slack_days):{form}}"
+        if end:
+            beyond = F.col(column) < f"{utc_instant(end) + timedelta(days=slack_days + 1):{form}}"
+        return first & beyond
+
     if "dt" in snapshots.columns:
-        date, slack = F.col("dt"), 0
-    elif not _is_typed(snapshots):
-        date, slack = F.col("observed_at"), 1
-    else:
+        return snapshots.where(between("dt", "%Y-%m-%d", 0))
+    if _is_typed(snapshots):
         return snapshots
-    if start:
-        snapshots = snapshots.where(date >= str(utc_instant(start).date() - timedelta(days=slack)))
-    if end:
-        snapshots = snapshots.where(date < str(utc_instant(end).date() + timedelta(days=slack + 1)))
-    return snapshots
+    return snapshots.where(between("observed_at", "%Y-%m-%d", 1) | between("observed_at", "%Y%m%d", 1))
 
 
-def in_window(records: DataFrame, start: datetime | str | None, end: datetime | str | None) -> DataFrame:
-    """Keep records with start <= observed_at <= end. Of an end date only its first instant counts."""
+def in_window(snapshots: DataFrame, start: datetime | str | None, end: datetime | str | None) -> DataFrame:
+    """Type the times and keep the rows with start <= observed_at <= end. Of an end date only its first instant counts.
+
+    Unreadable rows that are dated near the window stay, with a null time, so that they can be counted.
+    """
+    records = with_typed_time(near_window(snapshots, start, end))
     if start:
-        records = records.where(F.col("observed_at") >= utc_instant(start))
+        records = records.where(F.isnull("observed_at") | (F.col("observed_at") >= utc_instant(start)))
     if end:
-        records = records.where(F.col("observed_at") <= utc_instant(end))
+        records = records.where(F.isnull("observed_at") | (F.col("observed_at") <= utc_instant(end)))
     return records
 
 

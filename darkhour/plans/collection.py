@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from darkhour.concurrency import concurrently
 from darkhour.operators import collection
+from darkhour.operators.intake import Intake
 from darkhour.operators.platforms import PLATFORMS, Platform
 from darkhour.sources import files
 from darkhour.sources.boundaries import read_counties
@@ -26,41 +27,43 @@ def collect_polls(
     counties: DataFrame,
     store: SnapshotStore,
     platforms: Sequence[type[Platform]] = PLATFORMS,
+    revise_all: bool = False,
 ) -> None:
     """Add the polls that a store doesn't hold yet to it, as one load.
 
     What is stored is tracked by poll, not by pass, so a poll that lands after the rest of its pass
-    is still added, and a rerun adds nothing.
+    is still added, and a rerun adds nothing. A poll that failed for a bad or missing page is collected
+    again once more of its responses have landed; with ``revise_all``, so is any other.
     """
-    load = store.last_load() + 1
-    if load > 1:
-        polls = polls.join(store.read("polls"), "poll_id", "anti")
-    first_id, last_id = polls.selectExpr("min(poll_id)", "max(poll_id)").first()
-    if first_id is None:
+    tables = (platform.response_table for platform in platforms if platform.response_table)
+    landed = {name: landing.responses(name, schema) for name, schema in tables}
+    intake = Intake(polls, landed, store, revisable=F.lit(revise_all) | (F.col("reason") == "bad_page"))
+    if not intake.dates:
         log.info("No new polls for %s.", store.folder)
         return
-
-    def responses(name: str, schema: str) -> DataFrame:
-        """The id range reaches the file scan, so a run reads the responses of its own polls, not the history."""
-        return landing.read(name, schema).where(f"poll_id BETWEEN {first_id} AND {last_id}")
-
     with disposable_tables(store.spark):
-        _store_load(collection.Collection(polls, responses, registry, platforms), counties, store, load)
+        run = collection.Collection(intake.polls(), intake.responses, registry, platforms)
+        _store_load(run, intake, counties, store)
 
 
-def _store_load(run: collection.Collection, counties: DataFrame, store: SnapshotStore, load: int) -> None:
+def _store_load(run: collection.Collection, intake: Intake, counties: DataFrame, store: SnapshotStore) -> None:
+    load = store.last_load() + 1
     collected = run.records(counties)
     unresolved, lost = measured(run.unresolved(counties), n_unresolved="coalesce(sum(n_unresolved), 0)")
-    records, outcomes, _ = concurrently(
+    records, outcomes, *_ = concurrently(
         store.spark,
         lambda: store.write("records", load, collected),
-        lambda: store.write("polls", load, run.outcomes()),
+        lambda: store.write("polls", load, run.outcomes().join(intake.response_counts(), "poll_id")),
         lambda: store.write("unresolved", load, unresolved),
+        lambda: store.write("revised", load, intake.revised()),
     )
+    added = collection.summarize_passes(records, outcomes)
+    withdrawn = collection.summarize_passes(intake.withdrawn("records"), intake.withdrawn("polls"))
+    change = added.union(withdrawn.withColumns({name: -F.col(name) for name in added.columns[2:]}))
     sums = {name: f"sum({name})" for name in ("n_ok", "n_failed", "n_skipped", "n_records")}
-    passes, totals = measured(collection.summarize_passes(records, outcomes), n_passes="count(*)", **sums)
-    store.write("passes", load, passes)
-    store.commit(load)
+    change, totals = measured(change, **sums)
+    store.write("passes", load, change)
+    store.commit(load, intake.dates)
     log.info("Stored load %d in %s: %s", load, store.folder, totals.get | lost.get)
 
 
@@ -80,7 +83,7 @@ def collect(
     counties = read_counties(spark, boundaries_path or landing.path("counties"))
     store = SnapshotStore(spark, output)
     collect_polls(landing.polls(), landing, registry, counties, store)
-    return store.read("records")
+    return store.records()
 
 
 def preview_entries(spark: SparkSession, landing_dir: str, entries_path: str) -> DataFrame:
@@ -88,11 +91,11 @@ def preview_entries(spark: SparkSession, landing_dir: str, entries_path: str) ->
     landing = Tables(spark, landing_dir)
     entries = read_registry(spark, entries_path).withColumn("enabled", F.lit(True))
     polls = landing.polls().join(entries, "utility_id", "semi")
-    return collection.Collection(polls, landing.read, entries).records(landing.counties())
+    return collection.Collection(polls, landing.responses, entries).records(landing.counties())
 
 
 def _collection(tables: Tables) -> collection.Collection:
-    return collection.Collection(tables.polls(), tables.read, tables.registry())
+    return collection.Collection(tables.polls(), tables.responses, tables.registry())
 
 
 def collect_pass(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,5 +128,5 @@ def endpoint_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def host_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many utilities and requests fall on each source host, and how often it pushes back."""
     tables = Tables(spark, data_dir)
-    responses = [tables.read(*platform.response_table) for platform in PLATFORMS if platform.response_table]
+    responses = [tables.responses(*platform.response_table) for platform in PLATFORMS if platform.response_table]
     return collection.host_load(tables.registry(), tables.polls(), responses)

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from darkhour.operators import crosscheck, labels, placement
 from darkhour.operators.records import readable_records
 from darkhour.operators.spatial import CountyIndex
-from darkhour.sources.snapshots import spread_visits
 from darkhour.sources.tables import Tables
 
 
@@ -19,17 +18,17 @@ class Inputs(Tables):
         """The counties, prepared for point lookups."""
         return CountyIndex(self.counties())
 
-    def records(self) -> DataFrame:
-        """The snapshot rows with a readable time."""
-        return readable_records(spread_visits(self.snapshots()))
+    def records(self, strict: bool = True) -> DataFrame:
+        """The rows of the loaded record table or, unless ``strict``, all rows with a time in any ISO-8601 form."""
+        return readable_records(self.snapshots(), strict)
 
-    def placed(self) -> DataFrame:
+    def placed(self, strict: bool = True) -> DataFrame:
         """The records that have a county."""
-        return placement.place(self.records(), self.index)
+        return placement.place(self.records(strict), self.index)
 
     def labels(self) -> DataFrame:
         """The county-hour labels."""
-        return labels.peak_labels(self.placed())
+        return labels.peak_labels(self.placed(strict=False))
 
     def clean_series(self) -> DataFrame:
         """The reference series with one usable value per county-hour."""

@@ -2,20 +2,21 @@
 
 import logging
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from darkhour.errors import InputError
-from darkhour.operators import cadence, forecast, labels, placement, records
+from darkhour.operators import cadence, labels, placement, records, recovery
 from darkhour.operators.spatial import CountyIndex
 from darkhour.plans.inputs import Inputs
 from darkhour.settings import BLOCK_MINUTES, CLIMATOLOGY_RATE, OUTAGE_THRESHOLD
 from darkhour.sources import files, schemas
 from darkhour.sources.boundaries import read_counties
-from darkhour.sources.scratch import checkpointed, disposable_tables, measured, run_folder, written
-from darkhour.sources.snapshots import read_snapshots, spread_visits
+from darkhour.sources.scratch import checkpointed, checkpointed_with, measured, run_folder
+from darkhour.sources.snapshots import read_snapshots, snapshot_data_files
 from darkhour.streaming.labels import LabelTable
 
 log = logging.getLogger(__name__)
@@ -23,12 +24,14 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class LabelRun:
-    """A label table as written, with the figures of the run that made it."""
+    """A label table as written, with the utility peaks behind it and the figures of the run."""
 
     table: DataFrame
+    peaks: DataFrame
     counts: labels.PlacementCounts
     n_labels: int
     positive_rate: float
+    n_overflows: int
 
 
 def write_labels(
@@ -37,16 +40,22 @@ def write_labels(
     output: str,
     block_minutes: int = BLOCK_MINUTES,
     threshold: int = OUTAGE_THRESHOLD,
+    apart_by: Sequence[str] = (),
 ) -> LabelRun:
     """Place and aggregate records, and replace the table ``labels``. If nothing can be placed, it is left alone."""
-    peaks, counts = labels.counted_peaks(placement.classify(typed_records, index), block_minutes)
+    peaks, counts = labels.counted_peaks(placement.classify(typed_records, index), block_minutes, apart_by)
     if not counts.n_placed:
         raise InputError(f"No record could be placed in a county; check the time window and the boundaries. {counts}")
     table, figures = measured(
-        labels.labels_from_peaks(peaks, threshold=threshold), n_labels="count(*)", positive_rate="avg(outage_flag)"
+        labels.labels_from_peaks(labels.utility_peaks(peaks) if apart_by else peaks, threshold=threshold),
+        n_labels="count(*)",
+        positive_rate="avg(outage_flag)",
+        n_overflows="count_if(customers_out IS NULL)",
     )
-    run = LabelRun(files.store_table(table, f"{output}/labels"), counts, **figures.get)
+    run = LabelRun(files.store_table(table, f"{output}/labels"), peaks, counts, **figures.get)
     log.info("%s", counts)
+    if run.n_overflows:
+        log.warning("%d labels have a null customers_out because their counts overflow.", run.n_overflows)
     log.info(
         "Wrote %d labels to %s; %.3f are positive, against a climatology of %.3f.",
         run.n_labels,
@@ -68,41 +77,46 @@ def build_labels(
     threshold: int = OUTAGE_THRESHOLD,
 ) -> DataFrame:
     """Aggregate raw snapshots into the table ``labels``, for all time or from start to end (UTC, inclusive)."""
-    snapshots = spread_visits(records.near_window(read_snapshots(spark, snapshots_path), start, end))
-    wanted = records.in_window(records.with_typed_time(snapshots), start, end)
+    wanted = records.in_window(read_snapshots(spark, snapshots_path), start, end)
     index = CountyIndex(read_counties(spark, boundaries_path))
     return write_labels(wanted, index, output, block_minutes, threshold).table
 
 
-def merge_snapshots(snapshots: DataFrame, index: CountyIndex, folder: str) -> DataFrame:
-    """Merge the snapshot files that a label table hasn't seen yet, and return its labels.
+def merge_snapshots(snapshots: DataFrame, index: CountyIndex, folder: str) -> None:
+    """Merge some snapshot rows into a label table, and note their files in ``merged_files``.
 
-    Files are noted as merged last. A run that stops earlier is simply repeated: taking in a peak a
-    second time changes nothing.
+    Files are noted last. A run that stops earlier is simply repeated: taking in a peak a second time
+    changes nothing.
     """
     spark = snapshots.sparkSession
-    table = LabelTable(spark, folder)
-    ledger = f"{folder}/merged_files"
-    merged = files.read_or_empty(spark, ledger, "collector_id BIGINT, file_name STRING")
-    new_files = snapshots.select(*cadence.FILE_KEY).distinct().join(merged, cadence.FILE_KEY, "anti")
-    new_files, found = measured(new_files, first_name="min(file_name)")
-    new_files = written(new_files)
-    if found.get["first_name"] is not None:
-        # Names sort by time and this bound reaches the file scan, so older snapshots aren't read again.
-        recent = spread_visits(snapshots.where(F.col("file_name") >= found.get["first_name"]))
-        typed = records.with_typed_time(recent.join(new_files, cadence.FILE_KEY, "semi"))
-        peaks, counts = labels.counted_peaks(placement.classify(typed, index))
-        table.merge(uuid.uuid4().hex, peaks)
-        new_files.write.mode("append").parquet(ledger)
-        log.info("Merged into %s: %s", folder, counts)
-    return table.read()
-
-
-def refresh_labels(spark: SparkSession, snapshots_path: str, boundaries_path: str, output: str) -> DataFrame:
-    """Bring the table ``labels_by_date`` up to date, rewriting only the dates that new snapshots touch."""
-    snapshots = read_snapshots(spark, snapshots_path)
-    with disposable_tables(spark):
-        return merge_snapshots(snapshots, CountyIndex(read_counties(spark, boundaries_path)), output)
+    classified = placement.classify(records.with_typed_time(snapshots), index)
+    peaks, counts = labels.counted_peaks(classified)
+    LabelTable(spark, folder).merge(uuid.uuid4().hex, peaks)
+    new_files = snapshots.select(*cadence.FILE_KEY).subtract(_merged_files(spark, folder))
+    new_files.write.mode("append").parquet(f"{folder}/merged_files")
+    log.info("Merged into %s: %s", folder, counts)
+
+
+def _merged_files(spark: SparkSession, folder: str) -> DataFrame:
+    return files.read_or_empty(spark, f"{folder}/merged_files", "collector_id BIGINT, file_name STRING")
+
+
+def refresh_labels(
+    spark: SparkSession, snapshots_path: str, boundaries_path: str, output: str, collector_id: int = 0
+) -> DataFrame:
+    """Bring the table ``labels_by_date`` up to date, rewriting only the dates that new snapshots touch.
+
+    Only files that no earlier run has read are opened. They are told apart by their whole path, so the
+    folders of several collectors can feed one table; ``collector_id`` names a folder's owner.
+    """
+    ledger = f"{output}/read_files"
+    listed = snapshot_data_files(spark, snapshots_path)
+    unread = checkpointed(listed.subtract(files.read_or_empty(spark, ledger, "path STRING, modified_at TIMESTAMP")))
+    if paths := [row.path for row in unread.collect()]:
+        snapshots = read_snapshots(spark, snapshots_path, collector_id, only=paths)
+        merge_snapshots(snapshots, CountyIndex(read_counties(spark, boundaries_path)), output)
+        unread.write.mode("append").parquet(ledger)
+    return LabelTable(spark, output).read()
 
 
 def _build(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -142,7 +156,7 @@ def utility_hour_peak(spark: SparkSession, data_dir: str) -> DataFrame:
 def county_hour_dense(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels with absent hours made explicit, as quiet or as unobserved."""
     inputs = Inputs(spark, data_dir)
-    peaks = checkpointed(labels.collector_peaks(inputs.placed()))
+    peaks = checkpointed(labels.collector_peaks(inputs.placed(strict=False)))
     table = labels.labels_from_peaks(labels.utility_peaks(peaks))
     watchers = peaks.select("fips", "collector_id").distinct()
     return labels.densify(table, watchers, cadence.passes(inputs.snapshot_files()))
@@ -169,8 +183,31 @@ def labels_incremental_refresh(spark: SparkSession, data_dir: str, cutoff: str =
     snapshots = inputs.snapshots()
     folder = run_folder(spark, "labels")
     landed = inputs.snapshot_files().where(F.col("landed_at") < records.utc_instant(cutoff))
-    before = checkpointed(merge_snapshots(snapshots.join(landed, cadence.FILE_KEY, "semi"), inputs.index, folder))
-    return labels.changes(before, merge_snapshots(snapshots, inputs.index, folder))
+    landed, names = checkpointed_with(landed, first="min(file_name)", last="max(file_name)")
+    # Names sort by time and this bound reaches the file scan, so later snapshots aren't read.
+    early = snapshots.where(F.col("file_name").between(F.lit(names["first"]), F.lit(names["last"])))
+    table = LabelTable(spark, folder)
+    merge_snapshots(early.join(landed, cadence.FILE_KEY, "semi"), inputs.index, folder)
+    before = checkpointed(table.read())
+    merge_snapshots(snapshots.join(_merged_files(spark, folder), cadence.FILE_KEY, "anti"), inputs.index, folder)
+    return labels.changes(before, table.read())
+
+
+def build_repaired_labels(spark: SparkSession, snapshots_path: str, boundaries_path: str, output: str) -> DataFrame:
+    """Write ``labels`` that also use stray points whose swapped, unsigned or projected coordinates can be repaired."""
+    index = CountyIndex(read_counties(spark, boundaries_path))
+    classified = placement.classify(records.readable_records(read_snapshots(spark, snapshots_path)), index)
+    peaks, counts = recovery.repaired_peaks(classified, index)
+    log.info("Stray records by their repair: %s", counts)
+    repaired = F.sum("n_repaired").alias("n_repaired")
+    table = labels.labels_from_peaks(labels.utility_peaks(peaks, repaired), repaired)
+    return files.store_table(table, f"{output}/labels")
+
+
+def coordinate_repair_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labels that also use the records whose swapped, unsigned or projected coordinates can be repaired."""
+    paths = map(Inputs(spark, data_dir).path, ("outage_records", "counties"))
+    return build_repaired_labels(spark, *paths, run_folder(spark, "repaired-labels"))
 
 
 def label_rate_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,14 +219,3 @@ def coverage_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every county with its all-time peak; those without one are never observed."""
     inputs = Inputs(spark, data_dir)
     return labels.county_coverage(inputs.labels(), inputs.counties())
-
-
-def verify_forecast(spark: SparkSession, data_dir: str, forecast_path: str) -> DataFrame:
-    """Score a stored forecast (fips, time_block, lead_hours, forecast_flag) on the hours that were observed."""
-    forecasts = files.read_table(spark, forecast_path, schemas.FORECASTS, "forecast")
-    return forecast.verify(forecasts.join(county_hour_dense(spark, data_dir), labels.LABEL_KEY))
-
-
-def forecast_baseline_verification(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scores of a persistence forecast up to 48 hours ahead, which any real forecast has to beat."""
-    return forecast.verify(forecast.persistence_cases(county_hour_dense(spark, data_dir)))

@@ -19,7 +19,7 @@ Reader = TypeVar("Reader", bound=Platform)
 
 
 def _reader(inputs: Inputs, platform: type[Reader]) -> Reader:
-    return platform(dispatch(inputs.polls(), inputs.registry()), inputs.read)
+    return platform(dispatch(inputs.polls(), inputs.registry()), inputs.responses)
 
 
 def _items(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ def load_boundaries(spark: SparkSession, boundaries_path: str, output: str) -> D
     counties = read_counties(spark, boundaries_path)
     if counties.isEmpty():
         raise InputError(f"The county boundaries at {boundaries_path} are empty.")
-    stored = files.store_table(boundaries.describe_counties(files.spread(counties, "fips")), f"{output}/counties")
+    stored = files.store_table(boundaries.describe_counties(counties), f"{output}/counties")
     return stored.select(
         "fips", "n_rings", "n_holes", "n_vertices", "min_x", "min_y", "max_x", "max_y", "area", "n_neighbours"
     )

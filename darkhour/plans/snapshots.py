@@ -5,11 +5,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from darkhour.functions.times import utc_date
-from darkhour.operators import quality, records, sketches
+from darkhour.operators import collectors, quality, records, sketches
 from darkhour.plans.inputs import Inputs
 from darkhour.sources import files
 from darkhour.sources.scratch import measured, run_folder
-from darkhour.sources.snapshots import accepting_untyped_columns, read_snapshots
+from darkhour.sources.snapshots import read_snapshots
 
 log = logging.getLogger(__name__)
 
@@ -17,11 +17,11 @@ log = logging.getLogger(__name__)
 def load_snapshots(spark: SparkSession, snapshots_path: str, output: str) -> DataFrame:
     """Store all raw snapshots as one table with typed times, partitioned by UTC date.
 
-    One pass writes ``records/state=loaded`` and, for rows whose time can't be read,
+    One pass writes ``records/state=loaded`` and, for rows whose time isn't in the collectors' form,
     ``records/state=quarantined`` with the text in ``unreadable_time``. A rerun replaces both.
     """
-    snapshots = read_snapshots(accepting_untyped_columns(spark), snapshots_path)
-    typed = records.with_typed_time(snapshots.selectExpr("*", "observed_at AS text"))
+    snapshots = read_snapshots(spark, snapshots_path)
+    typed = records.with_typed_time(snapshots.selectExpr("*", "observed_at AS text"), strict=True)
     sorted_out = typed.withColumn("dt", utc_date("observed_at")).selectExpr(
         "* EXCEPT (text)",
         "IF(dt IS NULL, text, NULL) AS unreadable_time",
@@ -55,6 +55,13 @@ def frozen_feed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.frozen_runs(Inputs(spark, data_dir).records())
 
 
+def collector_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each further collector, standbys included, saw of a utility in an hour, against what the first one saw."""
+    inputs = Inputs(spark, data_dir)
+    both = [records.readable_records(rows) for rows in (inputs.snapshots(), inputs.standby_snapshots())]
+    return collectors.agreement(both[0].unionByName(both[1], allowMissingColumns=True))
+
+
 def approx_distinct_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct outage ids per day, month and overall, all from stored daily sketches."""
     daily = sketches.daily_outage_sketches(Inputs(spark, data_dir).records())

@@ -1,211 +1,198 @@
-"""Continuous jobs.
+"""Continuous jobs on a data folder.
 
-Each ``keep_`` function takes its input as a stream, keeps its tables and its checkpoint in ``output``,
-and either handles what has landed and returns, or runs ``every_minutes``.
-
-Each ``stream_`` function runs one of them on a data folder. Given an ``output``, it follows the
-folder's landing directories from where it last stopped, once or with ``loop`` every 15 minutes.
-Without one, it replays the stored tables in several batches into a new folder.
+Each keeps its tables and its checkpoint in ``output`` and goes on from where it last stopped, once or with
+``loop`` every 15 minutes. A batch reads at most ``batch_megabytes`` of each table. Without an output, a job
+makes a trial run over the stored tables in a new folder. The jobs that read snapshots or their listing also
+follow a snapshot store, so they can run behind ``stream_collect``.
 """
 
-from functools import partial
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from darkhour.errors import InputError
+from darkhour.operators.intake import PollSet
+from darkhour.operators.platforms import PLATFORMS
 from darkhour.operators.spatial import CountyIndex
 from darkhour.plans.collection import collect_polls
-from darkhour.settings import LOOP_MINUTES
-from darkhour.sources import files, schemas
-from darkhour.sources.scratch import run_folder
+from darkhour.settings import BATCH_MEGABYTES, KEY_BUCKETS
+from darkhour.sources import schemas
+from darkhour.sources.scratch import checkpointed
 from darkhour.sources.snapshot_store import SnapshotStore
-from darkhour.sources.snapshots import SNAPSHOT_GLOB, accepting_untyped_columns, is_snapshot_folder, with_origin
-from darkhour.sources.tables import Tables
 from darkhour.streaming import runner
-from darkhour.streaming.crosscheck import LiveCrosscheck, interleave
-from darkhour.streaming.gap_alerts import GapAlerts, unbroken_stretches
-from darkhour.streaming.labels import ClosedHours, LiveLabels, watermarked_labels
+from darkhour.streaming.arrivals import Arrivals
+from darkhour.streaming.crosscheck import LiveCrosscheck
+from darkhour.streaming.gap_alerts import GapAlerts
+from darkhour.streaming.labels import ClosedHours, LiveLabels
 from darkhour.streaming.outages import LiveOutages
 from darkhour.streaming.registry_history import RegistryHistory
+from darkhour.streaming.scoreboard import LiveScoreboard
 from darkhour.streaming.status_board import StatusBoard
+from darkhour.streaming.store_labels import StoreLabels
 
 
-def keep_collecting(polls: DataFrame, landing: Tables, output: str, every_minutes: float | None = None) -> DataFrame:
-    """Turn polls into stored records as they land. Each batch sees the responses and the registry of its time."""
-    store = SnapshotStore(landing.spark, output)
-
-    def collect_batch(batch: DataFrame, _: int) -> None:
-        collect_polls(batch, landing, landing.registry(), landing.counties(), store)
-
-    runner.run(polls, output, collect_batch, every_minutes)
-    return store.read("records")
-
-
-def keep_labels(
-    snapshots: DataFrame, counties: DataFrame, output: str, every_minutes: float | None = None
+def stream_collect(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    loop: bool = False,
+    batch_megabytes: float = BATCH_MEGABYTES,
 ) -> DataFrame:
-    """Keep the label table current, correcting earlier hours when late records come."""
-    table = LiveLabels(snapshots.sparkSession, output, CountyIndex(counties))
-    runner.run(snapshots, output, table, every_minutes)
-    return table.read()
-
+    """The records of the snapshot store that continuous collection fills.
 
-def keep_provisional_labels(
-    snapshots: DataFrame, counties: DataFrame, output: str, every_minutes: float | None = None
-) -> DataFrame:
-    """Append each hour's labels once the watermark has passed it, for consumers that can't take corrections."""
-    path = f"{output}/provisional_labels"
+    Each batch of polls sees the responses and the registry of its time.
+    """
+    arrivals = Arrivals(spark, data_dir, output, loop, batch_megabytes)
+    store = SnapshotStore(spark, arrivals.output)
 
-    def append(closed: DataFrame, batch_id: int) -> None:
-        files.overwrite(closed, f"{path}/batch={batch_id}")
+    def collect_batch(polls: DataFrame, _: int) -> None:
+        collect_polls(polls, arrivals, arrivals.registry(), arrivals.counties(), store)
 
-    with runner.small_state(snapshots.sparkSession):
-        runner.run(watermarked_labels(snapshots, CountyIndex(counties)), output, append, every_minutes)
-    return files.read_or_empty(snapshots.sparkSession, path, schemas.LABELS).drop("batch")
+    arrivals.run(collect_batch, arrivals.feed("polls", schemas.POLLS))
+    return store.records()
 
 
-def keep_closed_hours(
-    snapshots: DataFrame, counties: DataFrame, listing_path: str, output: str, every_minutes: float | None = None
+def stream_payloads_to_labels(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    loop: bool = False,
+    batch_megabytes: float = BATCH_MEGABYTES,
 ) -> DataFrame:
-    """Publish labels with a fixed deadline, setting aside the records whose files landed too late."""
-    table = ClosedHours(snapshots.sparkSession, output, CountyIndex(counties), listing_path)
-    runner.run(snapshots, output, table, every_minutes)
-    return table.read()
+    """Live labels straight from the landed responses, revised when a response lands late or is retried.
 
-
-def keep_crosscheck(
-    snapshots: DataFrame, releases: DataFrame, counties: DataFrame, output: str, every_minutes: float | None = None
-) -> DataFrame:
-    """Keep each county's agreement figures current, whichever side of an hour arrives first."""
-    table = LiveCrosscheck(snapshots.sparkSession, output, CountyIndex(counties))
-    runner.run(interleave(snapshots, releases), output, table, every_minutes)
+    Whatever arrives, a poll or a response, has its poll collected with all that has landed of it. The
+    store in ``snapshots`` takes that as a revision if the poll has gained responses, and its hour is relabelled.
+    """
+    arrivals = Arrivals(spark, data_dir, output, loop, batch_megabytes)
+    store = SnapshotStore(spark, f"{arrivals.output}/snapshots")
+    table = StoreLabels(store, arrivals.output, CountyIndex(arrivals.counties()))
+
+    def revise(*batch: DataFrame | int) -> None:
+        touched = PollSet(reduce(DataFrame.union, (rows.select("poll_id") for rows in batch[:-1])).distinct())
+        polls = checkpointed(touched.select_from(arrivals.polls()))
+        collect_polls(polls, arrivals, arrivals.registry(), arrivals.counties(), store, revise_all=True)
+        table.update(polls)
+
+    responses = [arrivals.response_feed(*platform.response_table) for platform in PLATFORMS if platform.response_table]
+    arrivals.run(revise, arrivals.feed("polls", schemas.POLLS), *responses)
     return table.read()
 
 
-def keep_gap_alerts(listing: DataFrame, output: str, every_minutes: float | None = None) -> DataFrame:
-    """Keep a table of missed-pass alerts, withdrawing those that late files resolve."""
-    table = GapAlerts(listing.sparkSession, output)
-    with runner.small_state(listing.sparkSession):
-        runner.run(unbroken_stretches(listing), output, table, every_minutes, output_mode="complete")
+def stream_county_hour(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    loop: bool = False,
+    batch_megabytes: float = BATCH_MEGABYTES,
+) -> DataFrame:
+    """The live label table, in which late records have corrected their hours."""
+    arrivals = Arrivals(spark, data_dir, output, loop, batch_megabytes)
+    table = LiveLabels(spark, arrivals.output, CountyIndex(arrivals.counties()))
+    arrivals.run(table, arrivals.snapshot_feed())
     return table.read()
 
 
-def keep_status_board(snapshots: DataFrame, output: str, every_minutes: float | None = None) -> DataFrame:
-    """Keep a board of each utility's latest report."""
-    table = StatusBoard(snapshots.sparkSession, output)
-    runner.run(snapshots, output, table, every_minutes)
+def stream_closed_hours(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    loop: bool = False,
+    batch_megabytes: float = BATCH_MEGABYTES,
+) -> DataFrame:
+    """The labels of the records that landed by their hour's deadline, with the number that came later."""
+    arrivals = Arrivals(spark, data_dir, output, loop, batch_megabytes)
+    table = ClosedHours(spark, arrivals.output, CountyIndex(arrivals.counties()), arrivals.snapshot_files)
+    arrivals.run(table, arrivals.snapshot_feed())
     return table.read()
 
 
-def keep_outages(snapshots: DataFrame, output: str, every_minutes: float | None = None) -> DataFrame:
-    """Keep a table of single outages, open and closed."""
-    table = LiveOutages(snapshots.sparkSession, output)
-    runner.run(snapshots, output, table, every_minutes)
+def stream_crosscheck(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    loop: bool = False,
+    batch_megabytes: float = BATCH_MEGABYTES,
+) -> DataFrame:
+    """Each county's live figures of agreement with the reference series, whichever side of an hour comes first."""
+    arrivals = Arrivals(spark, data_dir, output, loop, batch_megabytes)
+    table = LiveCrosscheck(spark, arrivals.output, CountyIndex(arrivals.counties()))
+    arrivals.run(table, arrivals.snapshot_feed(), arrivals.feed("reference_series", schemas.REFERENCE_SERIES))
     return table.read()
 
 
-def keep_registry_history(
-    edits: DataFrame, registry: DataFrame, output: str, every_minutes: float | None = None
+def stream_forecast_verification(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    loop: bool = False,
+    batch_megabytes: float = BATCH_MEGABYTES,
 ) -> DataFrame:
-    """Apply edits to a registry as they arrive, and keep every version of every entry."""
-    table = RegistryHistory(edits.sparkSession, output)
-    if not runner.has_started(edits.sparkSession, output):
-        table.start_from(registry)
-    runner.run(edits, output, table, every_minutes)
+    """Each county's live forecast scores, whether a forecast or the evidence of its hour comes first."""
+    arrivals = Arrivals(spark, data_dir, output, loop, batch_megabytes)
+    table = LiveScoreboard(spark, arrivals.output, CountyIndex(arrivals.counties()))
+    forecasts = arrivals.feed("forecasts", schemas.FORECASTS)
+    arrivals.run(table, arrivals.snapshot_feed(), arrivals.listing_feed(), forecasts)
     return table.read()
 
 
-class _Arrivals(Tables):
-    """A data folder whose tables are followed live or replayed, and where and how often the job is to run."""
-
-    def __init__(self, spark: SparkSession, folder: str, output: str | None, loop: bool, n_replayed_batches: int = 3):
-        if loop and not output:
-            raise InputError("A loop needs an output folder in which to keep its progress.")
-        super().__init__(spark, folder)
-        self._open = runner.read_stream if output else partial(runner.replay, n_batches=n_replayed_batches)
-        self.schedule = {
-            "output": output or run_folder(spark, "stream"),
-            "every_minutes": LOOP_MINUTES if loop else None,
-        }
-
-    def stream(self, name: str, schema: str) -> DataFrame:
-        return self._open(self.spark, self.path(name), schema)
-
-    def snapshot_stream(self) -> DataFrame:
-        path = self.path("outage_records")
-        if SnapshotStore(self.spark, path).last_load():
-            raise InputError(f"{path} is a snapshot store, not a landing folder; refresh_labels keeps up with it.")
-        if is_snapshot_folder(self.spark, path) or not files.holds_data(self.spark, path):
-            spark = accepting_untyped_columns(self.spark)
-            return with_origin(runner.read_stream(spark, path, schemas.OUTAGE_RECORDS, file_names=SNAPSHOT_GLOB))
-        return self.stream("outage_records", schemas.OUTAGE_RECORDS)
-
-
-def stream_collect(spark: SparkSession, data_dir: str, output: str | None = None, loop: bool = False) -> DataFrame:
-    """The records of the snapshot store that continuous collection fills."""
-    arrivals = _Arrivals(spark, data_dir, output, loop)
-    return keep_collecting(arrivals.stream("polls", schemas.POLLS), arrivals, **arrivals.schedule)
-
-
-def stream_county_hour(spark: SparkSession, data_dir: str, output: str | None = None, loop: bool = False) -> DataFrame:
-    """The live label table, in which late records have corrected their hours."""
-    arrivals = _Arrivals(spark, data_dir, output, loop)
-    return keep_labels(arrivals.snapshot_stream(), arrivals.counties(), **arrivals.schedule)
-
-
-def stream_provisional_labels(
-    spark: SparkSession, data_dir: str, output: str | None = None, loop: bool = False
+def stream_gap_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    loop: bool = False,
+    batch_megabytes: float = BATCH_MEGABYTES,
+    n_buckets: int = KEY_BUCKETS,
 ) -> DataFrame:
-    """The append-only labels of the hours that ended at least two hours before the newest record.
-
-    Stored history is in no particular order, so it is replayed as one batch and none of it is late.
-    """
-    arrivals = _Arrivals(spark, data_dir, output, loop, n_replayed_batches=1)
-    return keep_provisional_labels(arrivals.snapshot_stream(), arrivals.counties(), **arrivals.schedule)
-
-
-def stream_closed_hours(spark: SparkSession, data_dir: str, output: str | None = None, loop: bool = False) -> DataFrame:
-    """The labels of the records that landed by their hour's deadline, with the number that came later."""
-    arrivals = _Arrivals(spark, data_dir, output, loop)
-    listing_path = arrivals.path("snapshot_files")
-    return keep_closed_hours(arrivals.snapshot_stream(), arrivals.counties(), listing_path, **arrivals.schedule)
-
-
-def stream_crosscheck(spark: SparkSession, data_dir: str, output: str | None = None, loop: bool = False) -> DataFrame:
-    """Each county's live figures of agreement with the reference series."""
-    arrivals = _Arrivals(spark, data_dir, output, loop)
-    releases = arrivals.stream("reference_series", schemas.REFERENCE_SERIES)
-    return keep_crosscheck(arrivals.snapshot_stream(), releases, arrivals.counties(), **arrivals.schedule)
-
-
-def stream_gap_alerts(spark: SparkSession, data_dir: str, output: str | None = None, loop: bool = False) -> DataFrame:
     """The missed-pass alerts that no late file has resolved."""
-    arrivals = _Arrivals(spark, data_dir, output, loop)
-    return keep_gap_alerts(arrivals.stream("snapshot_files", schemas.SNAPSHOT_FILES), **arrivals.schedule)
+    arrivals = Arrivals(spark, data_dir, output, loop, batch_megabytes)
+    table = GapAlerts(spark, arrivals.output, n_buckets)
+    arrivals.run(table, arrivals.listing_feed())
+    return table.read()
 
 
 def stream_utility_status(
-    spark: SparkSession, data_dir: str, output: str | None = None, loop: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    loop: bool = False,
+    batch_megabytes: float = BATCH_MEGABYTES,
+    n_buckets: int = KEY_BUCKETS,
 ) -> DataFrame:
     """Each utility's latest report, marking the utilities that have gone silent."""
-    arrivals = _Arrivals(spark, data_dir, output, loop)
-    return keep_status_board(arrivals.snapshot_stream(), **arrivals.schedule)
+    arrivals = Arrivals(spark, data_dir, output, loop, batch_megabytes)
+    table = StatusBoard(spark, arrivals.output, n_buckets=n_buckets)
+    arrivals.run(table, arrivals.snapshot_feed())
+    return table.read()
 
 
 def stream_outage_lifecycles(
-    spark: SparkSession, data_dir: str, output: str | None = None, loop: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    loop: bool = False,
+    batch_megabytes: float = BATCH_MEGABYTES,
 ) -> DataFrame:
     """The live table of single outages, marking those that are still open."""
-    arrivals = _Arrivals(spark, data_dir, output, loop)
-    return keep_outages(arrivals.snapshot_stream(), **arrivals.schedule)
+    arrivals = Arrivals(spark, data_dir, output, loop, batch_megabytes)
+    table = LiveOutages(spark, arrivals.output)
+    arrivals.run(table, arrivals.snapshot_feed())
+    return table.read()
 
 
 def stream_registry_history(
-    spark: SparkSession, data_dir: str, output: str | None = None, loop: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    loop: bool = False,
+    batch_megabytes: float = BATCH_MEGABYTES,
+    n_buckets: int = KEY_BUCKETS,
 ) -> DataFrame:
     """Every version of each registry entry, with the time for which it was valid."""
-    arrivals = _Arrivals(spark, data_dir, output, loop)
-    edits = arrivals.stream("registry_edits", schemas.REGISTRY_EDITS)
-    return keep_registry_history(edits, arrivals.registry(), **arrivals.schedule).select(
+    arrivals = Arrivals(spark, data_dir, output, loop, batch_megabytes)
+    table = RegistryHistory(spark, arrivals.output, n_buckets)
+    if not runner.has_started(spark, arrivals.output):
+        table.start_from(arrivals.registry())
+    arrivals.run(table, arrivals.feed("registry_edits", schemas.REGISTRY_EDITS))
+    return table.read().select(
         "utility_id", "version_no", "edit_id", "valid_from", "valid_to", "platform", "enabled", "customers_served"
     )

@@ -17,7 +17,7 @@ log = logging.getLogger(__name__)
 def triage_urls(spark: SparkSession, registry_path: str, probes_path: str, output: str, limit: int = 0) -> DataFrame:
     """Write ``worklist.csv`` for a registry or its top entries, in work order, and return it as written."""
     registry = read_registry(spark, registry_path)
-    probes = files.spread(files.read_table(spark, probes_path, schemas.MAP_PAGES, "page probes"), "probe_id")
+    probes = files.read_table(spark, probes_path, schemas.MAP_PAGES, "page probes")
     path = f"{output}/worklist.csv"
     write_csv(triage.worklist(registry, pages.classify(probes), limit), path, "work_order")
     worklist = read_csv(spark, path, triage.WORKLIST)

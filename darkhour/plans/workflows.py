@@ -7,32 +7,41 @@ from pyspark.sql import functions as F
 
 from darkhour.concurrency import concurrently
 from darkhour.errors import InputError
-from darkhour.operators import collection, labels, records
-from darkhour.operators.rows import look_up
+from darkhour.operators import cadence, collection, crosscheck, forecast, labels, placement, records, recovery
 from darkhour.operators.spatial import CountyIndex
 from darkhour.plans.collection import collect
 from darkhour.plans.crosscheck import crosscheck_labels
+from darkhour.plans.inputs import Inputs
 from darkhour.plans.labels import write_labels
 from darkhour.plans.registry import edited_registry
-from darkhour.sources import files
+from darkhour.sources import files, schemas
 from darkhour.sources.boundaries import read_counties
-from darkhour.sources.scratch import checkpointed, run_folder
-from darkhour.sources.snapshots import read_snapshots, spread_visits
+from darkhour.sources.scratch import checkpointed, measured, run_folder
+from darkhour.sources.snapshot_store import SnapshotStore
+from darkhour.sources.snapshots import read_snapshots
 from darkhour.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
 
 def label_and_check(
-    spark: SparkSession, snapshots_path: str, boundaries_path: str, series_path: str, output: str
+    spark: SparkSession,
+    snapshots_path: str,
+    boundaries_path: str,
+    series_path: str,
+    output: str,
+    start: str | None = None,
+    end: str | None = None,
 ) -> DataFrame:
     """Write ``labels`` and county ``coverage``, cross-check the labels as written, and return a run report.
 
-    A cross-check that can't run is logged and leaves its figures null; the labels stay in place.
+    Start and end (UTC, inclusive) limit the records. A cross-check that can't run is logged and leaves
+    its figures null; the labels stay in place.
     """
-    snapshots = spread_visits(read_snapshots(spark, snapshots_path))
+    wanted = records.in_window(read_snapshots(spark, snapshots_path), start, end)
+    wanted, loaded = measured(wanted, n_loaded="count(observed_at)")
     counties = read_counties(spark, boundaries_path)
-    run = write_labels(records.with_typed_time(snapshots), CountyIndex(counties), output)
+    run = write_labels(wanted, CountyIndex(counties), output)
 
     def cross_check() -> dict:
         try:
@@ -41,15 +50,14 @@ def label_and_check(
             log.warning("The cross-check was skipped. %s", error)
             return {}
 
-    agreement, coverage, n_loaded = concurrently(
+    agreement, coverage = concurrently(
         spark,
         cross_check,
         lambda: files.store_table(labels.county_coverage(run.table, counties), f"{output}/coverage"),
-        records.readable_records(snapshots).count,
     )
     log.info("Cross-check: %s", agreement)
     return coverage.select(
-        F.lit(n_loaded).cast("bigint").alias("n_loaded"),
+        F.lit(loaded.get["n_loaded"]).cast("bigint").alias("n_loaded"),
         F.lit(run.counts.n_placed).cast("bigint").alias("n_placed"),
         F.lit(run.n_labels).cast("bigint").alias("n_labels"),
         F.lit(run.positive_rate).alias("positive_rate"),
@@ -59,21 +67,120 @@ def label_and_check(
     )
 
 
+def label_and_score(
+    spark: SparkSession, data_dir: str, output: str, start: str | None = None, end: str | None = None
+) -> DataFrame:
+    """Write ``labels`` and ``coverage``, then a ``scorecard`` of each state's agreement and forecast skill.
+
+    Start and end (UTC, inclusive) limit the records. If the cross-check or the scoring can't run, that is
+    logged and the scorecard lacks those figures; the labels stay in place.
+    """
+    inputs = Inputs(spark, data_dir)
+    wanted = records.in_window(inputs.snapshots(), start, end)
+    run = write_labels(wanted, inputs.index, output, apart_by=["collector_id"])
+    files.overwrite(labels.county_coverage(run.table, inputs.counties()), f"{output}/coverage")
+    try:
+        series = inputs.reference_series()
+    except InputError as error:
+        log.warning("The cross-check was skipped. %s", error)
+        series = files.empty_table(spark, schemas.REFERENCE_SERIES)
+    try:
+        forecasts, listing = inputs.forecasts(), inputs.snapshot_files()
+    except InputError as error:
+        log.warning("The forecast was not scored. %s", error)
+        forecasts, listing = (files.empty_table(spark, kind) for kind in (schemas.FORECASTS, schemas.SNAPSHOT_FILES))
+
+    ratios = crosscheck.county_ratios(crosscheck.pair(run.table, series))
+    counties = checkpointed(run.table.select("fips").distinct().join(ratios, "fips", "left"))
+    dense = labels.densify(run.table, run.peaks.select("fips", "collector_id").distinct(), cadence.passes(listing))
+    card, found = measured(
+        forecast.scorecard(counties, forecast.standing(forecasts), dense),
+        has_pairs="count(flag_agreement) > 0",
+        has_cases="max(n_cases) > 0",
+    )
+    card = files.store_table(card, f"{output}/scorecard")
+    if not all(found.get.values()):
+        log.warning("The scorecard is incomplete: %s", found.get)
+    return card
+
+
+def _collect_beside_index(
+    spark: SparkSession, landing_dir: str, output: str, registry_path: str | None, boundaries_path: str | None
+) -> tuple[SnapshotStore, CountyIndex]:
+    counties = read_counties(spark, boundaries_path or Tables(spark, landing_dir).path("counties"))
+    store = SnapshotStore(spark, f"{output}/snapshots")
+    _, index = concurrently(
+        spark,
+        lambda: collect(spark, landing_dir, store.folder, registry_path, boundaries_path),
+        lambda: CountyIndex(counties),
+    )
+    return store, index
+
+
 def collect_and_label(
     spark: SparkSession,
     landing_dir: str,
     output: str,
     registry_path: str | None = None,
     boundaries_path: str | None = None,
+    crosswalk_path: str | None = None,
 ) -> DataFrame:
-    """Go from landed responses to ``snapshots`` and on to ``labels``. A restart skips what is already stored."""
-    counties = read_counties(spark, boundaries_path or Tables(spark, landing_dir).path("counties"))
-    stored, index = concurrently(
-        spark,
-        lambda: collect(spark, landing_dir, f"{output}/snapshots", registry_path, boundaries_path),
-        lambda: CountyIndex(counties),
-    )
-    return write_labels(stored, index, output).table
+    """Go from landed responses to ``snapshots`` and on to ``labels``. A restart skips what is already stored.
+
+    With a crosswalk, outages that are reported as areas count too: in the counties listed for their area
+    label, or else in the county around the centre of their outline. The rest is listed in ``unplaced``.
+    """
+    store, index = _collect_beside_index(spark, landing_dir, output, registry_path, boundaries_path)
+    if not crosswalk_path:
+        return write_labels(store.records(), index, output).table
+
+    crosswalk = files.read_table(spark, crosswalk_path, schemas.AREA_CROSSWALK, "area crosswalk")
+    peaks = checkpointed(recovery.area_peaks(placement.classify(store.read("records"), index), crosswalk, index))
+    unplaced = peaks.where("fips IS NULL").groupBy("utility_id", "placed_by", "area_key")
+    unplaced = unplaced.agg(F.sum("n_records").alias("n_records"), F.max("customers_out").alias("peak_customers"))
+    unplaced, lost = measured(unplaced, n_records="coalesce(sum(n_records), 0)")
+    files.overwrite(unplaced, f"{output}/unplaced")
+    log.info("%d records still have no county; see %s/unplaced.", lost.get["n_records"], output)
+
+    ways = {f"n_{way}_records": F.expr(f"IF(placed_by = '{way}', n_records, 0)") for way in ("crosswalk", "outline")}
+    sums = [F.sum(name).alias(name) for name in ways]
+    placed = labels.utility_peaks(peaks.where("fips IS NOT NULL").withColumns(ways), *sums)
+    return files.store_table(labels.labels_from_peaks(placed, *sums), f"{output}/labels")
+
+
+def collect_and_densify(
+    spark: SparkSession,
+    landing_dir: str,
+    output: str,
+    registry_path: str | None = None,
+    boundaries_path: str | None = None,
+) -> DataFrame:
+    """Go from landed responses to ``snapshots``, ``labels`` and gap-free ``dense_labels``.
+
+    The stored outcomes of the polls tell an hour without outages from one in which a source failed. The
+    store's passes are listed in ``snapshot_files.parquet``.
+    """
+    store, index = _collect_beside_index(spark, landing_dir, output, registry_path, boundaries_path)
+    files.overwrite(store.listing(), f"{output}/snapshot_files.parquet")
+    run = write_labels(store.records(), index, output)
+    serving = run.peaks.select("fips", "utility_id").distinct()
+    return files.store_table(labels.densify_by_polls(run.table, serving, store.read("polls")), f"{output}/dense_labels")
+
+
+def snapshots_to_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state, how well the labels cover it and how well the forecast does in its well-covered counties."""
+    return label_and_score(spark, data_dir, run_folder(spark, "scorecard"))
+
+
+def area_feature_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels of the landed responses, in which outages that are reported as areas count too."""
+    crosswalk_path = Tables(spark, data_dir).path("area_crosswalk")
+    return collect_and_label(spark, data_dir, run_folder(spark, "area-labels"), crosswalk_path=crosswalk_path)
+
+
+def payloads_to_dense_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gap-free hourly labels of the landed responses, in which a failed source isn't read as no outage."""
+    return collect_and_densify(spark, data_dir, run_folder(spark, "dense-labels"))
 
 
 def aggregate_and_verify(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,9 +201,7 @@ def register_and_collect(spark: SparkSession, data_dir: str) -> DataFrame:
     edited = tables.registry_edits().select("utility_id").distinct()
 
     def collect_before() -> DataFrame:
-        """Only an edited utility can differ between the two registries, so only these are collected twice."""
-        polls = look_up(tables.polls(), edited, "utility_id", "semi")
-        run = collection.Collection(polls, tables.read, tables.registry())
+        run = collection.Collection(tables.polls(), tables.responses, tables.registry())
         return checkpointed(collection.yields(run.records(tables.counties())))
 
     def collect_after() -> DataFrame:

@@ -15,3 +15,10 @@ COUNTY_TAG = "FIPS:"
 LOOP_MINUTES = 15
 PASS_INTERVAL_MINUTES = 60
 GAP_TOLERANCE = 0.5
+
+# Live tables that are looked up by utility or collector are split into this many partitions unless a job
+# is told otherwise. A batch rewrites the partitions of its keys, so a large table wants many more.
+KEY_BUCKETS = 16
+
+# A batch of a continuous job reads at most this much of each landing folder.
+BATCH_MEGABYTES = 8192.0

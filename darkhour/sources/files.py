@@ -1,6 +1,7 @@
 """Paths on whatever file system the session can reach, and plain Parquet reads and writes."""
 
 from bisect import bisect_left
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,10 +14,9 @@ def resolve(spark: SparkSession, path: str) -> tuple:
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
-def count_matches(spark: SparkSession, pattern: str) -> int:
-    """How many files and folders a path or glob pattern names."""
-    file_system, hadoop_path = resolve(spark, pattern)
-    return len(file_system.globStatus(hadoop_path) or ())
+def any_of(values: Iterable) -> str:
+    """A glob pattern for one of the given names."""
+    return "{" + ",".join(map(str, values)) + "}"
 
 
 def matching_names(spark: SparkSession, pattern: str) -> list[str]:
@@ -27,13 +27,25 @@ def matching_names(spark: SparkSession, pattern: str) -> list[str]:
 
 def exists(spark: SparkSession, pattern: str) -> bool:
     """Whether a path or glob pattern names anything."""
-    return count_matches(spark, pattern) > 0
+    file_system, hadoop_path = resolve(spark, pattern)
+    return bool(file_system.globStatus(hadoop_path))
+
+
+def n_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all the files below a folder."""
+    file_system, hadoop_path = resolve(spark, path)
+    return file_system.getContentSummary(hadoop_path).getLength()
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path names a single file."""
+    file_system, hadoop_path = resolve(spark, path)
+    return file_system.isFile(hadoop_path)
 
 
 def holds_data(spark: SparkSession, path: str) -> bool:
     """Whether the path is a file, or a folder with Parquet files or partitions in it."""
-    file_system, hadoop_path = resolve(spark, path)
-    return file_system.isFile(hadoop_path) or exists(spark, f"{path}/{{*.parquet,part-*,*=*}}")
+    return is_file(spark, path) or exists(spark, f"{path}/{{*.parquet,part-*,*=*}}")
 
 
 def require(spark: SparkSession, path: str, what: str) -> str:
@@ -44,9 +56,11 @@ def require(spark: SparkSession, path: str, what: str) -> str:
 
 
 def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file."""
+    """Create a marker file. It holds a line break, because a stream would not notice an empty file."""
     file_system, hadoop_path = resolve(spark, path)
-    file_system.create(hadoop_path).close()
+    marker = file_system.create(hadoop_path)
+    marker.write(b"\n")
+    marker.close()
 
 
 def last_commit(spark: SparkSession, folder: str) -> int:
@@ -84,15 +98,6 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path) if exists(spark, path) else empty_table(spark, schema)
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Deal a scan with far fewer splits than cores out to all of them; leave a large scan as it is.
-
-    Snapshots and responses compress so well that one small file can hold seconds of parsing.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
-
-
 def overwrite(frame: DataFrame, path: str, *partition_by: str) -> None:
     """Replace a Parquet table as a whole."""
     writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")

@@ -6,15 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from darkhour.concurrency import concurrently
+from darkhour.errors import InputError
 from darkhour.sources import files
 from darkhour.sources.scratch import checkpointed_with
 
 
-def bucket_of(key: str, n_buckets: int) -> Column:
-    """A partition value for tables that are looked up by key rather than by date."""
-    return F.pmod(F.hash(key), F.lit(n_buckets))
-
-
 class PartitionedTable:
     """A plain partitioned Parquet table, which any Spark job can read. One writer runs at a time."""
 
@@ -27,7 +23,7 @@ class PartitionedTable:
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """All rows, or those of some partitions. A table that was never written is empty."""
-        values = "*" if partitions is None else "{" + ",".join(map(str, partitions)) + "}"
+        values = "*" if partitions is None else files.any_of(partitions)
         pattern = f"{self.path}/{self.partition}={values}"
         if not files.exists(self.spark, pattern):
             return files.empty_table(self.spark, self.schema)
@@ -43,6 +39,21 @@ class PartitionedTable:
         for value in partitions:
             files.overwrite(nothing, f"{self.path}/{self.partition}={value}")
 
+    def clear_vacated(self, partitions: Iterable, contents: DataFrame) -> None:
+        """Clear those of the partitions for which their new contents have no rows, as ``replace`` can't."""
+        filled = contents.selectExpr(f"collect_set(STRING({self.partition}))").first()[0]
+        self.clear(set(map(str, partitions)) - set(filled))
+
+    def bucket_of(self, key: str, n_buckets: int) -> Column:
+        """The partition value for a table that is looked up by key. The first use fixes the number of buckets."""
+        marker = f"_buckets-{n_buckets}"
+        found = files.matching_names(self.spark, f"{self.path}/_buckets-*")
+        if not found:
+            files.touch(self.spark, f"{self.path}/{marker}")
+        elif found != [marker]:
+            raise InputError(f"{self.path} has {found[0].partition('-')[2]} buckets, and their number can't change.")
+        return F.pmod(F.hash(key), F.lit(n_buckets))
+
     def touched_by(self, rows: DataFrame) -> tuple[DataFrame, list]:
         """Compute a batch's rows once, and learn on the way which partitions they fall in."""
         rows, seen = checkpointed_with(rows, partitions=f"collect_set({self.partition})")

@@ -5,6 +5,8 @@ OUTAGE_RECORDS = """
     area_name STRING, source_platform STRING, raw_id STRING, collector_id BIGINT, file_name STRING
 """
 
+STANDBY_RECORDS = OUTAGE_RECORDS
+
 LOADED_RECORDS = OUTAGE_RECORDS.replace("observed_at STRING", "observed_at TIMESTAMP") + ", dt DATE"
 
 SNAPSHOT_FILES = "collector_id BIGINT, file_name STRING, landed_at TIMESTAMP"
@@ -67,6 +69,8 @@ MAP_PAGES = """
 
 LABELS = "fips STRING, time_block TIMESTAMP, customers_out BIGINT, outage_flag INT"
 
-FORECASTS = "fips STRING, time_block TIMESTAMP, lead_hours INT, forecast_flag INT"
+FORECASTS = """
+    forecast_id BIGINT, fips STRING, time_block TIMESTAMP, lead_hours INT, forecast_flag INT, probability DOUBLE
+"""
 
 UNRESOLVED_NAMES = "poll_id BIGINT, utility_id STRING, n_unresolved BIGINT, customers_lost BIGINT, county_texts STRING"

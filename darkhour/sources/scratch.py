@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from darkhour.errors import InputError
 from darkhour.sources import files
 
+_PROCESS = uuid.uuid4().hex
 _disposable_folder: ContextVar[str | None] = ContextVar("disposable_folder", default=None)
 
 
@@ -22,17 +23,30 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise InputError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-        folder = tempfile.mkdtemp(prefix="darkhour-")
+        folder = _removed_at_exit(spark, tempfile.mkdtemp(prefix="darkhour-"))
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
+def _removed_at_exit(spark: SparkSession, own_folder: str) -> str:
+    file_system, path = files.resolve(spark, own_folder)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return own_folder
+
+
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A new path in the shared folder that no other run uses."""
     return f"{shared_folder(spark)}/darkhour/{purpose}-{uuid.uuid4().hex}"
 
 
+def temporary_path(spark: SparkSession) -> str:
+    """A new path that is removed at the end of the enclosing ``disposable_tables``, or else of the application."""
+    folder = _disposable_folder.get() or _removed_at_exit(spark, f"{shared_folder(spark)}/darkhour/tables-{_PROCESS}")
+    return f"{folder}/{uuid.uuid4().hex}"
+
+
 def checkpointed(frame: DataFrame) -> DataFrame:
     """Compute a frame once for several readers that each need most of its columns."""
     shared_folder(frame.sparkSession)
@@ -40,9 +54,8 @@ def checkpointed(frame: DataFrame) -> DataFrame:
 
 
 def written(frame: DataFrame) -> DataFrame:
-    """Compute a frame once as Parquet, so that each reader scans only its own columns and rows."""
-    folder = _disposable_folder.get()
-    path = f"{folder}/{uuid.uuid4().hex}" if folder else run_folder(frame.sparkSession, "table")
+    """Compute a frame once as a temporary Parquet table, so that each reader scans only its own columns and rows."""
+    path = temporary_path(frame.sparkSession)
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 

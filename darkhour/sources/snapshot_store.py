@@ -1,5 +1,8 @@
 """The append-only store that collection fills."""
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,65 +11,91 @@ from darkhour.sources import files, schemas
 
 
 class SnapshotStore:
-    """Four Parquet tables that grow together, one numbered load at a time.
+    """Parquet tables that grow together, one numbered load at a time.
 
     * ``records``: the normalized outage records.
     * ``polls``: every poll's outcome, with the reason and the raw response of those that failed.
     * ``unresolved``: county names that a feed used and that match no county.
-    * ``passes``: every pass with its counts, also a pass without records.
+    * ``passes``: what each load adds to the counts of a pass, also of a pass without records.
+    * ``revised``: the polls that a load collected again. Readers no longer see their earlier rows.
 
     A load is invisible until it is committed. After a stop, the next run takes the same number and
-    writes over what was left, so nothing is ever stored twice. One writer runs at a time.
+    writes over what was left, so nothing is ever stored twice. One writer runs at a time. Loads are
+    indexed by the UTC dates of their polls, so a reader of some dates never lists the others.
     """
 
     SCHEMAS = {
         "records": """
             collector_id BIGINT, pass_at TIMESTAMP, utility_id STRING, observed_at TIMESTAMP,
             customers_out BIGINT, latitude DOUBLE, longitude DOUBLE, area_name STRING,
-            source_platform STRING, raw_id STRING
+            source_platform STRING, raw_id STRING, poll_id BIGINT, outline_centre STRUCT<x: DOUBLE, y: DOUBLE>
         """,
         "polls": """
             poll_id BIGINT, collector_id BIGINT, pass_at TIMESTAMP, utility_id STRING,
-            observed_at TIMESTAMP, outcome STRING, reason STRING, raw_response STRING
+            observed_at TIMESTAMP, outcome STRING, reason STRING, raw_response STRING, n_responses BIGINT
         """,
         "unresolved": schemas.UNRESOLVED_NAMES,
         "passes": """
             collector_id BIGINT, pass_at TIMESTAMP, n_ok BIGINT, n_failed BIGINT, n_skipped BIGINT,
             n_records BIGINT, customers_out BIGINT
         """,
+        "revised": "poll_id BIGINT, earlier_load BIGINT",
     }
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self.commits_path = f"{folder}/_commits"
 
     def last_load(self) -> int:
         """The number of the newest committed load, 0 for an empty store."""
         return files.last_commit(self.spark, self.folder)
 
-    def read(self, table: str) -> DataFrame:
-        """The committed rows of one of the four tables."""
-        rows = self._loads(table).drop("load")
+    def loads_of(self, dates: Iterable[date]) -> set[int]:
+        """The loads that hold polls made on the given UTC dates."""
+        return set(map(int, files.matching_names(self.spark, f"{self.folder}/_dates/dt={files.any_of(dates)}/*")))
+
+    def read(self, table: str, loads: Iterable[int] | None = None) -> DataFrame:
+        """A table as it stands, over all committed loads or over some."""
         if table != "passes":
-            return rows
-        # A pass whose polls landed at different times has a share in several loads.
-        return rows.groupBy("collector_id", "pass_at").agg(*(F.sum(name).alias(name) for name in rows.columns[2:]))
+            return self.standing(table, loads).drop("load")
+        shares = self._loads(table, loads).drop("load")
+        return shares.groupBy(*shares.columns[:2]).agg(*(F.try_sum(name).alias(name) for name in shares.columns[2:]))
+
+    def standing(self, table: str, loads: Iterable[int] | None = None) -> DataFrame:
+        """The rows of the polls' latest collection, with the ``load`` that they are in."""
+        rows = self._loads(table, loads)
+        revised = self._loads("revised", loads).selectExpr("poll_id", "earlier_load AS load")
+        return rows.join(revised, ["poll_id", "load"], "anti").select(*rows.columns)
+
+    def records(self, loads: Iterable[int] | None = None) -> DataFrame:
+        """The records, without the columns that only revisions and area placement need."""
+        return self.read("records", loads).drop("poll_id", "outline_centre")
+
+    def snapshots(self, loads: Iterable[int] | None = None) -> DataFrame:
+        """The records in the form of snapshot rows, each pass counting as one file."""
+        return self.records(loads).withColumn("file_name", snapshot_name("pass_at")).drop("pass_at")
 
-    def snapshots(self) -> DataFrame:
-        """The records in the form of snapshot rows. What a pass adds in one load counts as one file."""
-        file_name = F.format_string("%09d/%s", "load", snapshot_name("pass_at"))
-        return self._loads("records").withColumn("file_name", file_name).drop("load", "pass_at")
+    def listing(self, loads: Iterable[int] | None = None) -> DataFrame:
+        """The passes in the form of a folder listing, those without records too. Each is dated by its stamp."""
+        passes = self.read("passes", loads).withColumn("file_name", snapshot_name("pass_at"))
+        return passes.selectExpr("collector_id", "file_name", "pass_at AS landed_at")
 
-    def _loads(self, table: str) -> DataFrame:
-        committed = f"load <= {self.last_load()}"
-        schema = f"{self.SCHEMAS[table]}, load BIGINT"
-        return files.read_or_empty(self.spark, f"{self.folder}/{table}", schema).where(committed)
+    def _loads(self, table: str, loads: Iterable[int] | None) -> DataFrame:
+        schema, path = f"{self.SCHEMAS[table]}, load BIGINT", f"{self.folder}/{table}"
+        pattern = path if loads is None else f"{path}/load={files.any_of(loads)}"
+        if not files.exists(self.spark, pattern):
+            return files.empty_table(self.spark, schema)
+        rows = self.spark.read.schema(schema).option("basePath", path).parquet(pattern)
+        return rows.where(f"load <= {self.last_load()}")
 
     def write(self, table: str, load: int, rows: DataFrame) -> DataFrame:
         """Write one table's share of a load that isn't committed yet, and return it as written."""
         columns = files.empty_table(self.spark, self.SCHEMAS[table]).columns
         return files.store_table(rows.select(*columns), f"{self.folder}/{table}/load={load}")
 
-    def commit(self, load: int) -> None:
-        """Show a load to readers, in all four tables at once."""
+    def commit(self, load: int, dates: Iterable[date]) -> None:
+        """Index a load under the dates of its polls and show it to readers, in all tables at once."""
+        for day in dates:
+            files.touch(self.spark, f"{self.folder}/_dates/dt={day}/{load}")
         files.commit(self.spark, self.folder, load)

@@ -1,8 +1,9 @@
 """Raw snapshots, one Parquet file per collection pass, and listings of their folders."""
 
+from collections.abc import Sequence
 from pathlib import PurePosixPath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from darkhour.errors import InputError
@@ -31,8 +32,8 @@ def accepting_untyped_columns(spark: SparkSession) -> SparkSession:
     return lenient
 
 
-def read_snapshots(spark: SparkSession, path: str, collector_id: int = 0) -> DataFrame:
-    """All outage records at a path.
+def read_snapshots(spark: SparkSession, path: str, collector_id: int = 0, only: Sequence[str] = ()) -> DataFrame:
+    """All outage records at a path, or ``only`` those in some of its ``snapshot_data_files``.
 
     Raw snapshots have their times as text. They come as one file, as one collector's folder (other
     files in it are ignored), or as a table that unites several collectors. A snapshot store and a
@@ -40,15 +41,36 @@ def read_snapshots(spark: SparkSession, path: str, collector_id: int = 0) -> Dat
     """
     store = SnapshotStore(spark, path)
     if store.last_load():
-        return store.snapshots()
+        return store.snapshots([int(PurePosixPath(marker).name) for marker in only] or None)
+
+    def read(reader: DataFrameReader, root: str) -> DataFrame:
+        if not only or files.is_file(spark, root):
+            return reader.parquet(root)
+        return reader.option("basePath", root).parquet(*only)
+
     if files.exists(spark, f"{path}/state=loaded"):
-        return spark.read.schema(schemas.LOADED_RECORDS).parquet(f"{path}/state=loaded")
+        return read(spark.read.schema(schemas.LOADED_RECORDS), f"{path}/state=loaded")
     if not files.holds_data(spark, path):
         raise InputError(f"No snapshots found at {path}. Run a collection pass first.")
     if PurePosixPath(path).match(SNAPSHOT_GLOB) or is_snapshot_folder(spark, path):
         reader = accepting_untyped_columns(spark).read.schema(schemas.OUTAGE_RECORDS)
-        return with_origin(reader.parquet(path, pathGlobFilter=SNAPSHOT_GLOB), collector_id)
-    return spark.read.schema(schemas.OUTAGE_RECORDS).parquet(path)
+        return with_origin(read(reader.option("pathGlobFilter", SNAPSHOT_GLOB), path), collector_id)
+    return read(spark.read.schema(schemas.OUTAGE_RECORDS), path)
+
+
+def snapshot_data_files(spark: SparkSession, path: str) -> DataFrame:
+    """The (path, modified_at) of the files with the records at a path; for a store, of its loads' commit markers."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    store = SnapshotStore(spark, path)
+    if store.last_load():
+        path = store.commits_path
+    elif files.exists(spark, f"{path}/state=loaded"):
+        path = f"{path}/state=loaded"
+    elif not files.holds_data(spark, path):
+        raise InputError(f"No snapshots found at {path}. Run a collection pass first.")
+    elif is_snapshot_folder(spark, path):
+        reader = reader.option("pathGlobFilter", SNAPSHOT_GLOB)
+    return reader.load(path).selectExpr("path", "modificationTime AS modified_at")
 
 
 def with_origin(snapshot_files: DataFrame, collector_id: int = 0) -> DataFrame:
@@ -58,11 +80,6 @@ def with_origin(snapshot_files: DataFrame, collector_id: int = 0) -> DataFrame:
     )
 
 
-def spread_visits(snapshots: DataFrame) -> DataFrame:
-    """Give a small scan of snapshots to all cores, keeping the rows of a visit together."""
-    return files.spread(snapshots, "observed_at")
-
-
 def list_snapshot_folder(spark: SparkSession, folder: str, collector_id: int = 0) -> DataFrame:
     """One row per file in a collector's folder. No file is opened, so passes without records count."""
     listing = spark.read.format("binaryFile").load(files.require(spark, folder, "snapshot folder"))

@@ -7,6 +7,7 @@ from darkhour.sources import files, schemas
 from darkhour.sources.boundaries import read_counties
 from darkhour.sources.registry_files import read_registry, read_roster
 from darkhour.sources.series import read_reference_series
+from darkhour.sources.snapshot_store import SnapshotStore
 from darkhour.sources.snapshots import read_snapshots
 
 
@@ -25,13 +26,26 @@ class Tables:
         """Any table of the folder, with a declared schema."""
         return files.read_table(self.spark, self.path(name), schema, f"table {name}")
 
+    def responses(self, name: str, schema: str) -> DataFrame:
+        """A platform's response table. It is empty where nothing has landed, as for a platform that isn't used."""
+        return files.read_or_empty(self.spark, self.path(name), schema)
+
     def snapshots(self) -> DataFrame:
         """The raw records of all snapshots written so far."""
         return read_snapshots(self.spark, self.path("outage_records"))
 
     def snapshot_files(self) -> DataFrame:
-        """The listing of every collector's snapshot folder."""
-        return self.read("snapshot_files", schemas.SNAPSHOT_FILES)
+        """The listing of every collector's snapshot folder, or of the passes of a snapshot store."""
+        store = SnapshotStore(self.spark, self.path("outage_records"))
+        return store.listing() if store.last_load() else self.read("snapshot_files", schemas.SNAPSHOT_FILES)
+
+    def standby_snapshots(self) -> DataFrame:
+        """The raw records of the standby collectors."""
+        return read_snapshots(self.spark, self.path("standby_records"))
+
+    def forecasts(self) -> DataFrame:
+        """Every row that the forecast model has produced."""
+        return self.read("forecasts", schemas.FORECASTS)
 
     def counties(self) -> DataFrame:
         """The county boundaries."""
@@ -47,7 +61,7 @@ class Tables:
 
     def polls(self) -> DataFrame:
         """One row per landed visit to a utility."""
-        return files.spread(self.read("polls", schemas.POLLS), "poll_id")
+        return self.read("polls", schemas.POLLS)
 
     def tile_payloads(self) -> DataFrame:
         """The landed tile responses of tiled maps."""
@@ -71,4 +85,4 @@ class Tables:
 
     def map_pages(self) -> DataFrame:
         """The landed probes of map URLs."""
-        return files.spread(self.read("map_pages", schemas.MAP_PAGES), "probe_id")
+        return self.read("map_pages", schemas.MAP_PAGES)

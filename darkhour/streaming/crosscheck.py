@@ -18,12 +18,6 @@ _TALLIES = f"{_COUNTS}, sum_scraped DOUBLE, sum_reference DOUBLE, dt DATE"
 _FIGURES = f"{_COUNTS}, flag_agreement DOUBLE, coverage_ratio DOUBLE"
 
 
-def interleave(snapshots: DataFrame, releases: DataFrame) -> DataFrame:
-    """Both streams as one, so that a single checkpoint and a single writer serve them."""
-    sides = snapshots.selectExpr("struct(*) AS record"), releases.selectExpr("struct(*) AS release")
-    return sides[0].unionByName(sides[1], allowMissingColumns=True)
-
-
 class LiveCrosscheck:
     """Keeps both sides by date. A batch redoes the tallies of the dates that it touches on either side."""
 
@@ -35,12 +29,12 @@ class LiveCrosscheck:
         self.tallies = PartitionedTable(spark, f"{folder}/daily", _TALLIES, "month DATE")
         self.figures_path = f"{folder}/agreement"
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge a batch of the interleaved streams and rewrite the county figures."""
+    def __call__(self, snapshots: DataFrame, release: DataFrame, batch_id: int) -> None:
+        """Merge a batch of each stream and rewrite the county figures."""
         scraped_dates, reported_dates = concurrently(
             self.spark,
-            lambda: self._merge_snapshots(batch.where("record IS NOT NULL").select("record.*"), batch_id),
-            lambda: self._merge_release(batch.where("release IS NOT NULL").select("release.*"), batch_id),
+            lambda: self._merge_snapshots(snapshots, batch_id),
+            lambda: self._merge_release(release, batch_id),
         )
         self.tallies.merge(batch_id, lambda: self._tally_months({*scraped_dates, *reported_dates}))
         totals = self.tallies.read().groupBy("fips").agg(*(F.sum(name).alias(name) for name in crosscheck.TALLIES))

@@ -1,44 +1,42 @@
 """Alerts for missed passes, withdrawn again when a late file fills the gap."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from darkhour.functions.times import MINUTE
 from darkhour.operators import cadence
-from darkhour.settings import GAP_TOLERANCE, PASS_INTERVAL_MINUTES
-from darkhour.sources import files
+from darkhour.settings import KEY_BUCKETS, PASS_INTERVAL_MINUTES
+from darkhour.sources.partitioned_table import PartitionedTable
+from darkhour.sources.scratch import checkpointed
 
+_STRETCHES = "collector_id BIGINT, interval_minutes INT, first_at TIMESTAMP, last_at TIMESTAMP, n_passes BIGINT"
 _ALERTS = "collector_id BIGINT, gap_start TIMESTAMP, gap_end TIMESTAMP, gap_seconds BIGINT, n_missed BIGINT"
 
 
-def unbroken_stretches(
-    listing: DataFrame, interval_minutes: int = PASS_INTERVAL_MINUTES, tolerance: float = GAP_TOLERANCE
-) -> DataFrame:
-    """Each collector's stretches of passes without a gap, as session windows over a stream of listed files.
+class GapAlerts:
+    """Each collector's unbroken ``stretches`` of passes, and the standing ``alerts``: what lies between them.
 
-    Spark's state store holds one row per stretch, not per pass, and merges two stretches when a
-    late file lands between them. Run it in complete mode.
+    A stretch is one row however many passes it has, and a batch touches only the buckets of its collectors.
     """
-    longest_pause = f"{int(interval_minutes * MINUTE * (1 + tolerance))} seconds"
-    return (
-        cadence.passes(listing)
-        .groupBy("collector_id", F.session_window("pass_at", longest_pause))
-        .agg(F.min("pass_at").alias("first_at"), F.max("pass_at").alias("last_at"))
-        .withColumn("interval_minutes", F.lit(interval_minutes))
-    )
 
+    def __init__(self, spark: SparkSession, folder: str, n_buckets: int = KEY_BUCKETS):
+        self.stretches = PartitionedTable(spark, f"{folder}/stretches", _STRETCHES, "bucket INT")
+        self.alerts = PartitionedTable(spark, f"{folder}/alerts", _ALERTS, "bucket INT")
+        self.bucket = self.stretches.bucket_of("collector_id", n_buckets)
 
-class GapAlerts:
-    """The table of standing alerts: what lies between consecutive stretches."""
+    def __call__(self, listing: DataFrame, batch_id: int) -> None:
+        """Merge a batch of listed files, which may start, extend or join stretches."""
+        passes = cadence.as_stretches(cadence.passes(listing), [PASS_INTERVAL_MINUTES])
+        passes, buckets = self.stretches.touched_by(passes.withColumn("bucket", self.bucket))
+
+        def merged() -> DataFrame:
+            return cadence.unbroken(passes.unionByName(self.stretches.read(buckets))).withColumn("bucket", self.bucket)
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.path = f"{folder}/alerts"
+        def update_alerts(stretches: DataFrame) -> None:
+            alerts = checkpointed(cadence.gaps_between(stretches).withColumn("bucket", self.bucket))
+            self.alerts.replace(alerts)
+            self.alerts.clear_vacated(buckets, alerts)
 
-    def __call__(self, stretches: DataFrame, batch_id: int) -> None:
-        """Replace the alerts by those that follow from all stretches known after a batch."""
-        files.overwrite(cadence.gaps_between(stretches), self.path)
+        self.stretches.merge(batch_id, merged, derive=update_alerts)
 
     def read(self) -> DataFrame:
         """The standing alerts."""
-        return files.read_or_empty(self.spark, self.path, _ALERTS)
+        return self.alerts.read().drop("bucket")

@@ -1,14 +1,13 @@
 """Label tables that take in new and late records without rebuilding their history."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from darkhour.concurrency import concurrently
-from darkhour.functions.numbers import outage_flag
 from darkhour.functions.times import HOUR, MICROS, micros_between, utc_date
 from darkhour.operators import labels, placement
 from darkhour.operators.cadence import FILE_KEY
@@ -16,7 +15,7 @@ from darkhour.operators.records import readable_records, with_typed_time
 from darkhour.operators.spatial import CountyIndex
 from darkhour.sources import files, schemas
 from darkhour.sources.partitioned_table import PartitionedTable
-from darkhour.sources.snapshots import spread_visits
+from darkhour.sources.scratch import checkpointed_with
 
 log = logging.getLogger(__name__)
 
@@ -38,11 +37,11 @@ class LabelTable:
 
     def merge(self, step: int | str, new_peaks: DataFrame) -> list:
         """Take in a batch's utility peaks, rewrite the labels of the dates that it touches, and return these."""
-        new_peaks, dates = self.peaks.touched_by(_dated(new_peaks))
+        new_peaks, dates = self.peaks.touched_by(dated(new_peaks))
         self.peaks.merge(
             step,
-            lambda: _dated(labels.utility_peaks(new_peaks.unionByName(self.peaks.read(dates)), *self._sums)),
-            derive=lambda peaks: self.labels.replace(_dated(labels.labels_from_peaks(peaks, *self._sums))),
+            lambda: dated(labels.utility_peaks(new_peaks.unionByName(self.peaks.read(dates)), *self._sums)),
+            derive=lambda peaks: self.labels.replace(dated(labels.labels_from_peaks(peaks, *self._sums))),
         )
         return dates
 
@@ -51,7 +50,8 @@ class LabelTable:
         return self.labels.read().drop("dt")
 
 
-def _dated(hourly: DataFrame) -> DataFrame:
+def dated(hourly: DataFrame) -> DataFrame:
+    """Add ``dt``, the partition of rows with a time_block."""
     return hourly.withColumn("dt", utc_date("time_block"))
 
 
@@ -65,7 +65,7 @@ class LiveLabels:
 
     def __call__(self, snapshots: DataFrame, batch_id: int) -> None:
         """Merge a batch of raw snapshot rows, and store how many of them were left out and why."""
-        peaks, counts = labels.counted_peaks(placement.classify(with_typed_time(spread_visits(snapshots)), self.index))
+        peaks, counts = labels.counted_peaks(placement.classify(with_typed_time(snapshots), self.index))
         self.table.merge(batch_id, peaks)
         log.info("Batch %d: %s", batch_id, counts)
         columns = ", ".join(f"{value}L AS {name}" for name, value in asdict(counts).items())
@@ -76,23 +76,6 @@ class LiveLabels:
         return self.table.read()
 
 
-def watermarked_labels(snapshots: DataFrame, index: CountyIndex, delay_hours: int = 2) -> DataFrame:
-    """A stream that emits each label once, as soon as records that much newer than its hour have been seen.
-
-    Spark keeps only the open hours in its state store and reads nothing back from storage, so this is
-    the quickest and cheapest feed. The price is that a record behind the watermark no longer counts.
-    """
-    placed = placement.place(readable_records(snapshots), index).withWatermark("observed_at", f"{delay_hours} hours")
-    return (
-        placed.groupBy("fips", "utility_id", F.window("observed_at", "1 hour"))
-        .agg(F.max("customers_out").alias("peak"))
-        .groupBy("fips", F.window("window", "1 hour"))
-        .agg(F.sum("peak").alias("customers_out"))
-        .selectExpr("fips", "window.start AS time_block", "customers_out")
-        .withColumn("outage_flag", outage_flag(F.col("customers_out")))
-    )
-
-
 class ClosedHours:
     """Labels that no longer change once their hour's deadline has passed; later records are set aside.
 
@@ -100,23 +83,33 @@ class ClosedHours:
     restart or a backfill publishes the same labels.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, index: CountyIndex, listing_path: str, grace_hours: int = 2):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        index: CountyIndex,
+        listing: Callable[[], DataFrame],
+        grace_hours: int = 2,
+    ):
         self.table = LabelTable(spark, folder, counters=["n_late"])
         self.folder = folder
         self.index = index
-        self.listing_path = listing_path
+        self.listing = listing
         self.deadline_micros = (1 + grace_hours) * HOUR * MICROS
 
     def __call__(self, snapshots: DataFrame, batch_id: int) -> None:
         """Merge a batch's timely records, and write the late ones to the side table."""
-        listing = files.read_table(snapshots.sparkSession, self.listing_path, schemas.SNAPSHOT_FILES, "file listing")
+        records = labels.with_time_block(readable_records(snapshots, strict=True))
+        placed, names = checkpointed_with(
+            placement.place(records, self.index), first="min(file_name)", last="max(file_name)"
+        )
+        # Names sort by time and this bound reaches the file scan, so older listings aren't read.
+        listing = self.listing().where(F.col("file_name").between(F.lit(names["first"]), F.lit(names["last"])))
         in_time = F.coalesce(micros_between("time_block", "landed_at") <= self.deadline_micros, F.lit(False))
-        records = labels.with_time_block(readable_records(spread_visits(snapshots)))
-        judged = records.join(listing, FILE_KEY, "left").withColumn("in_time", in_time)
+        judged = placed.join(listing, FILE_KEY, "left").withColumn("in_time", in_time)
 
-        placed = placement.place(judged, self.index)
-        late = placed.where("NOT in_time").drop("in_time")
-        timely = placed.withColumn("customers_out", F.expr("IF(in_time, customers_out, NULL)"))
+        late = judged.where("NOT in_time").drop("in_time")
+        timely = judged.withColumn("customers_out", F.expr("IF(in_time, customers_out, NULL)"))
         concurrently(
             snapshots.sparkSession,
             lambda: files.overwrite(late, f"{self.folder}/late_records/batch={batch_id}"),

@@ -1,6 +1,7 @@
 """Single outages, tracked from their first sighting until they are no longer seen."""
 
-from datetime import timedelta
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,6 @@ from darkhour.operators.events import ID_REUSE_SECONDS, OUTAGE_KEY, identified
 from darkhour.operators.records import readable_records
 from darkhour.operators.runs import merge_spans
 from darkhour.sources.partitioned_table import PartitionedTable
-from darkhour.sources.scratch import checkpointed_with
 
 _OUTAGES = "utility_id STRING, raw_id STRING, first_at TIMESTAMP, last_at TIMESTAMP, peak_customers BIGINT"
 
@@ -18,8 +18,8 @@ _OUTAGES = "utility_id STRING, raw_id STRING, first_at TIMESTAMP, last_at TIMEST
 class LiveOutages:
     """Outages stored under the date of their last sighting.
 
-    An outage that ended more than the id-reuse pause before a batch's earliest sighting can't be
-    extended by it, so only the dates from there on are read and rewritten.
+    A batch rewrites only the dates of its own sightings and of the stored outages that they continue. To
+    find those, it looks at no date that ended more than the id-reuse pause before its earliest sighting.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -30,17 +30,24 @@ class LiveOutages:
         sightings = readable_records(identified(snapshots)).selectExpr(
             *OUTAGE_KEY, "observed_at AS first_at", "observed_at AS last_at", "customers_out AS peak_customers"
         )
-        spans, seen = checkpointed_with(_merge(sightings), first_date=F.min(utc_date("first_at")))
-        if seen["first_date"] is None:
+        spans, dates = self.table.touched_by(_merge(sightings))
+        if not dates:
             return
-        reach = str(seen["first_date"] - timedelta(days=1))
-        dates = {date for date in self.table.partitions() if date >= reach}
-
-        def clear_vacated(outages: DataFrame) -> None:
-            """A date is left without outages if all of them turned out to last into a later one."""
-            self.table.clear(dates - set(outages.selectExpr("collect_set(STRING(dt))").first()[0]))
+        dates = {*dates, *self._dates_continued_by(spans)}
+        # A date is left without outages if all of them turn out to last into a later one.
+        self.table.merge(
+            batch_id,
+            lambda: _merge(spans.unionByName(self.table.read(dates))),
+            derive=partial(self.table.clear_vacated, dates),
+        )
 
-        self.table.merge(batch_id, lambda: _merge(spans.unionByName(self.table.read(dates))), derive=clear_vacated)
+    def _dates_continued_by(self, spans: DataFrame) -> list[date]:
+        pause = f"INTERVAL {ID_REUSE_SECONDS} SECONDS"
+        reach = spans.selectExpr(*OUTAGE_KEY, f"first_at - {pause} AS since", f"last_at + {pause} AS until")
+        first_date, end = reach.agg(F.min(utc_date("since")), F.max(F.unix_micros("until"))).first()
+        stored = self.table.read(day for day in self.table.partitions() if day >= str(first_date))
+        touched = stored.where(F.col("first_at") <= F.timestamp_micros(F.lit(end))).join(reach, OUTAGE_KEY)
+        return touched.where("first_at <= until AND last_at >= since").agg(F.collect_set("dt")).first()[0]
 
     def read(self) -> DataFrame:
         """All outages. One is open as long as a new sighting could still continue it."""

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from darkhour.operators.records import utc_instant
 from darkhour.operators.registry import ENTRY_COLUMNS, as_history, edit_versions, first_versions
-from darkhour.operators.rows import first_per_key
+from darkhour.operators.rows import first_per_key, look_up
+from darkhour.settings import KEY_BUCKETS
 from darkhour.sources import schemas
-from darkhour.sources.partitioned_table import PartitionedTable, bucket_of
+from darkhour.sources.partitioned_table import PartitionedTable
 
 _HISTORY = f"{schemas.REGISTRY}, version_no BIGINT, edit_id BIGINT, valid_from TIMESTAMP, valid_to TIMESTAMP"
 
@@ -17,10 +18,10 @@ _HISTORY = f"{schemas.REGISTRY}, version_no BIGINT, edit_id BIGINT, valid_from T
 class RegistryHistory:
     """The history and the current registry. The number of buckets is fixed for the life of the tables."""
 
-    def __init__(self, spark: SparkSession, folder: str, n_buckets: int = 8):
+    def __init__(self, spark: SparkSession, folder: str, n_buckets: int = KEY_BUCKETS):
         self.history = PartitionedTable(spark, f"{folder}/history", _HISTORY, "bucket INT")
         self.current = PartitionedTable(spark, f"{folder}/registry", schemas.REGISTRY, "bucket INT")
-        self.n_buckets = n_buckets
+        self.bucket = self.history.bucket_of("utility_id", n_buckets)
 
     def start_from(self, registry: DataFrame) -> None:
         """Take each utility's entry as its first version. Doing so again adds nothing."""
@@ -31,12 +32,14 @@ class RegistryHistory:
         self._merge(batch_id, edit_versions(edits))
 
     def _merge(self, step: int | str, versions: DataFrame) -> None:
-        bucket = bucket_of("utility_id", self.n_buckets)
-        versions, buckets = self.history.touched_by(versions.withColumn("bucket", bucket))
+        versions, buckets = self.history.touched_by(versions.withColumn("bucket", self.bucket))
 
         def merged() -> DataFrame:
-            known = versions.unionByName(self.history.read(buckets).drop("version_no", "valid_to"))
-            return as_history(first_per_key(known, ["utility_id", "edit_id"], "entry_id"))
+            """Only the edited utilities are numbered anew; their neighbours in a bucket are just carried over."""
+            stored, edited = self.history.read(buckets), versions.select("utility_id").distinct()
+            own = look_up(stored, edited, "utility_id", "semi").drop("version_no", "valid_to")
+            renumbered = as_history(first_per_key(versions.unionByName(own), ["utility_id", "edit_id"], "entry_id"))
+            return renumbered.unionByName(look_up(stored, edited, "utility_id", "anti"))
 
         def update_current(history: DataFrame) -> None:
             self.current.replace(history.where("valid_to IS NULL").select("entry_id", *ENTRY_COLUMNS, "bucket"))

@@ -1,41 +1,51 @@
 """Reading landing folders as streams, and running a handler over their batches."""
 
 import logging
-import math
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import reduce
 from time import sleep
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from darkhour.session import configure
+from darkhour.settings import BATCH_MEGABYTES
 from darkhour.sources import files
-from darkhour.sources.scratch import run_folder
+from darkhour.sources.snapshot_store import SnapshotStore
 
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Feed:
+    """A stream, and how to get from one of its batches to the rows that a handler is to see."""
+
+    stream: DataFrame
+    rows: Callable[[DataFrame], DataFrame] = lambda batch: batch
+
+
 def read_stream(
-    spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None, file_names: str = "*.parquet"
+    spark: SparkSession, path: str, schema: str, batch_megabytes: float = BATCH_MEGABYTES, file_names: str | None = None
 ) -> DataFrame:
-    """The Parquet files that land in a folder, as a stream with a declared schema."""
-    reader = configure(spark).readStream.schema(schema).option("pathGlobFilter", file_names)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(files.require(spark, folder, "landing folder"))
+    """A Parquet table as a stream with a declared schema: one file, or a folder in which more may land.
 
+    The table is read where it lies. A batch takes whole files, at least one and otherwise up to the given size.
+    """
+    reader = configure(spark).readStream.schema(schema).option("maxBytesPerTrigger", int(batch_megabytes * 1e6) + 1)
+    if files.is_file(spark, path) or not files.exists(spark, path):
+        # The file source takes only patterns and folders that exist.
+        folder, slash, name = path.rpartition("/")
+        path = folder + slash + files.any_of([name])
+    stream = reader.parquet(path, pathGlobFilter=file_names or files.any_of(["*.parquet", "part-*"]))
+    return stream.select(*files.empty_table(spark, schema).columns)
 
-def replay(spark: SparkSession, path: str, schema: str, n_batches: int = 3) -> DataFrame:
-    """A stored table as a stream of about n_batches batches, to backfill a streaming table.
 
-    A table of many files is read where it lies. One of too few is first copied into smaller files.
-    """
-    if files.count_matches(spark, f"{path}/*.parquet") < n_batches:
-        stored = files.read_table(spark, path, schema, "table to replay")
-        path = run_folder(spark, "replay")
-        stored.write.option("maxRecordsPerFile", math.ceil(stored.count() / n_batches**2)).parquet(path)
-    return read_stream(spark, path, schema, math.ceil(files.count_matches(spark, f"{path}/*.parquet") / n_batches))
+def follow_store(store: SnapshotStore, read_loads: Callable[[list[int]], DataFrame], loads_per_batch: int = 96) -> Feed:
+    """What each load adds to a snapshot store. The stream is of its commit markers, so no load is seen in part."""
+    markers = store.spark.readStream.option("maxFilesPerTrigger", loads_per_batch).text(store.commits_path)
+    loads = markers.selectExpr("BIGINT(_metadata.file_name) AS load")
+    return Feed(loads, lambda batch: read_loads([row.load for row in batch.collect()]))
 
 
 def has_started(spark: SparkSession, folder: str) -> bool:
@@ -43,37 +53,24 @@ def has_started(spark: SparkSession, folder: str) -> bool:
     return files.exists(spark, f"{folder}/_checkpoint")
 
 
-@contextmanager
-def small_state(spark: SparkSession) -> Iterator[None]:
-    """Give streams started in the block one state store per core, unless the session sets a number itself.
-
-    Every store commits files in every batch, and Spark's default of 200 would dwarf the work on little state.
-    """
-    name = "spark.sql.shuffle.partitions"
-    if name in spark.conf.getAll:
-        yield
-        return
-    spark.conf.set(name, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        spark.conf.unset(name)
-
-
-def run(
-    stream: DataFrame,
-    folder: str,
-    handle_batch: Callable[[DataFrame, int], None],
-    every_minutes: float | None = None,
-    output_mode: str = "append",
-) -> None:
+def run(feeds: Sequence[Feed], folder: str, handle: Callable[..., None], every_minutes: float | None = None) -> None:
     """Handle what has landed since the last run and return, or keep going at an interval.
 
-    Progress is kept in the folder beside the tables that it belongs to. When running at an interval,
+    The handler gets the new rows of each feed and then the batch's number. The feeds run as one stream,
+    whose progress is kept in the folder beside the tables that it belongs to. When running at an interval,
     a failed batch doesn't end the loop: it is logged and tried again from the checkpoint.
     """
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_batch)
-    writer = writer.option("checkpointLocation", f"{folder}/_checkpoint")
+    sides = [f"feed{number}" for number in range(len(feeds))]
+
+    def handle_batch(batch: DataFrame, batch_id: int) -> None:
+        parts = [batch.where(f"{side} IS NOT NULL").select(f"{side}.*") for side in sides] if feeds[1:] else [batch]
+        handle(*(feed.rows(part) for feed, part in zip(feeds, parts)), batch_id)
+
+    stream = feeds[0].stream
+    if feeds[1:]:
+        wrapped = (feed.stream.selectExpr(f"struct(*) AS {side}") for feed, side in zip(feeds, sides))
+        stream = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), wrapped)
+    writer = stream.writeStream.foreachBatch(handle_batch).option("checkpointLocation", f"{folder}/_checkpoint")
     if not every_minutes:
         writer.trigger(availableNow=True).start().awaitTermination()
         return

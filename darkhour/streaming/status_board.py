@@ -7,7 +7,8 @@ from darkhour.functions.times import MICROS, MINUTE, micros_between
 from darkhour.operators.quality import VISIT_KEY
 from darkhour.operators.records import readable_records
 from darkhour.operators.rows import first_per_key
-from darkhour.sources.partitioned_table import PartitionedTable, bucket_of
+from darkhour.settings import KEY_BUCKETS
+from darkhour.sources.partitioned_table import PartitionedTable
 
 _BOARD = "utility_id STRING, observed_at TIMESTAMP, collector_id BIGINT, n_records BIGINT, customers_out BIGINT"
 
@@ -15,17 +16,17 @@ _BOARD = "utility_id STRING, observed_at TIMESTAMP, collector_id BIGINT, n_recor
 class StatusBoard:
     """One stored row per utility. The number of buckets is fixed for the life of the table."""
 
-    def __init__(self, spark: SparkSession, folder: str, silent_minutes: int = 90, n_buckets: int = 8):
+    def __init__(self, spark: SparkSession, folder: str, silent_minutes: int = 90, n_buckets: int = KEY_BUCKETS):
         self.table = PartitionedTable(spark, f"{folder}/board", _BOARD, "bucket INT")
         self.silent_micros = silent_minutes * MINUTE * MICROS
-        self.n_buckets = n_buckets
+        self.bucket = self.table.bucket_of("utility_id", n_buckets)
 
     def __call__(self, snapshots: DataFrame, batch_id: int) -> None:
         """Merge a batch of raw snapshot rows. Rows of the visit on the board add to it; older visits are ignored."""
-        sums = [F.sum(name).alias(name) for name in ("n_records", "customers_out")]
+        sums = [F.try_sum(name).alias(name) for name in ("n_records", "customers_out")]
         # The rows of a visit share their time, so it is parsed once per visit.
         visits = readable_records(snapshots.withColumn("n_records", F.lit(1)).groupBy(*VISIT_KEY).agg(*sums))
-        visits, buckets = self.table.touched_by(visits.withColumn("bucket", bucket_of("utility_id", self.n_buckets)))
+        visits, buckets = self.table.touched_by(visits.withColumn("bucket", self.bucket))
 
         def merged() -> DataFrame:
             totals = visits.unionByName(self.table.read(buckets)).groupBy(*VISIT_KEY, "bucket").agg(*sums)

@@ -53,6 +53,8 @@ class AwkwardTables:
             registry_edits=self.with_copies([self.edit(edit_id) for edit_id in range(12)]),
             roster=[self.roster_row(line_id) for line_id in range(30)],
             map_pages=[self.probe(probe_id) for probe_id in range(40)],
+            standby_records=[(*self.record()[:8], self.pick(0, 2, 7), "f") for _ in range(800)],
+            forecasts=self.with_copies([self.forecast(forecast_id) for forecast_id in range(2500)]),
         )
 
     def pick(self, *values):
@@ -111,6 +113,12 @@ class AwkwardTables:
         value = self.pick(0.0, 1.0, 99.5, 100.0, 120.0, 250.0, -2.0, None, NAN, INFINITY)
         return self.code(), self.pick(*[self.moment()] * 9, at(-50), None), value
 
+    def forecast(self, forecast_id: int) -> tuple:
+        hour = self.pick(*[self.moment()] * 6, at(self.random.randrange(-60, 90)), None)
+        lead = self.pick(1, 2, 3, 12, 48, 0, 49, None)
+        probability = self.pick(0.0, 0.2, 0.2, 0.7, 1.0, -0.1, 55.0, NAN, None)
+        return forecast_id, self.code(), hour, lead, self.pick(0, 0, 0, 1, 1, 2, None), probability
+
     def response(self, body: object) -> tuple:
         text = json.dumps(body)
         status = self.pick(*[200] * 24, 304, 404, 503, None)

@@ -6,12 +6,25 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from darkhour.operators.platforms import PLATFORMS, Platform
+from darkhour.operators.platforms import PLATFORMS, Platform, base, feature_layer, tiled_map
 from darkhour.plans import cadence, collection, labels, payloads, workflows
+from darkhour.sources.registry_files import read_registry
 from darkhour.sources.scratch import shared_folder
 from darkhour.sources.snapshot_store import SnapshotStore
 from darkhour.sources.tables import Tables
-from tests.builders import TWO_COUNTIES, as_payload, at, box, encode_line, entry, land, poll, rows_of, write_tables
+from tests.builders import (
+    TWO_COUNTIES,
+    as_payload,
+    at,
+    box,
+    edit,
+    encode_line,
+    entry,
+    land,
+    poll,
+    rows_of,
+    write_tables,
+)
 
 METADATA = {"data": {"directory": "d/7"}}
 REGISTRY = [
@@ -98,7 +111,7 @@ def test_the_store_serves_the_jobs_that_read_snapshots(spark, landing, tmp_path)
     assert labels.build_labels(spark, store, counties, str(tmp_path), start="2024-08-30").count() == 2
     assert labels.refresh_labels(spark, store, counties, str(tmp_path / "live")).count() == 2
     merged = rows_of(spark.read.parquet(str(tmp_path / "live/merged_files")), "file_name")
-    assert merged == [("000000001/snapshot_20240830T000000Z.parquet",)]
+    assert merged == [("snapshot_20240830T000000Z.parquet",)]
 
 
 def test_a_stopped_run_resumes_and_later_runs_add_only_late_polls(spark, landing, tmp_path, monkeypatch):
@@ -183,10 +196,11 @@ def test_a_candidate_entry_can_be_tried_before_it_is_enabled(spark, landing, tmp
     assert summary(collection.preview_entries(spark, landing, str(candidate))) == [("TILED", "not under a root", 8)]
 
 
-def test_field_names_are_inferred_from_the_newest_layout(spark, tmp_path):
+def test_field_names_are_inferred_from_the_newest_layout_that_has_records(spark, tmp_path):
     zones = [{"z": "Brel", "n": "12", "all": "50,000"}, {"z": "St Dova", "n": 0, "all": 8000}]
     page = {"features": [feature(n, OBJECTID=row, TICKET=f"T{row}", CREWS=2) for row, n in enumerate([5, 5, 9], 1)]}
     polls = [poll(1, "FEED", feed(Brel=3)), poll(2, "FEED", {"meta": [1], "zones": zones}, hours=1), poll(3, "NEW")]
+    polls += [poll(4, "FEED", {"errors": [{"code": 503, "message": "busy"}]}, hours=2)]
     data_dir = write_tables(
         tmp_path, registry=REGISTRY, counties=TWO_COUNTIES, polls=polls, feature_pages=responses((3, 0, 200, page))
     )
@@ -198,3 +212,67 @@ def test_field_names_are_inferred_from_the_newest_layout(spark, tmp_path):
         ("NEW", "customers_field", "oms.out", "new"),
         ("NEW", "id_field", "TICKET", "new"),
     ]
+
+
+def test_only_the_responses_of_a_loads_own_polls_are_scanned_and_parsed(spark, tmp_path, monkeypatch):
+    ids = range(1, 400)
+    tiles = responses(*((poll_id, "0", 200, [outage("A", 1)]) for poll_id in ids))
+    pages = responses(*((poll_id, 0, 200, {"features": [feature(1)]}) for poll_id in ids))
+    polls = [poll(1, "TILED", METADATA), poll(2, "LAYER"), poll(3, "STRANGER"), poll(399, "TILED", METADATA)]
+    write_tables(tmp_path, registry=REGISTRY, counties=TWO_COUNTIES)
+    land(tmp_path, polls=polls, tile_payloads=tiles, feature_pages=pages)
+    parsed, scanned, read = {}, set(), collection.Intake.responses
+
+    def noting_scan(*arguments):
+        scanned.update(rows_of(read(*arguments), "poll_id"))
+        return read(*arguments)
+
+    def noting_parse(rows):
+        parsed.setdefault("quadkey" in rows.columns, []).extend(rows_of(rows, "poll_id"))
+        return base.with_body(rows)
+
+    monkeypatch.setattr(collection.Intake, "responses", noting_scan)
+    for module in (tiled_map, feature_layer):
+        monkeypatch.setattr(
+            module, "with_body", lambda rows: (noting_parse if "response_id" in rows.columns else base.with_body)(rows)
+        )
+    assert collection.collect(spark, str(tmp_path), str(tmp_path / "store")).count() == 3
+    assert scanned == {(1,), (2,), (3,), (399,)} and parsed == {True: [(1,), (399,)], False: [(2,)]}
+
+
+def test_county_feeds_alone_are_collected_without_reading_the_polls_of_other_dates(spark, tmp_path):
+    def collect(*polls):
+        data_dir = write_tables(tmp_path, registry=REGISTRY, counties=TWO_COUNTIES, polls=polls)
+        return rows_of(collection.collect(spark, data_dir, str(tmp_path / "store")), "customers_out")
+
+    assert collect(poll(1, "FEED", feed(Brel=1))) == [(1,)]
+    # Deliberately corrupted, so that reading the first day's polls would fail.
+    for path in (tmp_path / "store/polls/load=1").glob("*.parquet"):
+        path.write_text("corrupted")
+    assert collect(poll(2, "FEED", feed(Brel=2), hours=24)) == [(1,), (2,)]
+
+
+def test_a_poll_is_collected_once_its_missing_page_lands(spark, landing, tmp_path):
+    store = SnapshotStore(spark, str(tmp_path / "store"))
+    collection.collect(spark, landing, store.folder)
+    land(tmp_path / "landing", feature_pages=[(99, 4, 2000, 200, as_payload({"features": [feature(6)]}))])
+    for _ in range(2):
+        stored = collection.collect(spark, landing, store.folder)
+        assert summary(stored) == sorted([*RECORDS, ("LAYER", "", 5), ("LAYER", "", 6)]) and store.last_load() == 2
+    assert rows_of(store.read("polls").where("poll_id = 4"), "outcome") == [("ok",)]
+    assert rows_of(store.read("passes"))[1] == (1, at(1), 1, 1, 1, 2, 11)
+
+
+def test_registering_compares_two_whole_runs_and_so_shows_a_damaged_entry(spark, landing, tmp_path, monkeypatch):
+    write_tables(tmp_path / "landing", registry_edits=[edit(1, at(0), "TILED", enabled=False)])
+
+    def losing_the_feed(*arguments):
+        return read_registry(*arguments).where("utility_id != 'FEED'")
+
+    monkeypatch.setattr(collection, "read_registry", losing_the_feed)
+    assert rows_of(workflows.register_and_collect(spark, landing)) == [
+        ("FEED", False, 1, 1204, 0, 0),
+        ("LAYER", False, 2, -2, 2, -2),
+        ("STRANGER", False, 0, 0, 0, 0),
+        ("TILED", True, 2, 63, 0, 0),
+    ]

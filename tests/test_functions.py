@@ -67,6 +67,20 @@ def test_instants_need_a_zone_and_a_real_date(spark):
     check(spark, times.parse_instant, readable | dict.fromkeys([*unreadable, "now"]))
 
 
+def test_other_iso_forms_are_read_unless_strict(spark):
+    forms = {
+        "2024-08-30T01:00:00.1234567Z": at(1, microseconds=123456),
+        "2024-08-30T02:00:00+0000": at(2),
+        "2024-08-30T04:00:00+01": at(3),
+        "2024-08-30T04:10Z": at(4, minutes=10),
+        "20240830T051000Z": at(5, minutes=10),
+        "20240830T01-0530": at(6.5),
+        "2024-08-30T07:00:00,5Z": at(7, seconds=0.5),
+    }
+    check(spark, times.parse_instant, forms | dict.fromkeys(["20240230T00Z", "20240830T0510", "2024-08-30T04:1Z"]))
+    check(spark, lambda text: times.parse_instant(text, strict=True), dict.fromkeys(forms))
+
+
 def test_only_whole_snapshot_names_have_a_stamp(spark):
     name = "snapshot_20240830T010000Z.parquet"
     near_misses = ["old_" + name, name + ".tmp", name.upper(), name.replace("0830", "0230"), "2024-08-30T01:00:00Z"]

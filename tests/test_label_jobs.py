@@ -2,6 +2,7 @@
 
 import json
 import logging
+import os
 from datetime import datetime
 
 import pyarrow as pa
@@ -189,13 +190,42 @@ def test_labels_stay_in_place_when_the_cross_check_cannot_run(spark, folder, bou
     assert rows_of(spark.read.parquet(str(tmp_path / "run/labels"))) == LABELS
 
 
-def test_a_forecast_is_scored_only_on_observed_hours(spark, tmp_path):
-    data_dir = write_tables(
-        tmp_path,
-        counties=TWO_COUNTIES,
-        outage_records=[record(at(0), 100), record(at(3), 100)],
-        snapshot_files=[(1, snapshot_name(at(1)), at(1))],
-        forecasts=[("01001", at(hour), 6, int(hour < 3)) for hour in range(5)],
-    )
-    scores = labels.verify_forecast(spark, data_dir, f"{data_dir}/forecasts.parquet").where("lead_hours = 6")
-    assert rows_of(scores, "n_hits", "n_misses", "n_false_alarms", "n_quiet") == [(1, 1, 1, 0)]
+def test_every_iso_form_counts_also_within_a_window_and_unreadable_rows_are_reported(spark, tmp_path, caplog):
+    caplog.set_level(logging.INFO, "darkhour")
+    forms = ["2024-08-30T00:00:00.1234567Z", "2024-08-30T01:00:00+0000", "2024-08-30T02:00:00+00", "2024-08-30T03:10Z"]
+    rows = [record(text, 1) for text in [*forms, "20240830T041000Z", "2024-08-30T25:00:00Z", "20240902T000000Z"]]
+    data_dir = write_tables(tmp_path, counties=TWO_COUNTIES, outage_records=rows)
+    assert rows_of(labels.county_hour_labels_window(spark, data_dir), "time_block") == [(at(n),) for n in range(5)]
+    assert "n_placed=5, n_unreadable=1" in caplog.text
+    assert snapshots.snapshot_load(spark, data_dir).isEmpty()
+
+
+def test_an_overflow_spoils_one_county_hour_only(spark, tmp_path, caplog):
+    rows = [record(at(0), 9 * 10**18, "U"), record(at(0), 9 * 10**18, "V"), record(at(1), 5)]
+    table = labels.county_hour_labels(spark, write_tables(tmp_path, counties=TWO_COUNTIES, outage_records=rows))
+    assert rows_of(table) == [("01001", at(0), None, 1), ("01001", at(1), 5, 0)]
+    assert "1 labels have a null customers_out" in caplog.text
+
+
+def test_a_refresh_merges_equally_named_files_of_two_collectors_and_opens_none_twice(spark, boundaries, tmp_path):
+    def refresh(collector_id: int):
+        return labels.refresh_labels(spark, f"{tmp_path}/{collector_id}", boundaries, f"{tmp_path}/live", collector_id)
+
+    for collector_id, utility in [(1, "U"), (2, "V")]:
+        write_snapshot(tmp_path / str(collector_id), at(0), [record(at(0), 60, utility)])
+        refresh(collector_id)
+    merged = spark.read.parquet(f"{tmp_path}/live/merged_files")
+    assert rows_of(merged) == [(1, snapshot_name(at(0))), (2, snapshot_name(at(0)))]
+
+    # Deliberately corrupted under its old date, so that opening it again would fail.
+    old = tmp_path / "1" / snapshot_name(at(0))
+    dated = old.stat().st_mtime_ns
+    old.write_text("corrupted")
+    os.utime(old, ns=(dated, dated))
+    write_snapshot(tmp_path / "1", at(-1), [record(at(-1), 7)])
+    assert rows_of(refresh(1)) == [("01001", at(-1), 7, 0), ("01001", at(0), 120, 1)]
+
+
+def test_the_combined_job_takes_a_window(spark, folder, boundaries, tmp_path):
+    report = workflows.label_and_check(spark, folder, boundaries, "absent", str(tmp_path), start="2024-08-30T00:30")
+    assert rows_of(report, "n_loaded", "n_placed", "n_labels") == [(2, 2, 2)]

@@ -8,10 +8,10 @@ import pytest
 from darkhour.errors import InputError
 from darkhour.operators import collection, crosscheck, records
 from darkhour.operators.labels import labels_from_peaks
-from darkhour.plans import payloads, triage
+from darkhour.plans import payloads, snapshots, triage
 from darkhour.plans.inputs import Inputs
-from darkhour.sources import schemas
-from darkhour.sources.scratch import run_folder, shared_folder
+from darkhour.sources import files, schemas
+from darkhour.sources.scratch import run_folder, shared_folder, written
 from tests.builders import entry, frame
 
 
@@ -30,9 +30,8 @@ def plan_of(capsys):
 
 
 def shuffles(plan: str) -> list[str]:
-    """The descriptions of the exchanges that a large input would have too."""
-    exchanges = [step for step in plan.split("\n\n") if re.match(r"\(\d+\) Exchange", step)]
-    return [step for step in exchanges if "ENSURE_REQUIREMENTS" in step]
+    """The descriptions of a plan's exchanges."""
+    return [step for step in plan.split("\n\n") if re.match(r"\(\d+\) Exchange", step)]
 
 
 def test_records_are_placed_and_reduced_before_any_shuffle(inputs, plan_of):
@@ -45,7 +44,14 @@ def test_records_are_placed_and_reduced_before_any_shuffle(inputs, plan_of):
 
 def test_a_time_window_reaches_the_file_scan(inputs, plan_of):
     plan = plan_of(records.near_window(inputs.snapshots(), "2024-08-28", "2024-09-01"))
-    assert "GreaterThanOrEqual(observed_at,2024-08-27), LessThan(observed_at,2024-09-03)" in plan
+    assert "Or(And(GreaterThanOrEqual(observed_at,2024-08-27),LessThan(observed_at,2024-09-03))" in plan
+
+
+def test_a_typed_table_is_loaded_by_the_vectorized_reader(inputs, plan_of, monkeypatch):
+    plans, overwrite = [], files.overwrite
+    monkeypatch.setattr(files, "overwrite", lambda rows, *where: [plans.append(plan_of(rows)), overwrite(rows, *where)])
+    snapshots.snapshot_load(inputs.spark, inputs.folder)
+    assert "Batched: true" in plans[0]
 
 
 def test_a_tile_is_parsed_once_and_retries_are_dropped_before_the_shuffle(inputs, plan_of):
@@ -87,6 +93,12 @@ def test_the_polls_of_a_hot_utility_are_split(spark, plan_of, low_skew_threshold
     assert "skew=true" in plan_of(dispatched)
 
 
+def test_temporary_tables_are_due_for_removal_when_the_application_ends(spark):
+    file_system, part = files.resolve(spark, written(spark.range(1)).inputFiles()[0])
+    _, folder = files.resolve(spark, f"{shared_folder(spark)}/darkhour/{part.getParent().getParent().getName()}")
+    assert file_system.cancelDeleteOnExit(folder) and file_system.deleteOnExit(folder)
+
+
 def session_on(master: str, settings: dict) -> SimpleNamespace:
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
     return SimpleNamespace(conf=settings, sparkContext=context)

@@ -1,5 +1,6 @@
 """The continuous jobs under late files and under a stop between a batch's work and its acknowledgement."""
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -8,13 +9,15 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 
 from darkhour.errors import InputError
-from darkhour.plans import streams
+from darkhour.plans import labels, streams
 from darkhour.sources import schemas
 from darkhour.sources.snapshot_store import SnapshotStore
 from darkhour.streaming import runner
+from darkhour.streaming.arrivals import Arrivals
 from darkhour.streaming.registry_history import RegistryHistory
 from tests.builders import (
     TWO_COUNTIES,
+    as_payload,
     at,
     edit,
     entry,
@@ -26,6 +29,7 @@ from tests.builders import (
     write_snapshot,
     write_tables,
 )
+from tests.comparison import differences, expected_result
 
 
 @dataclass
@@ -51,14 +55,16 @@ class Deployment:
             self.run(job, **arrivals)
         return self.run(job)
 
+    def data_files(self, table: str) -> set[Path]:
+        return set(Path(self.output, table).rglob("*.parquet"))
+
     def side_table(self, name: str):
         return self.spark.read.parquet(f"{self.output}/{name}")
 
 
 @pytest.fixture
 def site(spark, tmp_path) -> Deployment:
-    registry = [entry(1, "U", "countyjson", state_code="QA")]
-    write_tables(tmp_path / "data", counties=TWO_COUNTIES, registry=registry, tile_payloads=[], feature_pages=[])
+    write_tables(tmp_path / "data", counties=TWO_COUNTIES, registry=[entry(1, "U", "countyjson", state_code="QA")])
     return Deployment(spark, tmp_path / "data", str(tmp_path / "output"))
 
 
@@ -77,16 +83,6 @@ def test_late_records_correct_their_hour(site):
     assert rows_of(site.side_table("counts"), "batch", "n_unreadable", "n_outside") == [(0, 0, 0), (1, 1, 1)]
 
 
-def test_provisional_labels_appear_once_when_the_watermark_passes(site):
-    assert site.run(streams.stream_provisional_labels, outage_records=[record(at(0), 60), record(at(2.9), 1)]).isEmpty()
-    closing = [record(at(0.5), 40, "V"), record(at(3), 1)]
-    assert rows_of(site.stop_and_restart(streams.stream_provisional_labels, outage_records=closing)) == [
-        ("01001", at(0), 100, 1)
-    ]
-    after_a_straggler = site.run(streams.stream_provisional_labels, outage_records=[record(at(0), 900)])
-    assert rows_of(after_a_straggler) == [("01001", at(0), 100, 1)]
-
-
 def test_a_collectors_own_folder_can_be_followed(site):
     write_snapshot(site.data / "outage_records.parquet", at(0), [record(at(0), 5)])
     table = site.run(streams.stream_closed_hours, snapshot_files=[(0, snapshot_name(at(0)), at(0))])
@@ -156,22 +152,103 @@ def test_late_edits_take_their_place_in_the_history(site):
     assert rows_of(RegistryHistory(site.spark, site.output).as_of(at(5)), "platform") == [("between",)]
 
 
-@pytest.mark.parametrize("n_files", [1, 7])
-def test_a_replay_brings_every_row_once_in_several_batches(site, n_files):
-    for number in range(n_files):
-        land(site.data, polls=[poll(100 * number + row, "U") for row in range(20)])
+def test_an_old_sighting_leaves_the_dates_of_other_outages_alone(site):
+    site.run(streams.stream_outage_lifecycles, outage_records=[record(at(12 + 24 * day), 1) for day in range(3)])
+    before = site.data_files("outages")
+    assert site.run(streams.stream_outage_lifecycles, outage_records=[record(at(13), 2)]).count() == 3
+    assert {path.parent.name for path in before - site.data_files("outages")} == {"dt=2024-08-30"}
+
+
+def test_one_late_file_rewrites_one_bucket_of_alerts(site):
+    listing = [(collector, snapshot_name(at(hour)), at(9)) for collector in range(20) for hour in (0, 6)]
+    site.run(streams.stream_gap_alerts, snapshot_files=listing)
+    before = site.data_files("alerts")
+    assert site.run(streams.stream_gap_alerts, snapshot_files=[(3, snapshot_name(at(3)), at(9))]).count() == 21
+    assert len(before - site.data_files("alerts")) == 1 < len(before)
+    with pytest.raises(InputError, match="has 16 buckets"):
+        streams.stream_gap_alerts(site.spark, str(site.data), site.output, n_buckets=4)
+
+
+def test_one_late_edit_rewrites_one_bucket_of_history(site):
+    site.run(streams.stream_registry_history, registry_edits=[edit(n, at(5), f"U{n}") for n in range(20)])
+    before = site.data_files("history")
+    assert site.run(streams.stream_registry_history, registry_edits=[edit(99, at(1), "U3")]).count() == 22
+    assert len(before - site.data_files("history")) == 1 < len(before)
+
+
+def test_late_and_retried_pages_revise_the_store_and_the_labels(site):
+    def page(response_id: int, poll_id: int, *features: tuple) -> tuple:
+        listed = [{"attributes": {"CustomersAffected": n}, "geometry": {"x": x, "y": 0.5}} for n, x in features]
+        return response_id, poll_id, 0, 200, as_payload({"features": listed})
+
+    job = streams.stream_payloads_to_labels
+    write_tables(site.data, registry=[entry(1, "L", "arcgis")])
+    assert site.run(job, polls=[poll(1, "L")]).isEmpty()
+    early = site.run(job, feature_pages=[page(1, 1, (200, 0.5), (7, 0.5), (1, 9.0)), page(2, 2, (300, 1.5))])
+    assert rows_of(early) == [("01001", at(0), 200, 1, 2)]
+    assert rows_of(site.side_table("unplaced"), "placed_by", "n_records") == [("outside", 1)]
+
+    newer_and_older = [page(3, 1), page(0, 2, (9, 1.5))]
+    retried = site.stop_and_restart(job, polls=[poll(2, "L", hours=24)], feature_pages=newer_and_older)
+    assert rows_of(retried) == [("01003", at(24), 300, 1, 1)]
+    store = SnapshotStore(site.spark, f"{site.output}/snapshots")
+    assert rows_of(store.records(), "customers_out") == [(300,)]
+    assert rows_of(store.read("passes")) == [(1, at(0), 1, 0, 0, 0, 0), (1, at(24), 1, 0, 0, 1, 300)]
+
+
+def test_the_scoreboard_follows_late_evidence_and_newer_forecasts(site):
+    def counts(board) -> list[tuple]:
+        return rows_of(board, "n_hits", "n_misses", "n_false_alarms", "n_quiet", "n_unscored")
+
+    job = streams.stream_forecast_verification
+    forecasts = [(10 + day, "1001", at(24 * day), 6, 1) for day in range(4)]
+    passes = [(1, snapshot_name(at(24)), at(99)), (2, snapshot_name(at(48)), at(99))]
+    first = site.run(job, forecasts=forecasts, snapshot_files=passes, outage_records=[record(at(0), 5)])
+    assert counts(first) == [(0, 0, 1, 0, 3)]
+    # A longer labelled period makes the second day quiet, and a further watcher then the third.
+    assert counts(site.stop_and_restart(job, outage_records=[record(at(72), 100)])) == [(1, 0, 2, 0, 1)]
+    newer = [(20, "01001", at(0), 6, 0), (1, "01001", at(72), 6, 0), (21, "01001", at(72), 6, None)]
+    last = site.run(job, forecasts=newer, outage_records=[record(at(0), 100, collector_id=2)])
+    assert counts(last) == [(1, 1, 2, 0, 0)]
+
+
+def test_label_jobs_follow_the_store_that_continuous_collection_fills(site):
+    collector = Deployment(site.spark, site.data, f"{site.data}/outage_records.parquet")
+    for hour, feed in enumerate([[{"County Name": "Brel", "Customers Out": 150}], []]):
+        collector.run(streams.stream_collect, polls=[poll(n, "U", feed, hours=n) for n in (hour, hour + 3)])
+        assert rows_of(site.run(streams.stream_county_hour)) == [("01003", at(0), 150, 1), ("01003", at(3), 150, 1)]
+    dense = rows_of(labels.county_hour_dense(site.spark, str(site.data)), "time_block", "hour_state")
+    assert [state for _, state in dense] == ["reported", "quiet", "unobserved", "reported"]
+
+
+def test_every_job_restarts_on_tables_that_are_single_files(spark, data_root, tmp_path):
+    sample = str(data_root / "sf0.001")
+
+    def run_twice(name: str) -> list:
+        runs = [getattr(streams, name)(spark, sample, str(tmp_path / name)).toArrow() for _ in range(2)]
+        return differences(*runs) + differences(runs[0], expected_result(sample, name))
+
+    names = [name for name in dir(streams) if name.startswith("stream_")]
+    with ThreadPoolExecutor(4) as pool:
+        assert dict(zip(names, pool.map(run_twice, names))) == dict.fromkeys(names, [])
+
+
+@pytest.mark.parametrize("one_file, with_output, n_batches", [(True, False, 3), (False, False, 3), (False, True, 6)])
+def test_every_row_comes_once_in_bounded_batches(site, one_file, with_output, n_batches):
+    polls = [poll(number, "U") for number in range(180)]
+    if one_file:
+        write_tables(site.data, polls=polls)
+    for first in () if one_file else range(6):
+        land(site.data, polls=polls[first::6])
+    arrivals = Arrivals(site.spark, site.data, *((site.output, False, 0.001) if with_output else (None, False, 100)))
     sizes = []
-    stream = runner.replay(site.spark, f"{site.data}/polls.parquet", schemas.POLLS)
-    runner.run(stream, site.output, lambda batch, _: sizes.append(batch.count()))
-    assert (len(sizes), sum(sizes)) == (3, 20 * n_files)
+    arrivals.run(lambda batch, _: sizes.append(batch.count()), arrivals.feed("polls", schemas.POLLS))
+    assert (len(sizes), sum(sizes)) == (n_batches, 180)
 
 
-def test_requests_that_could_only_do_nothing_are_refused(site):
+def test_a_loop_without_an_output_is_refused(site):
     with pytest.raises(InputError, match="needs an output folder"):
         streams.stream_county_hour(site.spark, str(site.data), loop=True)
-    SnapshotStore(site.spark, f"{site.data}/outage_records.parquet").commit(1)
-    with pytest.raises(InputError, match="is a snapshot store"):
-        site.run(streams.stream_county_hour)
 
 
 def test_a_loop_outlives_a_failed_batch(site, monkeypatch):
@@ -188,5 +265,6 @@ def test_a_loop_outlives_a_failed_batch(site, monkeypatch):
 
     monkeypatch.setattr(runner, "sleep", pause)
     with pytest.raises(KeyboardInterrupt):
-        runner.run(runner.read_stream(site.spark, f"{site.data}/polls.parquet", schemas.POLLS), site.output, fail, 15)
+        polls = runner.read_stream(site.spark, f"{site.data}/polls.parquet", schemas.POLLS)
+        runner.run([runner.Feed(polls)], site.output, fail, 15)
     assert attempts == [0, 0]
