@@ -38,6 +38,9 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*+=\s*+("[^"]*"|'[^']*'|\S*))?""")
+_SELF_CLOSING = re.compile(r"""(?:^|[\s"'])/$""")
+_TITLE_AHEAD = re.compile(r"(?:\s*+<[^<>]*+>){0,5}?\s*+<h1[\s>]", re.IGNORECASE)
+_CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
 # A class such as has-sidebar or tag-cookies says something about the element, not what it is.
 _DESCRIPTION = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S*")
 # A character reference with more digits than any code point has.
@@ -66,9 +69,8 @@ class _OpenElements:
     def within(self) -> str | None:
         return "article" if self.counts["article"] else "main" if self.counts["main"] else None
 
-    def open(self, name: str, is_furniture: bool) -> None:
-        # A wrapper may be named after its sidebar, but the main element is never furniture.
-        self.stack.append((name, is_furniture or (self.muted() and name != "main")))
+    def open(self, name: str, muted: bool) -> None:
+        self.stack.append((name, muted))
         self.counts[name] += 1
 
     def close(self, name: str) -> None:
@@ -105,9 +107,11 @@ def tokenise(html: str) -> list[Token]:
         else:
             around.close_implied(name)
             was_muted = around.muted()
-            is_furniture = not was_muted and _is_furniture(name, markup["attributes"], around.within())
-            if name not in _VOID and not markup["attributes"].endswith((" /", '"/', "'/")):
-                around.open(name, is_furniture)
+            # A wrapper may be named after its sidebar, but the main element and the titled article are content.
+            is_content = name == "main" or (name == "article" and bool(_TITLE_AHEAD.match(html, markup.end())))
+            is_furniture = not (was_muted or is_content) and _is_furniture(name, markup["attributes"], around.within())
+            if name not in _VOID and not _SELF_CLOSING.search(markup["attributes"][-2:]):
+                around.open(name, muted=is_furniture or (was_muted and not is_content))
         if not was_muted or (name in ("article", "main") and not around.muted()):
             kind = FURNITURE if is_furniture else name if name in _KNOWN_TAGS else OTHER_TAG
             stays_in_block = name in INLINE or (around.counts["p"] > 0 and name not in _KNOWN_TAGS)
@@ -116,11 +120,12 @@ def tokenise(html: str) -> list[Token]:
 
 
 def _is_furniture(name: str, attributes: str, within: str | None) -> bool:
-    if name in ("html", "body", "main"):
+    if name in ("html", "body"):
         return False
     signs = {name} & _FURNITURE
     if attributes:
-        values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes.lower())}
+        spelled_apart = _CAMEL_HUMP.sub("-", attributes).lower()
+        values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(spelled_apart)}
         if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
             return True
         naming = _DESCRIPTION.sub("", " ".join(values.get(key, "") for key in ("class", "id", "role")))

@@ -2,9 +2,11 @@
 
 The tree is grown level by level. A segment becomes the wildcard ``*`` if it is variable: it looks like a
 number or an id, or it is a rare one among many siblings. It also joins the wildcard branch if its labels
-are statistically like its siblings'; the subtrees of merged branches are then grown as one. A template is
-rejected if the smoothed share of bad URLs among its labelled ones is high, which extends a few labels to
-all the pages that a site generates in the same way.
+are statistically like its siblings'. Siblings that stand out in the same direction and are like each other
+share a branch too, written ``ads|...``. The subtrees of merged branches are then grown as one.
+
+A template is rejected if the smoothed share of bad URLs among its labelled ones is high, which extends a
+few labels to all the pages that a site generates in the same way.
 """
 
 from collections.abc import Mapping, Sequence
@@ -142,23 +144,30 @@ def _templates(rows: DataFrame, settings: TreeSettings) -> DataFrame:
 
 
 def _branches(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
-    """For each child (host, template, segment) of one level, its ``branch``: the segment itself or the wildcard."""
-    children = with_group_totals(
-        shapes.groupBy("host", "template", "segment").agg(*(F.sum(count).alias(count) for count in _COUNTS)),
-        ["host", "template"],
-        "segment",
-        fanout=(F.sum, F.lit(1)),
-        all_labelled=(F.sum, "n_labelled"),
-        all_bad=(F.sum, "n_bad"),
-    )
+    """For each child (host, template, segment) of one level, the name of the ``branch`` that it goes into."""
+    node = ["host", "template"]
+    labels = {"all_labelled": (F.sum, "n_labelled"), "all_bad": (F.sum, "n_bad")}
+    children = shapes.groupBy(*node, "segment").agg(*(F.sum(count).alias(count) for count in _COUNTS))
     is_variable = (F.col("n_urls") < settings.min_support) & (F.col("fanout") >= settings.min_fanout)
+    sided = checkpointed(
+        with_group_totals(children, node, "segment", fanout=(F.sum, F.lit(1)), **labels)
+        .withColumn("side", F.when(is_variable | (F.col("segment") == "*"), 0).otherwise(_deviation(settings)))
+        .drop(*labels)
+    )
+    with_peers = with_group_totals(sided, [*node, "side"], "segment", first_peer=(F.min, "segment"), **labels)
+    joins_peers = F.isnotnull("side") & (_deviation(settings) == 0)
+    branch = F.when(F.col("side") == 0, "*").when(joins_peers, F.concat("first_peer", F.lit("|...")))
+    return with_peers.select(*node, "segment", F.coalesce(branch, "segment").alias("branch"))
+
 
-    # A two-proportion z-test of the child against its siblings together.
+def _deviation(settings: TreeSettings) -> Column:
+    """By a two-proportion z-test, whether a child is worse (1) or better (-1) than the rest of its group, or alike (0).
+
+    It is null if either has too few labels to tell.
+    """
     own, others = F.col("n_labelled"), F.col("all_labelled") - F.col("n_labelled")
     gap = F.try_divide("n_bad", own) - F.try_divide(F.col("all_bad") - F.col("n_bad"), others)
     share = F.try_divide("all_bad", "all_labelled")
     variance = share * (1 - share) * F.try_divide("all_labelled", own.cast("double") * others)
-    is_alike = (F.least(own, others) >= settings.min_support) & (gap * gap <= settings.merge_z**2 * variance)
-
-    branch = F.when(is_variable | is_alike, "*").otherwise(F.col("segment"))
-    return children.select("host", "template", "segment", branch.alias("branch"))
+    deviation = F.when(gap * gap > settings.merge_z**2 * variance, F.signum(gap).cast("int")).otherwise(0)
+    return F.when(F.least(own, others) >= settings.min_support, deviation)

@@ -34,6 +34,8 @@ def test_the_scan_finds_the_best_run(scores):
         ("<article>yes</article><div id=comments><article>one two three four five</article></div>", "yes"),
         ("<div class='page has-sidebar'><p>yes", "yes"),
         ("<div class=sidebar-layout>a b c<main>yes</main>a b c</div>", "yes"),
+        ("<form>a b c<article class=comments-open><h1>yes</h1></article>a b c</form>", "yes"),
+        ("<div id=cookieBar>a b c</div><p>an <svg/>icon", "an icon"),
         ("<nav><a href=/>only a menu</a></nav>", ""),
         ("<p>cut off <a href='x", "cut off"),
     ],

@@ -34,6 +34,7 @@ def test_the_tree_extends_labels_to_unlabelled_urls(spark, many_partitions):
     labelled += [(f"news.test/{language}/story/{n}.html", False) for language in ("en", "de") for n in range(30)]
     labelled += [(f"news.test/en/feed/{n}", True) for n in range(3)]
     labelled += [(f"mixed.test/{part}/{n}", part == "ads") for part in ("ads", "blog") for n in range(10)]
+    labelled += [(f"split.test/{part}/{n}", part in "ab") for part in "abcd" for n in range(10)]
     labelled += [(f"impure.test/{n}", n < 7) for n in range(10)] + [("thin.test/1", True), ("thin.test/2", True)]
     expected = {
         # The page that a rule permits counts as one good label.
@@ -46,6 +47,8 @@ def test_the_tree_extends_labels_to_unlabelled_urls(spark, many_partitions):
         "mixed.test/ads/99": ("/ads/*", 11 / 12, "block"),
         "mixed.test/blog/99/": ("/blog/*", 1 / 12, "allow"),
         "mixed.test": ("/", 1 / 2, "allow"),
+        "split.test/b/99": ("/a|.../*", 21 / 22, "block"),
+        "split.test/d/99": ("/c|.../*", 1 / 22, "allow"),
         "impure.test/99": ("/*", 8 / 12, "allow"),
         "thin.test/3": ("/*", 3 / 4, "allow"),
     }
