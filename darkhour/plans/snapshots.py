@@ -3,13 +3,14 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from darkhour.functions.times import utc_date
 from darkhour.operators import collectors, quality, records, sketches
 from darkhour.plans.inputs import Inputs
-from darkhour.sources import files
+from darkhour.sources import files, schemas
 from darkhour.sources.scratch import measured, run_folder
-from darkhour.sources.snapshots import read_snapshots
+from darkhour.sources.snapshots import read_snapshots, snapshot_data_files
 
 log = logging.getLogger(__name__)
 
@@ -18,21 +19,35 @@ def load_snapshots(spark: SparkSession, snapshots_path: str, output: str) -> Dat
     """Store all raw snapshots as one table with typed times, partitioned by UTC date.
 
     One pass writes ``records/state=loaded`` and, for rows whose time isn't in the collectors' form,
-    ``records/state=quarantined`` with the text in ``unreadable_time``. A rerun replaces both.
+    ``records/state=quarantined`` with the text in ``unreadable_time``. A rerun opens only new files,
+    unless a file that was loaded has changed since; then the table is built afresh.
     """
-    snapshots = read_snapshots(spark, snapshots_path)
+    path, ledger = f"{output}/records", f"{output}/loaded_files"
+    # After a stop, the next run takes the same number and writes over that load's partitions.
+    load = files.last_commit(spark, ledger) + 1
+    listed = snapshot_data_files(spark, snapshots_path)
+    known = files.read_or_empty(spark, ledger, "path STRING, modified_at TIMESTAMP, load INT").where(f"load < {load}")
+    unread = listed.join(known, listed.columns, "anti")
+    afresh = load == 1 or not unread.join(known, "path").isEmpty()
+    new_files = files.store_table(listed if afresh else unread, f"{ledger}/load={load}")
+    if paths := [row.path for row in new_files.collect()]:
+        rows = _sorted_out(read_snapshots(spark, snapshots_path, only=paths)).withColumn("load", F.lit(load))
+        # Rebalancing gives a quiet day one file and splits a storm day over as many tasks as it needs.
+        rows, counts = measured(rows.hint("rebalance", "dt"), loaded="count(dt)", quarantined="count_if(dt IS NULL)")
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static" if afresh else "dynamic")
+        writer.parquet(path, partitionBy=["state", "dt", "load"])
+        files.commit(spark, ledger, load)
+        log.info("Rows written to %s: %s", path, counts.get)
+    return files.read_or_empty(spark, f"{path}/state=loaded", schemas.LOADED_RECORDS).drop("load")
+
+
+def _sorted_out(snapshots: DataFrame) -> DataFrame:
     typed = records.with_typed_time(snapshots.selectExpr("*", "observed_at AS text"), strict=True)
-    sorted_out = typed.withColumn("dt", utc_date("observed_at")).selectExpr(
+    return typed.withColumn("dt", utc_date("observed_at")).selectExpr(
         "* EXCEPT (text)",
         "IF(dt IS NULL, text, NULL) AS unreadable_time",
         "IF(dt IS NULL, 'quarantined', 'loaded') AS state",
     )
-    # Rebalancing gives a quiet day one file and splits a storm day over as many tasks as it needs.
-    rows, counts = measured(sorted_out.hint("rebalance", "dt"), loaded="count(dt)", quarantined="count_if(dt IS NULL)")
-    path = f"{output}/records"
-    files.overwrite(rows, path, "state", "dt")
-    log.info("Rows written to %s: %s", path, counts.get)
-    return spark.read.schema(rows.schema).parquet(path).where("state = 'loaded'").drop("state", "unreadable_time")
 
 
 def snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from bisect import bisect_left
 from collections.abc import Iterable
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,11 +56,11 @@ def require(spark: SparkSession, path: str, what: str) -> str:
     return path
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create a marker file. It holds a line break, because a stream would not notice an empty file."""
+def touch(spark: SparkSession, path: str, line: str = "") -> None:
+    """Create a marker file. It holds at least a line break, because a stream would not notice an empty file."""
     file_system, hadoop_path = resolve(spark, path)
     marker = file_system.create(hadoop_path)
-    marker.write(b"\n")
+    marker.write(f"{line}\n".encode())
     marker.close()
 
 
@@ -78,9 +79,20 @@ def last_commit(spark: SparkSession, folder: str) -> int:
     return bisect_left(range(1, beyond), True, key=is_missing)
 
 
-def commit(spark: SparkSession, folder: str, number: int) -> None:
-    """Declare a numbered write complete. Readers ignore it until then."""
-    touch(spark, f"{folder}/_commits/{number}")
+def commit(spark: SparkSession, folder: str, number: int, note: str = "") -> None:
+    """Declare a numbered write complete. Readers ignore it until then. The marker appears whole or not at all."""
+    draft = f"{folder}/_commits/_{number}"
+    touch(spark, draft, note)
+    file_system, marker = resolve(spark, f"{folder}/_commits/{number}")
+    if not file_system.rename(resolve(spark, draft)[1], marker):
+        raise OSError(f"Write {number} to {folder} could not be committed. Is another writer running?")
+
+
+def commit_note(spark: SparkSession, folder: str, number: int) -> str:
+    """What was noted with a commit."""
+    file_system, marker = resolve(spark, f"{folder}/_commits/{number}")
+    with closing(file_system.open(marker)) as stream:
+        return stream.readAllBytes().decode()
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:

@@ -11,15 +11,37 @@ from darkhour.sources import files
 from darkhour.sources.scratch import checkpointed_with
 
 
-class PartitionedTable:
-    """A plain partitioned Parquet table, which any Spark job can read. One writer runs at a time."""
+class Partitioned:
+    """Where a table lies, its columns, and the one column that it is partitioned by."""
 
     def __init__(self, spark: SparkSession, path: str, columns: str, partition: str = "dt DATE"):
         self.spark = spark
         self.path = path
         self.schema = f"{columns}, {partition}"
         self.partition = partition.split()[0]
-        self._staged = f"{path}_staged"
+
+    def bucket_of(self, key: str, n_buckets: int) -> Column:
+        """The partition value for a table that is looked up by key. The first use fixes the number of buckets."""
+        marker = f"_buckets-{n_buckets}"
+        found = files.matching_names(self.spark, f"{self.path}/_buckets-*")
+        if not found:
+            files.touch(self.spark, f"{self.path}/{marker}")
+        elif found != [marker]:
+            raise InputError(f"{self.path} has {found[0].partition('-')[2]} buckets, and their number can't change.")
+        return F.pmod(F.hash(key), F.lit(n_buckets))
+
+    def touched_by(self, rows: DataFrame) -> tuple[DataFrame, list]:
+        """Compute a batch's rows once, and learn on the way which partitions they fall in."""
+        rows, seen = checkpointed_with(rows, partitions=f"collect_set({self.partition})")
+        return rows, seen["partitions"]
+
+
+class PartitionedTable(Partitioned):
+    """A plain partitioned Parquet table, which any Spark job can read. One writer runs at a time."""
+
+    @property
+    def _staged(self) -> str:
+        return f"{self.path}_staged"
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """All rows, or those of some partitions. A table that was never written is empty."""
@@ -44,21 +66,6 @@ class PartitionedTable:
         filled = contents.selectExpr(f"collect_set(STRING({self.partition}))").first()[0]
         self.clear(set(map(str, partitions)) - set(filled))
 
-    def bucket_of(self, key: str, n_buckets: int) -> Column:
-        """The partition value for a table that is looked up by key. The first use fixes the number of buckets."""
-        marker = f"_buckets-{n_buckets}"
-        found = files.matching_names(self.spark, f"{self.path}/_buckets-*")
-        if not found:
-            files.touch(self.spark, f"{self.path}/{marker}")
-        elif found != [marker]:
-            raise InputError(f"{self.path} has {found[0].partition('-')[2]} buckets, and their number can't change.")
-        return F.pmod(F.hash(key), F.lit(n_buckets))
-
-    def touched_by(self, rows: DataFrame) -> tuple[DataFrame, list]:
-        """Compute a batch's rows once, and learn on the way which partitions they fall in."""
-        rows, seen = checkpointed_with(rows, partitions=f"collect_set({self.partition})")
-        return rows, seen["partitions"]
-
     def replace(self, rows: DataFrame) -> None:
         """Overwrite the partitions that occur in the rows, and leave the others as they are."""
         writer = rows.hint("rebalance", self.partition).write.partitionBy(self.partition)

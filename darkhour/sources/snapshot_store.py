@@ -83,11 +83,11 @@ class SnapshotStore:
 
     def _loads(self, table: str, loads: Iterable[int] | None) -> DataFrame:
         schema, path = f"{self.SCHEMAS[table]}, load BIGINT", f"{self.folder}/{table}"
-        pattern = path if loads is None else f"{path}/load={files.any_of(loads)}"
-        if not files.exists(self.spark, pattern):
+        last = self.last_load()
+        folders = [path] if loads is None else [f"{path}/load={load}" for load in loads if load <= last]
+        if not last or not folders:
             return files.empty_table(self.spark, schema)
-        rows = self.spark.read.schema(schema).option("basePath", path).parquet(pattern)
-        return rows.where(f"load <= {self.last_load()}")
+        return self.spark.read.schema(schema).option("basePath", path).parquet(*folders).where(f"load <= {last}")
 
     def write(self, table: str, load: int, rows: DataFrame) -> DataFrame:
         """Write one table's share of a load that isn't committed yet, and return it as written."""

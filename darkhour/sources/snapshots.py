@@ -49,7 +49,7 @@ def read_snapshots(spark: SparkSession, path: str, collector_id: int = 0, only:
         return reader.option("basePath", root).parquet(*only)
 
     if files.exists(spark, f"{path}/state=loaded"):
-        return read(spark.read.schema(schemas.LOADED_RECORDS), f"{path}/state=loaded")
+        return read(spark.read.schema(schemas.LOADED_RECORDS), f"{path}/state=loaded").drop("load")
     if not files.holds_data(spark, path):
         raise InputError(f"No snapshots found at {path}. Run a collection pass first.")
     if PurePosixPath(path).match(SNAPSHOT_GLOB) or is_snapshot_folder(spark, path):

@@ -9,8 +9,8 @@ from darkhour.operators import crosscheck, labels, placement
 from darkhour.operators.records import readable_records
 from darkhour.operators.spatial import CountyIndex
 from darkhour.sources import files, schemas
-from darkhour.sources.partitioned_table import PartitionedTable
 from darkhour.sources.series import harmonize
+from darkhour.sources.state_table import StateTable
 from darkhour.streaming.labels import LabelTable
 
 _COUNTS = "fips STRING, n_pairs BIGINT, n_missed BIGINT, n_false BIGINT"
@@ -25,8 +25,8 @@ class LiveCrosscheck:
         self.spark = spark
         self.index = index
         self.scraped = LabelTable(spark, folder)
-        self.reported = PartitionedTable(spark, f"{folder}/reference_series", schemas.REFERENCE_SERIES)
-        self.tallies = PartitionedTable(spark, f"{folder}/daily", _TALLIES, "month DATE")
+        self.reported = StateTable(spark, f"{folder}/reference_series", schemas.REFERENCE_SERIES)
+        self.tallies = StateTable(spark, f"{folder}/daily", _TALLIES, "month DATE")
         self.figures_path = f"{folder}/agreement"
 
     def __call__(self, snapshots: DataFrame, release: DataFrame, batch_id: int) -> None:

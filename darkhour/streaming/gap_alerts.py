@@ -6,6 +6,7 @@ from darkhour.operators import cadence
 from darkhour.settings import KEY_BUCKETS, PASS_INTERVAL_MINUTES
 from darkhour.sources.partitioned_table import PartitionedTable
 from darkhour.sources.scratch import checkpointed
+from darkhour.sources.state_table import StateTable
 
 _STRETCHES = "collector_id BIGINT, interval_minutes INT, first_at TIMESTAMP, last_at TIMESTAMP, n_passes BIGINT"
 _ALERTS = "collector_id BIGINT, gap_start TIMESTAMP, gap_end TIMESTAMP, gap_seconds BIGINT, n_missed BIGINT"
@@ -18,7 +19,7 @@ class GapAlerts:
     """
 
     def __init__(self, spark: SparkSession, folder: str, n_buckets: int = KEY_BUCKETS):
-        self.stretches = PartitionedTable(spark, f"{folder}/stretches", _STRETCHES, "bucket INT")
+        self.stretches = StateTable(spark, f"{folder}/stretches", _STRETCHES, "bucket INT")
         self.alerts = PartitionedTable(spark, f"{folder}/alerts", _ALERTS, "bucket INT")
         self.bucket = self.stretches.bucket_of("collector_id", n_buckets)
 

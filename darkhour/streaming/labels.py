@@ -16,6 +16,7 @@ from darkhour.operators.spatial import CountyIndex
 from darkhour.sources import files, schemas
 from darkhour.sources.partitioned_table import PartitionedTable
 from darkhour.sources.scratch import checkpointed_with
+from darkhour.sources.state_table import StateTable
 
 log = logging.getLogger(__name__)
 
@@ -31,7 +32,7 @@ class LabelTable:
 
     def __init__(self, spark: SparkSession, folder: str, counters: Sequence[str] = ()):
         further = "".join(f", {name} BIGINT" for name in counters)
-        self.peaks = PartitionedTable(spark, f"{folder}/peaks", _PEAKS + further)
+        self.peaks = StateTable(spark, f"{folder}/peaks", _PEAKS + further)
         self.labels = PartitionedTable(spark, f"{folder}/labels_by_date", schemas.LABELS + further)
         self._sums = [F.sum(name).alias(name) for name in counters]
 

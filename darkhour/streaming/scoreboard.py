@@ -14,6 +14,7 @@ from darkhour.operators.spatial import CountyIndex
 from darkhour.sources import files, schemas
 from darkhour.sources.partitioned_table import PartitionedTable
 from darkhour.sources.scratch import checkpointed
+from darkhour.sources.state_table import StateTable
 from darkhour.streaming.labels import LabelTable, dated
 
 _COUNTS = "fips STRING, n_hits BIGINT, n_misses BIGINT, n_false_alarms BIGINT, n_quiet BIGINT"
@@ -30,10 +31,10 @@ class LiveScoreboard:
     def __init__(self, spark: SparkSession, folder: str, index: CountyIndex):
         self.spark = spark
         self.index = index
-        self.forecasts = PartitionedTable(spark, f"{folder}/forecasts", schemas.FORECASTS)
+        self.forecasts = StateTable(spark, f"{folder}/forecasts", schemas.FORECASTS)
         self.scraped = LabelTable(spark, folder)
-        self.passes = PartitionedTable(spark, f"{folder}/pass_hours", "collector_id BIGINT, time_block TIMESTAMP")
-        self.counties = PartitionedTable(spark, f"{folder}/counties", _COUNTIES, "bucket INT")
+        self.passes = StateTable(spark, f"{folder}/pass_hours", "collector_id BIGINT, time_block TIMESTAMP")
+        self.counties = StateTable(spark, f"{folder}/counties", _COUNTIES, "bucket INT")
         self.tallies = PartitionedTable(spark, f"{folder}/daily", f"{_COUNTS}, n_unscored BIGINT")
         self.path = f"{folder}/scoreboard"
 

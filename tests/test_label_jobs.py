@@ -76,6 +76,16 @@ def test_loading_twice_keeps_one_copy_and_quarantines_unreadable_times(spark, fo
     assert rows_of(spark.read.parquet(f"{output}/records/state=quarantined"), "unreadable_time") == [("NaT",)]
 
 
+def test_a_later_load_adds_new_files_and_starts_afresh_after_a_changed_one(spark, folder, tmp_path):
+    snapshots.load_snapshots(spark, folder, str(tmp_path))
+    first_load = set((tmp_path / "records").rglob("*.parquet"))
+    write_snapshot(tmp_path / "snapshots", at(2), [record(at(2), 1), record(at(2), 2)])
+    assert snapshots.load_snapshots(spark, folder, str(tmp_path)).count() == 8
+    assert first_load < set((tmp_path / "records").rglob("*.parquet"))
+    write_snapshot(tmp_path / "snapshots", at(2), [record(at(2), 3)])
+    assert snapshots.load_snapshots(spark, folder, str(tmp_path)).count() == 7
+
+
 def test_labels_can_be_built_from_the_loaded_table(spark, folder, boundaries, tmp_path):
     snapshots.load_snapshots(spark, folder, str(tmp_path))
     window = {"start": "2024-08-30T01:00", "end": "2024-08-30T23:00"}

@@ -7,18 +7,28 @@ from pyspark.sql import functions as F
 
 from darkhour.sources import files
 from darkhour.sources.partitioned_table import PartitionedTable
+from darkhour.sources.state_table import StateTable
 from tests.builders import frame, rows_of
 
 
-def add(table: PartitionedTable, step: int, rows: list[tuple]) -> None:
+def add(table: PartitionedTable | StateTable, step: int, rows: list[tuple]) -> None:
     both = frame(table.spark, table.schema, rows).unionByName
     buckets = {bucket for _, bucket in rows}
     table.merge(step, lambda: both(table.read(buckets)).groupBy("bucket").agg(F.sum("amount").alias("amount")))
 
 
-@pytest.mark.parametrize("n_markers", [0, 1, 2], ids=["after staging", "before the commit", "after publishing"])
-def test_a_stopped_merge_counts_once_when_it_is_repeated(spark, tmp_path, monkeypatch, n_markers):
-    table = PartitionedTable(spark, str(tmp_path / "sums"), "amount BIGINT", "bucket INT")
+STOPS = {
+    "after staging": (PartitionedTable, 0),
+    "before the commit": (PartitionedTable, 1),
+    "after publishing": (PartitionedTable, 2),
+    "after filling the idle slots": (StateTable, 0),
+    "after switching slots": (StateTable, 1),
+}
+
+
+@pytest.mark.parametrize("kind, n_markers", STOPS.values(), ids=STOPS)
+def test_a_stopped_merge_counts_once_when_it_is_repeated(spark, tmp_path, monkeypatch, kind, n_markers):
+    table = kind(spark, str(tmp_path / "sums"), "amount BIGINT", "bucket INT")
     add(table, 0, [(1, 0), (2, 1)])
     touch, calls = files.touch, itertools.count()
 

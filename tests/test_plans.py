@@ -11,7 +11,7 @@ from darkhour.operators.labels import labels_from_peaks
 from darkhour.plans import payloads, snapshots, triage
 from darkhour.plans.inputs import Inputs
 from darkhour.sources import files, schemas
-from darkhour.sources.scratch import run_folder, shared_folder, written
+from darkhour.sources.scratch import measured, run_folder, shared_folder, written
 from tests.builders import entry, frame
 
 
@@ -48,8 +48,13 @@ def test_a_time_window_reaches_the_file_scan(inputs, plan_of):
 
 
 def test_a_typed_table_is_loaded_by_the_vectorized_reader(inputs, plan_of, monkeypatch):
-    plans, overwrite = [], files.overwrite
-    monkeypatch.setattr(files, "overwrite", lambda rows, *where: [plans.append(plan_of(rows)), overwrite(rows, *where)])
+    plans = []
+
+    def noting_the_plan(rows, **aggregates):
+        plans.append(plan_of(rows))
+        return measured(rows, **aggregates)
+
+    monkeypatch.setattr(snapshots, "measured", noting_the_plan)
     snapshots.snapshot_load(inputs.spark, inputs.folder)
     assert "Batched: true" in plans[0]
 
