@@ -14,7 +14,7 @@ CLASSES = [platform.name for platform in PLATFORMS]
 # Every token is hashed into one of this many counts, so a small vendor's markup is never dropped.
 N_FEATURES = 1 << 18
 # Most counts are always zero. Adding one to each would outweigh the pages of a small platform.
-SMOOTHING = 0.01
+SMOOTHING = 0.0001
 
 
 def markup_tokens(html: Column | str) -> Column:
@@ -43,7 +43,7 @@ def examples(probes: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def fit(training: DataFrame, folder: str) -> None:
-    """Fit and save a naive Bayes classifier on pages with a confirmed platform.
+    """Fit and save a complement naive Bayes classifier, which suits uneven classes, on pages with a confirmed platform.
 
     Each platform also gets one page that consists of its signature, so every class exists from the start.
     """
@@ -53,7 +53,8 @@ def fit(training: DataFrame, folder: str) -> None:
         .unionByName(names.withColumn("tokens", F.expr("array('signature:' || confirmed_platform)")))
         .withColumn("label", F.array_position(F.lit(CLASSES), F.col("confirmed_platform")) - 1)
     )
-    NaiveBayes(smoothing=SMOOTHING).fit(_counted(rows)).write().overwrite().save(f"{folder}/classifier")
+    classifier = NaiveBayes(modelType="complement", smoothing=SMOOTHING).fit(_counted(rows))
+    classifier.write().overwrite().save(f"{folder}/classifier")
 
 
 def _counted(pages: DataFrame) -> DataFrame:
