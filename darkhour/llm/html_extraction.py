@@ -29,18 +29,17 @@ def fit_token_weights(
     pages: DataFrame,
     id_col: str = "page_id",
     html_col: str = "html",
-    max_pages: int = 2000,
+    max_pages: int = 3000,
     max_bytes: int = 16_000_000,
     epochs: int = 3,
 ) -> dict[str, float]:
-    """Learn the weights from a sample of at most ``max_pages`` labelled pages and ``max_bytes``.
+    """Learn the weights from the labelled pages in a sample of at most ``max_pages`` and ``max_bytes``.
 
     Whenever a page's best run is not its labelled one, a passive-aggressive step moves the weights just
     far enough. Training halves the words inside the label and doubles those outside, which leaves a margin.
     Without labelled pages, the initial weights are returned.
     """
-    labelled = pages.where(F.col(html_col).rlike(r"(?i)<(article|main)[\s>]")).select(id_col, F.lit(True))
-    sample = labelled_sample(pages.select(id_col, html_col), labelled, max_pages, max_bytes)
+    sample = labelled_sample(pages.select(id_col, html_col), pages.select(id_col, F.lit(0)), max_pages, max_bytes)
     lessons = [lesson for page in sample if (lesson := _lesson(tokenise(page.text.decode(errors="replace"))))]
 
     weights = np.array([INITIAL_WEIGHTS[kind] for kind in KINDS])

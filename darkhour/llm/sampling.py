@@ -38,8 +38,10 @@ def labelled_sample(texts: DataFrame, labels: DataFrame, max_rows: int, max_byte
 
     class_size = F.create_map(*(F.lit(value) for row in classes for value in row))[F.col("label")]
     chosen = (
-        labels.withColumns({"class_size": class_size, "draw": F.shiftrightunsigned(F.xxhash64("id"), 1).cast("double")})
+        labels.withColumns({"class_size": class_size, "draw": F.shiftrightunsigned(F.xxhash64("id"), 1) / 2.0**63})
         .withColumn("priority", F.expr("draw * class_size"))
+        # A priority is about the row's rank in its class. Without this bound, every task would send on max_rows.
+        .where(F.col("priority") <= 2 * max_rows + 100)
         .orderBy("priority", "label")
         .limit(max_rows)
     )
