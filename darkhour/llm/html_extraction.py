@@ -63,7 +63,8 @@ def with_main_text(
     """Add the main ``text`` of its whole page to every row, replacing a column of that name.
 
     White space inside a block becomes one space, and blocks are joined by an empty line. A page that is
-    null, empty or all furniture has the empty text. Broken markup is read as far as it goes. Nothing is shuffled.
+    null, empty or all furniture has the empty text. Broken markup is read as far as it goes, and of equally
+    good regions the first counts. Each row stands alone, so nothing is shuffled and no rows give no rows.
     """
 
     @F.arrow_udf("string")

@@ -116,7 +116,8 @@ def with_language(docs: DataFrame, model: LanguageModel, text_col: str = "text")
     """Add ``lang_pred`` and its probability ``score`` to every row, replacing columns of these names.
 
     A text that is null or has no letter gets ``und`` and 0, as does every text if the model knows no
-    language. Equally likely languages are decided alphabetically. Nothing is shuffled.
+    language. Equally likely languages are decided alphabetically. Each row, repeated or not, is judged on
+    its own whole text, so nothing is shuffled and no rows give no rows.
     """
 
     @F.arrow_udf("lang_pred STRING, score DOUBLE")

@@ -30,7 +30,7 @@ def remove_repeated_chunks(
     Every row is returned with all its columns. Its text is replaced, and ``removed`` is added or replaced:
     the cut chunks as (first_line, n_lines), counting non-blank lines from 0. A text that is null, blank
     or under ``min_lines`` lines stays as it is. A null id ranks last, and rows equal in id and text are
-    one document with one result.
+    one document with one result. No rows give no rows.
     """
     rows = packed(docs, id_col, text_col, text=or_empty(text_col))
     chunked = partial(_with_chunks, min_lines=min_lines, window=window)

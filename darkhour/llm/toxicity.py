@@ -109,7 +109,8 @@ def with_toxicity(
 ) -> DataFrame:
     """Add ``score`` from 0 to 1 and ``predicted``, 1 from the threshold up, replacing columns of these names.
 
-    Each row is scored on its own whole text, a null or empty one by the intercept alone. Nothing is shuffled.
+    Each row, repeated or not, is scored on its own whole text, and a null or empty one by the intercept
+    alone. Nothing is shuffled, and no rows give no rows.
     """
     scored = docs.withColumn("score", _score(docs, model, text_col))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -75,7 +75,8 @@ def judge_urls(
     one. Other URLs are blocked if their template is rejected. The tree learns from ``is_bad``, a boolean
     column that is null for unlabelled rows, and where that is null from the rules' verdicts.
 
-    A URL that is null or has no ``://`` has an empty host and path. Repeated rows all count.
+    A URL that is null or has no ``://`` has an empty host and path. Repeated rows all count,
+    a path may be of any length, and no rows give no rows.
     """
     if not set(rules.values()) <= {ALLOW, BLOCK}:
         raise ValueError(f"A rule's verdict is {ALLOW} or {BLOCK}.")
