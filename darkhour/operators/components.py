@@ -17,7 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from darkhour.sources.scratch import checkpointed, checkpointed_with
+from darkhour.sources.scratch import compacted
 
 # A task holds this many Arrow batches at a time: a million links at Spark's default batch size.
 BATCHES_PER_SLICE = 100
@@ -36,7 +36,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         return links.toDF("node", "component")
     steps = []
     while n_links:
-        leaders = checkpointed(_choose_leaders(links, seed=len(steps)))
+        leaders, _ = compacted(_choose_leaders(links, seed=len(steps)))
         steps.append(leaders)
         links, n_links = _distinct_links(
             links.join(leaders.toDF("a", "new_a"), "a")
@@ -55,8 +55,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _distinct_links(links: DataFrame) -> tuple[DataFrame, int]:
     distinct = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-    distinct, size = checkpointed_with(distinct, n_links="count(*)")
-    return distinct, size["n_links"]
+    distinct, size = compacted(distinct)
+    return distinct, size["n_rows"]
 
 
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from darkhour.errors import InputError
 from darkhour.sources import files
 
+MIN_ROWS_PER_TASK = 10_000
+
 _PROCESS = uuid.uuid4().hex
 _disposable_folder: ContextVar[str | None] = ContextVar("disposable_folder", default=None)
 
@@ -90,3 +92,12 @@ def checkpointed_with(frame: DataFrame, **aggregates: Column | str) -> tuple[Dat
     """Checkpoint a frame, and get the values of some aggregates over it from the same pass."""
     frame, observation = measured(frame, **aggregates)
     return checkpointed(frame), observation.get
+
+
+def compacted(frame: DataFrame, **aggregates: Column | str) -> tuple[DataFrame, dict]:
+    """Like ``checkpointed_with``, for narrow rows that may be far fewer than the input that they come from.
+
+    They are counted as ``n_rows``, and are read back by no more tasks than that number is worth.
+    """
+    frame, values = checkpointed_with(frame, n_rows="count(*)", **aggregates)
+    return frame.coalesce(values["n_rows"] // MIN_ROWS_PER_TASK + 1), values
