@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from darkhour.llm.documents import with_group_totals
-from darkhour.sources.scratch import checkpointed_with
+from darkhour.sources.scratch import compacted
 
 BITS = 64
 # Candidates are estimated from exact histograms over at most this many bits each.
@@ -65,8 +65,8 @@ def hamming_links(fingerprints: DataFrame, radius: int, n_partitions: int = 0, m
     """
     if not 0 <= radius < BITS:
         raise ValueError(f"The radius must be from 0 to {BITS - 1}.")
-    distinct, size = checkpointed_with(fingerprints.toDF("fingerprint").dropna().distinct(), n="count(*)")
-    n_fingerprints = size["n"]
+    distinct, size = compacted(fingerprints.toDF("fingerprint").dropna().distinct())
+    n_fingerprints = size["n_rows"]
     if n_fingerprints < 2:
         return distinct.selectExpr("fingerprint AS a", "fingerprint AS b").limit(0)
     groups = group_correlated_bits(_correlations(distinct), n_partitions or _partition_count(n_fingerprints, radius))
@@ -141,7 +141,7 @@ def _search_buckets(rows: DataFrame, radius: int, max_bucket: int) -> Iterator[D
         )
         has_company = (F.col("n_probes") > F.col("probes").cast("long")) & is_filed
         finds_company = (F.col("n_filed") > is_filed.cast("long")) & F.col("probes")
-        sized, crowded = checkpointed_with(
+        sized, crowded = compacted(
             sized.where(has_company | finds_company), masks=F.collect_set(F.when(is_crowded, F.col("mask")))
         )
         probes = sized.where(~is_crowded & F.col("probes")).selectExpr("bucket", "mask", "fingerprint AS a")

@@ -17,7 +17,7 @@ from xxhash import xxh64_intdigest
 from darkhour.llm.documents import document_key, foremost, packed, salt, unpacked, utf8, with_group_totals
 from darkhour.llm.hamming import hamming_links
 from darkhour.operators.components import connected_components
-from darkhour.sources.scratch import checkpointed
+from darkhour.sources.scratch import checkpointed, compacted
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -84,10 +84,10 @@ def _fingerprinted(docs: DataFrame, id_col: str, text_col: str, shingle_words: i
 def _leaders(rows: DataFrame, max_distance: int) -> DataFrame:
     """For each slice (fingerprint, salt), its own best key ``first`` and its whole group's best key ``leader``."""
     components = connected_components(hamming_links(rows.select("fingerprint"), max_distance))
-    slices = (
+    slices, _ = compacted(
         rows.groupBy("fingerprint", "salt")
         .agg(F.min("key").alias("first"))
         .join(components.toDF("fingerprint", "component"), "fingerprint", "left")
         .withColumn("component", F.coalesce("component", "fingerprint"))
     )
-    return with_group_totals(checkpointed(slices), ["component"], "first", leader=(F.min, "first"))
+    return with_group_totals(slices, ["component"], "first", leader=(F.min, "first"))
