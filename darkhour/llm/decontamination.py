@@ -1,9 +1,8 @@
 """Finding benchmark items inside documents by SimHash windows. Only built-in functions are used.
 
-1. Each item is given the longest window that any copy of it must contain whole, wherever the copy starts.
-   Windows are 3 or 5 tiles of 1, 2, 4, 8 or 16 words, so their few sizes follow the items' lengths. The
-   item's windows of that size, at every offset, are fingerprinted and indexed.
-2. Documents are fingerprinted in the same sizes at every tile, by adding up the tiles' bit counters.
+1. Each item is given the longest window size that any copy of it must contain whole, wherever the copy
+   starts: from half to nearly all of its length. Its windows of that size are indexed at every offset.
+2. Documents are fingerprinted in the few sizes that the items need, at steps of a third or fifth of a window.
 3. Two fingerprints within the radius are within a quarter of it in one of their four blocks (Norouzi et al.,
    CVPR 2012). The index lists every such block value, so four lookups find all fingerprints within the radius.
 4. The item is laid over the document at that place, and the exact weighted share of its shingles found
@@ -13,13 +12,13 @@ Words are lower-cased runs of letters and digits. A copy that differs only in ca
 is always found; an edited one is found if one of its windows stays within the radius.
 """
 
-from collections.abc import Iterable
 from functools import reduce
-from itertools import combinations, pairwise
+from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from darkhour.llm import windows
 from darkhour.llm.documents import document_key, or_empty, packed, unpacked, with_group_totals
 from darkhour.operators.ordering import with_running_totals
 from darkhour.operators.rows import first_per_key, with_costly_column
@@ -31,22 +30,12 @@ MIN_SIMILARITY = 0.8
 # An index of this many rows takes about 150 MB. A larger benchmark is matched in several passes.
 MAX_INDEX_ROWS = 2_000_000
 
-# A tile counts for each of 64 bits how many of its words' hashes have it set. With counters of c bits, the
-# tile is c numbers or lanes, and counter j of lane k is that of bit c * j + k. By words per tile, c is:
-_COUNTER_BITS = {1: 1, 2: 2, 4: 8, 8: 8, 16: 8}
-_MIN_TILES, _MAX_TILES = 3, 5
-# A longer item is matched in equal parts of at most this many words.
-_PART_WORDS = 126
+# A longer item is matched in equal parts.
+_PART_WORDS = windows.MAX_PASSAGE_WORDS
 # A document is searched in overlapping stretches, which bounds the size of a row.
 _STRETCH_WORDS = 4096
 
 _BLOCKS, _BLOCK_BITS = 4, 16
-_ONE_PER_BYTE, _EVEN_BITS = 0x0101010101010101, 0x5555555555555555
-# The lanes for the hashes a and b, by a half adder. An ordinary sum would overflow into the sign bit.
-_TWO_WORDS = (
-    f"(a ^ b) & {_EVEN_BITS} | shiftleft(a & b & {_EVEN_BITS}, 1)",
-    f"shiftright(a ^ b, 1) & {_EVEN_BITS} | a & b & {~_EVEN_BITS}",
-)
 
 
 def benchmark_matches(
@@ -67,7 +56,7 @@ def benchmark_matches(
     """
     parts, index = _indexed_parts(benchmark, radius, shingle_words, max_index_rows)
     stretches = _stretches(docs.select(document_key(id_col, text_col).alias("key"), _words(text_col).alias("words")))
-    probes = _with_blocks(_document_windows(stretches, index["sizes"] or [Row(tile_words=1, n_tiles=_MIN_TILES)]))
+    probes = _with_blocks(windows.windows_at_every_tile(stretches, index["sizes"]))
     passes = [
         written(_verified(probes, parts.where(F.col("shard") == shard), radius, shingle_words, min_similarity))
         for shard in sorted(index["shards"]) or [0]
@@ -109,7 +98,7 @@ def _indexed_parts(benchmark: DataFrame, radius: int, shingle_words: int, max_ro
     """The items' parts with window size, shingle weights and index shard; and the sizes and shards in use."""
     items = with_costly_column(benchmark.select("item_id", "text"), "whole", _words("text"))
     parts, count = checkpointed_with(
-        items.where(F.size("whole") >= max(shingle_words, _MIN_TILES))
+        items.where(F.size("whole") >= max(shingle_words, windows.MIN_TILES))
         .selectExpr("item_id", "whole", "bigint(size(whole)) AS n", f"ceil(size(whole) / {_PART_WORDS}) AS n_parts")
         .selectExpr("*", "explode(sequence(0, n_parts - 1)) AS part")
         .selectExpr("*", "int(n * part DIV n_parts) AS first", "int(n * (part + 1) DIV n_parts) AS end")
@@ -126,15 +115,7 @@ def _indexed_parts(benchmark: DataFrame, radius: int, shingle_words: int, max_ro
         .groupBy("part_id")
         .agg(F.expr("map_from_entries(collect_list((shingle, weight))) AS weights"), F.sum("weight").alias("total"))
     )
-    # A copy of n words holds (n + 1) div t - 1 whole tiles of t words, however it is aligned.
-    whole_tiles = F.expr("(part_words + 1) DIV tile_words - 1")
-    fitting = F.filter(F.lit(list(_COUNTER_BITS)), lambda words: (_MIN_TILES + 1) * words <= F.col("part_words") + 1)
-    sized = (
-        parts.join(weights, "part_id")
-        .withColumn("tile_words", F.array_max(fitting))
-        .withColumn("n_tiles", F.when(whole_tiles >= _MAX_TILES, _MAX_TILES).otherwise(_MIN_TILES))
-        .withColumn("window_words", F.expr("n_tiles * tile_words"))
-    )
+    sized = windows.with_window_size(parts.join(weights, "part_id"))
     index_rows = F.expr("part_words - window_words + 1") * _BLOCKS * len(_flips(radius))
     return checkpointed_with(
         with_running_totals(sized, ["part_id"], {"n_rows": index_rows}).selectExpr(
@@ -147,16 +128,8 @@ def _indexed_parts(benchmark: DataFrame, radius: int, shingle_words: int, max_ro
 
 def _index(parts: DataFrame, radius: int) -> DataFrame:
     """Every window of the parts, filed under each block value within a block's share of the radius."""
-    counted = f"(sums, word) -> {_tile(_added(_lanes('sums', 8, 8), _lanes('word', 1, 8)))}"
-    windows = (
-        parts.withColumn("hashes", F.expr("transform(words, word -> xxhash64(word))"))
-        .withColumn("offset", F.expr("explode(sequence(0, part_words - window_words))"))
-        .withColumn("hashes", F.expr("slice(hashes, offset + 1, window_words)"))
-        .withColumn("tile", F.expr(f"aggregate(hashes, {_tile(['0L'] * 8)}, {counted})"))
-        .withColumn("fingerprint", _majority(_lanes("tile", 8, 8)))
-    )
     return (
-        _with_blocks(windows)
+        _with_blocks(windows.windows_at_every_word(parts))
         .withColumn("flip", F.explode(F.lit(_flips(radius))))
         .selectExpr("bucket ^ flip AS bucket", "fingerprint AS indexed", "part_id", "part_words", "offset")
     )
@@ -170,35 +143,6 @@ def _stretches(docs: DataFrame) -> DataFrame:
     )
 
 
-def _document_windows(stretches: DataFrame, sizes: list[Row]) -> DataFrame:
-    """One row per window, with its ``start``, ``window_words`` and ``fingerprint``.
-
-    The rows only refer to their stretch's arrays. Nothing is copied or shuffled before the index is probed.
-    """
-    tiled = stretches.withColumn("tiles_1", F.expr("transform(words, word -> xxhash64(word))"))
-    for (half, half_bits), (whole, bits) in pairwise(_COUNTER_BITS.items()):
-        halves = (f"transform(sequence({side}, size(tiles_{half}) + 1, 2), i -> get(tiles_{half}, i))" for side in "01")
-        joined = _tile(_TWO_WORDS if half == 1 else _added(_lanes("a", half_bits, bits), _lanes("b", half_bits, bits)))
-        tiled = tiled.selectExpr("*", f"zip_with({', '.join(halves)}, (a, b) -> {joined}) AS tiles_{whole}")
-    narrow = {f"tiles_{words}": _tile(_lanes("a", bits, 8)) for words, bits in _COUNTER_BITS.items() if bits < 8}
-    tiled = tiled.withColumns({name: F.expr(f"transform({name}, a -> {wide})") for name, wide in narrow.items()})
-
-    by_size = ", ".join(
-        f"named_struct('tile_words', {words}, 'n_tiles', {n_tiles}, 'tiles', tiles_{words})"
-        for words, n_tiles in sorted(sizes)
-    )
-    members = [f"IF({i} < n_tiles, get(tiles, first_tile + {i}), NULL) AS tile{i}" for i in range(_MAX_TILES)]
-    sums = _added(*([f"nvl({lane}, 0)" for lane in _lanes(f"tile{i}", 8, 8)] for i in range(_MAX_TILES)))
-    return (
-        tiled.selectExpr("key", "origin", "words", f"inline(array({by_size}))")
-        .withColumn("last", F.expr("int(size(words) DIV tile_words) - n_tiles"))
-        .withColumn("first_tile", F.expr("explode(IF(last >= 0, sequence(0, last), array()))"))
-        .selectExpr("*", "first_tile * tile_words AS start", "n_tiles * tile_words AS window_words", *members)
-        .withColumn("fingerprint", _majority(sums))
-        .select("key", "origin", "words", "start", "window_words", "fingerprint")
-    )
-
-
 def _verified(probes: DataFrame, parts: DataFrame, radius: int, shingle_words: int, min_similarity: float) -> DataFrame:
     """The passages that match a part of one shard, whose measured size allows both broadcasts."""
     close_blocks = " ".join(
@@ -223,13 +167,13 @@ def _verified(probes: DataFrame, parts: DataFrame, radius: int, shingle_words: i
     )
 
 
-def _with_blocks(windows: DataFrame) -> DataFrame:
+def _with_blocks(fingerprinted: DataFrame) -> DataFrame:
     """Four rows per window, each with a ``block`` number and a ``bucket`` of window size, number and bits."""
     buckets = ", ".join(
         f"shiftleft(window_words * {_BLOCKS} + {block}, {_BLOCK_BITS}) | {_block('fingerprint', block)}"
         for block in range(_BLOCKS)
     )
-    return windows.selectExpr("*", f"posexplode(array({buckets})) AS (block, bucket)")
+    return fingerprinted.selectExpr("*", f"posexplode(array({buckets})) AS (block, bucket)")
 
 
 def _block(bits: str, block: int) -> str:
@@ -242,32 +186,6 @@ def _flips(radius: int) -> list[int]:
     return [sum(1 << bit for bit in bits) for bits in flipped]
 
 
-def _lanes(tile: str, bits: int, wider: int) -> list[str]:
-    """SQL for a tile's lanes once its counters are widened. The tile of one word is that word's hash."""
-    own = [tile] if bits == 1 else [f"{tile}.lane{k}" for k in range(bits)]
-    if bits == wider:
-        return own
-    mask = sum((1 << bits) - 1 << place for place in range(0, 64, wider))
-    shifted = [*own, *(f"shiftrightunsigned({lane}, {shift})" for shift in range(bits, wider, bits) for lane in own)]
-    return [f"({lane} & {mask})" for lane in shifted]
-
-
-def _added(*tiles: Iterable[str]) -> list[str]:
-    return [" + ".join(lanes) for lanes in zip(*tiles)]
-
-
-def _tile(lanes: Iterable[str]) -> str:
-    return "named_struct(" + ", ".join(f"'lane{k}', {lane}" for k, lane in enumerate(lanes)) + ")"
-
-
-def _majority(lanes: Iterable[str]) -> Column:
-    """The bits counted in over half of a window's words. Adding 63 less that half carries into a byte's bit 6."""
-    bias = f"(63 - shiftright(window_words, 1)) * {_ONE_PER_BYTE}"
-    bits = (f"shiftleft(shiftright({lane} + {bias}, 6) & {_ONE_PER_BYTE}, {k})" for k, lane in enumerate(lanes))
-    # Never null. Saying so keeps the join from pushing down a null check that would compute it again.
-    return F.coalesce(F.expr(" | ".join(bits)), F.lit(0))
-
-
 def _shingles(words: str, shingle_words: int) -> Column:
     members = ", ".join(f"get({words}, i + {step})" for step in range(shingle_words))
     last = f"size({words}) - {shingle_words}"

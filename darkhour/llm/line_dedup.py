@@ -32,30 +32,14 @@ def remove_repeated_chunks(
     or under ``min_lines`` lines stays as it is. A null id ranks last, and rows equal in id and text are
     one document with one result. No rows give no rows.
     """
+    if min_lines < 2 or window < 1:
+        raise ValueError("A chunk has at least two lines, and the hash rolls over at least one.")
     rows = packed(docs, id_col, text_col, text=or_empty(text_col))
     chunked = partial(_with_chunks, min_lines=min_lines, window=window)
-    chunk_hashes = F.transform("chunks", lambda chunk: F.xxhash64(_bytes_of(chunk)))
-    hashes = checkpointed(chunked(rows, F.col("text")).select("key", F.posexplode(chunk_hashes).alias("place", "hash")))
-    suspects = checkpointed(
-        with_group_totals(hashes, ["hash"], "key", n_chunks=(F.sum, F.lit(1)))
-        .where("n_chunks > 1")
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_set("place")).alias("suspects"))
-    )
-
+    suspects = _suspects(chunked(rows, F.col("text")))
     # This is the only shuffle of all the text. Both the comparison and the cutting read from it.
     texts = first_per_key(rows.select("key", "text"), ["key"], "key")
-    candidates = (
-        chunked(texts.join(suspects, "key"), F.col("text"))
-        .withColumn("place", F.explode("suspects"))
-        .select("key", "place", _bytes_of(F.get("chunks", "place")).alias("content"))
-    )
-    # A task sends on only its own first copy of a chunk, so a block that every page has is no hot key.
-    firsts = (
-        first_per_key(candidates, ["content"], "key", "place")
-        .groupBy("key")
-        .agg(F.collect_list("place").alias("firsts"))
-    )
+    firsts = _first_occurrences(chunked(texts.join(suspects, "key"), F.col("text")))
     cuts = suspects.join(firsts, "key", "left").selectExpr("key", "array_except(suspects, nvl(firsts, array())) AS cut")
 
     judged = chunked(texts.join(cuts, "key", "left"), F.expr("IF(size(cut) > 0, text, NULL)"))
@@ -72,6 +56,32 @@ def remove_repeated_chunks(
     )
 
 
+def _suspects(chunked: DataFrame) -> DataFrame:
+    """(key, suspects): the places of a document's chunks whose hash comes more than once in the corpus."""
+    chunk_hashes = F.transform("chunks", lambda chunk: F.xxhash64(_bytes_of(chunk)))
+    hashes = checkpointed(chunked.select("key", F.posexplode(chunk_hashes).alias("place", "hash")))
+    return checkpointed(
+        with_group_totals(hashes, ["hash"], "key", n_chunks=(F.sum, F.lit(1)))
+        .where("n_chunks > 1")
+        .groupBy("key")
+        .agg(F.sort_array(F.collect_set("place")).alias("suspects"))
+    )
+
+
+def _first_occurrences(chunked: DataFrame) -> DataFrame:
+    """(key, firsts): the places of the suspects whose bytes come nowhere earlier.
+
+    A task sends on only its own first copy of a chunk, so a block that every page has is no hot key.
+    """
+
+    def candidate(place: Column) -> Column:
+        return F.struct(place.alias("place"), _bytes_of(F.get("chunks", place)).alias("content"))
+
+    candidates = chunked.select("key", F.inline(F.transform("suspects", candidate)))
+    firsts = first_per_key(candidates, ["content"], "key", "place")
+    return firsts.groupBy("key").agg(F.collect_list("place").alias("firsts"))
+
+
 def _with_chunks(rows: DataFrame, text: Column, min_lines: int, window: int) -> DataFrame:
     """Add ``chunks``, the text cut into (first_line, n_lines, content). A text with too few lines has none."""
 
@@ -93,8 +103,6 @@ def _with_chunks(rows: DataFrame, text: Column, min_lines: int, window: int) ->
         content = F.array_join(F.transform(F.sequence(first, end - 1), lambda line: F.get("lines", line)), "")
         return F.struct(first.alias("first_line"), (end - first).alias("n_lines"), content.alias("content"))
 
-    if min_lines < 2 or window < 1:
-        raise ValueError("A chunk has at least two lines, and the hash rolls over at least one.")
     steps = {
         "lines": F.regexp_extract_all(or_empty(text), F.lit(_LINE), 0),
         "hashes": F.transform("lines", lambda line: F.xxhash64(_trimmed(line))),
