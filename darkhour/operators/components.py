@@ -36,12 +36,13 @@ def connected_components(links: DataFrame) -> DataFrame:
         return links.toDF("node", "component")
     steps = []
     while n_links:
-        leaders, _ = compacted(_choose_leaders(links, seed=len(steps)))
+        leaders, _ = compacted(_choose_leaders(links, seed=len(steps)), n_links)
         steps.append(leaders)
         links, n_links = _distinct_links(
             links.join(leaders.toDF("a", "new_a"), "a")
             .join(leaders.toDF("b", "new_b"), "b")
-            .selectExpr("new_a AS a", "new_b AS b")
+            .selectExpr("new_a AS a", "new_b AS b"),
+            at_most=n_links,
         )
 
     # Going backwards, each join is only as large as the graph was at that step.
@@ -53,9 +54,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     return components
 
 
-def _distinct_links(links: DataFrame) -> tuple[DataFrame, int]:
+def _distinct_links(links: DataFrame, at_most: int | None = None) -> tuple[DataFrame, int]:
     distinct = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-    distinct, size = compacted(distinct)
+    distinct, size = compacted(distinct, at_most)
     return distinct, size["n_rows"]
 
 

@@ -94,10 +94,15 @@ def checkpointed_with(frame: DataFrame, **aggregates: Column | str) -> tuple[Dat
     return checkpointed(frame), observation.get
 
 
-def compacted(frame: DataFrame, **aggregates: Column | str) -> tuple[DataFrame, dict]:
+def compacted(frame: DataFrame, expected_rows: int | None = None, **aggregates: Column | str) -> tuple[DataFrame, dict]:
     """Like ``checkpointed_with``, for narrow rows that may be far fewer than the input that they come from.
 
-    They are counted as ``n_rows``, and are read back by no more tasks than that number is worth.
+    They are counted as ``n_rows``, and are read back by no more tasks than that number is worth. Where it is
+    roughly known beforehand, they are also stored in that many files instead of a tiny one per partition.
     """
+    if expected_rows is not None:
+        n_files = expected_rows // MIN_ROWS_PER_TASK + 1
+        if n_files < int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+            frame = frame.repartition(n_files)
     frame, values = checkpointed_with(frame, n_rows="count(*)", **aggregates)
     return frame.coalesce(values["n_rows"] // MIN_ROWS_PER_TASK + 1), values
