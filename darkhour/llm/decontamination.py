@@ -14,6 +14,7 @@ is always found; an edited one is found if one of its windows stays within the r
 
 from functools import reduce
 from itertools import combinations
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from darkhour.llm import windows
 from darkhour.llm.documents import document_key, or_empty, packed, unpacked, with_group_totals
 from darkhour.operators.ordering import with_running_totals
 from darkhour.operators.rows import first_per_key, with_costly_column
-from darkhour.sources.scratch import checkpointed_with, written
+from darkhour.sources.scratch import compacted, written
 
 RADIUS = 7
 SHINGLE_WORDS = 5
@@ -54,13 +55,10 @@ def benchmark_matches(
     and words count from 0. Null and empty texts match nothing, nor does an item shorter than a shingle or
     than three words. Any part of an item of over 126 words counts as the item. Repeated rows count once.
     """
-    parts, index = _indexed_parts(benchmark, radius, shingle_words, max_index_rows)
+    shards, window_sizes = _shards(benchmark, radius, shingle_words, max_index_rows)
     stretches = _stretches(docs.select(document_key(id_col, text_col).alias("key"), _words(text_col).alias("words")))
-    probes = _with_blocks(windows.windows_at_every_tile(stretches, index["sizes"]))
-    passes = [
-        written(_verified(probes, parts.where(F.col("shard") == shard), radius, shingle_words, min_similarity))
-        for shard in sorted(index["shards"]) or [0]
-    ]
+    probes = _with_blocks(windows.windows_at_every_tile(stretches, window_sizes))
+    passes = [written(_verified(probes, parts, radius, shingle_words, min_similarity)) for parts in shards]
     passages = reduce(DataFrame.union, passes)
     return first_per_key(passages, ["key", "item_id"], F.desc("similarity"), "first_word", "n_words")
 
@@ -94,10 +92,10 @@ def drop_contaminated(
     return unpacked(packed(docs, id_col, text_col).join(matches, "key", "left_anti"))
 
 
-def _indexed_parts(benchmark: DataFrame, radius: int, shingle_words: int, max_rows: int) -> tuple[DataFrame, dict]:
-    """The items' parts with window size, shingle weights and index shard; and the sizes and shards in use."""
+def _shards(benchmark: DataFrame, radius: int, shingle_words: int, max_rows: int) -> tuple[list[DataFrame], list]:
+    """The items' parts with window size and shingle weights, in shards that fit the index; and the sizes in use."""
     items = with_costly_column(benchmark.select("item_id", "text"), "whole", _words("text"))
-    parts, count = checkpointed_with(
+    parts, count = compacted(
         items.where(F.size("whole") >= max(shingle_words, windows.MIN_TILES))
         .selectExpr("item_id", "whole", "bigint(size(whole)) AS n", f"ceil(size(whole) / {_PART_WORDS}) AS n_parts")
         .selectExpr("*", "explode(sequence(0, n_parts - 1)) AS part")
@@ -105,25 +103,26 @@ def _indexed_parts(benchmark: DataFrame, radius: int, shingle_words: int, max_ro
         .selectExpr("item_id", "slice(whole, first + 1, end - first) AS words", "end - first AS part_words")
         .distinct()
         .withColumn("part_id", F.xxhash64("item_id", "words")),
-        n_parts="count(*)",
+        benchmark.count(),
     )
     shingles = parts.select("part_id", F.explode(F.array_distinct(_shingles("words", shingle_words))).alias("shingle"))
     weights = (
         with_group_totals(shingles, ["shingle"], "part_id", n_holders=(F.sum, F.lit(1)))
         # In whole thousandths, so that sums don't depend on their order.
-        .withColumn("weight", F.ceil(1000 * F.log1p(count["n_parts"] / F.col("n_holders"))))
+        .withColumn("weight", F.ceil(1000 * F.log1p(count["n_rows"] / F.col("n_holders"))))
         .groupBy("part_id")
         .agg(F.expr("map_from_entries(collect_list((shingle, weight))) AS weights"), F.sum("weight").alias("total"))
     )
     sized = windows.with_window_size(parts.join(weights, "part_id"))
     index_rows = F.expr("part_words - window_words + 1") * _BLOCKS * len(_flips(radius))
-    return checkpointed_with(
-        with_running_totals(sized, ["part_id"], {"n_rows": index_rows}).selectExpr(
-            "*", f"(n_rows - 1) DIV {max_rows} AS shard"
-        ),
-        sizes="collect_set(struct(tile_words, n_tiles))",
-        shards="collect_set(shard)",
+    sized, index = compacted(
+        sized, count["n_rows"], sizes="collect_set(struct(tile_words, n_tiles))", n_entries=F.sum(index_rows)
     )
+    n_shards = ceil((index["n_entries"] or 1) / max_rows)
+    if n_shards == 1:
+        return [sized], index["sizes"]
+    numbered = written(with_running_totals(sized, ["part_id"], {"n_entries": index_rows}))
+    return [numbered.where(f"(n_entries - 1) DIV {max_rows} = {shard}") for shard in range(n_shards)], index["sizes"]
 
 
 def _index(parts: DataFrame, radius: int) -> DataFrame:
