@@ -91,14 +91,14 @@ def fit_toxicity_model(
     if not any(example.label for example in examples):
         return ToxicityModel(np.array([_INTERCEPT]), np.array([-10.0]))
 
-    vectors = [(*features(example.text), example.label) for example in examples]
-    scale = _log_count_ratios(vectors)
+    scale = _log_count_ratios(examples)
+    vectors = [(*_scaled_features(example.text, scale), example.label) for example in examples]
     learner = FtrlProximal(_INTERCEPT + 1, alpha, beta, l1, l2)
     random = np.random.default_rng(0)
     for _ in range(epochs):
         random.shuffle(vectors)
         for bins, values, label in vectors:
-            learner.learn(bins, values * scale[bins], label)
+            learner.learn(bins, values.astype(np.float32), label)
 
     bins = np.union1d(learner.active_bins(), [_INTERCEPT])
     return ToxicityModel(bins, learner.weights(bins) * scale[bins] + (bins == _INTERCEPT) * _prior_correction(examples))
@@ -146,20 +146,30 @@ def _score(docs: DataFrame, model: ToxicityModel, text_col: str) -> Column:
     return score(utf8(text_col))
 
 
-def _log_count_ratios(vectors: list[tuple[np.ndarray, np.ndarray, int]]) -> np.ndarray:
+def _log_count_ratios(examples: list[Example]) -> np.ndarray:
     """How much each feature leans to the toxic texts (after Wang and Manning, ACL 2012), or zero if it doesn't.
 
     Scaled by this, common words learn slowly, and no polite word learns to make up for an insult.
     """
     clean, toxic = totals = np.zeros((2, _INTERCEPT + 1), np.float32)
-    for bins, values, label in vectors:
-        totals[label, bins] += values
+    for example in examples:
+        bins, values = features(example.text)
+        totals[example.label, bins] += values
     clean *= toxic[_INTERCEPT] / max(clean[_INTERCEPT], 1)
-    ratios = np.maximum(np.log((toxic + 0.5) / (clean + 0.5)), 0)
+    totals += 0.5
+    np.log(totals, out=totals)
+    ratios = np.maximum(toxic - clean, 0)
     ratios[_INTERCEPT] = 1
     return ratios
 
 
+def _scaled_features(text: bytes, scale: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Only the features that can carry weight, at half precision, since the whole sample is held in memory."""
+    bins, values = features(text)
+    values *= scale[bins]
+    return bins[values > 0], values[values > 0].astype(np.float16)
+
+
 def _prior_correction(examples: list[Example]) -> float:
     """The shift of the intercept that undoes sampling the two classes at different rates."""
     drawn = Counter(example.label for example in examples)
