@@ -12,6 +12,7 @@ from darkhour.operators.rows import first_per_key
 from darkhour.sources.scratch import checkpointed
 
 MAX_CLASSES = 1000
+_TEXTS_PER_FILE = 1000
 
 
 class Example(NamedTuple):
@@ -46,7 +47,8 @@ def labelled_sample(texts: DataFrame, labels: DataFrame, max_rows: int, max_byte
         .limit(max_rows)
     )
     texts = texts.toDF("id", "text").select("id", utf8("text").alias("text")).where(F.length("text") <= max_bytes // 16)
-    drawn = checkpointed(first_per_key(texts.join(F.broadcast(chosen), "id"), ["id"], "label", "text"))
+    drawn = first_per_key(texts.join(F.broadcast(chosen), "id"), ["id"], "label", "text")
+    drawn = checkpointed(drawn.repartition(max_rows // _TEXTS_PER_FILE + 1))
 
     sizes = sorted(drawn.select("priority", F.length("text")).collect())
     totals = accumulate(n_bytes for _, n_bytes in sizes)
