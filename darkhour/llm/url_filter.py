@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from darkhour.llm.documents import or_empty, unpacked, with_group_totals
 from darkhour.operators.rows import look_up
-from darkhour.sources.scratch import checkpointed, checkpointed_with
+from darkhour.sources.scratch import compacted
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -123,7 +123,7 @@ def _shape(path: Column, max_depth: int) -> Column:
 
 def _templates(rows: DataFrame, settings: TreeSettings) -> DataFrame:
     """(host, shape, template, purity). The tree is grown on counts per shape, never on single URLs."""
-    shapes, extent = checkpointed_with(
+    shapes, extent = compacted(
         rows.groupBy("host", "shape")
         .agg(F.count("*").alias("n_urls"), F.count("is_bad").alias("n_labelled"), F.count_if("is_bad").alias("n_bad"))
         .withColumn("template", F.lit("")),
@@ -132,9 +132,9 @@ def _templates(rows: DataFrame, settings: TreeSettings) -> DataFrame:
     for level in range(extent["depth"]):
         shapes = shapes.withColumn("segment", F.get("shape", level))
         deeper = shapes.where("segment IS NOT NULL")
-        grown = look_up(deeper, _branches(deeper, settings), ["host", "template", "segment"])
+        grown = look_up(deeper, _branches(deeper, extent["n_rows"], settings), ["host", "template", "segment"])
         grown = grown.withColumn("template", F.concat_ws("/", "template", "branch")).drop("branch")
-        shapes = checkpointed(grown.unionByName(shapes.where("segment IS NULL")))
+        shapes, _ = compacted(grown.unionByName(shapes.where("segment IS NULL")), extent["n_rows"])
 
     pooled = with_group_totals(
         shapes, ["host", "template"], "shape", all_labelled=(F.sum, "n_labelled"), all_bad=(F.sum, "n_bad")
@@ -144,16 +144,17 @@ def _templates(rows: DataFrame, settings: TreeSettings) -> DataFrame:
     return pooled.select("host", "shape", template, purity.alias("purity"))
 
 
-def _branches(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
+def _branches(shapes: DataFrame, n_shapes: int, settings: TreeSettings) -> DataFrame:
     """For each child (host, template, segment) of one level, the name of the ``branch`` that it goes into."""
     node = ["host", "template"]
     labels = {"all_labelled": (F.sum, "n_labelled"), "all_bad": (F.sum, "n_bad")}
     children = shapes.groupBy(*node, "segment").agg(*(F.sum(count).alias(count) for count in _COUNTS))
     is_variable = (F.col("n_urls") < settings.min_support) & (F.col("fanout") >= settings.min_fanout)
-    sided = checkpointed(
+    sided, _ = compacted(
         with_group_totals(children, node, "segment", fanout=(F.sum, F.lit(1)), **labels)
         .withColumn("side", F.when(is_variable | (F.col("segment") == "*"), 0).otherwise(_deviation(settings)))
-        .drop(*labels)
+        .drop(*labels),
+        n_shapes,
     )
     with_peers = with_group_totals(sided, [*node, "side"], "segment", first_peer=(F.min, "segment"), **labels)
     joins_peers = F.isnotnull("side") & (_deviation(settings) == 0)
