@@ -9,8 +9,6 @@ SQL_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Responses compress about twentyfold, so a partition far below the default 1 MB is worth a task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    # Merge a stream's session windows before the shuffle, like any other partial aggregate.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 STARTUP_SETTINGS = {
