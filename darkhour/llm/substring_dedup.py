@@ -1,8 +1,8 @@
 """Removal of repeated passages by hashing lines or paragraphs.
 
 Each unit is lower-cased, its white space is collapsed, and its 128-bit digest is grouped over the whole
-corpus. Passages are often pasted into the middle of a line, so a long line is divided further: at its
-sentence ends, and where those are far apart after the word of least hash. Both depend only on the words
+corpus. Passages are often pasted into the middle of a line, so a long line is divided further: each stretch
+at its sentence end of least hash, or without one after its word of least hash. That depends only on the words
 nearby. A passage that two places share is therefore divided alike in both, but for at most
 ``max_unit_words`` words at either end: with the defaults, every repeat of 50 words or more is found.
 """
@@ -22,6 +22,8 @@ from darkhour.llm.documents import packed, unpacked, utf8
 from darkhour.operators.rows import first_per_key
 
 _SENTENCE_ENDS = np.array([ord(mark) for mark in ".!?"])
+# More than any word hash, so that line ends come before sentence ends, and those before other words.
+_PRIORITY_STEP = 1 << 32
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
 
@@ -70,11 +72,11 @@ def split_units(content: bytes, paragraphs: bool, max_unit_words: int | None) ->
 
     if max_unit_words and len(words) > max_unit_words:
         priority = np.fromiter(map(crc32, words), np.int64, len(words))
-        priority[(codes[ends - 1] == _SENTENCE_ENDS[:, None]).any(axis=0)] = -1
-        priority[closes_unit] = -2
+        priority[(codes[ends - 1] == _SENTENCE_ENDS[:, None]).any(axis=0)] -= _PRIORITY_STEP
+        priority[closes_unit] = -2 * _PRIORITY_STEP
         # A word closes a unit if its priority is the least of some window of max_unit_words words.
         least = sliding_window_view(priority, len(words) - max_unit_words + 1).min(axis=0)
-        padding = np.full(max_unit_words - 1, -2)
+        padding = np.full(max_unit_words - 1, -2 * _PRIORITY_STEP)
         closes_unit = priority == sliding_window_view(np.concatenate([padding, least, padding]), len(words)).max(axis=0)
     return Units(text, words, starts, ends, np.append(0, np.flatnonzero(closes_unit) + 1))
 
@@ -96,7 +98,8 @@ def remove_repeated_passages(
 
     Every row is returned with all its columns. Its text is replaced, and ``removed`` is added or replaced:
     the cuts as (start, end) in code points of the original text, from 0 and without the end. A null or
-    blank text stays as it is, and rows equal in id and text are one document with one result.
+    blank text stays as it is, and rows equal in id and text are one document with one result. No rows
+    give no rows.
     """
 
     @F.arrow_udf("array<binary>")

@@ -35,6 +35,8 @@ def test_pasted_passages_and_odd_rows(spark):
     passage, phrase, long = prose("passage", 50), prose("phrase", 12), prose("long", 100_000)
     untouched = [(1, f"{prose(1, 30)} {passage} {prose(2, 30)}")] * 2
     untouched += [(2, None), (3, ""), (4, " \n"), (5, phrase), (6, f"{phrase}\n{prose(3, 40)}")]
+    shouts = [f"{word}!!" for word in prose("shout", 40).split()]
+    untouched += [(11, " ".join(shouts)), (12, " ".join(reversed(shouts)))]
     pasted = [(7, f"😀 İß {prose(4, 33)} {passage.upper()} {prose(5, 9)}"), (8, f"{long} {passage}"), (None, passage)]
     pasted += [(9, f"{prose(6, 60)} between {prose(6, 60)}"), (10, "again " * 5000)]
     found = records(remove_repeated_passages(with_clashing_columns(corpus(spark, untouched + pasted), "removed")))
