@@ -85,7 +85,7 @@ def hamming_links(fingerprints: DataFrame, radius: int, n_partitions: int = 0, m
                     yield _bucket_rows(partition.bits, probing.repeat(len(flips)), targets, np.ones(len(targets), bool))
 
     rows = distinct.mapInArrow(file_and_probe, "mask BIGINT, fingerprint BIGINT, target BIGINT, probes BOOLEAN")
-    return reduce(DataFrame.union, _search_buckets(rows, radius, max_bucket))
+    return reduce(DataFrame.union, _search_buckets(rows, n_fingerprints * len(partitions), radius, max_bucket))
 
 
 def group_correlated_bits(correlations: np.ndarray, n_groups: int) -> list[list[int]]:
@@ -127,7 +127,7 @@ def bit_mask(bits: Sequence[int]) -> int:
     return sum(-(1 << bit) if bit == BITS - 1 else 1 << bit for bit in bits)
 
 
-def _search_buckets(rows: DataFrame, radius: int, max_bucket: int) -> Iterator[DataFrame]:
+def _search_buckets(rows: DataFrame, n_rows: int, radius: int, max_bucket: int) -> Iterator[DataFrame]:
     """The verified links of the small buckets, then those of the crowded ones after each further split."""
     is_filed = F.expr("target = fingerprint")
     is_crowded = (F.col("n_filed") > max_bucket) & (BITS - F.bit_count("mask") > radius)
@@ -142,7 +142,7 @@ def _search_buckets(rows: DataFrame, radius: int, max_bucket: int) -> Iterator[D
         has_company = (F.col("n_probes") > F.col("probes").cast("long")) & is_filed
         finds_company = (F.col("n_filed") > is_filed.cast("long")) & F.col("probes")
         sized, crowded = compacted(
-            sized.where(has_company | finds_company), masks=F.collect_set(F.when(is_crowded, F.col("mask")))
+            sized.where(has_company | finds_company), n_rows, masks=F.collect_set(F.when(is_crowded, F.col("mask")))
         )
         probes = sized.where(~is_crowded & F.col("probes")).selectExpr("bucket", "mask", "fingerprint AS a")
         filed = sized.where(~is_crowded & is_filed).selectExpr("bucket", "mask", "fingerprint AS b")
@@ -151,6 +151,7 @@ def _search_buckets(rows: DataFrame, radius: int, max_bucket: int) -> Iterator[D
             return
         wider = F.coalesce(*(F.when(F.col("mask") == mask, F.lit(_widened(mask, radius))) for mask in crowded["masks"]))
         rows = sized.where(is_crowded).select(F.explode(wider).alias("mask"), "fingerprint", "target", "probes")
+        n_rows = crowded["n_rows"] * (radius + 1)
 
 
 def _widened(mask: int, radius: int) -> np.ndarray:
