@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from darkhour.llm.documents import document_key, or_empty, packed, unpacked
 from darkhour.operators.ordering import with_position, with_running_totals
 from darkhour.operators.rows import look_up
-from darkhour.sources.scratch import checkpointed, checkpointed_with, written
+from darkhour.sources.scratch import checkpointed, compacted, written
 
 # Adds a ``weight`` to a table with one row per source, in which ``source.name`` is the source's name.
 Weights = Callable[[DataFrame], DataFrame]
@@ -82,7 +82,7 @@ class Mixer:
         return written(rows.select("key.id", "source", "position", "size"))
 
     def _with_copies(self, rows: DataFrame, sizes: DataFrame) -> DataFrame:
-        sources, measured = checkpointed_with(
+        sources, measured = compacted(
             sizes.groupBy("source").agg(F.sum("size").alias("source_size")),
             n_words="coalesce(sum(source_size), 0)",
             n_bytes="coalesce(sum(128 + nvl(octet_length(string(source.name)), 0)), 0)",
@@ -98,7 +98,7 @@ class Mixer:
             .withColumn("epochs", F.expr("bigint(round(target)) DIV greatest(source_size, 1)"))
             .withColumn("wanted", F.expr("bigint(round(target)) - epochs * source_size"))
         )
-        thresholds = _thresholds(sizes, targets.where("wanted > 0"), self.n_buckets, by_source)
+        thresholds = _thresholds(sizes, targets.where("wanted > 0"), measured["n_rows"], self.n_buckets, by_source)
         quotas = targets.join(thresholds, "source", "left")
         return by_source(rows, quotas).withColumn("copies", F.expr("epochs + IF(position < threshold, 1, 0)"))
 
@@ -119,7 +119,11 @@ def _with_targets(sources: DataFrame, n_words: float, max_epochs: int) -> DataFr
 
 
 def _thresholds(
-    sizes: DataFrame, targets: DataFrame, n_buckets: int, by_source: Callable[[DataFrame, DataFrame], DataFrame]
+    sizes: DataFrame,
+    targets: DataFrame,
+    n_sources: int,
+    n_buckets: int,
+    by_source: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> DataFrame:
     """(source, threshold) such that the words at lower positions come nearest to the source's ``wanted``."""
     ranges = targets.selectExpr("source", "wanted", "0L AS low", f"{(1 << _POSITION_BITS) - 1} AS high")
@@ -133,8 +137,9 @@ def _thresholds(
             .agg(F.sum("size").alias("n_words"), F.min("position").alias("low"), F.max("position").alias("high"))
         )
         still_wanted = F.col("wanted") - (F.sum("n_words").over(so_far) - F.col("n_words"))
-        ranges, boundaries = checkpointed_with(
+        ranges, boundaries = compacted(
             histogram.withColumn("wanted", still_wanted).where("wanted >= 0 AND wanted < n_words"),
+            n_sources,
             n_open="count_if(low < high)",
         )
         if not boundaries["n_open"]:
