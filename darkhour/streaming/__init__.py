@@ -1,6 +1,6 @@
 """Tables that Structured Streaming keeps current as files land.
 
-Snapshots can land days late and must still count, so only the provisional label feed uses a watermark.
+Snapshots can land days late and must still count, so no job here uses a watermark.
 Each class is the handler of a stream's batches and the reader of the resulting table. Handling a
 batch twice changes nothing, which makes a restart from the stream's checkpoint exactly-once.
 """
