@@ -1,11 +1,13 @@
 """Toxicity scores from a sparse logistic regression, trained by FTRL-proximal (McMahan et al., KDD 2013).
 
-The features are hashed words, word pairs and pairs that skip words. Their value is the square root of
-their frequency, so a text is judged by how dense its insults are, whatever its length.
+The features are hashed words, word pairs and pairs that skip words. A word also counts by its stems, so
+what is learned from one form of an insult carries over to forms that no label has shown. A feature's value
+is the square root of its frequency, so a text is judged by how dense its insults are, whatever its length.
 """
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +23,8 @@ THRESHOLD = 0.3
 
 HASH_BITS = 22
 MAX_SKIPPED_WORDS = 2
+# The stems of a word are its beginnings of these lengths, which needs no rules for any language.
+MIN_STEM_LETTERS, MAX_STEM_LETTERS = 4, 7
 # Frequencies are per this many words. A shorter text counts as this long, so one word can't weigh without limit.
 UNIT_WORDS = 100
 
@@ -125,14 +129,25 @@ def drop_toxic(
 
 def features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """The distinct hash bins of a text, with the intercept's last, and their values."""
-    words = np.fromiter(map(xxh3_64_intdigest, _WORD.findall(text.decode(errors="replace").lower())), np.uint64)
+    spelled = _WORD.findall(text.decode(errors="replace").lower())
+    words = np.fromiter(map(xxh3_64_intdigest, spelled), np.uint64)
     pairs = [(words[:-gap] * _SPREAD + words[gap:] + gap) * _SPREAD for gap in range(1, MAX_SKIPPED_WORDS + 2)]
-    hashed = (np.concatenate([words, *pairs]) >> (64 - HASH_BITS)).astype(np.int32)
+    hashed = (np.concatenate([words, *pairs, *_stem_hashes(spelled)]) >> (64 - HASH_BITS)).astype(np.int32)
     bins, counts = np.unique(hashed, return_counts=True)
     values = np.sqrt(counts * (UNIT_WORDS / max(len(words), UNIT_WORDS)))
     return np.append(bins, np.int32(_INTERCEPT)), np.append(values, 1).astype(np.float32)
 
 
+def _stem_hashes(words: list[str]) -> Iterator[np.ndarray]:
+    """For each length of stem, the hashes of the stems of the words that are long enough."""
+    letters = np.array(words, f"U{MAX_STEM_LETTERS}").view(np.uint32).reshape(-1, MAX_STEM_LETTERS)
+    hashes = np.zeros(len(words), np.uint64)
+    for length, letter in enumerate(letters.T, start=1):
+        hashes = (hashes + letter) * _SPREAD
+        if length >= MIN_STEM_LETTERS:
+            yield hashes[letter > 0]
+
+
 def _score(docs: DataFrame, model: ToxicityModel, text_col: str) -> Column:
     shared = docs.sparkSession.sparkContext.broadcast((model.bins, model.weights))
 

@@ -98,7 +98,6 @@ def test_held_out_toxicity_is_precise(toxicity_verdicts):
     assert toxicity_verdicts[1, 1] >= 0.9 * (toxicity_verdicts[1, 1] + toxicity_verdicts[0, 1]) > 90
 
 
-@pytest.mark.xfail(strict=True, reason="3000 labels show the insults of the rarer languages too seldom: recall is 0.87")
 def test_held_out_toxicity_is_complete(toxicity_verdicts):
     assert toxicity_verdicts[1, 1] >= 0.9 * (toxicity_verdicts[1, 1] + toxicity_verdicts[1, 0])
 

@@ -39,6 +39,12 @@ def test_unseen_texts_are_judged_by_words_and_skip_grams(spark, model):
     assert len(model.bins) < 100
 
 
+def test_an_unseen_form_of_an_insult_is_known_by_its_stem(spark, model):
+    endings = {1: "zorblatting", 2: "ZORBLATÉS", 3: "zor", 4: "blat"}
+    scored = with_toxicity(corpus(spark, [(i, f"{comment(1001)} {word}") for i, word in endings.items()]), model)
+    assert rows_of(scored, "doc_id", "predicted") == [(1, 1), (2, 1), (3, 0), (4, 0)]
+
+
 def test_odd_rows_and_the_end_of_a_long_text(spark, model):
     long = prose("long", 100_000)
     rows = [(1, None), (2, ""), (3, long), (4, long + " zorblat" * 2000), (None, "zorblat"), (5, "fine"), (5, "fine")]
