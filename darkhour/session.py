@@ -15,6 +15,8 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # This is also the least that a scan gives a task. The default 4 MB hold some 400,000 records to be placed.
+    "spark.sql.files.openCostInBytes": "1m",
     # A stream's batch compiles more classes than the default cache of 100 could keep for the next batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for every column expression makes building a plan several times slower.

@@ -42,6 +42,11 @@ def test_records_are_placed_and_reduced_before_any_shuffle(inputs, plan_of):
     assert not re.search("ReadSchema: .*(raw_id|file_name)", plan)
 
 
+def test_the_row_groups_of_a_few_megabytes_are_placed_by_several_tasks(spark, data_root):
+    rows = Inputs(spark, data_root / "sf0.1").snapshots()
+    assert rows.selectExpr("spark_partition_id()").distinct().count() > 1
+
+
 def test_a_time_window_reaches_the_file_scan(inputs, plan_of):
     plan = plan_of(records.near_window(inputs.snapshots(), "2024-08-28", "2024-09-01"))
     assert "Or(And(GreaterThanOrEqual(observed_at,2024-08-27),LessThan(observed_at,2024-09-03))" in plan
