@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from darkhour.errors import InputError
 from darkhour.functions.text import county_code, state_of
 from darkhour.functions.times import HOUR, block_start
 from darkhour.operators import crosscheck
@@ -17,6 +18,10 @@ from darkhour.sources.scratch import checkpointed
 LEAD_HOURS = (1, 6, 12, 24, 48)
 MAX_LEAD_HOURS = 48
 
+PROBABILITY_BINS = 10
+# Runs are twelve hours apart, so a band of this many leads has one forecast of each county-hour.
+LEAD_BAND_HOURS = 12
+
 # The (forecast flag, observed flag) of each kind of case.
 OUTCOMES = {"n_hits": (1, 1), "n_misses": (0, 1), "n_false_alarms": (1, 0), "n_quiet": (0, 0)}
 TALLIES = [*OUTCOMES, "n_unscored"]
@@ -134,6 +139,42 @@ def probability_scores(tallies: DataFrame, climatology: float = CLIMATOLOGY_RATE
     )
 
 
+def reliability(judged: DataFrame, n_bins: int = PROBABILITY_BINS, band_hours: int = LEAD_BAND_HOURS) -> DataFrame:
+    """How often an outage came, by band of leads and equally wide bin of probability. The last bin includes 1.
+
+    ``calibrated_probability`` is what the bin's forecasts should have said: the isotonic regression of the
+    observed rates, which pools neighbouring bins until the rate never falls as the forecast rises. Forecasts
+    without a probability or an observed flag don't count, and a bin without cases has no row.
+    """
+    if n_bins < 1 or band_hours < 1:
+        raise InputError("There must be at least one bin, and a band must span at least one hour.")
+    bins = (
+        judged.where("probability IS NOT NULL AND outage_flag IS NOT NULL")
+        .groupBy(
+            F.expr(f"INT(ceil(lead_hours / {band_hours}) * {band_hours}) AS max_lead_hours"),
+            F.expr(f"INT(least(floor(probability * {n_bins}), {n_bins - 1})) AS probability_bin"),
+        )
+        .agg(
+            F.count("*").alias("n_cases"),
+            F.sum("outage_flag").alias("n_outages"),
+            F.avg("probability").alias("mean_probability"),
+            F.avg("outage_flag").alias("observed_rate"),
+        )
+    )
+    so_far = Window.partitionBy("max_lead_hours").orderBy("probability_bin")
+    from_here = so_far.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    # A bin's fit is a pooled rate of the bins around it: the least over their ends, then the greatest over starts.
+    pooled = "(last.outages - first.outages) / (last.cases - first.cases)"
+    fit = f"array_max(transform(starts, first -> array_min(transform(ends, last -> {pooled}))))"
+    before = F.expr("struct(cases - n_cases AS cases, outages - n_outages AS outages)")
+    return (
+        bins.withColumns({"cases": F.sum("n_cases").over(so_far), "outages": F.sum("n_outages").over(so_far)})
+        .withColumn("starts", F.collect_list(before).over(so_far))
+        .withColumn("ends", F.collect_list(F.struct("cases", "outages")).over(from_here))
+        .selectExpr(*bins.columns, f"{fit} AS calibrated_probability")
+    )
+
+
 def scorecard(counties: DataFrame, forecasts: DataFrame, dense: DataFrame) -> DataFrame:
     """Per state and for 'ALL', the coverage of the labelled counties and the skill of standing forecasts.
 

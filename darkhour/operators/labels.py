@@ -114,6 +114,19 @@ def collector_peaks(placed: DataFrame) -> DataFrame:
     return utility_peaks(with_time_block(placed), apart_by=["collector_id"])
 
 
+def failover_labels(classified: DataFrame) -> DataFrame:
+    """Labels in which the records marked ``standby`` count only for utility-hours that have no other record.
+
+    Any main record shows that its utility was visited, also one without a county. Several standbys that
+    fill the same hour give one peak, so no outage counts twice. The choice is made among peaks, of which
+    a utility-hour has two per county at most.
+    """
+    peaks = utility_peaks(with_time_block(classified), apart_by=["standby"])
+    unvisited = F.bool_and("standby").over(Window.partitionBy("utility_id", "time_block"))
+    chosen = peaks.withColumn("unvisited", unvisited).where("fips IS NOT NULL AND standby = unvisited")
+    return labels_from_peaks(chosen, F.count_if("standby").alias("n_standby_utilities"))
+
+
 def area_peaks(rows: DataFrame) -> DataFrame:
     """Hourly peaks by county or, failing that, by area key, so that only peaks have to meet the crosswalk."""
     return (

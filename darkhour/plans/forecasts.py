@@ -40,6 +40,19 @@ def verify_archived_forecast(spark: SparkSession, forecast_path: str, series_pat
     return forecast.probability_scores(_reported(forecast.tally(judged, ["lead_hours", "probability"]), rows))
 
 
+def calibrate_forecast(
+    spark: SparkSession,
+    forecast_path: str,
+    series_path: str,
+    n_bins: int = forecast.PROBABILITY_BINS,
+    band_hours: int = forecast.LEAD_BAND_HOURS,
+) -> DataFrame:
+    """Tabulate what a stored forecast's probabilities have meant by a reference series, to correct later ones."""
+    rows = files.read_table(spark, forecast_path, schemas.FORECASTS, "forecast")
+    series = crosscheck.clean_series(read_reference_series(spark, series_path))
+    return forecast.reliability(forecast.beside_archive(forecast.standing(rows), series), n_bins, band_hours)
+
+
 def forecast_verification(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores of the forecast table against the dense labels, by lead and by state."""
     return verify_forecast(spark, data_dir, Inputs(spark, data_dir).path("forecasts"))
@@ -50,6 +63,11 @@ def forecast_retrospective_verification(spark: SparkSession, data_dir: str) -> D
     return verify_archived_forecast(spark, *map(Inputs(spark, data_dir).path, ("forecasts", "reference_series")))
 
 
+def forecast_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The observed outage rate and a calibrated probability per tenth of forecast probability and half day of lead."""
+    return calibrate_forecast(spark, *map(Inputs(spark, data_dir).path, ("forecasts", "reference_series")))
+
+
 def forecast_baseline_verification(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores of a persistence forecast up to 48 hours ahead, which any real forecast has to beat."""
     return forecast.verify(forecast.persistence_cases(county_hour_dense(spark, data_dir)))

@@ -210,6 +210,15 @@ def coordinate_repair_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_repaired_labels(spark, *paths, run_folder(spark, "repaired-labels"))
 
 
+def standby_failover_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labels in which the standby collectors fill the hours that the main ones have no record of for a utility."""
+    inputs = Inputs(spark, data_dir)
+    main = inputs.records(strict=False).withColumn("standby", F.lit(False))
+    standby = records.readable_records(inputs.standby_snapshots()).withColumn("standby", F.lit(True))
+    pooled = main.unionByName(standby, allowMissingColumns=True)
+    return labels.failover_labels(placement.classify(pooled, inputs.index))
+
+
 def label_rate_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of positive labels against the climatology, overall and by state and month."""
     return labels.positive_rates(Inputs(spark, data_dir).labels())

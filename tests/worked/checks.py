@@ -143,6 +143,24 @@ def absent_archive_hours_are_quiet_and_equal_probabilities_count_half():
     return tables, [(6, 5, 2, 1 / 3, 4, brier, 1 - brier / climatology, 3.5 / 4), (12, 1, 1, 1.0, 0, None, None, None)]
 
 
+@example_of(forecasts.forecast_reliability)
+def bins_whose_outage_rate_falls_are_pooled():
+    by_hour = [(1, 0.0), (0, 0.2), (2, 0.5), (3, 0.58), (4, 0.51), (5, 1.0), (6, 0.9)]
+    rows = [("1001", hour, 12, 0, chance) for hour, chance in by_hour]
+    unrated = [("1001", 0, 1, 1, 90.0), ("1001", 1, 1, 1, NAN), ("1003", 0, 1, 1, 0.5)]
+    tables = {
+        "reference_series": series("1001", {0: 100, 3: 99, 4: 100, 5: 100}),
+        "forecasts": issued(*rows, *unrated, ("1001", 1, 13, 0, 0.1), ("1001", 1, 13, 1, 0.95)),
+    }
+    return tables, [
+        (12, 0, 1, 0, 0.0, 0.0, 0.0),
+        (12, 2, 1, 1, 0.2, 1.0, 0.5),
+        (12, 5, 3, 1, 0.53, 1 / 3, 0.5),
+        (12, 9, 1, 1, 1.0, 1.0, 1.0),
+        (24, 9, 1, 0, 0.95, 0.0, 0.0),
+    ]
+
+
 @example_of(forecasts.forecast_episode_warning)
 def only_forecasts_issued_before_an_episode_can_warn():
     warned = [("1001", 0, 12, 0), ("1001", 1, 13, 1), ("1001", 0, 6, 0), ("1001", 1, 3, 1), ("1001", 1, 1, 0)]

@@ -52,6 +52,15 @@ def everyone_is_compared_with_the_least_collector():
     ]
 
 
+@example_of(labels.standby_failover_labels)
+def standbys_fill_only_the_hours_without_any_readable_main_record():
+    main = [record(at(0), 60), record(at(2), 5, **NOWHERE), record("unreadable", 500, "V")]
+    unneeded = [record(at(0.5), 900), record(at(2), 900), *tagged("01003", {0: 900})]
+    filling = [record(at(0), 40, "V"), record(at(1), 70, collector_id=2), record(at(1.5), 80, collector_id=3)]
+    tables = {"outage_records": main, "standby_records": [*unneeded, *filling, record(at(3), 900, **NOWHERE)]}
+    return tables, [("01001", at(0), 100, 1, 1), ("01001", at(1), 80, 0, 1)]
+
+
 @example_of(events.outage_lifecycles)
 def an_id_is_reused_after_more_than_six_hours():
     later = at(12, microseconds=1)
