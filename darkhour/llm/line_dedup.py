@@ -1,11 +1,11 @@
-"""Removal of repeated blocks of lines, found by content-defined chunking. Only built-in functions are used.
+"""Removal of repeated blocks of lines, found by a rolling hash. Only built-in functions are used.
 
-A hash rolls over the hashes of a text's lines, and a chunk ends wherever it has a local minimum. These
-boundaries depend on the nearby lines alone, so a block is cut alike wherever it stands, but for the few
-lines at its edges. Blank lines don't count: they go with the line that follows them.
+A window of a few lines starts at every line of a text. Windows whose hash comes more than once are compared
+by their bytes, and the later copies are cut. A longer block is covered by its windows, so it goes whole
+wherever it stands and whatever surrounds it. Blank lines don't count: they go with the line that follows them.
 """
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,32 +20,33 @@ _WHITE_SPACE = " \t\n\x0b\f\r"
 
 
 def remove_repeated_chunks(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_lines: int = 2, window: int = 2
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_lines: int = 2
 ) -> DataFrame:
-    """Keep the first occurrence of every chunk in the corpus, by document and then position, and cut the others.
+    """Cut every block of ``min_lines`` or more lines that came earlier in the corpus, by document and then position.
 
-    Chunks have at least ``min_lines`` lines and about twice as many on average; the hash rolls over
-    ``window`` lines. Two chunks are the same if their bytes are, without the white space around them.
+    Two blocks are the same if their bytes are, without the white space around them. The earlier one must
+    end before the later one starts, so a long run of one line keeps its first ``min_lines`` lines.
 
     Every row is returned with all its columns. Its text is replaced, and ``removed`` is added or replaced:
-    the cut chunks as (first_line, n_lines), counting non-blank lines from 0. A text that is null, blank
-    or under ``min_lines`` lines stays as it is. A null id ranks last, and rows equal in id and text are
-    one document with one result. No rows give no rows.
+    the chunks of adjoining cut lines as (first_line, n_lines), counting non-blank lines from 0. A text that
+    is null, blank or under ``min_lines`` lines stays as it is. A null id ranks last, and rows equal in id
+    and text are one document with one result. No rows give no rows.
     """
-    if min_lines < 2 or window < 1:
-        raise ValueError("A chunk has at least two lines, and the hash rolls over at least one.")
+    if min_lines < 2:
+        raise ValueError("A block has at least two lines.")
     rows = packed(docs, id_col, text_col, text=or_empty(text_col))
-    chunked = partial(_with_chunks, min_lines=min_lines, window=window)
-    suspects = _suspects(chunked(rows, F.col("text")))
+    suspects = _suspects(_with_lines(rows, F.col("text")), min_lines)
     # This is the only shuffle of all the text. Both the comparison and the cutting read from it.
     texts = first_per_key(rows.select("key", "text"), ["key"], "key")
-    firsts = _first_occurrences(chunked(texts.join(suspects, "key"), F.col("text")))
+    firsts = _first_occurrences(_with_lines(texts.join(suspects, "key"), F.col("text")), min_lines)
     cuts = suspects.join(firsts, "key", "left").selectExpr("key", "array_except(suspects, nvl(firsts, array())) AS cut")
 
-    judged = chunked(texts.join(cuts, "key", "left"), F.expr("IF(size(cut) > 0, text, NULL)"))
-    kept = F.array_except(F.transform("chunks", lambda _, place: place), "cut")
-    remaining = F.array_join(F.transform(kept, lambda place: F.get("chunks", place)["content"]), "")
-    removed = F.transform(F.coalesce("cut", F.array()), lambda place: F.get("chunks", place).dropFields("content"))
+    judged = _with_lines(texts.join(cuts, "key", "left"), F.expr("IF(size(cut) > 0, text, NULL)"))
+    covered = F.transform(F.coalesce("cut", F.array()), lambda place: F.sequence(place, place + min_lines - 1))
+    judged = with_costly_column(judged, "cut_lines", F.array_distinct(F.flatten(covered)))
+    kept = F.array_except(F.transform("lines", lambda _, line: line), "cut_lines")
+    remaining = F.array_join(F.transform(kept, lambda line: F.get("lines", line)), "")
+    removed = _chunks(F.col("cut_lines"))
     results = judged.select("key", F.when(F.size("cut") > 0, remaining).otherwise(F.col("text")), removed)
     # The other columns travel apart, with only an empty or null stand-in for the text.
     stand_in = F.col("row")[text_col]
@@ -56,67 +57,61 @@ def remove_repeated_chunks(
     )
 
 
-def _suspects(chunked: DataFrame) -> DataFrame:
-    """(key, suspects): the places of a document's chunks whose hash comes more than once in the corpus."""
-    chunk_hashes = F.transform("chunks", lambda chunk: F.xxhash64(_bytes_of(chunk)))
-    hashes = checkpointed(chunked.select("key", F.posexplode(chunk_hashes).alias("place", "hash")))
+def _suspects(lined: DataFrame, min_lines: int) -> DataFrame:
+    """(key, suspects): the first lines of a document's windows whose hash comes more than once in the corpus."""
+
+    def rolled(_: Column, place: Column) -> Column:
+        """A cyclic polynomial: each line hash is rotated by its step into the window. Null if the text ends in it."""
+        hashes = [F.get("hashes", place + step) for step in range(min_lines)]
+        rotated = (F.shiftleft(h, step).bitwiseOR(F.shiftrightunsigned(h, 64 - step)) for step, h in enumerate(hashes))
+        return reduce(lambda left, right: left.bitwiseXOR(right), rotated)
+
+    hashed = with_costly_column(lined, "hashes", F.transform("lines", lambda line: F.xxhash64(_trimmed(line))))
+    rolling = F.array_compact(F.transform("hashes", rolled))
+    windows = checkpointed(hashed.select("key", F.posexplode(rolling).alias("place", "hash")))
     return checkpointed(
-        with_group_totals(hashes, ["hash"], "key", n_chunks=(F.sum, F.lit(1)))
-        .where("n_chunks > 1")
+        with_group_totals(windows, ["hash"], "key", n_windows=(F.sum, F.lit(1)))
+        .where("n_windows > 1")
         .groupBy("key")
         .agg(F.sort_array(F.collect_set("place")).alias("suspects"))
     )
 
 
-def _first_occurrences(chunked: DataFrame) -> DataFrame:
-    """(key, firsts): the places of the suspects whose bytes come nowhere earlier.
+def _first_occurrences(lined: DataFrame, min_lines: int) -> DataFrame:
+    """(key, firsts): the places of the suspects whose bytes come nowhere wholly before them.
 
-    A task sends on only its own first copy of a chunk, so a block that every page has is no hot key.
+    A task sends on only its own first copy of a window, so a block that every page has is no hot key.
     """
 
+    def content(place: Column) -> Column:
+        return _trimmed(F.concat(*(F.get("lines", place + step) for step in range(min_lines)))).cast("binary")
+
     def candidate(place: Column) -> Column:
-        return F.struct(place.alias("place"), _bytes_of(F.get("chunks", place)).alias("content"))
+        """A window, with the copies that overlap it. Cutting those would cut into the window itself."""
+        inside = F.sequence(place + 1, place + min_lines - 1)
+        overlapping = F.filter(inside, lambda other: content(other) == content(place))
+        return F.struct(place.alias("place"), content(place).alias("content"), overlapping.alias("overlapping"))
 
-    candidates = chunked.select("key", F.inline(F.transform("suspects", candidate)))
+    candidates = lined.select("key", F.inline(F.transform("suspects", candidate)))
     firsts = first_per_key(candidates, ["content"], "key", "place")
-    return firsts.groupBy("key").agg(F.collect_list("place").alias("firsts"))
+    places = F.array_append("overlapping", F.col("place"))
+    return firsts.groupBy("key").agg(F.flatten(F.collect_list(places)).alias("firsts"))
 
 
-def _with_chunks(rows: DataFrame, text: Column, min_lines: int, window: int) -> DataFrame:
-    """Add ``chunks``, the text cut into (first_line, n_lines, content). A text with too few lines has none."""
+def _with_lines(rows: DataFrame, text: Column) -> DataFrame:
+    return with_costly_column(rows, "lines", F.regexp_extract_all(or_empty(text), F.lit(_LINE), 0))
 
-    def rolled(_: Column, line: Column) -> Column:
-        """A cyclic polynomial: each line hash in the window is rotated by its age."""
-        hashes = [F.coalesce(F.get("hashes", line - age), F.lit(0)) for age in range(window)]
-        rotated = (F.shiftleft(h, age).bitwiseOR(F.shiftrightunsigned(h, 64 - age)) for age, h in enumerate(hashes))
-        return reduce(lambda left, right: left.bitwiseXOR(right), rotated)
 
-    def closing_count(value: Column, line: Column) -> Column:
-        """The number of lines up to here if a chunk ends here, else null."""
-        around = F.array(*(F.get("rolling", line + step) for step in range(1 - min_lines, min_lines) if step))
-        lines_left = F.size("rolling") - line - 1
-        is_boundary = (lines_left == 0) | ((lines_left >= min_lines) & (value < F.array_min(around)))
-        return F.when(is_boundary & (line + 1 >= min_lines), line + 1)
-
-    def chunk(end: Column, place: Column) -> Column:
-        first = F.coalesce(F.get("ends", place - 1), F.lit(0))
-        content = F.array_join(F.transform(F.sequence(first, end - 1), lambda line: F.get("lines", line)), "")
-        return F.struct(first.alias("first_line"), (end - first).alias("n_lines"), content.alias("content"))
-
-    steps = {
-        "lines": F.regexp_extract_all(or_empty(text), F.lit(_LINE), 0),
-        "hashes": F.transform("lines", lambda line: F.xxhash64(_trimmed(line))),
-        "rolling": F.transform("hashes", rolled),
-        "ends": F.array_compact(F.transform("rolling", closing_count)),
-        "chunks": F.transform("ends", chunk),
-    }
-    for name, value in steps.items():
-        rows = with_costly_column(rows, name, value)
-    return rows
-
-
-def _bytes_of(chunk: Column) -> Column:
-    return _trimmed(chunk["content"]).cast("binary")
+def _chunks(lines: Column) -> Column:
+    """The runs among ascending line numbers, as (first_line, n_lines)."""
+
+    def edges(step: int) -> Column:
+        return F.filter(lines, lambda line, place: ~F.get(lines, place + step).eqNullSafe(line + step))
+
+    def chunk(first: Column, last: Column) -> Column:
+        return F.struct(first.alias("first_line"), (last - first + 1).alias("n_lines"))
+
+    return F.zip_with(edges(-1), edges(1), chunk)
 
 
 def _trimmed(text: Column) -> Column:

@@ -1,52 +1,46 @@
-"""Chunked line deduplication against a plain-Python version and on odd rows."""
+"""Line deduplication against a plain-Python version and on odd rows."""
 
 import random
 import re
-from itertools import pairwise
 
 import pytest
-from xxhash import xxh64_intdigest
 
 from darkhour.llm.line_dedup import remove_repeated_chunks
 from tests.llm.texts import corpus, lines, records, with_clashing_columns
 
 
-def brute_force(texts: list[str], min_lines: int, window: int) -> list[str]:
-    """For texts without blank lines, in the order of their ids."""
-    seen, results = set(), []
-    for text in texts:
-        own = text.splitlines(keepends=True)
-        rolling = []
-        for place in range(len(own)):
-            value = 0
-            for age, line in enumerate(own[place::-1][:window]):
-                h = xxh64_intdigest(line.strip(), 42)
-                value ^= (h << age | h >> 64 - age) % 2**64
-            rolling.append(value - 2**64 * (value >> 63))
-        ends = [
-            end
-            for end in range(min_lines, len(own) - min_lines + 1)
-            if all(rolling[end - 1] < rolling[end - 1 + step] for step in range(1 - min_lines, min_lines) if step)
-        ]
-        kept = ""
-        for first, end in pairwise([0, *ends, len(own)]):
-            chunk = "".join(own[first:end])
-            kept += "" if chunk.strip() in seen and end - first >= min_lines else chunk
-            seen.add(chunk.strip())
-        results.append(kept)
+def brute_force(texts: list[str], min_lines: int) -> list[str]:
+    """Tries blocks of every length at every line. For texts without blank lines, in the order of their ids."""
+    first_ends, results = {}, []
+    for number, text in enumerate(texts):
+        own, cut = text.splitlines(keepends=True), set()
+        for first in range(len(own)):
+            for end in range(first + min_lines, len(own) + 1):
+                if first_ends.setdefault("".join(own[first:end]).strip(), (number, end)) <= (number, first):
+                    cut.update(range(first, end))
+        results.append("".join(line for n, line in enumerate(own) if n not in cut))
     return results
 
 
-@pytest.mark.parametrize("min_lines, window", [(2, 2), (3, 1)])
-def test_random_blocks_are_cut_as_by_brute_force(spark, many_partitions, min_lines, window):
+@pytest.mark.parametrize("min_lines", [2, 3])
+def test_random_blocks_are_cut_as_by_brute_force(spark, many_partitions, min_lines):
     chance = random.Random(0)
     blocks = [lines(number, chance.randint(1, 14)) for number in range(25)]
     texts = ["\n".join(sum(chance.choices(blocks, k=chance.randint(1, 4)), [])) for _ in range(60)]
-    cleaned = remove_repeated_chunks(corpus(spark, list(enumerate(texts))), min_lines=min_lines, window=window)
-    expected = brute_force(texts, min_lines, window)
+    cleaned = remove_repeated_chunks(corpus(spark, list(enumerate(texts))), min_lines=min_lines)
+    expected = brute_force(texts, min_lines)
     assert [row.text for row in sorted(cleaned.collect())] == expected != texts
 
 
+def test_a_short_block_is_cut_whatever_surrounds_it(spark):
+    surroundings = [(lines(("before", n), n % 5), lines(("after", n), n % 3)) for n in range(30)]
+    texts = ["\n".join([*before, *lines("block", 2), *after]) for before, after in surroundings]
+    first, *later = sorted(remove_repeated_chunks(corpus(spark, list(enumerate(texts)))).collect())
+    assert (first.text, first.removed) == (texts[0], [])
+    for row, (before, after) in zip(later, surroundings[1:], strict=True):
+        assert (row.text.splitlines(), row.removed) == (before + after, [(len(before), 2)])
+
+
 def test_shifted_blocks_and_odd_rows(spark):
     block, spaced, long = lines("block", 30), "\n\n".join(lines("spaced", 6)), "\n".join(lines("long", 30_000))
     untouched = [(1, "\n".join(block)), (2, None), (3, ""), (4, " \n\n"), (5, "one line"), (6, "\none line\n\n")]
@@ -61,7 +55,7 @@ def test_shifted_blocks_and_odd_rows(spark):
     assert by_id[None]["text"] == by_id[20]["text"] == ""
     for doc_id, text in shifted:
         cut = {chunk["first_line"] + n for chunk in by_id[doc_id]["removed"] for n in range(chunk["n_lines"])}
-        assert len(cut) >= 20 and {text.split("\n")[number] for number in cut} <= set(block)
+        assert len(cut) == 30 and {text.split("\n")[number] for number in cut} <= set(block)
         assert by_id[doc_id]["text"].splitlines() == [line for n, line in enumerate(text.split("\n")) if n not in cut]
 
 
