@@ -41,6 +41,18 @@ def test_a_short_block_is_cut_whatever_surrounds_it(spark):
         assert (row.text.splitlines(), row.removed) == (before + after, [(len(before), 2)])
 
 
+@pytest.mark.parametrize("min_lines", [2, 3])
+def test_a_run_of_one_line_keeps_only_its_first_block(spark, min_lines):
+    texts = ["again\n" * 301, "head\n" + "more\n" * 400 + "foot", "again\n" * 7, "few\n" * (2 * min_lines - 1)]
+    cleaned = remove_repeated_chunks(corpus(spark, list(enumerate(texts))), min_lines=min_lines)
+    assert [(row.text, row.removed) for row in sorted(cleaned.collect())] == [
+        ("again\n" * min_lines, [(min_lines, 301 - min_lines)]),
+        ("head\n" + "more\n" * min_lines + "foot", [(1 + min_lines, 400 - min_lines)]),
+        ("", [(0, 7)]),
+        (texts[3], []),
+    ]
+
+
 def test_shifted_blocks_and_odd_rows(spark):
     block, spaced, long = lines("block", 30), "\n\n".join(lines("spaced", 6)), "\n".join(lines("long", 30_000))
     untouched = [(1, "\n".join(block)), (2, None), (3, ""), (4, " \n\n"), (5, "one line"), (6, "\none line\n\n")]
