@@ -5,6 +5,7 @@ corpus. Passages are often pasted into the middle of a line, so a long line is d
 at its sentence end of least hash, or without one after its word of least hash. That depends only on the words
 nearby. A passage that two places share is therefore divided alike in both, but for at most
 ``max_unit_words`` words at either end: with the defaults, every repeat of 50 words or more is found.
+A repeated whole line is cut however short it is.
 """
 
 from dataclasses import dataclass
@@ -29,27 +30,46 @@ _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
 @dataclass(frozen=True)
 class Units:
-    """A text's normalised words with their offsets. Unit i has the words from bounds[i] up to bounds[i + 1]."""
+    """A text's normalised words with their offsets. Unit i has the words from bounds[i] up to bounds[i + 1].
+
+    ``line_bounds`` are the bounds of the undivided lines or paragraphs.
+    """
 
     text: str
     words: list[bytes]
     starts: np.ndarray
     ends: np.ndarray
     bounds: np.ndarray
+    line_bounds: np.ndarray
 
-    def digests(self) -> list[bytes]:
-        """One digest per unit."""
-        return [xxh3_128_digest(b" ".join(self.words[first:end])) for first, end in pairwise(self.bounds.tolist())]
+    def digests(self, min_words: int) -> list[bytes]:
+        """One digest per unit, then one per short line. A line break tells those from equal pieces of longer lines."""
+        units = [b" ".join(self.words[first:end]) for first, end in pairwise(self.bounds.tolist())]
+        lines = [b" ".join(self.words[first:end]) + b"\n" for first, end in self._short_lines(min_words).tolist()]
+        return list(map(xxh3_128_digest, units + lines))
 
     def without_repeats(self, firsts: list[int], min_words: int) -> tuple[str | None, list[tuple[int, int]]]:
-        """The text that remains, or None if it is all, and the spans cut: long runs of units not in ``firsts``."""
-        repeated = np.ones(len(self.bounds) - 1, bool)
+        """The text that remains, or None if it is all, and the spans cut.
+
+        ``firsts`` are places among the digests. Of the others, all short lines and the long runs of units are cut.
+        """
+        n_units, short_lines = len(self.bounds) - 1, self._short_lines(min_words)
+        repeated = np.ones(n_units + len(short_lines), bool)
         repeated[firsts] = False
-        runs = self.bounds[_runs(repeated)].tolist()
-        spans = [self._span(first, end) for first, end in runs if end - first >= min_words]
+        runs = self.bounds[_runs(repeated[:n_units])].tolist()
+        long_runs = [(first, end) for first, end in runs if end - first >= min_words]
+        is_cut = np.zeros(len(self.words), bool)
+        for first, end in long_runs + short_lines[repeated[n_units:]].tolist():
+            is_cut[first:end] = True
+        spans = [self._span(first, end) for first, end in _runs(is_cut).tolist()]
         edges = [0, *(edge for span in spans for edge in span), len(self.text)]
         return "".join(self.text[start:end] for start, end in zip(edges[::2], edges[1::2])) if spans else None, spans
 
+    def _short_lines(self, min_words: int) -> np.ndarray:
+        """The (first, end) of the lines under ``min_words``. The units of any other line are a long run already."""
+        lines = np.column_stack([self.line_bounds[:-1], self.line_bounds[1:]])
+        return lines[np.diff(self.line_bounds) < min_words]
+
     def _span(self, first: int, end: int) -> tuple[int, int]:
         """Some words with the white space on one side. The side with more line breaks stays."""
         gap_start = self.ends[first - 1] if first else 0
@@ -69,6 +89,7 @@ def split_units(content: bytes, paragraphs: bool, max_unit_words: int | None) ->
     starts, ends = _runs((codes != 0x20) & ((codes < 0x09) | (codes > 0x0D))).T
     closes_unit = np.ones(len(words), bool)
     closes_unit[:-1] = np.diff(np.searchsorted(np.flatnonzero(codes == 0x0A), starts)) > paragraphs
+    line_bounds = np.append(0, np.flatnonzero(closes_unit) + 1)
 
     if max_unit_words and len(words) > max_unit_words:
         priority = np.fromiter(map(crc32, words), np.int64, len(words))
@@ -78,7 +99,7 @@ def split_units(content: bytes, paragraphs: bool, max_unit_words: int | None) ->
         least = sliding_window_view(priority, len(words) - max_unit_words + 1).min(axis=0)
         padding = np.full(max_unit_words - 1, -2 * _PRIORITY_STEP)
         closes_unit = priority == sliding_window_view(np.concatenate([padding, least, padding]), len(words)).max(axis=0)
-    return Units(text, words, starts, ends, np.append(0, np.flatnonzero(closes_unit) + 1))
+    return Units(text, words, starts, ends, np.append(0, np.flatnonzero(closes_unit) + 1), line_bounds)
 
 
 def remove_repeated_passages(
@@ -93,7 +114,8 @@ def remove_repeated_passages(
     """Keep the earliest occurrence of every unit and cut the later ones, in other documents or the same.
 
     Occurrences are ordered by ``rank`` if given, then by id, nulls last in both, then by position.
-    Adjacent repeats are cut once they add up to ``min_words``, which spares stock phrases. With
+    A repeated whole line or paragraph is always cut. Repeated pieces of one are cut once adjacent repeats
+    add up to ``min_words``, which spares stock phrases inside new sentences. With
     ``max_unit_words=None`` and ``min_words=1`` this is plain line or paragraph deduplication.
 
     Every row is returned with all its columns. Its text is replaced, and ``removed`` is added or replaced:
@@ -104,7 +126,7 @@ def remove_repeated_passages(
 
     @F.arrow_udf("array<binary>")
     def digests(texts: pa.Array) -> pa.Array:
-        found = [split_units(text.as_py(), paragraphs, max_unit_words).digests() for text in texts]
+        found = [split_units(text.as_py(), paragraphs, max_unit_words).digests(min_words) for text in texts]
         return pa.array(found, pa.list_(pa.binary()))
 
     @F.arrow_udf("text STRING, removed ARRAY<STRUCT<start: BIGINT, end: BIGINT>>")

@@ -31,10 +31,26 @@ def test_paragraphs_are_kept_by_rank(spark):
     assert rows_of(cleaned, "doc_id", "text") == [(1, "a\nb"), (2, "c d\n\n\na\nx")]
 
 
+def test_a_repeated_whole_line_is_cut_however_short(spark):
+    phrase, body, other = prose("phrase", 12), prose(3, 40), prose(4, 30)
+    originals = [phrase, *(prose(("line", n_words), n_words) for n_words in range(1, 25))]
+    cases = [(line, line) for line in originals] + [(line.upper(), "") for line in originals]
+    cases += [(f"{phrase}\n{body}", body), (f"Menu\n{other}\nmenu\nend", f"Menu\n{other}\nend")]
+    cleaned = remove_repeated_passages(corpus(spark, [(doc_id, text) for doc_id, (text, _) in enumerate(cases)]))
+    assert [row.text for row in sorted(cleaned.collect())] == [expected for _, expected in cases]
+
+
+def test_a_short_line_is_no_copy_of_an_equal_piece_of_a_long_one(spark):
+    phrase = "So it goes."
+    texts = [f"{prose(1, 14)}. {phrase} {prose(2, 14)}", phrase, f"{prose(3, 14)}. {phrase} {prose(4, 14)}"]
+    cleaned = remove_repeated_passages(corpus(spark, list(enumerate(texts))))
+    assert rows_of(cleaned, "doc_id", "text") == list(enumerate(texts))
+
+
 def test_pasted_passages_and_odd_rows(spark):
     passage, phrase, long = prose("passage", 50), prose("phrase", 12), prose("long", 100_000)
     untouched = [(1, f"{prose(1, 30)} {passage} {prose(2, 30)}")] * 2
-    untouched += [(2, None), (3, ""), (4, " \n"), (5, phrase), (6, f"{phrase}\n{prose(3, 40)}")]
+    untouched += [(2, None), (3, ""), (4, " \n"), (5, phrase), (6, f"{phrase} {prose(3, 40)}")]
     shouts = [f"{word}!!" for word in prose("shout", 40).split()]
     untouched += [(11, " ".join(shouts)), (12, " ".join(reversed(shouts)))]
     pasted = [(7, f"😀 İß {prose(4, 33)} {passage.upper()} {prose(5, 9)}"), (8, f"{long} {passage}"), (None, passage)]
