@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from darkhour.llm.documents import or_empty, unpacked, with_group_totals
 from darkhour.operators.rows import look_up
-from darkhour.sources.scratch import compacted
+from darkhour.sources.scratch import compacted, written
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -26,6 +26,8 @@ _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 # A number or date, or a hexadecimal id with a digit in it, and perhaps a file extension.
 _IDENTIFIER = r"(?i)^(\d[\d_-]*|(?=[a-f-]*\d)[\da-f-]{8,})(\.[a-z\d]{1,5})?\z"
 _COUNTS = ("n_urls", "n_labelled", "n_bad")
+# Up to this many levels are grown more cheaply than they are searched for a fork.
+_FEW_LEVELS = 2
 
 
 @dataclass(frozen=True)
@@ -38,8 +40,8 @@ class TreeSettings:
     min_fanout: int = 8
     # A branch is merged if its share of bad labels is within this many standard errors of its siblings'.
     merge_z: float = 1.96
-    # Whatever follows this many segments is one wildcard, ``**``.
-    max_depth: int = 6
+    # If set, whatever follows this many segments is one wildcard, ``**``. Otherwise the tree sees whole paths.
+    max_depth: int | None = None
     # Every template starts with this many good labels and as many bad ones.
     smoothing: float = 1.0
     min_purity: float = 0.8
@@ -114,27 +116,34 @@ def _longest_fit(rules: Mapping[str, str]) -> Column:
     return F.coalesce(*fits, F.lit(None).cast("STRUCT<rule: STRING, verdict: STRING>"))
 
 
-def _shape(path: Column, max_depth: int) -> Column:
+def _shape(path: Column, max_depth: int | None) -> Column:
     """The path's segments, with wildcards for those that are variable by their looks alone."""
     segments = F.array_remove(F.split(path, "/"), "")
-    head = F.transform(F.slice(segments, 1, max_depth), lambda segment: F.regexp_replace(segment, _IDENTIFIER, "*"))
-    return F.concat(head, F.when(F.size(segments) > max_depth, F.lit(["**"])).otherwise(F.array()))
+    if max_depth is not None:
+        tail = F.when(F.size(segments) > max_depth, F.lit(["**"])).otherwise(F.array())
+        segments = F.concat(F.slice(segments, 1, max_depth), tail)
+    return F.transform(segments, lambda segment: F.regexp_replace(segment, _IDENTIFIER, "*"))
 
 
 def _templates(rows: DataFrame, settings: TreeSettings) -> DataFrame:
     """(host, shape, template, purity). The tree is grown on counts per shape, never on single URLs."""
+    depth = "coalesce(max(size(rest)), 0)"
     shapes, extent = compacted(
         rows.groupBy("host", "shape")
         .agg(F.count("*").alias("n_urls"), F.count("is_bad").alias("n_labelled"), F.count_if("is_bad").alias("n_bad"))
-        .withColumn("template", F.lit("")),
-        depth="coalesce(max(size(shape)), 0)",
+        .withColumns({"template": F.lit(""), "rest": F.col("shape")}),
+        depth=depth,
     )
-    for level in range(extent["depth"]):
-        shapes = shapes.withColumn("segment", F.get("shape", level))
+    only_child_keeps_name = settings.min_fanout > 1 and settings.min_support > 0
+    while extent["depth"]:
+        if extent["depth"] > _FEW_LEVELS:
+            # A checkpoint would keep the planner's size estimate, whose digits multiply with every level's joins.
+            shapes = written(_at_next_fork(shapes) if only_child_keeps_name else shapes)
+        shapes = shapes.withColumns({"segment": F.get("rest", 0), "rest": F.slice("rest", 2, F.size("rest"))})
         deeper = shapes.where("segment IS NOT NULL")
         grown = look_up(deeper, _branches(deeper, extent["n_rows"], settings), ["host", "template", "segment"])
         grown = grown.withColumn("template", F.concat_ws("/", "template", "branch")).drop("branch")
-        shapes, _ = compacted(grown.unionByName(shapes.where("segment IS NULL")), extent["n_rows"])
+        shapes, extent = compacted(grown.unionByName(shapes.where("segment IS NULL")), extent["n_rows"], depth=depth)
 
     pooled = with_group_totals(
         shapes, ["host", "template"], "shape", all_labelled=(F.sum, "n_labelled"), all_bad=(F.sum, "n_bad")
@@ -144,6 +153,28 @@ def _templates(rows: DataFrame, settings: TreeSettings) -> DataFrame:
     return pooled.select("host", "shape", template, purity.alias("purity"))
 
 
+def _at_next_fork(shapes: DataFrame) -> DataFrame:
+    """Move the segments on which all of a node's shapes agree from ``rest`` to the template, but for a shape's last.
+
+    A stretch without a fork thus takes one step, however long it is. Nodes of equal hash would only stop early.
+    """
+    nodes = shapes.withColumn("node", F.xxhash64("host", "template"))
+    forks = (
+        nodes.select("node", F.posexplode("rest").alias("level", "segment"))
+        .groupBy("node", "level")
+        .agg((F.min("segment") != F.max("segment")).alias("differs"))
+        .where("differs")
+        .groupBy("node")
+        .agg(F.min("level").alias("fork"))
+    )
+    steps = F.greatest(F.least("fork", F.size("rest") - 1), F.lit(0))
+    moved = {
+        "template": F.concat_ws("/", "template", F.slice("rest", 1, steps)),
+        "rest": F.slice("rest", steps + 1, F.size("rest")),
+    }
+    return look_up(nodes, forks, "node", "left").withColumns(moved).drop("node", "fork")
+
+
 def _branches(shapes: DataFrame, n_shapes: int, settings: TreeSettings) -> DataFrame:
     """For each child (host, template, segment) of one level, the name of the ``branch`` that it goes into."""
     node = ["host", "template"]

@@ -59,6 +59,21 @@ def test_the_tree_extends_labels_to_unlabelled_urls(spark, many_partitions):
     assert {url.removeprefix("http://"): tuple(rest) for url, *rest in found} == expected
 
 
+def test_paths_are_told_apart_at_any_depth(spark):
+    stems = {"seven.test": "/a/b/c/d/e/f", "long.test": "/x" * 2000, "flat.test": ""}
+    rows, expected = [], {}
+    for host, stem in stems.items():
+        for part, purity, verdict in [("casino", 11 / 12, "block"), ("news", 1 / 12, "allow")]:
+            rows += [(f"http://{host}{stem}/{part}/{n}", part == "casino") for n in range(10)]
+            expected[f"http://{host}{stem}/{part}/99"] = (f"{stem}/{part}/*", purity, verdict)
+    # These fork off the long stem at each of its first levels, or end on it.
+    for path in [*("/x" * level + "/about" for level in range(8)), "/x" * 500, "/"]:
+        expected[f"http://long.test{path}"] = (path, 1 / 2, "allow")
+    pages = frame(spark, "url STRING, spam BOOLEAN", [*rows, *dict.fromkeys(expected).items()])
+    judged = judge_urls(pages, {}, is_bad=F.col("spam")).where("spam IS NULL")
+    assert {url: tuple(rest) for url, *rest in rows_of(judged, "url", "template", "purity", "verdict")} == expected
+
+
 def test_only_whole_words_of_host_and_path_are_weak_labels(spark):
     expected = [("http://a.test/roads?ads", None), ("http://a.test/top_ADS/", True), ("http://ads-2.test", True)]
     urls = frame(spark, "url STRING", [(url,) for url, _ in expected])
