@@ -30,7 +30,8 @@ def results(request, spark, data_dirs):
         result = FUNCTIONS[name](spark, data_dirs[data])
         return ", ".join(f"{column} {kind.upper()}" for column, kind in result.dtypes), result.toArrow()
 
-    selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    own = [item for item in request.session.items if item.module is request.module]
+    selected = [item.callspec.params for item in own if "results" in item.fixturenames]
     pool = ThreadPoolExecutor(4)
     yield {(case["name"], case["data"]): pool.submit(run, **case) for case in selected}
     pool.shutdown(cancel_futures=True)
