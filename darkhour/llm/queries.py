@@ -4,15 +4,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from darkhour.llm.decontamination import contamination_report
+from darkhour.llm.documents import with_group_totals
 from darkhour.llm.exact_dedup import exact_groups
 from darkhour.llm.html_extraction import fit_token_weights, with_main_text
 from darkhour.llm.language import fit_language_model, with_language
 from darkhour.llm.line_dedup import remove_repeated_chunks
 from darkhour.llm.mixing import Mixer, cycled_weights
+from darkhour.llm.quality import fit_quality_model, with_quality
+from darkhour.llm.search import SearchIndex
 from darkhour.llm.simhash import near_duplicate_groups
 from darkhour.llm.substring_dedup import remove_repeated_passages
 from darkhour.llm.toxicity import ToxicityModel, fit_toxicity_model, with_toxicity
 from darkhour.llm.url_filter import ALLOW, BLOCK, judge_urls, mentions_any
+from darkhour.llm.vector_codes import fit_codebooks, with_codes
+from darkhour.sources.scratch import written
 from darkhour.sources.tables import Tables
 
 SCHEMAS = {
@@ -20,6 +25,7 @@ SCHEMAS = {
     "labels": "doc_id BIGINT, quality INT, toxic INT",
     "benchmark": "item_id BIGINT, text STRING",
     "pages": "page_id BIGINT, url STRING, html STRING",
+    "embeddings": "vec_id BIGINT, embedding ARRAY<FLOAT>, label INT",
 }
 
 URL_RULES = {"org/": ALLOW, "example.org/es/": BLOCK, "example.org/en/1": BLOCK, "com/fr/": ALLOW, "com/de/": BLOCK}
@@ -32,9 +38,9 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return Tables(spark, data_dir).read(table, SCHEMAS[table])
 
 
-def held_out() -> Column:
-    """Whether a document is in the quarter that no model learns from."""
-    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2).alias("held_out")
+def held_out(n_folds: int = 4, fold: int = 2) -> Column:
+    """Whether a document is in the fold that a model doesn't learn from."""
+    return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold).alias("held_out")
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
@@ -108,3 +114,26 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every document how many of its words the mix takes, repeats counted."""
     report = source_mixer().report(read(spark, data_dir, "documents"))
     return report.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for quality, having learned from the four fifths of the labels that are not held out."""
+    docs, in_test_fold = read(spark, data_dir, "documents"), held_out(n_folds=5, fold=0)
+    model = fit_quality_model(docs, read(spark, data_dir, "labels").where(~in_test_fold))
+    return with_quality(docs, model).select("doc_id", in_test_fold, "score", "predicted")
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compress every usable embedding to eight bytes, and tell what that loses per vector and per label."""
+    embeddings = read(spark, data_dir, "embeddings")
+    codebooks = fit_codebooks(embeddings)
+    codes = written(with_codes(embeddings, codebooks).drop("embedding"))
+    totalled = with_group_totals(codes, ["label"], "vec_id", label_error=(F.sum, "error"))
+    digest = f"'{codebooks.digest()}' AS codebooks_sha256"
+    return totalled.selectExpr("vec_id", "lower(hex(code)) AS code", "error", "label_error", digest)
+
+
+def benchmark_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank all documents for every benchmark item, and give each item's fifty best."""
+    hits = SearchIndex(read(spark, data_dir, "documents")).search(read(spark, data_dir, "benchmark"), k=50)
+    return hits.withColumnRenamed("query_id", "item_id")

@@ -26,3 +26,29 @@ SELECT page_id, host, path, rule_host || rule_path AS rule, verdict
 FROM parts JOIN rules ON (host = rule_host OR ends_with(host, '.' || rule_host)) AND starts_with(path, rule_path)
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
 """
+
+BENCHMARK_RANKINGS = r"""
+WITH words AS (
+    SELECT item_id, doc_id, is_item,
+           unnest(regexp_extract_all(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                                     '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM (SELECT item_id, text, true AS is_item FROM benchmark
+          UNION ALL BY NAME SELECT doc_id, text, false AS is_item FROM documents)
+), counts AS (
+    SELECT doc_id, term, count(*) AS tf, sum(count(*)) OVER (PARTITION BY doc_id) AS n,
+           count(*) OVER (PARTITION BY term) AS df
+    FROM words WHERE NOT is_item GROUP BY doc_id, term
+), corpus AS (
+    SELECT count(DISTINCT doc_id) AS n_documents, sum(tf) AS total_length FROM counts
+), scores AS (
+    SELECT item_id, doc_id,
+           sum(floor(1000 * ln((2 * n_documents + 2) / (2 * df + 1)))::BIGINT
+               * (1000000000 * tf // (1000 * tf + 20 * (50 + 50 * n * n_documents // total_length))))::BIGINT AS score
+    FROM (SELECT DISTINCT item_id, term FROM words WHERE is_item) JOIN counts USING (term), corpus
+    GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+FROM scores
+WHERE score > 0
+QUALIFY rank <= 50
+"""

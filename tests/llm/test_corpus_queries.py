@@ -26,6 +26,9 @@ COLUMNS = {
     queries.without_repeated_passages: "doc_id text removed n_chars_removed",
     queries.near_duplicates: "doc_id fingerprint component_id",
     queries.source_mix: "doc_id size source_size target taken",
+    queries.quality_scores: "doc_id held_out score predicted",
+    queries.embedding_codes: "vec_id code error label_error codebooks_sha256",
+    queries.benchmark_rankings: "item_id rank doc_id score",
     corpus_pipeline.run: "doc_id text lang source n_chars epoch",
 }
 
@@ -60,9 +63,10 @@ def beside(result, sample: str, table: str) -> list[tuple[dict, dict]]:
 
 
 def test_every_query_has_one_row_per_input_row(results, sample):
-    for result in results.values():
-        table = pq.read_table(f"{sample}/{'pages' if 'page_id' in result.column_names else 'documents'}.parquet")
-        assert sorted(result[0].to_pylist()) == sorted(table[0].to_pylist())
+    tables = {"doc_id": "documents", "page_id": "pages", "vec_id": "embeddings"}
+    for query in results.keys() - {queries.benchmark_rankings}:
+        table = pq.read_table(f"{sample}/{tables[results[query].column_names[0]]}.parquet")
+        assert sorted(results[query][0].to_pylist()) == sorted(table[0].to_pylist())
 
 
 def test_empty_tables_give_empty_results_with_the_usual_columns(spark, tmp_path):
@@ -79,6 +83,25 @@ def test_ruled_urls_match_their_statement(results, sample):
     assert differences(ruled, run_sql(sample, statements.RULED_URLS)) == []
 
 
+def test_rankings_match_their_statement(results, sample):
+    assert differences(results[queries.benchmark_rankings], run_sql(sample, statements.BENCHMARK_RANKINGS)) == []
+
+
+def test_held_out_quality(results, sample):
+    pairs = beside(results[queries.quality_scores], sample, "labels")
+    assert all(found["held_out"] == (crc32(str(label["doc_id"]).encode()) % 5 == 0) for label, found in pairs)
+    right = [label["quality"] == found["predicted"] for label, found in pairs if found["held_out"]]
+    assert sum(right) >= 0.95 * len(right)
+
+
+def test_no_quality_is_learned_from_held_out_rows(spark, tmp_path):
+    held_out = {doc_id: crc32(str(doc_id).encode()) % 5 == 0 for doc_id in range(200)}
+    docs = [(doc_id, "### ###" if secret else "plain") for doc_id, secret in held_out.items()]
+    labels = [(doc_id, int(not secret)) for doc_id, secret in held_out.items()]
+    scores = queries.quality_scores(spark, write_corpus(tmp_path, documents=docs, labels=labels)).toArrow()
+    assert len(scores["score"].unique()) == 1
+
+
 def test_held_out_languages(results, sample):
     pairs = beside(results[queries.document_languages], sample, "documents")
     assert all(found["held_out"] == (crc32(str(doc["doc_id"]).encode()) % 4 == 2) for doc, found in pairs)
