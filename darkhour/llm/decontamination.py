@@ -1,43 +1,46 @@
 """Finding benchmark items inside documents by SimHash windows. Only built-in functions are used.
 
-1. Each item is given the longest window size that any copy of it must contain whole, wherever the copy
-   starts: from half to nearly all of its length. Its windows of that size are indexed at every offset.
-2. Documents are fingerprinted in the few sizes that the items need, at steps of a third or fifth of a window.
+1. Each item is given the longest window size that any copy of it must contain whole, wherever the copy starts:
+   from half to all of its length, and 80 words at most. Its windows of that size are indexed at every offset.
+2. Documents are fingerprinted once, in the few sizes that the items need, at steps of a third or fifth of a window.
 3. Two fingerprints within the radius are within a quarter of it in one of their four blocks (Norouzi et al.,
-   CVPR 2012). The index lists every such block value, so four lookups find all fingerprints within the radius.
-4. The item is laid over the document at that place, and the exact weighted share of its shingles found
-   there decides. A shingle weighs less the more items have it, as the wording of a task template does.
-
-Words are lower-cased runs of letters and digits. A copy that differs only in case, punctuation or spacing
-is always found; an edited one is found if one of its windows stays within the radius.
+   CVPR 2012), so looking up every such block value finds all fingerprints within the radius.
+4. The whole item is laid over the document at that place, and the exact weighted share of its shingles found
+   there decides, for items of every length. An item shorter than a shingle is its own one shingle. A shingle
+   weighs less the more items have it, as the wording of a task template does.
+
+Words are lower-cased runs of letters and digits; in scripts written without spaces, each character is a word. A copy
+that differs only in case, punctuation or spacing is always found; an edited one is found if one of its windows
+stays within the radius.
 """
 
-from functools import reduce
 from itertools import combinations
-from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from darkhour.llm import windows
 from darkhour.llm.documents import document_key, or_empty, packed, unpacked, with_group_totals
-from darkhour.operators.ordering import with_running_totals
+from darkhour.llm.key_table import KeyTable
 from darkhour.operators.rows import first_per_key, with_costly_column
 from darkhour.sources.scratch import compacted, written
 
 RADIUS = 7
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
-# An index of this many rows takes about 150 MB. A larger benchmark is matched in several passes.
+# An index of this many rows takes about 150 MB. A larger one is not broadcast.
 MAX_INDEX_ROWS = 2_000_000
 
-# A longer item is matched in equal parts.
-_PART_WORDS = windows.MAX_PASSAGE_WORDS
-# A document is searched in overlapping stretches, which bounds the size of a row.
+# A document is fingerprinted in overlapping stretches, which bounds the size of a row of counters.
 _STRETCH_WORDS = 4096
 
 _BLOCKS, _BLOCK_BITS = 4, 16
 
+# The Unicode blocks of Thai and Lao, Burmese, Khmer, kana and Chinese characters.
+_UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+# a-z comes first only to spare the commonest letters the other tests.
+_WORD = rf"[a-z[\p{{L}}\p{{N}}&&[^{_UNSPACED}]]]++|[\p{{L}}\p{{N}}]"
+
 
 def benchmark_matches(
     docs: DataFrame,
@@ -52,14 +55,16 @@ def benchmark_matches(
     """The best passage for each document and item of (item_id, text) that it contains; of equals the first.
 
     The columns are (key, item_id, first_word, n_words, similarity), where ``key.id`` is the document's id
-    and words count from 0. Null and empty texts match nothing, nor does an item shorter than a shingle or
-    than three words. Any part of an item of over 126 words counts as the item. Repeated rows count once.
+    and words count from 0. A text without words, null included, matches nothing. Repeated rows count once.
+    Even an item of one word is found wherever it stands, so leave out those that are too common to be a leak.
     """
-    shards, window_sizes = _shards(benchmark, radius, shingle_words, max_index_rows)
-    stretches = _stretches(docs.select(document_key(id_col, text_col).alias("key"), _words(text_col).alias("words")))
-    probes = _with_blocks(windows.windows_at_every_tile(stretches, window_sizes))
-    passes = [written(_verified(probes, parts, radius, shingle_words, min_similarity)) for parts in shards]
-    passages = reduce(DataFrame.union, passes)
+    items, window_sizes, n_windows = _items(benchmark, shingle_words)
+    texts = docs.select(document_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
+    probes = windows.windows_at_every_tile(_stretches(texts), window_sizes).drop("words")
+    near = _near(probes, items, radius, n_windows, max_index_rows)
+    places = near.selectExpr("key", "item", "item_words", "origin + start - offset AS first").distinct()
+    candidates = KeyTable(places.groupBy("key").agg(F.expr("collect_list((item, item_words, first)) AS places")))
+    passages = _compared(candidates.beside(texts), items, shingle_words).where(F.col("similarity") >= min_similarity)
     return first_per_key(passages, ["key", "item_id"], F.desc("similarity"), "first_word", "n_words")
 
 
@@ -89,81 +94,87 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows that contain no benchmark item, repeated ones too, with all their columns unchanged."""
     matches = benchmark_matches(docs, benchmark, id_col, text_col, **matching)
-    return unpacked(packed(docs, id_col, text_col).join(matches, "key", "left_anti"))
-
-
-def _shards(benchmark: DataFrame, radius: int, shingle_words: int, max_rows: int) -> tuple[list[DataFrame], list]:
-    """The items' parts with window size and shingle weights, in shards that fit the index; and the sizes in use."""
-    items = with_costly_column(benchmark.select("item_id", "text"), "whole", _words("text"))
-    parts, count = compacted(
-        items.where(F.size("whole") >= max(shingle_words, windows.MIN_TILES))
-        .selectExpr("item_id", "whole", "bigint(size(whole)) AS n", f"ceil(size(whole) / {_PART_WORDS}) AS n_parts")
-        .selectExpr("*", "explode(sequence(0, n_parts - 1)) AS part")
-        .selectExpr("*", "int(n * part DIV n_parts) AS first", "int(n * (part + 1) DIV n_parts) AS end")
-        .selectExpr("item_id", "slice(whole, first + 1, end - first) AS words", "end - first AS part_words")
-        .distinct()
-        .withColumn("part_id", F.xxhash64("item_id", "words")),
+    return unpacked(KeyTable(matches.select("key")).others(packed(docs, id_col, text_col)))
+
+
+def _items(benchmark: DataFrame, shingle_words: int) -> tuple[DataFrame, list, int]:
+    """The distinct items with their window size and shingles by weight; the sizes in use; the number of windows."""
+    items, count = compacted(
+        with_costly_column(benchmark.select("item_id", "text"), "words", _words("text"))
+        .where("size(words) > 0")
+        .selectExpr("xxhash64(item_id, words) AS item", "item_id", "words", "size(words) AS item_words")
+        .distinct(),
         benchmark.count(),
     )
-    shingles = parts.select("part_id", F.explode(F.array_distinct(_shingles("words", shingle_words))).alias("shingle"))
+    shingles = items.select("item", F.explode(F.array_distinct(_shingles("words", shingle_words))).alias("shingle"))
     weights = (
-        with_group_totals(shingles, ["shingle"], "part_id", n_holders=(F.sum, F.lit(1)))
+        with_group_totals(shingles, ["shingle"], "item", n_holders=(F.sum, F.lit(1)))
         # In whole thousandths, so that sums don't depend on their order.
-        .withColumn("weight", F.ceil(1000 * F.log1p(count["n_rows"] / F.col("n_holders"))))
-        .groupBy("part_id")
-        .agg(F.expr("map_from_entries(collect_list((shingle, weight))) AS weights"), F.sum("weight").alias("total"))
+        .groupBy("item", F.ceil(1000 * F.log1p(count["n_rows"] / F.col("n_holders"))).alias("weight"))
+        .agg(F.collect_list("shingle").alias("shingles"))
+        .groupBy("item")
+        .agg(F.expr("collect_list((weight, shingles)) AS weighted"), F.expr("sum(weight * size(shingles)) AS total"))
     )
-    sized = windows.with_window_size(parts.join(weights, "part_id"))
-    index_rows = F.expr("part_words - window_words + 1") * _BLOCKS * len(_flips(radius))
     sized, index = compacted(
-        sized, count["n_rows"], sizes="collect_set(struct(tile_words, n_tiles))", n_entries=F.sum(index_rows)
+        windows.with_window_size(items.join(weights, "item")),
+        count["n_rows"],
+        sizes="collect_set(struct(tile_words, n_tiles))",
+        n_windows="coalesce(sum(item_words - window_words + 1), 0)",
     )
-    n_shards = ceil((index["n_entries"] or 1) / max_rows)
-    if n_shards == 1:
-        return [sized], index["sizes"]
-    numbered = written(with_running_totals(sized, ["part_id"], {"n_entries": index_rows}))
-    return [numbered.where(f"(n_entries - 1) DIV {max_rows} = {shard}") for shard in range(n_shards)], index["sizes"]
+    return sized, index["sizes"], index["n_windows"]
 
 
-def _index(parts: DataFrame, radius: int) -> DataFrame:
-    """Every window of the parts, filed under each block value within a block's share of the radius."""
+def _stretches(texts: DataFrame) -> DataFrame:
+    """(key, origin, words): pieces of each document, overlapping so that any window lies whole in one."""
+    origins = f"sequence(0, greatest(size(words) - {windows.MAX_WINDOW_WORDS} - 1, 0), {_STRETCH_WORDS})"
     return (
-        _with_blocks(windows.windows_at_every_word(parts))
-        .withColumn("flip", F.explode(F.lit(_flips(radius))))
-        .selectExpr("bucket ^ flip AS bucket", "fingerprint AS indexed", "part_id", "part_words", "offset")
+        texts.select("key", _words("text").alias("words"))
+        .selectExpr("*", f"explode({origins}) AS origin")
+        .selectExpr("key", "origin", f"slice(words, origin + 1, {_STRETCH_WORDS + windows.MAX_WINDOW_WORDS}) AS words")
     )
 
 
-def _stretches(docs: DataFrame) -> DataFrame:
-    """(key, origin, words): pieces of each document, overlapping so that any passage lies whole in one."""
-    origins = f"sequence(0, greatest(size(words) - {_PART_WORDS} - 1, 0), {_STRETCH_WORDS})"
-    return docs.selectExpr("*", f"explode({origins}) AS origin").selectExpr(
-        "key", "origin", f"slice(words, origin + 1, {_STRETCH_WORDS + _PART_WORDS}) AS words"
-    )
+def _near(probes: DataFrame, items: DataFrame, radius: int, n_windows: int, max_rows: int) -> DataFrame:
+    """The documents' windows, each beside every window of an item that is within the radius.
 
-
-def _verified(probes: DataFrame, parts: DataFrame, radius: int, shingle_words: int, min_similarity: float) -> DataFrame:
-    """The passages that match a part of one shard, whose measured size allows both broadcasts."""
+    Either side can list the block values around its own. The index does if it then still fits a broadcast. If
+    it fits only without them, the probes do, which costs more lookups. Beyond that the join is a shuffle.
+    """
+    probes, flips = _with_blocks(probes), _flips(radius)
+    index = _with_blocks(windows.windows_at_every_word(items.drop("weighted")))
+    index = index.selectExpr("bucket", "fingerprint AS indexed", "item", "item_words", "offset")
+
+    def widened(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("flip", F.explode(F.lit(flips))).withColumn("bucket", F.expr("bucket ^ flip"))
+
+    if n_windows * _BLOCKS * len(flips) <= max_rows:
+        pairs = probes.join(F.broadcast(widened(index)), "bucket")
+    elif n_windows * _BLOCKS <= max_rows:
+        pairs = widened(probes).join(F.broadcast(index), "bucket")
+    else:
+        pairs = probes.join(widened(index).hint("merge"), "bucket")
     close_blocks = " ".join(
         f"WHEN bit_count({_block('fingerprint ^ indexed', block)}) <= {radius // _BLOCKS} THEN {block}"
         for block in range(_BLOCKS)
     )
-    candidates = (
-        probes.join(F.broadcast(_index(parts, radius)), "bucket")
-        # A pair that is close in several blocks counts in the first of them.
-        .where(f"bit_count(fingerprint ^ indexed) <= {radius} AND block = CASE {close_blocks} END")
-        .withColumn("first", F.expr("greatest(start - offset, 0)"))
-        .withColumn("passage", F.expr("slice(words, first + 1, start - offset + part_words - first)"))
-        .selectExpr("key", "part_id", "origin + first AS first_word", "passage")
-        .join(F.broadcast(parts.select("part_id", "item_id", "weights", "total")), "part_id")
-    )
-    shared = F.array_intersect(_shingles("passage", shingle_words), F.map_keys("weights"))
-    found = F.aggregate(shared, F.lit(0).cast("long"), lambda total, shingle: total + F.col("weights")[shingle])
-    return (
-        with_costly_column(candidates, "similarity", found / F.col("total"))
-        .where(F.col("similarity") >= min_similarity)
-        .selectExpr("key", "item_id", "first_word", "size(passage) AS n_words", "similarity")
+    # A pair that is close in several blocks counts in the first of them.
+    return pairs.where(f"bit_count(fingerprint ^ indexed) <= {radius} AND block = CASE {close_blocks} END")
+
+
+def _compared(candidates: DataFrame, items: DataFrame, shingle_words: int) -> DataFrame:
+    """The similarity of each item to the passage at its place in a text. Only the passages meet the items."""
+    passages = written(
+        with_costly_column(candidates, "words", _words("text"))
+        .selectExpr("key", "words", "inline(places)")
+        .withColumn("first_word", F.expr("greatest(first, 0)"))
+        .withColumn("passage", F.expr("slice(words, first_word + 1, first + item_words - first_word)"))
+        .select("key", "item", "first_word", "passage")
+        .hint("rebalance")
     )
+    shingled = with_costly_column(passages.join(items, "item"), "own", _shingles("passage", shingle_words))
+    found = "aggregate(weighted, 0L, (found, part) -> found + part.weight * size(array_intersect(own, part.shingles)))"
+    compared = with_costly_column(shingled, "similarity", F.expr(f"{found} / total"))
+    return compared.selectExpr("key", "item_id", "first_word", "size(passage) AS n_words", "similarity")
 
 
 def _with_blocks(fingerprinted: DataFrame) -> DataFrame:
@@ -186,10 +197,11 @@ def _flips(radius: int) -> list[int]:
 
 
 def _shingles(words: str, shingle_words: int) -> Column:
+    """All runs of so many words; of fewer words, the whole sequence."""
     members = ", ".join(f"get({words}, i + {step})" for step in range(shingle_words))
-    last = f"size({words}) - {shingle_words}"
-    return F.expr(f"transform(IF({last} >= 0, sequence(0, {last}), array()), i -> concat_ws(' ', {members}))")
+    last = f"greatest(size({words}) - {shingle_words}, 0)"
+    return F.expr(f"transform(sequence(0, {last}), i -> concat_ws(' ', {members}))")
 
 
 def _words(text_col: str) -> Column:
-    return F.regexp_extract_all(F.lower(or_empty(text_col)), F.lit(r"[\p{L}\p{N}]+"), 0)
+    return F.regexp_extract_all(F.lower(or_empty(text_col)), F.lit(_WORD), 0)

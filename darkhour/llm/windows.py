@@ -15,8 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MIN_TILES, MAX_TILES = 3, 5
-# A longer passage would call for larger tiles.
-MAX_PASSAGE_WORDS = 126
+MAX_WINDOW_WORDS = 80
 
 # The width of a counter, by the words in a tile.
 _COUNTER_BITS = {1: 1, 2: 2, 4: 8, 8: 8, 16: 8}
@@ -32,7 +31,8 @@ _WORD_HASHES = "transform(words, word -> xxhash64(word))"
 def with_window_size(passages: DataFrame) -> DataFrame:
     """Add tile_words, n_tiles and window_words: the longest window that any copy of ``words`` contains whole.
 
-    A copy of n words holds (n + 1) div t - 1 whole tiles of t words, however it is aligned.
+    A copy of n words holds (n + 1) div t - 1 whole tiles of t words, however it is aligned. A passage
+    of one or two words is its own window.
     """
 
     def whole_tiles(tile_words: Column) -> Column:
@@ -40,8 +40,9 @@ def with_window_size(passages: DataFrame) -> DataFrame:
 
     fitting = F.filter(F.lit(list(_COUNTER_BITS)), lambda tile_words: whole_tiles(tile_words) >= MIN_TILES)
     return (
-        passages.withColumn("tile_words", F.array_max(fitting))
+        passages.withColumn("tile_words", F.coalesce(F.array_max(fitting), F.lit(1)))
         .withColumn("n_tiles", F.when(whole_tiles(F.col("tile_words")) >= MAX_TILES, MAX_TILES).otherwise(MIN_TILES))
+        .withColumn("n_tiles", F.least("n_tiles", F.size("words")))
         .withColumn("window_words", F.expr("n_tiles * tile_words"))
     )
 
@@ -51,7 +52,7 @@ def windows_at_every_word(passages: DataFrame) -> DataFrame:
     counted = f"(sums, word) -> {_tile(_added(_lanes('sums', 8, 8), _lanes('word', 1, 8)))}"
     return (
         passages.withColumn("hashes", F.expr(_WORD_HASHES))
-        .withColumn("offset", F.expr("explode(sequence(0, size(words) - window_words))"))
+        .withColumn("offset", F.expr("explode(sequence(0, size(hashes) - window_words))"))
         .withColumn("hashes", F.expr("slice(hashes, offset + 1, window_words)"))
         .withColumn("tile", F.expr(f"aggregate(hashes, {_tile(['0L'] * 8)}, {counted})"))
         .select(*passages.columns, "offset", _majority(_lanes("tile", 8, 8)))

@@ -37,7 +37,10 @@ def best_similarity(doc: list[str], item: list[str], weights: dict, radius: int)
     return max((sum(map(weights.get, own)) for own in shared), default=0) / sum(map(weights.get, shingles(item)))
 
 
-@pytest.mark.parametrize("radius, max_index_rows", [(7, 2_000_000), (11, 50_000)], ids=["one pass", "several passes"])
+JOINS = {"wide index": (7, 2_000_000), "wide probes": (11, 50_000), "shuffle": (7, 0)}
+
+
+@pytest.mark.parametrize("radius, max_index_rows", JOINS.values(), ids=JOINS)
 def test_edited_copies_are_found_as_by_brute_force(spark, radius, max_index_rows):
     chance = random.Random(0)
     items = [f"{prose('template', 7)} {prose(number, 8 + 9 * number)}".split() for number in range(10)]
@@ -64,7 +67,7 @@ def test_edited_copies_are_found_as_by_brute_force(spark, radius, max_index_rows
 
 
 def test_a_copy_of_any_length_is_found_at_any_offset(spark):
-    items = {n_words: prose(n_words, n_words) for n_words in [*range(5, 66), 94, 95, 110, 111, 126]}
+    items = {n_words: prose(n_words, n_words) for n_words in [*range(1, 66), 94, 95, 110, 111, 126, 127, 5000]}
     places = [(n_words, offset) for n_words in items for offset in range(0, 16, 1 if n_words in (7, 63, 126) else 5)]
     places += [(126, offset) for offset in (3970, 4095, 4096, 4097, 50_000)]
     docs = [(doc_id, f"{prose('lead', offset)} {items[n_words]}") for doc_id, (n_words, offset) in enumerate(places)]
@@ -74,11 +77,47 @@ def test_a_copy_of_any_length_is_found_at_any_offset(spark):
     ]
 
 
+def test_nearly_all_that_a_search_without_grid_or_radius_finds_is_found(spark, record_property):
+    chance = random.Random(1)
+    items = [prose(("item", n_words), n_words).split() for n_words in [2, 4, 9, *range(15, 100, 6), 130, 300]]
+    docs, expected = [], set()
+    for doc_id in range(900):
+        item = items[doc_id % len(items)]
+        copy = item[: len(item) - chance.choice([0, 0, len(item) // 8])]
+        for place in chance.sample(range(len(copy)), chance.randint(1, 1 + len(item) // 25)):
+            copy[place : place + 1] = chance.choice([[], ["other"], ["two", "more"]])
+        docs.append([*prose(doc_id, chance.randint(0, 40)).split(), *copy, *prose(-doc_id - 1, 5).split()])
+        wanted = shingles(item) or {tuple(item)}
+        passages = (docs[-1][first : first + len(item)] for first in range(50))
+        if any(len((shingles(passage) or {tuple(passage)}) & wanted) / len(wanted) >= 0.8 for passage in passages):
+            expected.add((doc_id, doc_id % len(items)))
+    doc_rows, item_rows = (list(enumerate(map(" ".join, texts))) for texts in (docs, items))
+    matches = benchmark_matches(corpus(spark, doc_rows), frame(spark, ITEMS, item_rows))
+    found = set(rows_of(matches, "key.id", "item_id"))
+    record_property("recall", f"{len(found)} of {len(expected)}")
+    assert found <= expected and len(found) >= 0.95 * len(expected) > 300
+
+
+def test_short_and_unspaced_items_are_found_and_a_long_one_is_judged_as_a_whole(spark):
+    essay, unspaced = prose("essay", 300).split(), "".join(map(chr, range(0x4E00, 0x4E40)))
+    items = ["Who wrote Zorblat Lost", unspaced, " ".join(essay)]
+    texts = ["So, who wrote 'Zorblat Lost'?", "who wrote Zorblat", unspaced, f"日本{unspaced}語です", unspaced[:30]]
+    texts += [" ".join(essay[first:end]) for first, end in [(0, 82), (30, 170), (30, 270), (30, 271)]]
+    matches = benchmark_matches(corpus(spark, list(enumerate(texts))), frame(spark, ITEMS, list(enumerate(items))))
+    assert rows_of(matches, "key.id", "item_id", "similarity") == [(0, 0, 1), (2, 1, 1), (3, 1, 1), (8, 2, 237 / 296)]
+
+
+def test_of_equally_good_passages_the_first_is_reported(spark):
+    item = prose("item", 20)
+    matches = benchmark_matches(corpus(spark, [(1, f"a {item} b {item}")]), frame(spark, ITEMS, [(1, item), (2, item)]))
+    assert rows_of(matches, "item_id", "first_word") == [(1, 1), (2, 1)]
+
+
 def test_odd_documents_and_odd_items(spark):
     item, essay = prose("item", 30), prose("essay", 300)
     benchmark = frame(spark, ITEMS, [(1, item), (1, item), (None, essay), (2, None), (3, ""), (4, "yes or no")])
-    clean = [(1, None), (2, ""), (3, "yes or no"), (4, " ".join(reversed(item.split()))), *[(5, item[:80])] * 2]
-    leaked = [(5, f"Quiz: «{item.upper()}»?".replace(" ", ",\n")), (None, item), (6, essay[len(essay) // 2 :])]
+    clean = [(1, None), (2, ""), (3, "no or yes"), (4, " ".join(reversed(item.split()))), *[(5, item[:80])] * 2]
+    leaked = [(5, f"Quiz: «{item.upper()}»?".replace(" ", ",\n")), (None, item), (6, essay[len(essay) // 8 :])]
     docs = with_clashing_columns(corpus(spark, clean + leaked), "matches")
 
     report = contamination_report(docs, benchmark).selectExpr("doc_id", "contaminated", "matches.item_id")
