@@ -16,6 +16,7 @@ from xxhash import xxh64_intdigest
 
 from darkhour.llm.documents import document_key, foremost, packed, salt, unpacked, utf8, with_group_totals
 from darkhour.llm.hamming import hamming_links
+from darkhour.llm.key_table import KeyTable
 from darkhour.operators.components import connected_components
 from darkhour.sources.scratch import checkpointed, compacted
 
@@ -52,10 +53,18 @@ def drop_near_copies(
     shingle_words: int = SHINGLE_WORDS,
     max_distance: int = MAX_DISTANCE,
 ) -> DataFrame:
-    """Exactly one row of each group, one with the smallest id, with all its columns unchanged."""
-    leaders = _leaders(_fingerprinted(docs, id_col, text_col, shingle_words), max_distance)
-    staying = leaders.where("first = leader").selectExpr("leader AS key")
-    return unpacked(foremost(packed(docs, id_col, text_col), ["key"], text_col).join(staying, "key", "left_semi"))
+    """Exactly one row of each group, one with the smallest id, with all its columns unchanged.
+
+    The rows that go are found by their keys, so the texts that simply stay are not shuffled.
+    """
+    rows = _fingerprinted(docs, id_col, text_col, shingle_words)
+    judged = rows.join(_leaders(rows, max_distance), ["fingerprint", "salt"]).selectExpr("key", "key = leader AS leads")
+    affected = KeyTable(judged.groupBy("key", "leads").count().where("NOT leads OR count > 1").drop("count"))
+    repeated, documents = KeyTable(affected.rows.where("leads").drop("leads")), packed(docs, id_col, text_col)
+    staying = affected.others(documents)
+    if repeated.n_rows:
+        staying = staying.unionByName(foremost(repeated.beside(documents), ["key"], text_col))
+    return unpacked(staying)
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
