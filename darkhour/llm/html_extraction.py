@@ -2,6 +2,10 @@
 
 Words score above zero and tags below, and the content is the contiguous run of tokens with the highest
 sum. The weights are learned from pages that label their own content with an article or main element.
+
+Words in an element that looks like a menu, an advert or the like have a weight for each such hint: the share of
+them that was content on the labelled pages. Where the content begins and ends is for the scan alone to say. A run
+can't skip what interrupts it, so hinted words between two pieces of content are left out if they weigh little.
 """
 
 from collections.abc import Mapping
@@ -13,15 +17,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from darkhour.llm.documents import utf8
-from darkhour.llm.html_tokens import FURNITURE, INLINE, KINDS, LINK_WORD, PROSE, WORD, Token, tokenise
+from darkhour.llm.html_tokens import (
+    FURNITURE,
+    HINTED_WORDS,
+    INLINE,
+    INNER_LAYOUT,
+    KINDS,
+    LINK_WORD,
+    PROSE,
+    TITLE_WORD,
+    WORD,
+    WORD_KINDS,
+    Token,
+    tokenise,
+)
 from darkhour.llm.sampling import labelled_sample
 
-# Where training starts, and what remains for tags that no labelled page has. A plain word is the unit.
+# Where training starts, and what remains for kinds that no labelled page has. A plain word is the unit.
 INITIAL_WEIGHTS = {kind: -0.25 if kind in INLINE | PROSE else -2.0 for kind in KINDS}
-INITIAL_WEIGHTS |= {WORD: 1.0, LINK_WORD: 0.25, FURNITURE: -0.25}
+INITIAL_WEIGHTS |= {WORD: 1.0, LINK_WORD: 0.25, TITLE_WORD: 5.0, FURNITURE: -0.25, INNER_LAYOUT: -0.05}
+INITIAL_WEIGHTS |= dict.fromkeys(HINTED_WORDS.values(), 0.0)
 
+# Every hint starts as if so many of its words had been seen outside the content.
+_PRIOR_WORDS = 100
+_LABELLED = r"(?i)<(?:article|main)[\s>]"
 _PLACES = {kind: place for place, kind in enumerate(KINDS)}
-_IS_WORD = np.isin(KINDS, [WORD, LINK_WORD])
+_IS_WORD, _IS_HINTED = np.isin(KINDS, WORD_KINDS), np.isin(KINDS, list(HINTED_WORDS.values()))
+_IS_STEPPED = ~_IS_WORD | np.equal(KINDS, LINK_WORD)
 _LOWEST, _HIGHEST = np.where(_IS_WORD, 0.01, -np.inf), np.where(_IS_WORD, 1.0, -0.01)
 
 
@@ -33,26 +55,24 @@ def fit_token_weights(
     max_bytes: int = 16_000_000,
     epochs: int = 3,
 ) -> dict[str, float]:
-    """Learn the weights from the labelled pages in a sample of at most ``max_pages`` and ``max_bytes``.
+    """Learn the weights from a sample of at most ``max_pages`` labelled pages and ``max_bytes``.
 
-    Whenever a page's best run is not its labelled one, a passive-aggressive step moves the weights just
-    far enough. Training halves the words inside the label and doubles those outside, which leaves a margin.
-    Without labelled pages, the initial weights are returned.
+    Hinted words are weighed by counting. Then, whenever a page's best run is not its labelled one, a
+    passive-aggressive step moves the weights of tags and links just far enough. Training halves the words inside
+    the label and doubles those outside, which leaves a margin. Without labelled pages, the initial weights remain.
     """
-    sample = labelled_sample(pages.select(id_col, html_col), pages.select(id_col, F.lit(0)), max_pages, max_bytes)
+    labelled = pages.where(F.col(html_col).rlike(_LABELLED)).select(id_col, html_col)
+    sample = labelled_sample(labelled, labelled.select(id_col, F.lit(0)), max_pages, max_bytes)
     lessons = [lesson for page in sample if (lesson := _lesson(tokenise(page.text.decode(errors="replace"))))]
 
-    weights = np.array([INITIAL_WEIGHTS[kind] for kind in KINDS])
+    n_content, n_all = np.zeros(len(KINDS)), np.zeros(len(KINDS))
+    for kinds, amounts, content in lessons:
+        n_content += np.bincount(kinds[content], amounts[content], len(KINDS))
+        n_all += np.bincount(kinds, amounts, len(KINDS))
+    weights = np.where(_IS_HINTED, n_content / (n_all + _PRIOR_WORDS), [INITIAL_WEIGHTS[kind] for kind in KINDS])
     history = [weights]
-    for kinds, amounts, labelled_counts in lessons * epochs:
-        found = slice(*best_run(weights[kinds] * amounts))
-        difference = labelled_counts - np.bincount(kinds[found], amounts[found], len(KINDS))
-        shortfall = -weights @ difference
-        difference[_PLACES[WORD]] = 0
-        if difference.any():
-            step = min(shortfall / (difference @ difference), 1.0)
-            weights = np.clip(weights + step * difference, _LOWEST, _HIGHEST)
-        history.append(weights)
+    for lesson in lessons * epochs:
+        history.append(_stepped(history[-1], *lesson))
     # The mean over the last epoch evens out pages that contradict each other.
     return dict(zip(KINDS, np.mean(history[-len(lessons) :], axis=0).tolist()))
 
@@ -78,7 +98,8 @@ def main_text(html: str, weights: Mapping[str, float]) -> str:
     """The text of a page's best run of tokens."""
     tokens = tokenise(html)
     start, end = best_run(np.array([weights[token.kind] * token.amount for token in tokens]))
-    pieces = groupby((token.text for token in tokens[start:end]), key=lambda text: text is not None)
+    region = _without_insets(tokens[start:end], weights)
+    pieces = groupby((token.text for token in region), key=lambda text: text is not None)
     blocks = (" ".join("".join(texts).split()) for is_block, texts in pieces if is_block)
     return "\n\n".join(filter(None, blocks))
 
@@ -90,19 +111,39 @@ def best_run(scores: np.ndarray) -> tuple[int, int]:
     return int(totals[: end + 1].argmin()), end
 
 
-def _lesson(tokens: list[Token]) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
-    """A page's token kinds, their amounts with the margin applied, and the labelled run's sum of each kind."""
+def _without_insets(region: list[Token], weights: Mapping[str, float]) -> list[Token]:
+    doubtful = [bool(token.hint) and weights[HINTED_WORDS[token.hint.word]] < 0.5 for token in region]
+    sure = [place for place in _word_places(region) if not doubtful[place]] or [0]
+    return [token for place, token in enumerate(region) if not (doubtful[place] and sure[0] < place < sure[-1])]
+
+
+def _word_places(tokens: list[Token]) -> list[int]:
+    return [place for place, token in enumerate(tokens) if token.amount and _IS_WORD[_PLACES[token.kind]]]
+
+
+def _lesson(tokens: list[Token]) -> tuple[np.ndarray, np.ndarray, list[int]] | None:
+    """A labelled page's token kinds and amounts, and the places of its content.
+
+    Hinted words inside the label, such as an article's comments, are content only if it has no plain ones.
+    """
     for element in ("article", "main"):
-        content = [
-            place
-            for place, token in enumerate(tokens)
-            if token.within == element and token.kind in (WORD, LINK_WORD) and token.amount
-        ]
-        if content:
-            run = slice(content[0], content[-1] + 1)
-            kinds = np.array([_PLACES[token.kind] for token in tokens])
-            margin = np.full(len(tokens), 2.0)
-            margin[run] = 0.5
-            amounts = np.array([token.amount for token in tokens]) * np.where(_IS_WORD[kinds], margin, 1)
-            return kinds, amounts, np.bincount(kinds[run], amounts[run], len(KINDS))
+        content = [place for place in _word_places(tokens) if tokens[place].within == element]
+        if not all(tokens[place].hint for place in content):
+            if any(tokens[place].kind == WORD for place in content):
+                content = [place for place in content if not tokens[place].hint]
+            kinds, amounts = np.array([(_PLACES[token.kind], token.amount) for token in tokens]).T
+            return kinds, amounts, content
     return None
+
+
+def _stepped(weights: np.ndarray, kinds: np.ndarray, amounts: np.ndarray, content: list[int]) -> np.ndarray:
+    labelled, margin = slice(content[0], content[-1] + 1), np.full(len(kinds), 2.0)
+    margin[labelled] = 0.5
+    amounts = amounts * np.where(_IS_WORD[kinds], margin, 1)
+    found = slice(*best_run(weights[kinds] * amounts))
+    difference = np.subtract(*(np.bincount(kinds[run], amounts[run], len(KINDS)) for run in (labelled, found)))
+    shortfall, direction = -weights @ difference, difference * _IS_STEPPED
+    if not direction.any():
+        return weights
+    step = min(shortfall / (direction @ direction), 1.0)
+    return np.where(_IS_STEPPED, np.clip(weights + step * direction, _LOWEST, _HIGHEST), weights)

@@ -1,7 +1,8 @@
 """A page as the sequence of tags and runs of words that content extraction scores.
 
 The tokeniser is forgiving: any input has a result, in linear time. Scripts, styles and comments leave no
-token. An element that declares itself furniture, by its name or its attributes, leaves a single one.
+token. An element's name or attributes may hint that it is furniture. Its words then are of a kind of their own,
+and it is for that kind's weight to say whether they are worth having.
 """
 
 import re
@@ -15,18 +16,26 @@ INLINE |= set("strike strong sub sup time tt u var wbr".split())
 PROSE = set("blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 header hr li ol p pre table".split())
 PROSE |= set("tbody td tfoot th thead tr ul".split())
 LAYOUT = set("article body center div html main section".split())
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _FURNITURE = set("aside button dialog footer form header menu nav select svg".split())
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 
-# Words in an element's class, id or role that mark it as furniture.
+# Words in an element's class, id or role that hint at furniture, and those that only say where or what shape.
 _FURNITURE_WORDS = set(
     """ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent
     contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination
     popup promo related replies reply share sidebar social sponsor sponsored subscribe""".split()
 )
+_SHAPE_WORDS = set(
+    """area articles bar block body bottom box buttons container form inline inner item left links list main page panel
+    posts primary reader right secondary section site slot stories text top unit user widget wrap wrapper""".split()
+)
 
-WORD, LINK_WORD, FURNITURE, OTHER_TAG = "word", "link word", "furniture", "other tag"
-KINDS = (WORD, LINK_WORD, FURNITURE, OTHER_TAG, *sorted(INLINE | PROSE | LAYOUT))
+WORD, LINK_WORD, TITLE_WORD = "word", "link word", "title word"
+HINTED_WORDS = {hint: f"word in {hint}" for hint in sorted(_FURNITURE | _FURNITURE_WORDS | {"hidden"})}
+WORD_KINDS = (WORD, LINK_WORD, TITLE_WORD, *HINTED_WORDS.values())
+FURNITURE, INNER_LAYOUT, OTHER_TAG = "furniture", "layout within an article", "other tag"
+KINDS = (*WORD_KINDS, FURNITURE, INNER_LAYOUT, OTHER_TAG, *sorted(INLINE | PROSE | LAYOUT))
 
 _KNOWN_TAGS = INLINE | PROSE | LAYOUT
 _MARKUP = re.compile(
@@ -47,6 +56,14 @@ _DESCRIPTION = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S*")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{16,};?")
 
 
+class Hint(NamedTuple):
+    """The word that suggests furniture, and where its element starts. A ``vague`` one may name a whole page's frame."""
+
+    word: str
+    start: int
+    vague: bool
+
+
 class Token(NamedTuple):
     """A tag or a run of words. ``text`` is None where a block ends; ``within`` is article, main or None."""
 
@@ -54,23 +71,24 @@ class Token(NamedTuple):
     amount: int
     text: str | None
     within: str | None
+    hint: Hint | None
 
 
 class _OpenElements:
-    """The elements around the present place, and whether one of them is furniture."""
+    """The elements around the present place, each with the hint that holds inside it."""
 
     def __init__(self):
-        self.stack: list[tuple[str, bool]] = []
+        self.stack: list[tuple[str, Hint | None]] = []
         self.counts = Counter()
 
-    def muted(self) -> bool:
-        return bool(self.stack) and self.stack[-1][1]
+    def hint(self) -> Hint | None:
+        return self.stack[-1][1] if self.stack else None
 
     def within(self) -> str | None:
         return "article" if self.counts["article"] else "main" if self.counts["main"] else None
 
-    def open(self, name: str, muted: bool) -> None:
-        self.stack.append((name, muted))
+    def open(self, name: str, hint: Hint | None) -> None:
+        self.stack.append((name, hint))
         self.counts[name] += 1
 
     def close(self, name: str) -> None:
@@ -88,47 +106,82 @@ class _OpenElements:
 
 
 def tokenise(html: str) -> list[Token]:
-    """The tokens of a page in order, with character references decoded."""
+    """The tokens of a page in order, with character references decoded.
+
+    On a page that marks no content, a vaguely hinted element with paragraphs and most of the words is the frame.
+    """
+    tokens, n_words = _tokens(html), Counter()
+    for token in tokens:
+        if token.amount and token.text and (not token.hint or token.hint.vague):
+            if token.within and not token.hint:
+                return tokens
+            n_words[token.hint] += token.amount
+    frame = max(n_words, key=n_words.get, default=None)
+    if frame and 2 * n_words[frame] > n_words.total() and any(t.hint == frame and t.kind in PROSE for t in tokens):
+        return _tokens(html, frame.start)
+    return tokens
+
+
+def _tokens(html: str, frame_start: int | None = None) -> list[Token]:
     tokens, around, text_start = [], _OpenElements(), 0
     for markup in _MARKUP.finditer(html):
-        if markup.start() > text_start and not around.muted():
-            text = unescape(_OVERLONG_REFERENCE.sub("�", html[text_start : markup.start()]))
-            # Scripts that are written without spaces count by their length.
-            n_words = max(len(words := text.split()), len("".join(words)) // 20)
-            tokens.append(Token(LINK_WORD if around.counts["a"] else WORD, n_words, text, around.within()))
+        if markup.start() > text_start:
+            tokens.append(_words(html[text_start : markup.start()], around))
         text_start = markup.end()
-        if not markup["name"]:
-            continue
-
-        name = markup["name"].lower()
-        if markup["closing"]:
-            was_muted, is_furniture = around.muted(), False
-            around.close(name)
-        else:
-            around.close_implied(name)
-            was_muted = around.muted()
-            # A wrapper may be named after its sidebar, but the main element and the titled article are content.
-            is_content = name == "main" or (name == "article" and bool(_TITLE_AHEAD.match(html, markup.end())))
-            is_furniture = not (was_muted or is_content) and _is_furniture(name, markup["attributes"], around.within())
-            if name not in _VOID and not _SELF_CLOSING.search(markup["attributes"][-2:]):
-                around.open(name, muted=is_furniture or (was_muted and not is_content))
-        if not was_muted or (name in ("article", "main") and not around.muted()):
-            kind = FURNITURE if is_furniture else name if name in _KNOWN_TAGS else OTHER_TAG
-            stays_in_block = name in INLINE or (around.counts["p"] > 0 and name not in _KNOWN_TAGS)
-            tokens.append(Token(kind, 1, " " if name == "br" else "" if stays_in_block else None, around.within()))
+        if markup["name"]:
+            tokens.append(_tag(markup, around, is_frame=markup.start() == frame_start))
     return tokens
 
 
-def _is_furniture(name: str, attributes: str, within: str | None) -> bool:
+def _words(source: str, around: _OpenElements) -> Token:
+    text, hint = unescape(_OVERLONG_REFERENCE.sub("�", source)), around.hint()
+    plain_kind = TITLE_WORD if around.counts["h1"] else LINK_WORD if around.counts["a"] else WORD
+    # Scripts that are written without spaces count by their length.
+    n_words = max(len(words := text.split()), len("".join(words)) // 20)
+    return Token(HINTED_WORDS[hint.word] if hint else plain_kind, n_words, text, around.within(), hint)
+
+
+def _tag(markup: re.Match, around: _OpenElements, is_frame: bool) -> Token:
+    """Open or close an element. Tags inside a hinted one count for nothing, so that it costs a run one tag only."""
+    name, own = markup["name"].lower(), None
+    if markup["closing"]:
+        outer = around.hint()
+        around.close(name)
+    else:
+        around.close_implied(name)
+        outer, own = around.hint(), _hint(name, markup, around.within())
+        is_article = name == "article" and (
+            _TITLE_AHEAD.match(markup.string, markup.end()) or all(hint.vague for hint in (outer, own) if hint)
+        )
+        if is_frame or is_article or name == "main":
+            outer = own = None
+        if name not in _VOID and not _SELF_CLOSING.search(markup["attributes"][-2:]):
+            around.open(name, outer if outer and not outer.vague else own or outer)
+
+    kind = FURNITURE if own else name if name in _KNOWN_TAGS else OTHER_TAG
+    if kind in ("center", "div", "section", OTHER_TAG) and around.counts["article"]:
+        kind = INNER_LAYOUT
+    stays_in_block = name in INLINE or (around.counts["p"] > 0 and name not in _KNOWN_TAGS)
+    return Token(kind, int(not outer), " " if name == "br" else "" if stays_in_block else None, around.within(), outer)
+
+
+def _hint(name: str, markup: re.Match, within: str | None) -> Hint | None:
+    """A name such as ``ad-slot`` says what an element is. One such as ``social-policy`` only mentions such a word."""
     if name in ("html", "body"):
-        return False
-    signs = {name} & _FURNITURE
-    if attributes:
-        spelled_apart = _CAMEL_HUMP.sub("-", attributes).lower()
+        return None
+    signs = [(name == "form", name)] if name in _FURNITURE else []
+    if markup["attributes"]:
+        spelled_apart = _CAMEL_HUMP.sub("-", markup["attributes"]).lower()
         values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(spelled_apart)}
         if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
-            return True
-        naming = _DESCRIPTION.sub("", " ".join(values.get(key, "") for key in ("class", "id", "role")))
-        signs |= _FURNITURE_WORDS.intersection(re.findall("[a-z]+", naming))
+            signs.append((False, "hidden"))
+        # The id of a heading is made from its text.
+        for key in ("class", "role") if name in _HEADINGS else ("class", "id", "role"):
+            for label in _DESCRIPTION.sub("", values.get(key, "")).split():
+                words = set(re.findall("[a-z]+", label))
+                only_mentions = bool(words - _FURNITURE_WORDS - _SHAPE_WORDS)
+                if not only_mentions or not (within or name == "section"):
+                    signs += [(only_mentions, word) for word in words & _FURNITURE_WORDS]
     # An article's own header holds its title.
-    return bool(signs - {"header"} if within else signs)
+    vague, word = min((sign for sign in signs if not within or sign[1] != "header"), default=(False, None))
+    return Hint(word, markup.start(), vague) if word else None

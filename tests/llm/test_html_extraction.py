@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from darkhour.llm.html_extraction import INITIAL_WEIGHTS, best_run, fit_token_weights, main_text, with_main_text
-from darkhour.llm.html_tokens import LINK_WORD, WORD
+from darkhour.llm.html_tokens import LINK_WORD, TITLE_WORD, WORD
 from tests.builders import frame
 from tests.llm.texts import prose, records, with_clashing_columns
 
@@ -37,6 +37,16 @@ def test_the_scan_finds_the_best_run(scores):
         ("<form>a b c<article class=comments-open><h1>yes</h1></article>a b c</form>", "yes"),
         ("<div id=cookieBar>a b c</div><p>an <svg/>icon", "an icon"),
         ("<nav><a href=/>only a menu</a></nav>", ""),
+        ("<a href=/>skip</a><form id=aspnetForm><nav>a b c</nav><p>one two three</p></form>", "one two three"),
+        ("<form id=aspnetForm>a b c<article><h2>Title</h2><p>one two</article></form>", "Title\n\none two"),
+        ("<form><div class=content-sidebar-wrap><p>one two three<div class=sidebar>a b c d e", "one two three"),
+        ("<article class='post comments-open'><h2>Title</h2><p>one two</article>", "Title\n\none two"),
+        ("<article><p>one two<section id=social-policy><p>three four</section></article>", "one two\n\nthree four"),
+        ("<p>one two<h2 id=related-work>Work</h2><h2 id=cookies>Cookies</h2>", "one two\n\nWork\n\nCookies"),
+        ("<div><div><h1>Title</h1></div></div><p>a b c d e f g h", "Title\n\na b c d e f g h"),
+        ("<article><div><div><h2>Title</h2></div></div><p>one two</article>", "Title\n\none two"),
+        ("<article><p>one two<div class=ad-slot><p>buy</div><p>three<div id=comments><p>a b c", "one two\n\nthree"),
+        ("<div>first of equals</div><div>last of equals</div>", "first of equals"),
         ("<p>cut off <a href='x", "cut off"),
     ],
 )
@@ -66,12 +76,23 @@ def page(seed: int, wrapper: str) -> tuple[str, str]:
 def test_weights_from_labelled_pages_carry_over_to_unlabelled_ones(spark):
     rows = [*((seed, page(seed, "article")[0]) for seed in range(40)), (40, None), (41, "<main></main>")]
     weights = fit_token_weights(frame(spark, PAGES, rows))
-    assert all((weight > 0) == (kind in (WORD, LINK_WORD)) for kind, weight in weights.items())
+    assert all((weight > 0) == (kind in (WORD, LINK_WORD, TITLE_WORD)) for kind, weight in weights.items())
     html, text = page(99, "div")
     assert main_text(html, weights) == text != main_text(html, INITIAL_WEIGHTS)
     assert fit_token_weights(frame(spark, PAGES, [(1, html)])) == INITIAL_WEIGHTS
 
 
+def test_labelled_pages_overrule_a_hint(spark):
+    def promoted(seed: int, wrapper: str) -> str:
+        story = f"<h1>Title</h1><div class=promo>{prose(seed, 50)}</div>"
+        return f"<div class=ad>{prose('ad', 80)}</div><{wrapper}>{story}</{wrapper}>"
+
+    unlabelled = [(seed, promoted(seed, "div")) for seed in range(20, 500)]
+    pages = frame(spark, PAGES, [*((seed, promoted(seed, "article")) for seed in range(20)), *unlabelled])
+    assert main_text(promoted(99, "div"), fit_token_weights(pages, max_pages=20)) == f"Title\n\n{prose(99, 50)}"
+    assert main_text(promoted(99, "div"), INITIAL_WEIGHTS) == "Title"
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (None, "bare"), (None, "bare"), (3, "<div>" * 50_000 + "<p>a b" * 50_000)]
     found = records(with_main_text(with_clashing_columns(frame(spark, PAGES, rows), "text")))
