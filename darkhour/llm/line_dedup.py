@@ -1,11 +1,15 @@
-"""Removal of repeated blocks of lines, found by a rolling hash. Only built-in functions are used.
+"""Removal of repeated blocks of lines by content-defined chunks. Only built-in functions are used.
 
-A window of a few lines starts at every line of a text. Windows whose hash comes more than once are compared
-by their bytes, and the later copies are cut. A longer block is covered by its windows, so it goes whole
-wherever it stands and whatever surrounds it. Blank lines don't count: they go with the line that follows them.
+A hash rolls over the hashes of a few lines, and a chunk ends wherever it has a certain remainder. Boundaries thus
+depend on the content alone, so all copies of a block are cut into the same chunks wherever they stand. Chunks whose
+hash comes more than once are compared by their bytes, and the later copies go.
+
+That leaves the ends of a block, and blocks too short to hold a whole chunk. For these the rolling windows themselves
+are compared in the same way. Blank lines don't count: they go with the line that follows them.
 """
 
 from functools import reduce
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,12 +24,13 @@ _WHITE_SPACE = " \t\n\x0b\f\r"
 
 
 def remove_repeated_chunks(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_lines: int = 2
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_lines: int = 2, chunk_lines: int = 4
 ) -> DataFrame:
     """Cut every block of ``min_lines`` or more lines that came earlier in the corpus, by document and then position.
 
     Two blocks are the same if their bytes are, without the white space around them. The earlier one must
-    end before the later one starts, so a long run of one line keeps its first ``min_lines`` lines.
+    end before the later one starts, so a long run of one line keeps its first ``min_lines`` lines. Chunks have
+    ``chunk_lines`` lines on average, which bears on the work but not on the result.
 
     Every row is returned with all its columns. Its text is replaced, and ``removed`` is added or replaced:
     the chunks of adjoining cut lines as (first_line, n_lines), counting non-blank lines from 0. A text that
@@ -35,15 +40,18 @@ def remove_repeated_chunks(
     if min_lines < 2:
         raise ValueError("A block has at least two lines.")
     rows = packed(docs, id_col, text_col, text=or_empty(text_col))
-    suspects = _suspects(_with_lines(rows, F.col("text")), min_lines)
-    # This is the only shuffle of all the text. Both the comparison and the cutting read from it.
+    suspects = _suspects(_with_lines(rows, F.col("text")), min_lines, chunk_lines)
+    # This is the only shuffle of all the text. The comparisons and the cutting read from it.
     texts = first_per_key(rows.select("key", "text"), ["key"], "key")
-    firsts = _first_occurrences(_with_lines(texts.join(suspects, "key"), F.col("text")), min_lines)
-    cuts = suspects.join(firsts, "key", "left").selectExpr("key", "array_except(suspects, nvl(firsts, array())) AS cut")
+    by_chunks = with_costly_column(_later_copies(suspects, texts, "chunks"), "settled", _places("chunks", min_lines))
+    unsettled = F.transform(F.array_except("windows.place", "settled"), lambda place: _span(place, F.lit(min_lines)))
+    remaining_suspects = by_chunks.select("key", "chunks", unsettled.alias("windows"))
+    cuts = _later_copies(remaining_suspects, texts, "windows", may_overlap=True)
+    cuts = cuts.select("key", F.concat("chunks", "windows").alias("cut"))
 
     judged = _with_lines(texts.join(cuts, "key", "left"), F.expr("IF(size(cut) > 0, text, NULL)"))
-    covered = F.transform(F.coalesce("cut", F.array()), lambda place: F.sequence(place, place + min_lines - 1))
-    judged = with_costly_column(judged, "cut_lines", F.array_distinct(F.flatten(covered)))
+    covered = F.coalesce(_places("cut", 1), F.array())
+    judged = with_costly_column(judged, "cut_lines", F.sort_array(F.array_distinct(covered)))
     kept = F.array_except(F.transform("lines", lambda _, line: line), "cut_lines")
     remaining = F.array_join(F.transform(kept, lambda line: F.get("lines", line)), "")
     removed = _chunks(F.col("cut_lines"))
@@ -57,8 +65,8 @@ def remove_repeated_chunks(
     )
 
 
-def _suspects(lined: DataFrame, min_lines: int) -> DataFrame:
-    """(key, suspects): the first lines of a document's windows whose hash comes more than once in the corpus."""
+def _suspects(lined: DataFrame, min_lines: int, chunk_lines: int) -> DataFrame:
+    """(key, chunks, windows): those of a document whose hash comes more than once, each as (place, n_lines)."""
 
     def rolled(_: Column, place: Column) -> Column:
         """A cyclic polynomial: each line hash is rotated by its step into the window. Null if the text ends in it."""
@@ -66,36 +74,72 @@ def _suspects(lined: DataFrame, min_lines: int) -> DataFrame:
         rotated = (F.shiftleft(h, step).bitwiseOR(F.shiftrightunsigned(h, 64 - step)) for step, h in enumerate(hashes))
         return reduce(lambda left, right: left.bitwiseXOR(right), rotated)
 
-    hashed = with_costly_column(lined, "hashes", F.transform("lines", lambda line: F.xxhash64(_trimmed(line))))
-    rolling = F.array_compact(F.transform("hashes", rolled))
-    windows = checkpointed(hashed.select("key", F.posexplode(rolling).alias("place", "hash")))
+    def unit(is_chunk: bool, span: Column, content_hash: Column) -> Column:
+        return F.struct(F.lit(is_chunk).alias("is_chunk"), span.alias("span"), content_hash.alias("hash"))
+
+    def chunk(first: Column, end: Column) -> Column:
+        hashed = unit(True, _span(first, end - first), F.xxhash64(_picked("hashes", first, end - first)))
+        return F.when(end - first >= min_lines, hashed)
+
+    rows = with_costly_column(lined, "hashes", F.transform("lines", lambda line: F.xxhash64(_trimmed(line))))
+    rows = with_costly_column(rows, "rolling", F.array_compact(F.transform("hashes", rolled)))
+    ends = F.transform("rolling", lambda value, place: F.when(value % chunk_lines == 0, place + min_lines))
+    rows = with_costly_column(rows, "ends", F.array_append(F.array_compact(ends), F.size("hashes")))
+    chunks = F.array_compact(F.zip_with(F.array_prepend("ends", 0), "ends", chunk))
+    windows = F.transform("rolling", lambda value, place: unit(False, _span(place, F.lit(min_lines)), value))
+    units = checkpointed(rows.select("key", F.inline(F.concat(chunks, windows))))
     return checkpointed(
-        with_group_totals(windows, ["hash"], "key", n_windows=(F.sum, F.lit(1)))
-        .where("n_windows > 1")
+        with_group_totals(units, ["hash"], "key", n_copies=(F.sum, F.lit(1)))
+        .where("n_copies > 1")
         .groupBy("key")
-        .agg(F.sort_array(F.collect_set("place")).alias("suspects"))
+        .agg(
+            F.expr("sort_array(collect_set(IF(is_chunk, span, NULL))) AS chunks"),
+            F.expr("sort_array(collect_set(IF(is_chunk, NULL, span))) AS windows"),
+        )
     )
 
 
-def _first_occurrences(lined: DataFrame, min_lines: int) -> DataFrame:
-    """(key, firsts): the places of the suspects whose bytes come nowhere wholly before them.
+def _later_copies(suspects: DataFrame, texts: DataFrame, spans: str, may_overlap: bool = False) -> DataFrame:
+    """Keep in one column of spans those whose bytes come somewhere wholly before them.
 
-    A task sends on only its own first copy of a window, so a block that every page has is no hot key.
+    A task sends on only its own first copy of a block, and the tasks' copies meet in two levels. So of a block that
+    every page has, no task sees more than the root of the number of tasks.
     """
 
-    def content(place: Column) -> Column:
-        return _trimmed(F.concat(*(F.get("lines", place + step) for step in range(min_lines)))).cast("binary")
+    def content(place: Column, n_lines: Column) -> Column:
+        return _trimmed(F.array_join(_picked("lines", place, n_lines), "")).cast("binary")
+
+    def candidate(span: Column) -> Column:
+        """A span, with the copies that overlap it. Cutting those would cut into the span itself."""
+        own, spared = content(span.place, span.n_lines), F.array(span)
+        if may_overlap:
+            inside = F.sequence(span.place + 1, span.place + span.n_lines - 1)
+            copies = F.filter(inside, lambda place: content(place, span.n_lines) == own)
+            spared = F.concat(spared, F.transform(copies, lambda place: _span(place, span.n_lines)))
+        return F.struct(span.place.alias("place"), own.alias("content"), spared.alias("spared"))
+
+    n_tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lined = _with_lines(texts.join(suspects, "key"), F.when(F.size(spans) > 0, F.col("text")))
+    relay = F.pmod(F.hash("key"), F.lit(n_tasks)) % isqrt(n_tasks)
+    candidates = lined.select("key", relay.alias("relay"), F.inline(F.transform(spans, candidate)))
+    firsts = first_per_key(first_per_key(candidates, ["content", "relay"], "key", "place"), ["content"], "key", "place")
+    spared = firsts.groupBy("key").agg(F.flatten(F.collect_list("spared")).alias("spared"))
+    later = F.array_except(spans, F.coalesce("spared", F.array()))
+    return suspects.join(spared, "key", "left").withColumn(spans, later).drop("spared")
+
+
+def _span(place: Column, n_lines: Column) -> Column:
+    return F.struct(place.alias("place"), n_lines.alias("n_lines"))
+
+
+def _picked(array: str, place: Column, n_elements: Column) -> Column:
+    """Like slice, which inside a lambda would copy the whole array each time."""
+    return F.transform(F.sequence(place, place + n_elements - 1), lambda at: F.get(array, at))
 
-    def candidate(place: Column) -> Column:
-        """A window, with the copies that overlap it. Cutting those would cut into the window itself."""
-        inside = F.sequence(place + 1, place + min_lines - 1)
-        overlapping = F.filter(inside, lambda other: content(other) == content(place))
-        return F.struct(place.alias("place"), content(place).alias("content"), overlapping.alias("overlapping"))
 
-    candidates = lined.select("key", F.inline(F.transform("suspects", candidate)))
-    firsts = first_per_key(candidates, ["content"], "key", "place")
-    places = F.array_append("overlapping", F.col("place"))
-    return firsts.groupBy("key").agg(F.flatten(F.collect_list(places)).alias("firsts"))
+def _places(spans: str, n_lines: int) -> Column:
+    """The places from which so many lines lie wholly within one of the spans."""
+    return F.flatten(F.transform(spans, lambda span: F.sequence(span.place, span.place + span.n_lines - n_lines)))
 
 
 def _with_lines(rows: DataFrame, text: Column) -> DataFrame:

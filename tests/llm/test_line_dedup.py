@@ -4,7 +4,9 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from darkhour.llm import line_dedup
 from darkhour.llm.line_dedup import remove_repeated_chunks
 from tests.llm.texts import corpus, lines, records, with_clashing_columns
 
@@ -32,6 +34,19 @@ def test_random_blocks_are_cut_as_by_brute_force(spark, many_partitions, min_lin
     assert [row.text for row in sorted(cleaned.collect())] == expected != texts
 
 
+def test_chunks_alone_cut_the_same_middle_of_a_block_however_it_is_shifted(spark, monkeypatch):
+    later_copies, block = line_dedup._later_copies, lines("block", 200)
+
+    def without_windows(suspects, texts, spans, **options):
+        return later_copies(suspects.withColumn("windows", F.slice("windows", 1, 0)), texts, spans, **options)
+
+    monkeypatch.setattr(line_dedup, "_later_copies", without_windows)
+    texts = ["\n".join([*lines(shift, shift), *block, *lines(-shift - 1, 2)]) for shift in range(6)]
+    _, *later = sorted(remove_repeated_chunks(corpus(spark, list(enumerate(texts)))).collect())
+    (left,) = {frozenset(row.text.splitlines()).intersection(block[20:-20]) for row in later}
+    assert len(left) < 25
+
+
 def test_a_short_block_is_cut_whatever_surrounds_it(spark):
     surroundings = [(lines(("before", n), n % 5), lines(("after", n), n % 3)) for n in range(30)]
     texts = ["\n".join([*before, *lines("block", 2), *after]) for before, after in surroundings]
