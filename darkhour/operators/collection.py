@@ -3,15 +3,16 @@
 from collections.abc import Callable, Iterable, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from darkhour.concurrency import concurrently
 from darkhour.functions.numbers import total
 from darkhour.functions.text import folded, non_empty, url_authority
+from darkhour.operators.as_of import as_of_join
 from darkhour.operators.platforms import PLATFORMS, FeatureLayer, Platform
 from darkhour.operators.platforms.base import POLL_COLUMNS, RECORD_COLUMNS, TableReader
-from darkhour.operators.registry import collected_entries, current_entries, is_supported
+from darkhour.operators.registry import collected_entries, edit_versions, first_versions, is_supported
 from darkhour.operators.rows import look_up
 from darkhour.operators.runs import equal_runs
 from darkhour.sources.scratch import written
@@ -22,22 +23,44 @@ PASS_KEY = ["collector_id", "pass_at"]
 THROTTLING_STATUSES = (429, 500, 502, 503, 504)
 
 
-def dispatch(polls: DataFrame, registry: DataFrame, platforms: Sequence[type[Platform]] = PLATFORMS) -> DataFrame:
-    """Each poll with its utility's ``platform`` and ``config``, and a ``skip_reason`` if no reader gets it."""
-    entries = current_entries(registry).select(
-        "utility_id", "entry_id", "enabled", folded("platform").alias("platform"), "config"
-    )
+def dispatch(
+    polls: DataFrame,
+    registry: DataFrame,
+    platforms: Sequence[type[Platform]] = PLATFORMS,
+    edits: DataFrame | None = None,
+) -> DataFrame:
+    """Each poll with its entry's ``platform`` and ``config``, and a ``skip_reason`` if no reader gets it.
+
+    The entry is the utility's in the registry, unless one of the ``edits`` had been submitted when the pass began.
+    ``origin`` and ``source_id`` say which. ``entry_hash`` changes with the edit and with all that bears on reading
+    the poll, but not with a remark or a renumbering of the registry.
+    """
+    columns = ["utility_id", "entry_id", "edit_id", "valid_from", "enabled", "platform", "config"]
+    entries = first_versions(registry).select(*columns)
+    if edits is None:
+        entered = look_up(polls, entries, "utility_id", "left")
+    else:
+        versions = entries.union(edit_versions(edits).select(*columns))
+        entered = as_of_join(polls, versions, ["utility_id"], at="pass_at", since="valid_from", tie="edit_id")
     skip_reason = (
         F.when(F.isnull("entry_id"), "unregistered")
         .when(F.expr("enabled IS NOT TRUE"), "disabled")
         .when(~is_supported(platforms), "unknown_platform")
     )
-    dispatched = look_up(polls, entries, "utility_id", "left")
-    return dispatched.withColumn("skip_reason", skip_reason).drop("entry_id", "enabled")
+    judged = entered.withColumn("platform", folded("platform")).withColumn("skip_reason", skip_reason)
+    return judged.selectExpr(
+        *polls.columns,
+        "platform",
+        "config",
+        "skip_reason",
+        "CASE WHEN edit_id IS NOT NULL THEN 'edit' WHEN entry_id IS NOT NULL THEN 'registry' END AS origin",
+        "entry_id AS source_id",
+        "xxhash64(edit_id, coalesce(skip_reason, to_json(struct(platform, config)))) AS entry_hash",
+    )
 
 
 class Collection:
-    """Landed polls read under one registry. ``read_table`` gives each platform its landed responses."""
+    """Landed polls read under a registry and its timed edits. ``read_table`` gives each platform its responses."""
 
     def __init__(
         self,
@@ -45,10 +68,15 @@ class Collection:
         read_table: TableReader,
         registry: DataFrame,
         platforms: Sequence[type[Platform]] = PLATFORMS,
+        edits: DataFrame | None = None,
     ):
-        self.polls = written(dispatch(polls, registry, platforms))
+        self.polls = written(dispatch(polls, registry, platforms, edits))
         self.readers = [platform(self.polls, read_table) for platform in platforms]
 
+    def entries_used(self) -> DataFrame:
+        """Which entry each poll is read with."""
+        return self.polls.select("poll_id", "origin", "source_id", "entry_hash")
+
     def outcomes(self) -> DataFrame:
         """Each poll as 'ok', 'failed' or 'skipped', with the reason and, if it failed, the raw response."""
         skipped = self.polls.where("skip_reason IS NOT NULL").selectExpr(
@@ -94,18 +122,19 @@ def _union(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def summarize_passes(records: DataFrame, outcomes: DataFrame) -> DataFrame:
+def poll_figures() -> list[Column]:
+    """Aggregates over a union of outcomes and records: the polls by outcome, the records and their customers."""
+    return [
+        *(F.expr(f"count_if(outcome = '{outcome}') AS n_{outcome}") for outcome in ("ok", "failed", "skipped")),
+        F.count("customers_out").alias("n_records"),
+        total("customers_out").alias("customers_out"),
+    ]
+
+
+def summarize_passes(records: DataFrame, outcomes: DataFrame, key: Sequence[str] = PASS_KEY) -> DataFrame:
     """Per pass, its polls by outcome and its records; a pass in which everything failed has a row too."""
-    return (
-        outcomes.select(*PASS_KEY, "outcome")
-        .unionByName(records.select(*PASS_KEY, "customers_out"), allowMissingColumns=True)
-        .groupBy(*PASS_KEY)
-        .agg(
-            *(F.expr(f"count_if(outcome = '{outcome}') AS n_{outcome}") for outcome in ("ok", "failed", "skipped")),
-            F.count("customers_out").alias("n_records"),
-            total("customers_out").alias("customers_out"),
-        )
-    )
+    rows = outcomes.select(*key, "outcome").unionByName(records.select(*key, "customers_out"), allowMissingColumns=True)
+    return rows.groupBy(*key).agg(*poll_figures())
 
 
 def yields(records: DataFrame) -> DataFrame:

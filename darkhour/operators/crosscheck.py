@@ -233,7 +233,7 @@ def compare_definitions(
 ) -> DataFrame:
     """Confusion counts against a clean series for each label definition and threshold, in one pass.
 
-    Every column of the labels but their key is one definition's count.
+    Every column of the labels but their key is one definition's count, null where it gives no label.
     """
     cases = [
         f"""named_struct(
@@ -242,7 +242,8 @@ def compare_definitions(
             'n_missed', count_if({name} < {threshold} AND outage_flag = 1),
             'n_false', count_if({name} >= {threshold} AND outage_flag = 0),
             'n_neither', count_if({name} < {threshold} AND outage_flag = 0),
-            'n_pairs', count(*), 'sum_scraped', sum(DOUBLE({name})), 'sum_reference', sum(customers_out))"""
+            'n_pairs', count({name}), 'sum_scraped', sum(DOUBLE({name})),
+            'sum_reference', sum(IF({name} IS NULL, NULL, customers_out)))"""
         for name in labels.drop(*LABEL_KEY).columns
         for threshold in thresholds
     ]

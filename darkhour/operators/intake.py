@@ -9,7 +9,7 @@ from functools import reduce
 from itertools import pairwise
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from darkhour.functions.times import utc_date
@@ -51,29 +51,40 @@ class PollSet:
 
 
 class Intake:
-    """The polls that are new to a store, and those ``revisable`` stored ones of which more responses have landed.
+    """The polls that are new to a store, and the stored ones of which more responses have landed.
 
     ``landed`` holds the response tables by name. Their files are already listed, so the responses that
-    are counted here are the ones that get parsed.
+    are counted here are the ones that get parsed. Given the polls' present ``entries`` as (poll_id, entry_hash),
+    a poll that was stored under another entry is due as well.
     """
 
-    def __init__(self, offered: DataFrame, landed: Mapping[str, DataFrame], store: SnapshotStore, revisable: Column):
+    def __init__(
+        self,
+        offered: DataFrame,
+        landed: Mapping[str, DataFrame],
+        store: SnapshotStore,
+        entries: DataFrame | None = None,
+    ):
         self._offered, self._landed, self._store = offered, landed, store
         dated = offered.select("poll_id", utc_date("observed_at").alias("dt"))
-        self._loads = store.loads_of(dated.agg(F.collect_set("dt")).first()[0]) if store.last_load() else set()
-        known = store.standing("polls", self._loads).selectExpr(
-            "poll_id", "reason", "load AS earlier_load", "n_responses AS n_known"
+        self._layout = store.layout(dated.agg(F.collect_set("dt")).first()[0] if store.last_load() else [])
+        known = store.standing("polls", self._layout).selectExpr(
+            "poll_id", "load AS earlier_load", "n_responses AS n_known", "entry_hash AS known_hash"
         )
         figures = {"n_stored": "count(earlier_load)", "dates": "collect_set(dt)"}
-        self._due = PollSet(dated.join(known, "poll_id", "left").where(F.isnull("earlier_load") | revisable), **figures)
-        if self._due.figures["n_stored"]:
-            changed = self._due.rows.join(self.response_counts(), "poll_id").where("NOT n_known <=> n_responses")
-            self._due = PollSet(changed, **figures)
+        self._due = PollSet(dated.join(known, "poll_id", "left"), **figures)
+        self._all_new = not self._due.figures["n_stored"]
+        if not self._all_new:
+            compared, differs = self._due.rows.join(self.response_counts(), "poll_id"), "n_responses > n_known"
+            if entries is not None:
+                compared, differs = compared.join(entries, "poll_id"), f"{differs} OR entry_hash != known_hash"
+            self._due = PollSet(compared.where(f"earlier_load IS NULL OR {differs}"), **figures)
         self.dates = self._due.figures["dates"]
+        self.revises = self._due.figures["n_stored"] > 0
 
     def polls(self) -> DataFrame:
         """The polls to collect."""
-        return self._due.select_from(self._offered) if self._loads else self._offered
+        return self._offered if self._all_new else self._due.select_from(self._offered)
 
     def responses(self, name: str, schema: str) -> DataFrame:
         """The part of a response table in which their responses lie."""
@@ -87,8 +98,9 @@ class Intake:
 
     def revised(self) -> DataFrame:
         """The (poll_id, earlier_load) of those that are collected again."""
-        return self._due.rows.where(F.isnotnull("earlier_load") & F.lit(self._due.figures["n_stored"] > 0))
+        return self._due.rows.where(F.isnotnull("earlier_load") & F.lit(self.revises)).select("poll_id", "earlier_load")
 
     def withdrawn(self, table: str) -> DataFrame:
-        """The stored rows that collecting them again replaces."""
-        return self._store.read(table, self._loads).where(self._due.near).join(self.revised(), "poll_id", "semi")
+        """The stored rows that collecting them again replaces, with the ``earlier_load`` that brought them."""
+        stored = self._store.rows(table, self._layout).where(self._due.near).withColumnRenamed("load", "earlier_load")
+        return stored.join(self.revised(), ["poll_id", "earlier_load"], "semi")

@@ -63,14 +63,19 @@ def counted_peaks(
     return peaks.where("fips IS NOT NULL").drop(*conditions), PlacementCounts(**counts)
 
 
-def labels_from_peaks(peaks: DataFrame, *further: Column, threshold: int = OUTAGE_THRESHOLD) -> DataFrame:
-    """Add up the utilities of a county and block, whose customers are different people, and flag it.
+def label_of(peak: str, threshold: int = OUTAGE_THRESHOLD) -> tuple[Column, Column]:
+    """The aggregates ``customers_out`` and ``outage_flag`` over a column of utility peaks; null without any.
 
     If absurd counts overflow the sum, that label alone has a null count, and still its flag.
     """
-    customers = F.try_sum("customers_out")
-    flag = outage_flag(F.coalesce(customers, F.sum(F.col("customers_out").cast("double"))), threshold)
-    return peaks.groupBy(*LABEL_KEY).agg(customers.alias("customers_out"), flag.alias("outage_flag"), *further)
+    customers = F.try_sum(peak)
+    flag = outage_flag(F.coalesce(customers, F.sum(F.col(peak).cast("double"))), threshold)
+    return customers.alias("customers_out"), flag.alias("outage_flag")
+
+
+def labels_from_peaks(peaks: DataFrame, *further: Column, threshold: int = OUTAGE_THRESHOLD) -> DataFrame:
+    """Add up the utilities of a county and block, whose customers are different people, and flag it."""
+    return peaks.groupBy(*LABEL_KEY).agg(*label_of("customers_out", threshold), *further)
 
 
 def peak_labels(
@@ -80,10 +85,10 @@ def peak_labels(
     return labels_from_peaks(utility_peaks(with_time_block(placed, block_minutes)), threshold=threshold)
 
 
-def visit_totals(placed: DataFrame) -> DataFrame:
-    """Per visit and county, the sum of the simultaneous outages and the largest of them."""
+def visit_totals(placed: DataFrame, summable: str = "true") -> DataFrame:
+    """Per visit and county, the largest of the simultaneous outages and the sum of those that are ``summable``."""
     return placed.groupBy("fips", "collector_id", "utility_id", "observed_at").agg(
-        F.sum("customers_out").alias("summed"), F.max("customers_out").alias("peak")
+        F.expr(f"sum(IF({summable}, customers_out, NULL)) AS summed"), F.max("customers_out").alias("peak")
     )
 
 
@@ -92,10 +97,10 @@ def summed_labels(placed: DataFrame) -> DataFrame:
     return peak_labels(visit_totals(placed).withColumnRenamed("summed", "customers_out"))
 
 
-def labels_by_definition(placed: DataFrame) -> DataFrame:
+def labels_by_definition(placed: DataFrame, summable: str = "true") -> DataFrame:
     """The count of each county-hour by both definitions, as the columns ``peak`` and ``summed``."""
-    names = ("peak", "summed")
-    per_utility = with_time_block(visit_totals(placed)).groupBy(*PEAK_KEY).agg(*(F.max(n).alias(n) for n in names))
+    names, visits = ("peak", "summed"), with_time_block(visit_totals(placed, summable))
+    per_utility = visits.groupBy(*PEAK_KEY).agg(*(F.max(name).alias(name) for name in names))
     return per_utility.groupBy(*LABEL_KEY).agg(*(F.sum(name).alias(name) for name in names))
 
 

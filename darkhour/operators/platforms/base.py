@@ -40,6 +40,8 @@ class Platform(ABC):
     endpoints: ClassVar[tuple[str, ...]] = ()
     #: Name and schema of the table with the responses that follow a poll, if there are any.
     response_table: ClassVar[tuple[str, str] | None] = None
+    #: The columns of that table in which a request and its retries agree.
+    request_key: ClassVar[list[str]] = []
 
     def __init__(self, dispatched_polls: DataFrame, read_table: TableReader):
         own = dispatched_polls.where(F.col("platform") == self.name).where("skip_reason IS NULL")

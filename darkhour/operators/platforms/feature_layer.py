@@ -28,6 +28,9 @@ class FeatureLayer(Platform):
     defaults = {"customers_field": "CustomersAffected", "id_field": "OBJECTID", "row_filter": "1=1", "area_field": None}
     endpoints = ("service_url",)
     response_table = ("feature_pages", schemas.FEATURE_PAGES)
+    request_key = PAGE_KEY
+    #: Attributes are bulky, so they are kept only where this holds.
+    keeps_attributes = f"row_filter != '{NO_FILTER}'"
 
     @cached_property
     def _own_polls(self) -> DataFrame:
@@ -71,7 +74,7 @@ class FeatureLayer(Platform):
                 payloads.only_number(payloads.member(geometry, "$.x")).alias("longitude"),
                 payloads.as_text(F.try_element_at("attributes", "area_field")).alias("area_name"),
                 payloads.id_text(F.try_element_at("attributes", "id_field")).alias("raw_id"),
-                F.when(F.col("row_filter") != NO_FILTER, F.col("attributes")).alias("attributes"),
+                F.when(F.expr(self.keeps_attributes), F.col("attributes")).alias("attributes"),
                 payloads.as_list(geometry, "$.rings").alias("rings"),
             )
         )
@@ -149,3 +152,9 @@ class FeatureLayer(Platform):
     def with_outline(self, records: DataFrame) -> DataFrame:
         """An area feature has no point of its own, but the centre of its largest ring stands for it."""
         return with_area_centre(records)
+
+
+class AttributedLayer(FeatureLayer):
+    """Keeps the attributes of all features, for trying a filter that a layer doesn't have yet."""
+
+    keeps_attributes = "true"

@@ -107,6 +107,7 @@ class TiledMap(Platform):
     defaults = {"max_zoom": 14}
     endpoints = ("metadata_url", "tile_url_template")
     response_table = ("tile_payloads", schemas.TILE_PAYLOADS)
+    request_key = TILE_KEY
 
     @classmethod
     def settings(cls) -> dict[str, Column]:

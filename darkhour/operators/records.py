@@ -1,11 +1,15 @@
-"""From raw snapshot rows to records with a typed time."""
+"""From raw snapshot rows to records with a typed time.
+
+There are two rules for a readable time, and every caller has to choose. Labels take any ISO-8601 instant. The loaded
+record table, and all that is defined on its rows, is ``strict``: it takes only the collectors' canonical form.
+"""
 
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from darkhour.functions.times import parse_instant
+from darkhour.functions.times import CANONICAL_INSTANT, parse_instant
 from darkhour.operators.rows import with_costly_column
 
 
@@ -19,16 +23,28 @@ def _is_typed(snapshots: DataFrame) -> bool:
     return dict(snapshots.dtypes)["observed_at"] == "timestamp"
 
 
-def with_typed_time(snapshots: DataFrame, strict: bool = False) -> DataFrame:
+def with_typed_time(snapshots: DataFrame, *, strict: bool) -> DataFrame:
     """Turn observed_at into a timestamp, null where the text is unreadable or, if ``strict``, not canonical."""
     if _is_typed(snapshots):
         return snapshots
     return with_costly_column(snapshots, "observed_at", parse_instant(F.col("observed_at"), strict))
 
 
-def readable_records(snapshots: DataFrame, strict: bool = False) -> DataFrame:
+def readable_records(snapshots: DataFrame, *, strict: bool) -> DataFrame:
     """The rows whose time can be read, with observed_at as a timestamp."""
-    return with_typed_time(snapshots, strict).where("observed_at IS NOT NULL")
+    return with_typed_time(snapshots, strict=strict).where("observed_at IS NOT NULL")
+
+
+def with_time_form(snapshots: DataFrame) -> DataFrame:
+    """Add ``canonical``: whether a readable time is so by the strict rule too. One scan can then serve both rules."""
+    is_canonical = F.lit(True) if _is_typed(snapshots) else F.col("observed_at").rlike(CANONICAL_INSTANT)
+    return snapshots.withColumn("canonical", is_canonical)
+
+
+def with_watchers_only(snapshots: DataFrame) -> DataFrame:
+    """Blank the collector of rows whose time isn't canonical. They count for a label, but make nobody a watcher."""
+    marked = with_time_form(snapshots)
+    return marked.withColumn("collector_id", F.expr("IF(canonical, collector_id, NULL)")).drop("canonical")
 
 
 def near_window(snapshots: DataFrame, start: datetime | str | None, end: datetime | str | None) -> DataFrame:
@@ -60,7 +76,7 @@ def in_window(snapshots: DataFrame, start: datetime | str | None, end: datetime
 
     Unreadable rows that are dated near the window stay, with a null time, so that they can be counted.
     """
-    records = with_typed_time(near_window(snapshots, start, end))
+    records = with_typed_time(near_window(snapshots, start, end), strict=False)
     if start:
         records = records.where(F.isnull("observed_at") | (F.col("observed_at") >= utc_instant(start)))
     if end:

@@ -57,11 +57,11 @@ def pass_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 def gap_lost_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each gap cost: the outage hours that the reference series shows in the collector's counties."""
     inputs = Inputs(spark, data_dir)
-    watchers = inputs.placed().select("fips", "collector_id").distinct()
+    watchers = inputs.placed(strict=True).select("fips", "collector_id").distinct()
     return cadence.lost_outages(cadence_gaps(spark, data_dir), watchers, inputs.clean_series())
 
 
 def hourly_schedule_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """What an hourly schedule would lose of the labels, flags and customers that all passes together see."""
     inputs = Inputs(spark, data_dir)
-    return cadence.thinning_loss(inputs.placed(), inputs.snapshot_files())
+    return cadence.thinning_loss(inputs.placed(strict=True), inputs.snapshot_files())

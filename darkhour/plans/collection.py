@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 
 from darkhour.concurrency import concurrently
 from darkhour.operators import collection
-from darkhour.operators.intake import Intake
+from darkhour.operators.compaction import compact
+from darkhour.operators.intake import Intake, PollSet
 from darkhour.operators.platforms import PLATFORMS, Platform
+from darkhour.settings import LOADS_PER_DAY
 from darkhour.sources import files
 from darkhour.sources.boundaries import read_counties
+from darkhour.sources.landed_files import LandedFiles
 from darkhour.sources.registry_files import read_registry
 from darkhour.sources.scratch import disposable_tables, measured, run_folder
 from darkhour.sources.snapshot_store import SnapshotStore
@@ -27,43 +30,52 @@ def collect_polls(
     counties: DataFrame,
     store: SnapshotStore,
     platforms: Sequence[type[Platform]] = PLATFORMS,
-    revise_all: bool = False,
+    edits: DataFrame | None = None,
+    revise_history: bool = False,
 ) -> None:
-    """Add the polls that a store doesn't hold yet to it, as one load.
+    """Bring some polls into a store as one load, and compact the store once it has a day's worth of loads.
 
-    What is stored is tracked by poll, not by pass, so a poll that lands after the rest of its pass
-    is still added, and a rerun adds nothing. A poll that failed for a bad or missing page is collected
-    again once more of its responses have landed; with ``revise_all``, so is any other.
+    What is stored is tracked by poll, not by pass, so a poll that lands after the rest of its pass is still
+    added, and a rerun adds nothing. A stored poll is collected again once more of its responses have landed
+    and, with ``revise_history``, if its entry has changed. Any ``edits`` apply from when they were submitted.
     """
     tables = (platform.response_table for platform in platforms if platform.response_table)
     landed = {name: landing.responses(name, schema) for name, schema in tables}
-    intake = Intake(polls, landed, store, revisable=F.lit(revise_all) | (F.col("reason") == "bad_page"))
+    entries = None
+    if revise_history and store.last_load():
+        entries = collection.dispatch(polls, registry, platforms, edits).select("poll_id", "entry_hash")
+    intake = Intake(polls, landed, store, entries)
     if not intake.dates:
         log.info("No new polls for %s.", store.folder)
         return
     with disposable_tables(store.spark):
-        run = collection.Collection(intake.polls(), intake.responses, registry, platforms)
+        run = collection.Collection(intake.polls(), intake.responses, registry, platforms, edits)
         _store_load(run, intake, counties, store)
+    if len(store.layout().loose) >= LOADS_PER_DAY:
+        log.info("Packed %d dates of %s.", len(compact(store)), store.folder)
 
 
 def _store_load(run: collection.Collection, intake: Intake, counties: DataFrame, store: SnapshotStore) -> None:
     load = store.last_load() + 1
     collected = run.records(counties)
+    logged = run.outcomes().join(intake.response_counts(), "poll_id").join(run.entries_used(), "poll_id")
     unresolved, lost = measured(run.unresolved(counties), n_unresolved="coalesce(sum(n_unresolved), 0)")
-    records, outcomes, *_ = concurrently(
+    records, outcomes, retracted, *_ = concurrently(
         store.spark,
         lambda: store.write("records", load, collected),
-        lambda: store.write("polls", load, run.outcomes().join(intake.response_counts(), "poll_id")),
+        lambda: store.write("polls", load, logged),
+        lambda: store.write("retracted", load, intake.withdrawn("records")),
         lambda: store.write("unresolved", load, unresolved),
         lambda: store.write("revised", load, intake.revised()),
     )
-    added = collection.summarize_passes(records, outcomes)
-    withdrawn = collection.summarize_passes(intake.withdrawn("records"), intake.withdrawn("polls"))
-    change = added.union(withdrawn.withColumns({name: -F.col(name) for name in added.columns[2:]}))
+    change = collection.summarize_passes(records, outcomes)
+    if intake.revises:
+        withdrawn = collection.summarize_passes(retracted, intake.withdrawn("polls"))
+        change = change.union(withdrawn.withColumns({name: -F.col(name) for name in change.columns[2:]}))
     sums = {name: f"sum({name})" for name in ("n_ok", "n_failed", "n_skipped", "n_records")}
     change, totals = measured(change, **sums)
     store.write("passes", load, change)
-    store.commit(load, intake.dates)
+    store.commit(load, intake.dates, intake.revises)
     log.info("Stored load %d in %s: %s", load, store.folder, totals.get | lost.get)
 
 
@@ -73,16 +85,25 @@ def collect(
     output: str,
     registry_path: str | None = None,
     boundaries_path: str | None = None,
+    revise_history: bool = False,
 ) -> DataFrame:
     """Turn the passes landed in a folder into snapshots in a store, and return all of its records.
 
-    Registry and boundaries are taken from the landing folder unless their paths are given.
+    Registry and boundaries are taken from the landing folder unless their paths are given. A rerun looks only
+    at the polls that new files name, and revises those with a late or retried response. With ``revise_history``
+    it looks at all, and also revises those that were read with other settings than their entry now has.
     """
     landing = Tables(spark, landing_dir)
     registry = read_registry(spark, registry_path or landing.path("registry"))
     counties = read_counties(spark, boundaries_path or landing.path("counties"))
+    names = ["polls", *(platform.response_table[0] for platform in PLATFORMS if platform.response_table)]
+    landed = LandedFiles(spark, [landing.path(name) for name in names], f"{output}/landed_files")
+    polls, touched = landing.polls(), None if revise_history else landed.new_rows("poll_id BIGINT")
+    if touched is not None:
+        polls = PollSet(touched.distinct()).select_from(polls)
     store = SnapshotStore(spark, output)
-    collect_polls(landing.polls(), landing, registry, counties, store)
+    collect_polls(polls, landing, registry, counties, store, revise_history=revise_history)
+    landed.mark_seen()
     return store.records()
 
 

@@ -8,7 +8,7 @@ from darkhour.plans.inputs import Inputs
 
 def outage_lifecycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each single outage with when it was seen, for how long, and its peak."""
-    return events.lifecycles(Inputs(spark, data_dir).records())
+    return events.lifecycles(Inputs(spark, data_dir).records(strict=True))
 
 
 def county_outage_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

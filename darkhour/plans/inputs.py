@@ -18,13 +18,13 @@ class Inputs(Tables):
         """The counties, prepared for point lookups."""
         return CountyIndex(self.counties())
 
-    def records(self, strict: bool = True) -> DataFrame:
+    def records(self, *, strict: bool) -> DataFrame:
         """The rows of the loaded record table or, unless ``strict``, all rows with a time in any ISO-8601 form."""
-        return readable_records(self.snapshots(), strict)
+        return readable_records(self.snapshots(), strict=strict)
 
-    def placed(self, strict: bool = True) -> DataFrame:
+    def placed(self, *, strict: bool) -> DataFrame:
         """The records that have a county."""
-        return placement.place(self.records(strict), self.index)
+        return placement.place(self.records(strict=strict), self.index)
 
     def labels(self) -> DataFrame:
         """The county-hour labels."""

@@ -16,8 +16,10 @@ from darkhour.settings import BLOCK_MINUTES, CLIMATOLOGY_RATE, OUTAGE_THRESHOLD
 from darkhour.sources import files
 from darkhour.sources.boundaries import read_counties
 from darkhour.sources.scratch import checkpointed, checkpointed_with, measured, run_folder
+from darkhour.sources.snapshot_store import SnapshotStore
 from darkhour.sources.snapshots import read_snapshots, snapshot_data_files
 from darkhour.streaming.labels import LabelTable
+from darkhour.streaming.store_labels import StoreLabels
 
 log = logging.getLogger(__name__)
 
@@ -35,15 +37,14 @@ class LabelRun:
 
 
 def write_labels(
-    typed_records: DataFrame,
-    index: CountyIndex,
+    classified: DataFrame,
     output: str,
     block_minutes: int = BLOCK_MINUTES,
     threshold: int = OUTAGE_THRESHOLD,
     apart_by: Sequence[str] = (),
 ) -> LabelRun:
-    """Place and aggregate records, and replace the table ``labels``. If nothing can be placed, it is left alone."""
-    peaks, counts = labels.counted_peaks(placement.classify(typed_records, index), block_minutes, apart_by)
+    """Aggregate classified records and replace the table ``labels``. If none has a county, it is left alone."""
+    peaks, counts = labels.counted_peaks(classified, block_minutes, apart_by)
     if not counts.n_placed:
         raise InputError(f"No record could be placed in a county; check the time window and the boundaries. {counts}")
     table, figures = measured(
@@ -79,7 +80,7 @@ def build_labels(
     """Aggregate raw snapshots into the table ``labels``, for all time or from start to end (UTC, inclusive)."""
     wanted = records.in_window(read_snapshots(spark, snapshots_path), start, end)
     index = CountyIndex(read_counties(spark, boundaries_path))
-    return write_labels(wanted, index, output, block_minutes, threshold).table
+    return write_labels(placement.classify(wanted, index), output, block_minutes, threshold).table
 
 
 def merge_snapshots(snapshots: DataFrame, index: CountyIndex, folder: str) -> None:
@@ -89,7 +90,7 @@ def merge_snapshots(snapshots: DataFrame, index: CountyIndex, folder: str) -> No
     changes nothing.
     """
     spark = snapshots.sparkSession
-    classified = placement.classify(records.with_typed_time(snapshots), index)
+    classified = placement.classify(records.with_typed_time(snapshots, strict=False), index)
     peaks, counts = labels.counted_peaks(classified)
     LabelTable(spark, folder).merge(uuid.uuid4().hex, peaks)
     new_files = snapshots.select(*cadence.FILE_KEY).subtract(_merged_files(spark, folder))
@@ -107,8 +108,14 @@ def refresh_labels(
     """Bring the table ``labels_by_date`` up to date, rewriting only the dates that new snapshots touch.
 
     Only files that no earlier run has read are opened. They are told apart by their whole path, so the
-    folders of several collectors can feed one table; ``collector_id`` names a folder's owner.
+    folders of several collectors can feed one table; ``collector_id`` names a folder's owner. Of a snapshot store
+    the change feed is read, so its revisions also lower and delete labels.
     """
+    store = SnapshotStore(spark, snapshots_path)
+    if store.last_load():
+        follower = StoreLabels(store, output, CountyIndex(read_counties(spark, boundaries_path)))
+        follower.catch_up()
+        return follower.read().drop("n_records")
     ledger = f"{output}/read_files"
     listed = snapshot_data_files(spark, snapshots_path)
     unread = checkpointed(listed.subtract(files.read_or_empty(spark, ledger, "path STRING, modified_at TIMESTAMP")))
@@ -140,23 +147,24 @@ def county_quarter_hour_labels(
     spark: SparkSession, data_dir: str, block_minutes: int = 15, threshold: int = OUTAGE_THRESHOLD
 ) -> DataFrame:
     """Labels in blocks as short as the interval of continuous collection."""
-    return labels.peak_labels(Inputs(spark, data_dir).placed(), block_minutes, threshold)
+    return labels.peak_labels(Inputs(spark, data_dir).placed(strict=True), block_minutes, threshold)
 
 
 def county_hour_summed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labels that add up a utility's simultaneous outages in a county before taking the hour's peak."""
-    return labels.summed_labels(Inputs(spark, data_dir).placed())
+    return labels.summed_labels(Inputs(spark, data_dir).placed(strict=True))
 
 
 def utility_hour_peak(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each utility's contribution to every label, and when it peaked."""
-    return labels.timed_peaks(Inputs(spark, data_dir).placed())
+    return labels.timed_peaks(Inputs(spark, data_dir).placed(strict=True))
 
 
 def county_hour_dense(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels with absent hours made explicit, as quiet or as unobserved."""
     inputs = Inputs(spark, data_dir)
-    peaks = checkpointed(labels.collector_peaks(inputs.placed(strict=False)))
+    readable = records.readable_records(records.with_watchers_only(inputs.snapshots()), strict=False)
+    peaks = checkpointed(labels.collector_peaks(placement.place(readable, inputs.index)))
     table = labels.labels_from_peaks(labels.utility_peaks(peaks))
     watchers = peaks.select("fips", "collector_id").distinct()
     return labels.densify(table, watchers, cadence.passes(inputs.snapshot_files()))
@@ -165,7 +173,7 @@ def county_hour_dense(spark: SparkSession, data_dir: str) -> DataFrame:
 def area_crosswalk_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labels that also use records with only an area label. Area labels still without a county are reported."""
     inputs = Inputs(spark, data_dir)
-    hourly = labels.area_peaks(placement.with_area_key(placement.classify(inputs.records(), inputs.index)))
+    hourly = labels.area_peaks(placement.with_area_key(placement.classify(inputs.records(strict=True), inputs.index)))
     peaks = checkpointed(placement.apply_crosswalk(hourly, inputs.area_crosswalk()))
 
     report = run_folder(spark, "unmatched-areas")
@@ -196,8 +204,8 @@ def labels_incremental_refresh(spark: SparkSession, data_dir: str, cutoff: str =
 def build_repaired_labels(spark: SparkSession, snapshots_path: str, boundaries_path: str, output: str) -> DataFrame:
     """Write ``labels`` that also use stray points whose swapped, unsigned or projected coordinates can be repaired."""
     index = CountyIndex(read_counties(spark, boundaries_path))
-    classified = placement.classify(records.readable_records(read_snapshots(spark, snapshots_path)), index)
-    peaks, counts = recovery.repaired_peaks(classified, index)
+    readable = records.readable_records(read_snapshots(spark, snapshots_path), strict=False)
+    peaks, counts = recovery.repaired_peaks(placement.classify(readable, index), index)
     log.info("Stray records by their repair: %s", counts)
     repaired = F.sum("n_repaired").alias("n_repaired")
     table = labels.labels_from_peaks(labels.utility_peaks(peaks, repaired), repaired)
@@ -214,7 +222,7 @@ def standby_failover_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labels in which the standby collectors fill the hours that the main ones have no record of for a utility."""
     inputs = Inputs(spark, data_dir)
     main = inputs.records(strict=False).withColumn("standby", F.lit(False))
-    standby = records.readable_records(inputs.standby_snapshots()).withColumn("standby", F.lit(True))
+    standby = records.readable_records(inputs.standby_snapshots(), strict=False).withColumn("standby", F.lit(True))
     pooled = main.unionByName(standby, allowMissingColumns=True)
     return labels.failover_labels(placement.classify(pooled, inputs.index))
 

@@ -21,7 +21,7 @@ TRAINING_CUTOFF = "2024-09-01"
 
 
 def _split_labels(inputs: Inputs, cutoff: str) -> tuple[DataFrame, DataFrame]:
-    examples = checkpointed(coverage.examples(inputs.placed(), inputs.clean_series()))
+    examples = checkpointed(coverage.examples(inputs.placed(strict=False), inputs.clean_series()))
     is_early = F.col("time_block") < utc_instant(cutoff)
     return examples.where(is_early), examples.where(~is_early)
 

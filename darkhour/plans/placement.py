@@ -34,38 +34,39 @@ def county_boundary_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def place_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record with its county, found by its tag or by the polygon around its point."""
     columns = ("utility_id", "observed_at", "customers_out", "latitude", "longitude", "raw_id", "collector_id")
-    return Inputs(spark, data_dir).placed().select("fips", "placed_by", *columns)
+    return Inputs(spark, data_dir).placed(strict=True).select("fips", "placed_by", *columns)
 
 
 def placement_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per utility, how its records were placed and how many customers were lost on the way."""
     inputs = Inputs(spark, data_dir)
-    return placement.audit(inputs.records(), inputs.index, inputs.counties())
+    return placement.audit(inputs.records(strict=True), inputs.index, inputs.counties())
 
 
 def nearest_county_for_strays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest county for points that lie offshore, in a lake or on a border."""
     inputs = Inputs(spark, data_dir)
-    return placement.strays(inputs.records(), inputs.index)
+    return placement.strays(inputs.records(strict=True), inputs.index)
 
 
 def coordinate_fault_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each utility's points miss every county: swapped, unsigned, projected or zeroed coordinates."""
     inputs = Inputs(spark, data_dir)
-    return placement.coordinate_faults(inputs.records(), inputs.index)
+    return placement.coordinate_faults(inputs.records(strict=True), inputs.index)
 
 
 def utility_territory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counties that each utility reports in, marking those outside its registered states."""
     inputs = Inputs(spark, data_dir)
-    return placement.territories(inputs.placed(), inputs.counties(), registry.current_entries(inputs.registry()))
+    entries = registry.current_entries(inputs.registry())
+    return placement.territories(inputs.placed(strict=True), inputs.counties(), entries)
 
 
 def root_quadkey_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tight root tiles for each tiled utility, marking those that its present roots don't cover."""
     inputs = Inputs(spark, data_dir)
     roots = registry.effective_config(inputs.registry(), [TiledMap])
-    return placement.occupied_tiles(inputs.records(), inputs.index, roots)
+    return placement.occupied_tiles(inputs.records(strict=True), inputs.index, roots)
 
 
 def area_crosswalk_inference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +75,7 @@ def area_crosswalk_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     The proposals are also written without their votes, as a table that can serve as the crosswalk.
     """
     inputs = Inputs(spark, data_dir)
-    proposals = checkpointed(placement.infer_crosswalk(inputs.records(), inputs.index))
+    proposals = checkpointed(placement.infer_crosswalk(inputs.records(strict=True), inputs.index))
     path = run_folder(spark, "crosswalk")
     files.overwrite(proposals.selectExpr("utility_id", "area_key AS area_name", "fips"), path)
     log.info("Wrote the proposed crosswalk to %s.", path)

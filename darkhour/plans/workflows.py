@@ -36,12 +36,15 @@ def label_and_check(
     """Write ``labels`` and county ``coverage``, cross-check the labels as written, and return a run report.
 
     Start and end (UTC, inclusive) limit the records. A cross-check that can't run is logged and leaves
-    its figures null; the labels stay in place.
+    its figures null; the labels stay in place. Records are counted as in the loaded table, by the strict rule.
     """
-    wanted = records.in_window(read_snapshots(spark, snapshots_path), start, end)
-    wanted, loaded = measured(wanted, n_loaded="count(observed_at)")
+    wanted = records.in_window(records.with_time_form(read_snapshots(spark, snapshots_path)), start, end)
+    is_loaded = "canonical AND observed_at IS NOT NULL"
+    wanted, loaded = measured(wanted, n_loaded=f"count_if({is_loaded})")
     counties = read_counties(spark, boundaries_path)
-    run = write_labels(wanted, CountyIndex(counties), output)
+    classified = placement.classify(wanted, CountyIndex(counties))
+    classified, placed = measured(classified, n_placed=f"count_if({is_loaded} AND fips IS NOT NULL)")
+    run = write_labels(classified, output)
 
     def cross_check() -> dict:
         try:
@@ -58,7 +61,7 @@ def label_and_check(
     log.info("Cross-check: %s", agreement)
     return coverage.select(
         F.lit(loaded.get["n_loaded"]).cast("bigint").alias("n_loaded"),
-        F.lit(run.counts.n_placed).cast("bigint").alias("n_placed"),
+        F.lit(placed.get["n_placed"]).cast("bigint").alias("n_placed"),
         F.lit(run.n_labels).cast("bigint").alias("n_labels"),
         F.lit(run.positive_rate).alias("positive_rate"),
         F.expr("count_if(n_hours > 0) AS n_counties_observed"),
@@ -76,8 +79,8 @@ def label_and_score(
     logged and the scorecard lacks those figures; the labels stay in place.
     """
     inputs = Inputs(spark, data_dir)
-    wanted = records.in_window(inputs.snapshots(), start, end)
-    run = write_labels(wanted, inputs.index, output, apart_by=["collector_id"])
+    wanted = records.in_window(records.with_watchers_only(inputs.snapshots()), start, end)
+    run = write_labels(placement.classify(wanted, inputs.index), output, apart_by=["collector_id"])
     files.overwrite(labels.county_coverage(run.table, inputs.counties()), f"{output}/coverage")
     try:
         series = inputs.reference_series()
@@ -132,7 +135,7 @@ def collect_and_label(
     """
     store, index = _collect_beside_index(spark, landing_dir, output, registry_path, boundaries_path)
     if not crosswalk_path:
-        return write_labels(store.records(), index, output).table
+        return write_labels(placement.classify(store.records(), index), output).table
 
     crosswalk = files.read_table(spark, crosswalk_path, schemas.AREA_CROSSWALK, "area crosswalk")
     peaks = checkpointed(recovery.area_peaks(placement.classify(store.read("records"), index), crosswalk, index))
@@ -162,7 +165,7 @@ def collect_and_densify(
     """
     store, index = _collect_beside_index(spark, landing_dir, output, registry_path, boundaries_path)
     files.overwrite(store.listing(), f"{output}/snapshot_files.parquet")
-    run = write_labels(store.records(), index, output)
+    run = write_labels(placement.classify(store.records(), index), output)
     serving = run.peaks.select("fips", "utility_id").distinct()
     return files.store_table(labels.densify_by_polls(run.table, serving, store.read("polls")), f"{output}/dense_labels")
 

@@ -22,3 +22,6 @@ KEY_BUCKETS = 16
 
 # A batch of a continuous job reads at most this much of each landing folder.
 BATCH_MEGABYTES = 8192.0
+
+# What continuous collection stores in a day. A store is compacted after, and followed in steps of, so many loads.
+LOADS_PER_DAY = 24 * 60 // LOOP_MINUTES

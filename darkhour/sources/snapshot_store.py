@@ -1,38 +1,64 @@
-"""The append-only store that collection fills."""
+"""The store that collection fills: Parquet tables that grow by small loads and are packed by date."""
 
-from collections.abc import Iterable
+import json
+from collections.abc import Collection, Iterable, Mapping
+from dataclasses import dataclass, replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from darkhour.functions.times import snapshot_name
+from darkhour.concurrency import concurrently
+from darkhour.functions.times import snapshot_name, utc_date
 from darkhour.sources import files, schemas
 
+_RECORD = """
+    collector_id BIGINT, pass_at TIMESTAMP, utility_id STRING, observed_at TIMESTAMP, customers_out BIGINT,
+    latitude DOUBLE, longitude DOUBLE, area_name STRING, source_platform STRING, raw_id STRING
+"""
+RECORD_FIELDS = [field.split()[0] for field in _RECORD.split(",")]
+
+
+@dataclass(frozen=True)
+class Layout:
+    """Where the rows of a store lie at one moment. No file that it names is ever changed, so it stays readable."""
+
+    #: The last load that has been packed.
+    packed_through: int
+    #: By table and date, the number of the compaction that last wrote it.
+    packs: Mapping[str, Mapping[str, int]]
+    #: The loads that came since.
+    loose: Collection[int]
+
+    def with_packs_of(self, dates: Iterable[date | str]) -> "Layout":
+        """The layout without the packs of other dates."""
+        days = set(map(str, dates))
+        packs = {table: {day: own[day] for day in days & own.keys()} for table, own in self.packs.items()}
+        return replace(self, packs=packs)
+
 
 class SnapshotStore:
     """Parquet tables that grow together, one numbered load at a time.
 
     * ``records``: the normalized outage records.
-    * ``polls``: every poll's outcome, with the reason and the raw response of those that failed.
+    * ``polls``: every poll's outcome and the entry that it was read with, and the raw response if it failed.
     * ``unresolved``: county names that a feed used and that match no county.
-    * ``passes``: what each load adds to the counts of a pass, also of a pass without records.
+    * ``passes``: shares of the counts of each pass, also of a pass without records.
     * ``revised``: the polls that a load collected again. Readers no longer see their earlier rows.
+    * ``retracted``: the records that these polls had. Together with ``records`` they are the change feed.
 
-    A load is invisible until it is committed. After a stop, the next run takes the same number and
-    writes over what was left, so nothing is ever stored twice. One writer runs at a time. Loads are
-    indexed by the UTC dates of their polls, so a reader of some dates never lists the others.
+    A load is invisible until it is committed, and so is a pack. After a stop, the next run takes the same
+    number and writes over what was left, so nothing is ever stored twice. One collector and one compaction may
+    run at a time. A reader lists one folder per packed date and one per load since, and only those of its dates.
     """
 
     SCHEMAS = {
-        "records": """
-            collector_id BIGINT, pass_at TIMESTAMP, utility_id STRING, observed_at TIMESTAMP,
-            customers_out BIGINT, latitude DOUBLE, longitude DOUBLE, area_name STRING,
-            source_platform STRING, raw_id STRING, poll_id BIGINT, outline_centre STRUCT<x: DOUBLE, y: DOUBLE>
-        """,
+        "records": f"{_RECORD}, poll_id BIGINT, outline_centre STRUCT<x: DOUBLE, y: DOUBLE>",
         "polls": """
             poll_id BIGINT, collector_id BIGINT, pass_at TIMESTAMP, utility_id STRING,
-            observed_at TIMESTAMP, outcome STRING, reason STRING, raw_response STRING, n_responses BIGINT
+            observed_at TIMESTAMP, outcome STRING, reason STRING, raw_response STRING, n_responses BIGINT,
+            origin STRING, source_id BIGINT, entry_hash BIGINT
         """,
         "unresolved": schemas.UNRESOLVED_NAMES,
         "passes": """
@@ -40,62 +66,162 @@ class SnapshotStore:
             n_records BIGINT, customers_out BIGINT
         """,
         "revised": "poll_id BIGINT, earlier_load BIGINT",
+        "retracted": f"{_RECORD}, poll_id BIGINT, earlier_load BIGINT",
     }
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
         self.commits_path = f"{folder}/_commits"
+        self._packed = f"{folder}/packed"
 
     def last_load(self) -> int:
         """The number of the newest committed load, 0 for an empty store."""
         return files.last_commit(self.spark, self.folder)
 
-    def loads_of(self, dates: Iterable[date]) -> set[int]:
-        """The loads that hold polls made on the given UTC dates."""
-        return set(map(int, files.matching_names(self.spark, f"{self.folder}/_dates/dt={files.any_of(dates)}/*")))
-
-    def read(self, table: str, loads: Iterable[int] | None = None) -> DataFrame:
-        """A table as it stands, over all committed loads or over some."""
+    def layout(self, dates: Collection[date] | None = None) -> Layout:
+        """Where all rows now lie, or those of the polls made on some UTC dates."""
+        number = files.last_commit(self.spark, self._packed)
+        manifest = json.loads(files.commit_note(self.spark, self._packed, number)) if number else {}
+        through = manifest.get("packed_through", 0)
+        layout = Layout(through, manifest.get("packs", {}), range(through + 1, self.last_load() + 1))
+        if dates is None:
+            return layout
+        indexed = layout.loose and files.matching_names(self.spark, f"{self.folder}/_dates/dt={files.any_of(dates)}/*")
+        return replace(layout.with_packs_of(dates), loose={load for load in map(int, indexed) if load in layout.loose})
+
+    def read(self, table: str) -> DataFrame:
+        """A table as it stands."""
         if table != "passes":
-            return self.standing(table, loads).drop("load")
-        shares = self._loads(table, loads).drop("load")
+            return self.standing(table, self.layout()).drop("load")
+        shares = self.rows(table, self.layout()).drop("load")
         return shares.groupBy(*shares.columns[:2]).agg(*(F.try_sum(name).alias(name) for name in shares.columns[2:]))
 
-    def standing(self, table: str, loads: Iterable[int] | None = None) -> DataFrame:
-        """The rows of the polls' latest collection, with the ``load`` that they are in."""
-        rows = self._loads(table, loads)
-        revised = self._loads("revised", loads).selectExpr("poll_id", "earlier_load AS load")
+    def standing(self, table: str, layout: Layout) -> DataFrame:
+        """The rows of the polls' latest collection, with the ``load`` that brought them.
+
+        A load may hold several dates. Of a layout for some dates, only the rows of these are sure to be current.
+        """
+        rows = self.rows(table, layout)
+        revised = self.rows("revised", layout).selectExpr("poll_id", "earlier_load AS load")
         return rows.join(revised, ["poll_id", "load"], "anti").select(*rows.columns)
 
-    def records(self, loads: Iterable[int] | None = None) -> DataFrame:
+    def rows(self, table: str, layout: Layout) -> DataFrame:
+        """All that the files of a layout hold of a table, with the ``load`` that brought it."""
+        schema = f"{self.SCHEMAS[table]}, load BIGINT"
+        rows = files.empty_table(self.spark, schema)
+        for root, folders in self._folders(table, layout).items():
+            if folders:
+                reader = self.spark.read.schema(schema).option("basePath", root)
+                rows = rows.union(reader.parquet(*(f"{root}/{folder}" for folder in folders)).select(*rows.columns))
+        return rows
+
+    def records(self) -> DataFrame:
         """The records, without the columns that only revisions and area placement need."""
-        return self.read("records", loads).drop("poll_id", "outline_centre")
-
-    def snapshots(self, loads: Iterable[int] | None = None) -> DataFrame:
-        """The records in the form of snapshot rows, each pass counting as one file."""
-        return self.records(loads).withColumn("file_name", snapshot_name("pass_at")).drop("pass_at")
-
-    def listing(self, loads: Iterable[int] | None = None) -> DataFrame:
+        return self.read("records").select(*RECORD_FIELDS)
+
+    def changes(self, loads: Collection[int]) -> DataFrame:
+        """What some loads together did to the records: each with the ``copies`` gained or, if negative, lost.
+
+        A record that a revision left as it was is not listed. Compaction doesn't change the feed.
+        """
+        layout = self._layout_of(loads)
+
+        def counted(table: str, load: str, copies: int, within: Layout) -> DataFrame:
+            own = self.rows(table, within).where(F.col(load).isin(list(loads)))
+            return own.selectExpr(*RECORD_FIELDS, f"{copies}L AS copies")
+
+        # A pack has the records that were added and since retracted only among the retracted ones.
+        since_retracted = counted("retracted", "earlier_load", 1, replace(layout, loose=()))
+        added = counted("records", "load", 1, layout).union(since_retracted)
+        if not self.revises(loads):
+            return added
+        signed = added.union(counted("retracted", "load", -1, layout))
+        return signed.groupBy(*RECORD_FIELDS).agg(F.sum("copies").alias("copies")).where("copies != 0")
+
+    def revises(self, loads: Iterable[int]) -> bool:
+        """Whether any of some loads collected a poll again."""
+        return any(self._note(load)["revises"] for load in loads)
+
+    def snapshots(self, loads: Collection[int] | None = None) -> DataFrame:
+        """The records, or those that some loads gained, in the form of snapshot rows. A pass counts as one file."""
+        if loads is None:
+            records = self.records()
+        else:
+            records = self.changes(loads).withColumn("copies", F.expr("explode(array_repeat(1, INT(copies)))"))
+        return records.withColumn("file_name", snapshot_name("pass_at")).drop("pass_at", "copies")
+
+    def listing(self, loads: Collection[int] | None = None) -> DataFrame:
         """The passes in the form of a folder listing, those without records too. Each is dated by its stamp."""
-        passes = self.read("passes", loads).withColumn("file_name", snapshot_name("pass_at"))
-        return passes.selectExpr("collector_id", "file_name", "pass_at AS landed_at")
-
-    def _loads(self, table: str, loads: Iterable[int] | None) -> DataFrame:
-        schema, path = f"{self.SCHEMAS[table]}, load BIGINT", f"{self.folder}/{table}"
-        last = self.last_load()
-        folders = [path] if loads is None else [f"{path}/load={load}" for load in loads if load <= last]
-        if not last or not folders:
-            return files.empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).option("basePath", path).parquet(*folders).where(f"load <= {last}")
+        if loads is None:
+            passes = self.read("passes")
+        else:
+            polls = self.rows("polls", self._layout_of(loads)).where(F.col("load").isin(list(loads)))
+            passes = polls.select("collector_id", "pass_at").distinct()
+        named = passes.withColumn("file_name", snapshot_name("pass_at"))
+        return named.selectExpr("collector_id", "file_name", "pass_at AS landed_at")
 
     def write(self, table: str, load: int, rows: DataFrame) -> DataFrame:
         """Write one table's share of a load that isn't committed yet, and return it as written."""
-        columns = files.empty_table(self.spark, self.SCHEMAS[table]).columns
-        return files.store_table(rows.select(*columns), f"{self.folder}/{table}/load={load}")
+        return files.store_table(rows.select(*self._columns(table)), f"{self.folder}/{table}/load={load}")
 
-    def commit(self, load: int, dates: Iterable[date]) -> None:
+    def commit(self, load: int, dates: Collection[date], revises: bool) -> None:
         """Index a load under the dates of its polls and show it to readers, in all tables at once."""
         for day in dates:
             files.touch(self.spark, f"{self.folder}/_dates/dt={day}/{load}")
-        files.commit(self.spark, self.folder, load)
+        files.commit(self.spark, self.folder, load, json.dumps({"dates": sorted(map(str, dates)), "revises": revises}))
+
+    def pack(self, layout: Layout, dates: Iterable[date], contents: Mapping[str, DataFrame]) -> None:
+        """Replace a layout's loose loads and the packs of their dates by new contents, whose rows have a ``dt``."""
+        number, days = files.last_commit(self.spark, self._packed) + 1, set(map(str, dates))
+
+        def write(table: str) -> dict[str, int]:
+            path, columns = f"{self._packed}/{table}/pack={number}", [*self._columns(table), "load", "dt"]
+            # Rebalancing gives a quiet day one file and splits a storm day. Sorted ids let a revision skip row groups.
+            rows = contents[table].select(*columns).hint("rebalance", "dt")
+            files.overwrite(rows.sortWithinPartitions("dt", "pass_at" if table == "passes" else "poll_id"), path, "dt")
+            filled = [name.removeprefix("dt=") for name in files.matching_names(self.spark, f"{path}/dt=*")]
+            kept = {day: pack for day, pack in layout.packs.get(table, {}).items() if day not in days}
+            return kept | dict.fromkeys(filled, number)
+
+        packs = dict(zip(contents, concurrently(self.spark, *(partial(write, table) for table in contents))))
+        manifest = {"packed_through": max(layout.loose), "packs": packs}
+        files.commit(self.spark, self._packed, number, json.dumps(manifest))
+
+    def n_files(self, layout: Layout) -> int:
+        """How many data files a reader of all tables of a layout opens."""
+        return sum(len(self.rows(table, layout).inputFiles()) for table in self.SCHEMAS)
+
+    def superseded(self) -> list[str]:
+        """The folders that compaction has replaced. Only reads that began before it still need them."""
+        last_pack, layout, found = files.last_commit(self.spark, self._packed), self.layout(), []
+
+        def numbered(root: str, kind: str, last: int) -> list[str]:
+            names = files.matching_names(self.spark, f"{root}/{kind}=*")
+            return [name for name in names if int(name.partition("=")[2]) <= last]
+
+        for table in self.SCHEMAS:
+            loads, packs = f"{self.folder}/{table}", f"{self._packed}/{table}"
+            current = set(self._folders(table, layout)[packs])
+            found += [f"{loads}/{load}" for load in numbered(loads, "load", layout.packed_through)]
+            for pack in numbered(packs, "pack", last_pack):
+                days = {f"{pack}/{day}" for day in files.matching_names(self.spark, f"{packs}/{pack}/dt=*")}
+                found += [f"{packs}/{day}" for day in days - current]
+        return sorted(found)
+
+    def _folders(self, table: str, layout: Layout) -> dict[str, list[str]]:
+        return {
+            f"{self.folder}/{table}": [f"load={load}" for load in layout.loose],
+            f"{self._packed}/{table}": [f"pack={pack}/dt={day}" for day, pack in layout.packs.get(table, {}).items()],
+        }
+
+    def _layout_of(self, loads: Collection[int]) -> Layout:
+        layout = self.layout()
+        dates = (day for load in loads if load <= layout.packed_through for day in self._note(load)["dates"])
+        return replace(layout.with_packs_of(dates), loose=[load for load in loads if load in layout.loose])
+
+    def _note(self, load: int) -> dict:
+        return json.loads(files.commit_note(self.spark, self.folder, load))
+
+    def _columns(self, table: str) -> list[str]:
+        return files.empty_table(self.spark, self.SCHEMAS[table]).columns

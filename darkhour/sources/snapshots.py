@@ -73,6 +73,14 @@ def snapshot_data_files(spark: SparkSession, path: str) -> DataFrame:
     return reader.load(path).selectExpr("path", "modificationTime AS modified_at")
 
 
+def revises_records(spark: SparkSession, path: str, data_files: DataFrame) -> bool:
+    """Whether some of the ``snapshot_data_files`` at a path replace earlier records, as only a store's loads can."""
+    store = SnapshotStore(spark, path)
+    if not store.last_load():
+        return False
+    return store.revises(int(PurePosixPath(row.path).name) for row in data_files.toLocalIterator())
+
+
 def with_origin(snapshot_files: DataFrame, collector_id: int = 0) -> DataFrame:
     """Fill in collector and file name, which the rows of a snapshot file don't carry."""
     return snapshot_files.withColumns(

@@ -27,6 +27,18 @@ class StateTable(Partitioned):
         paths = (f"{self.path}/slot={slots[value]}/{self.partition}={value}" for value in wanted)
         return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths).drop("slot")
 
+    def partitions(self) -> list[str]:
+        """The values of the partitions that exist, as text."""
+        return list(self._last_commit()["slots"])
+
+    def last_step(self) -> str | None:
+        """The step of the last merge, as text."""
+        return self._last_commit()["step"]
+
+    def finish(self, derive: Callable[[DataFrame], None]) -> None:
+        """Derive from the last merge if its run stopped before that."""
+        self._derive_once(self._last_commit(), derive)
+
     def merge(
         self,
         step: int | str,

@@ -1,7 +1,10 @@
 """The tables of a data folder as the feeds of a continuous job, with where and how often that job runs."""
 
+import logging
 import math
 from collections.abc import Callable
+from functools import cached_property
+from time import sleep
 
 from pyspark.sql import SparkSession
 
@@ -15,6 +18,8 @@ from darkhour.sources.tables import Tables
 from darkhour.streaming import runner
 from darkhour.streaming.runner import Feed
 
+log = logging.getLogger(__name__)
+
 TRIAL_BATCHES = 3
 
 
@@ -33,7 +38,18 @@ class Arrivals(Tables):
         self._is_trial = not output
         self._every_minutes = LOOP_MINUTES if loop else None
         self._batch_megabytes = batch_megabytes
-        self._store = SnapshotStore(spark, self.path("outage_records"))
+
+    @cached_property
+    def store(self) -> SnapshotStore | None:
+        """The store in which the snapshots lie, or None if they are plain files.
+
+        A stream can't change its source, so a loop that starts before the first snapshot waits to see which it is.
+        """
+        store = SnapshotStore(self.spark, self.path("outage_records"))
+        while self._every_minutes and not (store.last_load() or files.holds_data(self.spark, store.folder)):
+            log.info("Waiting for the first snapshot in %s.", store.folder)
+            sleep(60)
+        return store if store.last_load() else None
 
     def run(self, handle: Callable[..., None], *feeds: Feed) -> None:
         """Give each batch of the feeds to the handler."""
@@ -59,8 +75,8 @@ class Arrivals(Tables):
     def snapshot_feed(self) -> Feed:
         """The snapshot rows of a table, of a collector's own folder, or of the store that collection fills."""
         path = self.path("outage_records")
-        if self._store.last_load():
-            return runner.follow_store(self._store, self._store.snapshots)
+        if self.store:
+            return runner.follow_store(self.store, self.store.snapshots)
         if is_snapshot_folder(self.spark, path) or not files.holds_data(self.spark, path):
             spark, folder = accepting_untyped_columns(self.spark), files.require(self.spark, path, "snapshot folder")
             stream = runner.read_stream(spark, folder, schemas.OUTAGE_RECORDS, self._batch_megabytes, SNAPSHOT_GLOB)
@@ -69,6 +85,7 @@ class Arrivals(Tables):
 
     def listing_feed(self) -> Feed:
         """The listed snapshot files, or the passes of the store that collection fills."""
-        if self._store.last_load():
-            return runner.follow_store(self._store, self._store.listing)
+        store = SnapshotStore(self.spark, self.path("outage_records"))
+        if store.last_load() or not files.exists(self.spark, self.path("snapshot_files")) and self.store:
+            return runner.follow_store(store, store.listing)
         return self.feed("snapshot_files", schemas.SNAPSHOT_FILES)

@@ -41,7 +41,7 @@ class LiveCrosscheck:
         files.overwrite(crosscheck.with_agreement(totals).drop("sum_scraped", "sum_reference"), self.figures_path)
 
     def _merge_snapshots(self, snapshots: DataFrame, batch_id: int) -> list:
-        placed = placement.place(readable_records(snapshots), self.index)
+        placed = placement.place(readable_records(snapshots, strict=False), self.index)
         return self.scraped.merge(batch_id, labels.utility_peaks(labels.with_time_block(placed)))
 
     def _merge_release(self, release: DataFrame, batch_id: int) -> list:

@@ -66,7 +66,7 @@ class LiveLabels:
 
     def __call__(self, snapshots: DataFrame, batch_id: int) -> None:
         """Merge a batch of raw snapshot rows, and store how many of them were left out and why."""
-        peaks, counts = labels.counted_peaks(placement.classify(with_typed_time(snapshots), self.index))
+        peaks, counts = labels.counted_peaks(placement.classify(with_typed_time(snapshots, strict=False), self.index))
         self.table.merge(batch_id, peaks)
         log.info("Batch %d: %s", batch_id, counts)
         columns = ", ".join(f"{value}L AS {name}" for name, value in asdict(counts).items())

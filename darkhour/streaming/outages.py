@@ -27,7 +27,7 @@ class LiveOutages:
 
     def __call__(self, snapshots: DataFrame, batch_id: int) -> None:
         """Merge a batch of raw snapshot rows, which may start, extend or join outages."""
-        sightings = readable_records(identified(snapshots)).selectExpr(
+        sightings = readable_records(identified(snapshots), strict=True).selectExpr(
             *OUTAGE_KEY, "observed_at AS first_at", "observed_at AS last_at", "customers_out AS peak_customers"
         )
         spans, dates = self.table.touched_by(_merge(sightings))

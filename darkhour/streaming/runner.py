@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from darkhour.session import configure
-from darkhour.settings import BATCH_MEGABYTES
+from darkhour.settings import BATCH_MEGABYTES, LOADS_PER_DAY
 from darkhour.sources import files
 from darkhour.sources.snapshot_store import SnapshotStore
 
@@ -41,11 +41,15 @@ def read_stream(
     return stream.select(*files.empty_table(spark, schema).columns)
 
 
-def follow_store(store: SnapshotStore, read_loads: Callable[[list[int]], DataFrame], loads_per_batch: int = 96) -> Feed:
-    """What each load adds to a snapshot store. The stream is of its commit markers, so no load is seen in part."""
-    markers = store.spark.readStream.option("maxFilesPerTrigger", loads_per_batch).text(store.commits_path)
-    loads = markers.selectExpr("BIGINT(_metadata.file_name) AS load")
-    return Feed(loads, lambda batch: read_loads([row.load for row in batch.collect()]))
+def committed_loads(store: SnapshotStore) -> DataFrame:
+    """The numbers of a store's loads as a stream. It reads their commit markers, so no load is seen in part."""
+    markers = store.spark.readStream.option("maxFilesPerTrigger", LOADS_PER_DAY).text(store.commits_path)
+    return markers.selectExpr("BIGINT(_metadata.file_name) AS load")
+
+
+def follow_store(store: SnapshotStore, read_loads: Callable[[list[int]], DataFrame]) -> Feed:
+    """What each load adds to a snapshot store."""
+    return Feed(committed_loads(store), lambda batch: read_loads([row.load for row in batch.collect()]))
 
 
 def has_started(spark: SparkSession, folder: str) -> bool:

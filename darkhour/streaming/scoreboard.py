@@ -9,7 +9,7 @@ from darkhour.concurrency import concurrently
 from darkhour.functions.times import block_start, utc_date
 from darkhour.operators import cadence, forecast, labels, placement
 from darkhour.operators.labels import LABEL_KEY
-from darkhour.operators.records import readable_records
+from darkhour.operators.records import readable_records, with_watchers_only
 from darkhour.operators.spatial import CountyIndex
 from darkhour.sources import files, schemas
 from darkhour.sources.partitioned_table import PartitionedTable
@@ -18,7 +18,10 @@ from darkhour.sources.state_table import StateTable
 from darkhour.streaming.labels import LabelTable, dated
 
 _COUNTS = "fips STRING, n_hits BIGINT, n_misses BIGINT, n_false_alarms BIGINT, n_quiet BIGINT"
-_COUNTIES = "fips STRING, first_hour TIMESTAMP, last_hour TIMESTAMP, watchers ARRAY<BIGINT>, stale ARRAY<DATE>"
+_COUNTIES = """
+    fips STRING, first_hour TIMESTAMP, last_hour TIMESTAMP, watchers ARRAY<BIGINT>,
+    stale_spans ARRAY<STRUCT<since: DATE, until: DATE>>
+"""
 
 
 class LiveScoreboard:
@@ -46,7 +49,7 @@ class LiveScoreboard:
             lambda: self._merge_snapshots(snapshots, batch_id),
             lambda: self._merge_passes(listing, batch_id),
         )
-        self.tallies.replace(self._tally(set().union(*affected)))
+        self.tallies.replace(self._tally(set(self._stale_dates()).union(*affected)))
         sums = (F.sum(name).alias(name) for name in forecast.TALLIES)
         board = forecast.with_scores(self.tallies.read().groupBy("fips").agg(*sums))
         files.overwrite(board.select("fips", *forecast.OUTCOMES, "success_index", "n_unscored"), self.path)
@@ -63,17 +66,24 @@ class LiveScoreboard:
         return dates
 
     def _merge_snapshots(self, snapshots: DataFrame, batch_id: int) -> list[date]:
-        peaks = checkpointed(labels.collector_peaks(placement.place(readable_records(snapshots), self.index)))
+        readable = readable_records(with_watchers_only(snapshots), strict=False)
+        peaks = checkpointed(labels.collector_peaks(placement.place(readable, self.index)))
         dates, _ = concurrently(
             self.spark,
             lambda: self.scraped.merge(batch_id, peaks.drop("collector_id")),
             lambda: self.counties.merge(batch_id, lambda: self._widened_counties(peaks)),
         )
-        stale = self.counties.read().select(F.explode("stale").alias("dt")).agg(F.collect_set("dt")).first()[0]
-        return dates + stale
+        return dates
+
+    def _stale_dates(self) -> list[date]:
+        """The dates that have forecasts and lie in a stale span. One stray record can make a span decades long."""
+        forecast_dates = F.lit(self.forecasts.partitions()).cast("array<date>")
+        spans = self.counties.read().select(F.inline("stale_spans")).distinct()
+        within = F.filter(forecast_dates, lambda day: day.between(F.col("since"), F.col("until")))
+        return spans.select(F.explode(within).alias("dt")).agg(F.collect_set("dt")).first()[0]
 
     def _widened_counties(self, peaks: DataFrame) -> DataFrame:
-        """Each county's period and watchers after some peaks, with the dates that this makes ``stale``."""
+        """Each county's period and watchers after some peaks, with the spans of dates that this makes stale."""
         seen = peaks.groupBy("fips").agg(
             F.min("time_block").alias("since"),
             F.max("time_block").alias("until"),
@@ -83,12 +93,13 @@ class LiveScoreboard:
         watchers = F.array_union(F.coalesce("watchers", F.array()), F.coalesce("seen_by", F.array()))
 
         def dates(start: Column, end: Column) -> Column:
-            return F.when(start < end, F.sequence(utc_date(start), utc_date(end))).otherwise(F.array())
+            span = F.struct(utc_date(start).alias("since"), utc_date(end).alias("until"))
+            return F.when(start < end, F.array(span)).otherwise(F.array())
 
         added = F.concat(dates(first, F.col("first_hour")), dates(F.col("last_hour"), last))
         stale = F.when(F.size(watchers) == F.size("watchers"), added).otherwise(dates(first, last))
         widened = self.counties.read().join(seen, "fips", "full").select("fips", first, last, watchers, stale, F.lit(0))
-        return widened.toDF("fips", "first_hour", "last_hour", "watchers", "stale", "bucket")
+        return widened.toDF("fips", "first_hour", "last_hour", "watchers", "stale_spans", "bucket")
 
     def _tally(self, dates: set[date]) -> DataFrame:
         watched = (

@@ -25,7 +25,8 @@ class StatusBoard:
         """Merge a batch of raw snapshot rows. Rows of the visit on the board add to it; older visits are ignored."""
         sums = [F.try_sum(name).alias(name) for name in ("n_records", "customers_out")]
         # The rows of a visit share their time, so it is parsed once per visit.
-        visits = readable_records(snapshots.withColumn("n_records", F.lit(1)).groupBy(*VISIT_KEY).agg(*sums))
+        as_written = snapshots.withColumn("n_records", F.lit(1)).groupBy(*VISIT_KEY).agg(*sums)
+        visits = readable_records(as_written, strict=True)
         visits, buckets = self.table.touched_by(visits.withColumn("bucket", self.bucket))
 
         def merged() -> DataFrame:

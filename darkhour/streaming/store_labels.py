@@ -1,59 +1,114 @@
-"""Labels that follow a snapshot store in which polls get revised, so that a label can also shrink or vanish."""
-
-import uuid
-from functools import partial
+"""Labels that follow the change feed of a snapshot store, so that a label can also shrink or vanish."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from darkhour.concurrency import concurrently
-from darkhour.functions.times import utc_date
 from darkhour.operators import labels, placement
+from darkhour.operators.labels import LABEL_KEY, PEAK_KEY
 from darkhour.operators.spatial import CountyIndex
-from darkhour.sources import schemas
+from darkhour.settings import LOADS_PER_DAY
+from darkhour.sources import files, schemas
 from darkhour.sources.partitioned_table import PartitionedTable
-from darkhour.sources.scratch import checkpointed
+from darkhour.sources.scratch import checkpointed_with
 from darkhour.sources.snapshot_store import SnapshotStore
+from darkhour.sources.state_table import StateTable
 from darkhour.streaming.labels import dated
 
+_SIZE_KEY = [*PEAK_KEY, "unplaced_as", "customers_out"]
+_COUNTERS = ("n_records", "n_added", "n_retracted")
+_SIZES = """
+    fips STRING, time_block TIMESTAMP, utility_id STRING, unplaced_as STRING, customers_out BIGINT,
+    n_records BIGINT, n_added BIGINT, n_retracted BIGINT
+"""
+_CHANGES = """
+    fips STRING, time_block TIMESTAMP, n_added BIGINT, n_retracted BIGINT, customers_out BIGINT, outage_flag INT,
+    previous_customers_out BIGINT, previous_flag INT
+"""
+
 
 class StoreLabels:
-    """The tables ``labels_by_date`` and ``unplaced``, the latter counting each hour's records without a county."""
+    """The tables ``labels_by_date``, ``label_changes`` and ``unplaced``, which counts the records without a county.
+
+    A peak can't be taken back, so ``sizes`` keeps how many records of each size a utility has in a county-hour.
+    The feed alone then tells the next largest, and the store's history is never read again. A retracted record
+    must be placed as it was when it was added, so new boundaries need a new folder.
+    """
 
     def __init__(self, store: SnapshotStore, folder: str, index: CountyIndex):
-        self.store = store
-        self.index = index
-        self.labels = PartitionedTable(store.spark, f"{folder}/labels_by_date", f"{schemas.LABELS}, n_records BIGINT")
+        self.store, self.index, spark = store, index, store.spark
+        self.sizes = StateTable(spark, f"{folder}/sizes", _SIZES)
+        self.labels = PartitionedTable(spark, f"{folder}/labels_by_date", f"{schemas.LABELS}, n_records BIGINT")
+        self.changes = PartitionedTable(spark, f"{folder}/label_changes", _CHANGES, "load BIGINT")
         self.unplaced = PartitionedTable(
-            store.spark, f"{folder}/unplaced", "time_block TIMESTAMP, placed_by STRING, n_records BIGINT"
+            spark, f"{folder}/unplaced", "time_block TIMESTAMP, placed_by STRING, n_records BIGINT"
         )
 
-    def update(self, polls: DataFrame) -> None:
-        """Label the hours of some polls afresh from the store. Doing so again changes nothing."""
-        hour = F.unix_seconds("time_block")
-        hours, dates = labels.with_time_block(polls).agg(*map(F.collect_set, [hour, utc_date("time_block")])).first()
-        if not hours:
-            return
-        records = labels.with_time_block(self.store.records(self.store.loads_of(dates))).where(hour.isin(hours))
-        classified = placement.classify(records, self.index)
-        peaks = checkpointed(labels.utility_peaks(classified, F.count("*").alias("n_records"), apart_by=["placed_by"]))
-        counted = F.sum("n_records").alias("n_records")
-
-        def replace_hours(table: PartitionedTable, rows: DataFrame) -> None:
-            table.merge(
-                uuid.uuid4().hex,
-                lambda: table.read(dates).where(~hour.isin(hours)).unionByName(dated(rows)),
-                derive=partial(table.clear_vacated, dates),
-            )
-
-        relabelled = labels.labels_from_peaks(labels.utility_peaks(peaks.where("fips IS NOT NULL"), counted), counted)
-        unplaced = peaks.where("fips IS NULL").groupBy("time_block", "placed_by").agg(counted)
-        concurrently(
-            self.store.spark,
-            lambda: replace_hours(self.labels, relabelled),
-            lambda: replace_hours(self.unplaced, unplaced),
-        )
+    def catch_up(self, loads_per_step: int = LOADS_PER_DAY) -> int:
+        """Apply the loads that came since the last call, each exactly once, and return the number of the last.
+
+        A step rewrites only dates whose records changed, and files its ``label_changes`` under its last load.
+        """
+        self.sizes.finish(self._publish)
+        last = self.store.last_load()
+        for first in range(self._applied() + 1, last + 1, loads_per_step):
+            self._apply(range(first, min(first + loads_per_step, last + 1)))
+        return last
 
     def read(self) -> DataFrame:
         """The current labels, each with the number of its records."""
         return self.labels.read().drop("dt")
+
+    def _applied(self) -> int:
+        return int(self.sizes.last_step() or 0)
+
+    def _apply(self, loads: range) -> None:
+        feed = labels.with_time_block(placement.classify(self.store.changes(loads), self.index)).selectExpr(
+            "*",
+            "IF(fips IS NULL, placed_by, NULL) AS unplaced_as",
+            "copies AS n_records",
+            "greatest(copies, 0) AS n_added",
+            "greatest(-copies, 0) AS n_retracted",
+        )
+        change, dates = self.sizes.touched_by(_added_up(feed))
+
+        def merged() -> DataFrame:
+            # A size stays for one step after its last record has gone, so that the previous label can be told.
+            standing = self.sizes.read(dates).where("n_records > 0")
+            return _added_up(change.unionByName(standing.withColumns(dict.fromkeys(_COUNTERS[1:], F.lit(0)))))
+
+        self.sizes.merge(loads[-1], merged, derive=self._publish)
+
+    def _publish(self, sizes: DataFrame) -> None:
+        """All three tables follow from the committed sizes alone, so this can be repeated after any stop."""
+        sums = [F.sum(name).alias(name) for name in _COUNTERS]
+        peaks = sizes.groupBy(*PEAK_KEY, "unplaced_as", "dt").agg(
+            F.expr("max(IF(n_records > 0, customers_out, NULL)) AS peak"),
+            F.expr("max(IF(n_records - n_added + n_retracted > 0, customers_out, NULL)) AS previous_peak"),
+            *sums,
+        )
+        previous, previous_flag = labels.label_of("previous_peak")
+        hours = peaks.groupBy(*LABEL_KEY, "unplaced_as", "dt").agg(
+            *labels.label_of("peak"),
+            previous.alias("previous_customers_out"),
+            previous_flag.alias("previous_flag"),
+            *sums,
+        )
+        hours, seen = checkpointed_with(hours.withColumnRenamed("unplaced_as", "placed_by"), dates="collect_set(dt)")
+        hours = hours.withColumn("load", F.lit(self._applied()))
+
+        def replace(table: PartitionedTable, condition: str, partitions: list) -> None:
+            rows = hours.where(condition).select(*files.empty_table(table.spark, table.schema).columns)
+            table.replace(rows)
+            table.clear_vacated(set(map(str, partitions)) & set(table.partitions()), rows)
+
+        concurrently(
+            self.store.spark,
+            lambda: replace(self.labels, "fips IS NOT NULL AND n_records > 0", seen["dates"]),
+            lambda: replace(self.unplaced, "fips IS NULL AND n_records > 0", seen["dates"]),
+            lambda: replace(self.changes, "fips IS NOT NULL AND n_added + n_retracted > 0", []),
+        )
+
+
+def _added_up(sizes: DataFrame) -> DataFrame:
+    return dated(sizes.groupBy(*_SIZE_KEY).agg(*(F.sum(name).alias(name) for name in _COUNTERS)))
