@@ -6,6 +6,7 @@ makes a trial run over the stored tables in a new folder. The jobs that read sna
 follow a snapshot store, so they can run behind ``stream_collect``.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from darkhour.operators.intake import PollSet
 from darkhour.operators.platforms import PLATFORMS
 from darkhour.operators.spatial import CountyIndex
 from darkhour.plans.collection import collect_polls
-from darkhour.settings import BATCH_MEGABYTES, KEY_BUCKETS
+from darkhour.settings import BATCH_MEGABYTES, GAP_TOLERANCE, KEY_BUCKETS, PASS_INTERVAL_MINUTES
 from darkhour.sources import schemas
 from darkhour.sources.scratch import checkpointed
 from darkhour.sources.snapshot_store import SnapshotStore
@@ -28,6 +29,19 @@ from darkhour.streaming.registry_history import RegistryHistory
 from darkhour.streaming.scoreboard import LiveScoreboard
 from darkhour.streaming.status_board import StatusBoard
 from darkhour.streaming.store_labels import StoreLabels
+from darkhour.streaming.watchdog import Watchdog
+
+
+def _collect_arrivals(arrivals: Arrivals, store: SnapshotStore, batches: Sequence[DataFrame]) -> None:
+    """Whatever arrives, a poll or a response, has its poll collected with all that has landed of it."""
+    touched = PollSet(reduce(DataFrame.union, (rows.select("poll_id") for rows in batches)).distinct())
+    polls = checkpointed(touched.select_from(arrivals.polls()))
+    collect_polls(polls, arrivals, arrivals.registry(), arrivals.counties(), store)
+
+
+def _landing_feeds(arrivals: Arrivals) -> list[runner.Feed]:
+    responses = [arrivals.response_feed(*platform.response_table) for platform in PLATFORMS if platform.response_table]
+    return [arrivals.feed("polls", schemas.POLLS), *responses]
 
 
 def stream_collect(
@@ -39,15 +53,11 @@ def stream_collect(
 ) -> DataFrame:
     """The records of the snapshot store that continuous collection fills.
 
-    Each batch of polls sees the responses and the registry of its time.
+    Each batch sees the registry of its time. A late or retried response has its poll revised.
     """
     arrivals = Arrivals(spark, data_dir, output, loop, batch_megabytes)
     store = SnapshotStore(spark, arrivals.output)
-
-    def collect_batch(polls: DataFrame, _: int) -> None:
-        collect_polls(polls, arrivals, arrivals.registry(), arrivals.counties(), store)
-
-    arrivals.run(collect_batch, arrivals.feed("polls", schemas.POLLS))
+    arrivals.run(lambda *batch: _collect_arrivals(arrivals, store, batch[:-1]), *_landing_feeds(arrivals))
     return store.records()
 
 
@@ -60,21 +70,17 @@ def stream_payloads_to_labels(
 ) -> DataFrame:
     """Live labels straight from the landed responses, revised when a response lands late or is retried.
 
-    Whatever arrives, a poll or a response, has its poll collected with all that has landed of it. The
-    store in ``snapshots`` takes that as a revision if the poll has gained responses, and its hour is relabelled.
+    Each batch is collected into the store in ``snapshots``, and the labels then follow its change feed.
     """
     arrivals = Arrivals(spark, data_dir, output, loop, batch_megabytes)
     store = SnapshotStore(spark, f"{arrivals.output}/snapshots")
     table = StoreLabels(store, arrivals.output, CountyIndex(arrivals.counties()))
 
     def revise(*batch: DataFrame | int) -> None:
-        touched = PollSet(reduce(DataFrame.union, (rows.select("poll_id") for rows in batch[:-1])).distinct())
-        polls = checkpointed(touched.select_from(arrivals.polls()))
-        collect_polls(polls, arrivals, arrivals.registry(), arrivals.counties(), store, revise_all=True)
-        table.update(polls)
+        _collect_arrivals(arrivals, store, batch[:-1])
+        table.catch_up()
 
-    responses = [arrivals.response_feed(*platform.response_table) for platform in PLATFORMS if platform.response_table]
-    arrivals.run(revise, arrivals.feed("polls", schemas.POLLS), *responses)
+    arrivals.run(revise, *_landing_feeds(arrivals))
     return table.read()
 
 
@@ -85,8 +91,12 @@ def stream_county_hour(
     loop: bool = False,
     batch_megabytes: float = BATCH_MEGABYTES,
 ) -> DataFrame:
-    """The live label table, in which late records have corrected their hours."""
+    """The live label table, in which late records and a store's revisions have corrected their hours."""
     arrivals = Arrivals(spark, data_dir, output, loop, batch_megabytes)
+    if arrivals.store:
+        follower = StoreLabels(arrivals.store, arrivals.output, CountyIndex(arrivals.counties()))
+        arrivals.run(lambda *_: follower.catch_up(), runner.Feed(runner.committed_loads(arrivals.store)))
+        return follower.read().drop("n_records")
     table = LiveLabels(spark, arrivals.output, CountyIndex(arrivals.counties()))
     arrivals.run(table, arrivals.snapshot_feed())
     return table.read()
@@ -150,6 +160,23 @@ def stream_gap_alerts(
     return table.read()
 
 
+def stream_collector_watchdog(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    loop: bool = False,
+    batch_megabytes: float = BATCH_MEGABYTES,
+    interval_minutes: int = PASS_INTERVAL_MINUTES,
+    tolerance: float = GAP_TOLERANCE,
+    n_buckets: int = KEY_BUCKETS,
+) -> DataFrame:
+    """Every alert for a collector that fell silent, raised when its deadline passed, and what became of it."""
+    arrivals = Arrivals(spark, data_dir, output, loop, batch_megabytes)
+    table = Watchdog(spark, arrivals.output, interval_minutes, tolerance, n_buckets)
+    arrivals.run(table, arrivals.listing_feed())
+    return table.read()
+
+
 def stream_utility_status(
     spark: SparkSession,
     data_dir: str,
