@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from darkhour.functions import payloads
 from darkhour.functions.geometry import ring_mass
+from darkhour.operators.overlay import county_shares
 from darkhour.operators.rows import with_costly_column
 from darkhour.operators.spatial import CountyIndex
 
@@ -55,19 +56,32 @@ def _holds(comparison: Column) -> Column:
     return F.coalesce(F.contains(operator, found), F.lit(False))
 
 
+def with_outline(features: DataFrame) -> DataFrame:
+    """Add ``outline``, the feature's ``rings`` as lists of (x, y); null if any ring is malformed."""
+    outline = F.transform("rings", lambda ring: F.transform(payloads.as_list(ring), _vertex))
+    well_formed = "forall(outline, ring -> forall(ring, vertex -> abs(vertex.x) + abs(vertex.y) < DOUBLE('inf')))"
+    parsed = with_costly_column(features, "outline", outline)
+    return with_costly_column(parsed, "outline", F.expr(f"IF({well_formed}, outline, NULL)"))
+
+
 def with_area_centre(features: DataFrame) -> DataFrame:
     """Add ``outline_centre``, the centre of mass of a feature's largest ring; null if any ring is malformed."""
-    outline = F.transform("rings", lambda ring: F.transform(payloads.as_list(ring), _vertex))
-    well_formed = F.expr("forall(outline, ring -> forall(ring, vertex -> vertex.x + vertex.y IS NOT NULL))")
     largest = f"get(filter(masses, ring -> ring.area > array_max(masses.area) * (1 - {_AREA_TOLERANCE})), 0)"
-    outlined = with_costly_column(features, "outline", outline)
     return (
-        with_costly_column(outlined, "masses", F.when(well_formed, F.transform("outline", ring_mass)))
+        with_costly_column(with_outline(features), "masses", F.transform("outline", ring_mass))
         .withColumn("outline_centre", F.expr(largest).dropFields("area"))
         .drop("outline", "masses")
     )
 
 
+def divide_areas(features: DataFrame, index: CountyIndex) -> DataFrame:
+    """Each area feature once per county that it overlaps, with that share of its customers, or else with a reason."""
+    key = ["poll_id", "page_offset", "feature_no"]
+    areas = with_outline(features.where("size(rings) > 0"))
+    shares = county_shares(areas.select(*key, "utility_id", "observed_at", "customers_out", "outline"), key, index)
+    return shares.withColumn("customers_allotted", F.expr("customers_out * share"))
+
+
 def place_areas(features: DataFrame, index: CountyIndex) -> DataFrame:
     """Each area feature with the centre of mass of its largest ring, and the county around that point."""
     key = ["poll_id", "page_offset", "feature_no", "customers_out"]
