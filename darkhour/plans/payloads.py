@@ -4,19 +4,25 @@ import logging
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from darkhour.operators import config_inference, county_names, features, registry
 from darkhour.operators.collection import dispatch
 from darkhour.operators.platforms import CountyFeed, FeatureLayer, Platform, TiledMap, county_feed, tiled_map
 from darkhour.operators.platforms.base import RECORD_COLUMNS
+from darkhour.operators.platforms.feature_layer import AttributedLayer
+from darkhour.operators.source_filters import REJECTED, with_verdict
 from darkhour.plans.inputs import Inputs
 from darkhour.sources import files
-from darkhour.sources.scratch import measured, run_folder
+from darkhour.sources.scratch import measured, run_folder, written
 
 log = logging.getLogger(__name__)
 
 Reader = TypeVar("Reader", bound=Platform)
 
+# Leaves out planned, restored and unattended outages, but keeps those by weather that have no crew count yet.
+TRIAL_FILTER = "NOT (STATUS IN ('Planned','Restored') OR CREWS < 1) OR CAUSE LIKE 'w%' AND CREWS IS NULL"
+
 
 def _reader(inputs: Inputs, platform: type[Reader]) -> Reader:
     return platform(dispatch(inputs.polls(), inputs.registry()), inputs.responses)
@@ -74,6 +80,42 @@ def polygon_feature_placement(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.place_areas(_reader(inputs, FeatureLayer).records(), inputs.index)
 
 
+def source_filter_verdicts(
+    spark: SparkSession, data_dir: str, trial_filter: str = TRIAL_FILTER, output: str | None = None
+) -> DataFrame:
+    """What its layer's filter and a trial filter say of each landed feature: true, false, unknown or rejected.
+
+    Writes the ``records`` that meet their layer's filter, and the ``rejected_filters`` with their utilities.
+    """
+    folder = output or run_folder(spark, "filtered")
+    records = written(_reader(Inputs(spark, data_dir), AttributedLayer).records().drop("response_id", "rings"))
+    judged = written(with_verdict(records, F.col("row_filter"), "verdict"))
+    files.overwrite(judged.where("verdict = 'true'").drop("row_filter", "attributes", "verdict"), f"{folder}/records")
+    rejected = judged.where(F.col("verdict") == REJECTED).select("utility_id", "row_filter").distinct()
+    rejected, found = measured(rejected, n_utilities="count(*)")
+    files.overwrite(rejected, f"{folder}/rejected_filters")
+    log.info("The filters of %d utilities are rejected; see %s/rejected_filters.", found.get["n_utilities"], folder)
+    return with_verdict(judged, F.lit(trial_filter), "trial_verdict").select(
+        "poll_id", "page_offset", "feature_no", "utility_id", "customers_out", "verdict", "trial_verdict"
+    )
+
+
+def area_overlay_shares(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each outage that is reported as an area, divided among the counties that it overlaps by the area in each.
+
+    The areas that get no county are written to ``unplaced`` with the reason.
+    """
+    inputs, report = Inputs(spark, data_dir), f"{output or run_folder(spark, 'overlay')}/unplaced"
+    divided = written(features.divide_areas(_reader(inputs, FeatureLayer).records(), inputs.index))
+    unplaced = divided.where("fips IS NULL").drop("fips", "share", "customers_allotted")
+    unplaced, lost = measured(unplaced, n_areas="count(*)")
+    files.overwrite(unplaced, report)
+    log.info("%d area features get no county; see %s.", lost.get["n_areas"], report)
+    return divided.where("fips IS NOT NULL").select(
+        "poll_id", "page_offset", "feature_no", "fips", "utility_id", "observed_at", "share", "customers_allotted"
+    )
+
+
 def county_feed_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outage records of county feeds. Unusable feeds are quarantined and unresolved names reported."""
     inputs = Inputs(spark, data_dir)
