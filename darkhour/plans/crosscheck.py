@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from darkhour.errors import InputError
-from darkhour.operators import crosscheck, labels
+from darkhour.operators import bootstrap, crosscheck, labels, placement, records
 from darkhour.plans.inputs import Inputs
 from darkhour.settings import OUTAGE_THRESHOLD
 from darkhour.sources import files
@@ -73,6 +73,13 @@ def crosscheck_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
     return crosscheck.county_agreement(Inputs(spark, data_dir).pairs())
 
 
+def crosscheck_confidence_intervals(
+    spark: SparkSession, data_dir: str, level: float = bootstrap.LEVEL, resamples: int = bootstrap.RESAMPLES
+) -> DataFrame:
+    """Coverage ratio and flag agreement with intervals from resampling whole days, per county and overall."""
+    return bootstrap.agreement_intervals(Inputs(spark, data_dir).pairs(), level, resamples)
+
+
 def verification_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels fit for verifying forecasts: those of counties where the scrape tracks the reference series."""
     inputs = Inputs(spark, data_dir)
@@ -99,7 +106,9 @@ def crosscheck_clock_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 def crosscheck_label_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How agreement depends on the aggregation rule and on the threshold applied to scraped counts."""
     inputs = Inputs(spark, data_dir)
-    return crosscheck.compare_definitions(labels.labels_by_definition(inputs.placed()), inputs.clean_series())
+    readable = records.readable_records(records.with_time_form(inputs.snapshots()), strict=False)
+    counts = labels.labels_by_definition(placement.place(readable, inputs.index), summable="canonical")
+    return crosscheck.compare_definitions(counts, inputs.clean_series())
 
 
 def approx_spearman_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
