@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from darkhour.functions.times import utc_date
-from darkhour.operators import collectors, quality, records, sketches
+from darkhour.operators import collectors, quality, records, sightings, sketches
 from darkhour.plans.inputs import Inputs
 from darkhour.sources import files, schemas
 from darkhour.sources.scratch import measured, run_folder
-from darkhour.sources.snapshots import read_snapshots, snapshot_data_files
+from darkhour.sources.snapshots import read_snapshots, revises_records, snapshot_data_files
 
 log = logging.getLogger(__name__)
 
@@ -20,7 +20,7 @@ def load_snapshots(spark: SparkSession, snapshots_path: str, output: str) -> Dat
 
     One pass writes ``records/state=loaded`` and, for rows whose time isn't in the collectors' form,
     ``records/state=quarantined`` with the text in ``unreadable_time``. A rerun opens only new files,
-    unless a file that was loaded has changed since; then the table is built afresh.
+    unless a file that was loaded has changed since or a store has revised a poll; then the table is built afresh.
     """
     path, ledger = f"{output}/records", f"{output}/loaded_files"
     # After a stop, the next run takes the same number and writes over that load's partitions.
@@ -28,7 +28,7 @@ def load_snapshots(spark: SparkSession, snapshots_path: str, output: str) -> Dat
     listed = snapshot_data_files(spark, snapshots_path)
     known = files.read_or_empty(spark, ledger, "path STRING, modified_at TIMESTAMP, load INT").where(f"load < {load}")
     unread = listed.join(known, listed.columns, "anti")
-    afresh = load == 1 or not unread.join(known, "path").isEmpty()
+    afresh = load == 1 or not unread.join(known, "path").isEmpty() or revises_records(spark, snapshots_path, unread)
     new_files = files.store_table(listed if afresh else unread, f"{ledger}/load={load}")
     if paths := [row.path for row in new_files.collect()]:
         rows = _sorted_out(read_snapshots(spark, snapshots_path, only=paths)).withColumn("load", F.lit(load))
@@ -50,6 +50,27 @@ def _sorted_out(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def match_sightings(
+    spark: SparkSession,
+    snapshots_path: str,
+    standby_path: str,
+    output: str,
+    max_distance: float = sightings.MAX_DISTANCE,
+    max_minutes: float = sightings.MAX_MINUTES,
+) -> DataFrame:
+    """Write the ``sightings`` of main and standby collectors so that an outage that both saw counts once."""
+    tables = (read_snapshots(spark, path) for path in (standby_path, snapshots_path))
+    standby, main = (records.readable_records(rows, strict=True) for rows in tables)
+    merged = sightings.merge_sightings(standby, main, max_distance, max_minutes)
+    return files.store_table(merged, f"{output}/sightings", "seen_by")
+
+
+def outage_sighting_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each standby sighting with the main collectors' sighting of the same outage, found by place and time."""
+    paths = map(Inputs(spark, data_dir).path, ("outage_records", "standby_records"))
+    return match_sightings(spark, *paths, run_folder(spark, "sightings")).where("seen_by != 'main'").drop("seen_by")
+
+
 def snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """All records with a readable time, as stored in the date-partitioned record table."""
     return load_snapshots(spark, Inputs(spark, data_dir).path("outage_records"), run_folder(spark, "records"))
@@ -62,27 +83,27 @@ def snapshot_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def double_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per utility, how often one visit shows the same outage more than once."""
-    return quality.double_counts(Inputs(spark, data_dir).records())
+    return quality.double_counts(Inputs(spark, data_dir).records(strict=True))
 
 
 def frozen_feed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which a map stopped updating and served the same picture for hours."""
-    return quality.frozen_runs(Inputs(spark, data_dir).records())
+    return quality.frozen_runs(Inputs(spark, data_dir).records(strict=True))
 
 
 def collector_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each further collector, standbys included, saw of a utility in an hour, against what the first one saw."""
     inputs = Inputs(spark, data_dir)
-    both = [records.readable_records(rows) for rows in (inputs.snapshots(), inputs.standby_snapshots())]
+    both = [records.readable_records(rows, strict=False) for rows in (inputs.snapshots(), inputs.standby_snapshots())]
     return collectors.agreement(both[0].unionByName(both[1], allowMissingColumns=True))
 
 
 def approx_distinct_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct outage ids per day, month and overall, all from stored daily sketches."""
-    daily = sketches.daily_outage_sketches(Inputs(spark, data_dir).records())
+    daily = sketches.daily_outage_sketches(Inputs(spark, data_dir).records(strict=True))
     return sketches.distinct_outages(files.store_table(daily, run_folder(spark, "daily-sketches")))
 
 
 def approx_outage_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quantiles of record sizes per state and platform, to assess the threshold and spot odd sources."""
-    return sketches.size_quantiles(Inputs(spark, data_dir).placed())
+    return sketches.size_quantiles(Inputs(spark, data_dir).placed(strict=True))
