@@ -213,3 +213,26 @@ def scorecard(counties: DataFrame, forecasts: DataFrame, dense: DataFrame) -> Da
     coverage = ["n_counties", "n_well_covered", "coverage_ratio", "flag_agreement"]
     skill = ["n_cases", "success_index", "n_trusted", "trusted_success_index", "persistence_success_index"]
     return crosscheck.with_agreement(by_state).select("state_fp", *coverage, *skill)
+
+
+def coverage_weights(labels: DataFrame, series: DataFrame) -> DataFrame:
+    """Each labelled county's ``coverage_ratio`` and its ``weight``: that ratio within 0 and 1, and 0 without one."""
+    ratios = crosscheck.county_ratios(crosscheck.pair(labels, series))
+    counties = labels.select("fips").distinct().join(ratios, "fips", "left")
+    return counties.selectExpr("fips", "coverage_ratio", "least(greatest(coverage_ratio, 0), 1) AS weight")
+
+
+def weighted_scores(tallies: DataFrame) -> DataFrame:
+    """From tallies by county and lead that have a ``weight``, the scores by lead and, as lead 0, over all leads."""
+    n_cases = " + ".join(OUTCOMES)
+    sums = (
+        tallies.where(f"{n_cases} > 0")
+        .withColumn("lead_hours", F.expr("explode(array(lead_hours, 0))"))
+        .groupBy("lead_hours")
+        .agg(
+            F.expr(f"sum({n_cases}) AS n_cases"),
+            F.expr(f"sum(IF(weight > 0, {n_cases}, 0)) AS n_weighted"),
+            *(F.expr(f"sum(weight * {name}) AS {name}") for name in OUTCOMES),
+        )
+    )
+    return with_scores(sums).withColumnsRenamed({name: name.removeprefix("n_") for name in OUTCOMES})

@@ -3,6 +3,7 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from darkhour.functions.text import state_of
 from darkhour.operators import crosscheck, events, forecast
@@ -10,7 +11,7 @@ from darkhour.operators.labels import LABEL_KEY
 from darkhour.plans.inputs import Inputs
 from darkhour.plans.labels import county_hour_dense
 from darkhour.sources import files, schemas
-from darkhour.sources.scratch import checkpointed_with
+from darkhour.sources.scratch import checkpointed, checkpointed_with, measured, run_folder
 from darkhour.sources.series import read_reference_series
 
 log = logging.getLogger(__name__)
@@ -32,6 +33,24 @@ def verify_forecast(spark: SparkSession, data_dir: str, forecast_path: str) -> D
     return forecast.scores_by_scope(_reported(tallies, rows))
 
 
+def verify_by_coverage(spark: SparkSession, data_dir: str, forecast_path: str, output: str) -> DataFrame:
+    """Score a stored forecast by lead, each case weighing as much as the scrape covers of its county.
+
+    Writes the counties' ``weights``, and as ``unweighted`` the counties whose cases count for nothing.
+    """
+    rows = files.read_table(spark, forecast_path, schemas.FORECASTS, "forecast")
+    dense, series = checkpointed(county_hour_dense(spark, data_dir)), Inputs(spark, data_dir).reference_series()
+    weights = forecast.coverage_weights(dense.where("hour_state = 'reported'"), series)
+    weights = files.store_table(weights, f"{output}/weights")
+    cases = forecast.standing(rows).join(dense.where("outage_flag IS NOT NULL"), LABEL_KEY)
+    tallies = checkpointed(forecast.tally(cases, ["fips", "lead_hours"]).join(weights, "fips"))
+    n_cases = F.expr(f"sum({' + '.join(forecast.OUTCOMES)}) AS n_cases")
+    unweighted, found = measured(tallies.where("weight = 0").groupBy("fips").agg(n_cases), n_counties="count(*)")
+    files.overwrite(unweighted, f"{output}/unweighted")
+    log.info("The cases of %d counties have no weight; see %s/unweighted.", found.get["n_counties"], output)
+    return forecast.weighted_scores(tallies)
+
+
 def verify_archived_forecast(spark: SparkSession, forecast_path: str, series_path: str) -> DataFrame:
     """Score a stored forecast's flags and probabilities by lead against a reference series, without scraped data."""
     rows = files.read_table(spark, forecast_path, schemas.FORECASTS, "forecast")
@@ -58,6 +77,11 @@ def forecast_verification(spark: SparkSession, data_dir: str) -> DataFrame:
     return verify_forecast(spark, data_dir, Inputs(spark, data_dir).path("forecasts"))
 
 
+def coverage_weighted_verification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast's scores by lead, with every case weighted by its county's coverage of the reference series."""
+    return verify_by_coverage(spark, data_dir, Inputs(spark, data_dir).path("forecasts"), run_folder(spark, "weighted"))
+
+
 def forecast_retrospective_verification(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores of the forecast's flags and probabilities by lead, against the reference series alone."""
     return verify_archived_forecast(spark, *map(Inputs(spark, data_dir).path, ("forecasts", "reference_series")))
