@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from darkhour.llm import windows
 from darkhour.llm.documents import document_key, or_empty, packed, unpacked, with_group_totals
-from darkhour.llm.key_table import KeyTable
+from darkhour.llm.key_table import MAX_BROADCAST_BYTES, KeyTable
 from darkhour.operators.rows import first_per_key, with_costly_column
 from darkhour.sources.scratch import compacted, written
 
@@ -58,14 +58,23 @@ def benchmark_matches(
     and words count from 0. A text without words, null included, matches nothing. Repeated rows count once.
     Even an item of one word is found wherever it stands, so leave out those that are too common to be a leak.
     """
-    items, window_sizes, n_windows = _items(benchmark, shingle_words)
+    items, size = _items(benchmark, shingle_words)
     texts = docs.select(document_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
-    probes = windows.windows_at_every_tile(_stretches(texts), window_sizes).drop("words")
-    near = _near(probes, items, radius, n_windows, max_index_rows)
-    places = near.selectExpr("key", "item", "item_words", "origin + start - offset AS first").distinct()
-    candidates = KeyTable(places.groupBy("key").agg(F.expr("collect_list((item, item_words, first)) AS places")))
-    passages = _compared(candidates.beside(texts), items, shingle_words).where(F.col("similarity") >= min_similarity)
-    return first_per_key(passages, ["key", "item_id"], F.desc("similarity"), "first_word", "n_words")
+    probes = _with_blocks(windows.windows_at_every_tile(_stretches(texts, size["longest"]), size["window_sizes"]))
+    index = _with_blocks(windows.windows_at_every_word(items.drop("weighted")))
+    index = index.selectExpr("bucket", "fingerprint AS indexed", "item", "item_words", "offset")
+    # Either side can list the block values around its own. The index does if it then still fits a broadcast.
+    n_rows = size["n_windows"] * _BLOCKS
+    if n_rows * len(_flips(radius)) <= max_index_rows:
+        candidates = _near(probes, F.broadcast(_widened(index, radius)), radius)
+    elif n_rows <= max_index_rows:
+        candidates = _near(_widened(probes, radius), F.broadcast(index), radius)
+    else:
+        candidates = _with_words(_near(probes.drop("words"), _widened(index, radius).hint("merge"), radius), texts)
+    weights = items.select("item", "item_id", "weighted", "total")
+    weights = F.broadcast(weights) if size["n_bytes"] * shingle_words <= MAX_BROADCAST_BYTES else weights
+    passages = written(_compared(candidates, weights, shingle_words).where(F.col("similarity") >= min_similarity))
+    return first_per_key(passages, ["key", "item_id"], F.desc("similarity"), "first_word", F.desc("n_words"))
 
 
 def contamination_report(
@@ -97,8 +106,8 @@ def drop_contaminated(
     return unpacked(KeyTable(matches.select("key")).others(packed(docs, id_col, text_col)))
 
 
-def _items(benchmark: DataFrame, shingle_words: int) -> tuple[DataFrame, list, int]:
-    """The distinct items with their window size and shingles by weight; the sizes in use; the number of windows."""
+def _items(benchmark: DataFrame, shingle_words: int) -> tuple[DataFrame, dict]:
+    """The distinct items with their window size and shingles by weight, and the measures of them all."""
     items, count = compacted(
         with_costly_column(benchmark.select("item_id", "text"), "words", _words("text"))
         .where("size(words) > 0")
@@ -115,63 +124,56 @@ def _items(benchmark: DataFrame, shingle_words: int) -> tuple[DataFrame, list, i
         .groupBy("item")
         .agg(F.expr("collect_list((weight, shingles)) AS weighted"), F.expr("sum(weight * size(shingles)) AS total"))
     )
-    sized, index = compacted(
+    return compacted(
         windows.with_window_size(items.join(weights, "item")),
         count["n_rows"],
-        sizes="collect_set(struct(tile_words, n_tiles))",
+        window_sizes="collect_set(struct(tile_words, n_tiles))",
         n_windows="coalesce(sum(item_words - window_words + 1), 0)",
+        n_bytes="coalesce(sum(octet_length(array_join(words, ' '))), 0)",
+        longest="coalesce(max(item_words), 0)",
     )
-    return sized, index["sizes"], index["n_windows"]
 
 
-def _stretches(texts: DataFrame) -> DataFrame:
-    """(key, origin, words): pieces of each document, overlapping so that any window lies whole in one."""
-    origins = f"sequence(0, greatest(size(words) - {windows.MAX_WINDOW_WORDS} - 1, 0), {_STRETCH_WORDS})"
+def _stretches(texts: DataFrame, overlap: int) -> DataFrame:
+    """(key, origin, words): pieces of each document, overlapping so that any passage lies whole in one."""
+    step = _STRETCH_WORDS * (4 * overlap // _STRETCH_WORDS + 1)
     return (
         texts.select("key", _words("text").alias("words"))
-        .selectExpr("*", f"explode({origins}) AS origin")
-        .selectExpr("key", "origin", f"slice(words, origin + 1, {_STRETCH_WORDS + windows.MAX_WINDOW_WORDS}) AS words")
+        .selectExpr("*", f"explode(sequence(0, greatest(size(words) - {overlap} - 1, 0), {step})) AS origin")
+        .selectExpr("key", "origin", f"slice(words, origin + 1, {step + overlap}) AS words")
     )
 
 
-def _near(probes: DataFrame, items: DataFrame, radius: int, n_windows: int, max_rows: int) -> DataFrame:
-    """The documents' windows, each beside every window of an item that is within the radius.
-
-    Either side can list the block values around its own. The index does if it then still fits a broadcast. If
-    it fits only without them, the probes do, which costs more lookups. Beyond that the join is a shuffle.
-    """
-    probes, flips = _with_blocks(probes), _flips(radius)
-    index = _with_blocks(windows.windows_at_every_word(items.drop("weighted")))
-    index = index.selectExpr("bucket", "fingerprint AS indexed", "item", "item_words", "offset")
+def _widened(blocks: DataFrame, radius: int) -> DataFrame:
+    return blocks.withColumn("flip", F.explode(F.lit(_flips(radius)))).withColumn("bucket", F.expr("bucket ^ flip"))
 
-    def widened(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("flip", F.explode(F.lit(flips))).withColumn("bucket", F.expr("bucket ^ flip"))
 
-    if n_windows * _BLOCKS * len(flips) <= max_rows:
-        pairs = probes.join(F.broadcast(widened(index)), "bucket")
-    elif n_windows * _BLOCKS <= max_rows:
-        pairs = widened(probes).join(F.broadcast(index), "bucket")
-    else:
-        pairs = probes.join(widened(index).hint("merge"), "bucket")
+def _near(probes: DataFrame, index: DataFrame, radius: int) -> DataFrame:
+    """The pairs of windows within the radius, with the place ``first`` in the stretch at which the item would begin."""
     close_blocks = " ".join(
         f"WHEN bit_count({_block('fingerprint ^ indexed', block)}) <= {radius // _BLOCKS} THEN {block}"
         for block in range(_BLOCKS)
     )
     # A pair that is close in several blocks counts in the first of them.
-    return pairs.where(f"bit_count(fingerprint ^ indexed) <= {radius} AND block = CASE {close_blocks} END")
-
-
-def _compared(candidates: DataFrame, items: DataFrame, shingle_words: int) -> DataFrame:
-    """The similarity of each item to the passage at its place in a text. Only the passages meet the items."""
-    passages = written(
-        with_costly_column(candidates, "words", _words("text"))
-        .selectExpr("key", "words", "inline(places)")
-        .withColumn("first_word", F.expr("greatest(first, 0)"))
-        .withColumn("passage", F.expr("slice(words, first_word + 1, first + item_words - first_word)"))
-        .select("key", "item", "first_word", "passage")
-        .hint("rebalance")
+    is_near = f"bit_count(fingerprint ^ indexed) <= {radius} AND block = CASE {close_blocks} END"
+    return probes.join(index, "bucket").where(is_near).withColumn("first", F.expr("start - offset"))
+
+
+def _with_words(candidates: DataFrame, texts: DataFrame) -> DataFrame:
+    """Give candidates that went through a shuffle the words of their whole document, for ``first`` to count in."""
+    places = candidates.groupBy("key").agg(F.expr("collect_set((item, item_words, origin + first AS first)) AS places"))
+    worded = with_costly_column(KeyTable(places).beside(texts), "words", _words("text"))
+    return worded.selectExpr("key", "0 AS origin", "words", "inline(places)")
+
+
+def _compared(candidates: DataFrame, weights: DataFrame, shingle_words: int) -> DataFrame:
+    """The similarity of each item to the passage at its place. Most candidates are false, and end where they arise."""
+    passages = (
+        candidates.withColumn("begin", F.expr("greatest(first, 0)"))
+        .withColumn("passage", F.expr("slice(words, begin + 1, first + item_words - begin)"))
+        .selectExpr("key", "item", "origin + begin AS first_word", "passage")
     )
-    shingled = with_costly_column(passages.join(items, "item"), "own", _shingles("passage", shingle_words))
+    shingled = with_costly_column(passages.join(weights, "item"), "own", _shingles("passage", shingle_words))
     found = "aggregate(weighted, 0L, (found, part) -> found + part.weight * size(array_intersect(own, part.shingles)))"
     compared = with_costly_column(shingled, "similarity", F.expr(f"{found} / total"))
     return compared.selectExpr("key", "item_id", "first_word", "size(passage) AS n_words", "similarity")

@@ -67,9 +67,9 @@ def test_edited_copies_are_found_as_by_brute_force(spark, radius, max_index_rows
 
 
 def test_a_copy_of_any_length_is_found_at_any_offset(spark):
-    items = {n_words: prose(n_words, n_words) for n_words in [*range(1, 66), 94, 95, 110, 111, 126, 127, 5000]}
+    items = {n_words: prose(n_words, n_words) for n_words in [*range(1, 66), 94, 95, 110, 111, 126, 127, 1100]}
     places = [(n_words, offset) for n_words in items for offset in range(0, 16, 1 if n_words in (7, 63, 126) else 5)]
-    places += [(126, offset) for offset in (3970, 4095, 4096, 4097, 50_000)]
+    places += [(126, offset) for offset in (3970, 4095, 4096, 4097, 50_000)] + [(1100, 8000)]
     docs = [(doc_id, f"{prose('lead', offset)} {items[n_words]}") for doc_id, (n_words, offset) in enumerate(places)]
     matches = benchmark_matches(corpus(spark, docs), frame(spark, ITEMS, list(items.items())), radius=0)
     assert rows_of(matches, "key.id", "item_id", "first_word", "n_words", "similarity") == [
