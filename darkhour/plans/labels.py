@@ -93,11 +93,15 @@ def merge_snapshots(snapshots: DataFrame, index: CountyIndex, folder: str) -> No
     classified = placement.classify(records.with_typed_time(snapshots, strict=False), index)
     peaks, counts = labels.counted_peaks(classified)
     LabelTable(spark, folder).merge(uuid.uuid4().hex, peaks)
-    new_files = snapshots.select(*cadence.FILE_KEY).subtract(_merged_files(spark, folder))
-    new_files.write.mode("append").parquet(f"{folder}/merged_files")
+    _note_files(snapshots, folder)
     log.info("Merged into %s: %s", folder, counts)
 
 
+def _note_files(snapshots: DataFrame, folder: str) -> None:
+    new_files = snapshots.select(*cadence.FILE_KEY).subtract(_merged_files(snapshots.sparkSession, folder))
+    new_files.write.mode("append").parquet(f"{folder}/merged_files")
+
+
 def _merged_files(spark: SparkSession, folder: str) -> DataFrame:
     return files.read_or_empty(spark, f"{folder}/merged_files", "collector_id BIGINT, file_name STRING")
 
@@ -114,6 +118,8 @@ def refresh_labels(
     store = SnapshotStore(spark, snapshots_path)
     if store.last_load():
         follower = StoreLabels(store, output, CountyIndex(read_counties(spark, boundaries_path)))
+        if loads := follower.pending():
+            _note_files(store.snapshots(loads), output)
         follower.catch_up()
         return follower.read().drop("n_records")
     ledger = f"{output}/read_files"

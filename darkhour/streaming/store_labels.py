@@ -50,10 +50,14 @@ class StoreLabels:
         A step rewrites only dates whose records changed, and files its ``label_changes`` under its last load.
         """
         self.sizes.finish(self._publish)
-        last = self.store.last_load()
-        for first in range(self._applied() + 1, last + 1, loads_per_step):
-            self._apply(range(first, min(first + loads_per_step, last + 1)))
-        return last
+        loads = self.pending()
+        for first in range(0, len(loads), loads_per_step):
+            self._apply(loads[first : first + loads_per_step])
+        return self._applied()
+
+    def pending(self) -> range:
+        """The store's loads that have not been applied yet."""
+        return range(self._applied() + 1, self.store.last_load() + 1)
 
     def read(self) -> DataFrame:
         """The current labels, each with the number of its records."""
