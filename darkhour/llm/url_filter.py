@@ -3,20 +3,23 @@
 The tree is grown level by level. A segment becomes the wildcard ``*`` if it is variable: it looks like a
 number or an id, or it is a rare one among many siblings. It also joins the wildcard branch if its labels
 are statistically like its siblings'. Siblings that stand out in the same direction and are like each other
-share a branch too, written ``ads|...``. The subtrees of merged branches are then grown as one.
+share a branch too, written ``ads|...``. The subtrees of merged branches are then grown as one. Below the first
+levels, only subtrees too large for a task go on in this way, so a trap of endless forks costs no further pass.
 
 A template is rejected if the smoothed share of bad URLs among its labelled ones is high, which extends a
 few labels to all the pages that a site generates in the same way.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from functools import reduce
+from itertools import count
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from darkhour.llm.documents import or_empty, unpacked, with_group_totals
+from darkhour.llm.url_subtrees import TreeSettings, grown_whole
 from darkhour.operators.rows import look_up
 from darkhour.sources.scratch import compacted, written
 
@@ -26,27 +29,10 @@ _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 # A number or date, or a hexadecimal id with a digit in it, and perhaps a file extension.
 _IDENTIFIER = r"(?i)^(\d[\d_-]*|(?=[a-f-]*\d)[\da-f-]{8,})(\.[a-z\d]{1,5})?\z"
 _COUNTS = ("n_urls", "n_labelled", "n_bad")
-# Up to this many levels are grown more cheaply than they are searched for a fork.
+# Up to this many levels are grown more cheaply than their subtrees are measured and searched for a fork.
 _FEW_LEVELS = 2
 
 
-@dataclass(frozen=True)
-class TreeSettings:
-    """How readily branches are generalised, merged and rejected."""
-
-    # A segment with fewer URLs is rare, and one with fewer labels is too uncertain to be merged.
-    min_support: int = 5
-    # Rare segments are variable under a node that has at least this many children.
-    min_fanout: int = 8
-    # A branch is merged if its share of bad labels is within this many standard errors of its siblings'.
-    merge_z: float = 1.96
-    # If set, whatever follows this many segments is one wildcard, ``**``. Otherwise the tree sees whole paths.
-    max_depth: int | None = None
-    # Every template starts with this many good labels and as many bad ones.
-    smoothing: float = 1.0
-    min_purity: float = 0.8
-
-
 def url_host(url: Column | str) -> Column:
     """What follows the first ``://`` up to a slash, ``?`` or ``#``, with A-Z lower-cased; else empty."""
     return F.translate(F.regexp_extract(or_empty(url), _HOST_AND_PATH, 1), ascii_uppercase, ascii_lowercase)
@@ -134,20 +120,26 @@ def _templates(rows: DataFrame, settings: TreeSettings) -> DataFrame:
         .withColumns({"template": F.lit(""), "rest": F.col("shape")}),
         depth=depth,
     )
-    only_child_keeps_name = settings.min_fanout > 1 and settings.min_support > 0
+    only_child_keeps_name, finished, levels = settings.min_fanout > 1 and settings.min_support > 0, [], count()
     while extent["depth"]:
-        if extent["depth"] > _FEW_LEVELS:
+        if next(levels) >= _FEW_LEVELS:
+            sized = with_group_totals(shapes, ["host", "template"], "shape", n_segments=(F.sum, F.size("shape")))
             # A checkpoint would keep the planner's size estimate, whose digits multiply with every level's joins.
-            shapes = written(_at_next_fork(shapes) if only_child_keeps_name else shapes)
-        shapes = shapes.withColumns({"segment": F.get("rest", 0), "rest": F.slice("rest", 2, F.size("rest"))})
-        deeper = shapes.where("segment IS NOT NULL")
+            sized, is_small = written(sized), F.col("n_segments") <= settings.max_subtree_segments
+            finished.append(written(grown_whole(sized.where(is_small).drop("n_segments"), settings)))
+            shapes = sized.where(~is_small).drop("n_segments")
+            if shapes.isEmpty():
+                break
+            shapes = written(_at_next_fork(shapes)) if only_child_keeps_name else shapes
+        finished.append(shapes.where("size(rest) = 0"))
+        step = {"segment": F.get("rest", 0), "rest": F.slice("rest", 2, F.size("rest"))}
+        deeper = shapes.where("size(rest) > 0").withColumns(step)
         grown = look_up(deeper, _branches(deeper, extent["n_rows"], settings), ["host", "template", "segment"])
-        grown = grown.withColumn("template", F.concat_ws("/", "template", "branch")).drop("branch")
-        shapes, extent = compacted(grown.unionByName(shapes.where("segment IS NULL")), extent["n_rows"], depth=depth)
+        grown = grown.withColumn("template", F.concat_ws("/", "template", "branch")).drop("segment", "branch")
+        shapes, extent = compacted(grown, extent["n_rows"], depth=depth)
 
-    pooled = with_group_totals(
-        shapes, ["host", "template"], "shape", all_labelled=(F.sum, "n_labelled"), all_bad=(F.sum, "n_bad")
-    )
+    labels = {"all_labelled": (F.sum, "n_labelled"), "all_bad": (F.sum, "n_bad")}
+    pooled = with_group_totals(reduce(DataFrame.unionByName, finished, shapes), ["host", "template"], "shape", **labels)
     purity = (F.col("all_bad") + settings.smoothing) / (F.col("all_labelled") + 2 * settings.smoothing)
     template = F.expr("IF(template = '', '/', template) AS template")
     return pooled.select("host", "shape", template, purity.alias("purity"))
@@ -179,7 +171,7 @@ def _branches(shapes: DataFrame, n_shapes: int, settings: TreeSettings) -> DataF
     """For each child (host, template, segment) of one level, the name of the ``branch`` that it goes into."""
     node = ["host", "template"]
     labels = {"all_labelled": (F.sum, "n_labelled"), "all_bad": (F.sum, "n_bad")}
-    children = shapes.groupBy(*node, "segment").agg(*(F.sum(count).alias(count) for count in _COUNTS))
+    children = shapes.groupBy(*node, "segment").agg(*(F.sum(name).alias(name) for name in _COUNTS))
     is_variable = (F.col("n_urls") < settings.min_support) & (F.col("fanout") >= settings.min_fanout)
     sided, _ = compacted(
         with_group_totals(children, node, "segment", fanout=(F.sum, F.lit(1)), **labels)

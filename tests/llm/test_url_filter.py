@@ -1,5 +1,7 @@
 """URL rules and the template tree on hand-made sites."""
 
+import random
+
 from pyspark.sql import functions as F
 
 from darkhour.llm.queries import URL_RULES
@@ -23,7 +25,7 @@ def test_hosts_paths_and_rules(spark):
         None: ("", "", None, "allow"),
     }
     pages = with_clashing_columns(frame(spark, "url STRING", [(url,) for url in expected] * 2), "host", "shape")
-    found = records(judge_urls(pages, URL_RULES, settings=TreeSettings(max_depth=2)), "shape")
+    found = records(judge_urls(pages, URL_RULES), "shape")
     assert len(found) == 2 * len(expected)
     assert {row["url"]: (row["host"], row["path"], row["rule"], row["verdict"]) for row in found} == expected
 
@@ -74,6 +76,39 @@ def test_paths_are_told_apart_at_any_depth(spark):
     assert {url: tuple(rest) for url, *rest in rows_of(judged, "url", "template", "purity", "verdict")} == expected
 
 
+def test_the_tree_grown_in_plain_python_equals_the_one_grown_level_by_level(spark):
+    chance, rows = random.Random(0), []
+    for _ in range(4000):
+        parts = chance.choices([*"aaabbbcccddd7", *"efghijkl"], k=chance.randint(0, 2))
+        bad_share = 0.9 if {"a", "b"} & set(parts) else 0.1
+        label = chance.choice([None, chance.random() < bad_share])
+        rows.append((f"http://{chance.choice('ppppqqr')}.test/x/y/{'/'.join(parts)}", label))
+    pages = frame(spark, "url STRING, spam BOOLEAN", rows)
+    by_levels, whole = (
+        rows_of(judge_urls(pages, {}, is_bad=F.col("spam"), settings=settings), "url", "template", "purity", "verdict")
+        for settings in (TreeSettings(max_subtree_segments=0), TreeSettings())
+    )
+    assert by_levels == whole and all(any(sign in row[1] for row in whole) for sign in ("*", "|..."))
+
+
+def test_two_hundred_successive_forks_take_no_more_jobs_than_five(spark):
+    def n_jobs(n_forks: int) -> int:
+        urls = [(f"http://trap.test{'/x' * level}/about",) for level in range(n_forks)]
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", f"{n_forks} forks")
+        judged = judge_urls(frame(spark, "url STRING", [*urls, ("http://other.test/a",)]), {})
+        assert all(path == template for path, template in rows_of(judged, "path", "template"))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{n_forks} forks"))
+
+    assert n_jobs(200) <= 1.1 * n_jobs(5)
+
+
+def test_of_equally_long_rules_the_blocking_one_decides_and_a_depth_can_be_set(spark):
+    urls, rules = frame(spark, "url STRING", [("http://a.test/bc/d",)]), {"a.test/": "allow", "test/bc": "block"}
+    judged = judge_urls(urls, rules, settings=TreeSettings(max_depth=1))
+    assert rows_of(judged, "rule", "verdict", "template") == [("test/bc", "block", "/bc/**")]
+
+
 def test_only_whole_words_of_host_and_path_are_weak_labels(spark):
     expected = [("http://a.test/roads?ads", None), ("http://a.test/top_ADS/", True), ("http://ads-2.test", True)]
     urls = frame(spark, "url STRING", [(url,) for url, _ in expected])
