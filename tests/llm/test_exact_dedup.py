@@ -1,5 +1,7 @@
 """Exact deduplication on hand-made rows, also with a hash under which everything collides."""
 
+import random
+import re
 from collections import Counter
 from hashlib import sha256
 
@@ -55,3 +57,14 @@ def test_columns_may_have_other_names_and_ids_may_be_text(spark):
     pages = spark.createDataFrame([("b", "x"), ("a", "x")], "url STRING, body STRING")
     assert rows_of(exact_groups(pages, "url", "body"), "url", "keep_id") == [("a", "a"), ("b", "a")]
     assert rows_of(drop_exact_copies(pages, "url", "body")) == [("a", "x")]
+
+
+def test_random_texts_are_grouped_as_by_comparing_all_pairs(spark):
+    chance = random.Random(0)
+    texts = {n: "".join(chance.choices("aA \t\n\xa0", k=chance.randrange(4))) for n in chance.sample(range(999), 200)}
+    spaced = {doc_id: re.sub("[ \t-\r]+", " ", text) for doc_id, text in texts.items()}
+    expected = []
+    for doc_id, text in sorted(spaced.items()):
+        equal = [other for other in spaced if spaced[other] == text]
+        expected.append((doc_id, min(equal), len(equal), doc_id == min(equal), sha256(text.encode()).hexdigest()))
+    assert rows_of(exact_groups(corpus(spark, list(texts.items())))) == expected

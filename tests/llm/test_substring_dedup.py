@@ -1,6 +1,8 @@
 """Removal of repeated passages: by brute force for plain lines, and by its guarantee for pasted passages."""
 
 import random
+from itertools import groupby, pairwise
+from zlib import crc32
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -25,6 +27,37 @@ def test_plain_lines_are_cut_as_by_brute_force(spark, many_partitions):
     assert rows_of(cleaned, "doc_id", "text") == list(enumerate(expected))
 
 
+def remaining_words(text: str, seen: set) -> list[str]:
+    """The default settings, word by word: long lines divided within 15 words, and pieces cut from 20 words upward."""
+    own_lines = [line.split() for line in text.lower().split("\n")]
+    words = sum(own_lines, [])
+    ranks = []
+    for line in own_lines:
+        ranks += [*((word[-1] not in ".!?", crc32(word.encode())) for word in line[:-1]), (-1, 0)]
+    ends = {at + 1 for at, rank in enumerate(ranks) if rank == (-1, 0)}
+    for first in range(len(words) - 14 if len(words) > 15 else 0):
+        ends |= {at + 1 for at in range(first, first + 15) if ranks[at] == min(ranks[first : first + 15])}
+
+    def repeats(kind: str, units: list[list[str]]) -> list[bool]:
+        flags = []
+        for unit in units:
+            flags += [(kind, *unit) in seen] * len(unit)
+            seen.add((kind, *unit))
+        return flags
+
+    runs = [list(run) for _, run in groupby(repeats("piece", [words[a:b] for a, b in pairwise([0, *sorted(ends)])]))]
+    in_long_run = [flag and len(run) >= 20 for run in runs for flag in run]
+    return [word for word, *cut in zip(text.split(), in_long_run, repeats("line", own_lines)) if not any(cut)]
+
+
+def test_the_default_settings_cut_as_a_plain_loop_does(spark):
+    chance, seen = random.Random(0), set()
+    pool = [prose(number, chance.randint(1, 45)) for number in range(60)]
+    texts = ["".join(part + chance.choice([" ", ". ", "\n"]) for part in chance.sample(pool, 4)) for _ in range(80)]
+    cleaned = rows_of(remove_repeated_passages(corpus(spark, list(enumerate(texts)))), "doc_id", "text")
+    assert [text.split() for _, text in cleaned] == [remaining_words(text.strip(), seen) for text in texts]
+
+
 def test_paragraphs_are_kept_by_rank(spark):
     docs = corpus(spark, [(1, "a\nb\n\nc\nd"), (2, "c d\n\n\na\nx")])
     cleaned = remove_repeated_passages(docs, rank=-F.col("doc_id"), paragraphs=True, min_words=1)

@@ -2,9 +2,13 @@
 
 import math
 import random
+import re
+from collections import Counter
+from itertools import accumulate
 
 import numpy as np
 import pytest
+from xxhash import xxh3_64_intdigest
 
 from darkhour.llm.toxicity import FtrlProximal, ToxicityModel, drop_toxic, fit_toxicity_model, with_toxicity
 from tests.builders import frame, rows_of
@@ -76,3 +80,21 @@ def test_the_learner_takes_the_steps_of_the_textbook_algorithm():
             z[i] += error * x - ((n[i] + (error * x) ** 2) ** 0.5 - n[i] ** 0.5) / alpha * weight(i)
             n[i] += (error * x) ** 2
     assert learner.weights(np.arange(8)) == pytest.approx([weight(i) for i in range(8)], abs=1e-4)
+
+
+def plain_score(model: ToxicityModel, text: str) -> float:
+    """One feature at a time, in Python's integers."""
+    spread, words = 0x9E3779B97F4A7C15, re.findall(r"\w+", text.lower())
+    hashes = [xxh3_64_intdigest(word) for word in words]
+    features = hashes + [(a * spread + b + gap) * spread for gap in (1, 2, 3) for a, b in zip(hashes, hashes[gap:])]
+    for word in words:
+        features += list(accumulate(word[:7], lambda stem, letter: (stem + ord(letter)) * spread, initial=0))[4:]
+    counts, weights = Counter(value % 2**64 >> 42 for value in features), dict(zip(model.bins, model.weights))
+    terms = (weights.get(place, 0) * math.sqrt(100 * n / max(len(words), 100)) for place, n in counts.items())
+    return 1 / (1 + math.exp(-weights[2**22] - sum(terms)))
+
+
+def test_scores_equal_a_plain_sum_over_the_features(spark, model):
+    texts = ["", "ZORBLATS, é", *map(comment, range(700, 712)), " ".join(map(comment, range(700, 760)))]
+    scores = rows_of(with_toxicity(corpus(spark, list(enumerate(texts))), model), "doc_id", "score")
+    assert [score for _, score in scores] == pytest.approx([plain_score(model, text) for text in texts], rel=1e-4)
