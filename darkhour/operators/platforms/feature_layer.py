@@ -38,13 +38,13 @@ class FeatureLayer(Platform):
 
     @cached_property
     def _features(self) -> DataFrame:
-        """The responses of the polls, parsed here once: a narrow row per feature, and at least one per response."""
+        """The last response of each page, parsed here once: a narrow row per feature, and at least one per page."""
         body, feature, geometry = F.col("body"), F.col("feature"), F.col("geometry")
         listed = payloads.as_list(body, "$.features")
         n_features = F.when(F.isnull(payloads.member(body, "$.features")), 0).otherwise(F.array_size(listed))
         own = self.responses.join(self._own_polls.select("poll_id", *self.defaults), "poll_id")
         opened = (
-            with_body(own)
+            with_body(first_per_key(own, PAGE_KEY, F.desc("response_id")))
             .withColumns(
                 {
                     "n_features": F.when(payloads.is_object(body), n_features),
@@ -64,7 +64,6 @@ class FeatureLayer(Platform):
         return written(
             opened.select(
                 *PAGE_KEY,
-                "response_id",
                 "n_features",
                 F.expr("coalesce(n_features > 0 AND more, false) AS advances"),
                 "bad_payload",
@@ -81,10 +80,9 @@ class FeatureLayer(Platform):
 
     @cached_property
     def _pages(self) -> DataFrame:
-        """The last response at each offset."""
-        responses = self._features.where("feature_no IS NULL OR feature_no = 1")
-        summaries = responses.select(*PAGE_KEY, "response_id", "n_features", "advances", "bad_payload")
-        return first_per_key(summaries, PAGE_KEY, F.desc("response_id"))
+        """One row per page."""
+        pages = self._features.where("feature_no IS NULL OR feature_no = 1")
+        return pages.select(*PAGE_KEY, "n_features", "advances", "bad_payload")
 
     @cached_property
     def _chain_ends(self) -> DataFrame:
@@ -142,12 +140,11 @@ class FeatureLayer(Platform):
 
     def entries(self) -> DataFrame:
         """Every feature of the chains without a bad page, with its ``rings`` and, if filtered, its ``attributes``."""
-        wanted = self._pages.join(self._chain_ends.where("reason IS NULL"), "poll_id").where(_ON_CHAIN)
-        key = ["response_id", "feature_no"]
-        features = self._features.where("feature_no IS NOT NULL").select(*key, *RECORD_COLUMNS, "attributes", "rings")
-        pages = wanted.select("response_id", *POLL_COLUMNS, "row_filter", "page_offset")
-        # A response may have been delivered twice.
-        return first_per_key(features.join(pages, "response_id"), key, "feature_no")
+        features = self._features.where("feature_no IS NOT NULL")
+        on_chains = features.join(self._chain_ends.where("reason IS NULL"), "poll_id").where(_ON_CHAIN)
+        return on_chains.select(
+            *POLL_COLUMNS, "row_filter", "page_offset", "feature_no", *RECORD_COLUMNS, "attributes", "rings"
+        )
 
     def with_outline(self, records: DataFrame) -> DataFrame:
         """An area feature has no point of its own, but the centre of its largest ring stands for it."""

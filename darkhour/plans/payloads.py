@@ -88,7 +88,7 @@ def source_filter_verdicts(
     Writes the ``records`` that meet their layer's filter, and the ``rejected_filters`` with their utilities.
     """
     folder = output or run_folder(spark, "filtered")
-    records = written(_reader(Inputs(spark, data_dir), AttributedLayer).records().drop("response_id", "rings"))
+    records = written(_reader(Inputs(spark, data_dir), AttributedLayer).records().drop("rings"))
     judged = written(with_verdict(records, F.col("row_filter"), "verdict"))
     files.overwrite(judged.where("verdict = 'true'").drop("row_filter", "attributes", "verdict"), f"{folder}/records")
     rejected = judged.where(F.col("verdict") == REJECTED).select("utility_id", "row_filter").distinct()
