@@ -37,8 +37,7 @@ def county_shares(areas: DataFrame, key: Sequence[str], index: CountyIndex, min_
     kept = areas.drop("outline").columns
     pieces = written(trapezoids(areas))
     sizes = pieces.groupBy(*kept).agg(F.sum("area").alias("whole"), F.max("noise").alias("noise"))
-    across = index.bands_across(pieces.where("area > 0"), _sided)
-    common = across.groupBy(*key, "fips").agg(F.sum(_clipped()).alias("part"))
+    common = index.bands_across(pieces.where("area > 0")).groupBy(*key, "fips").agg(F.sum(_clipped()).alias("part"))
     has_area = F.col("whole") > F.col("noise")
     shares = common.join(sizes.where(has_area), key).selectExpr(*key, "fips", "least(part / whole, 1) AS share")
     reason = F.when(F.isnull("noise"), "malformed").when(has_area, "outside").otherwise("no_area")
@@ -104,15 +103,11 @@ def _cuts_at_crossings() -> Column:
     return F.array_sort(F.array_union(F.array(bottom, top), F.flatten(crossings)))
 
 
-def _sided(edges: Column) -> Column:
-    """A band's sloping edges, each with the ``side`` of its county that it is: 1 for east and -1 for west."""
-
-    def sided(edge: Column) -> Column:
-        y = (F.greatest(edge.y0, "south") + F.least(edge.y1, "north")) / 2
-        before = F.filter(edges, lambda other: (other.y0 <= y) & (other.y1 > y) & (_x_at(other, y) < _x_at(edge, y)))
-        return edge.withField("side", F.size(before) % 2 * 2 - 1)
-
-    return F.transform(F.filter(edges, lambda edge: F.greatest(edge.y0, "south") < F.least(edge.y1, "north")), sided)
+def _side(edge: Column) -> Column:
+    """1 if an edge of a band is an eastern border, with an odd number of edges to its west, and else -1."""
+    y = (F.greatest(edge.y0, "south") + F.least(edge.y1, "north")) / 2
+    before = F.filter("edges", lambda other: (other.y0 <= y) & (other.y1 > y) & (_x_at(other, y) < _x_at(edge, y)))
+    return F.size(before) % 2 * 2 - 1
 
 
 def _clipped() -> Column:
@@ -125,7 +120,7 @@ def _clipped() -> Column:
             for side in ("left", "right")
         )
         # Half the difference of its distances from the two sides is a clamped x, counted from their middle.
-        return F.when(low < high, area + edge.side * (high - low) * (from_left - from_right) / 2).otherwise(area)
+        return F.when(low < high, area + _side(edge) * (high - low) * (from_left - from_right) / 2).otherwise(area)
 
     return F.aggregate("edges", F.lit(0.0), add)
 

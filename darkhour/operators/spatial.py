@@ -6,8 +6,6 @@ horizontal ray never leaves the band that it starts in, so the exact containment
 about ten edges whether the county has twenty vertices or thousands.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,8 +47,7 @@ class CountyIndex:
         cell = F.expr(_cell(_column_of("longitude"), _row_of("latitude")))
         in_box = F.expr("latitude >= south AND latitude < north AND longitude > west AND longitude < east")
         inside = in_box & strictly_contains(F.col("edges"), x, y)
-        located = self._join(points, self.bands, cell if only is None else F.when(only, cell), inside, how)
-        return located.drop(*_BAND_COLUMNS)
+        return self._join(points, cell if only is None else F.when(only, cell), inside, how).drop(*_BAND_COLUMNS)
 
     def nearest(self, points: DataFrame, max_distance: float) -> DataFrame:
         """Add ``fips`` and ``distance`` of the nearest county border to distinct rows of points.
@@ -68,17 +65,17 @@ class CountyIndex:
         x, y = F.col("longitude"), F.col("latitude")
         distance = F.round(F.array_min(F.transform("edges", lambda edge: edge_distance(edge, x, y))), 9)
         return (
-            self._join(probes, self.bands, F.expr(_cell("_column", "_row")), near_box, "left")
+            self._join(probes, F.expr(_cell("_column", "_row")), near_box, "left")
             .withColumn("distance", distance)
             .groupBy(*points.columns)
             .agg(F.expr(f"min(IF(distance <= {max_distance}D, struct(distance, fips), NULL)) AS best"))
             .select(*points.columns, "best.fips", "best.distance")
         )
 
-    def bands_across(self, boxes: DataFrame, prepare: Callable[[Column], Column]) -> DataFrame:
+    def bands_across(self, boxes: DataFrame) -> DataFrame:
         """Join boxes (x_min, x_max, bottom, top) once to each band whose box they overlap.
 
-        This adds the band's ``fips``, ``south`` and ``north``, and its ``edges`` as prepared. A box is looked up
+        This adds the band's ``fips``, ``south``, ``north`` and ``edges``. A box is looked up
         only as far as the counties reach, so one in wild coordinates costs no more than the whole map.
         """
         reach = self.bands.agg(F.min("west"), F.max("east"), F.min("south"), F.max("north")).first()
@@ -93,15 +90,14 @@ class CountyIndex:
         # Box and band may share several cells. They meet in the one where their overlap begins.
         overlaps = "bottom < north AND top > south AND x_min <= east AND x_max >= west"
         here = F.expr(f"{overlaps} AND _column = {_column_of('greatest(x_min, west)')}")
-        bands = self.bands.withColumn("edges", prepare(F.col("edges")))
-        joined = self._join(probes, bands, F.expr(_cell("_column", "_row")), here, "inner")
+        joined = self._join(probes, F.expr(_cell("_column", "_row")), here, "inner")
         return joined.select(*boxes.columns, "fips", "south", "north", "edges")
 
-    def _join(self, points: DataFrame, bands: DataFrame, cell: Column, condition: Column, how: str) -> DataFrame:
+    def _join(self, points: DataFrame, cell: Column, condition: Column, how: str) -> DataFrame:
         same_cell = cell == F.col("_cell")
         if self.fits_broadcast:
-            return points.join(F.broadcast(bands), same_cell & condition, how)
-        copies = bands.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _salt")
+            return points.join(F.broadcast(self.bands), same_cell & condition, how)
+        copies = self.bands.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _salt")
         same_salt = F.pmod(F.hash(*points.columns), F.lit(SALTS)) == F.col("_salt")
         return points.join(copies.hint("shuffle_hash"), same_cell & same_salt & condition, how)
 
