@@ -1,5 +1,9 @@
-"""The error that jobs raise when their input can't give a meaningful result."""
+"""The errors that jobs raise."""
 
 
 class InputError(Exception):
     """An input is missing, empty or of the wrong shape. The message says which and what to do."""
+
+
+class ConcurrentCompaction(Exception):
+    """Another compaction of the same store has finished first. The store is as that one left it."""

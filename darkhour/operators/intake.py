@@ -71,16 +71,16 @@ class Intake:
         known = store.standing("polls", self._layout).selectExpr(
             "poll_id", "load AS earlier_load", "n_responses AS n_known", "entry_hash AS known_hash"
         )
-        figures = {"n_stored": "count(earlier_load)", "dates": "collect_set(dt)"}
+        figures = {"dates": "collect_set(dt)", "stored_dates": "collect_set(IF(earlier_load IS NULL, NULL, dt))"}
         self._due = PollSet(dated.join(known, "poll_id", "left"), **figures)
-        self._all_new = not self._due.figures["n_stored"]
+        self._all_new = not self._due.figures["stored_dates"]
         if not self._all_new:
             compared, differs = self._due.rows.join(self.response_counts(), "poll_id"), "n_responses > n_known"
             if entries is not None:
                 compared, differs = compared.join(entries, "poll_id"), f"{differs} OR entry_hash != known_hash"
             self._due = PollSet(compared.where(f"earlier_load IS NULL OR {differs}"), **figures)
         self.dates = self._due.figures["dates"]
-        self.revises = self._due.figures["n_stored"] > 0
+        self.revised_dates = self._due.figures["stored_dates"]
 
     def polls(self) -> DataFrame:
         """The polls to collect."""
@@ -98,7 +98,8 @@ class Intake:
 
     def revised(self) -> DataFrame:
         """The (poll_id, earlier_load) of those that are collected again."""
-        return self._due.rows.where(F.isnotnull("earlier_load") & F.lit(self.revises)).select("poll_id", "earlier_load")
+        stored = self._due.rows.where("earlier_load IS NOT NULL" if self.revised_dates else "false")
+        return stored.select("poll_id", "earlier_load")
 
     def withdrawn(self, table: str) -> DataFrame:
         """The stored rows that collecting them again replaces, with the ``earlier_load`` that brought them."""

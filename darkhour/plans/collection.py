@@ -2,11 +2,13 @@
 
 import logging
 from collections.abc import Sequence
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from darkhour.concurrency import concurrently
+from darkhour.errors import ConcurrentCompaction
 from darkhour.operators import collection
 from darkhour.operators.compaction import compact
 from darkhour.operators.intake import Intake, PollSet
@@ -52,7 +54,8 @@ def collect_polls(
         run = collection.Collection(intake.polls(), intake.responses, registry, platforms, edits)
         _store_load(run, intake, counties, store)
     if len(store.layout().loose) >= LOADS_PER_DAY:
-        log.info("Packed %d dates of %s.", len(compact(store)), store.folder)
+        with suppress(ConcurrentCompaction):
+            log.info("Packed %d dates of %s.", len(compact(store)), store.folder)
 
 
 def _store_load(run: collection.Collection, intake: Intake, counties: DataFrame, store: SnapshotStore) -> None:
@@ -69,13 +72,13 @@ def _store_load(run: collection.Collection, intake: Intake, counties: DataFrame,
         lambda: store.write("revised", load, intake.revised()),
     )
     change = collection.summarize_passes(records, outcomes)
-    if intake.revises:
+    if intake.revised_dates:
         withdrawn = collection.summarize_passes(retracted, intake.withdrawn("polls"))
         change = change.union(withdrawn.withColumns({name: -F.col(name) for name in change.columns[2:]}))
     sums = {name: f"sum({name})" for name in ("n_ok", "n_failed", "n_skipped", "n_records")}
     change, totals = measured(change, **sums)
     store.write("passes", load, change)
-    store.commit(load, intake.dates, intake.revises)
+    store.commit(load, intake.dates, intake.revised_dates)
     log.info("Stored load %d in %s: %s", load, store.folder, totals.get | lost.get)
 
 

@@ -126,7 +126,7 @@ def stream_crosscheck(
     """Each county's live figures of agreement with the reference series, whichever side of an hour comes first."""
     arrivals = Arrivals(spark, data_dir, output, loop, batch_megabytes)
     table = LiveCrosscheck(spark, arrivals.output, CountyIndex(arrivals.counties()))
-    arrivals.run(table, arrivals.snapshot_feed(), arrivals.feed("reference_series", schemas.REFERENCE_SERIES))
+    arrivals.run(table, arrivals.restating_feed(), arrivals.feed("reference_series", schemas.REFERENCE_SERIES))
     return table.read()
 
 
@@ -141,7 +141,7 @@ def stream_forecast_verification(
     arrivals = Arrivals(spark, data_dir, output, loop, batch_megabytes)
     table = LiveScoreboard(spark, arrivals.output, CountyIndex(arrivals.counties()))
     forecasts = arrivals.feed("forecasts", schemas.FORECASTS)
-    arrivals.run(table, arrivals.snapshot_feed(), arrivals.listing_feed(), forecasts)
+    arrivals.run(table, arrivals.restating_feed(), arrivals.listing_feed(), forecasts)
     return table.read()
 
 

@@ -1,6 +1,7 @@
 """The store that collection fills: Parquet tables that grow by small loads and are packed by date."""
 
 import json
+import uuid
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, replace
 from datetime import date
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from darkhour.concurrency import concurrently
+from darkhour.errors import ConcurrentCompaction
 from darkhour.functions.times import snapshot_name, utc_date
 from darkhour.sources import files, schemas
 
@@ -24,10 +26,12 @@ RECORD_FIELDS = [field.split()[0] for field in _RECORD.split(",")]
 class Layout:
     """Where the rows of a store lie at one moment. No file that it names is ever changed, so it stays readable."""
 
+    #: How often the store has been compacted.
+    generation: int
     #: The last load that has been packed.
     packed_through: int
-    #: By table and date, the number of the compaction that last wrote it.
-    packs: Mapping[str, Mapping[str, int]]
+    #: By table and date, the name of the pack that holds it.
+    packs: Mapping[str, Mapping[str, str]]
     #: The loads that came since.
     loose: Collection[int]
 
@@ -48,9 +52,9 @@ class SnapshotStore:
     * ``revised``: the polls that a load collected again. Readers no longer see their earlier rows.
     * ``retracted``: the records that these polls had. Together with ``records`` they are the change feed.
 
-    A load is invisible until it is committed, and so is a pack. After a stop, the next run takes the same
-    number and writes over what was left, so nothing is ever stored twice. One collector and one compaction may
-    run at a time. A reader lists one folder per packed date and one per load since, and only those of its dates.
+    A load is invisible until it is committed. After a stop, the next run takes the same number and writes over
+    what was left, so nothing is ever stored twice. One collector runs at a time, and compaction may run beside it.
+    A reader lists one folder per packed date and one per load since, and only those of its dates.
     """
 
     SCHEMAS = {
@@ -84,7 +88,7 @@ class SnapshotStore:
         number = files.last_commit(self.spark, self._packed)
         manifest = json.loads(files.commit_note(self.spark, self._packed, number)) if number else {}
         through = manifest.get("packed_through", 0)
-        layout = Layout(through, manifest.get("packs", {}), range(through + 1, self.last_load() + 1))
+        layout = Layout(number, through, manifest.get("packs", {}), range(through + 1, self.last_load() + 1))
         if dates is None:
             return layout
         indexed = layout.loose and files.matching_names(self.spark, f"{self.folder}/_dates/dt={files.any_of(dates)}/*")
@@ -134,21 +138,28 @@ class SnapshotStore:
         # A pack has the records that were added and since retracted only among the retracted ones.
         since_retracted = counted("retracted", "earlier_load", 1, replace(layout, loose=()))
         added = counted("records", "load", 1, layout).union(since_retracted)
-        if not self.revises(loads):
+        if not self.revised_dates(loads):
             return added
         signed = added.union(counted("retracted", "load", -1, layout))
         return signed.groupBy(*RECORD_FIELDS).agg(F.sum("copies").alias("copies")).where("copies != 0")
 
-    def revises(self, loads: Iterable[int]) -> bool:
-        """Whether any of some loads collected a poll again."""
-        return any(self._note(load)["revises"] for load in loads)
+    def revised_dates(self, loads: Iterable[int]) -> set[date]:
+        """The dates of the polls that some loads collected again."""
+        return {date.fromisoformat(day) for load in loads for day in self._note(load)["revised_dates"]}
 
-    def snapshots(self, loads: Collection[int] | None = None) -> DataFrame:
-        """The records, or those that some loads gained, in the form of snapshot rows. A pass counts as one file."""
+    def snapshots(self, loads: Collection[int] | None = None, whole_dates: Collection[date] = ()) -> DataFrame:
+        """The records in the form of snapshot rows, each pass counting as one file.
+
+        Given some loads, these are the records that they gained, but of any ``whole_dates`` all that now stand.
+        """
         if loads is None:
             records = self.records()
         else:
             records = self.changes(loads).withColumn("copies", F.expr("explode(array_repeat(1, INT(copies)))"))
+        if whole_dates:
+            is_whole = utc_date("observed_at").isin(list(whole_dates))
+            standing = self.standing("records", self.layout(whole_dates)).where(is_whole)
+            records = records.where(~is_whole).select(*RECORD_FIELDS).union(standing.select(*RECORD_FIELDS))
         return records.withColumn("file_name", snapshot_name("pass_at")).drop("pass_at", "copies")
 
     def listing(self, loads: Collection[int] | None = None) -> DataFrame:
@@ -165,46 +176,53 @@ class SnapshotStore:
         """Write one table's share of a load that isn't committed yet, and return it as written."""
         return files.store_table(rows.select(*self._columns(table)), f"{self.folder}/{table}/load={load}")
 
-    def commit(self, load: int, dates: Collection[date], revises: bool) -> None:
+    def commit(self, load: int, dates: Collection[date], revised_dates: Collection[date]) -> None:
         """Index a load under the dates of its polls and show it to readers, in all tables at once."""
         for day in dates:
             files.touch(self.spark, f"{self.folder}/_dates/dt={day}/{load}")
-        files.commit(self.spark, self.folder, load, json.dumps({"dates": sorted(map(str, dates)), "revises": revises}))
+        note = {"dates": sorted(dates), "revised_dates": sorted(revised_dates)}
+        files.commit(self.spark, self.folder, load, json.dumps(note, default=str))
 
     def pack(self, layout: Layout, dates: Iterable[date], contents: Mapping[str, DataFrame]) -> None:
-        """Replace a layout's loose loads and the packs of their dates by new contents, whose rows have a ``dt``."""
-        number, days = files.last_commit(self.spark, self._packed) + 1, set(map(str, dates))
+        """Replace a layout's loose loads and the packs of their dates by new contents, whose rows have a ``dt``.
+
+        Every attempt writes to folders of its own, so of two that overlap, the later one fails and harms nothing.
+        """
+        generation, days = layout.generation + 1, set(map(str, dates))
+        attempt = f"{generation}-{uuid.uuid4().hex}"
 
-        def write(table: str) -> dict[str, int]:
-            path, columns = f"{self._packed}/{table}/pack={number}", [*self._columns(table), "load", "dt"]
+        def write(table: str) -> dict[str, str]:
+            path, columns = f"{self._packed}/{table}/pack={attempt}", [*self._columns(table), "load", "dt"]
             # Rebalancing gives a quiet day one file and splits a storm day. Sorted ids let a revision skip row groups.
             rows = contents[table].select(*columns).hint("rebalance", "dt")
             files.overwrite(rows.sortWithinPartitions("dt", "pass_at" if table == "passes" else "poll_id"), path, "dt")
             filled = [name.removeprefix("dt=") for name in files.matching_names(self.spark, f"{path}/dt=*")]
             kept = {day: pack for day, pack in layout.packs.get(table, {}).items() if day not in days}
-            return kept | dict.fromkeys(filled, number)
+            return kept | dict.fromkeys(filled, attempt)
 
         packs = dict(zip(contents, concurrently(self.spark, *(partial(write, table) for table in contents))))
+        if files.last_commit(self.spark, self._packed) != layout.generation:
+            raise ConcurrentCompaction(f"Another compaction of {self.folder} has finished first.")
         manifest = {"packed_through": max(layout.loose), "packs": packs}
-        files.commit(self.spark, self._packed, number, json.dumps(manifest))
+        files.commit(self.spark, self._packed, generation, json.dumps(manifest))
 
     def n_files(self, layout: Layout) -> int:
         """How many data files a reader of all tables of a layout opens."""
         return sum(len(self.rows(table, layout).inputFiles()) for table in self.SCHEMAS)
 
     def superseded(self) -> list[str]:
-        """The folders that compaction has replaced. Only reads that began before it still need them."""
-        last_pack, layout, found = files.last_commit(self.spark, self._packed), self.layout(), []
+        """The folders that compaction has replaced or left unfinished. Only reads begun earlier still need any."""
+        layout, found = self.layout(), []
 
         def numbered(root: str, kind: str, last: int) -> list[str]:
             names = files.matching_names(self.spark, f"{root}/{kind}=*")
-            return [name for name in names if int(name.partition("=")[2]) <= last]
+            return [name for name in names if int(name.removeprefix(f"{kind}=").partition("-")[0]) <= last]
 
         for table in self.SCHEMAS:
             loads, packs = f"{self.folder}/{table}", f"{self._packed}/{table}"
             current = set(self._folders(table, layout)[packs])
             found += [f"{loads}/{load}" for load in numbered(loads, "load", layout.packed_through)]
-            for pack in numbered(packs, "pack", last_pack):
+            for pack in numbered(packs, "pack", layout.generation):
                 days = {f"{pack}/{day}" for day in files.matching_names(self.spark, f"{packs}/{pack}/dt=*")}
                 found += [f"{packs}/{day}" for day in days - current]
         return sorted(found)

@@ -78,7 +78,7 @@ def revises_records(spark: SparkSession, path: str, data_files: DataFrame) -> bo
     store = SnapshotStore(spark, path)
     if not store.last_load():
         return False
-    return store.revises(int(PurePosixPath(row.path).name) for row in data_files.toLocalIterator())
+    return any(store.revised_dates([int(PurePosixPath(row.path).name)]) for row in data_files.toLocalIterator())
 
 
 def with_origin(snapshot_files: DataFrame, collector_id: int = 0) -> DataFrame:

@@ -44,11 +44,12 @@ class StateTable(Partitioned):
         step: int | str,
         new_contents: Callable[[], DataFrame],
         derive: Callable[[DataFrame], None] = lambda contents: None,
+        replaced: Iterable = (),
     ) -> None:
         """Replace partitions by contents computed from their present rows, unless the last merge was of this step.
 
         ``derive`` gets the new contents, to update the tables that follow from them. If a run stops
-        before that is done, the next call does it first.
+        before that is done, the next call does it first. The ``replaced`` partitions go even if they get no rows.
         """
         last = self._last_commit()
         self._derive_once(last, derive)
@@ -61,7 +62,8 @@ class StateTable(Partitioned):
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
         filled = {name: 1 - last["slots"].get(name, 1) for name in seen.get["partitions"]}
-        commit = {"number": last["number"] + 1, "step": str(step), "slots": last["slots"] | filled, "filled": [*filled]}
+        kept = {name: last["slots"][name] for name in last["slots"].keys() - set(map(str, replaced))}
+        commit = {"number": last["number"] + 1, "step": str(step), "slots": kept | filled, "filled": [*filled]}
         files.commit(self.spark, self.path, commit["number"], json.dumps(commit))
         self._derive_once(commit, derive)
 

@@ -16,6 +16,7 @@ from darkhour.sources.snapshot_store import SnapshotStore
 from darkhour.sources.snapshots import SNAPSHOT_GLOB, accepting_untyped_columns, is_snapshot_folder, with_origin
 from darkhour.sources.tables import Tables
 from darkhour.streaming import runner
+from darkhour.streaming.labels import Restatement
 from darkhour.streaming.runner import Feed
 
 log = logging.getLogger(__name__)
@@ -83,6 +84,17 @@ class Arrivals(Tables):
             return Feed(with_origin(stream))
         return self.feed("outage_records", schemas.OUTAGE_RECORDS)
 
+    def restating_feed(self) -> Feed:
+        """Like ``snapshot_feed``, but in Restatements: a date on which a store revised polls comes whole."""
+        if not self.store:
+            return Feed(self.snapshot_feed().stream, Restatement)
+
+        def restated(loads: list[int]) -> Restatement:
+            dates = self.store.revised_dates(loads)
+            return Restatement(self.store.snapshots(loads, dates), dates)
+
+        return runner.follow_store(self.store, restated)
+
     def listing_feed(self) -> Feed:
         """The listed snapshot files, or the passes of the store that collection fills."""
         store = SnapshotStore(self.spark, self.path("outage_records"))

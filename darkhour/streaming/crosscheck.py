@@ -11,7 +11,7 @@ from darkhour.operators.spatial import CountyIndex
 from darkhour.sources import files, schemas
 from darkhour.sources.series import harmonize
 from darkhour.sources.state_table import StateTable
-from darkhour.streaming.labels import LabelTable
+from darkhour.streaming.labels import LabelTable, Restatement
 
 _COUNTS = "fips STRING, n_pairs BIGINT, n_missed BIGINT, n_false BIGINT"
 _TALLIES = f"{_COUNTS}, sum_scraped DOUBLE, sum_reference DOUBLE, dt DATE"
@@ -29,20 +29,22 @@ class LiveCrosscheck:
         self.tallies = StateTable(spark, f"{folder}/daily", _TALLIES, "month DATE")
         self.figures_path = f"{folder}/agreement"
 
-    def __call__(self, snapshots: DataFrame, release: DataFrame, batch_id: int) -> None:
+    def __call__(self, snapshots: Restatement, release: DataFrame, batch_id: int) -> None:
         """Merge a batch of each stream and rewrite the county figures."""
         scraped_dates, reported_dates = concurrently(
             self.spark,
             lambda: self._merge_snapshots(snapshots, batch_id),
             lambda: self._merge_release(release, batch_id),
         )
-        self.tallies.merge(batch_id, lambda: self._tally_months({*scraped_dates, *reported_dates}))
+        dates = {*scraped_dates, *reported_dates}
+        months = {date.replace(day=1) for date in dates}
+        self.tallies.merge(batch_id, lambda: self._tally_months(dates, months), replaced=months)
         totals = self.tallies.read().groupBy("fips").agg(*(F.sum(name).alias(name) for name in crosscheck.TALLIES))
         files.overwrite(crosscheck.with_agreement(totals).drop("sum_scraped", "sum_reference"), self.figures_path)
 
-    def _merge_snapshots(self, snapshots: DataFrame, batch_id: int) -> list:
-        placed = placement.place(readable_records(snapshots, strict=False), self.index)
-        return self.scraped.merge(batch_id, labels.utility_peaks(labels.with_time_block(placed)))
+    def _merge_snapshots(self, snapshots: Restatement, batch_id: int) -> list:
+        placed = placement.place(readable_records(snapshots.rows, strict=False), self.index)
+        return self.scraped.merge(batch_id, labels.utility_peaks(labels.with_time_block(placed)), snapshots.whole_dates)
 
     def _merge_release(self, release: DataFrame, batch_id: int) -> list:
         rows = harmonize(release, "reference series", "double").dropna(subset=labels.LABEL_KEY)
@@ -50,11 +52,11 @@ class LiveCrosscheck:
         self.reported.merge(batch_id, lambda: rows.unionByName(self.reported.read(dates)))
         return dates
 
-    def _tally_months(self, dates: set) -> DataFrame:
+    def _tally_months(self, dates: set, months: set) -> DataFrame:
         """The daily tallies of the dates' months. A day has few rows, so a month shares one partition."""
         pairs = crosscheck.pair(self.scraped.labels.read(dates), self.reported.read(dates))
         redone = crosscheck.tally(pairs, ["fips", utc_date("time_block").alias("dt")])
-        kept = self.tallies.read({date.replace(day=1) for date in dates}).where(~F.col("dt").isin(dates))
+        kept = self.tallies.read(months).where(~F.col("dt").isin(dates))
         return kept.unionByName(redone.withColumn("month", F.trunc("dt", "month")))
 
     def read(self) -> DataFrame:

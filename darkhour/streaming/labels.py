@@ -1,8 +1,10 @@
 """Label tables that take in new and late records without rebuilding their history."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict
+from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +25,13 @@ log = logging.getLogger(__name__)
 _PEAKS = "fips STRING, time_block TIMESTAMP, utility_id STRING, customers_out BIGINT"
 
 
+class Restatement(NamedTuple):
+    """A batch of snapshot rows that holds the ``whole_dates`` complete, so that their earlier rows no longer count."""
+
+    rows: DataFrame
+    whole_dates: Collection[date] = ()
+
+
 class LabelTable:
     """The table ``labels_by_date``, stored beside the utility ``peaks`` that its labels are the sums of.
 
@@ -36,15 +45,21 @@ class LabelTable:
         self.labels = PartitionedTable(spark, f"{folder}/labels_by_date", schemas.LABELS + further)
         self._sums = [F.sum(name).alias(name) for name in counters]
 
-    def merge(self, step: int | str, new_peaks: DataFrame) -> list:
-        """Take in a batch's utility peaks, rewrite the labels of the dates that it touches, and return these."""
+    def merge(self, step: int | str, new_peaks: DataFrame, whole_dates: Collection[date] = ()) -> list:
+        """Take in a batch's utility peaks, rewrite the labels of the dates that it touches, and return these.
+
+        On any ``whole_dates`` the batch replaces the stored peaks, so there a label can also fall or vanish.
+        """
         new_peaks, dates = self.peaks.touched_by(dated(new_peaks))
+        continued = set(dates).difference(whole_dates)
         self.peaks.merge(
             step,
-            lambda: dated(labels.utility_peaks(new_peaks.unionByName(self.peaks.read(dates)), *self._sums)),
+            lambda: dated(labels.utility_peaks(new_peaks.unionByName(self.peaks.read(continued)), *self._sums)),
             derive=lambda peaks: self.labels.replace(dated(labels.labels_from_peaks(peaks, *self._sums))),
+            replaced=whole_dates,
         )
-        return dates
+        self.labels.clear(day for day in whole_dates if str(day) not in self.peaks.partitions())
+        return [*continued, *whole_dates]
 
     def read(self) -> DataFrame:
         """The current labels."""

@@ -22,7 +22,7 @@ class Feed:
     """A stream, and how to get from one of its batches to the rows that a handler is to see."""
 
     stream: DataFrame
-    rows: Callable[[DataFrame], DataFrame] = lambda batch: batch
+    rows: Callable[[DataFrame], object] = lambda batch: batch
 
 
 def read_stream(
@@ -47,7 +47,7 @@ def committed_loads(store: SnapshotStore) -> DataFrame:
     return markers.selectExpr("BIGINT(_metadata.file_name) AS load")
 
 
-def follow_store(store: SnapshotStore, read_loads: Callable[[list[int]], DataFrame]) -> Feed:
+def follow_store(store: SnapshotStore, read_loads: Callable[[list[int]], object]) -> Feed:
     """What each load adds to a snapshot store."""
     return Feed(committed_loads(store), lambda batch: read_loads([row.load for row in batch.collect()]))
 

@@ -1,5 +1,6 @@
 """A forecast's scores per county while forecasts, snapshots and pass listings keep arriving."""
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,9 +16,10 @@ from darkhour.sources import files, schemas
 from darkhour.sources.partitioned_table import PartitionedTable
 from darkhour.sources.scratch import checkpointed
 from darkhour.sources.state_table import StateTable
-from darkhour.streaming.labels import LabelTable, dated
+from darkhour.streaming.labels import LabelTable, Restatement, dated
 
 _COUNTS = "fips STRING, n_hits BIGINT, n_misses BIGINT, n_false_alarms BIGINT, n_quiet BIGINT"
+_PRESENCE = "fips STRING, collector_id BIGINT, since TIMESTAMP, until TIMESTAMP"
 _COUNTIES = """
     fips STRING, first_hour TIMESTAMP, last_hour TIMESTAMP, watchers ARRAY<BIGINT>,
     stale_spans ARRAY<STRUCT<since: DATE, until: DATE>>
@@ -28,7 +30,8 @@ class LiveScoreboard:
     """Keeps forecasts, labels and passes by date, and redoes the daily tallies of the dates that a batch affects.
 
     A record reaches beyond its own date in two ways. It may lengthen its county's labelled period, or show
-    that a further collector watches the county. Either can make absent hours on other dates quiet.
+    that a further collector watches the county. Either can make absent hours on other dates quiet, and a
+    retraction can undo either.
     """
 
     def __init__(self, spark: SparkSession, folder: str, index: CountyIndex):
@@ -37,11 +40,12 @@ class LiveScoreboard:
         self.forecasts = StateTable(spark, f"{folder}/forecasts", schemas.FORECASTS)
         self.scraped = LabelTable(spark, folder)
         self.passes = StateTable(spark, f"{folder}/pass_hours", "collector_id BIGINT, time_block TIMESTAMP")
+        self.presence = StateTable(spark, f"{folder}/presence", _PRESENCE)
         self.counties = StateTable(spark, f"{folder}/counties", _COUNTIES, "bucket INT")
         self.tallies = PartitionedTable(spark, f"{folder}/daily", f"{_COUNTS}, n_unscored BIGINT")
         self.path = f"{folder}/scoreboard"
 
-    def __call__(self, snapshots: DataFrame, listing: DataFrame, forecasts: DataFrame, batch_id: int) -> None:
+    def __call__(self, snapshots: Restatement, listing: DataFrame, forecasts: DataFrame, batch_id: int) -> None:
         """Merge a batch of each stream and rewrite the scoreboard."""
         affected = concurrently(
             self.spark,
@@ -65,16 +69,28 @@ class LiveScoreboard:
         self.passes.merge(batch_id, lambda: hours.unionByName(self.passes.read(dates)).distinct())
         return dates
 
-    def _merge_snapshots(self, snapshots: DataFrame, batch_id: int) -> list[date]:
-        readable = readable_records(with_watchers_only(snapshots), strict=False)
+    def _merge_snapshots(self, snapshots: Restatement, batch_id: int) -> list[date]:
+        readable = readable_records(with_watchers_only(snapshots.rows), strict=False)
         peaks = checkpointed(labels.collector_peaks(placement.place(readable, self.index)))
         dates, _ = concurrently(
             self.spark,
-            lambda: self.scraped.merge(batch_id, peaks.drop("collector_id")),
-            lambda: self.counties.merge(batch_id, lambda: self._widened_counties(peaks)),
+            lambda: self.scraped.merge(batch_id, peaks.drop("collector_id"), snapshots.whole_dates),
+            lambda: self._merge_presence(peaks, snapshots.whole_dates, batch_id),
         )
         return dates
 
+    def _merge_presence(self, peaks: DataFrame, whole_dates: Collection[date], batch_id: int) -> None:
+        """Keep from when until when each collector saw each county on each date, and from that the counties."""
+        hours = dated(peaks).selectExpr("fips", "collector_id", "time_block AS since", "time_block AS until", "dt")
+        dates = set(hours.agg(F.collect_set("dt")).first()[0])
+
+        def merged() -> DataFrame:
+            known = hours.unionByName(self.presence.read(dates.difference(whole_dates)))
+            return known.groupBy("fips", "collector_id", "dt").agg(*_extent())
+
+        self.presence.merge(batch_id, merged, replaced=whole_dates)
+        self.counties.merge(batch_id, lambda: self._updated_counties(None if whole_dates else dates))
+
     def _stale_dates(self) -> list[date]:
         """The dates that have forecasts and lie in a stale span. One stray record can make a span decades long."""
         forecast_dates = F.lit(self.forecasts.partitions()).cast("array<date>")
@@ -82,24 +98,27 @@ class LiveScoreboard:
         within = F.filter(forecast_dates, lambda day: day.between(F.col("since"), F.col("until")))
         return spans.select(F.explode(within).alias("dt")).agg(F.collect_set("dt")).first()[0]
 
-    def _widened_counties(self, peaks: DataFrame) -> DataFrame:
-        """Each county's period and watchers after some peaks, with the spans of dates that this makes stale."""
-        seen = peaks.groupBy("fips").agg(
-            F.min("time_block").alias("since"),
-            F.max("time_block").alias("until"),
-            F.collect_set("collector_id").alias("seen_by"),
-        )
-        first, last = F.least("first_hour", "since"), F.greatest("last_hour", "until")
-        watchers = F.array_union(F.coalesce("watchers", F.array()), F.coalesce("seen_by", F.array()))
+    def _updated_counties(self, added_on: set[date] | None) -> DataFrame:
+        """Each county's period and watchers, with the spans of dates that their change makes stale.
 
-        def dates(start: Column, end: Column) -> Column:
+        They are widened by the dates on which records were only added, or else worked out afresh.
+        """
+        seen = self.presence.read(added_on).groupBy("fips").agg(*_extent(), F.collect_set("collector_id").alias("ids"))
+        first, last, watchers = F.col("since"), F.col("until"), F.coalesce("ids", F.array())
+        if added_on is not None:
+            first, last = F.least("first_hour", first), F.greatest("last_hour", last)
+            watchers = F.array_union(F.coalesce("watchers", F.array()), watchers)
+
+        def between(*hours: Column | str) -> Column:
+            start, end = F.least(*hours), F.greatest(*hours)
             span = F.struct(utc_date(start).alias("since"), utc_date(end).alias("until"))
             return F.when(start < end, F.array(span)).otherwise(F.array())
 
-        added = F.concat(dates(first, F.col("first_hour")), dates(F.col("last_hour"), last))
-        stale = F.when(F.size(watchers) == F.size("watchers"), added).otherwise(dates(first, last))
-        widened = self.counties.read().join(seen, "fips", "full").select("fips", first, last, watchers, stale, F.lit(0))
-        return widened.toDF("fips", "first_hour", "last_hour", "watchers", "stale_spans", "bucket")
+        moved_ends = F.concat(between(first, "first_hour"), between(last, "last_hour"))
+        same_watchers = F.sort_array(watchers) == F.sort_array("watchers")
+        stale = F.when(same_watchers, moved_ends).otherwise(between(first, "first_hour", last, "last_hour"))
+        updated = self.counties.read().join(seen, "fips", "full").select("fips", first, last, watchers, stale, F.lit(0))
+        return updated.toDF("fips", "first_hour", "last_hour", "watchers", "stale_spans", "bucket")
 
     def _tally(self, dates: set[date]) -> DataFrame:
         watched = (
@@ -116,3 +135,7 @@ class LiveScoreboard:
     def read(self) -> DataFrame:
         """The current scores of every county with a standing forecast."""
         return files.read_or_empty(self.spark, self.path, f"{_COUNTS}, success_index DOUBLE, n_unscored BIGINT")
+
+
+def _extent() -> list[Column]:
+    return [F.min("since").alias("since"), F.max("until").alias("until")]

@@ -1,12 +1,14 @@
 """Compaction, revisions and the change feed of the snapshot store, under stops and late responses."""
 
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from darkhour.errors import InputError
+from darkhour.concurrency import concurrently
+from darkhour.errors import ConcurrentCompaction, InputError
 from darkhour.operators.compaction import compact
 from darkhour.plans import collection, labels, snapshots, store, streams
 from darkhour.sources import files
@@ -93,7 +95,7 @@ def test_packed_polls_are_revised_and_only_their_dates_are_packed_again(site, mo
     monkeypatch.undo()
     assert rows_of(site.collect(tile_payloads=[tile(3, 2)]), "customers_out") == [(5,)]
 
-    pack = SnapshotStore.pack
+    pack, overtaken = SnapshotStore.pack, site.store.layout()
 
     def pack_while_a_load_arrives(*arguments):
         site.collect(polls=[poll(3, "FEED", feed(Brel=8), hours=24)])
@@ -101,8 +103,11 @@ def test_packed_polls_are_revised_and_only_their_dates_are_packed_again(site, mo
 
     monkeypatch.setattr(SnapshotStore, "pack", pack_while_a_load_arrives)
     compact(site.store)
+    with pytest.raises(ConcurrentCompaction):
+        pack(site.store, overtaken, [], {})
     layout = site.store.layout()
-    assert (layout.packs["polls"], list(layout.loose)) == ({"2024-08-30": 1, "2024-08-31": 2}, [3])
+    generations = {day: name.partition("-")[0] for day, name in layout.packs["polls"].items()}
+    assert (generations, list(layout.loose)) == ({"2024-08-30": "1", "2024-08-31": "2"}, [3])
     assert rows_of(site.store.records(), "customers_out") == [(5,), (8,)] and site.feed(2) == [(6, -1)]
     assert rows_of(site.store.read("passes"), "n_ok", "n_records", "customers_out") == [(1, 1, 5), (2, 1, 8)]
 
@@ -130,6 +135,22 @@ def test_labels_and_the_loaded_table_follow_late_lowered_and_emptied_tiles(site)
     assert sorted((site.folder / "refreshed/labels_by_date/dt=2024-08-31").iterdir()) == other_date
 
 
+def test_the_live_cross_check_and_scoreboard_forget_a_retracted_hour(site):
+    def live() -> list:
+        jobs = {streams.stream_crosscheck: ["n_pairs"], streams.stream_forecast_verification: ["n_hits", "n_unscored"]}
+        tables = concurrently(site.spark, *(partial(job, site.spark, data, f"{data}/{job.__name__}") for job in jobs))
+        return [rows_of(table, *columns) for table, columns in zip(tables, jobs.values())]
+
+    forecasts = [(day, "01001", at(24 * day), 6, 1) for day in range(3)]
+    data = land(site.folder, forecasts=forecasts, reference_series=[("01001", at(48), 200.0)])
+    polls = [poll(day, "TILED", METADATA, hours=24 * day) for day in range(3)]
+    site.collect(polls=polls, tile_payloads=[tile(1, 0, 100), tile(2, 2, 200)])
+    assert live() == [[(1,)], [(2, 0)]]
+    # Without its last label, the county's period no longer reaches the quiet day in between.
+    site.collect(tile_payloads=[tile(3, 2)])
+    assert live() == [[], [(1, 2)]]
+
+
 def test_a_corrected_entry_revises_history_only_on_request_and_once_whenever_the_run_stops(site, monkeypatch):
     def revise():
         return rows_of(store.revise_and_relabel(site.spark, str(site.folder), f"{site.folder}/revised"))

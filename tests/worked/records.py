@@ -201,3 +201,27 @@ def tiles_are_columns_128_and_129_of_row_127():
     registry = [entry(1, "U", root_quadkeys=["12222223", "122222220"]), entry(2, "LAYER", "arcgis"), entry(3, "WORLD")]
     expected = [("U", "12222222", 2, False), ("U", "12222223", 1, True), ("WORLD", "12222222", 1, True)]
     return {"outage_records": rows, "registry": registry, "counties": THREE_COUNTIES}, expected
+
+
+@example_of(labels.county_quarter_hour_labels)
+def nothing_is_carried_into_an_empty_quarter():
+    records = tagged("1", {0: 150, 0.2: 20, 0.5: 30}) + tagged("1", {0.7: 70}, "V")
+    return {"outage_records": records}, [("00001", at(0), 150, 1), ("00001", at(0.5), 100, 1)]
+
+
+@example_of(labels.labels_incremental_refresh)
+def a_late_file_raises_one_hour_and_an_unlisted_one_adds_another():
+    listing = [(1, snapshot_name(at(hour)), at(landed)) for hour, landed in [(0, 0), (1, 1), (0.5, 48.5)]]
+    return {"outage_records": tagged("1", {0: 5, 0.5: 200, 1: 7, 2: 9}), "snapshot_files": listing}, [
+        ("00001", at(0), 200, 1, 5, "updated"),
+        ("00001", at(1), 7, 0, 7, "unchanged"),
+        ("00001", at(2), 9, 0, None, "inserted"),
+    ]
+
+
+@example_of(placement.nearest_county_for_strays)
+def a_point_on_a_border_one_offshore_and_one_far_out():
+    points = [(0.5, 0.5), (0.5, 1.0), (0.5, 1.0), (1.03, 1.5), (1.06, 1.5)]
+    records = [record(at(0), 1, latitude=y, longitude=x) for y, x in points]
+    nearest = [(0.5, 1.0, 2, "01001", 0.0), (1.03, 1.5, 1, "01003", 0.03), (1.06, 1.5, 1, None, None)]
+    return {"outage_records": records}, nearest
