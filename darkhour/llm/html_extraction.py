@@ -10,6 +10,7 @@ can't skip what interrupts it, so hinted words between two pieces of content are
 
 from collections.abc import Mapping
 from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -43,10 +44,19 @@ _PRIOR_WORDS = 100
 _LABELLED = r"(?i)<(?:article|main)[\s>]"
 _PLACES = {kind: place for place, kind in enumerate(KINDS)}
 _IS_WORD, _IS_HINTED = np.isin(KINDS, WORD_KINDS), np.isin(KINDS, list(HINTED_WORDS.values()))
-_IS_STEPPED = ~_IS_WORD | np.equal(KINDS, LINK_WORD)
+_IS_MARKUP, _IS_BORDER = ~_IS_WORD | np.equal(KINDS, LINK_WORD), np.isin(KINDS, ["article", "main"])
 _LOWEST, _HIGHEST = np.where(_IS_WORD, 0.01, -np.inf), np.where(_IS_WORD, 1.0, -0.01)
 
 
+class _Lesson(NamedTuple):
+    """A labelled page: its tokens' kinds, also as if nothing around the label had a hint, and its content's places."""
+
+    kinds: np.ndarray
+    unhinted_kinds: np.ndarray
+    amounts: np.ndarray
+    content: list[int]
+
+
 def fit_token_weights(
     pages: DataFrame,
     id_col: str = "page_id",
@@ -59,22 +69,27 @@ def fit_token_weights(
 
     Hinted words are weighed by counting. Then, whenever a page's best run is not its labelled one, a
     passive-aggressive step moves the weights of tags and links just far enough. Training halves the words inside
-    the label and doubles those outside, which leaves a margin. Without labelled pages, the initial weights remain.
+    the label and doubles those outside, which leaves a margin. Each page is shown again without the hints around
+    its label, to learn what leaving an article must cost. Without labelled pages, the initial weights remain.
     """
     labelled = pages.where(F.col(html_col).rlike(_LABELLED)).select(id_col, html_col)
     sample = labelled_sample(labelled, labelled.select(id_col, F.lit(0)), max_pages, max_bytes)
     lessons = [lesson for page in sample if (lesson := _lesson(tokenise(page.text.decode(errors="replace"))))]
 
     n_content, n_all = np.zeros(len(KINDS)), np.zeros(len(KINDS))
-    for kinds, amounts, content in lessons:
+    for kinds, _, amounts, content in lessons:
         n_content += np.bincount(kinds[content], amounts[content], len(KINDS))
         n_all += np.bincount(kinds, amounts, len(KINDS))
     weights = np.where(_IS_HINTED, n_content / (n_all + _PRIOR_WORDS), [INITIAL_WEIGHTS[kind] for kind in KINDS])
     history = [weights]
     for lesson in lessons * epochs:
-        history.append(_stepped(history[-1], *lesson))
+        history.append(_stepped(history[-1], lesson, _IS_MARKUP))
     # The mean over the last epoch evens out pages that contradict each other.
-    return dict(zip(KINDS, np.mean(history[-len(lessons) :], axis=0).tolist()))
+    weights = np.mean(history[-len(lessons) :], axis=0)
+    # This comes last, or the other tags would learn nothing that helps on a page without a label.
+    for lesson in lessons * epochs:
+        weights = _stepped(weights, lesson._replace(kinds=lesson.unhinted_kinds), _IS_BORDER)
+    return dict(zip(KINDS, weights.tolist()))
 
 
 def with_main_text(
@@ -121,29 +136,28 @@ def _word_places(tokens: list[Token]) -> list[int]:
     return [place for place, token in enumerate(tokens) if token.amount and _IS_WORD[_PLACES[token.kind]]]
 
 
-def _lesson(tokens: list[Token]) -> tuple[np.ndarray, np.ndarray, list[int]] | None:
-    """A labelled page's token kinds and amounts, and the places of its content.
-
-    Hinted words inside the label, such as an article's comments, are content only if it has no plain ones.
-    """
+def _lesson(tokens: list[Token]) -> _Lesson | None:
+    """Hinted words inside the label, such as an article's comments, are content only if it has no plain ones."""
     for element in ("article", "main"):
         content = [place for place in _word_places(tokens) if tokens[place].within == element]
         if not all(tokens[place].hint for place in content):
             if any(tokens[place].kind == WORD for place in content):
                 content = [place for place in content if not tokens[place].hint]
             kinds, amounts = np.array([(_PLACES[token.kind], token.amount) for token in tokens]).T
-            return kinds, amounts, content
+            is_around = _IS_HINTED[kinds] & [token.within != element for token in tokens]
+            return _Lesson(kinds, np.where(is_around, _PLACES[WORD], kinds), amounts, content)
     return None
 
 
-def _stepped(weights: np.ndarray, kinds: np.ndarray, amounts: np.ndarray, content: list[int]) -> np.ndarray:
+def _stepped(weights: np.ndarray, lesson: _Lesson, movable: np.ndarray) -> np.ndarray:
+    kinds, _, amounts, content = lesson
     labelled, margin = slice(content[0], content[-1] + 1), np.full(len(kinds), 2.0)
     margin[labelled] = 0.5
     amounts = amounts * np.where(_IS_WORD[kinds], margin, 1)
     found = slice(*best_run(weights[kinds] * amounts))
     difference = np.subtract(*(np.bincount(kinds[run], amounts[run], len(KINDS)) for run in (labelled, found)))
-    shortfall, direction = -weights @ difference, difference * _IS_STEPPED
+    shortfall, direction = -weights @ difference, difference * movable
     if not direction.any():
         return weights
     step = min(shortfall / (direction @ direction), 1.0)
-    return np.where(_IS_STEPPED, np.clip(weights + step * direction, _LOWEST, _HIGHEST), weights)
+    return np.where(movable, np.clip(weights + step * direction, _LOWEST, _HIGHEST), weights)

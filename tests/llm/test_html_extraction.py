@@ -1,5 +1,7 @@
 """Main-text extraction: the scan against brute force, the markup rules, and learning from labelled pages."""
 
+import re
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -82,6 +84,14 @@ def test_weights_from_labelled_pages_carry_over_to_unlabelled_ones(spark):
     assert fit_token_weights(frame(spark, PAGES, [(1, html)])) == INITIAL_WEIGHTS
 
 
+def test_the_scan_finds_the_sample_articles_without_any_hint_but_only_with_learned_weights(spark, data_root):
+    pages = spark.read.parquet(str(data_root / "sf0.01/pages.parquet"))
+    weights = fit_token_weights(pages.where("page_id % 2 = 0"))
+    for row in pages.where("page_id % 2 = 1").collect():
+        unhinted = re.sub(r"<(/?)(?:nav|footer|div)[^>]*>", r"<\1div>", row.html)
+        assert main_text(unhinted, weights) == main_text(row.html, weights) != main_text(unhinted, INITIAL_WEIGHTS)
+
+
 def test_labelled_pages_overrule_a_hint(spark):
     def promoted(seed: int, wrapper: str) -> str:
         story = f"<h1>Title</h1><div class=promo>{prose(seed, 50)}</div>"
