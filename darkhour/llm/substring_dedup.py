@@ -4,8 +4,8 @@ Each unit is lower-cased, its white space is collapsed, and its 128-bit digest i
 corpus. Passages are often pasted into the middle of a line, so a long line is divided further: each stretch
 at its sentence end of least hash, or without one after its word of least hash. That depends only on the words
 nearby. A passage that two places share is therefore divided alike in both, but for at most
-``max_unit_words`` words at either end: with the defaults, every repeat of 50 words or more is found.
-A repeated whole line is cut however short it is.
+``max_unit_words`` words at either end: with the defaults, every repeat of 50 words or more is found,
+provided that its line breaks are in the same places. A repeated whole line is cut however short it is.
 """
 
 from dataclasses import dataclass

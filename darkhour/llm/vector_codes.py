@@ -4,7 +4,8 @@ Components are scaled and rounded down to integers first. Sums of integers don't
 codebooks are the same for any partitioning and after any retry. Nearest entries are found by ``slicing``.
 
 A vector is unusable if it is null or empty, holds a null or non-finite component, or is not of the codebooks'
-length. Its row takes no part in training and gets no code.
+length. Its row takes no part in training and gets no code. A component so large that a squared distance could
+exceed 64 bits is an error; with the defaults and 64 components, that is one beyond 46,000.
 """
 
 from collections.abc import Iterator
