@@ -124,8 +124,14 @@ def _later_copies(suspects: DataFrame, texts: DataFrame, spans: str, may_overlap
     candidates = lined.select("key", relay.alias("relay"), F.inline(F.transform(spans, candidate)))
     firsts = first_per_key(first_per_key(candidates, ["content", "relay"], "key", "place"), ["content"], "key", "place")
     spared = firsts.groupBy("key").agg(F.flatten(F.collect_list("spared")).alias("spared"))
-    later = F.array_except(spans, F.coalesce("spared", F.array()))
-    return suspects.join(spared, "key", "left").withColumn(spans, later).drop("spared")
+    return suspects.join(spared, "key", "left").withColumn(spans, _without(spans, "spared")).drop("spared")
+
+
+def _without(spans: str, others: str) -> Column:
+    """Spans are packed into numbers, since array_except would compare every struct with every other."""
+    own, gone = (F.transform(name, lambda span: span.place * 2**32 + span.n_lines) for name in (spans, others))
+    left = F.array_except(own, F.coalesce(gone, F.array()))
+    return F.transform(left, lambda number: _span(F.shiftright(number, 32).cast("int"), (number % 2**32).cast("int")))
 
 
 def _span(place: Column, n_lines: Column) -> Column:
