@@ -1,5 +1,8 @@
 """UTC time arithmetic. Nothing here depends on the session's time zone."""
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -58,6 +61,11 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(block_number(instant, DAY).cast("int"))
 
 
+def is_on_dates(instant: Column | str, dates: Iterable[date]) -> Column:
+    """Whether the instant falls on one of some UTC dates."""
+    return utc_date(instant).isin(list(dates))
+
+
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """The exact time from start to end, in microseconds."""
     return F.unix_micros(end) - F.unix_micros(start)

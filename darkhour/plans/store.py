@@ -53,6 +53,14 @@ def store_catalogue(spark: SparkSession, store_dir: str) -> DataFrame:
     return compaction.catalogue(_existing(spark, store_dir))
 
 
+def store_records(spark: SparkSession, store_dir: str, as_of_load: int = 0) -> DataFrame:
+    """Read a snapshot store's records as they stand, or as they stood after some load, to reproduce an old result."""
+    store = _existing(spark, store_dir)
+    if not 0 <= as_of_load <= store.last_load():
+        raise InputError(f"{store_dir} has the loads 1 to {store.last_load()}, not {as_of_load}.")
+    return store.as_of(as_of_load) if as_of_load else store.records()
+
+
 def store_changes(spark: SparkSession, store_dir: str, after_load: int = 0) -> DataFrame:
     """List the records that a snapshot store has gained or lost since some load, lost ones with negative copies."""
     store = _existing(spark, store_dir)

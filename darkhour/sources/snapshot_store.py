@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from darkhour.concurrency import concurrently
 from darkhour.errors import ConcurrentCompaction
-from darkhour.functions.times import snapshot_name, utc_date
+from darkhour.functions.times import is_on_dates, snapshot_name
 from darkhour.sources import files, schemas
 
 _RECORD = """
@@ -124,6 +124,16 @@ class SnapshotStore:
         """The records, without the columns that only revisions and area placement need."""
         return self.read("records").select(*RECORD_FIELDS)
 
+    def as_of(self, load: int, dates: Collection[date] | None = None) -> DataFrame:
+        """The records that stood once a load was committed, of all or some UTC dates, whatever has happened since."""
+        layout = self.layout(dates)
+        until_then = replace(layout, loose=[own for own in layout.loose if own <= load])
+        kept = self.standing("records", until_then).where(f"load <= {load}")
+        # A pack has already lost the records that later loads retracted.
+        restored = self.rows("retracted", replace(layout, loose=())).where(f"earlier_load <= {load} AND load > {load}")
+        records = kept.select(*RECORD_FIELDS).union(restored.select(*RECORD_FIELDS))
+        return records if dates is None else records.where(is_on_dates("observed_at", dates))
+
     def changes(self, loads: Collection[int]) -> DataFrame:
         """What some loads together did to the records: each with the ``copies`` gained or, if negative, lost.
 
@@ -150,16 +160,16 @@ class SnapshotStore:
     def snapshots(self, loads: Collection[int] | None = None, whole_dates: Collection[date] = ()) -> DataFrame:
         """The records in the form of snapshot rows, each pass counting as one file.
 
-        Given some loads, these are the records that they gained, but of any ``whole_dates`` all that now stand.
+        Given some loads, these are the records that they gained, but of any ``whole_dates`` all that stood after
+        the last of them. A reader that lags behind the store therefore gets no record twice.
         """
         if loads is None:
             records = self.records()
         else:
             records = self.changes(loads).withColumn("copies", F.expr("explode(array_repeat(1, INT(copies)))"))
-        if whole_dates:
-            is_whole = utc_date("observed_at").isin(list(whole_dates))
-            standing = self.standing("records", self.layout(whole_dates)).where(is_whole)
-            records = records.where(~is_whole).select(*RECORD_FIELDS).union(standing.select(*RECORD_FIELDS))
+        if loads and whole_dates:
+            others = records.where(~is_on_dates("observed_at", whole_dates)).select(*RECORD_FIELDS)
+            records = others.union(self.as_of(max(loads), whole_dates))
         return records.withColumn("file_name", snapshot_name("pass_at")).drop("pass_at", "copies")
 
     def listing(self, loads: Collection[int] | None = None) -> DataFrame:
