@@ -23,7 +23,7 @@ from darkhour.streaming import runner
 from darkhour.streaming.arrivals import Arrivals
 from darkhour.streaming.crosscheck import LiveCrosscheck
 from darkhour.streaming.gap_alerts import GapAlerts
-from darkhour.streaming.labels import ClosedHours, LiveLabels
+from darkhour.streaming.labels import ClosedHours, LiveLabels, standing_late_records
 from darkhour.streaming.outages import LiveOutages
 from darkhour.streaming.registry_history import RegistryHistory
 from darkhour.streaming.scoreboard import LiveScoreboard
@@ -112,10 +112,15 @@ def stream_closed_hours(
     """The labels of the records that landed by their hour's deadline, with the number that came later."""
     arrivals = Arrivals(spark, data_dir, output, loop, batch_megabytes)
     table = ClosedHours(spark, arrivals.output, CountyIndex(arrivals.counties()), arrivals.snapshot_files)
-    arrivals.run(table, arrivals.snapshot_feed())
+    arrivals.run(table, arrivals.restating_feed())
     return table.read()
 
 
+def late_records(spark: SparkSession, output: str) -> DataFrame:
+    """List the records that ``stream_closed_hours`` has set aside in its output and no revision has taken back."""
+    return standing_late_records(spark, output)
+
+
 def stream_crosscheck(
     spark: SparkSession,
     data_dir: str,
@@ -188,7 +193,7 @@ def stream_utility_status(
     """Each utility's latest report, marking the utilities that have gone silent."""
     arrivals = Arrivals(spark, data_dir, output, loop, batch_megabytes)
     table = StatusBoard(spark, arrivals.output, n_buckets=n_buckets)
-    arrivals.run(table, arrivals.snapshot_feed())
+    arrivals.run(table, arrivals.restating_feed())
     return table.read()
 
 
@@ -202,7 +207,7 @@ def stream_outage_lifecycles(
     """The live table of single outages, marking those that are still open."""
     arrivals = Arrivals(spark, data_dir, output, loop, batch_megabytes)
     table = LiveOutages(spark, arrivals.output)
-    arrivals.run(table, arrivals.snapshot_feed())
+    arrivals.run(table, arrivals.restating_feed())
     return table.read()
 
 

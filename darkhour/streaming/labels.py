@@ -93,10 +93,10 @@ class LiveLabels:
 
 
 class ClosedHours:
-    """Labels that no longer change once their hour's deadline has passed; later records are set aside.
+    """Labels that take no further file once their hour's deadline has passed; later records are set aside.
 
-    Lateness is judged by when the record's file landed, not by when the stream read it, so a
-    restart or a backfill publishes the same labels.
+    Lateness is judged by when the record's file landed, not by when the stream read it, so a restart or a
+    backfill publishes the same labels. For the same reason, a date that a store has revised is judged anew.
     """
 
     def __init__(
@@ -113,9 +113,9 @@ class ClosedHours:
         self.listing = listing
         self.deadline_micros = (1 + grace_hours) * HOUR * MICROS
 
-    def __call__(self, snapshots: DataFrame, batch_id: int) -> None:
+    def __call__(self, batch: Restatement, batch_id: int) -> None:
         """Merge a batch's timely records, and write the late ones to the side table."""
-        records = labels.with_time_block(readable_records(snapshots, strict=True))
+        records = labels.with_time_block(readable_records(batch.rows, strict=True))
         placed, names = checkpointed_with(
             placement.place(records, self.index), first="min(file_name)", last="max(file_name)"
         )
@@ -126,12 +126,28 @@ class ClosedHours:
 
         late = judged.where("NOT in_time").drop("in_time")
         timely = judged.withColumn("customers_out", F.expr("IF(in_time, customers_out, NULL)"))
+        peaks = labels.utility_peaks(timely, F.expr("count_if(NOT in_time) AS n_late"))
         concurrently(
-            snapshots.sparkSession,
-            lambda: files.overwrite(late, f"{self.folder}/late_records/batch={batch_id}"),
-            lambda: self.table.merge(batch_id, labels.utility_peaks(timely, F.expr("count_if(NOT in_time) AS n_late"))),
+            late.sparkSession,
+            lambda: self._set_aside(late, batch_id, batch.whole_dates),
+            lambda: self.table.merge(batch_id, peaks, batch.whole_dates),
         )
 
+    def _set_aside(self, late: DataFrame, batch_id: int, whole_dates: Collection[date]) -> None:
+        """The side table only grows. ``restated_dates`` tells from which batch on a date's rows count."""
+        files.overwrite(late, f"{self.folder}/late_records/batch={batch_id}")
+        if whole_dates:
+            dates = late.sparkSession.range(1).select(F.explode(F.lit(sorted(whole_dates))).alias("dt"))
+            files.overwrite(dates, f"{self.folder}/restated_dates/batch={batch_id}")
+
     def read(self) -> DataFrame:
         """The labels of the timely records, null for an hour that has only late ones."""
         return self.table.read()
+
+
+def standing_late_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The records that ClosedHours has set aside in a folder, but for those whose date was restated afterwards."""
+    late = dated(spark.read.parquet(files.require(spark, f"{folder}/late_records", "table of late records")))
+    restated = files.read_or_empty(spark, f"{folder}/restated_dates", "dt DATE, batch INT")
+    latest = restated.groupBy("dt").agg(F.max("batch").alias("restated_in"))
+    return late.join(latest, "dt", "left").where("batch >= coalesce(restated_in, 0)").drop("dt", "restated_in")

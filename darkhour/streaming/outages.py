@@ -1,61 +1,105 @@
 """Single outages, tracked from their first sighting until they are no longer seen."""
 
+from collections.abc import Collection
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from darkhour.functions.times import MICROS, micros_between, utc_date
+from darkhour.functions.times import MICROS, is_on_dates, micros_between, utc_date
 from darkhour.operators.events import ID_REUSE_SECONDS, OUTAGE_KEY, identified
 from darkhour.operators.records import readable_records
 from darkhour.operators.runs import merge_spans
 from darkhour.sources.partitioned_table import PartitionedTable
+from darkhour.streaming.labels import Restatement
 
-_OUTAGES = "utility_id STRING, raw_id STRING, first_at TIMESTAMP, last_at TIMESTAMP, peak_customers BIGINT"
+_SPAN = "first_at TIMESTAMP, last_at TIMESTAMP, peak_customers BIGINT"
+_OUTAGES = f"utility_id STRING, raw_id STRING, {_SPAN}, days ARRAY<STRUCT<{_SPAN}>>"
 
 
 class LiveOutages:
-    """Outages stored under the date of their last sighting.
+    """Outages stored under the date of their last sighting, each with its span and peak on every one of its ``days``.
 
     A batch rewrites only the dates of its own sightings and of the stored outages that they continue. To
     find those, it looks at no date that ended more than the id-reuse pause before its earliest sighting.
+    A restated date replaces that day of every outage, and the other days then tell what is left of each.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.table = PartitionedTable(spark, f"{folder}/outages", _OUTAGES)
 
-    def __call__(self, snapshots: DataFrame, batch_id: int) -> None:
-        """Merge a batch of raw snapshot rows, which may start, extend or join outages."""
-        sightings = readable_records(identified(snapshots), strict=True).selectExpr(
+    def __call__(self, batch: Restatement, batch_id: int) -> None:
+        """Merge snapshot rows, which start, extend or join outages. Restated dates also lower, split or undo them."""
+        sightings = readable_records(identified(batch.rows), strict=True).selectExpr(
             *OUTAGE_KEY, "observed_at AS first_at", "observed_at AS last_at", "customers_out AS peak_customers"
         )
-        spans, dates = self.table.touched_by(_merge(sightings))
+        spans, own_dates = self.table.touched_by(_days(sightings))
+        dates = set(own_dates)
+        if own_dates:
+            dates.update(self._dates_continued_by(spans))
+        if batch.whole_dates:
+            dates.update(self._dates_cut_by(batch.whole_dates))
         if not dates:
             return
-        dates = {*dates, *self._dates_continued_by(spans)}
-        # A date is left without outages if all of them turn out to last into a later one.
-        self.table.merge(
-            batch_id,
-            lambda: _merge(spans.unionByName(self.table.read(dates))),
-            derive=partial(self.table.clear_vacated, dates),
-        )
+
+        def merged() -> DataFrame:
+            stored = self.table.read(dates).select(*OUTAGE_KEY, F.inline(_stored_days()))
+            standing = stored.where(~is_on_dates("last_at", batch.whole_dates))
+            # The calendar bounds the spans of one id, so a single shuffle can serve both merges.
+            return _outages(_days(spans.drop("dt").unionByName(standing).repartition(*OUTAGE_KEY)))
+
+        # A date is left without outages if all of them are taken back or turn out to last into a later one.
+        self.table.merge(batch_id, merged, derive=partial(self.table.clear_vacated, dates))
 
     def _dates_continued_by(self, spans: DataFrame) -> list[date]:
         pause = f"INTERVAL {ID_REUSE_SECONDS} SECONDS"
         reach = spans.selectExpr(*OUTAGE_KEY, f"first_at - {pause} AS since", f"last_at + {pause} AS until")
         first_date, end = reach.agg(F.min(utc_date("since")), F.max(F.unix_micros("until"))).first()
-        stored = self.table.read(day for day in self.table.partitions() if day >= str(first_date))
+        stored = self._ending_from(first_date)
         touched = stored.where(F.col("first_at") <= F.timestamp_micros(F.lit(end))).join(reach, OUTAGE_KEY)
         return touched.where("first_at <= until AND last_at >= since").agg(F.collect_set("dt")).first()[0]
 
+    def _dates_cut_by(self, whole_dates: Collection[date]) -> list[date]:
+        """Where the outages that were seen on some dates are stored, and where they would end without those days."""
+        stored = self._ending_from(min(whole_dates)).select("dt", _stored_days().alias("days"))
+        days = stored.select("*", F.posexplode("days").alias("place", "day"))
+        cut = days.where(is_on_dates("day.last_at", whole_dates))
+        day_before = utc_date(F.get("days", F.col("place") - 1).last_at)
+        return cut.select(F.explode(F.array("dt", day_before)).alias("dt")).agg(F.collect_set("dt")).first()[0]
+
+    def _ending_from(self, first_date: date) -> DataFrame:
+        return self.table.read(day for day in self.table.partitions() if day >= str(first_date))
+
     def read(self) -> DataFrame:
         """All outages. One is open as long as a new sighting could still continue it."""
-        outages = self.table.read().drop("dt")
+        outages = self.table.read().drop("dt", "days")
         newest = outages.select(F.max("last_at")).scalar()
         marked = outages.withColumn("is_open", micros_between("last_at", newest) <= ID_REUSE_SECONDS * MICROS)
         return marked.withColumnsRenamed({"first_at": "first_seen", "last_at": "last_seen"})
 
 
-def _merge(spans: DataFrame) -> DataFrame:
-    return merge_spans(spans, OUTAGE_KEY, ID_REUSE_SECONDS, peak_customers=F.max).withColumn("dt", utc_date("last_at"))
+def _days(spans: DataFrame) -> DataFrame:
+    """Merge spans, but never across midnight."""
+    dated = spans.withColumn("dt", utc_date("last_at"))
+    return merge_spans(dated, [*OUTAGE_KEY, "dt"], ID_REUSE_SECONDS, peak_customers=F.max)
+
+
+def _outages(days: DataFrame) -> DataFrame:
+    outages = merge_spans(
+        days.withColumn("days", _as_one_day()),
+        OUTAGE_KEY,
+        ID_REUSE_SECONDS,
+        peak_customers=F.max,
+        days=lambda name: F.sort_array(F.flatten(F.collect_list(name))),
+    )
+    return outages.withColumn("dt", utc_date("last_at"))
+
+
+def _stored_days() -> Column:
+    """An outage that was stored without its days counts as seen on its last date only."""
+    return F.coalesce("days", _as_one_day())
+
+
+def _as_one_day() -> Column:
+    return F.array(F.struct("first_at", "last_at", "peak_customers"))

@@ -1,42 +1,87 @@
 """A live board of each utility's latest report."""
 
+from collections.abc import Collection
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from darkhour.functions.times import MICROS, MINUTE, micros_between
+from darkhour.functions.times import MICROS, MINUTE, is_on_dates, micros_between, utc_date
 from darkhour.operators.quality import VISIT_KEY
 from darkhour.operators.records import readable_records
 from darkhour.operators.rows import first_per_key
 from darkhour.settings import KEY_BUCKETS
 from darkhour.sources.partitioned_table import PartitionedTable
+from darkhour.sources.scratch import checkpointed_with
+from darkhour.sources.state_table import StateTable
+from darkhour.streaming.labels import Restatement
 
-_BOARD = "utility_id STRING, observed_at TIMESTAMP, collector_id BIGINT, n_records BIGINT, customers_out BIGINT"
+_VISIT = "utility_id STRING, observed_at TIMESTAMP, collector_id BIGINT, n_records BIGINT, customers_out BIGINT"
 
 
 class StatusBoard:
-    """One stored row per utility. The number of buckets is fixed for the life of the table."""
+    """The table ``board``, with one row per utility. The number of buckets is fixed for the life of the table.
+
+    A revision may take back the visit on the board, so ``last_visits`` keeps a utility's last one of every date.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, silent_minutes: int = 90, n_buckets: int = KEY_BUCKETS):
-        self.table = PartitionedTable(spark, f"{folder}/board", _BOARD, "bucket INT")
+        self.table = PartitionedTable(spark, f"{folder}/board", _VISIT, "bucket INT")
+        self.last_visits = StateTable(spark, f"{folder}/last_visits", _VISIT)
         self.silent_micros = silent_minutes * MINUTE * MICROS
         self.bucket = self.table.bucket_of("utility_id", n_buckets)
 
-    def __call__(self, snapshots: DataFrame, batch_id: int) -> None:
-        """Merge a batch of raw snapshot rows. Rows of the visit on the board add to it; older visits are ignored."""
-        sums = [F.try_sum(name).alias(name) for name in ("n_records", "customers_out")]
+    def __call__(self, batch: Restatement, batch_id: int) -> None:
+        """Merge a batch of raw snapshot rows. Rows of the visit on the board add to it; older visits don't replace it.
+
+        If a restated date no longer has that visit, the one before it is shown, or the utility leaves the board.
+        """
         # The rows of a visit share their time, so it is parsed once per visit.
-        as_written = snapshots.withColumn("n_records", F.lit(1)).groupBy(*VISIT_KEY).agg(*sums)
-        visits = readable_records(as_written, strict=True)
-        visits, buckets = self.table.touched_by(visits.withColumn("bucket", self.bucket))
+        as_written = _added_up(batch.rows.withColumn("n_records", F.lit(1)))
+        visits = _dated(readable_records(as_written, strict=True))
+        visits, seen = checkpointed_with(visits, dates="collect_set(dt)", buckets=F.collect_set(self.bucket))
+        continued = set(seen["dates"]).difference(batch.whole_dates)
+        self.last_visits.merge(
+            batch_id,
+            lambda: _latest(_dated(_added_up(visits.unionByName(self.last_visits.read(continued)))), "dt"),
+            replaced=batch.whole_dates,
+        )
+        revised_buckets, needs_history = self._revised_by(batch.whole_dates)
+        buckets = [*{*seen["buckets"], *revised_buckets}]
 
         def merged() -> DataFrame:
-            totals = visits.unionByName(self.table.read(buckets)).groupBy(*VISIT_KEY, "bucket").agg(*sums)
-            return first_per_key(totals, ["utility_id"], F.desc("observed_at"), F.desc("collector_id"))
+            known = self.last_visits.read(None if needs_history else seen["dates"]).drop("dt")
+            known = known.withColumn("bucket", self.bucket).where(F.col("bucket").isin(buckets))
+            standing = self.table.read(buckets).where(~is_on_dates("observed_at", batch.whole_dates))
+            return _latest(known.unionByName(standing))
 
-        self.table.merge(batch_id, merged)
+        self.table.merge(batch_id, merged, derive=partial(self.table.clear_vacated, revised_buckets))
+
+    def _revised_by(self, whole_dates: Collection[date]) -> tuple[list[int], bool]:
+        """The buckets that show a visit of these dates, and whether some such utility has none left on its date."""
+        if not whole_dates:
+            return [], False
+        shown = _dated(self.table.read().where(is_on_dates("observed_at", whole_dates)))
+        remaining = self.last_visits.read(whole_dates).selectExpr("utility_id", "dt", "true AS remains")
+        compared = shown.join(remaining, ["utility_id", "dt"], "left")
+        return tuple(compared.selectExpr("collect_set(bucket)", "count_if(remains IS NULL) > 0").first())
 
     def read(self) -> DataFrame:
         """The board, marking as silent each utility whose visit lags far behind the newest of any."""
         board = self.table.read().drop("bucket")
         newest = board.select(F.max("observed_at")).scalar()
         return board.withColumn("silent", micros_between("observed_at", newest) > self.silent_micros)
+
+
+def _added_up(shares: DataFrame) -> DataFrame:
+    return shares.groupBy(*VISIT_KEY).agg(*(F.try_sum(name).alias(name) for name in ("n_records", "customers_out")))
+
+
+def _dated(visits: DataFrame) -> DataFrame:
+    return visits.withColumn("dt", utc_date("observed_at"))
+
+
+def _latest(visits: DataFrame, *within: str) -> DataFrame:
+    """Each utility's latest visit. Of two states of the same visit, the newer has more records."""
+    return first_per_key(visits, ["utility_id", *within], *map(F.desc, ("observed_at", "collector_id", "n_records")))

@@ -151,6 +151,31 @@ def test_the_live_cross_check_and_scoreboard_forget_a_retracted_hour(site):
     assert live() == [[], [(1, 2)]]
 
 
+def test_past_states_survive_compaction_so_that_lagging_jobs_count_nothing_twice(site, monkeypatch):
+    def past_states() -> list[list[int]]:
+        states = (store.store_records(site.spark, site.store.folder, load) for load in (1, 2, 3))
+        return [[customers for (customers,) in rows_of(state, "customers_out")] for state in states]
+
+    site.collect(polls=[poll(1, "TILED", METADATA)], tile_payloads=[tile(1, 1, 500, 40)])
+    site.collect(tile_payloads=[tile(2, 1, 40)])
+    site.collect(polls=[poll(2, "TILED", METADATA)], tile_payloads=[tile(3, 2, 6)])
+    before = past_states()
+    compact(site.store)
+    assert before == past_states() == [[40, 500], [40], [6, 40]]
+    with pytest.raises(InputError, match="loads 1 to 3"):
+        store.store_records(site.spark, site.store.folder, as_of_load=4)
+
+    monkeypatch.setattr(runner, "LOADS_PER_DAY", 1)
+    jobs = {
+        streams.stream_closed_hours: ["customers_out", "n_late"],
+        streams.stream_utility_status: ["n_records", "customers_out"],
+        streams.stream_outage_lifecycles: ["peak_customers"],
+    }
+    runs = (partial(job, site.spark, str(site.folder), f"{site.folder}/{job.__name__}") for job in jobs)
+    results = [rows_of(table, *columns) for table, columns in zip(concurrently(site.spark, *runs), jobs.values())]
+    assert results == [[(40, 0)], [(2, 46)], [(40,)]]
+
+
 def test_a_corrected_entry_revises_history_only_on_request_and_once_whenever_the_run_stops(site, monkeypatch):
     def revise():
         return rows_of(store.revise_and_relabel(site.spark, str(site.folder), f"{site.folder}/revised"))
