@@ -2,6 +2,9 @@
 
 Texts are equal when they are identical after each run of ASCII white space has become one space.
 A null text equals the empty one, and a hash collision can never merge different texts.
+
+Hashes are grouped first, without their texts. Only a row that shares its hash has anything to be compared
+with, so only its bytes are fetched.
 """
 
 from collections.abc import Callable
@@ -9,7 +12,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from darkhour.llm.documents import foremost, or_empty, packed, unpacked, with_group_totals
+from darkhour.llm.documents import foremost, or_empty, packed, salt, unpacked, with_group_totals
+from darkhour.llm.key_table import KeyTable
 from darkhour.sources.scratch import written
 
 # Any run of white space but a lone space, which is nearly every run and needs no replacing.
@@ -29,22 +33,15 @@ def exact_groups(
     Exactly one row of each group is kept, also where the smallest id comes twice. ``keep_id`` is null
     only if all ids of the group are. No rows give no rows, and other columns are left out.
     """
-    rows = docs.select(F.col(id_col).alias("id"), _content(text_col).alias("content"))
-    rows = rows.withColumn("hash", content_hash(F.col("content")))
-    # Only a row that shares its hash has anything to be compared with, so only its bytes are kept.
-    hashed = written(
-        with_group_totals(rows, ["hash"], "id", n_rows=(F.sum, F.lit(1))).selectExpr(
-            "id", "hash", "sha2(content, 256) AS text_sha256", "IF(n_rows > 1, content, NULL) AS content"
-        )
-    )
-    alone = hashed.where("content IS NULL").selectExpr("id", "id AS keep_id", "1L", "true", "text_sha256")
-    compared = with_group_totals(
-        hashed.where("content IS NOT NULL"),
-        ["hash", "content"],
-        "id",
-        keep_id=(F.min, "id"),
-        group_size=(F.sum, F.lit(1)),
-    )
+    rows = packed(docs.select(id_col, text_col), id_col, text_col)
+    digest = F.sha2("content", 256).alias("text_sha256")
+    hashes = written(_with_hash(rows, text_col, content_hash).select("key", "hash", digest))
+    sharing = _sharing_a_hash(hashes)
+    alone = sharing.others(hashes).selectExpr("key.id", "key.id AS keep_id", "1L", "true", "text_sha256")
+
+    contents = written(_with_hash(sharing.beside(rows), text_col, content_hash).select("key.id", "hash", "content"))
+    totals = {"keep_id": (F.min, "id"), "group_size": (F.sum, F.lit(1))}
+    compared = with_group_totals(contents, ["hash", "content"], "id", **totals).select("id", "hash", *totals, digest)
     is_first_of_its_id = F.row_number().over(Window.partitionBy("id", "text_sha256").orderBy("hash")) == 1
     kept = F.expr("id <=> keep_id") & is_first_of_its_id
     copies = compared.select("id", "keep_id", "group_size", kept, "text_sha256")
@@ -56,11 +53,22 @@ def drop_exact_copies(
 ) -> DataFrame:
     """The rows that ``exact_groups`` keeps, with all their columns unchanged.
 
-    This takes one shuffle, to which each task sends one row of a group however many copies it has read.
+    A group is thinned out in slices first, so one row per slice meets the others however many tasks read copies.
     """
-    rows = packed(docs, id_col, text_col, content=_content(text_col))
-    return unpacked(foremost(rows.withColumn("hash", content_hash(F.col("content"))), ["hash", "content"], text_col))
+    rows = packed(docs, id_col, text_col)
+    sharing = _sharing_a_hash(written(_with_hash(rows, text_col, content_hash).select("key", "hash")))
+    copies = _with_hash(sharing.beside(rows), text_col, content_hash).withColumn("slice", salt(rows, "key"))
+    for group in (["hash", "content", "slice"], ["hash", "content"]):
+        copies = foremost(copies, group, text_col)
+    return unpacked(sharing.others(rows).unionByName(copies.select(*rows.columns)))
+
+
+def _with_hash(rows: DataFrame, text_col: str, content_hash: Callable[[Column], Column]) -> DataFrame:
+    """Add the normalised ``content`` of packed documents, and its ``hash``."""
+    content = F.regexp_replace(or_empty(F.col("row")[text_col]), _IRREGULAR_SPACE, " ").cast("binary")
+    return rows.withColumn("content", content).withColumn("hash", content_hash(F.col("content")))
 
 
-def _content(text_col: str) -> Column:
-    return F.regexp_replace(or_empty(text_col), _IRREGULAR_SPACE, " ").cast("binary")
+def _sharing_a_hash(hashes: DataFrame) -> KeyTable:
+    counted = with_group_totals(hashes.select("key", "hash"), ["hash"], "key", n_rows=(F.sum, F.lit(1)))
+    return KeyTable(counted.where("n_rows > 1").select("key").distinct())

@@ -8,6 +8,7 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import functions as F
 
+from darkhour.llm import key_table
 from darkhour.llm.exact_dedup import drop_exact_copies, exact_groups, hash_128
 from tests.builders import rows_of
 from tests.llm.texts import corpus, prose, records, with_clashing_columns
@@ -68,3 +69,13 @@ def test_random_texts_are_grouped_as_by_comparing_all_pairs(spark):
         equal = [other for other in spaced if spaced[other] == text]
         expected.append((doc_id, min(equal), len(equal), doc_id == min(equal), sha256(text.encode()).hexdigest()))
     assert rows_of(exact_groups(corpus(spark, list(texts.items())))) == expected
+
+
+def test_a_hot_group_with_too_many_copies_to_broadcast_keeps_its_smallest_id(spark, many_partitions, monkeypatch):
+    monkeypatch.setattr(key_table, "MAX_BROADCAST_BYTES", 0)
+    rows = [(n, "hot" if n % 3 == 1 else f"text {n}") for n in range(900)] + [(None, "hot"), (None, "no id")]
+    docs = corpus(spark, rows).repartition(12)
+    expected = [(None, "no id"), *(row for row in rows[:900] if row[1] != "hot" or row[0] == 1)]
+    assert rows_of(drop_exact_copies(docs), "doc_id", "text") == expected
+    kept = rows_of(exact_groups(docs).where("kept"), "doc_id", "group_size")
+    assert kept == [(doc_id, 301 if text == "hot" else 1) for doc_id, text in expected]
