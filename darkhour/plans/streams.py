@@ -182,6 +182,27 @@ def stream_collector_watchdog(
     return table.read()
 
 
+def watch_collectors(
+    spark: SparkSession,
+    data_dir: str,
+    output: str,
+    loop: bool = False,
+    batch_megabytes: float = BATCH_MEGABYTES,
+    interval_minutes: int = PASS_INTERVAL_MINUTES,
+    tolerance: float = GAP_TOLERANCE,
+    n_buckets: int = KEY_BUCKETS,
+) -> DataFrame:
+    """Keep the alerts for silent collectors by the time of day, so that they are raised even if no file lands at all.
+
+    This is the job for live collectors. ``stream_collector_watchdog`` goes by the landing times alone, which suits
+    a stored listing but can't notice that the only collector has stopped.
+    """
+    arrivals = Arrivals(spark, data_dir, output, loop, batch_megabytes)
+    table = Watchdog(spark, arrivals.output, interval_minutes, tolerance, n_buckets)
+    arrivals.run_with_clock(table, table.advance, arrivals.listing_feed())
+    return table.read()
+
+
 def stream_utility_status(
     spark: SparkSession,
     data_dir: str,

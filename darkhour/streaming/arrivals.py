@@ -3,6 +3,7 @@
 import logging
 import math
 from collections.abc import Callable
+from datetime import datetime
 from functools import cached_property
 from time import sleep
 
@@ -56,6 +57,10 @@ class Arrivals(Tables):
         """Give each batch of the feeds to the handler."""
         runner.run(feeds, self.output, handle, self._every_minutes)
 
+    def run_with_clock(self, handle: Callable[..., None], caught_up: Callable[[datetime], None], *feeds: Feed) -> None:
+        """Like ``run``, and then tell ``caught_up`` until when the feeds have been read, even if nothing landed."""
+        runner.run_with_clock(feeds, self.output, handle, caught_up, self._every_minutes)
+
     def feed(self, name: str, schema: str) -> Feed:
         """Any table of the folder."""
         path, megabytes = files.require(self.spark, self.path(name), f"table {name}"), self._batch_megabytes

@@ -3,10 +3,12 @@
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import datetime, timezone
 from functools import reduce
-from time import sleep
+from time import sleep, time
 
-from pyspark.errors import StreamingQueryException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException, StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from darkhour.session import configure
@@ -85,3 +87,31 @@ def run(feeds: Sequence[Feed], folder: str, handle: Callable[..., None], every_m
         except StreamingQueryException:
             log.exception("A batch failed; trying again in %s minutes.", every_minutes)
             sleep(every_minutes * 60)
+
+
+def run_with_clock(
+    feeds: Sequence[Feed],
+    folder: str,
+    handle: Callable[..., None],
+    caught_up: Callable[[datetime], None],
+    every_minutes: float | None = None,
+) -> None:
+    """Like ``run``, but whenever all has been handled, ``caught_up`` gets the time at which the reading began.
+
+    A stream starts no batch while nothing lands, so this is how a job learns that time has passed.
+    """
+
+    def catch_up() -> None:
+        began = datetime.fromtimestamp(time(), timezone.utc)
+        run(feeds, folder, handle)
+        caught_up(began)
+
+    if not every_minutes:
+        catch_up()
+        return
+    while True:
+        try:
+            catch_up()
+        except (PySparkException, Py4JJavaError):
+            log.exception("Catching up failed; trying again in %s minutes.", every_minutes)
+        sleep(every_minutes * 60)

@@ -1,6 +1,8 @@
 """Alerts that are raised when a collector's deadline passes, without waiting for its next pass."""
 
 import json
+from collections.abc import Iterable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +23,10 @@ _ALERTS = "collector_id BIGINT, last_pass TIMESTAMP, raised_at TIMESTAMP, closed
 class Watchdog:
     """Every alert ever raised in ``alerts``, and in ``notices`` those that each batch raised or changed.
 
-    The clock is the latest landing of any pass. Each bucket of collectors has a timer, the earliest deadline that
-    is still ahead. A batch looks only at the buckets of its own collectors and at those whose timer has run out.
-    Spark's own timeouts would need a watermark, and that would drop the late files that withdraw an alert.
+    The clock is the latest landing of any pass, unless ``advance`` has moved it further. Each bucket of collectors
+    has a timer, the earliest deadline that is still ahead. A batch looks only at the buckets of its own collectors
+    and at those whose timer has run out. Spark's own timeouts would need a watermark, and that would drop the late
+    files that withdraw an alert.
 
     Files that are read out of landing order can show that an alert was never due. It then leaves ``alerts``, and
     its notice has the state 'void'.
@@ -48,7 +51,7 @@ class Watchdog:
 
     def __call__(self, listing: DataFrame, batch_id: int) -> None:
         """Take in a batch of listed files, advance the clock, and bring the alerts that either affects up to date."""
-        progress = self._progress()
+        progress = self._settled_progress()
         if progress["batch"] == batch_id:
             return
         stamped = listing.select("collector_id", pass_stamp(F.col("file_name")).alias("pass_at"), "landed_at").dropna()
@@ -62,10 +65,19 @@ class Watchdog:
             return
         self._remember(passes, seen["dates"], seen["buckets"], batch_id)
         clock = seen["clock"] if progress["clock"] is None else max(seen["clock"], progress["clock"])
-        due = {*seen["buckets"], *(bucket for bucket, deadline in progress["timers"] if deadline < clock)}
-        timers = [timer for timer in progress["timers"] if timer[0] not in due] + self._review(due, clock, batch_id)
-        note = json.dumps(progress | {"batch": batch_id, "clock": clock, "timers": timers})
-        files.commit(self.spark, self.folder, files.last_commit(self.spark, self.folder) + 1, note)
+        number = max(batch_id, progress["next_notices"])
+        self._settle(progress | {"batch": batch_id, "clock": clock, "next_notices": number}, seen["buckets"])
+
+    def advance(self, now: datetime) -> None:
+        """Raise the alerts that are due at a time up to which all landed files have been taken in.
+
+        Their notices count as a batch of their own. Unless a timer has run out, no table is read or written.
+        """
+        progress = self._settled_progress() | {"clock": round(now.timestamp() * MICROS)}
+        if _expired(progress):
+            # The time is stored first, so that after a stop the same alerts get the same notices.
+            self._commit(progress)
+            self._settle(progress)
 
     def read(self) -> DataFrame:
         """All alerts. One is 'open', 'withdrawn' since files were only late, or over since passes 'resumed'."""
@@ -84,13 +96,24 @@ class Watchdog:
         self.passes.merge(batch_id, all_passes)
         self.days.merge(batch_id, all_days)
 
-    def _review(self, buckets: set, clock: int, batch_id: int) -> list:
+    def _settled_progress(self) -> dict:
+        """The stored progress, after finishing an ``advance`` that was stopped."""
+        progress = self._progress()
+        return self._settle(progress) if _expired(progress) else progress
+
+    def _settle(self, progress: dict, changed_buckets: Iterable[int] = ()) -> dict:
+        due, number = {*changed_buckets, *_expired(progress)}, progress["next_notices"]
+        timers = [timer for timer in progress["timers"] if timer[0] not in due]
+        timers += self._review(due, progress["clock"], number)
+        return self._commit(progress | {"timers": timers, "next_notices": number + 1})
+
+    def _review(self, buckets: set, clock: int, number: int) -> list:
         """Rewrite the alerts of some buckets, and return the new (bucket, timer) of those that have one."""
         watched = silences.unanswered(self.days.read(buckets), self.patience).withColumn("bucket", self.bucket)
         watched, deadline = checkpointed(watched), F.unix_micros("deadline")
         alerts = watched.where(deadline < clock).drop("deadline")
         # Once the alerts have been replaced, a repeat of this batch could no longer tell what it changed.
-        notices = f"{self.folder}/notices/batch={batch_id}"
+        notices = f"{self.folder}/notices/batch={number}"
         if not files.exists(self.spark, f"{notices}/_complete"):
             files.overwrite(_differences(self.alerts.read(buckets), alerts).drop("bucket"), notices)
             files.touch(self.spark, f"{notices}/_complete")
@@ -100,8 +123,17 @@ class Watchdog:
 
     def _progress(self) -> dict:
         if number := files.last_commit(self.spark, self.folder):
-            return json.loads(files.commit_note(self.spark, self.folder, number))
-        return {"patience": self.patience, "batch": None, "clock": None, "timers": []}
+            progress = json.loads(files.commit_note(self.spark, self.folder, number))
+            return {"next_notices": progress["batch"] + 1} | progress
+        return {"patience": self.patience, "batch": None, "clock": None, "timers": [], "next_notices": 0}
+
+    def _commit(self, progress: dict) -> dict:
+        files.commit(self.spark, self.folder, files.last_commit(self.spark, self.folder) + 1, json.dumps(progress))
+        return progress
+
+
+def _expired(progress: dict) -> set[int]:
+    return {bucket for bucket, deadline in progress["timers"] if deadline < progress["clock"]}
 
 
 def _differences(before: DataFrame, after: DataFrame) -> DataFrame:
