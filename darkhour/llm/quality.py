@@ -13,10 +13,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from darkhour.llm.documents import utf8
+from darkhour.llm.model_files import load_arrays, save_arrays
 from darkhour.llm.sampling import Example, labelled_sample
 
 THRESHOLD = 0.3
@@ -95,6 +96,16 @@ def with_quality(
     return docs.withColumns({"score": score, "predicted": (score >= threshold).cast("int")})
 
 
+def save_quality_model(spark: SparkSession, model: QualityModel, path: str) -> None:
+    """Store a model at a new path, so that later crawls are judged by the very same weights."""
+    save_arrays(spark, model._asdict(), path)
+
+
+def load_quality_model(spark: SparkSession, path: str) -> QualityModel:
+    """The model that was stored at a path."""
+    return QualityModel(*load_arrays(spark, path, QualityModel._fields, "quality model"))
+
+
 def train(
     examples: list[Example],
     n_filters: int = 48,

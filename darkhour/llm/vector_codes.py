@@ -15,10 +15,11 @@ from math import isqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from darkhour.errors import InputError
+from darkhour.llm.model_files import load_arrays, save_arrays
 from darkhour.llm.slicing import SliceIndex
 
 MAX_ENTRIES = 256
@@ -116,6 +117,20 @@ def decoded(code: Column | str, codebooks: Codebooks) -> Column:
     return decode(code)
 
 
+def save_codebooks(spark: SparkSession, codebooks: Codebooks, path: str) -> None:
+    """Store codebooks at a new path. Another session needs them to decode the codes, or to code further vectors."""
+    save_arrays(spark, {"entries": codebooks.entries, "scale": np.array(codebooks.scale)}, path)
+
+
+def load_codebooks(spark: SparkSession, path: str, digest: str | None = None) -> Codebooks:
+    """The codebooks that were stored at a path. Given the ``digest`` kept beside some codes, others are refused."""
+    entries, scale = load_arrays(spark, path, ["entries", "scale"], "codebooks")
+    codebooks = Codebooks(entries, scale.item())
+    if digest not in (None, codebooks.digest()):
+        raise InputError(f"The codebooks at {path} are not those with the digest {digest}.")
+    return codebooks
+
+
 def _recentred(codebooks: Codebooks, vectors: DataFrame) -> Codebooks:
     """One round. A task sends on one sum per component of the codebooks, however many vectors it has read."""
     shape = codebooks.entries.shape
