@@ -18,7 +18,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
@@ -29,6 +29,9 @@ from darkhour.operators.ordering import with_running_totals
 from darkhour.operators.rows import look_up
 from darkhour.sources.scratch import compacted, measured, written
 
+SATURATION = 20
+LENGTH_PERCENT = 50
+
 # A block of queries has this many terms, plus those of one more query at most: about 10 MB.
 BLOCK_TERMS = 500_000
 # A tree is grown over documents with about this many distinct terms in all, which bounds a task's memory.
@@ -52,24 +55,11 @@ class Scoring:
         return 10**9 * counts // (1000 * counts + self.saturation * norms[owners])
 
 
-class SearchIndex:
-    """The stored term counts of a corpus, for any number of searches.
+class TermIndex:
+    """Documents as bags of terms, with the figures of the corpus that they make up."""
 
-    Every row is a document, a repeated one each time. A null or empty text has no terms and is never found.
-    """
-
-    def __init__(
-        self,
-        docs: DataFrame,
-        id_col: str = "doc_id",
-        text_col: str = "text",
-        saturation: int = 20,
-        length_percent: int = 50,
-    ):
-        bags = term_counts(docs, id_col, text_col).where("length > 0")
-        bags, corpus = measured(bags, n_documents="count(*)", total_length="coalesce(sum(length), 0)")
-        self.bags = written(bags)
-        self.scoring = Scoring(**corpus.get, saturation=saturation, length_percent=length_percent)
+    def __init__(self, bags: DataFrame, scoring: Scoring):
+        self.bags, self.scoring = bags, scoring
 
     def search(
         self,
@@ -123,6 +113,30 @@ class SearchIndex:
         return hits
 
 
+class SearchIndex(TermIndex):
+    """The stored term counts of a corpus, for any number of searches.
+
+    Every row is a document, a repeated one each time. A null or empty text has no terms and is never found.
+    """
+
+    def __init__(
+        self,
+        docs: DataFrame,
+        id_col: str = "doc_id",
+        text_col: str = "text",
+        saturation: int = SATURATION,
+        length_percent: int = LENGTH_PERCENT,
+    ):
+        bags, corpus = measured_bags(docs, id_col, text_col)
+        super().__init__(written(bags), Scoring(**corpus.get, saturation=saturation, length_percent=length_percent))
+
+
+def measured_bags(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, Observation]:
+    """The term counts of the documents that have terms. Writing them also gives their figures for ``Scoring``."""
+    bags = term_counts(docs, id_col, text_col).where("length > 0")
+    return measured(bags, n_documents="count(*)", total_length="coalesce(sum(length), 0)")
+
+
 def _blocks(queries: DataFrame, block_terms: int) -> list[DataFrame]:
     queries, size = compacted(queries, n_terms="coalesce(sum(size(terms)), 0)")
     if size["n_terms"] <= block_terms:
