@@ -6,7 +6,7 @@ from dataclasses import asdict
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from darkhour.concurrency import concurrently
@@ -17,11 +17,14 @@ from darkhour.operators.records import readable_records, with_typed_time
 from darkhour.operators.spatial import CountyIndex
 from darkhour.sources import files, schemas
 from darkhour.sources.partitioned_table import PartitionedTable
-from darkhour.sources.scratch import checkpointed_with
+from darkhour.sources.scratch import checkpointed_with, compacted
 from darkhour.sources.state_table import StateTable
 
 log = logging.getLogger(__name__)
 
+# A file takes about 200 bytes in a broadcast. A batch with more overdue files than this meets them by shuffle.
+MAX_BROADCAST_FILES = 1_000_000
+
 _PEAKS = "fips STRING, time_block TIMESTAMP, utility_id STRING, customers_out BIGINT"
 
 
@@ -115,16 +118,9 @@ class ClosedHours:
 
     def __call__(self, batch: Restatement, batch_id: int) -> None:
         """Merge a batch's timely records, and write the late ones to the side table."""
-        records = labels.with_time_block(readable_records(batch.rows, strict=True))
-        placed, names = checkpointed_with(
-            placement.place(records, self.index), first="min(file_name)", last="max(file_name)"
-        )
-        # Names sort by time and this bound reaches the file scan, so older listings aren't read.
-        listing = self.listing().where(F.col("file_name").between(F.lit(names["first"]), F.lit(names["last"])))
-        in_time = F.coalesce(micros_between("time_block", "landed_at") <= self.deadline_micros, F.lit(False))
-        judged = placed.join(listing, FILE_KEY, "left").withColumn("in_time", in_time)
-
-        late = judged.where("NOT in_time").drop("in_time")
+        overdue = self._overdue_files(batch.rows)
+        late = self._judged(batch.rows, overdue, "inner").where("NOT in_time").drop("in_time")
+        judged = self._judged(batch.rows, overdue, "left")
         timely = judged.withColumn("customers_out", F.expr("IF(in_time, customers_out, NULL)"))
         peaks = labels.utility_peaks(timely, F.expr("count_if(NOT in_time) AS n_late"))
         concurrently(
@@ -133,6 +129,31 @@ class ClosedHours:
             lambda: self.table.merge(batch_id, peaks, batch.whole_dates),
         )
 
+    def _overdue_files(self, rows: DataFrame) -> DataFrame:
+        """The ``overdue_file`` and ``landed_at`` of the files that are unlisted or missed their first hour's deadline.
+
+        Only these can hold a late record. They are a small part of the listing, so they can go to the records.
+        """
+        hours = _hourly(rows).groupBy(*FILE_KEY).agg(F.min("time_block").alias("time_block"))
+        hours, names = checkpointed_with(hours, first="min(file_name)", last="max(file_name)")
+        # Names sort by time and this bound reaches the file scan, so older listings aren't read.
+        listing = self.listing().where(F.col("file_name").between(F.lit(names["first"]), F.lit(names["last"])))
+        in_time = self._in_time(F.max("landed_at").over(Window.partitionBy(*FILE_KEY)))
+        overdue = hours.join(listing, FILE_KEY, "left").withColumn("in_time", in_time).where("NOT in_time")
+        overdue, size = compacted(overdue.select(F.struct(*FILE_KEY).alias("overdue_file"), "landed_at"))
+        return F.broadcast(overdue) if size["n_rows"] <= MAX_BROADCAST_FILES else overdue
+
+    def _judged(self, rows: DataFrame, overdue: DataFrame, how: str) -> DataFrame:
+        """The placed records with ``in_time``: by a 'left' join all, by an 'inner' one those of the overdue files."""
+        marked = rows.join(overdue, F.struct(*FILE_KEY) == F.col("overdue_file"), how)
+        placed = placement.place(_hourly(marked), self.index)
+        own_columns = placed.drop(*FILE_KEY, *overdue.columns).columns
+        in_time = F.isnull("overdue_file") | self._in_time("landed_at")
+        return placed.select(*FILE_KEY, *own_columns, "landed_at", in_time.alias("in_time"))
+
+    def _in_time(self, landed_at: Column | str) -> Column:
+        return F.coalesce(micros_between("time_block", landed_at) <= self.deadline_micros, F.lit(False))
+
     def _set_aside(self, late: DataFrame, batch_id: int, whole_dates: Collection[date]) -> None:
         """The side table only grows. ``restated_dates`` tells from which batch on a date's rows count."""
         files.overwrite(late, f"{self.folder}/late_records/batch={batch_id}")
@@ -145,6 +166,10 @@ class ClosedHours:
         return self.table.read()
 
 
+def _hourly(snapshots: DataFrame) -> DataFrame:
+    return labels.with_time_block(readable_records(snapshots, strict=True))
+
+
 def standing_late_records(spark: SparkSession, folder: str) -> DataFrame:
     """The records that ClosedHours has set aside in a folder, but for those whose date was restated afterwards."""
     late = dated(spark.read.parquet(files.require(spark, f"{folder}/late_records", "table of late records")))

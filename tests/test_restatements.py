@@ -4,6 +4,7 @@ import random
 from collections import defaultdict
 from datetime import timedelta
 from functools import partial
+from pathlib import Path
 
 import pytest
 
@@ -11,8 +12,10 @@ from darkhour.concurrency import concurrently
 from darkhour.errors import InputError
 from darkhour.operators.spatial import CountyIndex
 from darkhour.plans import streams
+from darkhour.sources import files
 from darkhour.sources.partitioned_table import PartitionedTable
 from darkhour.sources.tables import Tables
+from darkhour.streaming import labels
 from darkhour.streaming.labels import ClosedHours, Restatement
 from darkhour.streaming.outages import LiveOutages
 from darkhour.streaming.status_board import StatusBoard
@@ -114,3 +117,29 @@ def test_closed_hours_and_their_late_records_follow_a_restated_date(spark, tmp_p
         table(batch([(0, 40, "U"), (0.5, 7, "U")], 0, 2), 1)
     assert rows_of(table.read()) == [("01001", at(0), 40, 0, 1), ("01001", at(24), None, None, 1)]
     assert rows_of(streams.late_records(spark, str(tmp_path)), "customers_out") == [(7,), (9,)]
+
+
+def test_closed_hours_store_no_copy_of_the_timely_records(spark, tmp_path):
+    chance, listing = random.Random(0), [(1, snapshot_name(at(0)), at(0))]
+    rows = [record(at(0), 1, raw_id=chance.randbytes(100).hex()) for _ in range(5000)]
+    tables = Tables(spark, write_tables(tmp_path, counties=TWO_COUNTIES, snapshot_files=listing, outage_records=rows))
+    table = ClosedHours(spark, str(tmp_path), CountyIndex(tables.counties()), tables.snapshot_files)
+    checkpoints = Path(files.resolve(spark, spark.sparkContext.getCheckpointDir())[1].toUri().getPath())
+    before = set(checkpoints.iterdir())
+    table(Restatement(tables.snapshots()), 0)
+    stored = [part.stat().st_size for folder in set(checkpoints.iterdir()) - before for part in folder.glob("part-*")]
+    assert rows_of(table.read()) == [("01001", at(0), 1, 0, 0)] and sum(stored) < 100_000
+
+
+@pytest.mark.parametrize("max_files", [0, 10], ids=["by shuffle", "by broadcast"])
+def test_a_file_is_late_only_for_the_hours_whose_deadline_it_missed(spark, tmp_path, monkeypatch, max_files):
+    monkeypatch.setattr(labels, "MAX_BROADCAST_FILES", max_files)
+    rows = [record(at(hour), 5 + hour, file_name="a") for hour in (0, 0, 1)]
+    rows += [record(at(1), 70, file_name=None), record(at(1), 80, file_name="a", collector_id=None)]
+    folder = write_tables(tmp_path, counties=TWO_COUNTIES, snapshot_files=[(1, "a", at(4))], outage_records=rows)
+    tables = Tables(spark, folder)
+    table = ClosedHours(spark, folder, CountyIndex(tables.counties()), tables.snapshot_files)
+    table(Restatement(spark.read.parquet(tables.path("outage_records"))), 0)
+    assert rows_of(table.read()) == [("01001", at(0), None, None, 2), ("01001", at(1), 6, 0, 2)]
+    late = rows_of(streams.late_records(spark, folder), "customers_out", "landed_at")
+    assert late == [(5, at(4)), (5, at(4)), (70, None), (80, None)]
