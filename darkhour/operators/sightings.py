@@ -1,7 +1,5 @@
 """The same outage as two groups of collectors saw it, recognized by place and time rather than by its id."""
 
-from itertools import product
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,41 +14,53 @@ SIGHTING_KEY = ["utility_id", "observed_at", "collector_id", "latitude", "longit
 MAX_DISTANCE = 0.001
 MAX_MINUTES = 15
 
+# The length of a cell, in reaches. Longer cells send a sighting to fewer of them, but to more others in each.
+CELL_REACHES = 8
+
 
 def sightings(records: DataFrame) -> DataFrame:
-    """One row per ``sighting``, a point on the globe in one visit, with its largest count and its non-empty ``ids``."""
+    """One row per point on the globe in one visit, with its largest count and its non-empty ``ids``.
+
+    The number ``sighting`` rises with the key, so it can stand for the key in joins and in ties. It holds only
+    within one computation of the frame, which must therefore be stored before it is used twice.
+    """
     return (
         records.where("abs(latitude) <= 90 AND abs(longitude) <= 180")
+        .repartitionByRange("utility_id", "observed_at", "collector_id")
         .groupBy(*SIGHTING_KEY)
         .agg(F.max("customers_out").alias("customers_out"), F.collect_set(non_empty("raw_id")).alias("ids"))
-        .select(F.struct(*SIGHTING_KEY).alias("sighting"), "customers_out", "ids")
+        .sortWithinPartitions(*SIGHTING_KEY)
+        .withColumn("sighting", F.monotonically_increasing_id())
     )
 
 
 def neighbours(standby: DataFrame, main: DataFrame, max_distance: float, max_minutes: float) -> DataFrame:
     """(left, right, cost) for each standby and main sighting of a utility that are near in both place and time.
 
-    Cells are twice as long as the reach in latitude, longitude and time, so all neighbours of a point lie in the
-    eight cells around their nearest corner. The join is on utility and cell, which spreads a large utility out.
+    A main sighting lies in one cell of latitude, longitude and time. A standby sighting goes to every cell within
+    its reach, two on average. The join is on utility and cell, which spreads a large utility out.
     """
     max_micros = round(max_minutes * MINUTE * MICROS)
-
-    def cells(side: str) -> list[Column]:
-        """In units of a cell. The margins are for the rounding of distances and of this division."""
-        point, width, duration = F.col(side), 2 * (max_distance + 1e-8), 2 * (max_micros + 2)
-        return [point.latitude / width, point.longitude / width, F.unix_micros(point.observed_at) / duration]
-
-    def cell(side: str, shifts: tuple[float, ...]) -> Column:
-        numbers = (F.floor(position + shift) for position, shift in zip(cells(side), shifts))
-        return F.struct(F.col(side).utility_id.alias("utility_id"), *(n.alias(axis) for n, axis in zip(numbers, "yxt")))
-
-    around = F.array(*(cell("left", shifts) for shifts in product((-0.5, 0.5), repeat=3)))
-    probes = standby.selectExpr("sighting AS left").withColumn("cell", F.explode(F.array_distinct(around)))
-    filed = main.selectExpr("sighting AS right").withColumn("cell", cell("right", (0, 0, 0)))
-    left, right = F.col("left"), F.col("right")
-    distance = F.round(F.hypot(left.latitude - right.latitude, left.longitude - right.longitude), 9)
-    apart = F.abs(micros_between(left.observed_at, right.observed_at))
-    near = probes.join(filed, "cell").where((apart <= max_micros) & (distance <= max_distance))
+    # The margins are for the rounding of distances and of the division into cells.
+    reaches = {"y": max_distance + 1e-8, "x": max_distance + 1e-8, "t": max_micros + 2}
+
+    def points(rows: DataFrame, side: str) -> DataFrame:
+        columns = rows.select("utility_id", "sighting", "latitude", "longitude", F.unix_micros("observed_at"))
+        return columns.toDF(f"{side}_utility", side, *(f"{side}_{axis}" for axis in reaches))
+
+    def gap(axis: str) -> Column:
+        return F.abs(F.col(f"left_{axis}") - F.col(f"right_{axis}"))
+
+    def cell(side: str, axis: str, shift: int = 0) -> Column:
+        return F.floor((F.col(f"{side}_{axis}") + shift * reaches[axis]) / (CELL_REACHES * reaches[axis]))
+
+    probes, meet = points(standby, "left"), F.col("left_utility") == F.col("right_utility")
+    for axis, reach in reaches.items():
+        probes = probes.withColumn(axis, F.explode(F.sequence(cell("left", axis, -1), cell("left", axis, 1))))
+        meet &= (F.col(axis) == cell("right", axis)) & (gap(axis) <= reach)
+    distance, apart = F.round(F.hypot(gap("y"), gap("x")), 9), gap("t")
+    # Spark would judge the probes by the size of their file, and broadcast many times as much.
+    near = probes.hint("merge").join(points(main, "right"), meet & (apart <= max_micros) & (distance <= max_distance))
     return near.select("left", "right", F.struct(distance.alias("distance"), apart.alias("apart")).alias("cost"))
 
 
@@ -67,17 +77,18 @@ def merge_sightings(
     """
     standby, main = (written(sightings(records)) for records in (standby_records, main_records))
     matches = greedy_matching(neighbours(standby, main, max_distance, max_minutes))
-    partners = main.toDF("right", "main_customers_out", "main_ids").join(matches, "right")
+    described = (f"{name} AS main_{name}" for name in ("observed_at", "collector_id", "customers_out", "ids"))
+    partners = main.selectExpr("sighting AS right", *described).join(matches, "right")
     of_standby = standby.join(partners.withColumnRenamed("left", "sighting"), "sighting", "left").selectExpr(
-        "sighting.*",
+        *SIGHTING_KEY,
         "customers_out",
-        "right.observed_at AS main_observed_at",
-        "right.collector_id AS main_collector_id",
+        "main_observed_at",
+        "main_collector_id",
         "main_customers_out",
         "cost.distance",
         "arrays_overlap(ids, main_ids) AS same_id",
-        "IF(cost IS NULL, 'standby', 'both') AS seen_by",
+        "IF(cost.distance IS NULL, 'standby', 'both') AS seen_by",
     )
     alone = main.join(matches.selectExpr("right AS sighting"), "sighting", "anti")
-    only_main = alone.selectExpr("sighting.*", "customers_out", "'main' AS seen_by")
+    only_main = alone.selectExpr(*SIGHTING_KEY, "customers_out", "'main' AS seen_by")
     return of_standby.unionByName(only_main, allowMissingColumns=True)

@@ -65,3 +65,19 @@ def test_crowded_sightings_around_the_corners_of_cells_match_as_among_all_pairs(
     merged = match_sightings(spark, *paths, data_dir)
     found = rows_of(merged, *merged.columns[:5], "seen_by", "main_observed_at", "main_collector_id")
     assert len(near) > 4 * len(partners) > 800 and found == sorted(expected)
+
+
+def test_candidates_name_their_sightings_by_numbers_that_break_ties_as_the_keys_do(spark, tmp_path, monkeypatch):
+    kinds = {}
+
+    def noting_the_types(candidates):
+        kinds.update(candidates.dtypes)
+        return greedy_matching(candidates)
+
+    monkeypatch.setattr("darkhour.operators.sightings.greedy_matching", noting_the_types)
+    main = [record(at(hour, minutes=m), 1, collector_id=c) for hour in range(40) for m in (5, -5) for c in (2, 1)]
+    data_dir = write_tables(tmp_path, outage_records=main, standby_records=[record(at(hour), 1) for hour in range(40)])
+    merged = match_sightings(spark, *(f"{data_dir}/{name}_records.parquet" for name in ("outage", "standby")), data_dir)
+    found = rows_of(merged.where("seen_by = 'both'"), "main_observed_at", "main_collector_id")
+    assert found == [(at(hour, minutes=-5), 1) for hour in range(40)]
+    assert kinds["left"] == kinds["right"] == "bigint"
