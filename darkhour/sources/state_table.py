@@ -1,7 +1,8 @@
 """The working state of a continuous job, in a partitioned table that a merge writes only once."""
 
 import json
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,24 +13,30 @@ from darkhour.sources.scratch import measured
 
 
 class StateTable(Partitioned):
-    """Each partition has two slots. A merge fills the idle ones, and its commit marker says which are current.
+    """A merge writes all its partitions into one pack, and its commit marker says in which pack each is current.
 
-    A stop at any point therefore leaves the table as it was or as it should be. Unlike a PartitionedTable,
-    it can only be read through this class. One writer runs at a time.
+    The number of files thus follows the rows, however many partitions these are spread over. A merge takes the folder
+    of a pack in which nothing is current, so a stop at any point leaves the table as it was or as it should be.
+    Unlike a PartitionedTable, it can only be read through this class. One writer runs at a time.
+
+    Earlier versions kept each partition in a folder of its own. It is read from that slot until it is replaced.
     """
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """All rows, or those of some partitions. A table that was never written is empty."""
-        slots = self._last_commit()["slots"]
-        wanted = slots.keys() if partitions is None else slots.keys() & set(map(str, partitions))
-        if not wanted:
-            return files.empty_table(self.spark, self.schema)
-        paths = (f"{self.path}/slot={slots[value]}/{self.partition}={value}" for value in wanted)
-        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths).drop("slot")
+        last = self._last_commit()
+        wanted = {*last["packs"], *last["slots"]} if partitions is None else set(map(str, partitions))
+        packs, slots = ({name: last[kind][name] for name in wanted & last[kind].keys()} for kind in ("packs", "slots"))
+        rows = self._read_packs(packs) if packs else files.empty_table(self.spark, self.schema)
+        if slots:
+            folders = (f"slot={slot}/{self.partition}={name}" for name, slot in slots.items())
+            rows = rows.unionByName(self._read_folders(folders).drop("slot"))
+        return rows
 
     def partitions(self) -> list[str]:
         """The values of the partitions that exist, as text."""
-        return list(self._last_commit()["slots"])
+        last = self._last_commit()
+        return [*last["packs"], *last["slots"]]
 
     def last_step(self) -> str | None:
         """The step of the last merge, as text."""
@@ -55,15 +62,18 @@ class StateTable(Partitioned):
         self._derive_once(last, derive)
         if last["step"] == str(step):
             return
-        value = F.col(self.partition).cast("string")
-        idle = value.isin([name for name, slot in last["slots"].items() if slot == 0]).cast("int")
-        rows, seen = measured(new_contents().hint("rebalance", self.partition), partitions=F.collect_set(value))
-        writer = rows.withColumn("slot", idle).write.partitionBy("slot", self.partition)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
-
-        filled = {name: 1 - last["slots"].get(name, 1) for name in seen.get["partitions"]}
-        kept = {name: last["slots"][name] for name in last["slots"].keys() - set(map(str, replaced))}
-        commit = {"number": last["number"] + 1, "step": str(step), "slots": kept | filled, "filled": [*filled]}
+        in_use = set(last["packs"].values())
+        idle = next(pack for pack in count() if pack not in in_use)
+        # Sorted values let a reader of few partitions skip the pages of the others.
+        rows = new_contents().hint("rebalance", self.partition).sortWithinPartitions(self.partition)
+        rows, seen = measured(rows, partitions=F.collect_set(self.partition).cast("array<string>"))
+        files.overwrite(rows, f"{self.path}/pack={idle}")
+
+        filled = seen.get["partitions"]
+        gone = {*filled, *map(str, replaced)}
+        packs, slots = ({name: last[kind][name] for name in last[kind].keys() - gone} for kind in ("packs", "slots"))
+        packs |= dict.fromkeys(filled, idle)
+        commit = {"number": last["number"] + 1, "step": str(step), "packs": packs, "slots": slots, "filled": filled}
         files.commit(self.spark, self.path, commit["number"], json.dumps(commit))
         self._derive_once(commit, derive)
 
@@ -73,8 +83,23 @@ class StateTable(Partitioned):
             derive(self.read(commit["filled"]))
             files.touch(self.spark, marker)
 
+    def _read_packs(self, packs: Mapping[str, int]) -> DataFrame:
+        """Each partition from its own pack. The other packs may hold outdated rows of it."""
+        numbers = set(packs.values())
+        rows = self._read_folders(f"pack={pack}" for pack in numbers)
+        kind = dict(rows.dtypes)[self.partition]
+        values = ", ".join(f"DATE '{name}'" if kind == "date" else f"CAST('{name}' AS {kind})" for name in packs)
+        rows = rows.where(f"{self.partition} IN ({values})")
+        if len(numbers) > 1:
+            places = ", ".join(f"'{pack}/{name}'" for name, pack in packs.items())
+            rows = rows.where(f"concat(STRING(pack), '/', STRING({self.partition})) IN ({places})")
+        return rows.drop("pack")
+
+    def _read_folders(self, folders: Iterable[str]) -> DataFrame:
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+
     def _last_commit(self) -> dict:
         number = files.last_commit(self.spark, self.path)
-        if not number:
-            return {"number": 0, "step": None, "slots": {}, "filled": []}
-        return json.loads(files.commit_note(self.spark, self.path, number))
+        note = json.loads(files.commit_note(self.spark, self.path, number)) if number else {}
+        return {"number": 0, "step": None, "packs": {}, "slots": {}, "filled": []} | note

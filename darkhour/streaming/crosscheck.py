@@ -11,7 +11,7 @@ from darkhour.operators.spatial import CountyIndex
 from darkhour.sources import files, schemas
 from darkhour.sources.series import harmonize
 from darkhour.sources.state_table import StateTable
-from darkhour.streaming.labels import LabelTable, Restatement
+from darkhour.streaming.labels import Restatement, WorkingLabels
 
 _COUNTS = "fips STRING, n_pairs BIGINT, n_missed BIGINT, n_false BIGINT"
 _TALLIES = f"{_COUNTS}, sum_scraped DOUBLE, sum_reference DOUBLE, dt DATE"
@@ -24,7 +24,7 @@ class LiveCrosscheck:
     def __init__(self, spark: SparkSession, folder: str, index: CountyIndex):
         self.spark = spark
         self.index = index
-        self.scraped = LabelTable(spark, folder)
+        self.scraped = WorkingLabels(spark, folder)
         self.reported = StateTable(spark, f"{folder}/reference_series", schemas.REFERENCE_SERIES)
         self.tallies = StateTable(spark, f"{folder}/daily", _TALLIES, "month DATE")
         self.figures_path = f"{folder}/agreement"

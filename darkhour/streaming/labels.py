@@ -69,6 +69,30 @@ class LabelTable:
         return self.labels.read().drop("dt")
 
 
+class WorkingLabels:
+    """Peaks and labels as in a LabelTable, for a stream that alone reads them and so needs no folder per date."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.peaks = StateTable(spark, f"{folder}/peaks", _PEAKS)
+        self.labels = StateTable(spark, f"{folder}/working_labels", schemas.LABELS)
+
+    def merge(self, batch_id: int, new_peaks: DataFrame, whole_dates: Collection[date] = ()) -> list:
+        """Like ``LabelTable.merge``. A batch that was stopped has to be repeated before the next one."""
+        new_peaks, dates = self.peaks.touched_by(dated(new_peaks))
+        continued = set(dates).difference(whole_dates)
+
+        def peaks() -> DataFrame:
+            return dated(labels.utility_peaks(new_peaks.unionByName(self.peaks.read(continued))))
+
+        def sums() -> DataFrame:
+            # The first merge also labels any peaks that the folder held before.
+            return dated(labels.labels_from_peaks(self.peaks.read(dates if self.labels.last_step() else None)))
+
+        self.peaks.merge(batch_id, peaks, replaced=whole_dates)
+        self.labels.merge(batch_id, sums, replaced=whole_dates)
+        return [*continued, *whole_dates]
+
+
 def dated(hourly: DataFrame) -> DataFrame:
     """Add ``dt``, the partition of rows with a time_block."""
     return hourly.withColumn("dt", utc_date("time_block"))

@@ -13,10 +13,9 @@ from darkhour.operators.labels import LABEL_KEY
 from darkhour.operators.records import readable_records, with_watchers_only
 from darkhour.operators.spatial import CountyIndex
 from darkhour.sources import files, schemas
-from darkhour.sources.partitioned_table import PartitionedTable
 from darkhour.sources.scratch import checkpointed
 from darkhour.sources.state_table import StateTable
-from darkhour.streaming.labels import LabelTable, Restatement, dated
+from darkhour.streaming.labels import Restatement, WorkingLabels, dated
 
 _COUNTS = "fips STRING, n_hits BIGINT, n_misses BIGINT, n_false_alarms BIGINT, n_quiet BIGINT"
 _PRESENCE = "fips STRING, collector_id BIGINT, since TIMESTAMP, until TIMESTAMP"
@@ -38,11 +37,11 @@ class LiveScoreboard:
         self.spark = spark
         self.index = index
         self.forecasts = StateTable(spark, f"{folder}/forecasts", schemas.FORECASTS)
-        self.scraped = LabelTable(spark, folder)
+        self.scraped = WorkingLabels(spark, folder)
         self.passes = StateTable(spark, f"{folder}/pass_hours", "collector_id BIGINT, time_block TIMESTAMP")
         self.presence = StateTable(spark, f"{folder}/presence", _PRESENCE)
         self.counties = StateTable(spark, f"{folder}/counties", _COUNTIES, "bucket INT")
-        self.tallies = PartitionedTable(spark, f"{folder}/daily", f"{_COUNTS}, n_unscored BIGINT")
+        self.tallies = StateTable(spark, f"{folder}/daily", f"{_COUNTS}, n_unscored BIGINT")
         self.path = f"{folder}/scoreboard"
 
     def __call__(self, snapshots: Restatement, listing: DataFrame, forecasts: DataFrame, batch_id: int) -> None:
@@ -53,7 +52,9 @@ class LiveScoreboard:
             lambda: self._merge_snapshots(snapshots, batch_id),
             lambda: self._merge_passes(listing, batch_id),
         )
-        self.tallies.replace(self._tally(set(self._stale_dates()).union(*affected)))
+        # The first merge also tallies any forecasts that the folder held before.
+        stale = self._stale_dates() if self.tallies.last_step() else self.forecasts.partitions()
+        self.tallies.merge(batch_id, lambda: self._tally(set(stale).union(*affected)))
         sums = (F.sum(name).alias(name) for name in forecast.TALLIES)
         board = forecast.with_scores(self.tallies.read().groupBy("fips").agg(*sums))
         files.overwrite(board.select("fips", *forecast.OUTCOMES, "success_index", "n_unscored"), self.path)
@@ -92,11 +93,10 @@ class LiveScoreboard:
         self.counties.merge(batch_id, lambda: self._updated_counties(None if whole_dates else dates))
 
     def _stale_dates(self) -> list[date]:
-        """The dates that have forecasts and lie in a stale span. One stray record can make a span decades long."""
-        forecast_dates = F.lit(self.forecasts.partitions()).cast("array<date>")
-        spans = self.counties.read().select(F.inline("stale_spans")).distinct()
-        within = F.filter(forecast_dates, lambda day: day.between(F.col("since"), F.col("until")))
-        return spans.select(F.explode(within).alias("dt")).agg(F.collect_set("dt")).first()[0]
+        """The dates of each county's forecasts within its stale spans. A stray record can make one decades long."""
+        spans = self.counties.read().select("fips", F.inline("stale_spans"))
+        stale = self.tallies.read().join(spans, "fips").where("dt BETWEEN since AND until")
+        return stale.agg(F.collect_set("dt")).first()[0]
 
     def _updated_counties(self, added_on: set[date] | None) -> DataFrame:
         """Each county's period and watchers, with the spans of dates that their change makes stale.
@@ -120,7 +120,7 @@ class LiveScoreboard:
         updated = self.counties.read().join(seen, "fips", "full").select("fips", first, last, watchers, stale, F.lit(0))
         return updated.toDF("fips", "first_hour", "last_hour", "watchers", "stale_spans", "bucket")
 
-    def _tally(self, dates: set[date]) -> DataFrame:
+    def _tally(self, dates: set[date | str]) -> DataFrame:
         watched = (
             self.counties.read()
             .withColumn("collector_id", F.explode("watchers"))

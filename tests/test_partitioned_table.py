@@ -1,6 +1,7 @@
 """A merge that adds up must count exactly once, wherever the run stops."""
 
 import itertools
+import json
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from darkhour.sources import files
 from darkhour.sources.partitioned_table import PartitionedTable
 from darkhour.sources.state_table import StateTable
-from tests.builders import frame, rows_of
+from tests.builders import at, frame, rows_of
 
 
 def add(table: PartitionedTable | StateTable, step: int, rows: list[tuple]) -> None:
@@ -49,3 +50,24 @@ def test_the_last_commit_is_found_among_any_number(spark, tmp_path):
     for number in range(10):
         assert files.last_commit(spark, str(tmp_path)) == number
         files.commit(spark, str(tmp_path), number + 1)
+
+
+def test_the_state_of_many_dates_takes_few_files_and_hides_its_outdated_rows(spark, tmp_path):
+    table, days = StateTable(spark, str(tmp_path), "amount BIGINT"), [at(days=day).date() for day in range(200)]
+    table.merge(0, lambda: frame(spark, table.schema, [(0, day) for day in days]))
+    for step in range(1, 5):
+        table.merge(step, lambda: frame(spark, table.schema, [(step, days[1])]), replaced=days[:2])
+    assert rows_of(table.read()) == [*((0, day) for day in days[2:]), (4, days[1])]
+    assert rows_of(table.read(days[:3])) == [(0, days[2]), (4, days[1])]
+    data_files = list(tmp_path.rglob("*.parquet"))
+    assert len(data_files) < 20 and len({path.parent for path in data_files}) == 3
+
+
+def test_state_that_was_kept_in_slots_is_continued(spark, tmp_path):
+    earlier = frame(spark, "amount BIGINT, bucket INT, slot INT", [(1, 0, 0), (99, 1, 0), (2, 1, 1)])
+    files.overwrite(earlier, f"{tmp_path}/sums", "slot", "bucket")
+    note = {"number": 1, "step": "0", "slots": {"0": 0, "1": 1}, "filled": []}
+    files.commit(spark, f"{tmp_path}/sums", 1, json.dumps(note))
+    table = StateTable(spark, f"{tmp_path}/sums", "amount BIGINT", "bucket INT")
+    add(table, 1, [(10, 1), (20, 2)])
+    assert rows_of(table.read()) == [(1, 0), (12, 1), (20, 2)]
