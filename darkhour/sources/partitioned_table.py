@@ -68,7 +68,7 @@ class PartitionedTable(Partitioned):
 
     def replace(self, rows: DataFrame) -> None:
         """Overwrite the partitions that occur in the rows, and leave the others as they are."""
-        writer = rows.hint("rebalance", self.partition).write.partitionBy(self.partition)
+        writer = self._dealt_out(rows).write.partitionBy(self.partition)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
     def merge(
@@ -95,6 +95,9 @@ class PartitionedTable(Partitioned):
         files.commit(self.spark, self.path, published + 1)
         concurrently(self.spark, lambda: self._publish(published + 1), lambda: derive(self._read_staged()))
 
+    def _dealt_out(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", self.partition)
+
     def _read_staged(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self._staged)
 
@@ -105,3 +108,11 @@ class PartitionedTable(Partitioned):
         self.replace(self._read_staged())
         files.commit(self.spark, self.path, last_commit + 1)
         return last_commit + 1
+
+
+class SummaryTable(PartitionedTable):
+    """A table with few rows in each partition, so that writing it costs by the file and not by the byte."""
+
+    def _dealt_out(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing goes by size, and would leave the files of years to one task."""
+        return rows.repartition(self.spark.sparkContext.defaultParallelism, self.partition)

@@ -91,8 +91,9 @@ class SnapshotStore:
         layout = Layout(number, through, manifest.get("packs", {}), range(through + 1, self.last_load() + 1))
         if dates is None:
             return layout
-        indexed = layout.loose and files.matching_names(self.spark, f"{self.folder}/_dates/dt={files.any_of(dates)}/*")
-        return replace(layout.with_packs_of(dates), loose={load for load in map(int, indexed) if load in layout.loose})
+        days = set(map(str, dates))
+        loose = {load for load in layout.loose if not days.isdisjoint(self._note(load)["dates"])}
+        return replace(layout.with_packs_of(days), loose=loose)
 
     def read(self, table: str) -> DataFrame:
         """A table as it stands."""
@@ -187,9 +188,7 @@ class SnapshotStore:
         return files.store_table(rows.select(*self._columns(table)), f"{self.folder}/{table}/load={load}")
 
     def commit(self, load: int, dates: Collection[date], revised_dates: Collection[date]) -> None:
-        """Index a load under the dates of its polls and show it to readers, in all tables at once."""
-        for day in dates:
-            files.touch(self.spark, f"{self.folder}/_dates/dt={day}/{load}")
+        """Note the dates of a load's polls and show it to readers, in all tables at once."""
         note = {"dates": sorted(dates), "revised_dates": sorted(revised_dates)}
         files.commit(self.spark, self.folder, load, json.dumps(note, default=str))
 

@@ -9,7 +9,7 @@ from darkhour.operators.labels import LABEL_KEY, PEAK_KEY
 from darkhour.operators.spatial import CountyIndex
 from darkhour.settings import LOADS_PER_DAY
 from darkhour.sources import files, schemas
-from darkhour.sources.partitioned_table import PartitionedTable
+from darkhour.sources.partitioned_table import PartitionedTable, SummaryTable
 from darkhour.sources.scratch import checkpointed_with
 from darkhour.sources.snapshot_store import SnapshotStore
 from darkhour.sources.state_table import StateTable
@@ -40,7 +40,7 @@ class StoreLabels:
         self.sizes = StateTable(spark, f"{folder}/sizes", _SIZES)
         self.labels = PartitionedTable(spark, f"{folder}/labels_by_date", f"{schemas.LABELS}, n_records BIGINT")
         self.changes = PartitionedTable(spark, f"{folder}/label_changes", _CHANGES, "load BIGINT")
-        self.unplaced = PartitionedTable(
+        self.unplaced = SummaryTable(
             spark, f"{folder}/unplaced", "time_block TIMESTAMP, placed_by STRING, n_records BIGINT"
         )
 
@@ -98,21 +98,35 @@ class StoreLabels:
             previous_flag.alias("previous_flag"),
             *sums,
         )
-        hours, seen = checkpointed_with(hours.withColumnRenamed("unplaced_as", "placed_by"), dates="collect_set(dt)")
+        placed, unplaced = "fips IS NOT NULL", "fips IS NULL"
+        hours, vacated = checkpointed_with(
+            hours.withColumnRenamed("unplaced_as", "placed_by"), labels=_vacated(placed), unplaced=_vacated(unplaced)
+        )
         hours = hours.withColumn("load", F.lit(self._applied()))
 
-        def replace(table: PartitionedTable, condition: str, partitions: list) -> None:
-            rows = hours.where(condition).select(*files.empty_table(table.spark, table.schema).columns)
-            table.replace(rows)
-            table.clear_vacated(set(map(str, partitions)) & set(table.partitions()), rows)
+        def changed(kind: str) -> DataFrame:
+            return hours.where(f"{kind} AND n_added + n_retracted > 0")
+
+        def on_changed_dates(kind: str) -> DataFrame:
+            dates = F.broadcast(changed(kind).select("dt").distinct())
+            return hours.where(f"{kind} AND n_records > 0").join(dates, "dt", "semi")
+
+        def replace(table: PartitionedTable, rows: DataFrame, emptied: list) -> None:
+            table.replace(rows.select(*files.empty_table(table.spark, table.schema).columns))
+            table.clear(emptied)
 
         concurrently(
             self.store.spark,
-            lambda: replace(self.labels, "fips IS NOT NULL AND n_records > 0", seen["dates"]),
-            lambda: replace(self.unplaced, "fips IS NULL AND n_records > 0", seen["dates"]),
-            lambda: replace(self.changes, "fips IS NOT NULL AND n_added + n_retracted > 0", []),
+            lambda: replace(self.labels, on_changed_dates(placed), vacated["labels"]),
+            lambda: replace(self.unplaced, on_changed_dates(unplaced), vacated["unplaced"]),
+            lambda: replace(self.changes, changed(placed), []),
         )
 
 
+def _vacated(kind: str) -> str:
+    """An aggregate for the dates on which the hours of some kind have all lost their last record."""
+    return f"array_except(collect_set(IF({kind}, dt, NULL)), collect_set(IF({kind} AND n_records > 0, dt, NULL)))"
+
+
 def _added_up(sizes: DataFrame) -> DataFrame:
     return dated(sizes.groupBy(*_SIZE_KEY).agg(*(F.sum(name).alias(name) for name in _COUNTERS)))

@@ -244,3 +244,26 @@ def test_a_replay_reads_each_poll_with_the_entry_of_its_time_and_follows_a_late_
 def test_a_missing_store_is_reported(site):
     with pytest.raises(InputError, match="No snapshot store"):
         store.compact_store(site.spark, site.store.folder)
+
+
+def test_a_load_of_many_dates_is_committed_by_one_file_and_found_by_each_date(site):
+    days = [at(days=day).date() for day in range(200)]
+    site.store.commit(1, days[:150], [])
+    site.store.commit(2, days[100:199], [])
+    assert [sorted(site.store.layout([days[day]]).loose) for day in (0, 120, 198, 199)] == [[1], [1, 2], [2], []]
+    assert sum(path.is_file() for path in Path(site.store.folder).rglob("[!.]*")) == 2
+
+
+def test_a_revision_of_unplaced_records_leaves_the_labels_of_their_date_alone(site):
+    def page(response_id: int, *longitudes: float) -> tuple:
+        listed = [{"attributes": {"CustomersAffected": 5}, "geometry": {"x": x, "y": 0.5}} for x in longitudes]
+        return response_id, 1, 0, 200, as_payload({"features": listed})
+
+    write_tables(site.folder, registry=[entry(1, "L", "arcgis")])
+    site.collect(polls=[poll(1, "L")], feature_pages=[page(1, 0.5, 9.0)])
+    site.refresh()
+    before = sorted((site.folder / "refreshed/labels_by_date").rglob("*"))
+    site.collect(feature_pages=[page(2, 0.5)])
+    assert rows_of(site.refresh()) == [("01001", at(0), 5, 0)]
+    assert sorted((site.folder / "refreshed/labels_by_date").rglob("*")) == before
+    assert site.spark.read.parquet(f"{site.folder}/refreshed/unplaced").isEmpty()
