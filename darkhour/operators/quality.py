@@ -40,7 +40,7 @@ def frozen_runs(
     row = ", ".join(f"{name}, {name} IS NULL" for name in PICTURE_COLUMNS)
     sums = ", ".join(f"sum(CAST(xxhash64({seed}, {row}) AS DECIMAL(28)))" for seed in (1, 2))
     visits = records.groupBy(*VISIT_KEY).agg(F.expr(f"struct(count(*) AS n_records, {sums}) AS picture"))
-    runs = equal_runs(visits, ["collector_id", "utility_id"], "picture", ["observed_at"]).selectExpr(
+    runs = equal_runs(visits, ["collector_id", "utility_id"], "picture", ["observed_at"], min_visits).selectExpr(
         "collector_id",
         "utility_id",
         "first.observed_at AS first_at",

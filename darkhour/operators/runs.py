@@ -35,39 +35,60 @@ def merge_spans(
     )
 
 
-def equal_runs(events: DataFrame, keys: Sequence[str], value: str, order: Sequence[str]) -> DataFrame:
-    """One row per maximal run of a key's consecutive events that have the same value.
+def equal_runs(
+    events: DataFrame, keys: Sequence[str], value: str, order: Sequence[str], min_events: int = 1
+) -> DataFrame:
+    """One row per maximal run of at least ``min_events`` consecutive events of a key that have the same value.
 
     Besides keys and value the result has ``first`` and ``last`` (structs of the order columns),
-    ``n_events``, and ``is_latest`` for a key's last run.
+    ``n_events``, and ``is_latest`` for the run that holds a key's last event.
 
     Runs are found within balanced slices of the sorted events. Only a key's first and last run in a
     slice can reach into another, so only these two meet the key's other slices.
     """
-    position = F.struct(*order)
-    pieces = (
+    sliced = (
         events.select(*keys, value, *order)
         .repartitionByRange(*keys, *order)
-        .withColumns({"_slice": F.spark_partition_id(), "first": position, "last": position, "n_events": F.lit(1)})
+        .select(*keys, value, F.spark_partition_id().alias("_slice"), F.struct(*order).alias("first"))
     )
     scope = [*keys, "_slice"]
-    local = _join_equal_neighbours(pieces, scope, value, may_continue=F.lit(True))
-    outer_together = local.withColumn("_slice", F.expr("IF(_opens OR _closes, NULL, _slice)"))
-    runs = _join_equal_neighbours(outer_together, scope, value, may_continue=F.col("_opens"))
+    local = _join_equal_neighbours(sliced, scope, value, F.col("first"), F.lit(1), may_continue=F.lit(True))
+    wanted = local.where(f"_opens OR _closes OR n_events >= {min_events}")
+    outer_together = wanted.withColumn("_slice", F.expr("IF(_opens OR _closes, NULL, _slice)"))
+    runs = _join_equal_neighbours(
+        outer_together, scope, value, F.col("last"), F.col("n_events"), may_continue=F.col("_opens")
+    ).where(f"n_events >= {min_events}")
     return runs.withColumn("is_latest", F.expr("_closes AND _slice IS NULL")).drop("_slice", "_opens", "_closes")
 
 
-def _join_equal_neighbours(pieces: DataFrame, scope: list[str], value: str, may_continue: Column) -> DataFrame:
-    """Join each piece to its predecessor if their values are equal; mark a scope's outer runs."""
+def _join_equal_neighbours(
+    pieces: DataFrame, scope: list[str], value: str, last: Column, n_events: Column, may_continue: Column
+) -> DataFrame:
+    """Join each piece to its predecessor if their values are equal; mark a scope's outer runs.
+
+    A run is read off its two end pieces and a running count. That needs no grouping, so one sort serves all steps.
+    """
     in_order = Window.partitionBy(*scope).orderBy("first")
+    opens, closes = (F.isnull(neighbour(F.lit(1)).over(in_order)) for neighbour in (F.lag, F.lead))
     continues = may_continue & F.equal_null(value, F.lag(value).over(in_order))
+    is_continued = F.lead(may_continue).over(in_order) & F.equal_null(value, F.lead(value).over(in_order))
+    ends = pieces.select(
+        *scope,
+        value,
+        "first",
+        last.alias("last"),
+        n_events.alias("_own"),
+        F.sum(n_events).over(in_order.rowsBetween(Window.unboundedPreceding, 0)).alias("_so_far"),
+        opens.alias("_opens"),
+        closes.alias("_closes"),
+        (opens | ~continues).alias("_starts_run"),
+        (closes | ~is_continued).alias("_ends_run"),
+    ).where("_starts_run OR _ends_run")
+    start = F.expr("struct(first, _so_far - _own AS n_before, _opens)")
     return (
-        pieces.withColumn("_starts_run", ~continues)
-        .withColumn("_run", F.count_if("_starts_run").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy(*scope, "_run", value)
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n_events").alias("n_events"))
-        .withColumns(
-            {"_opens": F.isnull(F.lag("_run").over(in_order)), "_closes": F.isnull(F.lead("_run").over(in_order))}
+        ends.withColumn("_start", F.when(F.col("_starts_run"), start).otherwise(F.lag(start).over(in_order)))
+        .where("_ends_run")
+        .selectExpr(
+            *scope, value, "_start.first", "last", "_so_far - _start.n_before AS n_events", "_start._opens", "_closes"
         )
-        .drop("_run")
     )

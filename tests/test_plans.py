@@ -70,6 +70,11 @@ def test_a_tile_is_parsed_once_and_retries_are_dropped_before_the_shuffle(inputs
     assert len(shuffles(plan)) == 1 and "row_number(), 1, Partial" in plan
 
 
+def test_frozen_runs_are_found_with_one_sort_for_the_slices_and_one_for_their_ends(inputs, plan_of):
+    plan = plan_of(snapshots.frozen_feed_runs(inputs.spark, inputs.folder))
+    assert re.findall(r"^\(\d+\) (Sort\w*)", plan, re.MULTILINE) == ["Sort", "Sort"]
+
+
 def test_html_is_never_shuffled(inputs, plan_of):
     (shuffle,) = shuffles(plan_of(triage.page_classify(inputs.spark, inputs.folder)))
     assert "html" not in shuffle
