@@ -40,18 +40,20 @@ def is_usable() -> Column:
 
 
 def standing(rows: DataFrame) -> DataFrame:
-    """The newest usable row for each county, hour and lead. A probability that is none is made null."""
-    probability = F.expr("IF(probability BETWEEN 0 AND 1, probability, NULL)")
+    """The newest usable row for each county, hour and lead. A probability that is none is made null.
+
+    The rows are shuffled and sorted by county-hour, all leads together, so a join to labels can take them as they lie.
+    """
+    probability = F.expr("IF(probability BETWEEN 0 AND 1, probability, NULL) AS probability")
     # A table without ids has no reruns to tell apart.
     newness = F.coalesce("forecast_id", F.lit(0))
+    by_lead = Window.partitionBy(*LABEL_KEY).orderBy("lead_hours", newness)
     return (
         rows.where(is_usable())
-        .groupBy(county_code("fips").alias("fips"), "time_block", "lead_hours")
-        .agg(
-            F.max("forecast_id").alias("forecast_id"),
-            F.max_by("forecast_flag", newness).alias("forecast_flag"),
-            F.max_by(probability, newness).alias("probability"),
-        )
+        .withColumn("fips", county_code("fips"))
+        .withColumn("next_lead", F.lead("lead_hours").over(by_lead))
+        .where("next_lead IS DISTINCT FROM lead_hours")
+        .select(*LABEL_KEY, "lead_hours", "forecast_id", "forecast_flag", probability)
     )
 
 
@@ -68,10 +70,36 @@ def beside_archive(forecasts: DataFrame, series: DataFrame) -> DataFrame:
     return look_up(forecasts.join(series, LABEL_KEY, "left"), periods, "fips", "left").withColumn("outage_flag", flag)
 
 
-def tally(forecasts: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
-    """Count each group's cases by outcome, and as ``n_unscored`` its forecasts without an observed flag."""
-    counts = (f"count_if(forecast_flag = {f} AND outage_flag = {o}) AS {name}" for name, (f, o) in OUTCOMES.items())
-    return forecasts.groupBy(*keys).agg(*map(F.expr, counts), F.expr("count_if(outage_flag IS NULL) AS n_unscored"))
+def pooled_by_hour(forecasts: DataFrame, evidence: DataFrame) -> DataFrame:
+    """Per county-hour and forecast flag, the ``n_forecasts`` of all leads and the evidence's highest ``outage_flag``.
+
+    Forecasts and evidence meet in one aggregation, so the leads of an hour are added up before they are shuffled.
+    """
+    flags = forecasts.select(*LABEL_KEY, "forecast_flag")
+    return (
+        flags.unionByName(evidence.select(*LABEL_KEY, "outage_flag"), allowMissingColumns=True)
+        .groupBy(*LABEL_KEY)
+        .agg(
+            F.expr("max(outage_flag) AS outage_flag"),
+            F.expr("count_if(forecast_flag = 0) AS n_no"),
+            F.expr("count_if(forecast_flag = 1) AS n_yes"),
+        )
+        .selectExpr(*LABEL_KEY, "outage_flag", "stack(2, 0, n_no, 1, n_yes) AS (forecast_flag, n_forecasts)")
+        .where("n_forecasts > 0")
+    )
+
+
+def tally(forecasts: DataFrame, keys: Sequence[Column | str], copies: str | None = None) -> DataFrame:
+    """Count each group's cases by outcome, and as ``n_unscored`` its forecasts without an observed flag.
+
+    A row is one forecast, or as many as its column ``copies`` says.
+    """
+
+    def counted(holds: str) -> Column:
+        return F.expr(f"sum(IF({holds}, {copies}, 0))" if copies else f"count_if({holds})")
+
+    counts = (counted(f"forecast_flag = {f} AND outage_flag = {o}").alias(name) for name, (f, o) in OUTCOMES.items())
+    return forecasts.groupBy(*keys).agg(*counts, counted("outage_flag IS NULL").alias("n_unscored"))
 
 
 def with_scores(tallies: DataFrame) -> DataFrame:

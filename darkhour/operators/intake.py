@@ -75,7 +75,7 @@ class Intake:
         self._due = PollSet(dated.join(known, "poll_id", "left"), **figures)
         self._all_new = not self._due.figures["stored_dates"]
         if not self._all_new:
-            compared, differs = self._due.rows.join(self.response_counts(), "poll_id"), "n_responses > n_known"
+            compared, differs = self._due.rows.join(self._count_responses(), "poll_id"), "n_responses > n_known"
             if entries is not None:
                 compared, differs = compared.join(entries, "poll_id"), f"{differs} OR entry_hash != known_hash"
             self._due = PollSet(compared.where(f"earlier_load IS NULL OR {differs}"), **figures)
@@ -92,9 +92,10 @@ class Intake:
 
     def response_counts(self) -> DataFrame:
         """Their (poll_id, n_responses), and perhaps those of some polls between them."""
-        ids = [table.where(self._due.near).selectExpr("poll_id", "1L AS n") for table in self._landed.values()]
-        rows = reduce(DataFrame.union, ids, self._due.rows.selectExpr("poll_id", "0L AS n"))
-        return rows.groupBy("poll_id").agg(F.sum("n").alias("n_responses"))
+        if self._all_new:
+            return self._count_responses()
+        # They were counted to find the polls that are due. A poll that is listed twice still gets one row.
+        return self._due.rows.groupBy("poll_id").agg(F.max("n_responses").alias("n_responses"))
 
     def revised(self) -> DataFrame:
         """The (poll_id, earlier_load) of those that are collected again."""
@@ -105,3 +106,8 @@ class Intake:
         """The stored rows that collecting them again replaces, with the ``earlier_load`` that brought them."""
         stored = self._store.rows(table, self._layout).where(self._due.near).withColumnRenamed("load", "earlier_load")
         return stored.join(self.revised(), ["poll_id", "earlier_load"], "semi")
+
+    def _count_responses(self) -> DataFrame:
+        ids = [table.where(self._due.near).selectExpr("poll_id", "1L AS n") for table in self._landed.values()]
+        rows = reduce(DataFrame.union, ids, self._due.rows.selectExpr("poll_id", "0L AS n"))
+        return rows.groupBy("poll_id").agg(F.sum("n").alias("n_responses"))

@@ -9,7 +9,7 @@ from darkhour.functions import payloads
 from darkhour.functions.numbers import parse_grouped_count, total
 from darkhour.operators import county_names
 from darkhour.operators.labels import LABEL_KEY, PEAK_KEY, with_time_block
-from darkhour.operators.platforms.base import POLL_COLUMNS, Platform, with_body
+from darkhour.operators.platforms.base import POLL_COLUMNS, Platform, TableReader, with_body
 from darkhour.settings import COUNTY_TAG
 from darkhour.sources.scratch import written
 
@@ -27,6 +27,10 @@ class CountyFeed(Platform):
     }
     endpoints = ("feed_url",)
 
+    def __init__(self, dispatched_polls: DataFrame, read_table: TableReader):
+        super().__init__(dispatched_polls, read_table)
+        self._resolved: dict[DataFrame, DataFrame] = {}
+
     @cached_property
     def _elements(self) -> DataFrame:
         """Every feed parsed once, with one row per element of its list and at least one row per poll."""
@@ -70,8 +74,14 @@ class CountyFeed(Platform):
         return self._elements.where("is_entry").drop("reason", "payload", "is_entry")
 
     def _outages(self, counties: DataFrame) -> DataFrame:
-        """A feed lists every county that the utility serves. Only those with customers out are outages."""
-        return county_names.resolve(self.entries().where("customers_out > 0 AND county_text IS NOT NULL"), counties)
+        """A feed lists every county that the utility serves. Only those with customers out are outages.
+
+        Their names are resolved once, for the records and for the report of those that match no county.
+        """
+        if counties not in self._resolved:
+            outages = self.entries().where("customers_out > 0 AND county_text IS NOT NULL")
+            self._resolved[counties] = written(county_names.resolve(outages, counties))
+        return self._resolved[counties]
 
     def records(self, counties: DataFrame | None = None) -> DataFrame:
         """The outages whose county resolves, tagged with its code."""

@@ -60,7 +60,7 @@ class LiveScoreboard:
         files.overwrite(board.select("fips", *forecast.OUTCOMES, "success_index", "n_unscored"), self.path)
 
     def _merge_forecasts(self, rows: DataFrame, batch_id: int) -> list[date]:
-        rows, dates = self.forecasts.touched_by(dated(forecast.standing(rows)))
+        rows, dates = self.forecasts.touched_by(dated(rows.where(forecast.is_usable())))
         self.forecasts.merge(batch_id, lambda: dated(forecast.standing(rows.unionByName(self.forecasts.read(dates)))))
         return dates
 
@@ -129,8 +129,8 @@ class LiveScoreboard:
             .selectExpr(*LABEL_KEY, "0 AS outage_flag")
         )
         reported = self.scraped.labels.read(dates).select(*watched.columns)
-        observed = watched.union(reported).groupBy(*LABEL_KEY).agg(F.max("outage_flag").alias("outage_flag"))
-        return forecast.tally(self.forecasts.read(dates).join(observed, LABEL_KEY, "left"), ["fips", "dt"])
+        pooled = forecast.pooled_by_hour(self.forecasts.read(dates), watched.union(reported))
+        return forecast.tally(dated(pooled), ["fips", "dt"], copies="n_forecasts")
 
     def read(self) -> DataFrame:
         """The current scores of every county with a standing forecast."""

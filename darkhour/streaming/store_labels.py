@@ -17,6 +17,7 @@ from darkhour.streaming.labels import dated
 
 _SIZE_KEY = [*PEAK_KEY, "unplaced_as", "customers_out"]
 _COUNTERS = ("n_records", "n_added", "n_retracted")
+_IS_CHANGED = "n_added + n_retracted > 0"
 _SIZES = """
     fips STRING, time_block TIMESTAMP, utility_id STRING, unplaced_as STRING, customers_out BIGINT,
     n_records BIGINT, n_added BIGINT, n_retracted BIGINT
@@ -99,17 +100,18 @@ class StoreLabels:
             *sums,
         )
         placed, unplaced = "fips IS NOT NULL", "fips IS NULL"
-        hours, vacated = checkpointed_with(
-            hours.withColumnRenamed("unplaced_as", "placed_by"), labels=_vacated(placed), unplaced=_vacated(unplaced)
+        hours, dates = checkpointed_with(
+            hours.withColumnRenamed("unplaced_as", "placed_by"),
+            changed_labels=_changed(placed),
+            vacated_labels=_vacated(placed),
+            changed_unplaced=_changed(unplaced),
+            vacated_unplaced=_vacated(unplaced),
         )
         hours = hours.withColumn("load", F.lit(self._applied()))
 
-        def changed(kind: str) -> DataFrame:
-            return hours.where(f"{kind} AND n_added + n_retracted > 0")
-
-        def on_changed_dates(kind: str) -> DataFrame:
-            dates = F.broadcast(changed(kind).select("dt").distinct())
-            return hours.where(f"{kind} AND n_records > 0").join(dates, "dt", "semi")
+        def on_dates(kind: str, days: list[str]) -> DataFrame:
+            listed = ", ".join(f"DATE '{day}'" for day in days)
+            return hours.where(f"{kind} AND n_records > 0 AND dt IN ({listed})" if days else "false")
 
         def replace(table: PartitionedTable, rows: DataFrame, emptied: list) -> None:
             table.replace(rows.select(*files.empty_table(table.spark, table.schema).columns))
@@ -117,12 +119,17 @@ class StoreLabels:
 
         concurrently(
             self.store.spark,
-            lambda: replace(self.labels, on_changed_dates(placed), vacated["labels"]),
-            lambda: replace(self.unplaced, on_changed_dates(unplaced), vacated["unplaced"]),
-            lambda: replace(self.changes, changed(placed), []),
+            lambda: replace(self.labels, on_dates(placed, dates["changed_labels"]), dates["vacated_labels"]),
+            lambda: replace(self.unplaced, on_dates(unplaced, dates["changed_unplaced"]), dates["vacated_unplaced"]),
+            lambda: replace(self.changes, hours.where(f"{placed} AND {_IS_CHANGED}"), []),
         )
 
 
+def _changed(kind: str) -> str:
+    """An aggregate for the dates, as text, on which an hour of some kind has gained or lost a record."""
+    return f"collect_set(IF({kind} AND {_IS_CHANGED}, STRING(dt), NULL))"
+
+
 def _vacated(kind: str) -> str:
     """An aggregate for the dates on which the hours of some kind have all lost their last record."""
     return f"array_except(collect_set(IF({kind}, dt, NULL)), collect_set(IF({kind} AND n_records > 0, dt, NULL)))"

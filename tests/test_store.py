@@ -9,11 +9,14 @@ from pyspark.sql import SparkSession
 
 from darkhour.concurrency import concurrently
 from darkhour.errors import ConcurrentCompaction, InputError
+from darkhour.operators import county_names
 from darkhour.operators.compaction import compact
+from darkhour.operators.intake import Intake
 from darkhour.plans import collection, labels, snapshots, store, streams
 from darkhour.sources import files
 from darkhour.sources.partitioned_table import PartitionedTable
 from darkhour.sources.snapshot_store import SnapshotStore
+from darkhour.sources.tables import Tables
 from darkhour.streaming import arrivals, runner
 from tests.builders import TWO_COUNTIES, as_payload, at, edit, entry, land, poll, rows_of, write_tables
 from tests.test_collection import METADATA, REGISTRY, feed, outage
@@ -267,3 +270,27 @@ def test_a_revision_of_unplaced_records_leaves_the_labels_of_their_date_alone(si
     assert rows_of(site.refresh()) == [("01001", at(0), 5, 0)]
     assert sorted((site.folder / "refreshed/labels_by_date").rglob("*")) == before
     assert site.spark.read.parquet(f"{site.folder}/refreshed/unplaced").isEmpty()
+
+
+def test_a_revision_counts_the_responses_once_also_of_repeated_polls_and_beside_polls_without_an_id(site):
+    twice, without_id = poll(1, "TILED", METADATA), poll(None, "TILED", METADATA)
+    site.collect(polls=[twice, twice, without_id, poll(2, "TILED", METADATA)], tile_payloads=[tile(1, 1, 5)])
+    late = [tile(2, 1, 6), tile(2, 1, 6), tile(3, None, 7)]
+    landing = Tables(site.spark, land(site.folder, polls=[poll(3, "FEED", feed(Brel=8))], tile_payloads=late))
+    counts = Intake(landing.polls(), {"tile_payloads": landing.tile_payloads()}, site.store).response_counts()
+    assert rows_of(counts) == [(1, 3), (3, 0)]
+    assert counts.inputFiles() == []
+
+
+def test_a_load_resolves_its_county_names_once_for_the_records_and_the_report(site, monkeypatch):
+    resolve, calls = county_names.resolve, []
+
+    def noting_the_call(*arguments):
+        calls.append(arguments)
+        return resolve(*arguments)
+
+    monkeypatch.setattr(county_names, "resolve", noting_the_call)
+    records = site.collect(polls=[poll(1, "FEED", feed(Brel=4, Nowhere=5)), poll(2, "FEED"), poll(3, "FEED", feed())])
+    assert rows_of(records, "raw_id", "customers_out") == [("Brel", 4)]
+    assert rows_of(site.store.read("unresolved"), "poll_id", "customers_lost", "county_texts") == [(1, 5, "Nowhere")]
+    assert len(calls) == 1
